@@ -12,15 +12,15 @@ ERROR_TEXT_MARKER = "err.message: "
 COPY_LINE = r"(?s)\A([0-9]{2}:[0-9]{2}:[0-9]{2}) +COPY (.*?) TO (.*)\z"
 
 # What varies between errors of one cause, and its stand-in; applied in this order.
-_VARIABLE_PARTS = (
-    (r"""(?<!\w)(?:'[^']*+'|"[^"]*+"|`[^`]*+`)""", "<name>"),
-    (r"(?<!\S)[^\s/]*+/\S*+", "<name>"),
-    (r"(?U)(?<![\w$-])[\w$-]++(?:\.[\w$-]++)++(?: \p{Lu}[\p{Lu}\d_$-]++(?!\w))*+(?<=\p{L}.{0,255})", "<name>"),
-    (r"(?U)(?<![\w$-])(?=[\w$-]*\p{L})(?=[\w$-]*[\d_])[\w$-]++", "<name>"),
-    (r"-?\d++(?:[.,:-]\d++)*+", "<number>"),
-    (r"<name>(?:[. ]<name>)++", "<name>"),
-    (r"\s++", " "),
-)
+_VARIABLE_PARTS = {
+    "quoted text": (r"""(?<!\w)(?:'[^']*+'|"[^"]*+"|`[^`]*+`)""", "<name>"),
+    "path": (r"(?<!\S)[^\s/]*+/\S*+", "<name>"),
+    "dotted name": (r"(?U)(?<![\w$-])[\p{L}_][\w$-]*+(?:\.[\w$-]++)++(?: \p{Lu}[\p{Lu}\d_$-]++\b)*+", "<name>"),
+    "word with a digit or underscore": (r"(?U)(?<![\w$-])(?=[\w$-]*\p{L})(?=[\w$-]*[\d_])[\w$-]++", "<name>"),
+    "number, date or time": (r"-?\d++(?:[.,:-]\d++)*+", "<number>"),
+    "name in several pieces": (r"<name>(?:[. ]<name>)++", "<name>"),
+    "white space": (r"\s++", " "),
+}
 
 
 def lines() -> Column:
@@ -42,6 +42,6 @@ def published_run_id() -> Column:
 
 def error_template(text: Column) -> Column:
     """An error text in lower case, with names, paths, ids and numbers replaced by stand-ins."""
-    for pattern, stand_in in _VARIABLE_PARTS:
+    for pattern, stand_in in _VARIABLE_PARTS.values():
         text = F.regexp_replace(text, pattern, stand_in)
     return F.lower(F.trim(text))

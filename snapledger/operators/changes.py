@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from snapledger.functions.names import namespace
 from snapledger.functions.times import instant
 from snapledger.operators.feeds import as_requests, catalog_change_feed
-from snapledger.operators.history import latest_rows
+from snapledger.operators.history import latest_rows, latest_snapshots
 from snapledger.operators.skew import join_summary
-from snapledger.schemas import DATABASE, NAME, OBJECT, SYSTEM_SCHEMA
+from snapledger.schemas import DATABASE, NAME, OBJECT, SNAPSHOT, SYSTEM_SCHEMA
 
 _MEASURES = ("fingerprint", "last_commit_ts", "bytes", "row_count")
 
@@ -27,25 +27,22 @@ def match_inventory(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     return requests.join(known.selectExpr(*OBJECT, "table_type", "last_altered"), list(OBJECT))
 
 
-def next_versions(requests: DataFrame, log: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def next_versions(requests: DataFrame, latest: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """Turn requests into tasks by adding each object's current and next location.
 
     Versions count from 1 and continue across dates; the namespace takes the date of the request. Unknown
     ``bytes`` fall back to the current snapshot's, whose fingerprint is added as ``curr_fingerprint``.
+
+    Args:
+        latest: The last log row of every object, such as the newest manifest.
     """
-    current = latest_rows(log, "curr_schema_name", "target_bytes", "target_fingerprint").drop("run_id")
-    return (
-        requests.join(current, list(OBJECT), "left")
-        .withColumns(
-            {
-                "next_schema_name": namespace(time_zone),
-                "next_table_version": F.expr("coalesce(curr_table_version, 0) + 1"),
-                "bytes": F.expr("coalesce(bytes, target_bytes)"),
-                "curr_fingerprint": F.expr("target_fingerprint"),
-            }
-        )
-        .drop("target_bytes", "target_fingerprint")
-    )
+    current = latest.selectExpr(*SNAPSHOT, "target_bytes", "target_fingerprint AS curr_fingerprint")
+    upcoming = {
+        "next_schema_name": namespace(time_zone),
+        "next_table_version": F.expr("coalesce(curr_table_version, 0) + 1"),
+        "bytes": F.expr("coalesce(bytes, target_bytes)"),
+    }
+    return requests.join(current, list(OBJECT), "left").withColumns(upcoming).drop("target_bytes")
 
 
 def changed_objects(tasks: DataFrame) -> DataFrame:
@@ -63,7 +60,7 @@ def changed_objects(tasks: DataFrame) -> DataFrame:
 def scanned_tasks(scans: DataFrame, log: DataFrame, started: datetime) -> DataFrame:
     """The tasks of a sync that began at ``started``, rebuilt from the source measurements it left behind."""
     sources = measurements(scans, "source").withColumnRenamed("last_commit_ts", "last_altered")
-    return next_versions(as_requests(sources, started), log)
+    return next_versions(as_requests(sources, started), latest_snapshots(log))
 
 
 def measurements(scans: DataFrame, side: str) -> DataFrame:

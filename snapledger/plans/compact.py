@@ -38,7 +38,7 @@ def drop_expired(store: Store, keep: int, call: Call, spare: Sequence[Target] =
         raise ValueError("at least one run must be kept")
     state = store.state()
     if len(state.runs) > keep:
-        log, run_id = state.rows(), state.next_run_id(call.now)
+        log, run_id = state.rows, state.next_run_id(call.now)
         drops = freeze(drop_records(log, expired_snapshots(log, keep, _published_runs(spare)), run_id, call.now))
         if not drops.isEmpty():
             state.append(drops, run_id, DROPS)

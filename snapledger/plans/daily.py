@@ -1,6 +1,6 @@
 """Running the jobs day by day."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date, time
 
 from snapledger.functions.times import scheduled
@@ -14,11 +14,12 @@ from snapledger.storage.target import Target
 
 
 def backfill(
-    exports: DailyExports, store: Store, at: time, settings: Settings = DEFAULTS, days: Iterable[date] | None = None
+    exports: DailyExports, store: Store, at: time, settings: Settings = DEFAULTS, days: Sequence[date] | None = None
 ) -> None:
     """Sync each exported day in turn, by default all of them, as if at that time of day."""
-    for day in exports.days if days is None else days:
-        sync_database(exports.on(day), store, now=scheduled(day, at, settings.time_zone), settings=settings)
+    days = exports.days if days is None else days
+    for day, source in zip(days, exports.scanned(days), strict=True):
+        sync_database(source, store, now=scheduled(day, at, settings.time_zone), settings=settings)
 
 
 def daily_cycle(
@@ -30,4 +31,4 @@ def daily_cycle(
     """
     now = scheduled(day, at, settings.time_zone)
     sync_database(source, store, now=now, settings=settings, spare=[target])
-    return publish_run(store, target, now=now) if store.state().runs else None
+    return publish_run(store, target, now=now) if store.run_ids() else None

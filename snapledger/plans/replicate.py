@@ -1,11 +1,15 @@
 """Keeping a copy of a store in another place, from which that side can publish."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from snapledger.errors import ConcurrentWrite
 from snapledger.operators.history import CREATED, DROPPED
 from snapledger.plans.compact import sweep
+from snapledger.schemas import SNAPSHOT
 from snapledger.session import concurrently, pages
 from snapledger.storage.call_log import Call
-from snapledger.storage.snapshots import Snapshot
+from snapledger.storage.snapshots import Snapshot, relocated
 from snapledger.storage.store import Store
 from snapledger.storage.tables import Batch
 
@@ -14,34 +18,36 @@ def replicate_store(store: Store, replica: Store) -> None:
     """Bring ``replica`` level with ``store``, shipping only the live snapshots that it lacks.
 
     Snapshots go first and the log after them, so the replica never lists a run whose copies are still to come.
+    Like a sync, each call writes to folders of its own, and one that stops can simply be made again.
     """
     if replica.db_name != store.db_name:
         raise ValueError(f"a replica of {store.db_name} cannot be named {replica.db_name}")
-    state, held = store.state(), replica.log.batches()
-    if [batch.number for batch in held] != [batch.number for batch in state.batches[: len(held)]]:
+    call, ahead, held = Call("REPLICATE", None), store.log.batches(), replica.state()
+    if [batch.number for batch in held.batches] != [batch.number for batch in ahead[: len(held.batches)]]:
         raise ConcurrentWrite(f"{replica.root} has a history of its own")
     replica.claim()
 
-    fresh = state.batches[len(held) :]
-    news = store.log.read(fresh)
-    wanted = news.where(CREATED).join(news.where(DROPPED), "location", "left_anti")
-    for page in pages(wanted.select("location", "row_schema")):
-        _ship([Snapshot(*entry) for entry in page], store, replica)
+    fresh = ahead[len(held.batches) :]
+    _ship(store.log.read(fresh), store, replica, call)
+    shipped_before = held.rows.where(CREATED).selectExpr(*SNAPSHOT, "location AS held_at")
 
     def stage(batch: Batch) -> Batch:
-        return replica.log.stage(store.log.read([batch]), batch.number, batch.kind)
+        rows = store.log.read([batch]).join(shipped_before, list(SNAPSHOT), "left")
+        here = rows.withColumn("location", F.coalesce("held_at", relocated(call.session_id))).drop("held_at")
+        return replica.log.stage(here, batch.number, batch.kind)
 
-    last = max(held, default=None)
+    last = max(held.batches, default=None)
     for batch in concurrently(store.spark, stage, fresh):
         replica.log.commit(batch, after=last)
         last = batch
     store.calls.copy_to(replica.calls)
-    sweep(replica, Call("REPLICATE", None))
+    sweep(replica, call)
 
 
-def _ship(snapshots: list[Snapshot], store: Store, replica: Store) -> None:
-    started = replica.snapshots.present(snapshot.location for snapshot in snapshots)
-    if leftovers := replica.discard(map(replica.snapshots.path, started)):
-        raise FileExistsError(f"a stopped replication left {len(leftovers)} folders to remove, such as {leftovers[0]}")
-    for alike, rows in store.snapshots.scans(snapshots):
-        replica.snapshots.write_many(rows, [snapshot.location for snapshot in alike], clustered=True)
+def _ship(news: DataFrame, store: Store, replica: Store, call: Call) -> None:
+    live = news.where(CREATED).join(news.where(DROPPED), "location", "left_anti")
+    for page in pages(live.select("location", "row_schema", relocated(call.session_id))):
+        destinations = {Snapshot(location, row_schema): destination for location, row_schema, destination in page}
+        for alike, rows in store.snapshots.scans(destinations):
+            moved = rows.withColumn("location", relocated(call.session_id))
+            replica.snapshots.write_many(moved, [destinations[snapshot] for snapshot in alike])

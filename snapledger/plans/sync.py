@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapledger.errors import SnapshotRecorded
+from snapledger.errors import ConcurrentWrite, SnapshotRecorded
 from snapledger.functions.times import instant
 from snapledger.operators.changes import (
     carry_forward,
@@ -54,7 +54,7 @@ def sync_database(
         The id of the new run, or ``None`` if nothing had to be copied.
     """
     with store.call("SYNC", now) as call:
-        state = store.state()
+        source, state = source.reopened(), store.state()
         call.note("MODE: FULL SCAN" if feed is None else "MODE: CHANGE FEED")
         if feed is None:
             tasks = _changed(source, store, state, call, settings)
@@ -75,29 +75,41 @@ def snapshot_copy(rows: DataFrame, store: Store, name: Name, version: int, now:
     """
     call, source = Call("COPY", now), TableSource(store.spark, {name: rows})
     requests = full_scan_requests(store.labelled(source.inventory()), call.now)
-    tasks = next_versions(requests, store.state().newest_manifest())
+    tasks = next_versions(requests, store.state().newest_manifest)
     if version < tasks.first().next_table_version:
         raise SnapshotRecorded(f"{'.'.join(name)} already has version {version} or a later one")
-    chosen = tasks.withColumns({"next_table_version": F.lit(version), "reason": F.lit("requested")})
-    return _copy(source, store, chosen, call, parallelism=1)
+    chosen = _unscanned(tasks.withColumn("next_table_version", F.lit(version)))
+    return freeze(_copy(source, store, chosen, call, parallelism=1))
 
 
 def record_copies(store: Store, created: DataFrame, now: datetime | None = None) -> int:
     """Record copies made by :func:`snapshot_copy` as a run, and return its id."""
     with store.call("SYNC", now) as call:
-        return _record(store.state(), created, call.now)
+        state = store.state()
+        logged = state.newest_manifest.selectExpr(*NAME, "curr_table_version AS logged_version")
+        if stale := created.join(logged, list(NAME)).where("curr_table_version <= logged_version").first():
+            raise SnapshotRecorded(f"{stale.table_schema}.{stale.table_name} already has version {stale.logged_version}")
+        for page in pages(created.select("location")):
+            locations = {copy.location for copy in page}
+            if gone := locations - store.snapshots.present(locations):
+                raise ConcurrentWrite(f"another attempt has replaced {min(gone)}")
+        return _record(state, created, call.now)
 
 
 def _changed(source: Source, store: Store, state: LogState, call: Call, settings: Settings) -> DataFrame:
     requests = full_scan_requests(store.labelled(source.fingerprints()), call.now)
-    return changed_objects(next_versions(requests, state.newest_manifest(), settings.time_zone))
+    return changed_objects(next_versions(requests, state.newest_manifest, settings.time_zone))
 
 
 def _requested(source: Source, store: Store, state: LogState, feed: DataFrame, settings: Settings) -> DataFrame:
     """A feed is often a live view, so it is read exactly once."""
-    requests = pending_requests(freeze(store.labelled(feed)), state.rows(), settings.high_water_mark)
+    requests = pending_requests(freeze(store.labelled(feed)), state.rows, settings.high_water_mark)
     known = match_inventory(requests, store.labelled(source.inventory()))
-    return next_versions(known, state.newest_manifest(), settings.time_zone).withColumn("reason", F.lit("requested"))
+    return _unscanned(next_versions(known, state.newest_manifest, settings.time_zone))
+
+
+def _unscanned(tasks: DataFrame) -> DataFrame:
+    return tasks.selectExpr("*", "CAST(NULL AS bigint) AS fingerprint", "'requested' AS reason")
 
 
 def _copy(source: Source, store: Store, tasks: DataFrame, call: Call, parallelism: int) -> DataFrame | None:
@@ -106,26 +118,24 @@ def _copy(source: Source, store: Store, tasks: DataFrame, call: Call, parallelis
     The list is frozen first: recomputing it after the source has moved on would log other work than was done.
     """
     work = freeze(with_location(tasks, call.session_id))
-    return union_in_stages(_copy_page(source, store, work, page, call, parallelism) for page in pages(work))
+    names = work.selectExpr(*NAME, "table_type", "location", "fingerprint IS NOT NULL AS checked", "next_schema_name", "snapshot_name")
+    return union_in_stages(_copy_page(source, store, work, page, call, parallelism) for page in pages(names))
 
 
 def _copy_page(
     source: Source, store: Store, work: DataFrame, page: Sequence[Row], call: Call, parallelism: int
 ) -> DataFrame:
-    locations = {(task.table_schema, task.table_name): task.location for task in page}
-    store.discard(_leftovers(store, locations.values()))
+    tasks = {(task.table_schema, task.table_name): task for task in page}
+    store.discard(_leftovers(store, (task.location for task in page)))
     for task in page:
         call.detail(f"COPY {task.table_schema}.{task.table_name} TO {task.next_schema_name}.{task.snapshot_name}")
-    source.copy(locations, store.snapshots, parallelism)
-
-    scanned = "fingerprint" in work.columns
-    if not scanned:
-        work = work.join(source.row_counts(list(locations)), list(NAME)).selectExpr("*", "bigint(NULL) AS fingerprint")
-    written = (
-        Snapshot(task.location, source.row_schema(name), scanned and task.fingerprint is not None)
-        for name, task in zip(locations, page, strict=True)
-    )
+    source.copy({name: task.location for name, task in tasks.items()}, store.snapshots, parallelism)
+
+    written = (Snapshot(task.location, source.row_schema(name), task.checked) for name, task in tasks.items())
     copies = store.snapshots.measure(written).withColumn("last_commit_ts", instant(call.clock()))
+    if "row_count" not in work.columns:
+        tables = [name for name, task in tasks.items() if task.table_type != VIEW]
+        work = work.join(source.row_counts(tables), list(NAME), "left")
     counted = work.withColumn("row_count", F.expr(f"if(table_type = '{VIEW}', NULL, row_count)"))
     return created_records(counted, copies, on=["location"], also=["reason"])
 
@@ -143,5 +153,5 @@ def _leftovers(store: Store, locations: Iterable[str]) -> list[str]:
 
 def _record(state: LogState, created: DataFrame, now: datetime) -> int:
     run_id = state.next_run_id(now)
-    state.append(carry_forward(state.newest_manifest(), created, run_id, now), run_id, MANIFEST)
+    state.append(carry_forward(state.newest_manifest, created, run_id, now), run_id, MANIFEST)
     return run_id

@@ -42,8 +42,12 @@ def rescan(store: Store, log_rows: DataFrame, fingerprints: bool = True) -> Data
 
 
 def verify_store(store: Store, selector: int = 0) -> DataFrame:
-    """Per object of a run, its ``status``: missing, row_count_mismatch, unchecked, content_mismatch or ok."""
-    manifest = store.manifest(store.resolve(selector)) if selector else store.state().newest_manifest()
+    """Check the snapshots of a run, by default the newest; see :func:`verify_manifest`."""
+    return verify_manifest(store, store.manifest(store.resolve(selector)))
+
+
+def verify_manifest(store: Store, manifest: DataFrame) -> DataFrame:
+    """Per object, its snapshot's ``status``: missing, row_count_mismatch, unchecked, content_mismatch or ok."""
     return rescan(store, manifest).selectExpr(
         *NAME,
         "target_row_count AS recorded_rows",

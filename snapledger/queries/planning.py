@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapledger import schemas
 from snapledger.functions.times import epoch_millis
-from snapledger.operators import changes, feeds, runs, sharding
+from snapledger.operators import changes, feeds, history, runs, sharding
 from snapledger.queries.defaults import LOG_WRITTEN, PROVIDER, SYNC_STARTED
 from snapledger.queries.terms_sql import COMPLETE_REQUEST, LOG_TERMS, NO_HISTORY, OBJECT, SOURCES, from_eastern
-from snapledger import schemas
 from snapledger.sources.records import read_layer, read_table
 from snapledger.storage.working_copy import append_to_copy
 
@@ -29,7 +29,8 @@ FROM sources
 def plan_full_sync(spark: SparkSession, data_dir: str, now: datetime = SYNC_STARTED) -> DataFrame:
     """The task list of a full sync: every source object with its current and next location."""
     requests = changes.full_scan_requests(read_layer(spark, data_dir, "source"), now)
-    return changes.next_versions(requests, read_table(spark, data_dir, "object_log")).select(
+    latest = history.latest_snapshots(read_table(spark, data_dir, "object_log"))
+    return changes.next_versions(requests, latest).select(
         *schemas.OBJECT,
         "table_type",
         "check_fingerprint",
@@ -58,7 +59,7 @@ def plan_feed_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "object_log")
     requests = feeds.pending_requests(read_table(spark, data_dir, "change_feed"), log)
     known = changes.match_inventory(requests, read_layer(spark, data_dir, "source"))
-    return changes.next_versions(known, log).select(
+    return changes.next_versions(known, history.latest_snapshots(log)).select(
         *schemas.OBJECT, "request_id", "request_ts", "next_schema_name", "next_table_version", "bytes"
     )
 
@@ -88,7 +89,7 @@ def plan_notification_sync(spark: SparkSession, data_dir: str, since: datetime =
     log = read_table(spark, data_dir, "object_log")
     feed = feeds.latest_notifications(read_table(spark, data_dir, "notifications"), PROVIDER, since)
     known = changes.match_inventory(feeds.uncopied_deliveries(feed, log), read_layer(spark, data_dir, "source"))
-    return changes.next_versions(known, log).select(
+    return changes.next_versions(known, history.latest_snapshots(log)).select(
         "db_name", "table_name", "request_ts", "next_schema_name", "next_table_version"
     )
 

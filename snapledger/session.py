@@ -16,9 +16,10 @@ PAGE_ROWS = 50_000
 UNION_WIDTH = 32
 
 
-def local_session(cpus: int | str = "*", options: dict[str, str] | None = None) -> SparkSession:
+def local_session(cpus: int | str = "*", memory: str = "4g", options: dict[str, str] | None = None) -> SparkSession:
     """Start a session sized for one machine. On a cluster, use the session that ``spark-submit`` provides."""
     defaults = {
+        "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
@@ -53,6 +54,11 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``rows``. It runs no job, and is huge where the size is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """Turn a few Python tuples into a frame whose exact size the optimizer knows."""
     schema = StructType.fromDDL(ddl)

@@ -14,6 +14,10 @@ type Name = tuple[str, str]
 class Source(ABC):
     """A database of tables and views. Its frames identify an object by ``table_schema`` and ``table_name``."""
 
+    def reopened(self) -> "Source":
+        """This source without anything it remembers of earlier reads. Every sync begins with it."""
+        return self
+
     @abstractmethod
     def inventory(self) -> DataFrame:
         """Every object with ``table_type``, ``bytes`` and ``last_altered``, as far as known. Reads no rows."""
@@ -24,7 +28,7 @@ class Source(ABC):
 
     @abstractmethod
     def row_counts(self, names: Sequence[Name]) -> DataFrame:
-        """The ``row_count`` of one or more objects, reading no others."""
+        """The ``row_count`` of some objects, reading no others."""
 
     @abstractmethod
     def row_schema(self, name: Name) -> str:

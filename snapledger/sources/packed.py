@@ -12,12 +12,13 @@ from snapledger.functions.hashing import row_schema
 from snapledger.functions.sql import named, struct_of
 from snapledger.operators.fingerprints import group_fingerprints, payload_of
 from snapledger.schemas import NAME
-from snapledger.session import small_frame
+from snapledger.session import estimated_bytes, freeze, small_frame
 from snapledger.sources.base import Name, Source
 from snapledger.sources.records import read_table
 from snapledger.storage.snapshots import SnapshotFolder
 
 LONGEST_PUSHED_LIST = 1000
+SMALL_SOURCE_BYTES = 16 << 20
 
 
 class PackedSource(Source):
@@ -66,16 +67,33 @@ class PackedSource(Source):
             "table_schema string, table_name string, location string",
         )
         routed = self.packed(locations).join(F.broadcast(routes), list(NAME))
-        snapshots.write_many(routed, list(locations.values()), self._clustered)
+        snapshots.write_many(routed if self._clustered else self._regrouped(routed), locations.values())
+
+    def _regrouped(self, routed: DataFrame) -> DataFrame:
+        """Gather the rows of small objects into one file each, and split large objects over many tasks.
+
+        A source that one task could hold has nothing to split. Its cost lies in creating files, which
+        rebalancing would leave to a single task.
+        """
+        if estimated_bytes(self.rows) <= SMALL_SOURCE_BYTES:
+            return routed.repartition(self.rows.sparkSession.sparkContext.defaultParallelism, "location")
+        return routed.hint("rebalance", "location")
 
     def _rows_near(self, names: Collection[Name]) -> DataFrame:
         """At least the rows of ``names``, under a filter that lets the scan skip other objects' files."""
         if len(names) > LONGEST_PUSHED_LIST:
             return self.rows
-        schemas, tables = (sorted(set(part)) for part in zip(*names, strict=True))
+        schemas, tables = sorted({schema for schema, _ in names}), sorted({table for _, table in names})
         return self.rows.where(F.col("table_schema").isin(schemas) & F.col("table_name").isin(tables))
 
 
+class _ScannedSource(PackedSource):
+    """A packed source whose fingerprints have already been taken."""
+
+    def fingerprints(self) -> DataFrame:
+        return self.listing.selectExpr("*", "CAST(NULL AS bigint) AS bytes")
+
+
 @dataclass
 class DailyExports:
     """A packed source as it was exported day after day; both tables carry the day as ``seen_on``."""
@@ -102,5 +120,14 @@ class DailyExports:
 
     def on(self, day: date | None, checked: str = "true") -> PackedSource:
         """The database on one day. It has no objects if there is no such day."""
-        today = F.col("seen_on") == F.lit(day)
-        return PackedSource(self.listings.where(today).drop("seen_on"), self.rows.where(today).drop("seen_on"), checked)
+        return PackedSource(_of_day(self.listings, day), _of_day(self.rows, day), checked)
+
+    def scanned(self, days: Sequence[date]) -> list[PackedSource]:
+        """The database on each of several days. Past exports do not change, so one pass fingerprints them all."""
+        wanted = F.col("seen_on").isin(list(days))
+        prints = freeze(group_fingerprints(self.rows.where(wanted), [*NAME, "seen_on"], self.listings.where(wanted)))
+        return [_ScannedSource(_of_day(prints, day), _of_day(self.rows, day)) for day in days]
+
+
+def _of_day(rows: DataFrame, day: date | None) -> DataFrame:
+    return rows.where(F.col("seen_on") == F.lit(day)).drop("seen_on")

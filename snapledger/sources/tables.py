@@ -87,12 +87,12 @@ class TableSource(Source):
     @classmethod
     def from_catalog(cls, spark: SparkSession, schemas: Iterable[str]) -> "TableSource":
         """Discover the tables and permanent views of some ``schemas`` in the session's current catalog."""
-        tables = {}
-        for schema in schemas:
-            for table in spark.catalog.listTables(quoted(schema)):
-                if not table.isTemporary:
-                    tables[schema, table.name] = _catalog_table(spark, schema, table.name, table.tableType == VIEW)
-        return cls(spark, tables)
+        names = [
+            (schema, table.tableName)
+            for schema in schemas
+            for table in spark.sql(f"SHOW TABLES IN {quoted(schema)}").where("NOT isTemporary").toLocalIterator()
+        ]
+        return cls(spark, dict(zip(names, concurrently(spark, partial(_catalog_table, spark), names), strict=True)))
 
     def with_tables(self, tables: Mapping[Name, SourceTable | DataFrame]) -> "TableSource":
         """This database with objects added or replaced."""
@@ -106,6 +106,10 @@ class TableSource(Source):
         """This database with fingerprinting turned off for some objects, such as those that always change."""
         return self.with_tables({name: replace(self.tables[name], checked=False) for name in names})
 
+    def reopened(self) -> "TableSource":
+        """An open DataFrame keeps the list of files that it first saw, and would hide later ones."""
+        return TableSource(self.spark, {name: replace(table) for name, table in self.tables.items()})
+
     def inventory(self) -> DataFrame:
         objects = [(*name, table.table_type) for name, table in self.tables.items()]
         stored = [name for name, table in self.tables.items() if table.path is not None]
@@ -203,10 +207,15 @@ def _load(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return spark.read.load(path, kind, **FORMATS[kind])
 
 
-def _catalog_table(spark: SparkSession, schema: str, name: str, is_view: bool) -> SourceTable:
-    qualified = f"{quoted(schema)}.{quoted(name)}"
-    if is_view:
-        return SourceTable(partial(spark.table, qualified), VIEW)
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").where("col_name = 'Location'").tail(1)
-    path = details[0].data_type if details else None
-    return SourceTable(partial(spark.table, qualified), path=path if path and Files(spark, path).exists(path) else None)
+def _catalog_table(spark: SparkSession, name: Name) -> SourceTable:
+    qualified = ".".join(map(quoted, name))
+
+    def open_afresh() -> DataFrame:
+        spark.catalog.refreshTable(qualified)
+        return spark.table(qualified)
+
+    details = {line.col_name: line.data_type for line in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+    if details.get("Type") == VIEW:
+        return SourceTable(open_afresh, VIEW)
+    path = details.get("Location")
+    return SourceTable(open_afresh, path=path if path and Files(spark, path).exists(path) else None)

@@ -8,12 +8,12 @@ snapshots of the same shape.
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import compress
+from itertools import batched, compress
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,11 @@ def with_location(tasks: DataFrame, call_id: int) -> DataFrame:
     )
 
 
+def relocated(call_id: int) -> Column:
+    """The ``location`` that another call would give the same snapshot."""
+    return F.concat(F.substring_index("location", "/", 2), F.lit(f"/stored_by={call_id}"))
+
+
 def namespace_of(location: str) -> str:
     return location.split("/")[0]
 
@@ -80,18 +85,19 @@ class SnapshotFolder:
         """Write one snapshot, without a shuffle. Fails if the location is taken."""
         rows.write.parquet(self.path(location))
 
-    def write_many(self, rows: DataFrame, locations: Sequence[str], clustered: bool = False) -> None:
-        """Write snapshots of one shape in one job; each row goes to its ``location``.
+    def write_many(self, rows: DataFrame, locations: Collection[str]) -> None:
+        """Write snapshots of one shape in one job: each ``row`` goes to its ``location``.
 
-        Unless the rows come ``clustered`` by snapshot they are rebalanced, which merges the pieces of small
-        objects and splits large ones over many tasks. Those ``locations`` that get no rows become empty
-        snapshots.
+        Every task writes a file per location that it meets, so rows should arrive grouped by location. Those
+        ``locations`` that get no rows become empty snapshots.
         """
-        steps = {level: f"substring_index(split_part(location, '/', {at}), '=', -1)" for at, level in enumerate(LEVELS, 1)}
-        routed = rows.select("row.*", *named(**steps))
-        if not clustered:
-            routed = routed.hint("rebalance", *LEVELS)
-        routed.write.mode("append").partitionBy(*LEVELS).parquet(self.files.root)
+        if len(locations) == 1:
+            self.write(rows.select("row.*"), *locations)
+            return
+        if _uses_level_names(rows.schema["row"].dataType):
+            raise ValueError(f"snapshots that are written together cannot have columns named {', '.join(LEVELS)}")
+        levels = (f"split_part(split_part(location, '/', {at}), '=', 2) AS {level}" for at, level in enumerate(LEVELS, 1))
+        rows.selectExpr("row.*", *levels).write.mode("append").partitionBy(*LEVELS).parquet(self.files.root)
         empty = sorted(set(locations) - self.present(locations))
         if empty:
             self.write(rows.select("row.*").limit(0), empty[0])
@@ -102,7 +108,7 @@ class SnapshotFolder:
         """One snapshot with the columns it was copied with."""
         return self.spark.read.schema(_parse(snapshot.row_schema)).parquet(self.path(snapshot.location))
 
-    def scans(self, snapshots: Iterable[Snapshot]) -> Iterator[tuple[list[Snapshot], DataFrame]]:
+    def scans(self, snapshots: Iterable[Snapshot]) -> Iterator[tuple[Sequence[Snapshot], DataFrame]]:
         """Group snapshots by shape, each group with one scan of its rows. A missing snapshot is an error.
 
         A scan has the columns ``location``, ``row`` (a struct of the stored values) and ``file_bytes``, which
@@ -111,8 +117,9 @@ class SnapshotFolder:
         shapes: dict[tuple[str, bool], list[Snapshot]] = defaultdict(list)
         for snapshot in snapshots:
             shapes[snapshot.row_schema, snapshot.checked].append(snapshot)
-        for alike in shapes.values():
-            yield alike, self._scan(alike)
+        for (schema_text, _), alike in shapes.items():
+            for together in batched(alike, 1 if _uses_level_names(_parse(schema_text)) else len(alike)):
+                yield together, self._scan(together)
 
     def measure(self, snapshots: Iterable[Snapshot]) -> DataFrame:
         """Read snapshots afresh: per ``location`` its rows, bytes and, if checked, fingerprint."""
@@ -151,5 +158,9 @@ class SnapshotFolder:
         )
 
 
+def _uses_level_names(columns: StructType) -> bool:
+    return any(name.lower() in LEVELS for name in columns.names)
+
+
 def _parse(schema_text: str) -> StructType:
     return StructType.fromJson(json.loads(schema_text))

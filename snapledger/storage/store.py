@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,11 @@ class LogState:
     def runs(self) -> list[Batch]:
         return [batch for batch in self.batches if batch.kind == MANIFEST]
 
+    @cached_property
     def rows(self) -> DataFrame:
         return self.table.read(self.batches)
 
+    @cached_property
     def newest_manifest(self) -> DataFrame:
         """The latest row of every object, without reading the log's history."""
         return self.table.read(self.runs[-1:])
@@ -118,7 +121,7 @@ class Store:
         run_ids = [batch.number for batch in reversed(state.runs)]
         if len(run_ids) < len(state.batches) and selector != 0:
             asked = small_frame(self.spark, [(self.db_name, selector)], "db_name string, selector bigint")
-            run = resolve_run(state.rows(), asked).first()
+            run = resolve_run(state.rows, asked).first()
             if run.status == "compacted":
                 raise RunNotFound(f"run {selector} has lost snapshots to compaction")
             run_id = run.run_id

@@ -44,11 +44,11 @@ class ContinuousSync(StreamJob):
         for day in exports.days:
             now, source = scheduled(day, self._at, self._settings.time_zone), exports.on(day)
             # A batch that died after some of its days must not bring back their older content.
-            ahead = self._store.state().newest_manifest().where(F.col("request_ts") >= instant(now))
+            ahead = self._store.state().newest_manifest.where(F.col("request_ts") >= instant(now))
             behind = source.listing.join(ahead, list(NAME), "left_anti")
             sync_database(PackedSource(behind, source.rows), self._store, now=now, settings=self._settings)
         seen = batch.groupBy(*NAME).agg(*named(last_seen_on="max(seen_on)"))
-        snapshots = self._store.database(self._store.state().newest_manifest()).listing
+        snapshots = self._store.database(self._store.state().newest_manifest).listing
         self._current.upsert(snapshots.join(seen, list(NAME)), number)
 
     def result(self) -> DataFrame:
