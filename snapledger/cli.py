@@ -43,7 +43,9 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish a run of a store under the original names."""
-    print(f"published run {publish_run(Store(spark, arguments.store), Target(spark, arguments.target), arguments.run_id)}")
+    print(
+        f"published run {publish_run(Store(spark, arguments.store), Target(spark, arguments.target), arguments.run_id)}"
+    )
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -95,5 +97,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--keep", type=int, default=DEFAULTS.keep_runs, help="runs to keep")
         subparser.add_argument("--spare", action="append", default=[], help="a target whose published run must survive")
     for subparser in (refresh, verify):
-        subparser.add_argument("--run", dest="run_id", type=int, default=0, help="run id, or 0, -1, ... from the newest")
+        subparser.add_argument(
+            "--run", dest="run_id", type=int, default=0, help="run id, or 0, -1, ... from the newest"
+        )
     return parser

@@ -37,9 +37,10 @@ def hash_sums() -> list[Column]:
     return named(row_count="count(*)", **{name: f"sum({piece})" for name, piece in _PIECES.items()})
 
 
-def fingerprint(schema_text: Column | str) -> Column:
+def fingerprint(schema_text: str) -> Column:
     """Fold a :func:`row_schema` and the :func:`hash_sums` into one value. Null sums mean an empty table."""
-    return F.xxhash64(schema_text, F.expr(_hash([f"coalesce({name}, 0L)" for name in ("row_count", *_PIECES)])))
+    content = _hash([f"coalesce({name}, 0L)" for name in ("row_count", *_PIECES)])
+    return F.xxhash64(F.lit(schema_text), F.expr(content))
 
 
 def request_id(*columns: str) -> Column:

@@ -1,6 +1,6 @@
 """Helpers for writing columns as SQL text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,3 +19,8 @@ def quoted(name: str) -> str:
 def struct_of(names: Iterable[str]) -> str:
     """SQL for a struct of columns. Structs compare field by field, with nulls lowest."""
     return f"struct({', '.join(map(quoted, names))})"
+
+
+def partition_by(keys: Sequence[str]) -> str:
+    """The PARTITION BY clause of a window; nothing without keys."""
+    return f"PARTITION BY {', '.join(keys)}" if keys else ""

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_DAY_MICROS = 86_400_000_000
 
 # Stands in for the newest commit time of a log that has none.
 NO_HISTORY = datetime(2000, 1, 1, tzinfo=UTC)
@@ -43,6 +44,9 @@ def wall_clock(at: datetime) -> Column:
 
 def local_date(column: str, zone: str = "UTC") -> Column:
     """The calendar date in ``zone`` of a ``timestamp`` column."""
+    if zone == "UTC":
+        micros = f"unix_micros({column})"
+        return F.expr(f"date_from_unix_date(int(({micros} - pmod({micros}, {_DAY_MICROS})) div {_DAY_MICROS}))")
     utc = f"timestampadd(MICROSECOND, unix_micros({column}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
     return F.expr(f"CAST(convert_timezone('UTC', '{ZoneInfo(zone).key}', {utc}) AS date)")
 

@@ -7,9 +7,11 @@ from snapledger.functions.names import NAMESPACE_ENDING, VERSION_ENDING, snapsho
 from snapledger.functions.sql import named
 from snapledger.functions.times import elapsed_seconds
 from snapledger.operators.history import CREATED, DROPPED, LISTED, latest_rows
+from snapledger.operators.ordered import Groups, Running, per_group
 from snapledger.operators.runs import numbered_runs
-from snapledger.operators.skew import join_lookup
+from snapledger.operators.skew import join_lookup, join_summary
 from snapledger.schemas import DATABASE, OBJECT, RUN, SNAPSHOT, SYSTEM_SCHEMA, VIEW
+from snapledger.session import freeze
 
 _FAULTS = ("without_create", "created_twice", "listed_after_drop", "version_gaps", "manifest_faults")
 
@@ -127,43 +129,61 @@ def log_invariants(log: DataFrame) -> DataFrame:
     A snapshot is created exactly once and not listed after its deletion. An object's versions count from 1
     without gaps, and once it is listed, every later manifest has exactly one row for it.
     """
-    faults = _creation_faults(log)
-    for more in (_listings_after_drop(log), _version_gaps(log), _manifest_faults(log)):
-        faults = faults.unionByName(more, allowMissingColumns=True)
+    snapshots = freeze(
+        log.groupBy(*SNAPSHOT).agg(
+            *named(
+                creations=f"count_if({CREATED})",
+                listings=f"count_if({LISTED})",
+                first_listed=f"min(run_id) FILTER (WHERE {LISTED})",
+                last_listed=f"max(run_id) FILTER (WHERE {LISTED})",
+                dropped_in=f"min(run_id) FILTER (WHERE {DROPPED})",
+            )
+        )
+    )
     return (
-        faults.groupBy(*DATABASE)
+        _object_faults(snapshots, log)
+        .unionByName(_listings_after_drop(snapshots, log), allowMissingColumns=True)
+        .unionByName(_double_listings(snapshots, log), allowMissingColumns=True)
+        .groupBy(*DATABASE)
         .agg(*named(**{fault: f"coalesce(sum({fault}), 0)" for fault in _FAULTS}))
         .selectExpr("*", f"greatest({', '.join(_FAULTS)}) = 0 AS healthy")
     )
 
 
-def _creation_faults(log: DataFrame) -> DataFrame:
-    return (
-        log.where(f"{LISTED} OR {DROPPED}")
-        .groupBy(*SNAPSHOT)
-        .agg(*named(creations=f"count_if({CREATED})"))
-        .selectExpr(*DATABASE, "int(creations = 0) AS without_create", "int(creations > 1) AS created_twice")
+def _object_faults(snapshots: DataFrame, log: DataFrame) -> DataFrame:
+    """Missing listings are the runs since an object's first, less its listings; no object-run pairs are formed."""
+    whole = "min(curr_table_version) = 1 AND max(curr_table_version) = count(DISTINCT curr_table_version)"
+    objects = snapshots.groupBy(*OBJECT).agg(
+        *named(
+            without_create="count_if(creations = 0 AND (listings > 0 OR dropped_in IS NOT NULL))",
+            created_twice="count_if(creations > 1)",
+            version_gaps=f"int(NOT ({whole}))",
+            run_id="min(first_listed)",
+            listings="sum(listings)",
+        )
+    )
+    return join_lookup(objects, numbered_runs(log), RUN).selectExpr(
+        *DATABASE, "without_create", "created_twice", "version_gaps", "age + 1 - listings AS manifest_faults"
     )
 
 
-def _listings_after_drop(log: DataFrame) -> DataFrame:
-    drops = log.where(DROPPED).groupBy(*SNAPSHOT).agg(*named(dropped_in="min(run_id)"))
-    late = log.where(LISTED).join(drops, list(SNAPSHOT)).where("run_id > dropped_in")
-    return late.selectExpr(*DATABASE, "1 AS listed_after_drop")
+def _double_listings(snapshots: DataFrame, log: DataFrame) -> DataFrame:
+    """A run that lists an object n times is one fault, and has hidden n - 1 missing listings from the count.
 
+    Only objects with a snapshot that is first listed before an older one's last listing need a closer look.
+    """
 
-def _version_gaps(log: DataFrame) -> DataFrame:
-    whole = "min(curr_table_version) = 1 AND max(curr_table_version) = count(DISTINCT curr_table_version)"
-    return log.groupBy(*OBJECT).agg(*named(version_gaps=f"int(NOT ({whole}))")).select(*DATABASE, "version_gaps")
+    def look_back(objects: Groups, rows: DataFrame) -> DataFrame:
+        return objects.before(rows, ["first_listed"], listed_until=Running("max", "last_listed"))
 
+    spans = per_group(snapshots.select(*OBJECT, "first_listed", "last_listed"), OBJECT, look_back)
+    suspects = spans.where("first_listed <= listed_until").select(*OBJECT).distinct()
+    suspect_rows = join_summary(log.where(LISTED), suspects, OBJECT, "left_semi")
+    listings = suspect_rows.groupBy(*OBJECT, "run_id").agg(*named(manifest_faults="count(*)"))
+    return listings.where("manifest_faults > 1").select(*DATABASE, "manifest_faults")
 
-def _manifest_faults(log: DataFrame) -> DataFrame:
-    """Runs since an object was first listed, less those that list it once; no object-run pairs are formed."""
-    objects = (
-        log.where(LISTED)
-        .groupBy(*OBJECT, "run_id")
-        .agg(*named(times_listed="count(*)"))
-        .groupBy(*OBJECT)
-        .agg(*named(run_id="min(run_id)", sound_runs="count_if(times_listed = 1)"))
-    )
-    return join_lookup(objects, numbered_runs(log), RUN).selectExpr(*DATABASE, "age + 1 - sound_runs AS manifest_faults")
+
+def _listings_after_drop(snapshots: DataFrame, log: DataFrame) -> DataFrame:
+    suspects = snapshots.where("last_listed > dropped_in").select(*SNAPSHOT, "dropped_in")
+    late = join_summary(log.where(LISTED), suspects, SNAPSHOT, "inner").where("run_id > dropped_in")
+    return late.selectExpr(*DATABASE, "1 AS listed_after_drop")

@@ -8,7 +8,7 @@ from snapledger.functions.names import snapshot_name
 from snapledger.functions.sql import named
 from snapledger.functions.times import elapsed_millis, elapsed_seconds
 from snapledger.operators.history import CREATED
-from snapledger.operators.ordered import Groups, Running
+from snapledger.operators.ordered import Groups, Running, per_group
 from snapledger.operators.skew import join_lookup
 from snapledger.schemas import DATABASE
 
@@ -42,10 +42,12 @@ def search_run_log(calls: DataFrame, text: str) -> DataFrame:
 def call_durations(calls: DataFrame) -> DataFrame:
     """Pair every BEGIN with the next row of its session and method. Unless that closes it, it is UNFINISHED."""
     caller = [*DATABASE, "session_id", "method"]
-    rows = calls.where(MILESTONE).select(*caller, *LOG_ORDER, "status")
+
+    def look_ahead(callers: Groups, rows: DataFrame) -> DataFrame:
+        return callers.after(rows, LOG_ORDER, following=Running("min", "struct(create_ts, log_id, status)"))
+
     return (
-        Groups.measured(rows, caller)
-        .after(rows, LOG_ORDER, following=Running("min", "struct(create_ts, log_id, status)"))
+        per_group(calls.where(MILESTONE).select(*caller, *LOG_ORDER, "status"), caller, look_ahead)
         .where("status = 'BEGIN'")
         .selectExpr(
             "log_id",

@@ -1,5 +1,6 @@
 """How much the stores hold, how much of that is waste, and how much has to cross to a replica."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.sql import named
 from snapledger.functions.times import instant, local_date
 from snapledger.operators.history import CREATED, DROPPED, LISTED
-from snapledger.operators.ordered import asof_join
+from snapledger.operators.ordered import Groups, Running, per_group
 from snapledger.schemas import DATABASE, OBJECT, SNAPSHOT
 
 # A percentile is off by at most one part in this many of the values.
@@ -35,7 +36,11 @@ def storage_timeline(log: DataFrame) -> DataFrame:
     return (
         movements.unionByName(dated.selectExpr(*DATABASE, "0L AS size", "log_date", "0 AS step"))
         .groupBy(*DATABASE, "log_date")
-        .agg(*named(bytes_added="sum(if(step > 0, size, 0))", bytes_removed="sum(if(step < 0, size, 0))", net="sum(step)"))
+        .agg(
+            *named(
+                bytes_added="sum(if(step > 0, size, 0))", bytes_removed="sum(if(step < 0, size, 0))", net="sum(step)"
+            )
+        )
         .selectExpr(
             *DATABASE,
             "log_date",
@@ -67,37 +72,37 @@ def replication_delta(log: DataFrame, replicated_at: datetime) -> DataFrame:
 def redundant_copies(log: DataFrame) -> DataFrame:
     """Copies that repeat the content of an earlier version, with the nearest such version.
 
-    Two copies match by fingerprint if both have one, and otherwise by source commit time and row count. Each
-    copy is filed under the clues it can be found by and looks up its nearest predecessor there, so no pairs of
-    versions are formed.
+    Two copies match by fingerprint if both have one, and otherwise by source commit time and row count. Copies
+    are grouped once by each kind of evidence and look back within their group, so no pairs are formed.
     """
+    place = "struct(curr_table_version AS version, run_id, '{}' AS evidence)"
+    has_metadata = "source_commit_ts IS NOT NULL AND target_row_count IS NOT NULL"
+    by_fingerprint, by_metadata = place.format("by_fingerprint"), place.format("by_metadata")
 
-    def by_metadata(finds: str) -> str:
-        known = "source_commit_ts IS NOT NULL AND target_row_count IS NOT NULL"
-        return f"if({known}, concat_ws(' ', {finds}, unix_micros(source_commit_ts), target_row_count), NULL)"
+    def look_back(objects: Groups, copies: DataFrame) -> DataFrame:
+        same_content = replace(objects, keys=[*OBJECT, "target_fingerprint"])
+        same_metadata = replace(objects, keys=[*OBJECT, "source_commit_ts", "target_row_count"])
+        twin = Running("max", f"if(target_fingerprint IS NOT NULL, {by_fingerprint}, NULL)")
+        return same_metadata.below(
+            same_content.below(copies, "curr_table_version", twin=twin),
+            "curr_table_version",
+            alike=Running("max", f"if({has_metadata}, {by_metadata}, NULL)"),
+            unchecked_alike=Running("max", f"if({has_metadata} AND target_fingerprint IS NULL, {by_metadata}, NULL)"),
+        )
 
-    by_fingerprint = "string(target_fingerprint)"
-    filed_under = f"{by_fingerprint}, " + by_metadata("if(target_fingerprint IS NULL, 'unchecked', 'checked')")
-    looks_under = by_metadata("'unchecked'") + f", coalesce({by_fingerprint}, " + by_metadata("'checked'") + ")"
-    copies = log.where(CREATED)
-    columns = (*OBJECT, "curr_table_version", "run_id", "target_fingerprint", "target_bytes")
-    later, earlier = (
-        copies.selectExpr(*columns, f"explode(array({clues})) AS clue").where("clue IS NOT NULL")
-        for clues in (looks_under, filed_under)
-    )
-    offer = ["curr_table_version", "run_id", "target_fingerprint"]
+    clues = ("target_fingerprint", "source_commit_ts", "target_row_count")
+    created = log.where(CREATED).select(*OBJECT, "run_id", "curr_table_version", "target_bytes", *clues)
     return (
-        asof_join(later, earlier, [*OBJECT, "clue"], "curr_table_version", offer, "before")
+        per_group(created, OBJECT, look_back)
+        .selectExpr("*", "if(target_fingerprint IS NULL, alike, greatest(twin, unchecked_alike)) AS match")
         .where("match IS NOT NULL")
-        .groupBy(*columns)
-        .agg(*named(match="max(match)"))
         .selectExpr(
             *OBJECT,
             "run_id",
             "curr_table_version",
-            "match.curr_table_version AS matched_version",
-            "if(match.target_fingerprint = target_fingerprint, 'by_fingerprint', 'by_metadata') AS evidence",
-            "if(match.curr_table_version + 1 = curr_table_version, 'repeat', 'return') AS kind",
+            "match.version AS matched_version",
+            "match.evidence",
+            "if(match.version + 1 = curr_table_version, 'repeat', 'return') AS kind",
             "target_bytes",
         )
     )

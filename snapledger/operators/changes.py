@@ -117,4 +117,4 @@ def carry_forward(log: DataFrame, created: DataFrame, run_id: int, now: datetime
 
 def logs_with_copies(log: DataFrame, created: DataFrame) -> DataFrame:
     """The log of the databases that have a ``created`` row. A sync that copied nothing makes no run."""
-    return join_summary(log, created.select(*DATABASE).distinct(), DATABASE, NAME, "left_semi")
+    return join_summary(log, created.select(*DATABASE).distinct(), DATABASE, "left_semi", spread_by=NAME)

@@ -43,4 +43,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     joined = join_lookup(rows, leaders.selectExpr(f"a AS {column}", "leader AS _leader"), [column])
-    return joined.selectExpr(*(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return joined.selectExpr(
+        *(f"coalesce(_leader, {name}) AS {name}" if name == column else name for name in rows.columns)
+    )

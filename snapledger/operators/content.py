@@ -62,7 +62,9 @@ def row_diff(listings: DataFrame, rows: DataFrame, before: date | None, after: d
     """
     on_before, on_after = (F.col("seen_on") == F.lit(day) for day in (before, after))
     counts = (F.count_if(on_before).alias("count_before"), F.count_if(on_after).alias("count_after"))
-    values = [comparable(quoted(field.name), field.dataType).alias(field.name) for field in payload_of(rows, OBJECT_DAY)]
+    values = [
+        comparable(quoted(field.name), field.dataType).alias(field.name) for field in payload_of(rows, OBJECT_DAY)
+    ]
     differing = rows.where(on_before | on_after).groupBy(*NAME, *values).agg(*counts)
     listed_twice = listings.groupBy(*NAME).agg(*counts).where("count_before > 0 AND count_after > 0")
     return join_lookup(differing.where("count_before <> count_after"), listed_twice.select(*NAME), NAME, "inner")

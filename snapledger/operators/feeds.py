@@ -14,7 +14,7 @@ from snapledger.functions.hashing import request_id
 from snapledger.functions.sql import named
 from snapledger.functions.times import NO_HISTORY, elapsed_seconds, from_wall_clock, instant, wall_clock
 from snapledger.operators.history import CREATED
-from snapledger.operators.ordered import Groups, Running, asof_join
+from snapledger.operators.ordered import Groups, Running, next_match, per_group
 from snapledger.operators.skew import greatest_per, join_lookup, join_summary
 from snapledger.schemas import DATABASE, NAME, OBJECT, SYSTEM_SCHEMA
 
@@ -83,7 +83,7 @@ def classify_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
                       WHEN served THEN 'logged'
                       WHEN request_ts <= high_water_mark THEN 'behind_mark'
                       ELSE 'pending' END"""
-    marked = join_summary(requests, marks, DATABASE, [*NAME, "request_id", "request_ts"])
+    marked = join_summary(requests, marks, DATABASE, spread_by=[*NAME, "request_id", "request_ts"])
     return (
         join_lookup(marked, served, [*DATABASE, "request_id"])
         .withColumn("high_water_mark", F.coalesce("high_water_mark", instant(NO_HISTORY)))
@@ -114,7 +114,7 @@ def uncopied_deliveries(feed: DataFrame, log: DataFrame) -> DataFrame:
     marks = log.groupBy(*DATABASE).agg(*named(mark="max(source_commit_ts)"))
     copied = log.where(CREATED).groupBy(*OBJECT).agg(*named(served_until="max(request_ts)"))
     return (
-        join_summary(feed.join(copied, list(OBJECT), "left"), marks, DATABASE, NAME)
+        join_summary(feed.join(copied, list(OBJECT), "left"), marks, DATABASE, spread_by=NAME)
         .where(F.col("request_ts") > F.greatest(F.coalesce("mark", instant(NO_HISTORY)), "served_until"))
         .selectExpr(*OBJECT, "false AS check_fingerprint", "bytes", "request_id", "request_ts")
     )
@@ -129,7 +129,7 @@ def fulfilment_lag(feed: DataFrame, log: DataFrame) -> DataFrame:
     requests = feed.where(COMPLETE).groupBy(*OBJECT, "request_id").agg(*named(request_ts="min(request_ts)"))
     copies = log.where(f"{CREATED} AND target_commit_ts IS NOT NULL")
     offer = ["target_commit_ts", "curr_table_version", "run_id", "request_id"]
-    return asof_join(requests, copies, OBJECT, "request_ts", offer, "at_or_after").select(
+    return next_match(requests, copies, OBJECT, "request_ts", offer, strict=False).select(
         *OBJECT,
         "request_id",
         "request_ts",
@@ -148,9 +148,12 @@ def delivery_gaps(notifications: DataFrame) -> DataFrame:
     view = [*DATABASE, "view_name"]
     numbered = notifications.where("view_name IS NOT NULL AND delivery_version IS NOT NULL")
     versions = numbered.groupBy(*view, "delivery_version").agg(*named(noticed_ts="min(notification_ts)"))
+
+    def look_back(views: Groups, rows: DataFrame) -> DataFrame:
+        return views.before(rows, ["delivery_version"], previous=Running("max", "delivery_version"))
+
     return (
-        Groups.measured(numbered, view)
-        .before(versions, ["delivery_version"], previous=Running("max", "delivery_version"))
+        per_group(versions, view, look_back, sized_by=numbered)
         .where("previous + 1 < delivery_version")
         .selectExpr(*view, "previous + 1 AS first_missing", "delivery_version - 1 AS last_missing", "noticed_ts")
     )

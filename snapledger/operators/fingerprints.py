@@ -17,7 +17,7 @@ def payload_of(rows: DataFrame, keys: Sequence[str]) -> StructType:
 def table_fingerprint(rows: DataFrame) -> DataFrame:
     """One row: the table's ``row_count`` and its ``fingerprint``, which is never null."""
     sums = rows.select(row_hash(rows.schema).alias("row_hash")).agg(*hash_sums())
-    return sums.select("row_count", fingerprint(F.lit(row_schema(rows.schema))).alias("fingerprint"))
+    return sums.select("row_count", fingerprint(row_schema(rows.schema)).alias("fingerprint"))
 
 
 def group_fingerprints(
@@ -39,5 +39,5 @@ def group_fingerprints(
     return sums.select(
         *(keys if listing is None else listing.columns),
         F.expr("coalesce(row_count, 0) AS row_count"),
-        F.when(is_checked, fingerprint(F.lit(row_schema(payload)))).alias("fingerprint"),
+        F.when(is_checked, fingerprint(row_schema(payload))).alias("fingerprint"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.names import snapshot_name
 from snapledger.functions.sql import named
-from snapledger.operators.ordered import Groups, Running
+from snapledger.operators.ordered import Groups, Running, per_group
 from snapledger.operators.skew import greatest_per
 from snapledger.schemas import OBJECT, SNAPSHOT
 
@@ -77,10 +77,13 @@ def validity_intervals(log: DataFrame) -> DataFrame:
         )
         .where("runs_listed > 0")
     )
-    successor = Running("min", "struct(curr_table_version, valid_from)")
+
+    def look_ahead(objects: Groups, rows: DataFrame) -> DataFrame:
+        successor = Running("min", "struct(curr_table_version, valid_from)")
+        return objects.after(rows, ["curr_table_version"], successor=successor)
+
     return (
-        Groups.measured(log, OBJECT)
-        .after(versions, ["curr_table_version"], successor=successor)
+        per_group(versions, OBJECT, look_ahead, sized_by=log)
         .selectExpr(
             *OBJECT,
             "curr_table_version",

@@ -1,4 +1,4 @@
-"""Small statistical models learnt from the logs: copy cost, chance of change, growth and suspect deliveries.
+"""Small statistical models learnt from the logs: copy cost, growth and suspect deliveries.
 
 Each is fitted from sums that Spark aggregates; only a handful of coefficients is ever solved for locally.
 """
@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.sql import named
 from snapledger.functions.times import instant
 from snapledger.operators.history import CREATED
-from snapledger.operators.ordered import Groups, Running
-from snapledger.operators.runs import manifest_rows, numbered_runs
+from snapledger.operators.ordered import Groups, Running, per_group
 from snapledger.operators.workers import close_slots
 from snapledger.schemas import OBJECT
 from snapledger.session import freeze
@@ -22,23 +21,15 @@ from snapledger.session import freeze
 # Two predictors count as collinear if less than this share of one's variance is independent of the other.
 _COLLINEAR = 1e-12
 
-# Other estimates of an object's chance of change than its plain ``rate``, the share of runs that copied it again.
-_ESTIMATES = {
-    "smoothed": "(changes + 0.2) / (earlier_runs + 1)",
-    "same_weekday": "(weekday_changes + rate) / (weekday_runs + 1)",
-    "same_part_of_week": "(part_changes + rate) / (part_runs + 1)",
-    "recent": "recent_rate",
-}
-_TRAINING_RUNS = 3
-_RIDGE = 2.0
-
 
 def fit_copy_cost(slots: DataFrame, calls: DataFrame) -> DataFrame:
     """Least-squares fit of a sync worker's seconds to a base cost, a cost per object and one per gigabyte.
 
     One row. The coefficients and ``rmse`` are null if the samples do not determine them.
     """
-    finished = close_slots(slots.where("method = 'WORKER_SYNC'"), calls.where("method = 'WORKER_SYNC' AND status = 'END'"))
+    finished = close_slots(
+        slots.where("method = 'WORKER_SYNC'"), calls.where("method = 'WORKER_SYNC' AND status = 'END'")
+    )
     samples = freeze(
         finished.where("closed_ts IS NOT NULL").selectExpr(
             "(unix_micros(closed_ts) - unix_micros(create_ts)) / 1e6 AS seconds",
@@ -57,21 +48,6 @@ def fit_copy_cost(slots: DataFrame, calls: DataFrame) -> DataFrame:
     )
 
 
-def predict_changes(log: DataFrame) -> DataFrame:
-    """The ``probability`` that each object is copied in its database's newest run, beside what happened.
-
-    The model starts from the object's rate of change and learns, by ridge regression, how far to move towards
-    other estimates such as its rate on the same weekday. It is trained by predicting each of the few runs
-    before the newest from the runs before that. Of the newest run it knows only the weekday.
-    """
-    examples = freeze(_change_histories(log))
-    weights = _ridge(examples.where("target_age > 0"))
-    estimate = " + ".join(["rate", *(f"{weight!r}D * {name}" for name, weight in weights.items())])
-    return examples.where("target_age = 0").selectExpr(
-        *OBJECT, "run_id", "earlier_runs", "changed", f"greatest(0D, least(1D, {estimate})) AS probability"
-    )
-
-
 def forecast_growth(log: DataFrame, until: datetime) -> DataFrame:
     """Fit a line to the sizes of each object's copies, given three or more times, and project it to ``until``."""
     days_from_then = (F.unix_micros("target_commit_ts") - F.unix_micros(instant(until))) / 86_400e6
@@ -90,29 +66,37 @@ def forecast_growth(log: DataFrame, until: datetime) -> DataFrame:
         )
         .where("times >= 3")
         .selectExpr(
-            *OBJECT, "point_count", "bytes_per_day", "greatest(mean_bytes - bytes_per_day * mean_day, 0D) AS forecast_bytes"
+            *OBJECT,
+            "point_count",
+            "bytes_per_day",
+            "greatest(mean_bytes - bytes_per_day * mean_day, 0D) AS forecast_bytes",
         )
     )
 
 
-def suspect_deliveries(log: DataFrame, least_ratios: int = 5, spreads: float = 6, least_distance: float = 0.25) -> DataFrame:
+def suspect_deliveries(
+    log: DataFrame, least_ratios: int = 5, spreads: float = 6, least_distance: float = 0.25
+) -> DataFrame:
     """Flag versions whose growth in rows is far from the object's usual, as truncated or doubled loads are.
 
     Usual is the median ratio to the previous version, and far is ``spreads`` median absolute deviations but at
     least ``least_distance``. Medians keep the outliers from hiding themselves.
     """
     order = ["curr_table_version", "run_id"]
+
+    def compare_with_usual(objects: Groups, rows: DataFrame) -> DataFrame:
+        ratios = (
+            objects.before(rows, order, previous=Running("max", "struct(curr_table_version, run_id, target_row_count)"))
+            .where("previous IS NOT NULL")
+            .selectExpr(*OBJECT, *order, "(target_row_count + 1D) / (previous.target_row_count + 1D) AS ratio")
+        )
+        enough = objects.with_size(ratios, "ratio_count").where(f"ratio_count >= {least_ratios:d}")
+        usual = objects.with_median(enough, "ratio", "usual_ratio")
+        return objects.with_median(usual.selectExpr("*", "abs(ratio - usual_ratio) AS distance"), "distance", "spread")
+
     copies = log.where(f"{CREATED} AND target_row_count >= 0").select(*OBJECT, *order, "target_row_count")
-    objects = Groups.measured(copies, OBJECT)
-    ratios = (
-        objects.before(copies, order, previous=Running("max", "struct(curr_table_version, run_id, target_row_count)"))
-        .where("previous IS NOT NULL")
-        .selectExpr(*OBJECT, *order, "(target_row_count + 1D) / (previous.target_row_count + 1D) AS ratio")
-    )
-    ratios = objects.with_size(ratios, "ratio_count").where(f"ratio_count >= {least_ratios:d}")
-    distances = objects.with_median(ratios, "ratio", "usual_ratio").selectExpr("*", "abs(ratio - usual_ratio) AS distance")
     allowed = F.greatest(F.col("spread") * float(spreads), F.lit(float(least_distance)))
-    return objects.with_median(distances, "distance", "spread").select(
+    return per_group(copies, OBJECT, compare_with_usual).select(
         *OBJECT,
         "run_id",
         "curr_table_version",
@@ -137,60 +121,3 @@ def _least_squares(samples: DataFrame) -> list[float | None]:
         return [None] * 3
     slopes = np.linalg.solve(spread, covariances[:, 2])
     return [float(means[2] - slopes @ means[:2]), *slopes.tolist()]
-
-
-def _change_histories(log: DataFrame) -> DataFrame:
-    """Per object and recent target run: whether it ``changed`` there, and estimates from earlier runs alone."""
-    recent_runs = f"collect_list(if(age <= {_TRAINING_RUNS}, struct(age, weekday), NULL))"
-    runs = (
-        numbered_runs(log)
-        .selectExpr("*", "pmod(run_id div 86400000 + 3, 7) AS weekday")
-        .selectExpr("*", f"{recent_runs} OVER (PARTITION BY db_name ORDER BY run_id DESC) AS targets")
-    )
-    listings = (
-        manifest_rows(log, runs)
-        .groupBy(*OBJECT, "run_id", "age", "weekday", "targets")
-        .agg(*named(copied=f"bool_or({CREATED})", recopied=f"bool_or({CREATED} AND curr_table_version > 1)"))
-        .selectExpr("*", "inline(targets) AS (target_age, target_weekday)")
-    )
-    earlier, weight = "age > target_age", "if(age > target_age, pow(0.8D, least(age, 100)), 0D)"
-    same_day, same_part = f"{earlier} AND weekday = target_weekday", f"{earlier} AND (weekday < 5) = (target_weekday < 5)"
-    return (
-        listings.groupBy(*OBJECT, "target_age")
-        .agg(
-            *named(
-                run_id="max(run_id)",
-                changed="bool_or(copied) FILTER (WHERE age = target_age)",
-                earlier_runs=f"count_if({earlier})",
-                changes=f"count_if({earlier} AND recopied)",
-                weekday_runs=f"count_if({same_day})",
-                weekday_changes=f"count_if({same_day} AND recopied)",
-                part_runs=f"count_if({same_part})",
-                part_changes=f"count_if({same_part} AND recopied)",
-                recent_rate=f"try_divide(sum(int(recopied) * {weight}), sum({weight}))",
-            )
-        )
-        .where("changed IS NOT NULL AND earlier_runs > 0")
-        .selectExpr("*", "changes / earlier_runs AS rate")
-        .selectExpr(
-            *OBJECT,
-            "target_age",
-            "run_id",
-            "earlier_runs",
-            "changed",
-            "rate",
-            *(f"double({estimate}) - rate AS {name}" for name, estimate in _ESTIMATES.items()),
-        )
-    )
-
-
-def _ridge(examples: DataFrame) -> dict[str, float]:
-    """Weights that explain ``changed - rate``; all 0 without examples.
-
-    They are cut to six decimals, so that the order in which tasks add up does not show in the result.
-    """
-    names = list(_ESTIMATES)
-    products = (f"coalesce(sum({a} * {b}), 0D)" for a, b in product(names, [*names, "(int(changed) - rate)"]))
-    sums = np.reshape(examples.selectExpr(*products).first(), (len(names), len(names) + 1))
-    weights = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(names)), sums[:, -1])
-    return dict(zip(names, weights.round(6).tolist(), strict=True))

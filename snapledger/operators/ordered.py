@@ -1,22 +1,22 @@
 """Running values, medians and as-of joins over groups of any size.
 
 A SQL window sends a whole group to one task. Here a large group is cut into consecutive *slices* by range
-partitioning. Each slice is scanned on its own, and what precedes it is carried in from one summary row per
-slice.
+partitioning. Each slice is scanned on its own, and what precedes it is carried in from one summary row per slice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.sql import named, struct_of
+from snapledger.functions.sql import named, partition_by, struct_of
 from snapledger.operators.skew import join_lookup
 from snapledger.session import freeze
 
 LARGEST_WINDOW = 50_000
+MOST_GROUPS_SET_APART = 1000
 
 # How the result within a slice combines with the result of all earlier slices; either may be null.
 _COMBINE = {
@@ -43,95 +43,108 @@ class Groups:
     keys: Sequence[str]
     sliced: bool = True
 
-    @classmethod
-    def measured(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
-        """Count first, and pay for slicing only if some group has over ``LARGEST_WINDOW`` rows."""
-        large = rows.groupBy(*keys).count().where(f"count > {LARGEST_WINDOW}")
-        return cls(keys, sliced=not large.isEmpty())
-
     def before(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
         """Add aggregates over the group's rows that come before each row; null for the first."""
-        return self._scan(rows, order, "ASC", columns)
+        return self._scan(rows, _Frame(order), columns)
 
     def after(self, rows: DataFrame, order: Sequence[str], **columns: Running) -> DataFrame:
         """Add aggregates over the group's rows that come after each row; null for the last."""
-        return self._scan(rows, order, "DESC", columns)
+        return self._scan(rows, _Frame(order, "DESC"), columns)
+
+    def below(self, rows: DataFrame, number: str, **columns: Running) -> DataFrame:
+        """Add aggregates over the group's rows whose whole ``number`` is strictly lower than the row's own."""
+        return self._scan(rows, _Frame([number], unit="RANGE"), columns)
 
     def with_size(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the group's number of rows."""
         if not self.sliced:
-            return rows.selectExpr("*", f"count(*) OVER ({_partition(self.keys)}) AS {name}")
+            return rows.selectExpr("*", f"count(*) OVER ({partition_by(self.keys)}) AS {name}")
         return join_lookup(rows, rows.groupBy(*self.keys).agg(F.count("*").alias(name)), self.keys)
 
     def with_median(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the group's exact median of a non-null column; of an even number, the mean of the middle two."""
         if not self.sliced:
-            return rows.selectExpr("*", f"median({value}) OVER ({_partition(self.keys)}) AS {name}")
-        ranked = self.before(rows.select(*self.keys, value), [value], _lower=Running("sum", "1"))
+            return rows.selectExpr("*", f"median({value}) OVER ({partition_by(self.keys)}) AS {name}")
+        ranked = freeze(self.before(rows, [value], _lower=Running("sum", "1")))
         middle = self.with_size(ranked, "_size").where("coalesce(_lower, 0) IN ((_size - 1) div 2, _size div 2)")
-        return join_lookup(rows, middle.groupBy(*self.keys).agg(F.avg(value).alias(name)), self.keys)
+        return join_lookup(ranked.drop("_lower"), middle.groupBy(*self.keys).agg(F.avg(value).alias(name)), self.keys)
 
-    def _scan(self, rows: DataFrame, order: Sequence[str], direction: str, columns: dict[str, Running]) -> DataFrame:
-        def over(keys: Sequence[str], by: Sequence[str]) -> str:
-            sort = ", ".join(f"{column} {direction}" for column in by)
-            return f"OVER ({_partition(keys)} ORDER BY {sort} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
-        aggregates = {name: f"{function}({value})" for name, (function, value) in columns.items()}
+    def _scan(self, rows: DataFrame, frame: "_Frame", columns: dict[str, Running]) -> DataFrame:
         if not self.sliced:
-            window = over(self.keys, order)
-            return rows.selectExpr("*", *(f"{sql} {window} AS {name}" for name, sql in aggregates.items()))
+            return rows.selectExpr("*", *frame.windows(self.keys, columns))
 
         # Range borders come from a random sample, so the slices are frozen before they are read twice.
-        # The hash lets a border fall inside a long stretch of ties.
-        ranges = rows.repartitionByRange(*self.keys, *order, F.xxhash64(*rows.columns))
+        # Where ties may be taken in any order, a hash lets a border fall inside a long stretch of them.
+        within_ties = [F.xxhash64(*rows.columns)] if frame.unit == "ROWS" else []
+        ranges = rows.repartitionByRange(*self.keys, *frame.order, *within_ties)
         slices = freeze(ranges.withColumn("_slice", F.spark_partition_id()))
+
+        # As a struct, a null key is matched like any other.
         piece = [*self.keys, "_slice"]
-        inside, across = over(piece, order), over(self.keys, ["_slice"])
-        scanned = slices.selectExpr("*", *(f"{sql} {inside} AS {name}" for name, sql in aggregates.items()))
+        piece_id = f"{struct_of(piece)} AS _piece"
+        carries = {f"_carried_{name}": Running(function, name) for name, (function, _) in columns.items()}
         carried = (
             slices.groupBy(*piece)
-            .agg(*named(**aggregates))
-            .selectExpr(
-                *piece,
-                f"count(*) {across} AS _earlier_slices",
-                *(f"{running.function}({name}) {across} AS _carried_{name}" for name, running in columns.items()),
-            )
-            .where("_earlier_slices > 0")
+            .agg(*named(**{name: f"{function}({value})" for name, (function, value) in columns.items()}))
+            .selectExpr(piece_id, *_Frame(["_slice"], frame.direction).windows(self.keys, carries))
+            .dropna("all", subset=list(carries))
         )
         totals = (
-            f"{_COMBINE[running.function].format(name, f'_carried_{name}')} AS {name}"
-            for name, running in columns.items()
+            f"{_COMBINE[function].format(name, carry)} AS {name}" for carry, (function, name) in carries.items()
         )
+        scanned = slices.selectExpr("*", piece_id, *frame.windows(piece, columns))
         # Only one group can cross each border, so fewer rows are broadcast than there are shuffle partitions.
-        return scanned.join(F.broadcast(carried), piece, "left").selectExpr(*rows.columns, *totals)
+        return scanned.join(F.broadcast(carried), "_piece", "left").selectExpr(*rows.columns, *totals)
 
 
-def asof_join(
+def per_group(
     rows: DataFrame,
-    offers: DataFrame,
     keys: Sequence[str],
-    at: str,
-    offer: Sequence[str],
-    direction: Literal["before", "after", "at_or_after"],
+    work: Callable[[Groups, DataFrame], DataFrame],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the struct ``match``: the ``offer`` columns of the nearest row of ``offers`` with the same keys.
+    """Run ``work`` on all groups, paying for slices only where a group has over ``LARGEST_WINDOW`` rows.
 
-    The first ``offer`` column is compared with ``at``, and neither may be null. The others break ties: the
-    least wins looking forward and the greatest looking back. Both sides are merged into one sequence, so the
-    work is linear where a join on an inequality would form every pair of a key.
+    Args:
+        sized_by: Counted in place of ``rows``, if it is cheaper to read and has at least as many rows per group.
+    """
+    group = f"xxhash64({', '.join(keys)})"
+    sizes = (rows if sized_by is None else sized_by).groupBy(F.expr(group)).count()
+    large = [key for key, _ in sizes.where(f"count > {LARGEST_WINDOW}").take(MOST_GROUPS_SET_APART + 1)]
+    if not large or len(large) > MOST_GROUPS_SET_APART:
+        return work(Groups(keys, sliced=bool(large)), rows)
+    is_large = F.expr(group).isin(large)
+    return work(Groups(keys, sliced=False), rows.where(~is_large)).unionByName(work(Groups(keys), rows.where(is_large)))
+
+
+def next_match(
+    rows: DataFrame, offers: DataFrame, keys: Sequence[str], at: str, offer: Sequence[str], strict: bool
+) -> DataFrame:
+    """As-of join: add the struct ``match``, the least ``offer`` columns with the same keys at or after ``at``.
+
+    The first ``offer`` column is compared with ``at``, and neither may be null; if ``strict``, it has to be
+    greater. Both sides are merged into one sequence, so the work is linear where a join on an inequality would
+    form every pair of a key.
     """
-    offers_last = direction != "after"
     others = [name for name in rows.columns if name not in keys]
-    asking = rows.selectExpr(*keys, f"{at} AS _at", f"{not offers_last} AS _tie", f"{struct_of(others)} AS _row")
-    offered = offers.selectExpr(*keys, f"{offer[0]} AS _at", f"{offers_last} AS _tie", f"{struct_of(offer)} AS _offer")
-    merged = asking.unionByName(offered, allowMissingColumns=True)
-    groups = Groups.measured(merged, keys)
-    if direction == "before":
-        matched = groups.before(merged, ["_at", "_tie"], match=Running("max", "_offer"))
-    else:
-        matched = groups.after(merged, ["_at", "_tie"], match=Running("min", "_offer"))
+    asking = rows.selectExpr(*keys, f"{at} AS _at", f"{strict} AS _last", f"{struct_of(others)} AS _row")
+    offered = offers.selectExpr(*keys, f"{offer[0]} AS _at", f"{not strict} AS _last", f"{struct_of(offer)} AS _offer")
+
+    def look_ahead(groups: Groups, merged: DataFrame) -> DataFrame:
+        return groups.after(merged, ["_at", "_last"], match=Running("min", "_offer"))
+
+    matched = per_group(asking.unionByName(offered, allowMissingColumns=True), keys, look_ahead)
     return matched.where("_row IS NOT NULL").selectExpr(*keys, "_row.*", "match")
 
 
-def _partition(keys: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(keys)}" if keys else ""
+class _Frame(NamedTuple):
+    """Everything that precedes a row in some order."""
+
+    order: Sequence[str]
+    direction: Literal["ASC", "DESC"] = "ASC"
+    unit: Literal["ROWS", "RANGE"] = "ROWS"
+
+    def windows(self, keys: Sequence[str], columns: dict[str, Running]) -> list[str]:
+        order = ", ".join(f"{column} {self.direction}" for column in self.order)
+        over = f"{partition_by(keys)} ORDER BY {order} {self.unit} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return [f"{function}({value}) OVER ({over}) AS {name}" for name, (function, value) in columns.items()]

@@ -62,7 +62,9 @@ def grant_changes(published: DataFrame, grants: DataFrame) -> DataFrame:
     Reading a view takes SELECT on it and USAGE on its schema.
     """
     privileges = "inline(array(struct('SELECT', table_name AS name), struct('USAGE', NULL AS name)))"
-    needed = published.selectExpr(*DATABASE, "table_schema", f"{privileges} AS (privilege, table_name)", "true AS needed")
+    needed = published.selectExpr(
+        *DATABASE, "table_schema", f"{privileges} AS (privilege, table_name)", "true AS needed"
+    )
     given = grants.where("privilege IN ('SELECT', 'USAGE')").selectExpr(*OBJECT, "privilege", "false AS needed")
     return (
         needed.unionByName(given)

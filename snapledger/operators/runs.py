@@ -13,7 +13,7 @@ from snapledger.functions.names import snapshot_name
 from snapledger.functions.sql import named
 from snapledger.functions.times import NO_HISTORY, instant
 from snapledger.operators.history import CREATED, DROPPED, LISTED
-from snapledger.operators.skew import join_lookup, join_summary
+from snapledger.operators.skew import join_summary
 from snapledger.schemas import DATABASE, NAME, OBJECT, RUN, SNAPSHOT
 
 _NEWEST_FIRST = "OVER (PARTITION BY db_name ORDER BY run_id DESC)"
@@ -41,7 +41,7 @@ def newest_runs(log: DataFrame, before: datetime | None = None) -> DataFrame:
 
 def manifest_rows(log: DataFrame, runs: DataFrame) -> DataFrame:
     """The manifest rows of ``runs``, with any further columns that ``runs`` has."""
-    return join_lookup(log.where(LISTED), runs, RUN, "inner")
+    return join_summary(log.where(LISTED), runs, RUN, "inner")
 
 
 def run_manifest(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def intact_runs(log: DataFrame) -> DataFrame:
     has none of those.
     """
     newest_dropped = log.where(DROPPED).groupBy(*DATABASE).agg(*named(dropped_until="max(target_commit_ts)"))
-    rows = join_summary(_with_availability(log.where(LISTED), log), newest_dropped, DATABASE, NAME)
+    rows = join_summary(_with_availability(log.where(LISTED), log), newest_dropped, DATABASE, spread_by=NAME)
     is_recent = F.col("target_commit_ts") > F.coalesce("dropped_until", instant(NO_HISTORY))
     return (
         rows.withColumn("commit_ts", F.when(is_recent, F.col("target_commit_ts")))

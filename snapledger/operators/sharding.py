@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from snapledger.functions.sql import named
+from snapledger.functions.sql import named, partition_by
 from snapledger.operators.ordered import Groups, Running
 from snapledger.operators.skew import join_summary
 
@@ -44,7 +44,7 @@ def balanced_shards(
     totals = costed.groupBy(*group).agg(*named(_total="struct(count(*) AS row_count, sum(_cost) AS cost)"))
     running = Groups(group).before(costed, ["size_bytes", *tie_break], _spent=Running("sum", "_cost"))
     if group:
-        running = join_summary(running, totals, group, tie_break)
+        running = join_summary(running, totals, group, spread_by=tie_break)
     else:
         running = running.withColumn("_total", totals.scalar())
     shards = f"least((_total.row_count - 1) div {model.rows_per_shard:d} + 1, {model.max_shards:d})"
@@ -54,11 +54,10 @@ def balanced_shards(
 
 def shard_load(sharded: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Rows and bytes per non-empty shard of :func:`balanced_shards`, and how many shards its group uses."""
-    over = f"PARTITION BY {', '.join(group)}" if group else ""
     return (
         sharded.groupBy(*group, "shard")
         .agg(*named(object_count="count(*)", total_bytes="sum(size_bytes)", largest_bytes="max(size_bytes)"))
-        .selectExpr("*", f"CAST(count(*) OVER ({over}) AS int) AS shards_used")
+        .selectExpr("*", f"CAST(count(*) OVER ({partition_by(group)}) AS int) AS shards_used")
     )
 
 

@@ -36,7 +36,9 @@ def similar_groups(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -
     filed = _file(numbered, scope, threshold)
     crowded = freeze(filed.groupBy("bucket").agg(*named(blocks=f"count(*) div {BLOCK_SIZE} + 1")).where("blocks > 1"))
 
-    links = _links(_in_blocks(filed, crowded, "left").where("whole"), _in_blocks(filed, crowded, "left"), scope, threshold)
+    links = _links(
+        _in_blocks(filed, crowded, "left").where("whole"), _in_blocks(filed, crowded, "left"), scope, threshold
+    )
     grouped = with_components(numbered, "node", links).drop("node")
     if crowded.isEmpty():
         return grouped

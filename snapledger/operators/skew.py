@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import struct_of
+from snapledger.session import freeze, is_small
 
+BROADCAST_ROWS = 500_000
 SALTS = 8
 
 
@@ -24,21 +26,28 @@ def least_per(rows: DataFrame, keys: Sequence[str], order: Sequence[str], also:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left", spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Attach a one-row-per-key summary where keys are coarse, such as a figure per database.
+    """Attach a narrow, one-row-per-key summary where keys are coarse, such as a database or a run.
 
-    ``rows`` are salted by their ``spread_by`` columns and the summary is repeated per salt. Nothing is
-    broadcast by force: Spark does so if it measures the summary as small, and otherwise splits any salted
-    partition that is still too large.
+    The optimizer takes an aggregate of a large table to be large, and would shuffle ``rows`` before it learns
+    otherwise. Such a summary is therefore computed and counted first, and broadcast if it has at most
+    ``BROADCAST_ROWS`` rows. Otherwise ``rows`` are salted by their ``spread_by`` columns, and the summary is
+    repeated per salt; adaptive execution splits whatever partition is still too large.
     """
+    if not is_small(summary):
+        summary = freeze(summary)
+        if summary.count() <= BROADCAST_ROWS:
+            return rows.join(F.broadcast(summary), list(keys), how)
+    if not spread_by:
+        return join_lookup(rows, summary, keys, how)
     salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {SALTS}) AS _salt")
     repeated = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Attach a one-row-per-key aggregate that is too large to repeat per salt.
+    """Attach a one-row-per-key aggregate of any size, where ``rows`` may have a hot key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate on
     the join keys does not. Joining on a hash of the keys as well gives the lookup a shuffle of its own.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.sql import named
 from snapledger.functions.times import elapsed_millis
 from snapledger.operators.calls import LOG_ORDER, MILESTONE
-from snapledger.operators.ordered import asof_join
+from snapledger.operators.ordered import next_match
 from snapledger.operators.skew import greatest_per, join_lookup
 from snapledger.schemas import DATABASE, SLOT
 
@@ -31,7 +31,7 @@ def latest_status(slots: DataFrame, calls: DataFrame) -> DataFrame:
 
 def close_slots(slots: DataFrame, closings: DataFrame) -> DataFrame:
     """Add ``outcome`` and ``closed_ts`` from the first of ``closings`` after each slot; null past the time limit."""
-    return asof_join(slots, closings, SLOT, "create_ts", [*LOG_ORDER, "status"], "after").selectExpr(
+    return next_match(slots, closings, SLOT, "create_ts", [*LOG_ORDER, "status"], strict=True).selectExpr(
         *slots.columns,
         f"if(match.create_ts <= {DEADLINE}, match.status, NULL) AS outcome",
         f"if(match.create_ts <= {DEADLINE}, match.create_ts, NULL) AS closed_ts",

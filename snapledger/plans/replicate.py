@@ -49,5 +49,5 @@ def _ship(news: DataFrame, store: Store, replica: Store, call: Call) -> None:
     for page in pages(live.select("location", "row_schema", relocated(call.session_id))):
         destinations = {Snapshot(location, row_schema): destination for location, row_schema, destination in page}
         for alike, rows in store.snapshots.scans(destinations):
-            moved = rows.withColumn("location", relocated(call.session_id))
+            moved = rows.withColumn("stored_by", F.lit(str(call.session_id)))
             replica.snapshots.write_many(moved, [destinations[snapshot] for snapshot in alike])

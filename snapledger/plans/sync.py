@@ -88,7 +88,9 @@ def record_copies(store: Store, created: DataFrame, now: datetime | None = None)
         state = store.state()
         logged = state.newest_manifest.selectExpr(*NAME, "curr_table_version AS logged_version")
         if stale := created.join(logged, list(NAME)).where("curr_table_version <= logged_version").first():
-            raise SnapshotRecorded(f"{stale.table_schema}.{stale.table_name} already has version {stale.logged_version}")
+            raise SnapshotRecorded(
+                f"{stale.table_schema}.{stale.table_name} already has version {stale.logged_version}"
+            )
         for page in pages(created.select("location")):
             locations = {copy.location for copy in page}
             if gone := locations - store.snapshots.present(locations):
@@ -118,7 +120,9 @@ def _copy(source: Source, store: Store, tasks: DataFrame, call: Call, parallelis
     The list is frozen first: recomputing it after the source has moved on would log other work than was done.
     """
     work = freeze(with_location(tasks, call.session_id))
-    names = work.selectExpr(*NAME, "table_type", "location", "fingerprint IS NOT NULL AS checked", "next_schema_name", "snapshot_name")
+    names = work.selectExpr(
+        *NAME, "table_type", "location", "fingerprint IS NOT NULL AS checked", "next_schema_name", "snapshot_name"
+    )
     return union_in_stages(_copy_page(source, store, work, page, call, parallelism) for page in pages(names))
 
 

@@ -37,7 +37,9 @@ def rescan(store: Store, log_rows: DataFrame, fingerprints: bool = True) -> Data
             present = store.snapshots.present(entry.location for entry in page)
             yield store.snapshots.measure(Snapshot(*entry) for entry in page if entry.location in present)
 
-    found = union_in_stages(measured()).selectExpr("location", "row_count AS found_rows", "fingerprint AS found_fingerprint")
+    found = union_in_stages(measured()).selectExpr(
+        "location", "row_count AS found_rows", "fingerprint AS found_fingerprint"
+    )
     return log_rows.join(found, "location", "left")
 
 

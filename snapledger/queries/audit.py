@@ -24,7 +24,9 @@ FROM object_log QUALIFY action = 'CREATE'
 
 def trace_missing_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why consumers cannot see an object: it was not shared, not copied, not published or not granted."""
-    return audit.trace_objects(read_table(spark, data_dir, "catalog_tables"), read_table(spark, data_dir, "share_grants"))
+    return audit.trace_objects(
+        read_table(spark, data_dir, "catalog_tables"), read_table(spark, data_dir, "share_grants")
+    )
 
 
 TRACE_MISSING_OBJECTS_SQL = r"""
@@ -32,7 +34,8 @@ WITH sightings AS (
     SELECT db_name, table_schema, table_name, layer FROM catalog_tables WHERE layer IN ('source', 'published')
     UNION ALL
     SELECT db_name, table_schema[:-12], regexp_extract(table_name, '(?s)^(.*)_\d+$', 1), layer FROM catalog_tables
-    WHERE layer = 'store' AND regexp_matches(table_schema, '_\d{4}_\d\d_\d\d$') AND regexp_matches(table_name, '_\d{6,}$')
+    WHERE layer = 'store' AND regexp_matches(table_schema, '_\d{4}_\d\d_\d\d$')
+        AND regexp_matches(table_name, '_\d{6,}$')
     UNION ALL
     SELECT db_name, table_schema, table_name, 'grant' FROM share_grants
     WHERE privilege = 'SELECT' AND table_name IS NOT NULL
@@ -84,7 +87,8 @@ faults AS (
     SELECT db_name, 'created_twice' FROM created GROUP BY {SNAPSHOT} HAVING count(*) > 1
     UNION ALL
     SELECT db_name, 'listed_after_drop' FROM object_log
-    QUALIFY action IN ('CREATE', 'REFERENCE') AND run_id > min(run_id) FILTER (action = 'DROP') OVER (PARTITION BY {SNAPSHOT})
+    QUALIFY action IN ('CREATE', 'REFERENCE')
+        AND run_id > min(run_id) FILTER (action = 'DROP') OVER (PARTITION BY {SNAPSHOT})
     UNION ALL
     SELECT db_name, 'version_gaps' FROM object_log GROUP BY {OBJECT}
     HAVING list_sort(list(DISTINCT curr_table_version::bigint)) <> range(1, count(DISTINCT curr_table_version) + 1)

@@ -46,7 +46,8 @@ def copy_events_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 COPY_EVENTS_FROM_MESSAGES_SQL = rf"""
 WITH pieces AS (SELECT *, string_split(message, chr(13)) AS pieces FROM run_log),
 lines AS (
-    SELECT log_id, (generate_subscripts(pieces, 1) - 1)::int AS line_no, db_name, session_id, status, unnest(pieces) AS line
+    SELECT log_id, (generate_subscripts(pieces, 1) - 1)::int AS line_no, db_name, session_id, status,
+        unnest(pieces) AS line
     FROM pieces
 ),
 copies AS (
@@ -104,7 +105,8 @@ WITH newest AS (
     QUALIFY row_number() OVER (PARTITION BY {SLOT} ORDER BY create_ts DESC, log_id DESC) = 1
 )
 SELECT s.db_name, s.scheduler_session_id, s.partition_id, s.method, s.create_ts,
-    coalesce(status, 'WAIT TO COMPLETE') AS status, coalesce(session_id, 0) AS worker_session_id, n.create_ts AS status_ts
+    coalesce(status, 'WAIT TO COMPLETE') AS status, coalesce(session_id, 0) AS worker_session_id,
+    n.create_ts AS status_ts
 FROM worker_slots s LEFT JOIN newest n
     ON n.db_name = s.db_name AND n.scheduler_session_id = s.scheduler_session_id AND n.partition_id = s.partition_id
     AND n.method = s.method AND n.create_ts > s.create_ts

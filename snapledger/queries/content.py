@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from snapledger import schemas
 from snapledger.operators import content
 from snapledger.queries.terms_sql import BY_DAY, CONTENT_TERMS, table_counts
-from snapledger.sources import tables
 from snapledger.sources.packed import DailyExports
 from snapledger.sources.records import read_table
 from snapledger.sources.tables import SourceTable, TableSource
@@ -34,7 +33,7 @@ def catalog_inventory(spark: SparkSession, data_dir: str, names: Collection[str]
     """Type, size, row count and last change of the tables in a folder and of its view of open orders."""
     open_orders = SourceTable(lambda: read_table(spark, data_dir, "orders").where("o_orderstatus = 'O'"), schemas.VIEW)
     source = TableSource.from_folder(spark, data_dir, only=names).with_tables({("MAIN", "OPEN_ORDERS"): open_orders})
-    return tables.catalog_inventory(source, "SOURCE")
+    return source.catalog_inventory("SOURCE")
 
 
 CATALOG_INVENTORY_SQL = f"""
@@ -58,7 +57,8 @@ def fingerprint_tables(
 
 
 FINGERPRINT_TABLES_SQL = f"""
-SELECT table_name, table_name NOT IN ('pages', 'conversations') AS checked, row_count FROM ({table_counts(SOURCE_TABLES)})
+SELECT table_name, table_name NOT IN ('pages', 'conversations') AS checked, row_count
+FROM ({table_counts(SOURCE_TABLES)})
 """
 
 

@@ -57,14 +57,21 @@ def run_manifest(spark: SparkSession, data_dir: str, at: datetime = datetime(202
     """Where every object was stored at a past moment, and whether that copy can still be read."""
     log = read_table(spark, data_dir, "object_log")
     return runs.run_manifest(log, runs.newest_runs(log, before=at)).select(
-        *schemas.OBJECT, "curr_table_version", "run_id", "curr_schema_name", "snapshot_name", "target_bytes", "available"
+        *schemas.OBJECT,
+        "curr_table_version",
+        "run_id",
+        "curr_schema_name",
+        "snapshot_name",
+        "target_bytes",
+        "available",
     )
 
 
 RUN_MANIFEST_SQL = f"""
 WITH {LOG_TERMS},
 chosen AS (
-    SELECT db_name, max(run_id) AS run_id FROM listed WHERE create_ts < TIMESTAMPTZ '2024-10-21 00:00:00+00' GROUP BY ALL
+    SELECT db_name, max(run_id) AS run_id FROM listed
+    WHERE create_ts < TIMESTAMPTZ '2024-10-21 00:00:00+00' GROUP BY ALL
 )
 SELECT {OBJECT}, curr_table_version, run_id, curr_schema_name, {SNAPSHOT_NAME} AS snapshot_name, target_bytes,
     is_dropped IS NULL AS available
@@ -143,7 +150,8 @@ entries AS (
 pairs AS (
     SELECT {OBJECT}, o.curr_table_version AS old_version, n.curr_table_version AS new_version,
         coalesce(n.target_row_count, 0) - coalesce(o.target_row_count, 0) AS row_change
-    FROM (FROM entries WHERE run_id = old_run_id) o FULL JOIN (FROM entries WHERE run_id = new_run_id) n USING ({OBJECT})
+    FROM (FROM entries WHERE run_id = old_run_id) o
+    FULL JOIN (FROM entries WHERE run_id = new_run_id) n USING ({OBJECT})
 )
 SELECT {OBJECT}, old_run_id, new_run_id,
     CASE WHEN old_version IS NULL THEN 'added' WHEN new_version IS NULL THEN 'removed' ELSE 'changed' END AS difference,

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.operators import clusters, models
+from snapledger.operators import clusters, models, prediction
 from snapledger.queries.terms_sql import OBJECT, SLOT_ENDS
 from snapledger.sources.records import read_table
 
@@ -87,7 +87,7 @@ FROM fit
 
 def predict_object_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each object was to change in the newest run, learnt from the runs before it."""
-    return models.predict_changes(read_table(spark, data_dir, "object_log"))
+    return prediction.predict_changes(read_table(spark, data_dir, "object_log"))
 
 
 def forecast_object_growth(

@@ -167,7 +167,9 @@ def snapshot_fates(store: Store) -> DataFrame:
 
 COMPACT_STORE_SQL = f"""
 WITH {DAILY_SYNC_TERMS},
-fates AS (SELECT table_schema, table_name, version, namespace, row_count, min(age) < 2 AS stored FROM manifests GROUP BY ALL)
+fates AS (
+    SELECT table_schema, table_name, version, namespace, row_count, min(age) < 2 AS stored FROM manifests GROUP BY ALL
+)
 SELECT table_schema, table_name, version, namespace, stored, (NOT stored)::bigint AS drop_rows,
     if(stored, row_count, NULL) AS row_count, bool_or(stored) OVER (PARTITION BY namespace) AS namespace_exists
 FROM fates

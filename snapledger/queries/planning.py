@@ -9,6 +9,7 @@ from snapledger.functions.times import epoch_millis
 from snapledger.operators import changes, feeds, history, runs, sharding
 from snapledger.queries.defaults import LOG_WRITTEN, PROVIDER, SYNC_STARTED
 from snapledger.queries.terms_sql import COMPLETE_REQUEST, LOG_TERMS, NO_HISTORY, OBJECT, SOURCES, from_eastern
+from snapledger.session import freeze
 from snapledger.sources.records import read_layer, read_table
 from snapledger.storage.working_copy import append_to_copy
 
@@ -186,7 +187,7 @@ FROM costed
 def shard_load(spark: SparkSession, data_dir: str, model: sharding.CostModel = sharding.PUBLISH_COST) -> DataFrame:
     """Split each database's next refresh by cost, and report how evenly its shards are loaded."""
     log = read_table(spark, data_dir, "object_log")
-    views = runs.manifest_rows(log, runs.newest_runs(log)).select(*schemas.OBJECT, "target_bytes")
+    views = freeze(runs.manifest_rows(log, runs.newest_runs(log)).select(*schemas.OBJECT, "target_bytes"))
     sharded = sharding.balanced_shards(views, "target_bytes", schemas.NAME, model, schemas.DATABASE)
     return sharding.shard_load(sharded, schemas.DATABASE)
 

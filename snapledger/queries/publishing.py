@@ -40,7 +40,9 @@ FROM manifest FULL JOIN (SELECT {OBJECT}, layer FROM catalog_tables WHERE layer
 
 def plan_share_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grants to add and to revoke so that consumers can read exactly the published views."""
-    return publishing.grant_changes(read_layer(spark, data_dir, "published"), read_table(spark, data_dir, "share_grants"))
+    return publishing.grant_changes(
+        read_layer(spark, data_dir, "published"), read_table(spark, data_dir, "share_grants")
+    )
 
 
 PLAN_SHARE_GRANTS_SQL = """
@@ -57,7 +59,9 @@ UNION ALL SELECT *, 'revoke' FROM (FROM given EXCEPT FROM needed)
 
 def published_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The databases whose consumers lag behind, or whose views point at snapshots that have been deleted."""
-    return publishing.published_run_health(read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "object_log"))
+    return publishing.published_run_health(
+        read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "object_log")
+    )
 
 
 PUBLISHED_RUN_HEALTH_SQL = rf"""

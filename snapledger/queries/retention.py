@@ -29,7 +29,8 @@ def expired_snapshots(spark: SparkSession, data_dir: str, keep: int = 7) -> Data
 
 EXPIRED_SNAPSHOTS_SQL = f"""
 WITH {LOG_TERMS}
-SELECT {SNAPSHOT}, max(run_id) AS last_run_id, count(*) AS runs_listed, arg_max_null(target_bytes, run_id) AS target_bytes
+SELECT {SNAPSHOT}, max(run_id) AS last_run_id, count(*) AS runs_listed,
+    arg_max_null(target_bytes, run_id) AS target_bytes
 FROM listed JOIN runs USING (db_name, run_id) ANTI JOIN dropped USING ({SNAPSHOT})
 GROUP BY ALL HAVING min(age) >= 7
 """
@@ -38,7 +39,9 @@ GROUP BY ALL HAVING min(age) >= 7
 def compact_object_log(spark: SparkSession, data_dir: str, keep: int = 5, now: datetime = LOG_WRITTEN) -> DataFrame:
     """Apply a retention to every database, and append the resulting DROP rows to a working copy of the log."""
     log, run_id = read_table(spark, data_dir, "object_log"), epoch_millis(now)
-    drops = append_to_copy(log, retention.drop_records(log, retention.expired_snapshots(log, keep), run_id, now), run_id)
+    drops = append_to_copy(
+        log, retention.drop_records(log, retention.expired_snapshots(log, keep), run_id, now), run_id
+    )
     return drops.select(*schemas.SNAPSHOT, *drops.drop(*schemas.SNAPSHOT).columns)
 
 
@@ -67,7 +70,8 @@ emptied AS (
     EXCEPT SELECT db_name, curr_schema_name FROM listed ANTI JOIN dropped USING ({SNAPSHOT})
 )
 SELECT db_name, schema_name,
-    (SELECT count(*) FROM dropped d WHERE d.db_name = e.db_name AND curr_schema_name = schema_name) AS dropped_snapshots,
+    (SELECT count(*) FROM dropped d
+     WHERE d.db_name = e.db_name AND curr_schema_name = schema_name) AS dropped_snapshots,
     (SELECT count(*) FROM catalog_tables c
      WHERE c.db_name = e.db_name AND layer = 'store' AND table_schema = schema_name) AS stray_tables
 FROM emptied e SEMI JOIN store_schemas USING (db_name, schema_name)
@@ -108,10 +112,12 @@ additions AS (
 ),
 lives AS (
     SELECT * FROM additions
-    LEFT JOIN (SELECT {SNAPSHOT}, min(log_date) AS removed FROM dated WHERE action = 'DROP' GROUP BY ALL) USING ({SNAPSHOT})
+    LEFT JOIN (SELECT {SNAPSHOT}, min(log_date) AS removed FROM dated WHERE action = 'DROP' GROUP BY ALL)
+        USING ({SNAPSHOT})
 )
 SELECT db_name, log_date,
-    sum(if(added = log_date, size, 0))::bigint AS bytes_added, sum(if(removed = log_date, size, 0))::bigint AS bytes_removed,
+    sum(if(added = log_date, size, 0))::bigint AS bytes_added,
+    sum(if(removed = log_date, size, 0))::bigint AS bytes_removed,
     count(*) FILTER (added <= log_date) - count(*) FILTER (removed <= log_date) AS snapshots_held,
     sum(if(added <= log_date, size, 0) - if(removed <= log_date, size, 0))::bigint AS bytes_held
 FROM (SELECT DISTINCT db_name, log_date FROM dated) LEFT JOIN lives USING (db_name) GROUP BY db_name, log_date

@@ -59,9 +59,13 @@ QUALIFY row_number() OVER (
 def stream_sync_from_listings(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """Sync as catalog listings arrive, and return the table of current snapshots with their control totals."""
     workspace = Workspace(spark, "continuous-sync")
-    job = ContinuousSync(Store.inside(workspace), workspace.path("job"), DailyExports.read(spark, data_dir).rows, EXPORT_TIME)
+    job = ContinuousSync(
+        Store.inside(workspace), workspace.path("job"), DailyExports.read(spark, data_dir).rows, EXPORT_TIME
+    )
     _backfill(job, workspace, data_dir, ["source_objects"], instalments, order_by="seen_on")
-    return control_totals(job.database()).select(*NAME, "version", "namespace", "last_seen_on", "row_count", "amount_sum")
+    return control_totals(job.database()).select(
+        *NAME, "version", "namespace", "last_seen_on", "row_count", "amount_sum"
+    )
 
 
 STREAM_SYNC_FROM_LISTINGS_SQL = f"""
@@ -159,7 +163,12 @@ FROM contents
 
 
 def _backfill(
-    job: StreamJob, workspace: Workspace, data_dir: str, tables: list[str], instalments: int, order_by: str | None = None
+    job: StreamJob,
+    workspace: Workspace,
+    data_dir: str,
+    tables: list[str],
+    instalments: int,
+    order_by: str | None = None,
 ) -> None:
     replays = [Replay(read_table(job.spark, data_dir, name), workspace, name, instalments, order_by) for name in tables]
     for instalment in range(instalments):

@@ -42,7 +42,8 @@ _SERVED_REQUESTS = f"""
         UNION ALL
         SELECT p.day_no + 1, greatest(mark, max(last_altered)), served || coalesce(list(request), [])
         FROM progress p LEFT JOIN requests r
-            ON r.day_no = p.day_no + 1 AND request_ts > coalesce(mark, {NO_HISTORY}) AND NOT list_contains(served, request)
+            ON r.day_no = p.day_no + 1
+            AND request_ts > coalesce(mark, {NO_HISTORY}) AND NOT list_contains(served, request)
         WHERE p.day_no < (SELECT max(day_no) FROM states) GROUP BY p.day_no, mark, served
     ),
     copied AS (
@@ -153,7 +154,9 @@ def sync_daily_by_notifications(
     for day in exports.days:
         source, now = exports.on(day), scheduled(day, EXPORT_TIME)
         sent = notifications.where(
-            (notifications.db_name == db_name) & (from_wall_clock("notification_ts", PROVIDER.time_zone) <= instant(now))
+            (notifications.db_name == db_name) & (
+                from_wall_clock("notification_ts", PROVIDER.time_zone) <= instant(now)
+            )
         )
         if day == exports.first_day:
             feed = bootstrap_feed(sent, store.labelled(source.inventory()), PROVIDER, before=cutoff)

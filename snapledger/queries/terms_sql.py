@@ -7,7 +7,9 @@ SNAPSHOT = f"{OBJECT}, curr_schema_name, curr_table_version"
 SLOT = "db_name, scheduler_session_id, partition_id, method"
 SNAPSHOT_NAME = "printf('%s_%06d', table_name, curr_table_version)"
 NO_HISTORY = "TIMESTAMPTZ '2000-01-01 00:00:00+00'"
-COMPLETE_REQUEST = "table_schema IS NOT NULL AND table_name IS NOT NULL AND request_id IS NOT NULL AND request_ts IS NOT NULL"
+COMPLETE_REQUEST = """
+    table_schema IS NOT NULL AND table_name IS NOT NULL AND request_id IS NOT NULL AND request_ts IS NOT NULL
+"""
 NEWEST_DELIVERY_FIRST = """
     ingestion_ts DESC, notification_ts DESC NULLS LAST, delivery_version DESC NULLS LAST, resource_id DESC NULLS LAST
 """

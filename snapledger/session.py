@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 PAGE_ROWS = 50_000
 UNION_WIDTH = 32
+SMALL_BYTES = 8 << 20
 
 
 def local_session(cpus: int | str = "*", memory: str = "4g", options: dict[str, str] | None = None) -> SparkSession:
@@ -25,6 +26,7 @@ def local_session(cpus: int | str = "*", memory: str = "4g", options: dict[str,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master(f"local[{cpus}]").appName("snapledger")
@@ -54,9 +56,9 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of ``rows``. It runs no job, and is huge where the size is unknown."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def is_small(rows: DataFrame) -> bool:
+    """Whether the optimizer, without running a job, knows ``rows`` to fit comfortably into one task."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= SMALL_BYTES
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:

@@ -12,13 +12,12 @@ from snapledger.functions.hashing import row_schema
 from snapledger.functions.sql import named, struct_of
 from snapledger.operators.fingerprints import group_fingerprints, payload_of
 from snapledger.schemas import NAME
-from snapledger.session import estimated_bytes, freeze, small_frame
+from snapledger.session import freeze, is_small, small_frame
 from snapledger.sources.base import Name, Source
 from snapledger.sources.records import read_table
-from snapledger.storage.snapshots import SnapshotFolder
+from snapledger.storage.snapshots import LEVEL_COLUMNS, LEVELS, SnapshotFolder, levels_of
 
 LONGEST_PUSHED_LIST = 1000
-SMALL_SOURCE_BYTES = 16 << 20
 
 
 class PackedSource(Source):
@@ -63,10 +62,10 @@ class PackedSource(Source):
         """``locations`` is one page of the work list, which bounds the broadcast."""
         routes = small_frame(
             self.rows.sparkSession,
-            [(*name, location) for name, location in locations.items()],
-            "table_schema string, table_name string, location string",
+            [(*name, *levels_of(location)) for name, location in locations.items()],
+            f"table_schema string, table_name string, {LEVEL_COLUMNS}",
         )
-        routed = self.packed(locations).join(F.broadcast(routes), list(NAME))
+        routed = self.packed(locations).join(F.broadcast(routes), list(NAME)).drop(*NAME)
         snapshots.write_many(routed if self._clustered else self._regrouped(routed), locations.values())
 
     def _regrouped(self, routed: DataFrame) -> DataFrame:
@@ -75,9 +74,9 @@ class PackedSource(Source):
         A source that one task could hold has nothing to split. Its cost lies in creating files, which
         rebalancing would leave to a single task.
         """
-        if estimated_bytes(self.rows) <= SMALL_SOURCE_BYTES:
-            return routed.repartition(self.rows.sparkSession.sparkContext.defaultParallelism, "location")
-        return routed.hint("rebalance", "location")
+        if is_small(self.rows):
+            return routed.repartition(self.rows.sparkSession.sparkContext.defaultParallelism, *LEVELS)
+        return routed.hint("rebalance", *LEVELS)
 
     def _rows_near(self, names: Collection[Name]) -> DataFrame:
         """At least the rows of ``names``, under a filter that lets the scan skip other objects' files."""

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.hashing import row_hash
 from snapledger.storage.files import Workspace
 
 
@@ -21,7 +20,7 @@ class Replay:
         self._rows = rows
         self._files = workspace.files
         self._waiting, self._inbox = workspace.path(f"{name}/waiting"), workspace.path(f"{name}/inbox")
-        instalment = _by_hash(rows, instalments) if order_by is None else _by_time(rows, instalments, order_by)
+        instalment = _in_turn(instalments) if order_by is None else _by_time(rows, instalments, order_by)
         rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(self._waiting)
         self._files.make_folder(self._inbox)
 
@@ -37,8 +36,8 @@ class Replay:
             self._files.rename(folder, f"{self._inbox}/{instalment}")
 
 
-def _by_hash(rows: DataFrame, instalments: int) -> Column:
-    return F.pmod(row_hash(rows.schema), F.lit(instalments))
+def _in_turn(instalments: int) -> Column:
+    return F.monotonically_increasing_id() % instalments
 
 
 def _by_time(rows: DataFrame, instalments: int, column: str) -> Column:

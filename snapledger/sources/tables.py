@@ -3,16 +3,18 @@
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import batched
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapledger.errors import ObjectNotFound
-from snapledger.functions.hashing import fingerprint, hash_sums, row_hash, row_schema
+from snapledger.functions.hashing import row_schema
 from snapledger.functions.sql import named, quoted
+from snapledger.operators.fingerprints import table_fingerprint
 from snapledger.schemas import BASE_TABLE, NAME, SYSTEM_SCHEMA, VIEW
-from snapledger.session import UNION_WIDTH, concurrently, small_frame, union_all, union_in_stages
+from snapledger.session import UNION_WIDTH, concurrently, small_frame, union_in_stages
 from snapledger.sources.base import Name, Source
 from snapledger.storage.files import Files
 from snapledger.storage.snapshots import SnapshotFolder
@@ -20,7 +22,11 @@ from snapledger.storage.snapshots import SnapshotFolder
 # The file endings that are recognised in a folder, with the options to read them by.
 FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": "true"}}
 
-_NAME = "table_schema string, table_name string"
+_SIZE = "bytes bigint, last_altered timestamp"
+_CONTENT = "row_count bigint, fingerprint bigint"
+
+# Gives one row of figures about a table, or ``None`` if it has none.
+type Measure = Callable[[SparkSession, SourceTable], DataFrame | None]
 
 
 @dataclass(frozen=True)
@@ -111,20 +117,25 @@ class TableSource(Source):
         return TableSource(self.spark, {name: replace(table) for name, table in self.tables.items()})
 
     def inventory(self) -> DataFrame:
-        objects = [(*name, table.table_type) for name, table in self.tables.items()]
-        stored = [name for name, table in self.tables.items() if table.path is not None]
-        sizes = self._in_groups(self._file_sizes, stored, "bytes bigint, last_altered timestamp")
-        return small_frame(self.spark, objects, f"{_NAME}, table_type string").join(sizes, list(NAME), "left")
+        return self._gather(self.tables, _SIZE, _file_sizes)
 
     def fingerprints(self) -> DataFrame:
-        return self.inventory().join(self.fingerprint_tables(), list(NAME))
+        return self._gather(self.tables, f"{_SIZE}, {_CONTENT}", _file_sizes, _fingerprint)
 
     def fingerprint_tables(self) -> DataFrame:
         """``row_count`` and ``fingerprint`` of every object, many tables to a job."""
-        return self._in_groups(partial(self._scan, hashed=True), self.tables, "row_count bigint, fingerprint bigint")
+        return self._gather(self.tables, _CONTENT, _fingerprint).drop("table_type")
 
     def row_counts(self, names: Sequence[Name]) -> DataFrame:
-        return self._in_groups(partial(self._scan, hashed=False), names, "row_count bigint").drop("fingerprint")
+        return self._gather(names, "row_count bigint", _row_count).drop("table_type")
+
+    def catalog_inventory(self, catalog: str) -> DataFrame:
+        """Take stock: type, rows, size and last change of every object, under the name ``catalog``."""
+        return (
+            self._gather(self.tables, f"row_count bigint, {_SIZE}", _row_count, _file_sizes)
+            .withColumn("table_catalog", F.lit(catalog))
+            .select("table_name", "table_catalog", "table_schema", "table_type", "row_count", "bytes", "last_altered")
+        )
 
     def row_schema(self, name: Name) -> str:
         return row_schema(self.tables[name].rows.schema)
@@ -135,54 +146,44 @@ class TableSource(Source):
 
         concurrently(self.spark, copy_one, locations, parallelism)
 
-    def _in_groups(self, job: Callable[[Sequence[Name]], DataFrame], names: Iterable[Name], columns: str) -> DataFrame:
-        result = union_in_stages(map(job, batched(names, UNION_WIDTH)), width=2)
-        return small_frame(self.spark, [], f"{_NAME}, {columns}") if result is None else result
+    def _gather(self, names: Collection[Name], columns: str, *measures: Measure) -> DataFrame:
+        """One row per object, with its ``table_type`` and the ``columns`` that ``measures`` find for it.
 
-    def _scan(self, names: Sequence[Name], hashed: bool) -> DataFrame:
-        """Tables of any shape become alike once each row is a hash, so one stage scans them all."""
-        tables = [self.tables[name] for name in names]
+        The measures of a few dozen tables run side by side in one job.
+        """
+        ddl = f"table_schema string, table_name string, table_type string, {columns}"
+        figures = StructType.fromDDL(columns).names
 
-        def hashes(number: int) -> DataFrame:
-            table = tables[number]
-            value = row_hash(table.rows.schema) if hashed and table.checked else F.expr("CAST(NULL AS bigint)")
-            return table.rows.select(value.alias("row_hash")).selectExpr(f"{number} AS number", "row_hash")
+        def findings(name: Name) -> list[DataFrame]:
+            labels = dict(zip(NAME, map(F.lit, name), strict=True))
+            found = (measure(self.spark, self.tables[name]) for measure in measures)
+            return [row.withColumns(labels) for row in found if row is not None]
 
-        sums = union_all(concurrently(self.spark, hashes, range(len(names)))).groupBy("number").agg(*hash_sums())
-        listed = [(at, *name, self.row_schema(name), tables[at].checked) for at, name in enumerate(names)]
-        return (
-            small_frame(self.spark, listed, f"number int, {_NAME}, row_schema string, checked boolean")
-            .join(sums, "number", "left")
-            .select(
-                *NAME,
-                *named(row_count="coalesce(row_count, 0)"),
-                F.when(F.col("checked"), fingerprint("row_schema")).alias("fingerprint"),
-            )
-        )
+        def measured(group: Sequence[Name]) -> DataFrame:
+            blank = [(*name, self.tables[name].table_type, *(None for _ in figures)) for name in group]
+            rows = small_frame(self.spark, blank, ddl)
+            for finding in chain.from_iterable(concurrently(self.spark, findings, group)):
+                rows = rows.unionByName(finding, allowMissingColumns=True)
+            return rows.groupBy(*NAME).agg(*named(**{name: f"max({name})" for name in ("table_type", *figures)}))
 
-    def _file_sizes(self, names: Sequence[Name]) -> DataFrame:
-        """Only the files' status is read. Unlike a scan of rows, this also sees the file of an empty table."""
+        return union_in_stages(map(measured, batched(names, UNION_WIDTH)), width=2) if names else measured([])
 
-        def files(name: Name) -> DataFrame:
-            reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            labels = (F.lit(part).alias(column) for part, column in zip(name, NAME, strict=True))
-            return reader.load(self.tables[name].path).select(*labels, "length", "modificationTime")
 
-        return (
-            union_all(concurrently(self.spark, files, names))
-            .groupBy(*NAME)
-            .agg(*named(bytes="sum(length)", last_altered="max(modificationTime)"))
-        )
+def _file_sizes(spark: SparkSession, table: SourceTable) -> DataFrame | None:
+    """Only the files' status is read. Unlike a scan of rows, this also sees the file of an empty table."""
+    if table.path is None:
+        return None
+    files = spark.read.load(table.path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("sum(length) AS bytes", "max(modificationTime) AS last_altered")
+
+
+def _row_count(spark: SparkSession, table: SourceTable) -> DataFrame | None:
+    """Counting a view would mean running it."""
+    return None if table.table_type == VIEW else table.rows.selectExpr("count(*) AS row_count")
 
 
-def catalog_inventory(source: TableSource, catalog: str) -> DataFrame:
-    """Take stock of a database: type, rows, size and last change of every object. Views are not run."""
-    counted = source.row_counts([name for name, table in source.tables.items() if table.table_type != VIEW])
-    return (
-        source.inventory()
-        .join(counted, list(NAME), "left")
-        .select("table_name", F.lit(catalog).alias("table_catalog"), "table_schema", "table_type", "row_count", "bytes", "last_altered")
-    )
+def _fingerprint(spark: SparkSession, table: SourceTable) -> DataFrame | None:
+    return table_fingerprint(table.rows) if table.checked else _row_count(spark, table)
 
 
 def _is_visible(entry: str) -> bool:

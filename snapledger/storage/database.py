@@ -10,14 +10,14 @@ from snapledger.errors import ObjectNotFound
 from snapledger.functions.sql import named, quoted
 from snapledger.schemas import NAME
 from snapledger.session import pages, small_frame, union_in_stages
-from snapledger.storage.snapshots import Snapshot, SnapshotFolder
+from snapledger.storage.snapshots import LEVEL_COLUMNS, LEVELS, Snapshot, SnapshotFolder, levels_of, per_location
 
 LISTING = """
     db_name string, table_schema string, table_name string, run_id bigint, namespace string,
     snapshot_name string, bytes bigint, version int, store_root string, location string, row_schema string
 """
 
-_NAMES = "location string, table_schema string, table_name string, version int"
+_NAMES = f"{LEVEL_COLUMNS}, table_schema string, table_name string, version int"
 _PROFILES = """
     location string,
     columns array<struct<column_position int, column_name string, data_type string, filled_count bigint>>
@@ -41,7 +41,9 @@ class Database:
 
     def table(self, table_schema: str, table_name: str) -> DataFrame:
         """One object's rows. Names match exactly."""
-        entry = self._entries.where((F.col("table_schema") == table_schema) & (F.col("table_name") == table_name)).first()
+        entry = self._entries.where(
+            (F.col("table_schema") == table_schema) & (F.col("table_name") == table_name)
+        ).first()
         if entry is None:
             raise ObjectNotFound(f"no object {table_schema}.{table_name}")
         return SnapshotFolder(self._spark, entry.store_root).read(Snapshot(entry.location, entry.row_schema))
@@ -49,7 +51,7 @@ class Database:
     def scans(self) -> Iterator[DataFrame]:
         """All rows of all objects, one frame per shape: ``table_schema``, ``table_name``, ``version``, ``row``."""
         for names, rows in self._scans():
-            yield rows.join(F.broadcast(names), "location").select(*NAME, "version", "row")
+            yield rows.join(F.broadcast(names), list(LEVELS)).select(*NAME, "version", "row")
 
     def summary(self, **figures: tuple[str, str]) -> DataFrame:
         """The listing with each object's ``row_count`` and further ``figures``, read from the snapshots.
@@ -59,7 +61,7 @@ class Database:
         figures = {"row_count": ("count(*)", "bigint"), **figures}
         aggregates = named(**{name: f"CAST({sql} AS {kind})" for name, (sql, kind) in figures.items()})
         columns = ", ".join(["location string", *(f"{name} {kind}" for name, (_, kind) in figures.items())])
-        totals = union_in_stages(rows.groupBy("location").agg(*aggregates) for _, rows in self._scans())
+        totals = union_in_stages(per_location(rows, *aggregates) for _, rows in self._scans())
         totals = small_frame(self._spark, [], columns) if totals is None else totals
         return self.listing.join(totals, "location", "left").fillna({"row_count": 0})
 
@@ -76,11 +78,11 @@ class Database:
                 )
                 for position, field in enumerate(rows.schema["row"].dataType, 1)
             )
-            return rows.groupBy("location").agg(F.array(*described).alias("columns"))
+            return per_location(rows, F.array(*described).alias("columns"))
 
         # Each snapshot gets one row of nulls, which counts for nothing but keeps an empty snapshot in the result.
         profiles = union_in_stages(
-            profile(rows.unionByName(names.select("location"), allowMissingColumns=True)) for names, rows in self._scans()
+            profile(rows.unionByName(names.select(*LEVELS), allowMissingColumns=True)) for names, rows in self._scans()
         )
         profiles = small_frame(self._spark, [], _PROFILES) if profiles is None else profiles
         return self._entries.join(profiles, "location").selectExpr(*NAME, "version", "inline(columns)")
@@ -105,7 +107,7 @@ class Database:
         for page in pages(self._entries):
             stores = defaultdict(dict)
             for entry in page:
-                name = (entry.location, entry.table_schema, entry.table_name, entry.version)
+                name = (*levels_of(entry.location), entry.table_schema, entry.table_name, entry.version)
                 stores[entry.store_root][Snapshot(entry.location, entry.row_schema)] = name
             for store_root, names in stores.items():
                 for alike, rows in SnapshotFolder(self._spark, store_root).scans(names):

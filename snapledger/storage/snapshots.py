@@ -1,9 +1,9 @@
 """The snapshots of a store, as one partitioned Parquet folder.
 
 A snapshot's *location* is ``stored_in=<namespace>/stored_as=<name>_<version>/stored_by=<call>``. The last level
-gives every attempt a folder of its own: nothing is ever overwritten, and only the attempt named in the object
-log is ever read. Because the levels are partition columns, one Spark job writes or scans any number of
-snapshots of the same shape.
+gives every attempt a folder of its own: nothing is ever overwritten, and only the attempt named in the object log
+is ever read. Because the levels are partition columns, one Spark job writes or scans any number of snapshots of
+the same shape.
 """
 
 import json
@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from snapledger.functions.hashing import fingerprint, hash_sums, row_hash
 from snapledger.functions.names import folder_name, snapshot_name
@@ -24,10 +24,11 @@ from snapledger.session import small_frame, union_in_stages
 from snapledger.storage.files import Files
 
 LEVELS = ("stored_in", "stored_as", "stored_by")
-MEASURES = "location string, row_schema string, fingerprint bigint, row_count bigint, bytes bigint"
+LEVEL_COLUMNS = ", ".join(f"{level} string" for level in LEVELS)
 LOOKUPS_AT_ONCE = 8
 
-_LOCATION = "concat_ws('/', " + ", ".join(f"'{level}=' || {level}" for level in LEVELS) + ")"
+_MEASURES = "location string, row_schema string, fingerprint bigint, row_count bigint, bytes bigint"
+_LOCATION = "concat('stored_in=', stored_in, '/stored_as=', stored_as, '/stored_by=', stored_by)"
 
 
 class Snapshot(NamedTuple):
@@ -37,6 +38,10 @@ class Snapshot(NamedTuple):
     row_schema: str
     checked: bool = False
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(json.loads(self.row_schema))
+
 
 def with_location(tasks: DataFrame, call_id: int) -> DataFrame:
     """Add the ``snapshot_name`` and ``location`` that the call would give each task's next version."""
@@ -53,7 +58,13 @@ def relocated(call_id: int) -> Column:
     return F.concat(F.substring_index("location", "/", 2), F.lit(f"/stored_by={call_id}"))
 
 
+def levels_of(location: str) -> list[str]:
+    """The values of the ``LEVELS`` in a location."""
+    return [step.partition("=")[2] for step in location.split("/")]
+
+
 def namespace_of(location: str) -> str:
+    """The folder of a snapshot's namespace."""
     return location.split("/")[0]
 
 
@@ -62,6 +73,11 @@ def version_of(location: str) -> str:
     return location.rsplit("/", 1)[0]
 
 
+def per_location(scan: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate a scan to one row per ``location`` that has rows."""
+    return scan.groupBy(*LEVELS).agg(*aggregates).selectExpr(f"{_LOCATION} AS location", "*").drop(*LEVELS)
+
+
 class SnapshotFolder:
     """Reads and writes the snapshots of the store at ``store_root``."""
 
@@ -72,95 +88,82 @@ class SnapshotFolder:
     def path(self, location: str) -> str:
         return f"{self.files.root}/{location}"
 
-    def exists(self, location: str) -> bool:
-        return self.files.exists(self.path(location))
-
     def present(self, locations: Iterable[str]) -> set[str]:
-        """Those of ``locations``, or of folders above them, that exist. Many are looked up at a time."""
+        """Those of ``locations``, or of folders above them, that exist. Several are looked up at a time."""
         asked = list(set(locations))
         with ThreadPoolExecutor(LOOKUPS_AT_ONCE) as pool:
-            return set(compress(asked, pool.map(self.exists, asked)))
+            return set(compress(asked, pool.map(self.files.exists, map(self.path, asked))))
 
     def write(self, rows: DataFrame, location: str) -> None:
         """Write one snapshot, without a shuffle. Fails if the location is taken."""
         rows.write.parquet(self.path(location))
 
     def write_many(self, rows: DataFrame, locations: Collection[str]) -> None:
-        """Write snapshots of one shape in one job: each ``row`` goes to its ``location``.
+        """Write snapshots of one shape in one job: each ``row`` goes where its ``LEVELS`` columns say.
 
-        Every task writes a file per location that it meets, so rows should arrive grouped by location. Those
+        Every task writes a file per snapshot that it meets, so rows should arrive grouped by snapshot. Those
         ``locations`` that get no rows become empty snapshots.
         """
+        content = rows.select("row.*")
         if len(locations) == 1:
-            self.write(rows.select("row.*"), *locations)
+            self.write(content, *locations)
             return
-        if _uses_level_names(rows.schema["row"].dataType):
+        if _uses_level_names(content.schema):
             raise ValueError(f"snapshots that are written together cannot have columns named {', '.join(LEVELS)}")
-        levels = (f"split_part(split_part(location, '/', {at}), '=', 2) AS {level}" for at, level in enumerate(LEVELS, 1))
-        rows.selectExpr("row.*", *levels).write.mode("append").partitionBy(*LEVELS).parquet(self.files.root)
+        rows.select("row.*", *LEVELS).write.mode("append").partitionBy(*LEVELS).parquet(self.files.root)
         empty = sorted(set(locations) - self.present(locations))
         if empty:
-            self.write(rows.select("row.*").limit(0), empty[0])
+            self.write(content.limit(0), empty[0])
         for location in empty[1:]:
             self.files.copy(self.path(empty[0]), self.path(location))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """One snapshot with the columns it was copied with."""
-        return self.spark.read.schema(_parse(snapshot.row_schema)).parquet(self.path(snapshot.location))
+        return self.spark.read.schema(snapshot.columns).parquet(self.path(snapshot.location))
 
     def scans(self, snapshots: Iterable[Snapshot]) -> Iterator[tuple[Sequence[Snapshot], DataFrame]]:
         """Group snapshots by shape, each group with one scan of its rows. A missing snapshot is an error.
 
-        A scan has the columns ``location``, ``row`` (a struct of the stored values) and ``file_bytes``, which
-        is the size of the file on each file's first row and 0 on the others.
+        A scan has the ``LEVELS`` columns, ``row`` (a struct of the stored values) and ``file_bytes``, which is
+        the size of the file on each file's first row and 0 on the others.
         """
         shapes: dict[tuple[str, bool], list[Snapshot]] = defaultdict(list)
         for snapshot in snapshots:
             shapes[snapshot.row_schema, snapshot.checked].append(snapshot)
-        for (schema_text, _), alike in shapes.items():
-            for together in batched(alike, 1 if _uses_level_names(_parse(schema_text)) else len(alike)):
+        for alike in shapes.values():
+            for together in batched(alike, 1 if _uses_level_names(alike[0].columns) else len(alike)):
                 yield together, self._scan(together)
 
     def measure(self, snapshots: Iterable[Snapshot]) -> DataFrame:
         """Read snapshots afresh: per ``location`` its rows, bytes and, if checked, fingerprint."""
         measured = union_in_stages(self._measure(alike, rows) for alike, rows in self.scans(snapshots))
-        return small_frame(self.spark, [], MEASURES) if measured is None else measured
+        return small_frame(self.spark, [], _MEASURES) if measured is None else measured
 
     def _scan(self, alike: Sequence[Snapshot]) -> DataFrame:
-        columns = _parse(alike[0].row_schema)
-        if len(alike) == 1:
-            stored, location = self.read(alike[0]), F.lit(alike[0].location)
+        columns = alike[0].columns
+        if _uses_level_names(columns):
+            stored = self.read(alike[0])
+            levels = [F.lit(name).alias(level) for level, name in zip(LEVELS, levels_of(alike[0].location))]
         else:
-            with_levels = StructType([*columns, *StructType.fromDDL(", ".join(f"{level} string" for level in LEVELS))])
-            reader = self.spark.read.schema(with_levels).option("basePath", self.files.root)
-            stored, location = reader.parquet(*(self.path(snapshot.location) for snapshot in alike)), F.expr(_LOCATION)
-        file = stored.metadataColumn("_metadata")
+            schema = StructType([*columns, *(StructField(level, StringType()) for level in LEVELS)])
+            reader = self.spark.read.schema(schema).option("basePath", self.files.root)
+            stored, levels = reader.parquet(*(self.path(snapshot.location) for snapshot in alike)), LEVELS
         return stored.select(
-            location.alias("location"),
-            *named(row=struct_of(columns.names)),
-            F.when(file["row_index"] == 0, file["file_size"]).otherwise(0).alias("file_bytes"),
-        )
+            *levels, *named(row=struct_of(columns.names)), stored.metadataColumn("_metadata").alias("file")
+        ).selectExpr(*LEVELS, "row", "if(file.row_index = 0, file.file_size, 0) AS file_bytes")
 
     def _measure(self, alike: Sequence[Snapshot], rows: DataFrame) -> DataFrame:
-        _, schema_text, checked = alike[0]
-        unknown = F.expr("CAST(NULL AS bigint)")
-        sums = (
-            rows.withColumn("row_hash", row_hash(_parse(schema_text), "row") if checked else unknown)
-            .groupBy("location")
-            .agg(*hash_sums(), *named(bytes="sum(file_bytes)"))
-        )
+        shape, unknown = alike[0], F.expr("CAST(NULL AS bigint)")
+        hashed = rows.withColumn("row_hash", row_hash(shape.columns, "row") if shape.checked else unknown)
+        sums = per_location(hashed, *hash_sums(), *named(bytes="sum(file_bytes)"))
         listed = small_frame(self.spark, [(snapshot.location,) for snapshot in alike], "location string")
         return listed.join(sums, "location", "left").select(
             "location",
-            F.lit(schema_text).alias("row_schema"),
-            (fingerprint(F.lit(schema_text)) if checked else unknown).alias("fingerprint"),
+            F.lit(shape.row_schema).alias("row_schema"),
+            (fingerprint(shape.row_schema) if shape.checked else unknown).alias("fingerprint"),
             *named(row_count="coalesce(row_count, 0)", bytes="coalesce(bytes, 0)"),
         )
 
 
 def _uses_level_names(columns: StructType) -> bool:
     return any(name.lower() in LEVELS for name in columns.names)
-
-
-def _parse(schema_text: str) -> StructType:
-    return StructType.fromJson(json.loads(schema_text))

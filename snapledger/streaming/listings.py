@@ -32,7 +32,9 @@ class ContinuousSync(StreamJob):
         self._rows = rows
         self._at = at
         self._settings = settings
-        self._current = KeyedTable(self.spark, f"{root}/current", f"{LISTING}, last_seen_on date", NAME, remove=self.remove)
+        self._current = KeyedTable(
+            self.spark, f"{root}/current", f"{LISTING}, last_seen_on date", NAME, remove=self.remove
+        )
 
     def transform(self, listings: DataFrame) -> DataFrame:
         return listings

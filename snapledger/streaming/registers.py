@@ -83,7 +83,9 @@ class RollingFingerprints(Register):
         return group_fingerprints(rows, OBJECT_DAY)
 
     def result(self) -> DataFrame:
-        return super().result().selectExpr("*", f"fingerprint IS DISTINCT FROM lag(fingerprint) {DAY_BY_DAY} AS changed")
+        return super().result().selectExpr(
+            "*", f"fingerprint IS DISTINCT FROM lag(fingerprint) {DAY_BY_DAY} AS changed"
+        )
 
 
 class DeliveryWindows(Register):
@@ -106,7 +108,10 @@ class DeliveryWindows(Register):
         return (
             notifications.where("view_name IS NOT NULL AND ingestion_ts IS NOT NULL")
             .selectExpr(
-                *DATABASE, "view_name", f"{next_sync} AS sync_ts", f"explode(array({struct_of(DELIVERY)}, NULL)) AS message"
+                *DATABASE,
+                "view_name",
+                f"{next_sync} AS sync_ts",
+                f"explode(array({struct_of(DELIVERY)}, NULL)) AS message",
             )
             .dropDuplicates()
             .groupBy(*self.keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.functions.sql import named
 from snapledger.operators.feeds import COMPLETE
-from snapledger.operators.ordered import Groups, Running
+from snapledger.operators.ordered import Groups, Running, per_group
 from snapledger.operators.skew import join_lookup, least_per
 from snapledger.schemas import CHANGE_FEED, DATABASE, NAME
 from snapledger.storage.tables import BatchTable
@@ -50,7 +50,11 @@ class RequestIntake(StreamJob):
 
     def _timely(self, batch: DataFrame, polls: DataFrame) -> DataFrame:
         """The stored mark has no poll time, which sorts it before this batch's polls."""
-        marks = Groups.measured(polls, DATABASE).before(polls, ["polled_ts"], mark=Running("max", "newest"))
+
+        def look_back(databases: Groups, rows: DataFrame) -> DataFrame:
+            return databases.before(rows, ["polled_ts"], mark=Running("max", "newest"))
+
+        marks = per_group(polls, DATABASE, look_back)
         in_time = f"mark IS NULL OR unix_micros(mark) - unix_micros(request_ts) <= {self._lateness}"
         return join_lookup(batch, marks, _POLL).where(in_time)
 

@@ -65,7 +65,10 @@ class WorkerWatch(StreamJob):
         closings = events.where(CLOSING)
         slots = freeze(
             close_slots(events.where(_IS_SLOT).select(*SLOT, "create_ts"), closings).selectExpr(
-                *SLOT, "create_ts", "coalesce(outcome, 'TIMEOUT') AS outcome", f"coalesce(closed_ts, {DEADLINE}) AS closed_ts"
+                *SLOT,
+                "create_ts",
+                "coalesce(outcome, 'TIMEOUT') AS outcome",
+                f"coalesce(closed_ts, {DEADLINE}) AS closed_ts",
             )
         )
         decided = f"unix_micros(closed_ts) < {_ENDED if batch is None else log_at}"
@@ -73,4 +76,6 @@ class WorkerWatch(StreamJob):
             self._outcomes.append(slots.where(decided), step)
         undecided = slots.where(f"NOT {decided}").select(*SLOT, "create_ts")
         needed = closings.where(f"unix_micros(create_ts) >= {min(slots_at, log_at)}")
-        self._carried.append(needed.unionByName(undecided, allowMissingColumns=True), step, note=json.dumps([slots_at, log_at]))
+        self._carried.append(
+            needed.unionByName(undecided, allowMissingColumns=True), step, note=json.dumps([slots_at, log_at])
+        )

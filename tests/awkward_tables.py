@@ -144,7 +144,9 @@ def _catalog(random: Random, log: list[dict]) -> list[dict]:
     names += [entry | {"table_schema": random.choice(["INFORMATION_SCHEMA", "NEW"])} for entry in names[:20]]
     for row in random.sample(log, len(log) // 3):
         stored_as = f"{row['table_name']}_{row['curr_table_version']:06}" + random.choice([""] * 12 + ["_OLD", "\n"])
-        names.append(dict(db_name=row["db_name"], layer="store", table_schema=row["curr_schema_name"], table_name=stored_as))
+        names.append(
+            dict(db_name=row["db_name"], layer="store", table_schema=row["curr_schema_name"], table_name=stored_as)
+        )
     return [
         dict(
             entry,
@@ -277,7 +279,9 @@ def _exports(random: Random) -> tuple[list[dict], list[dict]]:
     }
     listings, content = [], []
     for name in random.sample(list(product(SCHEMAS, NAMES)), 18) + [("LAUNCH", "TRIAL")]:
-        payload = [{column: random.choice(values) for column, values in choices.items()} for _ in range(random.randrange(4))]
+        payload = [
+            {column: random.choice(values) for column, values in choices.items()} for _ in range(random.randrange(4))
+        ]
         last_altered = None
         for day in DAYS[-1:] if name[0] == "LAUNCH" else DAYS:
             if payload and random.random() < 0.6:

@@ -23,7 +23,9 @@ def records(spark: SparkSession, ddl: str, entries: list[dict], **shared: object
     return small_frame(spark, [[(shared | entry).get(name) for name in names] for entry in entries], ddl)
 
 
-def packed(spark: SparkSession, contents: dict[str, list[int]], altered: datetime | None = None, **options) -> PackedSource:
+def packed(
+    spark: SparkSession, contents: dict[str, list[int]], altered: datetime | None = None, **options
+) -> PackedSource:
     """A source from ``{"schema.name": values}``; each value is one row."""
     names = {label: tuple(label.split(".", 1)) for label in contents}
     listing = small_frame(
@@ -32,7 +34,9 @@ def packed(spark: SparkSession, contents: dict[str, list[int]], altered: datetim
         "table_schema string, table_name string, table_type string, last_altered timestamp",
     )
     content = [(*names[label], value) for label, values in contents.items() for value in values]
-    return PackedSource(listing, small_frame(spark, content, "table_schema string, table_name string, value int"), **options)
+    return PackedSource(
+        listing, small_frame(spark, content, "table_schema string, table_name string, value int"), **options
+    )
 
 
 def contents(database: Database) -> dict[str, list[int]]:

@@ -97,3 +97,4 @@ def many_slices(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes small inputs take the paths that are meant for groups too large for one task."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("snapledger.operators.ordered.LARGEST_WINDOW", 1)
+    monkeypatch.setattr("snapledger.session.SMALL_BYTES", 0)

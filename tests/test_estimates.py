@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from snapledger.functions.times import epoch_millis
-from snapledger.operators import capacity, clusters, content, models
+from snapledger.operators import capacity, clusters, content, models, prediction
 from snapledger.queries import insights
 from snapledger.queries.content import approx_changed_share, approx_object_redundancy
 from snapledger.queries.retention import approx_snapshot_size_percentiles
@@ -70,7 +70,9 @@ def test_changed_shares_are_within_a_tenth(spark, data_dir):
 
 def test_sketches_hold_up_far_beyond_their_size(spark):
     shifts = [0, 0, 25_000, 500_000]
-    exported = spark.range(100_000, numPartitions=7).selectExpr("id", f"posexplode(array{tuple(shifts)}) AS (day, shift)")
+    exported = spark.range(100_000, numPartitions=7).selectExpr(
+        "id", f"posexplode(array{tuple(shifts)}) AS (day, shift)"
+    )
     exported = exported.repartition(5).selectExpr(
         "'S' AS table_schema", "'A' AS table_name", "DATE '2024-01-01' + day AS seen_on", "id + shift AS record_id"
     )
@@ -86,7 +88,9 @@ def test_sketches_hold_up_far_beyond_their_size(spark):
 
 def fitted(spark, work: list[tuple[int, int]]) -> tuple:
     shared = {"db_name": "D", "scheduler_session_id": 1, "method": "WORKER_SYNC"}
-    slots = [{"partition_id": n, "task_count": count, "task_bytes": size * 10**9} for n, (count, size) in enumerate(work)]
+    slots = [
+        {"partition_id": n, "task_count": count, "task_bytes": size * 10**9} for n, (count, size) in enumerate(work)
+    ]
     ends = [
         {"partition_id": n, "log_id": n, "create_ts": january(1) + timedelta(seconds=30 + 2 * count + 0.5 * size)}
         for n, (count, size) in enumerate(work)
@@ -119,6 +123,12 @@ def test_predictions_cover_the_newest_run_and_keep_up_with_the_plain_rate(spark,
     assert model_error <= rate_error + 0.01
 
 
+def test_histories_longer_than_one_mask_give_the_same_predictions(spark, awkward_dir, monkeypatch):
+    in_one_mask = rows(insights.predict_object_changes(spark, awkward_dir))
+    monkeypatch.setattr(prediction, "RUNS_PER_MASK", 3)
+    assert rows(insights.predict_object_changes(spark, awkward_dir)) == in_one_mask != []
+
+
 def test_predictions_learn_weekly_rhythms_and_never_see_the_answer(spark):
     def predictions(last_day_changes: int) -> list[tuple]:
         log = [
@@ -131,7 +141,7 @@ def test_predictions_learn_weekly_rhythms_and_never_see_the_answer(spark):
             for number in range(70)
         ]
         history = records(spark, OBJECT_LOG, log, db_name="D", table_schema="S", curr_table_version=2)
-        return rows(models.predict_changes(history), "table_name", "probability", "changed")
+        return rows(prediction.predict_changes(history), "table_name", "probability", "changed")
 
     as_usual, unusual = predictions(30 % 7), predictions(5)
     assert sum((probability - changed) ** 2 for _, probability, changed in as_usual) / 70 < 0.02
@@ -153,7 +163,9 @@ def test_failures_are_clustered_by_their_planted_cause(spark):
             name = random.choice(["A.B", "crm.open_orders", "PRICE_2", "X.Y Z2"])
             text = cause.format(name=name, number=random.randrange(999), word=random.choice(["cold", "warm", "deep"]))
             day = 30 if cause == causes[-1] else random.randrange(1, 20)
-            failures.append({"log_id": len(failures), "create_ts": january(day), "message": f"\r09:00:00 err.message: {text}"})
+            failures.append(
+                {"log_id": len(failures), "create_ts": january(day), "message": f"\r09:00:00 err.message: {text}"}
+            )
     failures.append({"log_id": -1, "create_ts": january(1), "message": ""})
     found = clusters.failure_clusters(records(spark, RUN_LOG, failures, db_name="D", status="FAILURE"))
     assert rows(found, "failure_count", "left(cause, 12)", "is_new") == [

@@ -74,7 +74,9 @@ def test_a_group_has_the_fingerprint_it_would_have_as_a_table(spark):
     grouped = group_fingerprints(
         spark.range(10).selectExpr("0L AS owner", "id"), ["owner"], spark.range(2).withColumnRenamed("id", "owner")
     )
-    assert rows(grouped) == [(0, *table_fingerprint(spark.range(10)).first()), (1, *table_fingerprint(spark.range(0)).first())]
+    assert rows(grouped) == [
+        (0, *table_fingerprint(spark.range(10)).first()), (1, *table_fingerprint(spark.range(0)).first())
+    ]
 
 
 TEXT = st.sampled_from([None, "", "a"])
@@ -89,7 +91,9 @@ def test_fingerprints_are_equal_exactly_for_equal_multisets(spark, tables):
     frame = small_frame(spark, numbered, "number int, text string, list array<string>, map map<string, string>")
     prints = dict(rows(group_fingerprints(frame, ["number"]), "number", "fingerprint"))
     multisets = [
-        frozenset(Counter(repr((text, items, entries and sorted(entries.items()))) for text, items, entries in table).items())
+        frozenset(
+            Counter(repr((text, items, entries and sorted(entries.items()))) for text, items, entries in table).items()
+        )
         for table in tables
     ]
     pairs = {(prints[number], multiset) for number, multiset in enumerate(multisets)}

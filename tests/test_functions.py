@@ -30,7 +30,9 @@ def test_namespaces_take_the_date_in_the_given_zone(spark, zone, expected):
 
 
 def test_folder_names_are_plain_short_and_distinct(spark):
-    names = ["A", "a", "a b", "a+b", "a~20b", "a%20b", "../x", "a*", "k=v", "Zähler", "é" * 300, "é" * 150 + "x" + "é" * 150]
+    names = [
+        "A", "a", "a b", "a+b", "a~20b", "a%20b", "../x", "a*", "k=v", "Zähler", "é" * 300, "é" * 150 + "x" + "é" * 150
+    ]
     folders = values(spark, "name string", [(name,) for name in names], folder_name("name"))
     assert folders[:3] == ["A", "a", "a~20b"]
     assert len(set(folders)) == len(names)

@@ -47,7 +47,9 @@ def test_similar_sets_are_grouped_exactly(spark, monkeypatch, threshold, block_s
         base = random.sample(range(universe), size)
         for _ in range(6):
             kept = random.sample(base, size - random.randint(0, size // 5))
-            scoped.add((random.choice("xxy"), frozenset(kept + random.sample(range(universe), random.randint(0, size // 4)))))
+            scoped.add(
+                (random.choice("xxy"), frozenset(kept + random.sample(range(universe), random.randint(0, size // 4))))
+            )
     sets = sorted(scoped, key=lambda entry: (entry[0], sorted(entry[1])))
     links = [
         (i, j)
@@ -55,7 +57,9 @@ def test_similar_sets_are_grouped_exactly(spark, monkeypatch, threshold, block_s
         if scope == other_scope and Fraction(len(a & b), len(a | b)) >= threshold
     ]
     listed = [(number, scope, sorted(members)) for number, (scope, members) in enumerate(sets)]
-    grouped = similar_groups(small_frame(spark, listed, "id int, scope string, members array<bigint>"), ["scope"], threshold)
+    grouped = similar_groups(
+        small_frame(spark, listed, "id int, scope string, members array<bigint>"), ["scope"], threshold
+    )
     assert len(links) > 30
     assert groups(rows(grouped, "id", "component")) == brute_force_groups(range(len(sets)), links)
 
@@ -63,7 +67,9 @@ def test_similar_sets_are_grouped_exactly(spark, monkeypatch, threshold, block_s
 @pytest.mark.parametrize("stride", [1, 2], ids=["one chain", "two interleaved chains"])
 def test_lineage_has_no_limit_on_length(spark, stride):
     versions = range(1, 2500)
-    chain = [{"curr_table_version": v, "prev_table_version": v - stride if v > 1 else None, "run_id": v} for v in versions]
+    chain = [
+        {"curr_table_version": v, "prev_table_version": v - stride if v > 1 else None, "run_id": v} for v in versions
+    ]
     names = {"db_name": "D", "table_schema": "S", "table_name": "A", "curr_schema_name": "N", "prev_schema_name": "N"}
     lineage = snapshot_lineage(records(spark, OBJECT_LOG, chain, **names))
     assert rows(lineage, "curr_table_version", "root_version", "depth", "complete") == [

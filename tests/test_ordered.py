@@ -1,12 +1,13 @@
 """Sliced groups give what a plain loop gives, and no task gets a whole hot group."""
 
+from functools import partial
 from random import Random
 from statistics import median
 
 import pytest
 
 from snapledger.operators import ordered
-from snapledger.operators.ordered import Groups, Running, asof_join
+from snapledger.operators.ordered import Groups, Running, next_match, per_group
 from snapledger.operators.sharding import CostModel, balanced_shards, shard_load
 from snapledger.operators.skew import greatest_per, join_lookup, join_summary, least_per
 from snapledger.session import freeze, small_frame
@@ -17,7 +18,7 @@ from tests.compare import final_plan, rows
 def events() -> list[tuple]:
     """One hot group, a null group and several small ones, with long stretches of null values."""
     random = Random(3)
-    keys = ["hot"] * 6 + [None, "a", "b", "z"]
+    keys = ["hot"] * 6 + [None] * 3 + ["a", "b", "z"]
     return [(random.choice(keys), at, None if 100 < at < 300 else random.randrange(-9, 9)) for at in range(400)]
 
 
@@ -37,29 +38,47 @@ def test_running_aggregates_match_a_loop(spark, many_slices, events, sliced, sid
 
 @pytest.mark.parametrize("sliced", [False, True])
 def test_medians_match_a_loop(spark, many_slices, events, sliced):
-    known = [(key, float(value)) for key, _, value in events if key and value is not None] + [("two", 1.0), ("two", 2.0)]
-    result = Groups(["key"], sliced).with_median(small_frame(spark, known, "key string, value double"), "value", "middle")
+    known = [
+        (key, float(value)) for key, _, value in events if key and value is not None
+    ] + [("two", 1.0), ("two", 2.0)]
+    result = Groups(["key"], sliced).with_median(
+        small_frame(spark, known, "key string, value double"), "value", "middle"
+    )
     assert rows(result) == sorted((key, value, median(v for k, v in known if k == key)) for key, value in known)
 
 
-@pytest.mark.parametrize(
-    ("direction", "pick", "qualifies"),
-    [("before", max, int.__lt__), ("after", min, int.__gt__), ("at_or_after", min, int.__ge__)],
-)
-def test_asof_join_matches_a_loop(spark, many_slices, direction, pick, qualifies):
+@pytest.mark.parametrize("sliced", [False, True])
+def test_ties_are_not_below_each_other(spark, many_slices, sliced):
+    tied = spark.range(300).selectExpr("id", "id % 2 AS key", "id div 30 AS level")
+    result = Groups(["key"], sliced).below(tied, "level", lower=Running("sum", "1"))
+    assert rows(result, "id", "lower") == [(number, number // 30 * 15 or None) for number in range(300)]
+
+
+@pytest.mark.parametrize(("strict", "qualifies"), [(True, int.__gt__), (False, int.__ge__)])
+def test_the_next_match_is_the_one_a_loop_finds(spark, many_slices, strict, qualifies):
     random = Random(5)
-    asking, offers = ([(random.choice(keys), random.randrange(30), n) for n in range(80)] for keys in ("aaabc", "aaabd"))
+    asking = [(random.choice("aaabc"), random.randrange(30), number) for number in range(80)]
+    offers = [(random.choice("aaabd"), random.randrange(30), number) for number in range(80)]
     left, right = (small_frame(spark, side, "key string, at int, number int") for side in (asking, offers))
-    result = asof_join(left, right, ["key"], "at", ["at", "number"], direction)
-    assert rows(result, "number", "match") == [
-        (number, pick(((t, n) for k, t, n in offers if k == key and qualifies(t, at)), default=None))
+    assert rows(next_match(left, right, ["key"], "at", ["at", "number"], strict), "number", "match") == [
+        (number, min(((t, n) for k, t, n in offers if k == key and qualifies(t, at)), default=None))
         for key, at, number in asking
     ]
 
 
-def test_only_a_large_group_turns_slicing_on(spark):
-    assert not Groups.measured(spark.range(ordered.LARGEST_WINDOW).selectExpr("1 AS key"), ["key"]).sliced
-    assert Groups.measured(spark.range(ordered.LARGEST_WINDOW + 1).selectExpr("1 AS key"), ["key"]).sliced
+@pytest.mark.parametrize(
+    ("largest_window", "set_apart", "sliced_sizes"), [(4, 9, []), (2, 9, [3, 4]), (2, 1, [1, 2, 3, 4])]
+)
+def test_only_large_groups_are_sliced(spark, monkeypatch, largest_window, set_apart, sliced_sizes):
+    monkeypatch.setattr(ordered, "LARGEST_WINDOW", largest_window)
+    monkeypatch.setattr(ordered, "MOST_GROUPS_SET_APART", set_apart)
+    sizes = [(size,) for size in range(5) for _ in range(size)]
+    marked = per_group(
+        small_frame(spark, sizes, "size int"), ["size"], lambda groups, part: part.selectExpr(
+            "*", f"{groups.sliced} AS s"
+        )
+    )
+    assert rows(marked) == [(size, size in sliced_sizes) for (size,) in sizes]
 
 
 def test_a_group_of_ties_is_spread_over_all_tasks(spark, many_slices, monkeypatch):
@@ -72,14 +91,25 @@ def test_a_group_of_ties_is_spread_over_all_tasks(spark, many_slices, monkeypatc
 
 
 def test_picks_put_nulls_lowest_and_keep_null_values(spark):
-    frame = small_frame(spark, [("k", None, "low"), ("k", 2, None), ("k", 1, "middle")], "key string, at int, note string")
+    frame = small_frame(
+        spark, [("k", None, "low"), ("k", 2, None), ("k", 1, "middle")], "key string, at int, note string"
+    )
     assert rows(greatest_per(frame, ["key"], ["at"], ["note"])) == [("k", 2, None)]
     assert rows(least_per(frame, ["key"], ["at"], ["note"])) == [("k", None, "low")]
 
 
-@pytest.mark.parametrize(
-    "join", [lambda many, few: join_lookup(many, few, ["key"]), lambda many, few: join_summary(many, few, ["key"], ["id"])]
-)
+@pytest.mark.parametrize(("most_rows", "broadcast"), [(10, True), (9, False)])
+def test_a_summary_is_broadcast_only_after_it_was_counted(spark, configure, monkeypatch, most_rows, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("snapledger.session.SMALL_BYTES", 0)
+    monkeypatch.setattr("snapledger.operators.skew.BROADCAST_ROWS", most_rows)
+    many = spark.range(100).selectExpr("id", "id % 10 AS key")
+    joined = join_summary(many, many.groupBy("key").count(), ["key"], spread_by=["id"])
+    assert ("BroadcastHashJoin" in final_plan(joined)) == broadcast
+    assert rows(joined, "id", "count") == [(number, 10) for number in range(100)]
+
+
+@pytest.mark.parametrize("join", [join_lookup, partial(join_summary, spread_by=["id"])])
 def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, join):
     configure(
         {
@@ -91,7 +121,7 @@ def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark, configure, join
         }
     )
     many = spark.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 2000) AS key")
-    total = join(many, many.groupBy("key").count()).selectExpr("count(count)", "sum(id)")
+    total = join(many, many.groupBy("key").count(), ["key"]).selectExpr("count(count)", "sum(id)")
     assert "skew=true" in final_plan(total)
     assert total.first()[0] == 90_000
 

@@ -85,7 +85,9 @@ def test_published_names_can_be_queried_with_sql(spark, store, configure):
         store.as_of().create_views()
     configure({"spark.sql.caseSensitive": "true"})
     store.as_of().create_views(prefix="shared.")
-    assert rows(spark.sql("SELECT value FROM `shared.S.rates` UNION ALL SELECT -value FROM `shared.S.RATES`")) == [(-2,), (1,)]
+    assert rows(
+        spark.sql("SELECT value FROM `shared.S.rates` UNION ALL SELECT -value FROM `shared.S.RATES`")
+    ) == [(-2,), (1,)]
 
 
 def test_a_replica_gets_only_what_it_lacks_and_follows_deletions(spark, workspace, three_runs):
@@ -125,4 +127,6 @@ def test_a_store_with_its_own_history_is_no_replica(spark, workspace, three_runs
 def test_the_entry_point_logs_and_rejects_unknown_methods(store):
     with pytest.raises(UnknownMethod):
         run_method("sync", 4, None, store)
-    assert rows(store.calls.read(), "method", "status", "message LIKE '%no such method%'") == [("sync", "FAILURE", True)]
+    assert rows(
+        store.calls.read(), "method", "status", "message LIKE '%no such method%'"
+    ) == [("sync", "FAILURE", True)]

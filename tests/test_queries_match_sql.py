@@ -53,7 +53,9 @@ def _stated_queries() -> dict[str, tuple[Callable, str]]:
 
 
 STATED = _stated_queries()
-REPORTS = [name for name, (query, _) in STATED.items() if not query.__module__.endswith(("syncs", "lifecycle", "streams"))]
+REPORTS = [
+    name for name, (query, _) in STATED.items() if not query.__module__.endswith(("syncs", "lifecycle", "streams"))
+]
 
 
 def _check(spark, name: str, data_dir: str) -> None:

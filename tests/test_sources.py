@@ -6,7 +6,6 @@ from snapledger import SourceTable, Store, TableSource, Target, sync_database
 from snapledger.cli import main
 from snapledger.errors import ObjectNotFound
 from snapledger.operators.feeds import catalog_change_feed
-from snapledger.sources.tables import catalog_inventory
 from tests.builders import january, local_path, manifest
 from tests.compare import rows
 
@@ -20,9 +19,11 @@ def test_a_folder_is_discovered_with_its_schemas_and_formats(spark, workspace, s
     spark.range(1).write.json(f"{folder}/INFORMATION_SCHEMA/tables.json")
     source = TableSource.from_folder(spark, folder)
 
-    inventory = catalog_inventory(source, "SOURCE")
+    inventory = source.catalog_inventory("SOURCE")
     expected = [("CRM", "people", 4), ("CRM", "v1.2", 2), ("MAIN", "nothing", 0), ("MAIN", "orders", 3)]
-    assert rows(inventory.where("bytes > 0 AND last_altered IS NOT NULL"), "table_schema", "table_name", "row_count") == expected
+    assert rows(
+        inventory.where("bytes > 0 AND last_altered IS NOT NULL"), "table_schema", "table_name", "row_count"
+    ) == expected
     on_disk = sum(file.stat().st_size for file in local_path(folder).glob("orders.parquet/part-*"))
     assert inventory.where("table_name = 'orders'").first().bytes == on_disk
 
@@ -78,7 +79,8 @@ def test_every_snapshot_keeps_the_columns_it_was_copied_with(spark, store):
 def test_columns_of_any_name_and_type_are_copied_unchanged(spark, store):
     table = spark.sql(
         """SELECT 1 AS location, 2 AS row, 3 AS table_name, 4 AS stored_in, 5 AS _metadata, 6 AS `a.b c`, 7 AS row_hash,
-                  parse_json('[1]') AS json, INTERVAL 1 DAY AS wait, X'00' AS raw, map(1, array(struct(1 AS x))) AS deep"""
+                  parse_json('[1]') AS json, INTERVAL 1 DAY AS wait, X'00' AS raw,
+                  map(1, array(struct(1 AS x))) AS deep"""
     )
     source = TableSource(spark, {("S", "A"): table, ("S", "B"): table})
     sync_database(source, store)
@@ -91,7 +93,9 @@ def test_columns_of_any_name_and_type_are_copied_unchanged(spark, store):
 def test_many_tables_are_fingerprinted_in_bounded_groups(spark, monkeypatch):
     monkeypatch.setattr("snapledger.sources.tables.UNION_WIDTH", 2)
     source = TableSource(spark, {("S", f"T{size}"): spark.range(size) for size in range(7)}).unchecked(("S", "T3"))
-    assert rows(source.fingerprint_tables(), "row_count", "fingerprint IS NULL") == [(size, size == 3) for size in range(7)]
+    assert rows(
+        source.fingerprint_tables(), "row_count", "fingerprint IS NULL"
+    ) == [(size, size == 3) for size in range(7)]
 
 
 def test_a_feed_sync_never_opens_tables_that_were_not_requested(spark, store):

@@ -69,7 +69,9 @@ def test_slots_are_decided_as_soon_as_the_call_log_allows(spark, workspace):
             {"partition_id": p, "create_ts": january(1) + timedelta(hours=h), "log_id": log_id, "status": status}
             for p, h, log_id, status in logged
         ]
-        batch = job.transform(records(spark, WORKER_SLOTS, handed_out, **shared), records(spark, RUN_LOG, calls, **shared))
+        batch = job.transform(
+            records(spark, WORKER_SLOTS, handed_out, **shared), records(spark, RUN_LOG, calls, **shared)
+        )
         job.absorb(batch, number)
         return rows(job.result(), "partition_id", "outcome")
 

@@ -50,7 +50,9 @@ def test_only_changed_objects_are_copied_and_all_are_listed(spark, store):
 
 
 def test_odd_names_stay_apart(spark, store):
-    names = ["S.a", "S.A", "s.A", "S.../../up", "S.k=v", "S.50%", "S.Zähler 1", "S.[*]", "_S._hidden", "S.", "S." + "ü" * 255]
+    names = [
+        "S.a", "S.A", "s.A", "S.../../up", "S.k=v", "S.50%", "S.Zähler 1", "S.[*]", "_S._hidden", "S.", "S." + "ü" * 255
+    ]
     database = {name: [number] for number, name in enumerate(names)} | {"S.none": [], "S.no ne": []}
     sync_database(packed(spark, database), store)
     assert contents(store.as_of()) == database
@@ -67,7 +69,7 @@ def test_long_work_lists_are_copied_page_by_page(spark, store, monkeypatch):
 
 
 def test_a_hot_object_is_written_by_many_tasks(spark, store, configure, monkeypatch):
-    monkeypatch.setattr("snapledger.sources.packed.SMALL_SOURCE_BYTES", 0)
+    monkeypatch.setattr("snapledger.session.SMALL_BYTES", 0)
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
     listing = packed(spark, {"S.HOT": [], "S.COLD": []}).listing
     content = spark.range(200_000, numPartitions=8).selectExpr(
@@ -87,7 +89,9 @@ def test_a_feed_sync_serves_each_request_once_and_a_full_scan_catches_up(spark,
     source = packed(spark, {"S.A": [1], "S.B": [2], "S.C": [3]}, altered=january(2, 12))
     requests = feed(spark, ("A", 1, january(3)), ("A", 2, january(4)), ("B", None, january(3)), ("GONE", 3, january(3)))
     run_id = sync_database(source, store, requests, january(5))
-    logged = ("table_name", "request_id", "curr_schema_name", "source_row_count", "target_fingerprint", "fingerprint_check")
+    logged = (
+        "table_name", "request_id", "curr_schema_name", "source_row_count", "target_fingerprint", "fingerprint_check"
+    )
     assert rows(store.manifest(run_id), *logged) == [("A", 2, "S_2024_01_04", 1, None, False)]
     assert sync_database(source, store, requests, january(6)) is None
 
@@ -96,7 +100,9 @@ def test_a_feed_sync_serves_each_request_once_and_a_full_scan_catches_up(spark,
     assert sync_database(source, store, at_the_mark, january(7), Settings(high_water_mark=False))
 
     scanned = sync_database(source, store, now=january(8))
-    assert rows(store.manifest(scanned), "table_name", "reason") == [("A", "unchecked"), ("B", "unchecked"), ("C", "new")]
+    assert rows(store.manifest(scanned), "table_name", "reason") == [
+        ("A", "unchecked"), ("B", "unchecked"), ("C", "new")
+    ]
 
 
 @pytest.mark.parametrize("may_delete", [True, False])
@@ -104,7 +110,9 @@ def test_a_failed_sync_is_logged_and_its_leftovers_are_never_read(spark, store,
     with pytest.raises(OSError, match="connection lost"):
         sync_database(during_copy(packed(spark, {"S.A": [1]}), fail), store, now=january(1))
     assert store.run_ids() == []
-    assert rows(calls.failure_causes(store.calls.read()), "err_code", "last_message") == [("OSError", "connection lost")]
+    assert rows(
+        calls.failure_causes(store.calls.read()), "err_code", "last_message"
+    ) == [("OSError", "connection lost")]
 
     reopened = Store(spark, store.root, remove=store.remove if may_delete else None)
     run_id = sync_database(packed(spark, {"S.A": [1, 2]}), reopened, now=january(1, 10))
@@ -114,7 +122,9 @@ def test_a_failed_sync_is_logged_and_its_leftovers_are_never_read(spark, store,
 
 
 def test_of_two_overlapping_syncs_only_the_first_to_finish_is_recorded(spark, store):
-    slow = during_copy(packed(spark, {"S.A": [1]}), lambda: sync_database(packed(spark, {"S.B": [2]}), store, now=january(1)))
+    slow = during_copy(
+        packed(spark, {"S.A": [1]}), lambda: sync_database(packed(spark, {"S.B": [2]}), store, now=january(1))
+    )
     with pytest.raises(ConcurrentWrite):
         sync_database(slow, store, now=january(2))
     assert contents(store.as_of()) == {"S.B": [2]}
@@ -125,7 +135,9 @@ def test_a_copy_that_differs_from_its_scan_is_exposed_and_put_right(spark, store
     moving.copy = packed(spark, {"S.A": [2]}).copy
     sync_database(moving, store, now=january(1))
     sync_database(packed(spark, {"S.A": [1]}), store, now=january(2))
-    assert rows(audit.verify_copies(store.log.read()), "curr_table_version", "status") == [(1, "content_mismatch"), (2, "ok")]
+    assert rows(
+        audit.verify_copies(store.log.read()), "curr_table_version", "status"
+    ) == [(1, "content_mismatch"), (2, "ok")]
 
 
 def test_a_single_copy_replaces_leftovers_and_refuses_recorded_versions(spark, store):
@@ -137,7 +149,9 @@ def test_a_single_copy_replaces_leftovers_and_refuses_recorded_versions(spark, s
         record_copies(store, replaced)
     assert stored(store) == ["S_2024_01_01/A_000001"]
     assert rows(store.as_of().table("S", "A")) == [(0,), (1,), (2,)]
-    assert rows(store.log.read(), "target_row_count", "target_bytes > 0", "target_commit_ts >= request_ts") == [(3, True, True)]
+    assert rows(
+        store.log.read(), "target_row_count", "target_bytes > 0", "target_commit_ts >= request_ts"
+    ) == [(3, True, True)]
 
 
 def test_verification_reports_each_kind_of_damage(spark, store):
