@@ -1,12 +1,13 @@
 """Versioned, auditable copies of whole databases on Apache Spark."""
 
+from snapledger.plans.catalog import create_views
 from snapledger.plans.compact import compact_store, due_for_removal
 from snapledger.plans.daily import backfill, daily_cycle
 from snapledger.plans.methods import run_method
 from snapledger.plans.refresh import publish_run
 from snapledger.plans.replicate import replicate_store
 from snapledger.plans.sync import record_copies, snapshot_copy, sync_database
-from snapledger.plans.verify import verify_store
+from snapledger.plans.verify import unrecorded_copies, verify_store
 from snapledger.settings import Settings
 from snapledger.sources.packed import DailyExports, PackedSource
 from snapledger.sources.tables import SourceTable, TableSource
@@ -25,6 +26,7 @@ __all__ = [
     "Workspace",
     "backfill",
     "compact_store",
+    "create_views",
     "daily_cycle",
     "due_for_removal",
     "publish_run",
@@ -33,5 +35,6 @@ __all__ = [
     "run_method",
     "snapshot_copy",
     "sync_database",
+    "unrecorded_copies",
     "verify_store",
 ]

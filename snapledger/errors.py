@@ -17,6 +17,10 @@ class SnapshotRecorded(SnapledgerError):
     """The log already holds that version of the object, so it may not be written again."""
 
 
+class SnapshotMissing(SnapledgerError):
+    """A snapshot that is about to be recorded or published is not in the store."""
+
+
 class ConcurrentWrite(SnapledgerError):
     """Another call committed first, so this call's work rests on outdated state."""
 

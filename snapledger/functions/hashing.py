@@ -48,11 +48,6 @@ def request_id(*columns: str) -> Column:
     return F.expr(_hash([term for column in columns for term in (f"{column} IS NULL", column)]))
 
 
-def comparable(value: str, kind: DataType) -> Column:
-    """``value`` in a form that groups by content: a map becomes its sorted entries."""
-    return F.expr(f"sort_array(map_entries({value}))" if isinstance(kind, MapType) else value)
-
-
 def _bare(kind: DataType) -> DataType:
     match kind:
         case StructType():

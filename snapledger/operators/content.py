@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.hashing import comparable, row_hash
+from snapledger.functions.hashing import row_hash
 from snapledger.functions.sql import named, quoted
 from snapledger.operators.fingerprints import group_fingerprints, payload_of
 from snapledger.operators.skew import join_lookup
@@ -58,14 +58,10 @@ def row_diff(listings: DataFrame, rows: DataFrame, before: date | None, after: d
     """The distinct rows that occur a different number of times on two days, for objects listed on both.
 
     No key is needed: rows are compared by their values, so an edited row shows as one lost and one gained.
-    Maps are returned as sorted lists of entries.
     """
     on_before, on_after = (F.col("seen_on") == F.lit(day) for day in (before, after))
     counts = (F.count_if(on_before).alias("count_before"), F.count_if(on_after).alias("count_after"))
-    values = [
-        comparable(quoted(field.name), field.dataType).alias(field.name) for field in payload_of(rows, OBJECT_DAY)
-    ]
-    differing = rows.where(on_before | on_after).groupBy(*NAME, *values).agg(*counts)
+    differing = rows.where(on_before | on_after).groupBy(*map(quoted, rows.drop("seen_on").columns)).agg(*counts)
     listed_twice = listings.groupBy(*NAME).agg(*counts).where("count_before > 0 AND count_after > 0")
     return join_lookup(differing.where("count_before <> count_after"), listed_twice.select(*NAME), NAME, "inner")
 

@@ -1,9 +1,9 @@
 """Exact grouping of sets by Jaccard similarity, without comparing all pairs.
 
 Two similar sets differ in few members. If members are dealt into more than half that many *parts* by their hash,
-then in some part the two sets differ by at most one (the pigeonhole filter of Deng, Li, Wen and Feng, VLDB
-2015). Each set is therefore filed under every part, whole and with each single member left out, and is only
-compared with the sets in the same buckets.
+then in some part the two sets differ by at most one (the pigeonhole filter of Deng, Li, Wen and Feng, VLDB 2015).
+Each set is therefore filed under every part, whole and with each single member left out, and meets only the sets in
+the same buckets. There a 64-bit sketch rules out most of them, and the few that remain are compared in full.
 """
 
 from collections.abc import Sequence
@@ -12,92 +12,99 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.sql import named
+from snapledger.functions.sql import named, struct_of
 from snapledger.operators.components import with_components
 from snapledger.operators.skew import greatest_per, join_lookup
 from snapledger.session import freeze
 
-BLOCK_SIZE = 64
+BLOCK_SIZE = 256
 
 
 def similar_groups(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
     """Add a ``component`` that sets share exactly if a chain of similar sets joins them.
 
-    A crowded bucket is first compared in small blocks, which is linear and already joins most of a dense
-    cluster. What stays outside the bucket's largest component is then compared with the rest, block by block,
-    so no link is missed and no task gets a whole bucket.
+    A crowded bucket is first searched in small blocks, which is linear and already joins most of a dense cluster.
+    What stays outside the bucket's largest component then visits every block, so no link is missed and no task
+    gets a whole bucket.
 
     Args:
         sets: One row per different set, with ``members``: a non-empty array without repeats.
         scope: Only sets that are equal in these columns are compared.
         threshold: The least share of the members of either set that similar sets have in common.
     """
-    numbered = freeze(sets.withColumn("node", F.monotonically_increasing_id()))
-    filed = _file(numbered, scope, threshold)
-    crowded = freeze(filed.groupBy("bucket").agg(*named(blocks=f"count(*) div {BLOCK_SIZE} + 1")).where("blocks > 1"))
-
-    links = _links(
-        _in_blocks(filed, crowded, "left").where("whole"), _in_blocks(filed, crowded, "left"), scope, threshold
+    numbered = freeze(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    filed = freeze(_file(numbered, scope, threshold))
+    crowded = filed.groupBy("bucket").agg(*named(blocks=f"count(*) div {BLOCK_SIZE} + 1")).where("blocks > 1")
+    blocked = join_lookup(filed, crowded, ["bucket"]).selectExpr(
+        "*", "pmod(xxhash64(bucket, set_id), coalesce(blocks, 1)) AS block"
     )
-    grouped = with_components(numbered, "node", links).drop("node")
+
+    def links(these: DataFrame, those: DataFrame) -> DataFrame:
+        return _confirmed(_candidates(these, those, threshold), numbered, scope, threshold)
+
+    singly = blocked.withColumn("node", F.col("set_id"))
+    grouped = with_components(numbered, "set_id", links(singly.where("whole"), singly))
     if crowded.isEmpty():
-        return grouped
+        return grouped.drop("set_id")
 
     grouped = freeze(grouped.withColumnRenamed("component", "node"))
-    crowd = freeze(_in_blocks(_file(grouped, scope, threshold), crowded, "inner"))
+    crowd = freeze(blocked.where("blocks > 1").join(grouped.select("set_id", "node"), "set_id"))
     largest = greatest_per(crowd.groupBy("bucket", "node").count(), ["bucket"], ["count", "node"])
     outsiders = join_lookup(crowd, largest, ["bucket", "node"], "left_anti")
     visiting = outsiders.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    return with_components(grouped, "node", _links(visiting, crowd, scope, threshold)).drop("node")
+    return with_components(grouped, "node", links(visiting, crowd)).drop("set_id", "node")
 
 
 def _file(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
-    """One row per set and ``bucket``; ``whole`` is false where a member of the part was left out.
+    """One narrow row per set and ``bucket``; ``whole`` is false where a member of the part was left out."""
+    whole_parts = "transform(sequence(0, parts - 1), p -> struct(p AS part, 0L AS left_out, true AS whole))"
+    less_one = "transform(hashes, h -> struct(int(pmod(h, parts)) AS part, h AS left_out, false AS whole))"
+    content = "left_out ^ bit_xor(left_out) OVER (PARTITION BY set_id, parts, part)"
+    return (
+        sets.selectExpr(*scope, "set_id", "size(members) AS size", "transform(members, m -> xxhash64(m)) AS hashes")
+        .selectExpr("*", "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h >>> 58))) AS sketch")
+        .selectExpr("*", f"explode({_part_counts(threshold)}) AS parts")
+        .selectExpr(*scope, "set_id", "size", "sketch", "parts", f"inline(concat({whole_parts}, {less_one}))")
+        .selectExpr(
+            "set_id", "size", "sketch", "whole", f"xxhash64({', '.join([*scope, 'parts', 'part', content])}) AS bucket"
+        )
+    )
+
+
+def _part_counts(threshold: Fraction) -> str:
+    """SQL for the numbers of parts to file a set under.
 
-    The smaller set of a pair decides the number of parts, so a set is filed for every size a partner can have.
+    The smaller set of a pair decides the number, so every size that a partner can have is covered. More parts
+    than needed are just as exact, and going up to a power of two keeps a large set from being filed many times.
     """
     common, either = threshold.numerator, threshold.denominator
+    sizes = (f"((size * {common} + {either - 1}) div {either})", "size")
+    fewest, most = (f"int({size} * {either - common} div {common} div 2 + 1)" for size in sizes)
+    coarse = "n -> if(n <= 4, n, shiftleft(1, length(bin(n - 1))))"
+    return f"array_distinct(transform(sequence({fewest}, {most}), {coarse}))"
 
-    def parts_for(size: str) -> str:
-        return f"int({size} * {either - common} div {common} div 2 + 1)"
 
-    fewest = parts_for(f"((size(members) * {common} + {either - 1}) div {either})")
-    # More parts than needed are just as exact, and powers of two keep large sets from being filed many times.
-    coarse = "n -> if(n <= 4, n, shiftleft(1, length(bin(n - 1))))"
+def _candidates(these: DataFrame, those: DataFrame, threshold: Fraction) -> DataFrame:
+    """Sets of different nodes that meet in a block. Two sketches differ in no more bits than the sets in members."""
+    common, either = threshold.numerator, threshold.denominator
+    others = those.selectExpr("bucket", "block", "struct(set_id, node, size, sketch, whole) AS other")
     return (
-        sets.selectExpr(
-            *scope,
-            "node",
-            "members",
-            f"explode(array_distinct(transform(sequence({fewest}, {parts_for('size(members)')}), {coarse}))) AS parts",
-        )
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        .selectExpr("*", "filter(transform(members, m -> xxhash64(m)), h -> pmod(h, parts) = part) AS hashes")
-        .selectExpr("*", "aggregate(hashes, 0L, (all, h) -> all ^ h) AS content")
-        .selectExpr("*", "posexplode(array_prepend(hashes, 0L)) AS (position, left_out)")
-        .selectExpr(
-            *scope,
-            "node",
-            "members",
-            f"xxhash64({', '.join([*scope, 'parts', 'part', 'content ^ left_out'])}) AS bucket",
-            "position = 0 AS whole",
-        )
+        these.join(others, ["bucket", "block"])
+        .where("node <> other.node AND (whole OR other.whole)")
+        .where(f"{either + common} * bit_count(sketch ^ other.sketch) <= {either - common} * (size + other.size)")
+        .selectExpr("set_id", "other.set_id AS other_id", "node AS a", "other.node AS b")
+        .distinct()
     )
 
 
-def _in_blocks(filed: DataFrame, crowded: DataFrame, how: str) -> DataFrame:
-    block = "pmod(xxhash64(bucket, members), coalesce(blocks, 1)) AS block"
-    return filed.join(crowded, "bucket", how).selectExpr("*", block)
-
-
-def _links(these: DataFrame, those: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
-    meeting = [*scope, "bucket", "block"]
-    others = those.selectExpr(*meeting, "node AS b", "members AS other_members", "whole AS other_whole")
+def _confirmed(candidates: DataFrame, sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
     common, either = threshold.numerator, threshold.denominator
-    shared = "size(array_intersect(members, other_members))"
+    content = struct_of([*scope, "members"])
+    shared, both = "size(array_intersect(this.members, that.members))", "size(this.members) + size(that.members)"
+    conditions = [f"{common + either} * {shared} >= {common} * ({both})", *(f"this.{c} = that.{c}" for c in scope)]
     return (
-        these.join(others, meeting)
-        .where("node <> b AND (whole OR other_whole)")
-        .where(f"{common + either} * {shared} >= {common} * (size(members) + size(other_members))")
-        .selectExpr("node AS a", "b")
+        candidates.join(sets.selectExpr("set_id", f"{content} AS this"), "set_id")
+        .join(sets.selectExpr("set_id AS other_id", f"{content} AS that"), "other_id")
+        .where(" AND ".join(conditions))
+        .select("a", "b")
     )

@@ -56,7 +56,10 @@ def sweep(store: Store, call: Call) -> None:
 
 
 def due_for_removal(store: Store) -> Iterator[str]:
-    """The folders of dropped snapshots and emptied namespaces that still exist. Nothing refers to them."""
+    """The folders of dropped snapshots and emptied namespaces that still exist.
+
+    The list holds until the next sync, which may put a new snapshot into an old namespace.
+    """
     return (folder for _, folder in _removals(store, _unswept(store)) if store.files.exists(folder))
 
 

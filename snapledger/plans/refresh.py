@@ -25,6 +25,7 @@ def publish_run(store: Store, target: Target, selector: int = 0, now: datetime |
         call.note(f"{RUN_MARKER}{run_id}")
         current = target.generations.last()
         listing = store.database(store.manifest(run_id)).listing
+        store.snapshots.require(listing)
         listing = listing.withColumn("store_root", F.nullif("store_root", F.lit(target.root)))
         if current is not None:
             listing = merged_listing(listing, target.generations.read([current]))

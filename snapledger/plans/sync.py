@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapledger.errors import ConcurrentWrite, SnapshotRecorded
+from snapledger.errors import SnapshotRecorded
 from snapledger.functions.times import instant
 from snapledger.operators.changes import (
     carry_forward,
@@ -91,10 +91,7 @@ def record_copies(store: Store, created: DataFrame, now: datetime | None = None)
             raise SnapshotRecorded(
                 f"{stale.table_schema}.{stale.table_name} already has version {stale.logged_version}"
             )
-        for page in pages(created.select("location")):
-            locations = {copy.location for copy in page}
-            if gone := locations - store.snapshots.present(locations):
-                raise ConcurrentWrite(f"another attempt has replaced {min(gone)}")
+        store.snapshots.require(created)
         return _record(state, created, call.now)
 
 

@@ -7,21 +7,28 @@ from pyspark.sql import DataFrame
 from snapledger.operators.history import CREATED
 from snapledger.schemas import NAME
 from snapledger.session import pages, small_frame, union_in_stages
-from snapledger.storage.snapshots import Snapshot, namespace_of
+from snapledger.storage.snapshots import Snapshot
 from snapledger.storage.store import Store
 
 
 def holdings(store: Store) -> DataFrame:
     """The CREATE row of every snapshot ever made, with whether it is ``stored`` and its ``namespace_exists`` now."""
-    made = store.log.read().where(CREATED)
+    on_disk = store.snapshots.inventory().selectExpr("location", "true AS stored")
+    folders = [(folder, True) for folder in store.files.names(store.snapshots.files.root)]
+    return (
+        store.log.read()
+        .where(CREATED)
+        .join(on_disk, "location", "left")
+        .selectExpr("*", "substring_index(location, '/', 1) AS folder")
+        .join(small_frame(store.spark, folders, "folder string, namespace_exists boolean"), "folder", "left")
+        .fillna(False, ["stored", "namespace_exists"])
+        .drop("folder")
+    )
 
-    def looked_up(locations: list[str]) -> DataFrame:
-        present = store.snapshots.present([*locations, *map(namespace_of, locations)])
-        found = [(location, location in present, namespace_of(location) in present) for location in locations]
-        return small_frame(store.spark, found, "location string, stored boolean, namespace_exists boolean")
 
-    found = union_in_stages(looked_up([row.location for row in page]) for page in pages(made.select("location")))
-    return made.join(looked_up([]) if found is None else found, "location")
+def unrecorded_copies(store: Store) -> DataFrame:
+    """The ``location`` and ``bytes`` of copies that are in no run: those of failed syncs, and of a running one."""
+    return store.snapshots.inventory().join(store.log.read().where(CREATED), "location", "left_anti")
 
 
 def rescan(store: Store, log_rows: DataFrame, fingerprints: bool = True) -> DataFrame:

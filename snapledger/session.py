@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import batched
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +17,9 @@ PAGE_ROWS = 50_000
 UNION_WIDTH = 32
 SMALL_BYTES = 8 << 20
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 
 def local_session(cpus: int | str = "*", memory: str = "4g", options: dict[str, str] | None = None) -> SparkSession:
     """Start a session sized for one machine. On a cluster, use the session that ``spark-submit`` provides."""
@@ -27,7 +31,10 @@ def local_session(cpus: int | str = "*", memory: str = "4g", options: dict[str,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        # A sync is many short jobs; these cut the fixed cost of planning and compiling each.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cpus}]").appName("snapledger")
     return builder.config(map=defaults | (options or {})).getOrCreate()
@@ -92,7 +99,7 @@ def union_in_stages(summaries: Iterable[DataFrame], width: int = UNION_WIDTH) ->
     return union_all(pending) if pending else None
 
 
-def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T], limit: int = 8) -> list[R]:
+def concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable[T], limit: int = 8) -> list[R]:
     """Submit one Spark job per item, ``limit`` at a time, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor(limit) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

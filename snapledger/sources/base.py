@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from snapledger.storage.snapshots import SnapshotFolder
 
 # An object's schema and name.
-type Name = tuple[str, str]
+Name = tuple[str, str]
 
 
 class Source(ABC):

@@ -18,7 +18,7 @@ class Replay:
 
     def __init__(self, rows: DataFrame, workspace: Workspace, name: str, instalments: int, order_by: str | None = None):
         self._rows = rows
-        self._files = workspace.files
+        self._files = workspace
         self._waiting, self._inbox = workspace.path(f"{name}/waiting"), workspace.path(f"{name}/inbox")
         instalment = _in_turn(instalments) if order_by is None else _by_time(rows, instalments, order_by)
         rows.withColumn("instalment", instalment).write.partitionBy("instalment").parquet(self._waiting)

@@ -25,9 +25,6 @@ FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": "true"}}
 _SIZE = "bytes bigint, last_altered timestamp"
 _CONTENT = "row_count bigint, fingerprint bigint"
 
-# Gives one row of figures about a table, or ``None`` if it has none.
-type Measure = Callable[[SparkSession, SourceTable], DataFrame | None]
-
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -57,6 +54,10 @@ class SourceTable:
         return self.open()
 
 
+# Gives one row of figures about a table, or ``None`` if it has none.
+Measure = Callable[[SparkSession, SourceTable], DataFrame | None]
+
+
 class TableSource(Source):
     """A database with one DataFrame per object, keyed by schema and name."""
 

@@ -30,18 +30,19 @@ class Database:
     Attributes:
         listing: One row per name, with the snapshot behind it; see ``LISTING``. A null ``store_root`` stands
             for ``root``, so that a folder which holds both snapshots and names can be moved.
+        entries: The part of the listing that it takes to open each snapshot, with ``store_root`` filled in.
     """
 
     def __init__(self, listing: DataFrame, root: str):
         self.listing = listing
         self._spark = listing.sparkSession
-        self._entries = listing.select(
+        self.entries = listing.select(
             *NAME, "version", F.coalesce("store_root", F.lit(root)).alias("store_root"), "location", "row_schema"
         )
 
     def table(self, table_schema: str, table_name: str) -> DataFrame:
         """One object's rows. Names match exactly."""
-        entry = self._entries.where(
+        entry = self.entries.where(
             (F.col("table_schema") == table_schema) & (F.col("table_name") == table_name)
         ).first()
         if entry is None:
@@ -85,26 +86,11 @@ class Database:
             profile(rows.unionByName(names.select(*LEVELS), allowMissingColumns=True)) for names, rows in self._scans()
         )
         profiles = small_frame(self._spark, [], _PROFILES) if profiles is None else profiles
-        return self._entries.join(profiles, "location").selectExpr(*NAME, "version", "inline(columns)")
-
-    def create_views(self, prefix: str = "") -> None:
-        """Offer every object to this session's SQL as the temporary view ```<prefix><schema>.<name>```.
-
-        Names that differ only in case need ``spark.sql.caseSensitive``; without it they are refused rather
-        than mixed up.
-        """
-        views = self._entries.withColumn("view", F.concat(F.lit(prefix), F.concat_ws(".", *NAME)))
-        exact = self._spark.conf.get("spark.sql.caseSensitive").lower() == "true"
-        clash = views.groupBy(F.col("view") if exact else F.lower("view")).count().where("count > 1").first()
-        if clash is not None:
-            raise ValueError(f"several objects would be the view {clash[0]}")
-        for entry in views.toLocalIterator():
-            rows = SnapshotFolder(self._spark, entry.store_root).read(Snapshot(entry.location, entry.row_schema))
-            rows.createOrReplaceTempView(quoted(entry.view))
+        return self.entries.join(profiles, "location").selectExpr(*NAME, "version", "inline(columns)")
 
     def _scans(self) -> Iterator[tuple[DataFrame, DataFrame]]:
         """Each scan with the names of its snapshots. These come from one page, which bounds their broadcast."""
-        for page in pages(self._entries):
+        for page in pages(self.entries):
             stores = defaultdict(dict)
             for entry in page:
                 name = (*levels_of(entry.location), entry.table_schema, entry.table_name, entry.version)

@@ -8,15 +8,15 @@ from pyspark.sql import SparkSession
 from snapledger.session import shared_folder
 
 # Deletes one folder with its content, and accepts a folder that is already gone.
-type Remover = Callable[[str], None]
+Remover = Callable[[str], None]
 
 
 class Files:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._configuration = spark._jsc.hadoopConfiguration()
         self._system = self._path(root).getFileSystem(self._configuration)
         self.root: str = self._system.makeQualified(self._path(root)).toString()
@@ -57,32 +57,34 @@ class Files:
     def copy(self, source: str, destination: str) -> None:
         """Copy a small file or folder to a path that does not exist yet."""
         origin, copy = self._path(source), self._path(destination)
-        self._hadoop.FileUtil.copy(self._system, origin, self._system, copy, False, False, self._configuration)
+        delete_source = overwrite = False
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._system, origin, self._system, copy, delete_source, overwrite, self._configuration
+        )
 
     def rename(self, source: str, destination: str) -> None:
         if not self._system.rename(self._path(source), self._path(destination)):
             raise OSError(f"cannot rename {source} to {destination}")
 
 
-class Workspace:
+class Workspace(Files):
     """A new, uniquely named folder under ``spark.checkpoint.dir`` for the stores and streams of one job.
 
-    :meth:`remove` is the only code in the library that deletes anything, and it reaches no further than the
-    folder that this object created.
+    :meth:`remove` is the only code in the library that deletes a file, and it reaches no further than the folder
+    that this object created.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{shared_folder(spark)}/{purpose}-{uuid4().hex}")
         self.spark = spark
-        self.files = Files(spark, f"{shared_folder(spark)}/{purpose}-{uuid4().hex}")
-        self.files.make_folder(self.files.root)
+        self.make_folder(self.root)
 
     def path(self, name: str) -> str:
-        return f"{self.files.root}/{name}"
+        return f"{self.root}/{name}"
 
     def remove(self, path: str) -> None:
         """A :data:`Remover` for what was made inside this workspace."""
         if not path.startswith(self.path("")) or ".." in path.split("/"):
             raise PermissionError(f"{path} was not made in this workspace")
-        self.files._system.delete(self.files._path(path), True)
-        if self.files.exists(path):
+        if not self._system.delete(self._path(path), True) and self.exists(path):
             raise OSError(f"cannot remove {path}")

@@ -7,6 +7,7 @@ the same shape.
 """
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,16 +18,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from snapledger.errors import SnapshotMissing
 from snapledger.functions.hashing import fingerprint, hash_sums, row_hash
 from snapledger.functions.names import folder_name, snapshot_name
 from snapledger.functions.sql import named, struct_of
-from snapledger.session import small_frame, union_in_stages
+from snapledger.session import pages, small_frame, union_in_stages
 from snapledger.storage.files import Files
 
 LEVELS = ("stored_in", "stored_as", "stored_by")
 LEVEL_COLUMNS = ", ".join(f"{level} string" for level in LEVELS)
 LOOKUPS_AT_ONCE = 8
 
+_WELL_FORMED = re.compile(r"stored_in=[\w.~-]+(/stored_as=[\w.~-]+(/stored_by=\d+)?)?")
 _MEASURES = "location string, row_schema string, fingerprint bigint, row_count bigint, bytes bigint"
 _LOCATION = "concat('stored_in=', stored_in, '/stored_as=', stored_as, '/stored_by=', stored_by)"
 
@@ -86,8 +89,26 @@ class SnapshotFolder:
         self.files = Files(spark, f"{store_root}/snapshots")
 
     def path(self, location: str) -> str:
+        """The folder of a location or of a level above it. Not even a forged log can point outside the store."""
+        if not _WELL_FORMED.fullmatch(location):
+            raise ValueError(f"{location!r} is not the location of a snapshot")
         return f"{self.files.root}/{location}"
 
+    def inventory(self) -> DataFrame:
+        """Every ``location`` that holds files, recorded or not, with their ``bytes``. No file is opened."""
+        if not self.files.exists(self.files.root):
+            return small_frame(self.spark, [], "location string, bytes bigint")
+        files = self.spark.read.load(self.files.root, "binaryFile", recursiveFileLookup=True)
+        folder = "substring_index(substring_index(path, '/', -4), '/', 3)"
+        return files.groupBy(*named(location=folder)).agg(*named(bytes="sum(length)"))
+
+    def require(self, snapshots: DataFrame) -> None:
+        """Raise unless every ``location`` in ``snapshots`` exists."""
+        for page in pages(snapshots.select("location")):
+            locations = {snapshot.location for snapshot in page}
+            if missing := locations - self.present(locations):
+                raise SnapshotMissing(f"{self.path(min(missing))} is missing")
+
     def present(self, locations: Iterable[str]) -> set[str]:
         """Those of ``locations``, or of folders above them, that exist. Several are looked up at a time."""
         asked = list(set(locations))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.errors import ConcurrentWrite
 from snapledger.operators.skew import greatest_per
-from snapledger.session import small_frame
+from snapledger.session import is_small, small_frame
 from snapledger.storage.files import Files, Remover
 
 MOST_UNMERGED_BATCHES = 8
@@ -105,8 +105,8 @@ class BatchTable:
 class KeyedTable:
     """A table of one row per key that a stream keeps up to date.
 
-    An upsert writes only the rows it was given, and readers take each key's newest. Every few batches they are
-    merged into a full copy, which bounds what a reader has to open.
+    While the table is small, every upsert is merged into a new full copy. Once it is large, an upsert writes only
+    the rows it was given and readers take each key's newest; a merge every few batches bounds what they open.
 
     Args:
         deleted: SQL condition on an upserted row that makes it a deletion of its key.
@@ -128,7 +128,9 @@ class KeyedTable:
         self._remove = remove
 
     def read(self) -> DataFrame:
-        return self._merged(self._table.read(self._current())).drop("upserted_in")
+        current = self._current()
+        stored = self._table.read(current)
+        return (self._merged(stored) if len(current) > 1 else stored).drop("upserted_in")
 
     def has_reached(self, number: int) -> bool:
         return self._table.has_reached(number)
@@ -140,11 +142,14 @@ class KeyedTable:
             rows.write.format("noop").mode("append").save()
             return
         changes, current = rows.selectExpr("*", f"{number:d}L AS upserted_in"), self._current()
-        if len(current) < MOST_UNMERGED_BATCHES:
+        stored = self._table.read(current)
+        if not current:
+            self._table.append(changes.where(f"NOT ({self._deleted})"), number, "full")
+        elif len(current) < MOST_UNMERGED_BATCHES and not is_small(stored):
             self._table.append(changes, number, "changes")
-            return
-        self._table.append(self._merged(self._table.read(current).unionByName(changes)), number, "full")
-        self._clear_before(current[0])
+        else:
+            self._table.append(self._merged(stored.unionByName(changes)), number, "full")
+            self._clear_before(current[0])
 
     def _current(self) -> list[Batch]:
         batches = self._table.batches()

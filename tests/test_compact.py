@@ -1,9 +1,11 @@
 """What a compaction drops, what it spares, and who does the deleting."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapledger import Settings, Store, compact_store, due_for_removal, publish_run, sync_database
 from snapledger.errors import RunNotFound
+from snapledger.storage.store import DROPS
 from tests.builders import contents, january, local_path, packed, statuses, stored
 from tests.compare import rows
 
@@ -71,6 +73,15 @@ def test_a_sync_compacts_by_its_settings(spark, three_runs):
     assert stored(three_runs) == [*NEWEST_RUN, "T_2024_01_05/D_000002"]
 
 
+def test_a_forged_log_cannot_reach_outside_the_store(spark, three_runs):
+    state, handed_over = three_runs.state(), []
+    forged = state.newest_manifest.withColumns({"action": F.lit("DROP"), "location": F.lit("../../elsewhere/x")})
+    state.append(forged, state.next_run_id(january(9)), DROPS)
+    with pytest.raises(ValueError, match="not the location"):
+        compact_store(Store(spark, three_runs.root, remove=handed_over.append), keep=3)
+    assert handed_over == []
+
+
 def test_at_least_one_run_is_kept(three_runs):
     with pytest.raises(ValueError, match="at least one run"):
         compact_store(three_runs, keep=0)

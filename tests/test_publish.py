@@ -5,8 +5,17 @@ import shutil
 import pytest
 from pyspark.errors import AnalysisException
 
-from snapledger import Store, Target, compact_store, publish_run, replicate_store, run_method, sync_database
-from snapledger.errors import ConcurrentWrite, ObjectNotFound, RunNotFound, UnknownMethod
+from snapledger import (
+    Store,
+    Target,
+    compact_store,
+    create_views,
+    publish_run,
+    replicate_store,
+    run_method,
+    sync_database,
+)
+from snapledger.errors import ConcurrentWrite, ObjectNotFound, RunNotFound, SnapshotMissing, UnknownMethod
 from snapledger.operators.publishing import published_run_health
 from tests.builders import contents, file_states, january, local_path, packed, statuses, stored
 from tests.compare import rows
@@ -79,15 +88,27 @@ def test_a_folder_with_snapshots_and_names_can_be_copied_elsewhere(spark, worksp
     assert moved.object_log().count() == 10
 
 
-def test_published_names_can_be_queried_with_sql(spark, store, configure):
-    sync_database(packed(spark, {"S.rates": [1], "S.RATES": [2]}), store)
-    with pytest.raises(ValueError, match="several objects"):
-        store.as_of().create_views()
-    configure({"spark.sql.caseSensitive": "true"})
-    store.as_of().create_views(prefix="shared.")
-    assert rows(
-        spark.sql("SELECT value FROM `shared.S.rates` UNION ALL SELECT -value FROM `shared.S.RATES`")
-    ) == [(-2,), (1,)]
+def test_catalog_views_follow_the_published_run(spark, store, target):
+    sync_database(packed(spark, {"S.RATES": [1]}), store)
+    database = {"S.RATES": [2], "S.rates": [3], "S.P/L": [4], "S.P_L": [5], "Field Notes.Zähler": []}
+    sync_database(packed(spark, database), store)
+    publish_run(store, target)
+    mapping = create_views(target.published(), "shared_")
+    views = dict(rows(mapping, "table_schema || '.' || table_name", "view_schema || '.' || view_name"))
+    assert (views["S.RATES"], views["S.P_L"]) == ("shared_s.rates", "shared_s.p_l")
+    assert {name: [value for (value,) in rows(spark.table(view))] for name, view in views.items()} == database
+
+    publish_run(store, target, selector=-1)
+    create_views(target.published(), "shared_")
+    assert rows(spark.sql("SHOW VIEWS IN shared_s"), "viewName") == [("rates",)]
+    assert rows(spark.sql("SELECT * FROM shared_s.rates")) == [(1,)]
+
+
+def test_a_run_with_a_missing_snapshot_is_not_published(three_runs, target):
+    three_runs.remove(three_runs.snapshots.path("stored_in=T_2024_01_04"))
+    with pytest.raises(SnapshotMissing, match="D_000001"):
+        publish_run(three_runs, target)
+    assert contents(target.published()) == {}
 
 
 def test_a_replica_gets_only_what_it_lacks_and_follows_deletions(spark, workspace, three_runs):

@@ -26,7 +26,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_a_workspace_deletes_nothing_outside_itself(workspace, tmp_path):
-    for outside in (str(tmp_path), workspace.path("../other"), workspace.files.root + "-sibling"):
+    for outside in (str(tmp_path), workspace.path("../other"), workspace.root + "-sibling"):
         with pytest.raises(PermissionError):
             workspace.remove(outside)
     assert tmp_path.exists()
@@ -46,7 +46,9 @@ def test_a_batch_is_invisible_until_it_is_committed(spark, workspace):
     assert table.abandoned() == [table.folder(overtaken)]
 
 
-def test_upserts_survive_replays_and_merges(spark, workspace, monkeypatch):
+@pytest.mark.parametrize(("small_bytes", "batches_left"), [(0, 3), (1 << 20, 2)], ids=["large table", "small table"])
+def test_upserts_survive_replays_and_merges(spark, workspace, monkeypatch, small_bytes, batches_left):
+    monkeypatch.setattr("snapledger.session.SMALL_BYTES", small_bytes)
     monkeypatch.setattr("snapledger.storage.tables.MOST_UNMERGED_BATCHES", 2)
     ddl = "key int, value int"
     table = KeyedTable(spark, workspace.path("table"), ddl, ["key"], deleted="value IS NULL", remove=workspace.remove)
@@ -56,4 +58,4 @@ def test_upserts_survive_replays_and_merges(spark, workspace, monkeypatch):
         table.upsert(small_frame(spark, [(key, -1)], ddl), number)
         expected[key] = value
         assert rows(table.read()) == sorted(entry for entry in expected.items() if entry[1] is not None)
-    assert len(list(local_path(workspace.path("table/data")).iterdir())) == 3
+    assert len(list(local_path(workspace.path("table/data")).iterdir())) == batches_left

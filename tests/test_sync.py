@@ -3,8 +3,18 @@
 from datetime import datetime
 
 import pytest
-
-from snapledger import PackedSource, Settings, Store, record_copies, snapshot_copy, sync_database, verify_store
+from pyspark import TaskContext
+
+from snapledger import (
+    PackedSource,
+    Settings,
+    Store,
+    record_copies,
+    snapshot_copy,
+    sync_database,
+    unrecorded_copies,
+    verify_store,
+)
 from snapledger.errors import ConcurrentWrite, SnapshotRecorded
 from snapledger.functions.times import epoch_millis
 from snapledger.operators import audit, calls
@@ -119,6 +129,21 @@ def test_a_failed_sync_is_logged_and_its_leftovers_are_never_read(spark, store,
     assert manifest(reopened, run_id) == ["CREATE A1"]
     assert contents(reopened.as_of()) == {"S.A": [1, 2]}
     assert stored(reopened) == ["S_2024_01_01/A_000001"] * (1 if may_delete else 2)
+    assert unrecorded_copies(reopened).count() == (0 if may_delete else 1)
+
+
+def test_tasks_that_die_halfway_through_writing_double_no_rows(spark, store):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    content = spark.range(30_000, numPartitions=2).selectExpr(
+        "'S' AS table_schema", "string(id % 2) AS table_name", "id"
+    )
+    flaky = content.mapInArrow(die_at_first_attempt, content.schema)
+    sync_database(PackedSource(packed(spark, {"S.0": [], "S.1": []}).listing, flaky, clustered=True), store)
+    assert rows(store.log.read(), "target_row_count", "source_fingerprint = target_fingerprint") == [(15_000, True)] * 2
 
 
 def test_of_two_overlapping_syncs_only_the_first_to_finish_is_recorded(spark, store):
