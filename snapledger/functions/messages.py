@@ -3,13 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from snapledger.functions.sql import named
+
 LINE_BREAK = "\r"
 
 # The wording of the lines that calls write and reports read.
 RUN_MARKER = "USING RUN_ID: "
 ERROR_CODE_MARKER = "err.code: "
 ERROR_TEXT_MARKER = "err.message: "
-COPY_LINE = r"(?s)\A([0-9]{2}:[0-9]{2}:[0-9]{2}) +COPY (.*?) TO (.*)\z"
+COPY_MARKER = " COPY "
+COPY_SEPARATOR = " TO "
 
 # What varies between errors of one cause, and its stand-in; applied in this order.
 _VARIABLE_PARTS = {
@@ -34,6 +37,20 @@ def text_after(marker: str) -> Column:
     return F.when(F.col("message").contains(marker), rest)
 
 
+def is_copy_line(line: str) -> Column:
+    """Whether the column ``line`` reads ``HH:MM:SS COPY <source> TO <target>``."""
+    return F.col(line).rlike(rf"\A[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} *{COPY_MARKER}") & F.expr(f"{_cut(line)} > 0")
+
+
+def copy_fields(line: str) -> list[Column]:
+    """The ``clock``, ``source_name`` and ``target_name`` of a copy line. The first separator ends the source."""
+    return named(
+        clock=f"left({line}, 8)",
+        source_name=f"left({_names(line)}, {_cut(line)} - 1)",
+        target_name=f"substr({_names(line)}, {_cut(line)} + {len(COPY_SEPARATOR)})",
+    )
+
+
 def published_run_id() -> Column:
     """The first run id that ``message`` says a refresh used, or null."""
     digits = F.regexp_extract("message", rf"{RUN_MARKER}([0-9]{{1,18}})(?![0-9])", 1)
@@ -45,3 +62,11 @@ def error_template(text: Column) -> Column:
     for pattern, stand_in in _VARIABLE_PARTS.values():
         text = F.regexp_replace(text, pattern, stand_in)
     return F.lower(F.trim(text))
+
+
+def _names(line: str) -> str:
+    return f"substr({line}, instr({line}, '{COPY_MARKER}') + {len(COPY_MARKER)})"
+
+
+def _cut(line: str) -> str:
+    return f"instr({_names(line)}, '{COPY_SEPARATOR}')"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.messages import COPY_LINE, ERROR_CODE_MARKER, ERROR_TEXT_MARKER, lines, text_after
+from snapledger.functions import messages
 from snapledger.functions.names import snapshot_name
 from snapledger.functions.sql import named
 from snapledger.functions.times import elapsed_millis, elapsed_seconds
@@ -25,7 +25,7 @@ def search_run_log(calls: DataFrame, text: str) -> DataFrame:
     needle = F.lower(F.lit(text))
     return (
         calls.where(F.lower("message").contains(needle))
-        .withColumn("hits", F.filter(lines(), lambda line: F.lower(line).contains(needle)))
+        .withColumn("hits", F.filter(messages.lines(), lambda line: F.lower(line).contains(needle)))
         .selectExpr(
             "log_id",
             "db_name",
@@ -83,18 +83,16 @@ def sync_outages(calls: DataFrame) -> DataFrame:
 
 def copy_events(calls: DataFrame, log: DataFrame) -> DataFrame:
     """One row per COPY line in the messages, and whether the object log ever ``recorded`` that copy."""
-    context = ("log_id", "line_no", *DATABASE, "session_id", "status")
-    fields = ("clock", "source_name", "target_name")
     events = (
-        calls.where(F.col("message").contains(" COPY "))
-        .select("*", F.posexplode(lines()).alias("line_no", "line"))
-        .where(F.col("line").rlike(COPY_LINE))
-        .select(*context, *(F.regexp_extract("line", COPY_LINE, at).alias(name) for at, name in enumerate(fields, 1)))
+        calls.where(F.col("message").contains(messages.COPY_MARKER))
+        .select("*", F.posexplode(messages.lines()).alias("line_no", "line"))
+        .where(messages.is_copy_line("line"))
+        .select("log_id", "line_no", *DATABASE, "session_id", "status", *messages.copy_fields("line"))
     )
     stored_as = F.concat("curr_schema_name", F.lit("."), snapshot_name()).alias("target_name")
     copies = log.where(CREATED).select(*DATABASE, stored_as, *named(logged="true")).distinct()
     return join_lookup(events, copies, [*DATABASE, "target_name"]).selectExpr(
-        *context, *fields, "logged IS NOT NULL AS recorded"
+        *events.columns, "logged IS NOT NULL AS recorded"
     )
 
 
@@ -102,8 +100,8 @@ def failures(calls: DataFrame) -> DataFrame:
     """The FAILURE rows with the ``err_code`` and ``err_text`` of their first error."""
     return calls.where("status = 'FAILURE'").withColumns(
         {
-            "err_code": F.coalesce(text_after(ERROR_CODE_MARKER), F.lit("none")),
-            "err_text": text_after(ERROR_TEXT_MARKER),
+            "err_code": F.coalesce(messages.text_after(messages.ERROR_CODE_MARKER), F.lit("none")),
+            "err_text": messages.text_after(messages.ERROR_TEXT_MARKER),
         }
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.names import namespace
 from snapledger.functions.times import instant
 from snapledger.operators.feeds import as_requests, catalog_change_feed
-from snapledger.operators.history import latest_rows, latest_snapshots
+from snapledger.operators.history import latest_rows
 from snapledger.operators.skew import join_summary
 from snapledger.schemas import DATABASE, NAME, OBJECT, SNAPSHOT, SYSTEM_SCHEMA
 
@@ -57,10 +57,10 @@ def changed_objects(tasks: DataFrame) -> DataFrame:
     return tasks.selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
 
 
-def scanned_tasks(scans: DataFrame, log: DataFrame, started: datetime) -> DataFrame:
+def scanned_tasks(scans: DataFrame, latest: DataFrame, started: datetime) -> DataFrame:
     """The tasks of a sync that began at ``started``, rebuilt from the source measurements it left behind."""
     sources = measurements(scans, "source").withColumnRenamed("last_commit_ts", "last_altered")
-    return next_versions(as_requests(sources, started), latest_snapshots(log))
+    return next_versions(as_requests(sources, started), latest)
 
 
 def measurements(scans: DataFrame, side: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.sql import named, struct_of
 from snapledger.operators.components import with_components
-from snapledger.operators.skew import greatest_per, join_lookup
+from snapledger.operators.skew import greatest_per, join_summary
 from snapledger.session import freeze
 
 BLOCK_SIZE = 256
@@ -34,10 +34,10 @@ def similar_groups(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -
     """
     numbered = freeze(sets.withColumn("set_id", F.monotonically_increasing_id()))
     filed = freeze(_file(numbered, scope, threshold))
-    crowded = filed.groupBy("bucket").agg(*named(blocks=f"count(*) div {BLOCK_SIZE} + 1")).where("blocks > 1")
-    blocked = join_lookup(filed, crowded, ["bucket"]).selectExpr(
-        "*", "pmod(xxhash64(bucket, set_id), coalesce(blocks, 1)) AS block"
-    )
+    sizes = filed.groupBy("bucket").agg(*named(blocks=f"count(*) div {BLOCK_SIZE} + 1"))
+    crowded = freeze(sizes.where("blocks > 1"))
+    block = "pmod(xxhash64(bucket, set_id), coalesce(blocks, 1)) AS block"
+    blocked = join_summary(filed, crowded, ["bucket"]).selectExpr("*", block)
 
     def links(these: DataFrame, those: DataFrame) -> DataFrame:
         return _confirmed(_candidates(these, those, threshold), numbered, scope, threshold)
@@ -50,7 +50,7 @@ def similar_groups(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -
     grouped = freeze(grouped.withColumnRenamed("component", "node"))
     crowd = freeze(blocked.where("blocks > 1").join(grouped.select("set_id", "node"), "set_id"))
     largest = greatest_per(crowd.groupBy("bucket", "node").count(), ["bucket"], ["count", "node"])
-    outsiders = join_lookup(crowd, largest, ["bucket", "node"], "left_anti")
+    outsiders = join_summary(crowd, largest, ["bucket", "node"], "left_anti")
     visiting = outsiders.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
     return with_components(grouped, "node", links(visiting, crowd)).drop("set_id", "node")
 

@@ -114,7 +114,8 @@ WHERE ts > coalesce(mark, {NO_HISTORY}) AND NOT EXISTS (
 def changed_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scanned objects that need a copy, why, and whether the stopped sync had already made it."""
     scans = read_table(spark, data_dir, "scan_results")
-    tasks = changes.scanned_tasks(scans, read_table(spark, data_dir, "object_log"), SYNC_STARTED)
+    latest = history.latest_snapshots(read_table(spark, data_dir, "object_log"))
+    tasks = changes.scanned_tasks(scans, latest, SYNC_STARTED)
     finished = changes.measurements(scans, "target").selectExpr(*schemas.OBJECT, "true AS finished")
     return (
         changes.changed_objects(tasks)
@@ -140,9 +141,11 @@ def record_sync_run(
 ) -> DataFrame:
     """Turn the finished copies of a sync into full manifests, and append them to a working copy of the log."""
     log, scans = read_table(spark, data_dir, "object_log"), read_table(spark, data_dir, "scan_results")
-    created = changes.created_records(changes.scanned_tasks(scans, log, started), changes.measurements(scans, "target"))
+    latest = freeze(history.latest_rows(log, *log.columns).select(*log.columns))
+    tasks = changes.scanned_tasks(scans, latest, started)
+    created = changes.created_records(tasks, changes.measurements(scans, "target"))
     run_id = epoch_millis(now)
-    manifests = changes.carry_forward(changes.logs_with_copies(log, created), created, run_id, now)
+    manifests = changes.carry_forward(changes.logs_with_copies(latest, created), created, run_id, now)
     appended = append_to_copy(log, manifests, run_id)
     leading = (*schemas.OBJECT, "run_id", "action")
     return appended.select(*leading, *appended.drop(*leading, "request_id", "create_ts", "fingerprint_check").columns)

@@ -15,13 +15,12 @@ from tests.builders import january, local_path, packed
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A quick-starting session that tries each task twice.
+    """A session that tries each task twice.
 
     Its time zone is far from UTC and has summer time, so that no result can lean on the zone.
     """
     options = {
         "spark.master": "local[*, 2]",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Pacific/Auckland",

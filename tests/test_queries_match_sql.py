@@ -3,6 +3,7 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -63,14 +64,27 @@ def _check(spark, name: str, data_dir: str) -> None:
     assert_matches_sql(query(spark, data_dir).drop(*UNSTATED.get(name, [])), sql, data_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name not in OVER_PLAIN_TABLES])
-def test_on_awkward_tables(spark, awkward_dir, name):
-    _check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize("name", [*REPORTS, "sync_database_first_load", "sync_daily_by_fingerprint"])
-def test_on_sample_tables(spark, sample_dir, name):
-    _check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, sample_dir) -> dict[tuple[str, str], Future]:
+    """The outcome of every selected comparison. Jobs this small leave cores idle, so several run at once."""
+    folders = {"awkward": awkward_dir, "sample": sample_dir}
+    selected = [item.callspec.params for item in request.session.items if item.function is test_result_matches]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["tables"], case["name"]): pool.submit(_check, spark, case["name"], folders[case["tables"]])
+            for case in selected
+        }
+
+
+@pytest.mark.parametrize(
+    ("tables", "name"),
+    [
+        *(("awkward", name) for name in STATED if name not in OVER_PLAIN_TABLES),
+        *(("sample", name) for name in [*REPORTS, "sync_database_first_load", "sync_daily_by_fingerprint"]),
+    ],
+)
+def test_result_matches(comparisons, tables, name):
+    comparisons[tables, name].result()
 
 
 @pytest.mark.parametrize("name", WITH_ORDERED_GROUPS)
