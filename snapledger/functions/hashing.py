@@ -32,15 +32,24 @@ def row_hash(schema: StructType, within: str | None = None) -> Column:
     return F.expr(_hash(_field_terms(f"{quoted(within)}." if within else "", schema, 0)))
 
 
-def hash_sums() -> list[Column]:
-    """Aggregates over a ``row_hash`` column: ``row_count`` and the sums that :func:`fingerprint` needs."""
-    return named(row_count="count(*)", **{name: f"sum({piece})" for name, piece in _PIECES.items()})
+def no_hash() -> Column:
+    """Stands in for :func:`row_hash` where rows are only counted, so that no column has to be read."""
+    return F.expr("CAST(NULL AS bigint)")
 
 
-def fingerprint(schema_text: str) -> Column:
+def hash_sums(counted: str = "true") -> list[Column]:
+    """Aggregates over a ``row_hash`` column: ``row_count`` and the sums that :func:`fingerprint` needs.
+
+    Args:
+        counted: SQL condition that sets real rows apart from placeholders, whose hash is null.
+    """
+    return named(row_count=f"count_if({counted})", **{name: f"sum({piece})" for name, piece in _PIECES.items()})
+
+
+def fingerprint(schema_text: Column) -> Column:
     """Fold a :func:`row_schema` and the :func:`hash_sums` into one value. Null sums mean an empty table."""
     content = _hash([f"coalesce({name}, 0L)" for name in ("row_count", *_PIECES)])
-    return F.xxhash64(F.lit(schema_text), F.expr(content))
+    return F.xxhash64(schema_text, F.expr(content))
 
 
 def request_id(*columns: str) -> Column:

@@ -11,8 +11,8 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``: one of the nodes that ``node`` is connected to by ``edges`` (``a``, ``b``), or itself.
 
     Two rows get the same component exactly if a path of any length joins their nodes. In each pass every node
-    merges into its neighbour with the least hash, which shrinks the graph by a constant factor whatever its
-    shape, so chains need a logarithmic number of passes and hubs only one.
+    chooses the neighbour with the least hash and merges into what that one chose. This shrinks the graph by a
+    constant factor whatever its shape, so chains need a logarithmic number of passes and hubs only one.
     """
     edges = freeze(_simple(edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")))
     passes = []
@@ -37,7 +37,8 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     nearest = edges.groupBy("a").agg(*named(b=f"min_by(b, xxhash64({seed}, b))"))
-    return nearest.selectExpr("a", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader")
+    chosen = nearest.selectExpr("a", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS leader")
+    return _follow(chosen, "leader", chosen)
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Reducing tables to fingerprints. Rows are hashed where they are read, and only sums are shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapledger.functions.hashing import fingerprint, hash_sums, row_hash, row_schema
+from snapledger.functions.hashing import fingerprint, hash_sums, no_hash, row_hash, row_schema
+from snapledger.functions.sql import named
+from snapledger.session import small_frame, union_all
 
 
 def payload_of(rows: DataFrame, keys: Sequence[str]) -> StructType:
@@ -17,7 +19,31 @@ def payload_of(rows: DataFrame, keys: Sequence[str]) -> StructType:
 def table_fingerprint(rows: DataFrame) -> DataFrame:
     """One row: the table's ``row_count`` and its ``fingerprint``, which is never null."""
     sums = rows.select(row_hash(rows.schema).alias("row_hash")).agg(*hash_sums())
-    return sums.select("row_count", fingerprint(row_schema(rows.schema)).alias("fingerprint"))
+    return sums.select("row_count", fingerprint(F.lit(row_schema(rows.schema))).alias("fingerprint"))
+
+
+def fingerprint_tables(tables: Mapping[int, DataFrame], checked: Container[int]) -> DataFrame:
+    """``row_count`` and ``fingerprint`` by ``number`` for one or more tables; those not ``checked`` are only counted.
+
+    Tables of any shape become alike once each row is a hash, so a single stage scans them all.
+    """
+    hashed = [
+        rows.select(
+            *named(number=str(number), present="true"),
+            (row_hash(rows.schema) if number in checked else no_hash()).alias("row_hash"),
+        )
+        for number, rows in tables.items()
+    ]
+    placeholders = [(number, False, None) for number in tables]
+    hashed.append(small_frame(hashed[0].sparkSession, placeholders, "number int, present boolean, row_hash bigint"))
+    shapes = [(number, row_schema(rows.schema), number in checked) for number, rows in tables.items()]
+    return (
+        union_all(hashed)
+        .groupBy("number")
+        .agg(*hash_sums(counted="present"))
+        .join(small_frame(hashed[0].sparkSession, shapes, "number int, row_schema string, checked boolean"), "number")
+        .select("number", "row_count", F.when(F.col("checked"), fingerprint(F.col("row_schema"))).alias("fingerprint"))
+    )
 
 
 def group_fingerprints(
@@ -39,5 +65,5 @@ def group_fingerprints(
     return sums.select(
         *(keys if listing is None else listing.columns),
         F.expr("coalesce(row_count, 0) AS row_count"),
-        F.when(is_checked, fingerprint(row_schema(payload))).alias("fingerprint"),
+        F.when(is_checked, fingerprint(F.lit(row_schema(payload)))).alias("fingerprint"),
     )

@@ -1,6 +1,7 @@
 """SYNC: copy the objects that changed to new snapshots, then record a manifest of the whole database."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
@@ -16,7 +17,7 @@ from snapledger.operators.changes import (
     match_inventory,
     next_versions,
 )
-from snapledger.operators.feeds import pending_requests
+from snapledger.operators.feeds import as_requests, pending_requests
 from snapledger.plans.compact import drop_expired
 from snapledger.schemas import NAME, VIEW
 from snapledger.session import freeze, pages, union_in_stages
@@ -24,7 +25,7 @@ from snapledger.settings import DEFAULTS, Settings
 from snapledger.sources.base import Name, Source
 from snapledger.sources.tables import TableSource
 from snapledger.storage.call_log import Call
-from snapledger.storage.snapshots import Snapshot, namespace_of, version_of, with_location
+from snapledger.storage.snapshots import Snapshot, with_location
 from snapledger.storage.store import MANIFEST, LogState, Store
 from snapledger.storage.target import Target
 
@@ -54,14 +55,10 @@ def sync_database(
         The id of the new run, or ``None`` if nothing had to be copied.
     """
     with store.call("SYNC", now) as call:
-        source, state = source.reopened(), store.state()
+        job = _Job(source.reopened(), store, store.state(), call, settings)
         call.note("MODE: FULL SCAN" if feed is None else "MODE: CHANGE FEED")
-        if feed is None:
-            tasks = _changed(source, store, state, call, settings)
-        else:
-            tasks = _requested(source, store, state, feed, settings)
-        created = _copy(source, store, tasks, call, settings.parallelism)
-        run_id = None if created is None else _record(state, created, call.now)
+        created = job.copy(job.changed() if feed is None else job.requested(feed))
+        run_id = None if created is None else _record(job.state, created, call.now)
         call.note("NOTHING TO COPY" if run_id is None else f"RECORDED RUN_ID: {run_id}")
         if settings.keep_runs is not None:
             drop_expired(store, settings.keep_runs, call, spare)
@@ -69,17 +66,15 @@ def sync_database(
 
 
 def snapshot_copy(rows: DataFrame, store: Store, name: Name, version: int, now: datetime | None = None) -> DataFrame:
-    """Copy one table to a version of its own choosing, and return the CREATE row for :func:`record_copies`.
+    """Copy one table to a given version, and return the CREATE row for :func:`record_copies`.
 
     Until it is recorded, the copy is a leftover that another attempt replaces. A recorded version is refused.
     """
-    call, source = Call("COPY", now), TableSource(store.spark, {name: rows})
-    requests = full_scan_requests(store.labelled(source.inventory()), call.now)
-    tasks = next_versions(requests, store.state().newest_manifest)
+    job = _Job(TableSource(store.spark, {name: rows}), store, store.state(), Call("COPY", now), DEFAULTS)
+    tasks = job.unscanned(as_requests(store.labelled(job.source.inventory()), job.call.now))
     if version < tasks.first().next_table_version:
         raise SnapshotRecorded(f"{'.'.join(name)} already has version {version} or a later one")
-    chosen = _unscanned(tasks.withColumn("next_table_version", F.lit(version)))
-    return freeze(_copy(source, store, chosen, call, parallelism=1))
+    return freeze(job.copy(tasks.withColumn("next_table_version", F.lit(version))))
 
 
 def record_copies(store: Store, created: DataFrame, now: datetime | None = None) -> int:
@@ -95,61 +90,60 @@ def record_copies(store: Store, created: DataFrame, now: datetime | None = None)
         return _record(state, created, call.now)
 
 
-def _changed(source: Source, store: Store, state: LogState, call: Call, settings: Settings) -> DataFrame:
-    requests = full_scan_requests(store.labelled(source.fingerprints()), call.now)
-    return changed_objects(next_versions(requests, state.newest_manifest, settings.time_zone))
-
-
-def _requested(source: Source, store: Store, state: LogState, feed: DataFrame, settings: Settings) -> DataFrame:
-    """A feed is often a live view, so it is read exactly once."""
-    requests = pending_requests(freeze(store.labelled(feed)), state.rows, settings.high_water_mark)
-    known = match_inventory(requests, store.labelled(source.inventory()))
-    return _unscanned(next_versions(known, state.newest_manifest, settings.time_zone))
-
-
-def _unscanned(tasks: DataFrame) -> DataFrame:
-    return tasks.selectExpr("*", "CAST(NULL AS bigint) AS fingerprint", "'requested' AS reason")
-
-
-def _copy(source: Source, store: Store, tasks: DataFrame, call: Call, parallelism: int) -> DataFrame | None:
-    """Carry out ``tasks`` and return their CREATE rows, or ``None`` if there are no tasks.
-
-    The list is frozen first: recomputing it after the source has moved on would log other work than was done.
-    """
-    work = freeze(with_location(tasks, call.session_id))
-    names = work.selectExpr(
-        *NAME, "table_type", "location", "fingerprint IS NOT NULL AS checked", "next_schema_name", "snapshot_name"
-    )
-    return union_in_stages(_copy_page(source, store, work, page, call, parallelism) for page in pages(names))
-
-
-def _copy_page(
-    source: Source, store: Store, work: DataFrame, page: Sequence[Row], call: Call, parallelism: int
-) -> DataFrame:
-    tasks = {(task.table_schema, task.table_name): task for task in page}
-    store.discard(_leftovers(store, (task.location for task in page)))
-    for task in page:
-        call.detail(f"COPY {task.table_schema}.{task.table_name} TO {task.next_schema_name}.{task.snapshot_name}")
-    source.copy({name: task.location for name, task in tasks.items()}, store.snapshots, parallelism)
-
-    written = (Snapshot(task.location, source.row_schema(name), task.checked) for name, task in tasks.items())
-    copies = store.snapshots.measure(written).withColumn("last_commit_ts", instant(call.clock()))
-    if "row_count" not in work.columns:
+@dataclass(frozen=True)
+class _Job:
+    """One call's way from requests to measured copies."""
+
+    source: Source
+    store: Store
+    state: LogState
+    call: Call
+    settings: Settings
+
+    def changed(self) -> DataFrame:
+        """Tasks for the objects whose fingerprint is not that of their latest snapshot."""
+        requests = full_scan_requests(self.store.labelled(self.source.fingerprints()), self.call.now)
+        return changed_objects(next_versions(requests, self.state.newest_manifest, self.settings.time_zone))
+
+    def requested(self, feed: DataFrame) -> DataFrame:
+        """Tasks for the pending requests of a feed. It is often a live view, so it is read exactly once."""
+        requests = pending_requests(freeze(self.store.labelled(feed)), self.state.rows, self.settings.high_water_mark)
+        return self.unscanned(match_inventory(requests, self.store.labelled(self.source.inventory())))
+
+    def unscanned(self, requests: DataFrame) -> DataFrame:
+        """Tasks for requests that are served without a look at the content."""
+        tasks = next_versions(requests, self.state.newest_manifest, self.settings.time_zone)
+        return tasks.selectExpr("*", "CAST(NULL AS bigint) AS fingerprint", "'requested' AS reason")
+
+    def copy(self, tasks: DataFrame) -> DataFrame | None:
+        """Carry out ``tasks`` and return their CREATE rows, or ``None`` if there are no tasks.
+
+        The list is frozen first: recomputed after the source has moved on, it would log other work than was done.
+        """
+        work = freeze(with_location(tasks, self.call.session_id))
+        names = work.selectExpr(
+            *NAME, "table_type", "location", "fingerprint IS NOT NULL AS checked", "next_schema_name", "snapshot_name"
+        )
+        return union_in_stages(self._copy_page(work, page) for page in pages(names))
+
+    def _copy_page(self, work: DataFrame, page: Sequence[Row]) -> DataFrame:
+        tasks = {(task.table_schema, task.table_name): task for task in page}
+        locations = {name: task.location for name, task in tasks.items()}
+        self.store.clear_leftovers(locations.values(), self.state)
+        for name, task in tasks.items():
+            self.call.detail(f"COPY {'.'.join(name)} TO {task.next_schema_name}.{task.snapshot_name}")
+        self.source.copy(locations, self.store.snapshots, self.settings.parallelism)
+
+        written = (Snapshot(task.location, self.source.row_schema(name), task.checked) for name, task in tasks.items())
+        copies = self.store.snapshots.measure(written).withColumn("last_commit_ts", instant(self.call.clock()))
         tables = [name for name, task in tasks.items() if task.table_type != VIEW]
-        work = work.join(source.row_counts(tables), list(NAME), "left")
-    counted = work.withColumn("row_count", F.expr(f"if(table_type = '{VIEW}', NULL, row_count)"))
-    return created_records(counted, copies, on=["location"], also=["reason"])
-
-
-def _leftovers(store: Store, locations: Iterable[str]) -> list[str]:
-    """What earlier attempts left under the names about to be written. These versions are not in the log."""
-    wanted = set(map(version_of, locations))
-    found = (
-        f"{namespace}/{name}"
-        for namespace in set(map(namespace_of, wanted))
-        for name in store.files.names(store.snapshots.path(namespace))
-    )
-    return [store.snapshots.path(folder) for folder in found if folder in wanted]
+        return created_records(self._counted(work, tables), copies, on=["location"], also=["reason"])
+
+    def _counted(self, work: DataFrame, tables: Sequence[Name]) -> DataFrame:
+        """The source's ``row_count``: from the scan if there was one, and as in any catalog null for a view."""
+        if "row_count" in work.columns:
+            return work.withColumn("row_count", F.expr(f"if(table_type = '{VIEW}', NULL, row_count)"))
+        return work.join(self.source.row_counts(tables), list(NAME), "left")
 
 
 def _record(state: LogState, created: DataFrame, now: datetime) -> int:

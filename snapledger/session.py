@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from itertools import batched
 from typing import TypeVar
 
@@ -85,8 +84,10 @@ def pages(names: DataFrame) -> Iterator[tuple[Row, ...]]:
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack one or more frames by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    """Stack one or more frames by column name, in halves, so that no growing plan is analysed over and over."""
+    first, *others = frames = list(frames)
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:])) if others else first
 
 
 def union_in_stages(summaries: Iterable[DataFrame], width: int = UNION_WIDTH) -> DataFrame | None:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from itertools import batched, chain
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from snapledger.errors import ObjectNotFound
 from snapledger.functions.hashing import row_schema
 from snapledger.functions.sql import named, quoted
-from snapledger.operators.fingerprints import table_fingerprint
-from snapledger.schemas import BASE_TABLE, NAME, SYSTEM_SCHEMA, VIEW
-from snapledger.session import UNION_WIDTH, concurrently, small_frame, union_in_stages
+from snapledger.operators.fingerprints import fingerprint_tables
+from snapledger.schemas import BASE_TABLE, SYSTEM_SCHEMA, VIEW
+from snapledger.session import UNION_WIDTH, concurrently, small_frame, union_all, union_in_stages
 from snapledger.sources.base import Name, Source
 from snapledger.storage.files import Files
 from snapledger.storage.snapshots import SnapshotFolder
@@ -54,8 +54,8 @@ class SourceTable:
         return self.open()
 
 
-# Gives one row of figures about a table, or ``None`` if it has none.
-Measure = Callable[[SparkSession, SourceTable], DataFrame | None]
+# Takes numbered tables and gives figures by ``number``, or ``None`` if it has none for any of them.
+Measure = Callable[[SparkSession, Mapping[int, SourceTable]], DataFrame | None]
 
 
 class TableSource(Source):
@@ -121,19 +121,19 @@ class TableSource(Source):
         return self._gather(self.tables, _SIZE, _file_sizes)
 
     def fingerprints(self) -> DataFrame:
-        return self._gather(self.tables, f"{_SIZE}, {_CONTENT}", _file_sizes, _fingerprint)
+        return self._gather(self.tables, f"{_SIZE}, {_CONTENT}", _file_sizes, _fingerprints)
 
     def fingerprint_tables(self) -> DataFrame:
         """``row_count`` and ``fingerprint`` of every object, many tables to a job."""
-        return self._gather(self.tables, _CONTENT, _fingerprint).drop("table_type")
+        return self._gather(self.tables, _CONTENT, _fingerprints).drop("table_type")
 
     def row_counts(self, names: Sequence[Name]) -> DataFrame:
-        return self._gather(names, "row_count bigint", _row_count).drop("table_type")
+        return self._gather(names, "row_count bigint", _row_counts).drop("table_type")
 
     def catalog_inventory(self, catalog: str) -> DataFrame:
         """Take stock: type, rows, size and last change of every object, under the name ``catalog``."""
         return (
-            self._gather(self.tables, f"row_count bigint, {_SIZE}", _row_count, _file_sizes)
+            self._gather(self.tables, f"row_count bigint, {_SIZE}", _row_counts, _file_sizes)
             .withColumn("table_catalog", F.lit(catalog))
             .select("table_name", "table_catalog", "table_schema", "table_type", "row_count", "bytes", "last_altered")
         )
@@ -150,41 +150,49 @@ class TableSource(Source):
     def _gather(self, names: Collection[Name], columns: str, *measures: Measure) -> DataFrame:
         """One row per object, with its ``table_type`` and the ``columns`` that ``measures`` find for it.
 
-        The measures of a few dozen tables run side by side in one job.
+        A few dozen tables are measured in each job.
         """
-        ddl = f"table_schema string, table_name string, table_type string, {columns}"
-        figures = StructType.fromDDL(columns).names
-
-        def findings(name: Name) -> list[DataFrame]:
-            labels = dict(zip(NAME, map(F.lit, name), strict=True))
-            found = (measure(self.spark, self.tables[name]) for measure in measures)
-            return [row.withColumns(labels) for row in found if row is not None]
+        described = f"table_schema string, table_name string, table_type string, {columns}"
+        fields = StructType.fromDDL(described).names
 
         def measured(group: Sequence[Name]) -> DataFrame:
-            blank = [(*name, self.tables[name].table_type, *(None for _ in figures)) for name in group]
-            rows = small_frame(self.spark, blank, ddl)
-            for finding in chain.from_iterable(concurrently(self.spark, findings, group)):
-                rows = rows.unionByName(finding, allowMissingColumns=True)
-            return rows.groupBy(*NAME).agg(*named(**{name: f"max({name})" for name in ("table_type", *figures)}))
+            tables = {number: self.tables[name] for number, name in enumerate(group)}
+            unknown = [None] * (len(fields) - 3)
+            blank = [(number, *name, tables[number].table_type, *unknown) for number, name in enumerate(group)]
+            rows = small_frame(self.spark, blank, f"number int, {described}")
+            for measure in measures:
+                if (figures := measure(self.spark, tables)) is not None:
+                    rows = rows.unionByName(figures, allowMissingColumns=True)
+            return rows.groupBy("number").agg(*named(**{field: f"max({field})" for field in fields})).drop("number")
 
         return union_in_stages(map(measured, batched(names, UNION_WIDTH)), width=2) if names else measured([])
 
 
-def _file_sizes(spark: SparkSession, table: SourceTable) -> DataFrame | None:
+def _file_sizes(spark: SparkSession, tables: Mapping[int, SourceTable]) -> DataFrame | None:
     """Only the files' status is read. Unlike a scan of rows, this also sees the file of an empty table."""
-    if table.path is None:
-        return None
-    files = spark.read.load(table.path, "binaryFile", recursiveFileLookup=True)
-    return files.selectExpr("sum(length) AS bytes", "max(modificationTime) AS last_altered")
+
+    def files(number: int) -> DataFrame:
+        found = spark.read.load(tables[number].path, "binaryFile", recursiveFileLookup=True)
+        return found.selectExpr(f"{number} AS number", "length", "modificationTime")
+
+    stored = concurrently(spark, files, [number for number, table in tables.items() if table.path is not None])
+    sizes = named(bytes="sum(length)", last_altered="max(modificationTime)")
+    return union_all(stored).groupBy("number").agg(*sizes) if stored else None
+
+
+def _fingerprints(spark: SparkSession, tables: Mapping[int, SourceTable]) -> DataFrame | None:
+    return _scan(spark, tables, checked={number for number, table in tables.items() if table.checked})
 
 
-def _row_count(spark: SparkSession, table: SourceTable) -> DataFrame | None:
-    """Counting a view would mean running it."""
-    return None if table.table_type == VIEW else table.rows.selectExpr("count(*) AS row_count")
+def _row_counts(spark: SparkSession, tables: Mapping[int, SourceTable]) -> DataFrame | None:
+    return _scan(spark, tables, checked=set())
 
 
-def _fingerprint(spark: SparkSession, table: SourceTable) -> DataFrame | None:
-    return table_fingerprint(table.rows) if table.checked else _row_count(spark, table)
+def _scan(spark: SparkSession, tables: Mapping[int, SourceTable], checked: set[int]) -> DataFrame | None:
+    """A view is run for its fingerprint, but never just to be counted."""
+    numbers = [number for number, table in tables.items() if number in checked or table.table_type != VIEW]
+    opened = concurrently(spark, lambda number: (number, tables[number].rows), numbers)
+    return fingerprint_tables(dict(opened), checked) if opened else None
 
 
 def _is_visible(entry: str) -> bool:

@@ -11,7 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched, compress
+from itertools import batched, chain, compress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from snapledger.errors import SnapshotMissing
-from snapledger.functions.hashing import fingerprint, hash_sums, row_hash
+from snapledger.functions.hashing import fingerprint, hash_sums, no_hash, row_hash
 from snapledger.functions.names import folder_name, snapshot_name
 from snapledger.functions.sql import named, struct_of
-from snapledger.session import pages, small_frame, union_in_stages
+from snapledger.session import UNION_WIDTH, concurrently, pages, small_frame, union_all, union_in_stages
 from snapledger.storage.files import Files
 
 LEVELS = ("stored_in", "stored_as", "stored_by")
@@ -148,16 +148,11 @@ class SnapshotFolder:
         A scan has the ``LEVELS`` columns, ``row`` (a struct of the stored values) and ``file_bytes``, which is
         the size of the file on each file's first row and 0 on the others.
         """
-        shapes: dict[tuple[str, bool], list[Snapshot]] = defaultdict(list)
-        for snapshot in snapshots:
-            shapes[snapshot.row_schema, snapshot.checked].append(snapshot)
-        for alike in shapes.values():
-            for together in batched(alike, 1 if _uses_level_names(alike[0].columns) else len(alike)):
-                yield together, self._scan(together)
+        return ((alike, self._scan(alike)) for alike in _by_shape(snapshots))
 
     def measure(self, snapshots: Iterable[Snapshot]) -> DataFrame:
         """Read snapshots afresh: per ``location`` its rows, bytes and, if checked, fingerprint."""
-        measured = union_in_stages(self._measure(alike, rows) for alike, rows in self.scans(snapshots))
+        measured = union_in_stages(map(self._measure, batched(_by_shape(snapshots), UNION_WIDTH)), width=2)
         return small_frame(self.spark, [], _MEASURES) if measured is None else measured
 
     def _scan(self, alike: Sequence[Snapshot]) -> DataFrame:
@@ -173,18 +168,30 @@ class SnapshotFolder:
             *levels, *named(row=struct_of(columns.names)), stored.metadataColumn("_metadata").alias("file")
         ).selectExpr(*LEVELS, "row", "if(file.row_index = 0, file.file_size, 0) AS file_bytes")
 
-    def _measure(self, alike: Sequence[Snapshot], rows: DataFrame) -> DataFrame:
-        shape, unknown = alike[0], F.expr("CAST(NULL AS bigint)")
-        hashed = rows.withColumn("row_hash", row_hash(shape.columns, "row") if shape.checked else unknown)
-        sums = per_location(hashed, *hash_sums(), *named(bytes="sum(file_bytes)"))
-        listed = small_frame(self.spark, [(snapshot.location,) for snapshot in alike], "location string")
+    def _measure(self, shapes: Sequence[Sequence[Snapshot]]) -> DataFrame:
+        def hashed(alike: Sequence[Snapshot]) -> DataFrame:
+            value = row_hash(alike[0].columns, "row") if alike[0].checked else no_hash()
+            return self._scan(alike).select(*LEVELS, "file_bytes", value.alias("row_hash"))
+
+        rows = union_all(concurrently(self.spark, hashed, shapes))
+        sums = per_location(rows, *hash_sums(), *named(bytes="sum(file_bytes)"))
+        listed = small_frame(self.spark, list(chain(*shapes)), "location string, row_schema string, checked boolean")
         return listed.join(sums, "location", "left").select(
             "location",
-            F.lit(shape.row_schema).alias("row_schema"),
-            (fingerprint(shape.row_schema) if shape.checked else unknown).alias("fingerprint"),
+            "row_schema",
+            F.when(F.col("checked"), fingerprint(F.col("row_schema"))).alias("fingerprint"),
             *named(row_count="coalesce(row_count, 0)", bytes="coalesce(bytes, 0)"),
         )
 
 
+def _by_shape(snapshots: Iterable[Snapshot]) -> Iterator[Sequence[Snapshot]]:
+    """Groups of snapshots that can be read in one scan."""
+    shapes: dict[tuple[str, bool], list[Snapshot]] = defaultdict(list)
+    for snapshot in snapshots:
+        shapes[snapshot.row_schema, snapshot.checked].append(snapshot)
+    for alike in shapes.values():
+        yield from batched(alike, 1 if _uses_level_names(alike[0].columns) else len(alike))
+
+
 def _uses_level_names(columns: StructType) -> bool:
     return any(name.lower() in LEVELS for name in columns.names)

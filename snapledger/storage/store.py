@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.errors import RunNotFound
+from snapledger.errors import ConcurrentWrite, RunNotFound
 from snapledger.functions.times import epoch_millis
 from snapledger.operators.publishing import views_of
 from snapledger.operators.runs import resolve_run
@@ -18,7 +18,7 @@ from snapledger.session import small_frame
 from snapledger.storage.call_log import Call, CallLog
 from snapledger.storage.database import Database
 from snapledger.storage.files import Files, Remover, Workspace
-from snapledger.storage.snapshots import SnapshotFolder
+from snapledger.storage.snapshots import SnapshotFolder, namespace_of, version_of
 from snapledger.storage.tables import Batch, BatchTable
 
 # A store's log also says why each snapshot was made, where it lies and what columns it has.
@@ -55,6 +55,11 @@ class LogState:
         """The time in epoch milliseconds, moved on if need be so that ids always rise."""
         return max([epoch_millis(now), *(batch.number + 1 for batch in self.batches[-1:])])
 
+    def require_current(self) -> None:
+        """Raise if another call has committed since this state was read."""
+        if self.table.batches() != self.batches:
+            raise ConcurrentWrite(f"{self.table.root} has moved on since this call began")
+
     def append(self, rows: DataFrame, run_id: int, kind: str) -> None:
         self.table.commit(self.table.stage(rows, run_id, kind), after=max(self.batches, default=None))
 
@@ -141,13 +146,23 @@ class Store:
         views = views_of(log_rows.selectExpr("*", "curr_table_version AS version"), "version", "location", "row_schema")
         return Database(views.withColumn("store_root", F.lit(self.root)), self.root)
 
-    def discard(self, folders: Iterable[str]) -> list[str]:
-        """Hand folders that nothing refers to any more to the owner's remover. Returns those it could not."""
+    def clear_leftovers(self, locations: Iterable[str], state: LogState) -> None:
+        """Hand the remover what earlier attempts left of versions that ``state`` does not record yet.
+
+        Without a remover they stay beside the new copies, and are never read.
+        """
         if self.remove is None:
-            return list(folders)
-        for folder in folders:
-            self.remove(folder)
-        return []
+            return
+        wanted = set(map(version_of, locations))
+        found = {
+            f"{namespace}/{name}"
+            for namespace in set(map(namespace_of, wanted))
+            for name in self.files.names(self.snapshots.path(namespace))
+        }
+        # If the log has moved on, what looks like a leftover may be another call's recorded snapshot.
+        state.require_current()
+        for folder in found & wanted:
+            self.remove(self.snapshots.path(folder))
 
     @property
     def _name_file(self) -> str:

@@ -1,14 +1,15 @@
-"""Every ready-made query that SQL can state gives exactly what that SQL gives."""
+"""Every ready-made query that SQL can state gives exactly what that SQL gives, without pairing all rows."""
 
 import importlib
 import pkgutil
+import re
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from snapledger import queries
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 # Hashes and file sizes, which SQL cannot state. Other tests check their properties.
 UNSTATED = {
@@ -61,7 +62,9 @@ REPORTS = [
 
 def _check(spark, name: str, data_dir: str) -> None:
     query, sql = STATED[name]
-    assert_matches_sql(query(spark, data_dir).drop(*UNSTATED.get(name, [])), sql, data_dir)
+    result = query(spark, data_dir).drop(*UNSTATED.get(name, []))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    assert_matches_sql(result, sql, data_dir)
 
 
 @pytest.fixture(scope="module")

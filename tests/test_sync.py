@@ -155,6 +155,15 @@ def test_of_two_overlapping_syncs_only_the_first_to_finish_is_recorded(spark, st
     assert contents(store.as_of()) == {"S.B": [2]}
 
 
+def test_an_overtaken_sync_does_not_take_a_recorded_snapshot_for_a_leftover(spark, store):
+    slow = packed(spark, {"S.A": [1]})
+    scan = slow.fingerprints
+    slow.fingerprints = lambda: sync_database(packed(spark, {"S.A": [2]}), store, now=january(1)) and scan()
+    with pytest.raises(ConcurrentWrite):
+        sync_database(slow, store, now=january(1, 10))
+    assert contents(store.as_of()) == {"S.A": [2]}
+
+
 def test_a_copy_that_differs_from_its_scan_is_exposed_and_put_right(spark, store):
     moving = packed(spark, {"S.A": [1]})
     moving.copy = packed(spark, {"S.A": [2]}).copy
