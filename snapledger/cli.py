@@ -2,7 +2,7 @@
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -21,10 +21,10 @@ from snapledger.storage.target import Target
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it was refused, or if a verification found damage."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName("snapledger").getOrCreate()
+    spark = SparkSession.builder.appName("snapledger").config("spark.ui.enabled", "false").getOrCreate()
     try:
         return arguments.run(spark, arguments) or 0
-    except SnapledgerError as error:
+    except (SnapledgerError, ValueError) as error:
         print(f"{type(error).__name__}: {error}", file=sys.stderr)
         return 1
 
@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapledger", description="Versioned, auditable copies of whole databases.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, *folders: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for folder in folders:

@@ -7,8 +7,9 @@ from snapledger.functions.names import snapshot_name
 from snapledger.functions.sql import named
 from snapledger.operators.history import LISTED
 from snapledger.operators.runs import manifest_rows, run_manifest, run_states
-from snapledger.operators.skew import greatest_per, join_lookup
+from snapledger.operators.skew import greatest_per, join_lookup, join_summary
 from snapledger.schemas import DATABASE, OBJECT, RUN
+from snapledger.session import freeze
 
 
 def views_of(manifest: DataFrame, *also: str) -> DataFrame:
@@ -81,10 +82,11 @@ def published_run_health(calls: DataFrame, log: DataFrame) -> DataFrame:
         .withColumn("published_run_id", published_run_id())
         .where("published_run_id IS NOT NULL")
     )
-    published = greatest_per(refreshes, DATABASE, ["create_ts", "log_id"], ["published_run_id"])
+    latest = greatest_per(refreshes, DATABASE, ["create_ts", "log_id"], ["published_run_id"])
+    published = freeze(latest.selectExpr(*DATABASE, "create_ts AS published_ts", "published_run_id"))
     lag = (
-        published.join(log.where(LISTED).select(*RUN).distinct(), list(DATABASE), "left")
-        .groupBy(*DATABASE, *named(published_ts="create_ts"), "published_run_id")
+        join_summary(log.where(LISTED).select(*RUN).distinct(), published, DATABASE, "inner", spread_by=["run_id"])
+        .groupBy(*DATABASE)
         .agg(*named(runs_behind="count_if(run_id > published_run_id)"))
     )
     views = (
@@ -92,4 +94,5 @@ def published_run_health(calls: DataFrame, log: DataFrame) -> DataFrame:
         .groupBy(*DATABASE)
         .agg(*named(view_count="count(*)", dangling_views="count_if(NOT available)"))
     )
-    return lag.join(views, list(DATABASE), "left").fillna({"view_count": 0, "dangling_views": 0})
+    health = published.join(lag, list(DATABASE), "left").join(views, list(DATABASE), "left")
+    return health.fillna(0, ["runs_behind", "view_count", "dangling_views"])

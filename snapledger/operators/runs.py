@@ -1,8 +1,4 @@
-"""Runs: numbering them, telling which can still be read, and looking up or comparing their manifests.
-
-Windows here run per database over one row per *run*. A database's syncs happen one after another, so that
-number is set by the calendar and not by how many objects it has.
-"""
+"""Runs: numbering them, telling which can still be read, and looking up or comparing their manifests."""
 
 from datetime import datetime
 
@@ -13,15 +9,15 @@ from snapledger.functions.names import snapshot_name
 from snapledger.functions.sql import named
 from snapledger.functions.times import NO_HISTORY, instant
 from snapledger.operators.history import CREATED, DROPPED, LISTED
+from snapledger.operators.ordered import Groups, Running, per_group
 from snapledger.operators.skew import join_summary
 from snapledger.schemas import DATABASE, NAME, OBJECT, RUN, SNAPSHOT
-
-_NEWEST_FIRST = "OVER (PARTITION BY db_name ORDER BY run_id DESC)"
+from snapledger.session import freeze, is_small
 
 
 def numbered_runs(log: DataFrame) -> DataFrame:
     """Every run with its ``age``: 0 for a database's newest, 1 for the one before, and so on."""
-    return log.where(LISTED).select(*RUN).distinct().selectExpr(*RUN, f"row_number() {_NEWEST_FIRST} - 1 AS age")
+    return _with_age(log.where(LISTED).select(*RUN).distinct())
 
 
 def retained_runs(log: DataFrame, keep: int) -> DataFrame:
@@ -51,12 +47,8 @@ def run_manifest(log: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_states(log: DataFrame) -> DataFrame:
     """Every run, whether it is ``intact`` (lists no dropped snapshot), and if so its relative ``selector``."""
-    return (
-        _with_availability(log.where(LISTED), log)
-        .groupBy(*RUN)
-        .agg(*named(intact="bool_and(available)"))
-        .selectExpr("*", f"if(intact, 1 - count_if(intact) {_NEWEST_FIRST}, NULL) AS selector")
-    )
+    states = _with_availability(log.where(LISTED), log).groupBy(*RUN).agg(*named(intact="bool_and(available)"))
+    return _with_age(states, counted="intact").selectExpr(*RUN, "intact", "if(intact, -age, NULL) AS selector")
 
 
 def intact_runs(log: DataFrame) -> DataFrame:
@@ -68,13 +60,13 @@ def intact_runs(log: DataFrame) -> DataFrame:
     newest_dropped = log.where(DROPPED).groupBy(*DATABASE).agg(*named(dropped_until="max(target_commit_ts)"))
     rows = join_summary(_with_availability(log.where(LISTED), log), newest_dropped, DATABASE, spread_by=NAME)
     is_recent = F.col("target_commit_ts") > F.coalesce("dropped_until", instant(NO_HISTORY))
-    return (
+    intact = (
         rows.withColumn("commit_ts", F.when(is_recent, F.col("target_commit_ts")))
         .groupBy(*RUN)
         .agg(*named(intact="bool_and(available)", begin_ts="min(commit_ts)", end_ts="max(commit_ts)"))
         .where("intact")
-        .selectExpr(*RUN, f"1 - row_number() {_NEWEST_FIRST} AS selector", "begin_ts", "end_ts")
     )
+    return _with_age(intact).selectExpr(*RUN, "-age AS selector", "begin_ts", "end_ts")
 
 
 def resolve_run(log: DataFrame, selectors: DataFrame) -> DataFrame:
@@ -94,7 +86,7 @@ def resolve_run(log: DataFrame, selectors: DataFrame) -> DataFrame:
 
 def run_summary(log: DataFrame, keep: int) -> DataFrame:
     """Per run, what was copied, what was reused instead, and whether a retention of ``keep`` runs keeps it."""
-    return (
+    totals = (
         log.where(LISTED)
         .groupBy(*RUN)
         .agg(
@@ -108,8 +100,8 @@ def run_summary(log: DataFrame, keep: int) -> DataFrame:
                 last_commit_ts=f"max(if({CREATED}, target_commit_ts, NULL))",
             )
         )
-        .selectExpr("*", f"row_number() {_NEWEST_FIRST} <= {keep:d} AS retained")
     )
+    return _with_age(totals).selectExpr(*totals.columns, f"age < {keep:d} AS retained")
 
 
 def diff_runs(log: DataFrame, back: int) -> DataFrame:
@@ -151,6 +143,18 @@ def diff_runs(log: DataFrame, back: int) -> DataFrame:
     )
 
 
+def _with_age(runs: DataFrame, counted: str = "true") -> DataFrame:
+    """Add ``age`` to one row per run: how many newer runs of its database meet the condition ``counted``."""
+
+    def look_ahead(databases: Groups, rows: DataFrame) -> DataFrame:
+        newer = databases.after(rows, ["run_id"], newer=Running("sum", f"int({counted})"))
+        return newer.selectExpr(*runs.columns, "int(coalesce(newer, 0)) AS age")
+
+    if is_small(runs):
+        return look_ahead(Groups(DATABASE, sliced=False), runs)
+    return per_group(freeze(runs), DATABASE, look_ahead)
+
+
 def _with_availability(rows: DataFrame, log: DataFrame) -> DataFrame:
     """A snapshot is listed at most once per run, so no key of this join outgrows the number of runs."""
     gone = log.where(DROPPED).select(*SNAPSHOT).distinct().selectExpr("*", "false AS available")

@@ -52,7 +52,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate on
     the join keys does not. Joining on a hash of the keys as well gives the lookup a shuffle of its own.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    types = dict(rows.dtypes)
+    key_hash = "xxhash64({}) AS _key_hash".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys))
     joined = rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 

@@ -48,6 +48,7 @@ def sync_database(
 
     Args:
         feed: Requests with ``table_schema``, ``table_name``, ``bytes``, ``request_id`` and ``request_ts``.
+            If it has a ``db_name``, only the requests for the store's database count.
         now: The time of the call; by default the present.
         spare: Targets whose published snapshots the compaction must leave.
 
@@ -107,6 +108,8 @@ class _Job:
 
     def requested(self, feed: DataFrame) -> DataFrame:
         """Tasks for the pending requests of a feed. It is often a live view, so it is read exactly once."""
+        if "db_name" in feed.columns:
+            feed = feed.where(F.col("db_name") == self.store.db_name)
         requests = pending_requests(freeze(self.store.labelled(feed)), self.state.rows, self.settings.high_water_mark)
         return self.unscanned(match_inventory(requests, self.store.labelled(self.source.inventory())))
 

@@ -98,6 +98,13 @@ def test_picks_put_nulls_lowest_and_keep_null_values(spark):
     assert rows(least_per(frame, ["key"], ["at"], ["note"])) == [("k", None, "low")]
 
 
+def test_lookup_keys_may_differ_in_width(spark):
+    narrow, wide = spark.sql("SELECT 1 AS key"), spark.sql(
+        "SELECT explode(array(1L, 5000000000L)) AS key, 'x' AS found"
+    )
+    assert rows(join_lookup(narrow, wide, ["key"])) == [(1, "x")]
+
+
 @pytest.mark.parametrize(("most_rows", "broadcast"), [(10, True), (9, False)])
 def test_a_summary_is_broadcast_only_after_it_was_counted(spark, configure, monkeypatch, most_rows, broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

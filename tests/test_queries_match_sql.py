@@ -30,6 +30,7 @@ UNSTATED = {
 OVER_PLAIN_TABLES = {"catalog_inventory", "fingerprint_tables", "sync_database_first_load"}
 
 WITH_ORDERED_GROUPS = [
+    "audit_log_invariants",
     "balanced_shards",
     "call_durations",
     "delivery_version_gaps",
@@ -37,6 +38,8 @@ WITH_ORDERED_GROUPS = [
     "fixed_batches",
     "redundant_copies",
     "request_fulfilment_lag",
+    "resolve_run",
+    "run_summary",
     "shard_load",
     "snapshot_validity_intervals",
     "sync_outages",

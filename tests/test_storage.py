@@ -19,6 +19,14 @@ def test_work_is_kept_in_the_folder_that_the_session_names(spark, workspace):
     assert set(shared.glob("*/rdd-*")) - before
 
 
+def test_checkpoints_follow_a_changed_setting():
+    chosen = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs://nn/old/1", setCheckpointDir=chosen.append)
+    for folder in ("hdfs:///old/", "hdfs:///new"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder}))
+    assert chosen == ["hdfs:///new"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

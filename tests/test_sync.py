@@ -115,6 +115,12 @@ def test_a_feed_sync_serves_each_request_once_and_a_full_scan_catches_up(spark,
     ]
 
 
+def test_requests_for_other_databases_are_not_served(spark, store):
+    requests = feed(spark, ("A", 1, january(1)), ("B", 2, january(1)))
+    shared = requests.selectExpr("*", f"if(table_name = 'A', '{store.db_name}', 'OTHER') AS db_name")
+    assert manifest(store, sync_database(packed(spark, {"S.A": [1], "S.B": [2]}), store, shared)) == ["CREATE A1"]
+
+
 @pytest.mark.parametrize("may_delete", [True, False])
 def test_a_failed_sync_is_logged_and_its_leftovers_are_never_read(spark, store, may_delete):
     with pytest.raises(OSError, match="connection lost"):
