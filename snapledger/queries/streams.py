@@ -1,7 +1,8 @@
 """The streaming jobs, backfilled from stored tables.
 
-Each table is replayed whole, in instalments. The streaming query stops after every instalment and resumes from
-its stored progress for the next.
+Each table is streamed whole, in several batches, and the streaming query stops and resumes from its stored progress
+on the way. A table of many files is read where it lies. One that has to arrive in time order, or has too few files,
+is first split into instalments.
 """
 
 from datetime import time
@@ -22,7 +23,7 @@ from snapledger.queries.terms_sql import (
 )
 from snapledger.schemas import NAME
 from snapledger.sources.packed import DailyExports
-from snapledger.sources.records import read_table
+from snapledger.sources.records import read_table, stream_table
 from snapledger.sources.replay import Replay
 from snapledger.storage.files import Workspace
 from snapledger.storage.store import Store
@@ -39,7 +40,7 @@ def stream_requests(spark: SparkSession, data_dir: str, instalments: int = INSTA
     """Take in change requests, drop replays and stragglers, and land the rest as the feed of the next sync."""
     workspace = Workspace(spark, "request-intake")
     job = RequestIntake(spark, workspace.path("job"))
-    _backfill(job, workspace, data_dir, ["change_feed"], instalments, order_by="polled_ts")
+    _replay(job, workspace, data_dir, ["change_feed"], instalments, order_by="polled_ts")
     return job.result()
 
 
@@ -62,7 +63,7 @@ def stream_sync_from_listings(spark: SparkSession, data_dir: str, instalments: i
     job = ContinuousSync(
         Store.inside(workspace), workspace.path("job"), DailyExports.read(spark, data_dir).rows, EXPORT_TIME
     )
-    _backfill(job, workspace, data_dir, ["source_objects"], instalments, order_by="seen_on")
+    _replay(job, workspace, data_dir, ["source_objects"], instalments, order_by="seen_on")
     return control_totals(job.database()).select(
         *NAME, "version", "namespace", "last_seen_on", "row_count", "amount_sum"
     )
@@ -81,7 +82,7 @@ def stream_latest_notifications(spark: SparkSession, data_dir: str, instalments:
     """Keep the change feed up to date as delivery messages arrive, late and repeated ones included."""
     workspace = Workspace(spark, "latest-deliveries")
     job = LatestDeliveries(spark, workspace.path("job"), PROVIDER, workspace.remove)
-    _backfill(job, workspace, data_dir, ["notifications"], instalments)
+    _in_any_order(job, workspace, data_dir, "notifications", instalments)
     return job.result()
 
 
@@ -96,7 +97,7 @@ def stream_live_snapshots(spark: SparkSession, data_dir: str, instalments: int =
     """Follow the object log as a change stream, and keep the register of the snapshots that exist."""
     workspace = Workspace(spark, "live-snapshots")
     job = LiveSnapshots(spark, workspace.path("job"), workspace.remove)
-    _backfill(job, workspace, data_dir, ["object_log"], instalments)
+    _in_any_order(job, workspace, data_dir, "object_log", instalments)
     return job.result()
 
 
@@ -112,7 +113,7 @@ def stream_worker_timeouts(spark: SparkSession, data_dir: str, instalments: int
     """Watch handed-out work and the call log together: each share ended, failed or ran past the time limit."""
     workspace = Workspace(spark, "worker-watch")
     job = WorkerWatch(spark, workspace.path("job"))
-    _backfill(job, workspace, data_dir, ["worker_slots", "run_log"], instalments, order_by="create_ts")
+    _replay(job, workspace, data_dir, ["worker_slots", "run_log"], instalments, order_by="create_ts")
     job.finish()
     return job.result()
 
@@ -135,7 +136,7 @@ def stream_delivery_windows(
     """Count how much delivered work falls to each daily sync, and how much of it is announced too late."""
     workspace = Workspace(spark, "delivery-windows")
     job = DeliveryWindows(spark, workspace.path("job"), sync_time, workspace.remove)
-    _backfill(job, workspace, data_dir, ["notifications"], instalments)
+    _in_any_order(job, workspace, data_dir, "notifications", instalments)
     return job.result()
 
 
@@ -151,7 +152,7 @@ def stream_fingerprints(spark: SparkSession, data_dir: str, instalments: int = I
     """Build fingerprints while rows arrive, so that change is known without a second scan."""
     workspace = Workspace(spark, "rolling-fingerprints")
     job = RollingFingerprints(spark, workspace.path("job"), workspace.remove)
-    _backfill(job, workspace, data_dir, ["source_rows"], instalments)
+    _in_any_order(job, workspace, data_dir, "source_rows", instalments)
     return job.result()
 
 
@@ -162,7 +163,16 @@ FROM contents
 """
 
 
-def _backfill(
+def _in_any_order(job: StreamJob, workspace: Workspace, data_dir: str, table: str, instalments: int) -> None:
+    stream = stream_table(job.spark, data_dir, table, instalments)
+    if stream is None:
+        _replay(job, workspace, data_dir, [table], instalments)
+    else:
+        job.step(stream)
+        job.catch_up(stream)
+
+
+def _replay(
     job: StreamJob,
     workspace: Workspace,
     data_dir: str,

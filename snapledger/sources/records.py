@@ -1,5 +1,7 @@
 """Reading tables from a data folder that holds one ``<name>.parquet`` per table."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame | None:
+    """Stream a table where it lies, its files spread over about that many batches; ``None`` if it has too few."""
+    table = read_table(spark, data_dir, name)
+    files = len(table.inputFiles())
+    if files < batches:
+        return None
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_layer(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
     """One layer of the catalogs (source, store or published), without the system schema."""
     catalog = read_table(spark, data_dir, "catalog_tables")

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.storage.files import Remover
 
+_POLL_SECONDS = 0.05
+
 
 class StreamJob(ABC):
     """A streaming query and the tables it keeps under ``root``.
@@ -49,3 +51,14 @@ class StreamJob(ABC):
     def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived, and stop."""
         self.start(*streams).awaitTermination()
+
+    def step(self, *streams: DataFrame) -> None:
+        """Process the next batch, if there is one, and stop before the one after."""
+        query = self.start(*streams, every="3650 days")
+        try:
+            while not query.awaitTermination(_POLL_SECONDS):
+                status = query.status
+                if status["message"].startswith("Waiting") and not status["isTriggerActive"]:
+                    break
+        finally:
+            query.stop()

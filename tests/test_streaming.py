@@ -12,10 +12,11 @@ from snapledger.queries import streams
 from snapledger.queries.defaults import EXPORT_TIME
 from snapledger.schemas import RUN_LOG, SOURCE_OBJECTS, WORKER_SLOTS
 from snapledger.session import small_frame
-from snapledger.sources.records import read_table
+from snapledger.sources.records import read_table, stream_table
 from snapledger.storage.tables import BatchTable
 from snapledger.streaming.job import StreamJob
 from snapledger.streaming.listings import ContinuousSync
+from snapledger.streaming.registers import RollingFingerprints
 from snapledger.streaming.workers import WorkerWatch
 from tests.builders import contents, january, records
 from tests.compare import assert_matches_sql, rows
@@ -54,6 +55,25 @@ def test_a_crash_after_any_commit_loses_and_doubles_nothing(spark, awkward_dir,
     assert next(crashes) >= streams.INSTALMENTS
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, workspace, awkward_dir):
+    read_table(spark, awkward_dir, "object_log").repartition(5).write.parquet(workspace.path("object_log.parquet"))
+    assert_matches_sql(
+        streams.stream_live_snapshots(spark, workspace.root), streams.STREAM_LIVE_SNAPSHOTS_SQL, awkward_dir
+    )
+
+
+def test_a_step_takes_one_batch_and_the_next_resumes_after_it(spark, workspace, awkward_dir):
+    exported = read_table(spark, awkward_dir, "source_rows")
+    exported.repartition("seen_on").write.partitionBy("seen_on").parquet(workspace.path("source_rows.parquet"))
+    stream, days_seen = stream_table(spark, workspace.root, "source_rows", batches=2), []
+    for _ in range(3):
+        job = RollingFingerprints(spark, workspace.path("job"))
+        job.step(stream)
+        days_seen.append(len(set(rows(job.result(), "seen_on"))))
+    assert days_seen == [2, 4, 4]
+    assert rows(job.result(), "sum(row_count)") == [(exported.count(),)]
+
+
 def test_streamed_fingerprints_equal_those_of_a_full_scan(spark, awkward_dir):
     columns = ("table_schema", "table_name", "seen_on", "fingerprint")
     scanned = group_fingerprints(read_table(spark, awkward_dir, "source_rows"), columns[:3])
