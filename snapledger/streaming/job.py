@@ -1,13 +1,19 @@
 """What all streaming jobs share: one folder for progress and results, and how they are started."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from snapledger.session import is_local
 from snapledger.storage.files import Remover
 
 _POLL_SECONDS = 0.05
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -39,14 +45,15 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or without one until what has arrived is processed."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/progress")
             .foreachBatch(self.absorb)
             .trigger(**trigger)
-            .start()
         )
+        with _partitions_for_state(self.spark):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process what has arrived, and stop."""
@@ -62,3 +69,20 @@ class StreamJob(ABC):
                     break
         finally:
             query.stop()
+
+
+@contextmanager
+def _partitions_for_state(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a query with no more partitions than cores. On a cluster the session's setting holds.
+
+    State partitions are never coalesced, and each writes files in every batch. A query copies the session's
+    settings when it starts, so the session has its own value back straight afterwards.
+    """
+    with _STARTING:
+        configured = int(spark.conf.get(_PARTITIONS))
+        if is_local(spark):
+            spark.conf.set(_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, configured)

@@ -74,6 +74,15 @@ def test_a_step_takes_one_batch_and_the_next_resumes_after_it(spark, workspace,
     assert rows(job.result(), "sum(row_count)") == [(exported.count(),)]
 
 
+def test_state_is_sized_to_the_machine_and_the_session_is_left_as_it_was(spark, workspace, awkward_dir, configure):
+    read_table(spark, awkward_dir, "source_rows").write.parquet(workspace.path("source_rows.parquet"))
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    RollingFingerprints(spark, workspace.path("job")).catch_up(stream_table(spark, workspace.root, "source_rows", 1))
+    partitions = [name for name in workspace.names(workspace.path("job/progress/state/0")) if name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_streamed_fingerprints_equal_those_of_a_full_scan(spark, awkward_dir):
     columns = ("table_schema", "table_name", "seen_on", "fingerprint")
     scanned = group_fingerprints(read_table(spark, awkward_dir, "source_rows"), columns[:3])
