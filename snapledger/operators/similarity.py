@@ -17,15 +17,16 @@ from snapledger.operators.components import with_components
 from snapledger.operators.skew import greatest_per, join_summary
 from snapledger.session import freeze
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 64
+FIRST_PARTNERS = 3
 
 
 def similar_groups(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
     """Add a ``component`` that sets share exactly if a chain of similar sets joins them.
 
-    A crowded bucket is first searched in small blocks, which is linear and already joins most of a dense cluster.
-    What stays outside the bucket's largest component then visits every block, so no link is missed and no task
-    gets a whole bucket.
+    A crowded bucket is cut into blocks, in which each set first tries only a few partners. That is linear, and
+    already joins most of a dense cluster. What stays outside the bucket's largest component then visits every
+    block, so no link between components is missed and no task gets a whole bucket.
 
     Args:
         sets: One row per different set, with ``members``: a non-empty array without repeats.
@@ -36,23 +37,25 @@ def similar_groups(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -
     filed = freeze(_file(numbered, scope, threshold))
     sizes = filed.groupBy("bucket").agg(*named(blocks=f"count(*) div {BLOCK_SIZE} + 1"))
     crowded = freeze(sizes.where("blocks > 1"))
-    block = "pmod(xxhash64(bucket, set_id), coalesce(blocks, 1)) AS block"
-    blocked = join_summary(filed, crowded, ["bucket"]).selectExpr("*", block)
+    placed = join_summary(filed, crowded, ["bucket"]).selectExpr(
+        "*", "pmod(xxhash64(bucket, set_id), coalesce(blocks, 1)) AS block", "set_id AS node"
+    )
 
-    def links(these: DataFrame, those: DataFrame) -> DataFrame:
-        return _confirmed(_candidates(these, those, threshold), numbered, scope, threshold)
+    def joined(rows: DataFrame, node: str, candidates: DataFrame) -> DataFrame:
+        return with_components(rows, node, _confirmed(candidates.distinct(), numbered, scope, threshold))
 
-    singly = blocked.withColumn("node", F.col("set_id"))
-    grouped = with_components(numbered, "set_id", links(singly.where("whole"), singly))
+    roomy, crowd = placed.where("blocks IS NULL"), placed.where("blocks > 1")
+    candidates = _candidates(roomy.where("whole"), roomy, threshold)
     if crowded.isEmpty():
-        return grouped.drop("set_id")
+        return joined(numbered, "set_id", candidates).drop("set_id")
 
-    grouped = freeze(grouped.withColumnRenamed("component", "node"))
-    crowd = freeze(blocked.where("blocks > 1").join(grouped.select("set_id", "node"), "set_id"))
+    candidates = candidates.unionByName(_a_few_each(_candidates(crowd, crowd.where("whole"), threshold)))
+    grouped = freeze(joined(numbered, "set_id", candidates).withColumnRenamed("component", "node"))
+    crowd = freeze(crowd.drop("node").join(grouped.select("set_id", "node"), "set_id"))
     largest = greatest_per(crowd.groupBy("bucket", "node").count(), ["bucket"], ["count", "node"])
     outsiders = join_summary(crowd, largest, ["bucket", "node"], "left_anti")
     visiting = outsiders.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    return with_components(grouped, "node", links(visiting, crowd)).drop("set_id", "node")
+    return joined(grouped, "node", _candidates(visiting, crowd, threshold)).drop("set_id", "node")
 
 
 def _file(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
@@ -93,7 +96,17 @@ def _candidates(these: DataFrame, those: DataFrame, threshold: Fraction) -> Data
         .where("node <> other.node AND (whole OR other.whole)")
         .where(f"{either + common} * bit_count(sketch ^ other.sketch) <= {either - common} * (size + other.size)")
         .selectExpr("set_id", "other.set_id AS other_id", "node AS a", "other.node AS b")
-        .distinct()
+    )
+
+
+def _a_few_each(candidates: DataFrame) -> DataFrame:
+    """Some random partners of each set, where every set is still a node of its own."""
+    picks = (f"min_by(other_id, xxhash64({draw}, set_id, other_id))" for draw in range(FIRST_PARTNERS))
+    return (
+        candidates.groupBy("set_id")
+        .agg(*named(partners=f"array({', '.join(picks)})"))
+        .selectExpr("set_id", "explode(partners) AS other_id")
+        .selectExpr("*", "set_id AS a", "other_id AS b")
     )
 
 
