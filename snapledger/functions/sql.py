@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def struct_of(names: Iterable[str]) -> str:
     """SQL for a struct of columns. Structs compare field by field, with nulls lowest."""
     return f"struct({', '.join(map(quoted, names))})"

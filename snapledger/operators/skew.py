@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.sql import struct_of
+from snapledger.functions.sql import spare_name, struct_of
 from snapledger.session import freeze, is_small
 
 BROADCAST_ROWS = 500_000
@@ -52,10 +52,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     Adaptive execution splits a hot key only if both sides come straight from a shuffle, and an aggregate on
     the join keys does not. Joining on a hash of the keys as well gives the lookup a shuffle of its own.
     """
-    types = dict(rows.dtypes)
-    key_hash = "xxhash64({}) AS _key_hash".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys))
-    joined = rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    types, name = dict(rows.dtypes), spare_name(rows, "_key_hash")
+    key_hash = "xxhash64({}) AS {}".format(", ".join(f"try_cast({key} AS {types[key]})" for key in keys), name)
+    return rows.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), [name, *keys], how).drop(name)
 
 
 def _pick(how: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str], also: Sequence[str]) -> DataFrame:
