@@ -6,11 +6,17 @@ Tokenizer files are looked up in ``tokenizer_dir``, by default the folder that `
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm import bpe_trie
+from snapledger.llm.exact_search import exact_top_k
+from snapledger.llm.hash_search import nearest_neighbours
+from snapledger.llm.language import LanguageModel
+from snapledger.llm.near_duplicates import near_duplicate_groups
+from snapledger.llm.ngram_model import NgramModel
 from snapledger.llm.packing import pack_documents
+from snapledger.llm.pii import FORMATS, find_personal_data
 from snapledger.llm.runtime import text_or_empty
 from snapledger.llm.token_counts import CountCache
 from snapledger.llm.token_files import read_token_files, write_token_files
@@ -26,6 +32,57 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` folds that models do not learn from; never if its id is null."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the number of validated spans of each kind, a digest of them, and all spans with the discovered."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+
+    def listed(kind: str, condition: str) -> str:
+        return f"transform(filter(spans, s -> s.kind = '{kind}' AND {condition}), s -> concat_ws(':', s.kind, s.start, s.end))"
+
+    def joined(condition: str) -> str:
+        return f"concat_ws(',', {', '.join(listed(kind, condition) for kind in FORMATS)})"
+
+    counts = (f"bigint(size({listed(kind, 's.validated')})) AS n_{kind}" for kind in FORMATS)
+    return found.selectExpr("doc_id", *counts, f"sha2({joined('s.validated')}, 256) AS base_sha256", f"{joined('true')} AS spans")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its language and score by a network that learned from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(4))
+    model = LanguageModel.train(docs.where("NOT held_out"))
+    return model.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector: the five others with the highest inner product in 256ths."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return exact_top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector: the twenty nearest others that multi-index hashing finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability by trigrams and by unigrams that were counted in six sevenths of the corpus."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(7))
+    model = NgramModel.train(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.scorer.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of word-end BPE tokens, and digests of the ids and of the text decoded from them."""
     path = tokenizer_path(WORD_BPE, tokenizer_dir)
