@@ -1,5 +1,7 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from snapledger.functions.sql import named
@@ -7,12 +9,18 @@ from snapledger.operators.skew import join_lookup
 from snapledger.session import freeze
 
 
-def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+def with_components(
+    rows: DataFrame, node: str, edges: DataFrame, finish: Callable[[DataFrame], DataFrame | None] | None = None
+) -> DataFrame:
     """Add ``component``: one of the nodes that ``node`` is connected to by ``edges`` (``a``, ``b``), or itself.
 
     Two rows get the same component exactly if a path of any length joins their nodes. In each pass every node
     chooses the neighbour with the least hash and merges into what that one chose. This shrinks the graph by a
     constant factor whatever its shape, so chains need a logarithmic number of passes and hubs only one.
+
+    Args:
+        finish: Is offered the edges that remain after each pass. It may end the passes by returning the ``leader``
+            of the whole component for every node ``a``.
     """
     edges = freeze(_simple(edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")))
     passes = []
@@ -21,6 +29,9 @@ def with_components(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
         passes.append(leaders)
         turned = join_lookup(edges, leaders, ["a"]).selectExpr("b AS a", "leader AS b")
         edges = freeze(_simple(join_lookup(turned, leaders, ["a"]).selectExpr("b AS a", "leader AS b")))
+        if finish is not None and (rest := finish(edges)) is not None:
+            passes.append(rest)
+            break
 
     labelled = rows.selectExpr("*", f"{node} AS component")
     if not passes:
