@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from snapledger.llm.runtime import column, map_slices, offsets_of, utf8
 from snapledger.llm.tokenizing import JsonModel, TokenizerFile, steps_of, text_encoder
 
+WORDS_PER_TRIE = 10_000
+
 _NO_TOKEN = -1
 _WORD = ""
 
@@ -137,8 +140,10 @@ class TrieModel(JsonModel):
 
     def encode(self, parts: list[str]) -> Sequence[Sequence[int]]:
         split = [self._words(part) for part in parts]
-        encodings = self._merges.encode_words({word for words in split for word in words if isinstance(word, str)})
-        encodings |= {token: [token] for token in self._added.values()}
+        encodings = {token: [token] for token in self._added.values()}
+        # Sorted words keep their shared prefixes when they are dealt to several tries.
+        for some in batched(sorted({word for words in split for word in words} - encodings.keys()), WORDS_PER_TRIE):
+            encodings |= self._merges.encode_words(some)
         return [[token for word in words for token in encodings[word]] for words in split]
 
     def _words(self, text: str) -> list[str | int]:

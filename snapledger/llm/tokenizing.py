@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-import os
+import string
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -15,20 +15,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from xxhash import xxh3_64_intdigest
 
 from snapledger.llm.runtime import flat_bytes, slices
 
-REMEMBERED_BYTES = 32 << 20
+REMEMBERED_BYTES = 48 << 20
 
 # The pre-tokenizer pattern of word-end vocabularies. It matches no white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # SentencePiece's stand-in for a blank, and the white space of Unicode beyond ASCII.
-PIECE_BLANK = "\u2581"
+PIECE_BLANK = "\N{LOWER ONE EIGHTH BLOCK}"
 WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-
-_BLANK = ord(" ")
-_SPACE_ENDINGS = np.zeros(1 << 16, bool)
-_SPACE_ENDINGS[[int.from_bytes(space.encode()[-2:]) for space in (*map(chr, WIDE_SPACES), PIECE_BLANK)]] = True
+# Latin, Greek and Cyrillic letters, which every version of Unicode agrees on.
+LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x391, 0x3CA), *range(0x400, 0x460)])))
 
 
 @dataclass(frozen=True)
@@ -59,12 +58,42 @@ class TokenizerFile:
         return not self.is_sentencepiece and _word_rule(json.loads(self.content)) == "dropped"
 
 
+class Cuts:
+    """Where a text can be cut so that its parts encode to the same ids as the whole.
+
+    That is before a blank or line feed that does not follow white space, and between a letter and ASCII punctuation,
+    except where one of the ``atoms``, strings that may become a single token, has such a place inside.
+    """
+
+    _AFTER_ANYTHING, _AFTER_LETTER = 1, 2
+
+    def __init__(self, atoms: Iterable[str]):
+        self._before = np.zeros(256, np.uint8)
+        self._before[list(string.punctuation.encode())] = self._AFTER_LETTER
+        self._before[list(b" \n")] = self._AFTER_ANYTHING
+        # What precedes a place is told from its last two bytes.
+        self._after = np.full((256, 256), self._AFTER_ANYTHING, np.uint8)
+        self._after[:, : ord(" ") + 1] = 0
+        for characters, kind in ((LETTERS, self._AFTER_LETTER), ([*map(chr, WIDE_SPACES), PIECE_BLANK], 0)):
+            for *earlier, last in map(str.encode, characters):
+                self._after[earlier[-1] if earlier else slice(None), last] = kind
+        data, offsets = flat_bytes(pa.array([atom.encode() for atom in atoms], pa.binary()))
+        self._before[data[self.within(data, offsets)]] = 0
+
+    def within(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The places in ``data``, other than the ``offsets`` at which its texts start."""
+        possible = np.append(self._before[data] > 0, False)
+        possible[offsets] = False
+        places = np.flatnonzero(possible)
+        return places[self._after[data[places - 2], data[places - 1]] >= self._before[data[places]]]
+
+
 class Model(Protocol):
     """Turns strings into ids."""
 
-    # Whether a text may be cut before a blank that follows a word, and its parts encoded on their own.
-    splits_at_blanks: bool
-    # What to put before a text so that its first part looks like any other.
+    # Without cuts, the model is given whole texts.
+    cuts: Cuts | None
+    # What the tokenizer puts before each non-empty text, but not before its further parts.
     lead: bytes
 
     def __init__(self, file: TokenizerFile): ...
@@ -78,8 +107,8 @@ class JsonModel:
     lead = b""
 
     def __init__(self, file: TokenizerFile):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.splits_at_blanks = _word_rule(json.loads(file.content)) is not None
+        config = json.loads(file.content)
+        self.cuts = Cuts(token["content"] for token in config["added_tokens"]) if _word_rule(config) else None
         self.library = tokenizers.Tokenizer.from_buffer(file.content)
         self.library.no_truncation()
         self.library.no_padding()
@@ -91,37 +120,42 @@ class JsonModel:
 class PieceModel:
     """The ``sentencepiece`` library, without begin and end tokens."""
 
-    lead = b" "
+    # Appended to a model, this protobuf field sets ``normalizer_spec.add_dummy_prefix`` to false.
+    _NO_LEAD = b"\x1a\x02\x18\x00"
 
     def __init__(self, file: TokenizerFile):
-        self.library = sentencepiece.SentencePieceProcessor(model_proto=file.content)
-        probe = " ﬁ  A\t "
-        only_marks_blanks = self.library.normalize(probe) == f" {probe}".replace(" ", PIECE_BLANK)
-        pieces = self.library.id_to_piece(list(range(len(self.library))))
-        self.splits_at_blanks = only_marks_blanks and not any(PIECE_BLANK in p.lstrip(PIECE_BLANK) for p in pieces)
+        self.library, self.cuts, self.lead = sentencepiece.SentencePieceProcessor(model_proto=file.content), None, b""
+        probe = " \N{LATIN SMALL LIGATURE FI}  Ae\N{COMBINING ACUTE ACCENT}\t "
+        if self.library.normalize(probe) == f" {probe}".replace(" ", PIECE_BLANK):
+            ordinary = [number for number in range(self.library.vocab_size()) if not self._is_reserved(number)]
+            self.cuts = Cuts(piece.replace(PIECE_BLANK, " ") for piece in self.library.id_to_piece(ordinary))
+            self.library = sentencepiece.SentencePieceProcessor(model_proto=file.content + self._NO_LEAD)
+            self.lead = b" "
 
     def encode(self, parts: list[str]) -> Sequence[Sequence[int]]:
-        # The library puts the first blank back by itself.
-        return self.library.encode([part[1:] for part in parts], num_threads=1)
+        return self.library.encode(parts, num_threads=1)
+
+    def _is_reserved(self, number: int) -> bool:
+        return self.library.is_byte(number) or self.library.is_control(number) or self.library.is_unknown(number)
 
 
 class TextEncoder:
     """Encodes texts exactly as its model would, but asks the model about each distinct word only once.
 
-    Up to ``REMEMBERED_BYTES`` of answers are kept between calls. A model that is not known to treat words
-    independently is given whole texts.
+    Up to ``REMEMBERED_BYTES`` of answers are kept between calls, and found again through a sorted array of hashes.
     """
 
     def __init__(self, model: Model):
         self._model = model
-        self._parts = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._parts, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self._learn(pa.array([b""]), np.zeros(1, np.uint64))
 
     def __call__(self, texts: pa.BinaryArray) -> pa.ListArray:
         if self._model.lead:
-            texts = pc.binary_join_element_wise(self._model.lead, texts, b"")
+            texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, b""), b"", self._model.lead), texts, b"")
         data, offsets = flat_bytes(texts)
-        cuts = _word_starts(data, offsets) if self._model.splits_at_blanks else offsets[:0]
+        cuts = self._model.cuts.within(data, offsets) if self._model.cuts else offsets[:0]
         cuts_before = np.searchsorted(cuts, offsets)
         borders = np.insert(cuts.astype(np.int32), cuts_before, offsets)
         parts = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
@@ -131,18 +165,29 @@ class TextEncoder:
 
     def _ids_of(self, parts: pa.BinaryArray) -> pa.ListArray:
         if self._parts.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            # Frequent words were met early, so the older half is the one worth keeping.
-            self._parts, self._ids = self._parts[: len(self._parts) // 2], self._ids[: len(self._ids) // 2]
-        places = pc.index_in(parts, self._parts).fill_null(-1).to_numpy().copy()
-        if len(unknown := np.flatnonzero(places < 0)):
-            places[unknown] = len(self._parts) + np.arange(len(unknown))
-            new = parts.take(unknown)
-            ids = self._model.encode([part.decode(errors="replace") for part in new.to_pylist()])
-            self._parts, self._ids = (
-                pa.concat_arrays([self._parts, new]),
-                pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)]),
-            )
-        return self._ids.take(places)
+            self._forget_newer_half()
+        hashes = np.fromiter(map(xxh3_64_intdigest, parts.to_numpy(zero_copy_only=False)), np.uint64)
+        by_hash, entries = np.argsort(hashes), np.empty(len(parts), np.int32)
+        entries[by_hash] = self._entries.take(np.searchsorted(self._hashes, hashes[by_hash]), mode="clip")
+        differs = pc.not_equal(self._parts.take(entries), parts).to_numpy(zero_copy_only=False)
+        if len(unknown := by_hash[differs[by_hash]]):
+            entries[unknown] = self._learn(parts.take(unknown), hashes[unknown])
+        return self._ids.take(entries)
+
+    def _learn(self, parts: pa.BinaryArray, sorted_hashes: np.ndarray) -> np.ndarray:
+        ids = self._model.encode([part.decode(errors="replace") for part in parts.to_numpy(zero_copy_only=False)])
+        entries, places = len(self._parts) + np.arange(len(parts)), np.searchsorted(self._hashes, sorted_hashes)
+        self._hashes = np.insert(self._hashes, places, sorted_hashes)
+        self._entries = np.insert(self._entries, places, entries)
+        self._parts = pa.concat_arrays([self._parts, parts])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
+        return entries
+
+    def _forget_newer_half(self) -> None:
+        """Frequent words were met early, so the older half is the one worth keeping."""
+        half = (len(self._parts) + 1) // 2
+        self._hashes, self._entries = self._hashes[self._entries < half], self._entries[self._entries < half]
+        self._parts, self._ids = self._parts[:half], self._ids[:half]
 
 
 @lru_cache(maxsize=2)
@@ -177,7 +222,7 @@ def _word_rule(config: dict) -> str | None:
     if not all(step == one_blank or step["type"] in ("NFC", "Lowercase") for step in steps_of(config["normalizer"])):
         return None
     for token in config["added_tokens"]:
-        if token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])):
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"])):
             return None
     match steps_of(config["pre_tokenizer"]):
         case [{"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}]:
@@ -185,12 +230,3 @@ def _word_rule(config: dict) -> str | None:
         case [{"type": "Split", "behavior": "Removed", "invert": True, "pattern": pattern}, {"type": "ByteLevel"}]:
             return "dropped" if pattern == {"Regex": WORD_PATTERN} else None
     return None
-
-
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The blanks that follow something other than white space, and are neither first nor last in their text."""
-    inner = np.append(data == _BLANK, False)
-    inner[offsets] = inner[offsets - 1] = False
-    blanks = np.flatnonzero(inner)
-    last = data[blanks - 1]
-    return blanks[(last > _BLANK) & ~_SPACE_ENDINGS[data[blanks - 2].astype(np.uint16) << 8 | last]]
