@@ -19,7 +19,7 @@ from snapledger.llm.runtime import column, ship_library, spool, utf8
 from snapledger.llm.tokenizing import TokenizerFile, closed_documents
 
 # The leftovers of so many partitions are merged by one task.
-MERGE_FAN_IN = 32
+MERGE_FAN_IN = 8
 
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, leftover boolean"
 # A sequence id holds the number of its partition or merge, a bit that tells the two apart, and a counter.
