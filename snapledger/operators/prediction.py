@@ -16,7 +16,6 @@ from snapledger.operators.skew import join_summary
 from snapledger.schemas import DATABASE, NAME, OBJECT
 from snapledger.session import freeze
 
-TRAINING_RUNS = 7
 RECENT_RUNS = 5
 RUNS_PER_MASK = 60
 RIDGE = 2.0
@@ -36,7 +35,7 @@ def predict_changes(log: DataFrame) -> DataFrame:
 
     The model starts from the object's rate of change, the share of its runs that copied it again. It learns by
     ridge regression how far to move towards the rate in recent runs, on the same weekday, and on workdays or
-    weekends. It is trained by predicting each of the few runs before the newest from the runs before that. Of
+    weekends. It is trained by predicting every run before the newest from the runs before that. Of
     the newest run it knows only the weekday.
     """
     examples = freeze(_examples(log))
@@ -71,13 +70,12 @@ def _from_age(age: str) -> str:
 
 
 def _examples(log: DataFrame) -> DataFrame:
-    """Per object and recent run: whether it ``changed`` there, its earlier ``rate``, and the features.
+    """Per object and run: whether it ``changed`` there, its earlier ``rate``, and the features.
 
     A feature is how far the rate within a scope lies from the overall rate, damped by one run at that rate.
     """
     runs = freeze(numbered_runs(log).selectExpr("*", "int(pmod(run_id div 86400000 + 3, 7)) AS weekday"))
-    recent = runs.where(f"age <= {TRAINING_RUNS}")
-    targets = recent.groupBy(*DATABASE).agg(*named(targets="collect_list(struct(run_id, age, weekday))"))
+    targets = runs.groupBy(*DATABASE).agg(*named(targets="collect_list(struct(run_id, age, weekday))"))
     counts = {
         f"{scope}_{name}": f"sum(bit_count({bits} & {mask}))"
         for scope, mask in _SCOPES.items()
