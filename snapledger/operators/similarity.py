@@ -1,32 +1,43 @@
-"""Exact grouping of sets by Jaccard similarity, without comparing all pairs.
+"""Exact grouping of sets by Jaccard similarity.
 
-Two similar sets differ in few members. If members are dealt into more than half that many *parts* by their hash,
-then in some part the two sets differ by at most one (the pigeonhole filter of Deng, Li, Wen and Feng, VLDB 2015).
-Each set is therefore filed under every part, whole and with each single member left out, and meets only the sets in
-the same buckets. There a 64-bit sketch rules out most of them, and the few that remain are compared in full.
+*Small sets* are filed under every subset that is large enough to be their overlap with a similar set. If two sets with
+the same subset are similar by it, both are similar to the smallest set that has it. One link per set and subset
+therefore gives the right groups, and no pairs are formed at all, however densely the sets lie.
+
+*Large sets* have too many such subsets. If their members are dealt by hash into more than half as many *parts* as two
+similar sets can differ by, then in some part the two differ by at most one (the pigeonhole filter of Deng, Li, Wen and
+Feng, VLDB 2015). Each is filed under every part, whole and with each single member left out, and meets only the sets
+in the same buckets. There a 64-bit sketch rules out most of them, and the few that remain are compared in full.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import named, struct_of
 from snapledger.operators.components import with_components
-from snapledger.operators.skew import greatest_per, join_summary
-from snapledger.session import freeze
+from snapledger.operators.skew import join_lookup, join_summary
+from snapledger.session import freeze, union_all
 
+# A set is small if neither its members nor the subsets to file it under are more than these.
+SMALL_SET_MEMBERS, SMALL_SET_SUBSETS = 64, 1200
 BLOCK_SIZE = 64
 FIRST_PARTNERS = 3
+# How often a bucket of many unrelated sets is split by their other members, before they are compared as they are.
+RESPLITS = 2
 
 
 def similar_groups(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
     """Add a ``component`` that sets share exactly if a chain of similar sets joins them.
 
-    A crowded bucket is cut into blocks, in which each set first tries only a few partners. That is linear, and
-    already joins most of a dense cluster. What stays outside the bucket's largest component then visits every
-    block, so no link between components is missed and no task gets a whole bucket.
+    A crowded bucket of large sets is cut into blocks, in which each set first tries only a few partners. That is
+    linear, and already joins most of a dense cluster. A bucket that still holds many components is split again. What
+    then stays outside a bucket's largest component visits every block, so no link between components is missed and
+    no task gets a whole bucket.
 
     Args:
         sets: One row per different set, with ``members``: a non-empty array without repeats.
@@ -34,43 +45,82 @@ def similar_groups(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -
         threshold: The least share of the members of either set that similar sets have in common.
     """
     numbered = freeze(sets.withColumn("set_id", F.monotonically_increasing_id()))
-    filed = freeze(_file(numbered, scope, threshold))
-    sizes = filed.groupBy("bucket").agg(*named(blocks=f"count(*) div {BLOCK_SIZE} + 1"))
-    crowded = freeze(sizes.where("blocks > 1"))
-    placed = join_summary(filed, crowded, ["bucket"]).selectExpr(
-        "*", "pmod(xxhash64(bucket, set_id), coalesce(blocks, 1)) AS block", "set_id AS node"
+    hashed = numbered.selectExpr(
+        "set_id",
+        f"xxhash64({', '.join(['0', *scope])}) AS bucket",
+        "size(members) AS size",
+        "transform(members, m -> xxhash64(m)) AS hashes",
     )
 
-    def joined(rows: DataFrame, node: str, candidates: DataFrame) -> DataFrame:
-        return with_components(rows, node, _confirmed(candidates.distinct(), numbered, scope, threshold))
+    def joined(rows: DataFrame, node: str, *candidates: DataFrame) -> DataFrame:
+        return with_components(rows, node, _confirmed(union_all(candidates).distinct(), numbered, scope, threshold))
+
+    small = _largest_small_size(threshold)
+    by_subset = _subset_links(hashed.where(f"size <= {small}"), small, threshold)
+    if hashed.where(f"size > {small}").isEmpty():
+        return joined(numbered, "set_id", by_subset).drop("set_id")
 
+    large_or_partner = hashed.where(f"size >= {math.ceil(threshold * (small + 1))}")
+    filed = freeze(_file(_unfiled(large_or_partner, threshold)))
+    crowded = freeze(filed.groupBy("bucket").agg(*named(blocks=f"count(*) div {BLOCK_SIZE} + 1")).where("blocks > 1"))
+    placed = _in_blocks(join_summary(filed, crowded, ["bucket"]))
     roomy, crowd = placed.where("blocks IS NULL"), placed.where("blocks > 1")
-    candidates = _candidates(roomy.where("whole"), roomy, threshold)
+    candidates = [by_subset, _candidates(roomy.where("whole"), roomy, threshold)]
     if crowded.isEmpty():
-        return joined(numbered, "set_id", candidates).drop("set_id")
+        return joined(numbered, "set_id", *candidates).drop("set_id")
 
-    candidates = candidates.unionByName(_a_few_each(_candidates(crowd, crowd.where("whole"), threshold)))
-    grouped = freeze(joined(numbered, "set_id", candidates).withColumnRenamed("component", "node"))
-    crowd = freeze(crowd.drop("node").join(grouped.select("set_id", "node"), "set_id"))
-    largest = greatest_per(crowd.groupBy("bucket", "node").count(), ["bucket"], ["count", "node"])
-    outsiders = join_summary(crowd, largest, ["bucket", "node"], "left_anti")
-    visiting = outsiders.withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
-    return joined(grouped, "node", _candidates(visiting, crowd, threshold)).drop("set_id", "node")
+    candidates.append(_a_few_each(_candidates(crowd, crowd.where("whole"), threshold)))
+    grouped = freeze(joined(numbered, "set_id", *candidates).withColumnRenamed("component", "node"))
+    crowd = crowd.drop("node", "blocks", "block").join(grouped.select("set_id", "node"), "set_id")
+    return joined(grouped, "node", *_across_components(crowd, hashed, threshold)).drop("set_id", "node")
 
 
-def _file(sets: DataFrame, scope: Sequence[str], threshold: Fraction) -> DataFrame:
-    """One narrow row per set and ``bucket``; ``whole`` is false where a member of the part was left out."""
-    whole_parts = "transform(sequence(0, parts - 1), p -> struct(p AS part, 0L AS left_out, true AS whole))"
-    less_one = "transform(hashes, h -> struct(int(pmod(h, parts)) AS part, h AS left_out, false AS whole))"
-    content = "left_out ^ bit_xor(left_out) OVER (PARTITION BY set_id, parts, part)"
+def _largest_small_size(threshold: Fraction) -> int:
+    def is_small(size: int) -> bool:
+        return sum(math.comb(size, kept) for kept in range(math.ceil(threshold * size), size + 1)) <= SMALL_SET_SUBSETS
+
+    return max(takewhile(is_small, range(SMALL_SET_MEMBERS + 1)))
+
+
+def _subset_links(sets: DataFrame, largest: int, threshold: Fraction) -> DataFrame:
+    """From each small set to the smallest set of each of its subsets, where that subset makes them similar."""
+    common, either = threshold.numerator, threshold.denominator
+    subsets = sets.selectExpr("*", "aggregate(hashes, bucket, (sum, h) -> sum ^ h) AS subset", "size AS kept", "0 AS last")
+    # Each step may take out one more member behind the ``last`` one taken out; 0 stands for none.
+    for step in range(largest - math.ceil(threshold * largest)):
+        may_shrink = f"kept = size - {step} AND last < size AND (kept - 1) * {either} >= size * {common}"
+        choices = subsets.selectExpr("*", f"explode(concat(array(0), if({may_shrink}, sequence(last + 1, size), array()))) AS out")
+        shrunk = {"subset": "subset ^ coalesce(get(hashes, out - 1), 0)", "kept": "kept - int(out > 0)", "last": "out"}
+        subsets = choices.withColumns({name: F.expr(sql) for name, sql in shrunk.items()}).drop("out")
+    subsets = subsets.select("set_id", "size", "subset", "kept")
+    smallest = subsets.groupBy("subset").agg(*named(other_id="min_by(set_id, size)", least="min(size)", sets="count(*)"))
     return (
-        sets.selectExpr(*scope, "set_id", "size(members) AS size", "transform(members, m -> xxhash64(m)) AS hashes")
-        .selectExpr("*", "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h >>> 58))) AS sketch")
-        .selectExpr("*", f"explode({_part_counts(threshold)}) AS parts")
-        .selectExpr(*scope, "set_id", "size", "sketch", "parts", f"inline(concat({whole_parts}, {less_one}))")
-        .selectExpr(
-            "set_id", "size", "sketch", "whole", f"xxhash64({', '.join([*scope, 'parts', 'part', content])}) AS bucket"
-        )
+        join_lookup(subsets, smallest.where("sets > 1"), ["subset"], "inner")
+        .where(f"set_id <> other_id AND kept * {either} >= (size + least - kept) * {common}")
+        .selectExpr("set_id", "other_id", "set_id AS a", "other_id AS b")
+    )
+
+
+def _unfiled(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set once for every number of ``parts``, as its own ``node`` and with no part ``used`` yet."""
+    sketch = "aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft(1L, int(h >>> 58)))"
+    described = sets.selectExpr("*", "set_id AS node", f"{sketch} AS sketch", "CAST(array() AS array<int>) AS used")
+    return described.selectExpr("*", f"explode({_part_counts(threshold)}) AS parts")
+
+
+def _file(sets: DataFrame) -> DataFrame:
+    """Split each ``bucket`` by the members outside the parts that it has ``used`` so far.
+
+    Gives one narrow row per set and new ``bucket``; ``whole`` is false where a member of the part was left out.
+    """
+    part = "int(pmod(xxhash64({}, h), parts))".format
+    unused = f"filter(hashes, h -> NOT array_contains(transform(used, (p, depth) -> p = {part('depth')}), true))"
+    whole_parts = "transform(sequence(0, parts - 1), p -> struct(p AS part, 0L AS left_out, true AS whole))"
+    less_one = f"transform({unused}, h -> struct({part('size(used)')} AS part, h AS left_out, false AS whole))"
+    content = "left_out ^ bit_xor(left_out) OVER (PARTITION BY set_id, bucket, parts, part)"
+    kept = ("set_id", "node", "size", "sketch", "parts")
+    return sets.selectExpr(*kept, "bucket", "used", f"inline(concat({whole_parts}, {less_one}))").selectExpr(
+        *kept, "whole", "array_append(used, part) AS used", f"xxhash64(bucket, parts, part, {content}) AS bucket"
     )
 
 
@@ -87,6 +137,27 @@ def _part_counts(threshold: Fraction) -> str:
     return f"array_distinct(transform(sequence({fewest}, {most}), {coarse}))"
 
 
+def _in_blocks(filed: DataFrame) -> DataFrame:
+    return filed.selectExpr("*", "pmod(xxhash64(bucket, set_id), coalesce(blocks, 1)) AS block")
+
+
+def _across_components(crowd: DataFrame, hashed: DataFrame, threshold: Fraction) -> Iterator[DataFrame]:
+    """All candidates between the different nodes of each bucket."""
+    for splits_left in range(RESPLITS, -1, -1):
+        crowd = freeze(crowd)
+        figures = named(
+            blocks=f"sum(count) div {BLOCK_SIZE} + 1", largest="max_by(node, count)", outsiders="sum(count) - max(count)"
+        )
+        mixed = freeze(crowd.groupBy("bucket", "node").count().groupBy("bucket").agg(*figures).where("outsiders > 0"))
+        tangled = f"outsiders > {BLOCK_SIZE} AND {splits_left} > 0"
+        placed = _in_blocks(join_lookup(crowd, mixed.where(f"NOT ({tangled})"), ["bucket"], "inner"))
+        visiting = placed.where("node <> largest").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        yield _candidates(visiting, placed, threshold)
+        if mixed.where(tangled).isEmpty():
+            return
+        crowd = _file(crowd.join(mixed.where(tangled), "bucket", "left_semi").join(hashed.select("set_id", "hashes"), "set_id"))
+
+
 def _candidates(these: DataFrame, those: DataFrame, threshold: Fraction) -> DataFrame:
     """Sets of different nodes that meet in a block. Two sketches differ in no more bits than the sets in members."""
     common, either = threshold.numerator, threshold.denominator

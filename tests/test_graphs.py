@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from snapledger.operators import similarity
 from snapledger.operators.components import with_components
 from snapledger.operators.lineage import snapshot_lineage
 from snapledger.operators.similarity import similar_groups
@@ -39,8 +40,12 @@ def test_components_of_chains_hubs_loops_and_lone_nodes(spark):
     assert groups(rows(labelled)) == brute_force_groups(range(600), edges)
 
 
-@pytest.mark.parametrize(("threshold", "block_size"), [(Fraction(4, 5), 64), (Fraction(4, 5), 2), (Fraction(3, 5), 3)])
-def test_similar_sets_are_grouped_exactly(spark, monkeypatch, threshold, block_size):
+@pytest.mark.parametrize(
+    ("threshold", "block_size", "small_set_subsets"),
+    [(Fraction(4, 5), 64, 1200), (Fraction(4, 5), 2, 1), (Fraction(3, 5), 3, 1200)],
+)
+def test_similar_sets_are_grouped_exactly(spark, monkeypatch, threshold, block_size, small_set_subsets):
+    monkeypatch.setattr("snapledger.operators.similarity.SMALL_SET_SUBSETS", small_set_subsets)
     monkeypatch.setattr("snapledger.operators.similarity.BLOCK_SIZE", block_size)
     random, scoped = Random(block_size), set()
     for size, universe in [(1, 9), (4, 14), (5, 14), (9, 30), (17, 40), (60, 500), (200, 900)] * 4:
@@ -64,6 +69,21 @@ def test_similar_sets_are_grouped_exactly(spark, monkeypatch, threshold, block_s
     assert groups(rows(grouped, "id", "component")) == brute_force_groups(range(len(sets)), links)
 
 
+def test_densely_lying_small_sets_are_grouped_without_looking_at_a_dissimilar_pair(spark, monkeypatch):
+    random, confirm, wasted = Random(3), similarity._confirmed, []
+
+    def counting(candidates, *arguments):
+        wasted.append(candidates.count() - (links := confirm(candidates, *arguments)).count())
+        return links
+
+    monkeypatch.setattr(similarity, "_confirmed", counting)
+    sets = list({frozenset(random.sample(range(20), random.randint(3, 13))) for _ in range(1200)})
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 5 * len(a & b) >= 4 * len(a | b)]
+    listed = small_frame(spark, list(enumerate(map(sorted, sets))), "id int, members array<bigint>")
+    grouped = rows(similar_groups(listed, [], Fraction(4, 5)), "id", "component")
+    assert (groups(grouped), wasted) == (brute_force_groups(range(len(sets)), links), [0])
+
+
 @pytest.mark.parametrize("stride", [1, 2], ids=["one chain", "two interleaved chains"])
 def test_lineage_has_no_limit_on_length(spark, stride):
     versions = range(1, 2500)
