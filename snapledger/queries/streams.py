@@ -39,7 +39,7 @@ INSTALMENTS = 3
 def stream_requests(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """Take in change requests, drop replays and stragglers, and land the rest as the feed of the next sync."""
     workspace = Workspace(spark, "request-intake")
-    job = RequestIntake(spark, workspace.path("job"))
+    job = RequestIntake(spark, workspace.path("job"), remove=workspace.remove)
     _replay(job, workspace, data_dir, ["change_feed"], instalments, order_by="polled_ts")
     return job.result()
 
@@ -112,7 +112,7 @@ FROM listed ANTI JOIN dropped USING ({SNAPSHOT}) GROUP BY ALL
 def stream_worker_timeouts(spark: SparkSession, data_dir: str, instalments: int = INSTALMENTS) -> DataFrame:
     """Watch handed-out work and the call log together: each share ended, failed or ran past the time limit."""
     workspace = Workspace(spark, "worker-watch")
-    job = WorkerWatch(spark, workspace.path("job"))
+    job = WorkerWatch(spark, workspace.path("job"), workspace.remove)
     _replay(job, workspace, data_dir, ["worker_slots", "run_log"], instalments, order_by="create_ts")
     job.finish()
     return job.result()

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, through the session's Hadoop file systems."""
 
+import re
 from collections.abc import Callable
 from uuid import uuid4
 
@@ -28,12 +29,15 @@ class Files:
         """The sorted names directly inside ``folder``; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+        return sorted(path.rpartition("/")[2] for path in self._paths(self._system.listStatus(self._path(folder))))
 
-    def folders(self, folder: str) -> list[str]:
-        """The sorted names of the subfolders of ``folder``."""
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(status.getPath().getName() for status in entries if status.isDirectory())
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths below ``folder`` that match a glob."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        return sorted(self._paths(self._system.globStatus(self._path(f"{literal}/{pattern}"))))
+
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
 
     def make_folder(self, path: str) -> None:
         if not self._system.mkdirs(self._path(path)):
@@ -69,6 +73,27 @@ class Files:
         if not self._system.rename(self._path(source), self._path(destination)):
             raise OSError(f"cannot rename {source} to {destination}")
 
+    def _paths(self, statuses) -> list[str]:
+        """The paths of a listing, joined in the JVM because fetching them one by one is slow."""
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+
+
+class FixedSetting:
+    """A short text in a file of a folder, which the first call that writes there decides for good."""
+
+    def __init__(self, files: Files, name: str):
+        self._files, self._path = files, f"{files.root}/{name}"
+
+    def stored(self) -> str | None:
+        return self._files.read_text(self._path) if self._files.exists(self._path) else None
+
+    def fix(self, value: str) -> None:
+        if not self._files.exists(self._path):
+            self._files.write_text(self._path, value)
+
 
 class Workspace(Files):
     """A new, uniquely named folder under ``spark.checkpoint.dir`` for the stores and streams of one job.

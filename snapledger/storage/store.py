@@ -17,7 +17,7 @@ from snapledger.schemas import OBJECT_LOG
 from snapledger.session import small_frame
 from snapledger.storage.call_log import Call, CallLog
 from snapledger.storage.database import Database
-from snapledger.storage.files import Files, Remover, Workspace
+from snapledger.storage.files import Files, FixedSetting, Remover, Workspace
 from snapledger.storage.snapshots import SnapshotFolder, namespace_of, version_of
 from snapledger.storage.tables import Batch, BatchTable
 
@@ -57,7 +57,7 @@ class LogState:
 
     def require_current(self) -> None:
         """Raise if another call has committed since this state was read."""
-        if self.table.batches() != self.batches:
+        if self.table.length() != len(self.batches):
             raise ConcurrentWrite(f"{self.table.root} has moved on since this call began")
 
     def append(self, rows: DataFrame, run_id: int, kind: str) -> None:
@@ -81,7 +81,10 @@ class Store:
         self.files = Files(spark, root)
         self.root = self.files.root
         self.remove = remove
-        self.db_name = self._settle_name(db_name)
+        self._name = FixedSetting(self.files, "db_name")
+        if (stored := self._name.stored()) and db_name not in (None, stored):
+            raise ValueError(f"{self.root} is the store of {stored}, not of {db_name}")
+        self.db_name = stored or db_name or DEFAULT_NAME
         self.snapshots = SnapshotFolder(spark, self.root)
         self.log = BatchTable(spark, f"{self.root}/object_log", STORE_LOG)
         self.calls = CallLog(spark, self.root, self.db_name)
@@ -108,8 +111,7 @@ class Store:
 
     def claim(self) -> None:
         """Fix the database's name before the first write."""
-        if not self.files.exists(self._name_file):
-            self.files.write_text(self._name_file, self.db_name)
+        self._name.fix(self.db_name)
 
     def call(self, method: str, now: datetime | None) -> AbstractContextManager[Call]:
         """Log a call that writes to this store."""
@@ -163,15 +165,3 @@ class Store:
         state.require_current()
         for folder in found & wanted:
             self.remove(self.snapshots.path(folder))
-
-    @property
-    def _name_file(self) -> str:
-        return f"{self.root}/db_name"
-
-    def _settle_name(self, asked: str | None) -> str:
-        if not self.files.exists(self._name_file):
-            return asked or DEFAULT_NAME
-        stored = self.files.read_text(self._name_file)
-        if asked not in (None, stored):
-            raise ValueError(f"{self.root} is the store of {stored}, not of {asked}")
-        return stored

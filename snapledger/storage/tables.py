@@ -1,12 +1,14 @@
 """Parquet tables that grow by whole batches: a batch is seen completely or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.errors import ConcurrentWrite
+from snapledger.functions.sql import quoted
 from snapledger.operators.skew import greatest_per
 from snapledger.session import is_small, small_frame
 from snapledger.storage.files import Files, Remover
@@ -32,11 +34,12 @@ class Batch(NamedTuple):
 
 
 class BatchTable:
-    """An append-only table with one writer at a time.
+    """An append-only table.
 
-    Spark writes each batch to a new folder under ``data``, and an empty file of the same name under
-    ``commits`` then makes it visible. That needs neither an atomic rename nor an overwrite, so it is safe on
-    object stores, and a write that dies halfway leaves nothing that a reader could pick up.
+    Spark writes each batch to a new folder under ``data``. A small marker folder that names the batch is then renamed
+    to the next free position under ``commits``, which makes it visible. A write that dies halfway leaves nothing that
+    a reader could pick up. Where folders are renamed atomically, as on HDFS and local disks, only one of two racing
+    writers can take a position.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str):
@@ -44,16 +47,33 @@ class BatchTable:
         self.schema = schema
         self.files = Files(spark, root)
         self.root = self.files.root
+        self._known_length = 0
+
+    def length(self) -> int:
+        """The number of commits. Positions have no gaps, so a few probes find it without a listing."""
+        length, step = self._known_length, 1
+        while step:
+            if self.files.exists(self._marker(length + step)):
+                length, step = length + step, 2 * step
+            else:
+                step //= 2
+        self._known_length = length
+        return length
+
+    def at(self, position: int) -> Batch:
+        """The batch of a commit, counted from 1."""
+        return self._marked(f"{position:012d}")[0]
 
     def batches(self) -> list[Batch]:
         """The committed batches, oldest first."""
-        return sorted(map(Batch.parse, self.files.names(f"{self.root}/commits")))
+        return self._marked("[0-9]*")
 
-    def before(self, number: int) -> list[Batch]:
-        return [batch for batch in self.batches() if batch.number < number]
+    def newest_first(self) -> Iterator[Batch]:
+        """The committed batches, each looked up only when it is asked for."""
+        return map(self.at, range(self.length(), 0, -1))
 
     def last(self) -> Batch | None:
-        return max(self.batches(), default=None)
+        return next(self.newest_first(), None)
 
     def folder(self, batch: Batch) -> str:
         return f"{self.root}/data/{batch.name}"
@@ -79,9 +99,15 @@ class BatchTable:
 
     def commit(self, batch: Batch, after: Batch | None) -> None:
         """Make a staged batch visible, provided that ``after`` is still the table's last batch."""
-        if self.last() != after or (after is not None and batch.number <= after.number):
-            raise ConcurrentWrite(f"{self.root} has moved on; batch {batch.number} was not committed")
-        self.files.write_text(f"{self.root}/commits/{batch.name}")
+        length = self.length()
+        if after == (self.at(length) if length else None) and (after is None or batch.number > after.number):
+            draft = f"{self.root}/commits/_{batch.token}"
+            self.files.write_text(f"{draft}/{batch.name}", batch.name)
+            # If the position has just been taken, the draft ends up inside the winner's marker, where nobody looks.
+            self.files.rename(draft, self._marker(length + 1))
+            if self.at(length + 1) == batch:
+                return
+        raise ConcurrentWrite(f"{self.root} has moved on; batch {batch.number} was not committed")
 
     def append(self, rows: DataFrame, number: int, kind: str = "rows", note: str | None = None) -> Batch:
         """Stage and commit in one step."""
@@ -101,6 +127,26 @@ class BatchTable:
         staged = set(map(Batch.parse, self.files.names(f"{self.root}/data"))).difference(committed)
         return [self.folder(batch) for batch in sorted(staged) if committed and batch.number <= committed[-1].number]
 
+    def retire(self, remove: Remover | None, keep: int) -> None:
+        """Hand ``remove`` the rows of all but the newest ``keep`` batches, in a table that never reads those again."""
+        if remove is not None:
+            superseded = map(self.folder, islice(self.newest_first(), keep, None))
+            for folder in reversed(list(takewhile(self.files.exists, superseded))):
+                remove(folder)
+
+    def as_sql(self) -> str:
+        """A query for the committed rows that stays current as the table grows."""
+        data, markers = quoted(f"{self.root}/data/*"), quoted(f"{self.root}/commits/[0-9]*/[0-9]*")
+        committed = f"split_part(_metadata.file_path, '/', -2) IN (SELECT value FROM text.{markers})"
+        return f"SELECT * FROM parquet.{data} WHERE {committed}"
+
+    def _marker(self, position: int) -> str:
+        return f"{self.root}/commits/{position:012d}"
+
+    def _marked(self, positions: str) -> list[Batch]:
+        paths = self.files.matching(f"{self.root}/commits", f"{positions}/[0-9]*")
+        return [Batch.parse(path.rpartition("/")[2]) for path in paths]
+
 
 class KeyedTable:
     """A table of one row per key that a stream keeps up to date.
@@ -149,20 +195,16 @@ class KeyedTable:
             self._table.append(changes, number, "changes")
         else:
             self._table.append(self._merged(stored.unionByName(changes)), number, "full")
-            self._clear_before(current[0])
+            # The batches merged just now stay for one more merge, since a reader may still have them open.
+            self._table.retire(self._remove, keep=len(current) + 1)
 
     def _current(self) -> list[Batch]:
-        batches = self._table.batches()
-        start = max((at for at, batch in enumerate(batches) if batch.kind == "full"), default=0)
-        return batches[start:]
+        batches = []
+        for batch in self._table.newest_first():
+            batches.insert(0, batch)
+            if batch.kind == "full":
+                break
+        return batches
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return greatest_per(rows, self._keys, ["upserted_in"], rows.columns).where(f"NOT ({self._deleted})")
-
-    def _clear_before(self, oldest_kept: Batch) -> None:
-        """The batches merged just now stay for one more merge, since a reader may still have them open."""
-        if self._remove is not None:
-            for batch in self._table.batches():
-                if batch < oldest_kept:
-                    self._remove(self._table.folder(batch))
-                    self._remove(f"{self._table.root}/commits/{batch.name}")

@@ -1,6 +1,8 @@
 """Taking in change requests continuously."""
 
+from collections.abc import Iterable
 from datetime import timedelta
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,9 +11,13 @@ from snapledger.operators.feeds import COMPLETE
 from snapledger.operators.ordered import Groups, Running, per_group
 from snapledger.operators.skew import join_lookup, least_per
 from snapledger.schemas import CHANGE_FEED, DATABASE, NAME
+from snapledger.session import is_small
+from snapledger.storage.files import Remover
 from snapledger.storage.tables import BatchTable
 from snapledger.streaming.job import StreamJob
 
+BATCHES_PER_MERGE = 16
+
 _REQUEST = [*DATABASE, "request_id"]
 _POLL = [*DATABASE, "polled_ts"]
 
@@ -23,27 +29,36 @@ class RequestIntake(StreamJob):
     newest request of its database's earlier polls. Spark's own watermark is one for the whole stream and moves
     only between batches; this one is per database and per poll, so a busy database cannot make a quiet one
     late and batch borders do not matter. Polls must arrive in order, each within one batch.
+
+    The ids of every ``BATCHES_PER_MERGE`` batches are merged into one folder, and folders of equal span with each
+    other, so the number of folders that a batch opens grows with the logarithm of the job's age.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=1)):
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, lateness: timedelta = timedelta(hours=1), remove: Remover | None = None
+    ):
+        super().__init__(spark, root, remove)
         self._lateness = lateness // timedelta(microseconds=1)
         self._landed = BatchTable(spark, f"{root}/requests", CHANGE_FEED)
+        self._merged_ids = BatchTable(spark, f"{root}/ids", "db_name string, request_id bigint")
         self._marks = BatchTable(spark, f"{root}/marks", "db_name string, newest timestamp")
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed.where(COMPLETE)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
+        earlier = (marks for marks in self._marks.newest_first() if marks.number < number)
         polls = (
             batch.groupBy(*_POLL)
             .agg(*named(newest="max(request_ts)"))
-            .unionByName(self._marks.read(self._marks.before(number)[-1:]), allowMissingColumns=True)
+            .unionByName(self._marks.read(list(islice(earlier, 1))), allowMissingColumns=True)
         )
         if not self._landed.has_reached(number):
-            self._landed.append(self._unseen(self._timely(batch, polls)), number)
+            self._landed.append(self._unseen(self._timely(batch, polls), batch), number)
         if not self._marks.has_reached(number):
             self._marks.append(polls.groupBy(*DATABASE).agg(*named(newest="max(newest)")), number)
+        self._marks.retire(self.remove, keep=2)
+        self._merge_ids()
 
     def result(self) -> DataFrame:
         return self._landed.read().select(*_REQUEST, *NAME, "bytes", "request_ts", "polled_ts")
@@ -58,7 +73,31 @@ class RequestIntake(StreamJob):
         in_time = f"mark IS NULL OR unix_micros(mark) - unix_micros(request_ts) <= {self._lateness}"
         return join_lookup(batch, marks, _POLL).where(in_time)
 
-    def _unseen(self, requests: DataFrame) -> DataFrame:
+    def _unseen(self, requests: DataFrame, batch: DataFrame) -> DataFrame:
         ranked = requests.selectExpr("*", "bytes IS NULL AS size_unknown")
         first = least_per(ranked, _REQUEST, ["polled_ts", "request_ts", *NAME, "size_unknown", "bytes"])
-        return first.drop("size_unknown").join(self._landed.read(), _REQUEST, "left_anti")
+        merges = self._merged_ids.length()
+        seen = self._ids(_covering(merges), range(merges * BATCHES_PER_MERGE, self._landed.length()))
+        if not is_small(seen):
+            # This way round, a small batch is what moves, and the history is only scanned.
+            seen = seen.join(batch, _REQUEST, "left_semi")
+        return first.drop("size_unknown").join(seen, _REQUEST, "left_anti")
+
+    def _merge_ids(self) -> None:
+        for done in range(self._merged_ids.length(), self._landed.length() // BATCHES_PER_MERGE):
+            absorbed = sorted(set(_covering(done)) - set(_covering(done + 1)))
+            ids = self._ids(absorbed, range(done * BATCHES_PER_MERGE, (done + 1) * BATCHES_PER_MERGE))
+            self._merged_ids.append(ids.hint("rebalance"), done + 1)
+            if self.remove is not None:
+                for merge in absorbed:
+                    self.remove(self._merged_ids.folder(self._merged_ids.at(merge)))
+
+    def _ids(self, merges: Iterable[int], batches: range) -> DataFrame:
+        """The ids in some merges, counted from 1, and in some landed batches, counted from 0."""
+        unmerged = self._landed.read([self._landed.at(batch + 1) for batch in batches])
+        return self._merged_ids.read([self._merged_ids.at(merge) for merge in merges]).union(unmerged.select(*_REQUEST))
+
+
+def _covering(merges: int) -> list[int]:
+    """The merges that together hold all ids. Each spans as many merges as its lowest set bit is worth."""
+    return [merges >> bit << bit for bit in range(merges.bit_length()) if merges >> bit & 1]

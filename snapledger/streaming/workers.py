@@ -8,6 +8,7 @@ from snapledger.operators.calls import CLOSING
 from snapledger.operators.workers import DEADLINE, close_slots
 from snapledger.schemas import SLOT
 from snapledger.session import freeze
+from snapledger.storage.files import Remover
 from snapledger.storage.tables import BatchTable
 from snapledger.streaming.job import StreamJob
 
@@ -27,8 +28,8 @@ class WorkerWatch(StreamJob):
     batch, with the closing rows that a slot may yet need.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, remove: Remover | None = None):
+        super().__init__(spark, root, remove)
         self._outcomes = BatchTable(spark, f"{root}/outcomes", f"{_SLOT_COLUMNS}, outcome string, closed_ts timestamp")
         self._carried = BatchTable(spark, f"{root}/carried", f"{_SLOT_COLUMNS}, log_id bigint, status string")
 
@@ -79,3 +80,4 @@ class WorkerWatch(StreamJob):
         self._carried.append(
             needed.unionByName(undecided, allowMissingColumns=True), step, note=json.dumps([slots_at, log_at])
         )
+        self._carried.retire(self.remove, keep=1)

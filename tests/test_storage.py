@@ -6,7 +6,7 @@ import pytest
 
 from snapledger.errors import ConcurrentWrite
 from snapledger.session import freeze, shared_folder, small_frame
-from snapledger.storage.tables import BatchTable, KeyedTable
+from snapledger.storage.tables import Batch, BatchTable, KeyedTable
 from tests.builders import local_path
 from tests.compare import rows
 
@@ -54,6 +54,27 @@ def test_a_batch_is_invisible_until_it_is_committed(spark, workspace):
     assert table.abandoned() == [table.folder(overtaken)]
 
 
+def test_of_two_commits_that_both_pass_their_check_exactly_one_succeeds(spark, workspace, monkeypatch):
+    slow, fast = (BatchTable(spark, workspace.path("table"), "id bigint") for _ in range(2))
+    rename = slow.files.rename
+    monkeypatch.setattr(slow.files, "rename", lambda *paths: (fast.append(spark.range(1), 1), rename(*paths)))
+    with pytest.raises(ConcurrentWrite):
+        slow.append(spark.range(5), 1)
+    assert rows(slow.read()) == rows(spark.sql(slow.as_sql())) == [(0,)]
+
+
+def test_the_last_of_ten_thousand_commits_is_found_by_a_few_probes(spark, workspace, monkeypatch):
+    table, probes = BatchTable(spark, workspace.path("table"), "id bigint"), []
+    for position in range(1, 10_001):
+        (marker := local_path(table.root) / f"commits/{position:012d}").mkdir(parents=True)
+        (marker / Batch(position, "rows", "token").name).touch()
+    exists = table.files.exists
+    monkeypatch.setattr(table.files, "exists", lambda path: probes.append(path) or exists(path))
+    assert table.last().number == 10_000 and len(probes) < 60
+    probes.clear()
+    assert table.append(spark.range(1), 10_001) == table.last() and len(probes) < 10
+
+
 @pytest.mark.parametrize(("small_bytes", "batches_left"), [(0, 3), (1 << 20, 2)], ids=["large table", "small table"])
 def test_upserts_survive_replays_and_merges(spark, workspace, monkeypatch, small_bytes, batches_left):
     monkeypatch.setattr("snapledger.session.SMALL_BYTES", small_bytes)

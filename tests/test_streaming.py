@@ -10,13 +10,14 @@ from snapledger import Settings
 from snapledger.operators.fingerprints import group_fingerprints
 from snapledger.queries import streams
 from snapledger.queries.defaults import EXPORT_TIME
-from snapledger.schemas import RUN_LOG, SOURCE_OBJECTS, WORKER_SLOTS
+from snapledger.schemas import CHANGE_FEED, OBJECT, RUN_LOG, SOURCE_OBJECTS, WORKER_SLOTS
 from snapledger.session import small_frame
 from snapledger.sources.records import read_table, stream_table
 from snapledger.storage.tables import BatchTable
 from snapledger.streaming.job import StreamJob
 from snapledger.streaming.listings import ContinuousSync
 from snapledger.streaming.registers import RollingFingerprints
+from snapledger.streaming.requests import RequestIntake
 from snapledger.streaming.workers import WorkerWatch
 from tests.builders import contents, january, records
 from tests.compare import assert_matches_sql, rows
@@ -55,6 +56,17 @@ def test_a_crash_after_any_commit_loses_and_doubles_nothing(spark, awkward_dir,
     assert next(crashes) >= streams.INSTALMENTS
 
 
+def test_the_intake_remembers_old_ids_in_few_folders(spark, workspace, monkeypatch):
+    monkeypatch.setattr("snapledger.streaming.requests.BATCHES_PER_MERGE", 2)
+    monkeypatch.setattr("snapledger.session.SMALL_BYTES", 0)
+    job, shared = RequestIntake(spark, workspace.root, remove=workspace.remove), dict.fromkeys(OBJECT, "X")
+    for number in range(9):
+        polled = [{"request_id": request, "request_ts": january(1), "polled_ts": january(1, number)} for request in range(number + 1)]
+        job.absorb(records(spark, CHANGE_FEED, polled, **shared), number)
+    assert rows(job.result(), "request_id") == [(request,) for request in range(9)]
+    assert [len(workspace.names(workspace.path(f"{table}/data"))) for table in ("ids", "marks")] == [1, 2]
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, workspace, awkward_dir):
     read_table(spark, awkward_dir, "object_log").repartition(5).write.parquet(workspace.path("object_log.parquet"))
     assert_matches_sql(
