@@ -16,6 +16,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def one_of(column: str, values: Iterable[str]) -> str:
+    """SQL for ``column IN (values)``. As hexadecimal text, any number of any strings reach Spark in one call."""
+    literals = ", ".join(f"CAST(X'{value.encode().hex()}' AS string)" for value in sorted(values))
+    return f"{column} IN ({literals})" if literals else "false"
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {existing.lower() for existing in rows.columns}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from snapledger.errors import RunNotFound, UnknownMethod
 from snapledger.functions.sql import named
+from snapledger.operators.calls import MILESTONE
 from snapledger.operators.history import CREATED, DROPPED
 from snapledger.plans.compact import compact_store as compact
 from snapledger.plans.daily import backfill, daily_cycle
@@ -230,6 +231,7 @@ def method_entry_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
     calls = (
         store.calls.read()
+        .where(MILESTONE)
         .selectExpr("*", "min(log_id) OVER (PARTITION BY db_name, session_id) AS began")
         .selectExpr("*", "dense_rank() OVER (PARTITION BY db_name ORDER BY began) AS call_no")
     )

@@ -1,15 +1,15 @@
 """Source databases whose objects share one shape and arrive packed into one table."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.hashing import row_schema
-from snapledger.functions.sql import named, struct_of
+from snapledger.functions.sql import named, one_of, struct_of
 from snapledger.operators.fingerprints import group_fingerprints, payload_of
 from snapledger.schemas import NAME
 from snapledger.session import freeze, is_small, small_frame
@@ -17,8 +17,6 @@ from snapledger.sources.base import Name, Source
 from snapledger.sources.records import read_table
 from snapledger.storage.snapshots import LEVEL_COLUMNS, LEVELS, SnapshotFolder, levels_of
 
-LONGEST_PUSHED_LIST = 1000
-
 
 class PackedSource(Source):
     """Any number of objects, scanned in one pass and copied in one write.
@@ -80,17 +78,19 @@ class PackedSource(Source):
 
     def _rows_near(self, names: Collection[Name]) -> DataFrame:
         """At least the rows of ``names``, under a filter that lets the scan skip other objects' files."""
-        if len(names) > LONGEST_PUSHED_LIST:
-            return self.rows
-        schemas, tables = sorted({schema for schema, _ in names}), sorted({table for _, table in names})
-        return self.rows.where(F.col("table_schema").isin(schemas) & F.col("table_name").isin(tables))
+        schemas, tables = {schema for schema, _ in names}, {table for _, table in names}
+        return self.rows.where(f"{one_of('table_schema', schemas)} AND {one_of('table_name', tables)}")
 
 
 class _ScannedSource(PackedSource):
-    """A packed source whose fingerprints have already been taken."""
+    """A packed source that is fingerprinted together with others, by whichever of them is asked first."""
+
+    def __init__(self, listing: DataFrame, rows: DataFrame, scan: Callable[[], DataFrame]):
+        super().__init__(listing, rows)
+        self._scan = scan
 
     def fingerprints(self) -> DataFrame:
-        return self.listing.selectExpr("*", "CAST(NULL AS bigint) AS bytes")
+        return self._scan().selectExpr("*", "CAST(NULL AS bigint) AS bytes")
 
 
 @dataclass
@@ -124,8 +124,15 @@ class DailyExports:
     def scanned(self, days: Sequence[date]) -> list[PackedSource]:
         """The database on each of several days. Past exports do not change, so one pass fingerprints them all."""
         wanted = F.col("seen_on").isin(list(days))
-        prints = freeze(group_fingerprints(self.rows.where(wanted), [*NAME, "seen_on"], self.listings.where(wanted)))
-        return [_ScannedSource(_of_day(prints, day), _of_day(self.rows, day)) for day in days]
+
+        @cache
+        def scan() -> DataFrame:
+            return freeze(group_fingerprints(self.rows.where(wanted), [*NAME, "seen_on"], self.listings.where(wanted)))
+
+        def source(day: date) -> PackedSource:
+            return _ScannedSource(_of_day(self.listings, day), _of_day(self.rows, day), lambda: _of_day(scan(), day))
+
+        return [source(day) for day in days]
 
 
 def _of_day(rows: DataFrame, day: date | None) -> DataFrame:

@@ -1,5 +1,6 @@
 """The call log: a BEGIN row and then an END or FAILURE row for every call.
 
+A call about many objects has PROGRESS rows in between, so that no line is lost and no row grows without bound.
 Rows are small JSON files written without a Spark job, so a failure is recorded even when the executors are
 what failed.
 """
@@ -12,8 +13,10 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from snapledger.functions.messages import ERROR_CODE_MARKER, ERROR_TEXT_MARKER, LINE_BREAK
+from snapledger.functions.sql import quoted
 from snapledger.functions.times import moment
 from snapledger.schemas import RUN_LOG
 from snapledger.session import small_frame
@@ -22,36 +25,49 @@ from snapledger.storage.files import Files
 # ``log_position`` is the newest run id that the object log held when the row was written.
 CALL_LOG = f"{RUN_LOG}, log_position bigint"
 
-DETAIL_CHARACTERS = 100_000
+DETAILS_PER_ROW = 1000
 
 
 class Call:
-    """A call in progress: its time, its id and the lines it has noted."""
+    """A call in progress: its time, its id and the lines it has noted.
 
-    def __init__(self, method: str, now: datetime | None):
+    Args:
+        log_progress: Takes the call and a message of details to log ahead of its end. A call that is not logged has none.
+    """
+
+    def __init__(self, method: str, now: datetime | None, log_progress: Callable[["Call", str], None] | None = None):
         self.method = method
         self.now = moment(now)
         self.session_id = secrets.randbits(62)
+        self._log_progress = log_progress
         self._started = time.monotonic()
-        self._lines: list[str] = []
-        self._detail_characters = 0
+        self._lines: list[tuple[str, bool]] = []
+        self._details = 0
 
     def clock(self) -> datetime:
         """The call's own time plus however long it has been running."""
         return self.now + timedelta(seconds=time.monotonic() - self._started)
 
     def note(self, text: str) -> None:
-        self._lines.append(f"{LINE_BREAK}{self.clock():%H:%M:%S} {text.replace(LINE_BREAK, ' ')}")
+        """Add a line to the row that ends the call."""
+        self._lines.append((self._line(text), False))
 
     def detail(self, text: str) -> None:
-        """Note a line about one object, while the message has room. The object log always has them all."""
-        if self._detail_characters <= DETAIL_CHARACTERS:
-            self._detail_characters += len(text)
-            self.note(text if self._detail_characters <= DETAIL_CHARACTERS else "MORE OBJECTS: see the object log")
+        """Add a line about one object. Every ``DETAILS_PER_ROW`` of them move out into a PROGRESS row."""
+        if self._log_progress is None:
+            return
+        self._lines.append((self._line(text), True))
+        self._details += 1
+        if self._details % DETAILS_PER_ROW == 0:
+            self._log_progress(self, "".join(line for line, is_detail in self._lines if is_detail))
+            self._lines = [(line, is_detail) for line, is_detail in self._lines if not is_detail]
 
     @property
     def message(self) -> str:
-        return "".join(self._lines)
+        return "".join(line for line, _ in self._lines)
+
+    def _line(self, text: str) -> str:
+        return f"{LINE_BREAK}{self.clock():%H:%M:%S} {text.replace(LINE_BREAK, ' ')}"
 
 
 class CallLog:
@@ -67,10 +83,15 @@ class CallLog:
             return small_frame(self._spark, [], CALL_LOG)
         return self._spark.read.schema(CALL_LOG).json(self._files.root)
 
+    def as_sql(self) -> str:
+        """A query for the rows that stays current as the log grows."""
+        columns = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in StructType.fromDDL(CALL_LOG))
+        return f"SELECT {', '.join(columns)} FROM json.{quoted(self._files.root)}"
+
     @contextmanager
     def record(self, method: str, now: datetime | None, log_position: Callable[[], int | None]) -> Iterator[Call]:
         """Log a call around a ``with`` block. An error is logged and then raised on."""
-        call = Call(method, now)
+        call = Call(method, now, lambda call, details: self._write(call, "PROGRESS", log_position(), details))
         call.note(f"{method} BEGIN")
         self._write(call, "BEGIN", log_position())
         try:
@@ -93,7 +114,7 @@ class CallLog:
             if name not in present and not name.startswith("_"):
                 other._add(name, self._files.read_text(f"{self._files.root}/{name}"))
 
-    def _write(self, call: Call, status: str, log_position: int | None) -> None:
+    def _write(self, call: Call, status: str, log_position: int | None, message: str | None = None) -> None:
         row = {
             "log_id": time.time_ns(),
             "db_name": self._db_name,
@@ -103,7 +124,7 @@ class CallLog:
             "partition_id": 0,
             "method": call.method,
             "status": status,
-            "message": call.message,
+            "message": message or call.message,
             "log_position": log_position,
         }
         self._add(f"{row['log_id']}-{call.session_id}.json", json.dumps(row))

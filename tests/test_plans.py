@@ -30,6 +30,12 @@ def test_counting_requested_objects_skips_other_objects_and_all_content(spark, s
     assert "ReadSchema: struct<table_schema:string,table_name:string,seen_on:date>" in plan
 
 
+def test_any_number_of_requested_names_reaches_the_scan(spark, sample_dir):
+    exports, names = DailyExports.read(spark, sample_dir), ["it's ${x}\\", *map(str, range(1500))]
+    plan = plan_of(exports.on(exports.first_day).row_counts([("S", name) for name in names]))
+    assert sorted(re.search(r"In\(table_name, \[(.*?)\]", plan)[1].split(",")) == sorted(names)
+
+
 def test_the_feed_cutoff_reaches_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(ingestion_ts" in plan_of(feeds.latest_notifications(spark, sample_dir))
 

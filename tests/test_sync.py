@@ -1,14 +1,17 @@
 """What a sync copies and records, by fingerprint and by feed, and how it recovers."""
 
-from datetime import datetime
+from datetime import datetime, time
 
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import PySparkException
 
 from snapledger import (
+    DailyExports,
     PackedSource,
     Settings,
     Store,
+    backfill,
     record_copies,
     snapshot_copy,
     sync_database,
@@ -71,11 +74,12 @@ def test_odd_names_stay_apart(spark, store):
 
 def test_long_work_lists_are_copied_page_by_page(spark, store, monkeypatch):
     monkeypatch.setattr("snapledger.session.PAGE_ROWS", 2)
-    monkeypatch.setattr("snapledger.sources.packed.LONGEST_PUSHED_LIST", 1)
+    monkeypatch.setattr("snapledger.storage.call_log.DETAILS_PER_ROW", 2)
     database = {f"S.T{number}": list(range(number)) for number in range(5)}
     sync_database(packed(spark, database), store)
     assert contents(store.as_of()) == database
     assert rows(verify_store(store), "status") == [("ok",)] * 5
+    assert rows(calls.copy_events(store.calls.read(), store.log.read()), "recorded") == [(True,)] * 5
 
 
 def test_a_hot_object_is_written_by_many_tasks(spark, store, configure, monkeypatch):
@@ -138,6 +142,25 @@ def test_a_failed_sync_is_logged_and_its_leftovers_are_never_read(spark, store,
     assert unrecorded_copies(reopened).count() == (0 if may_delete else 1)
 
 
+def test_every_copy_is_logged_even_if_a_large_sync_fails_before_its_manifest(spark, store):
+    source = packed(spark, {f"S.TABLE_WITH_A_LONG_NAME_{number}": [] for number in range(2100)})
+    source.copy = lambda *arguments: fail()
+    with pytest.raises(OSError, match="connection lost"):
+        sync_database(source, store)
+    assert statuses(store.calls.read()) == ["SYNC BEGIN", "SYNC PROGRESS", "SYNC PROGRESS", "SYNC FAILURE"]
+    events = calls.copy_events(store.calls.read(), store.log.read())
+    assert rows(events, "count(*)", "count(DISTINCT source_name)") == [(2100, 2100)]
+    assert rows(calls.call_durations(store.calls.read()), "outcome") == [("FAILURE",)]
+
+
+def test_a_scan_that_fails_in_a_backfill_is_logged(spark, store, sample_dir):
+    exports = DailyExports.read(spark, sample_dir)
+    broken = DailyExports(exports.listings, exports.rows.selectExpr("*", "string(raise_error('unreadable')) AS extra"))
+    with pytest.raises(PySparkException, match="unreadable"):
+        backfill(broken, store, time(9))
+    assert statuses(store.calls.read()) == ["SYNC BEGIN", "SYNC FAILURE"]
+
+
 def test_tasks_that_die_halfway_through_writing_double_no_rows(spark, store):
     def die_at_first_attempt(batches):
         yield from batches
