@@ -13,6 +13,10 @@ class ObjectNotFound(SnapledgerError):
     """A run or a published layer has no object of that name."""
 
 
+class UnreadableSource(SnapledgerError):
+    """A source folder holds something that cannot be read as a whole table."""
+
+
 class SnapshotRecorded(SnapledgerError):
     """The log already holds that version of the object, so it may not be written again."""
 

@@ -97,15 +97,22 @@ def pending_requests(feed: DataFrame, log: DataFrame, high_water_mark: bool = Tr
     The feed is cut to each object's newest request *before* served ones are removed. The other way about, a
     superseded request would step in on the next sync.
     """
-    newest = greatest_per(feed.where(COMPLETE), OBJECT, ["request_ts", "request_id", "bytes"])
     wanted = "status = 'pending'" if high_water_mark else "status <> 'logged'"
     return (
-        classify_requests(newest, log)
+        classify_requests(_newest_requests(feed), log)
         .where(wanted)
         .selectExpr(*OBJECT, "false AS check_fingerprint", "bytes", "request_id", "request_ts")
     )
 
 
+def unserved_requests(feed: DataFrame, log: DataFrame, high_water_mark: bool = True) -> DataFrame:
+    """:func:`pending_requests` where feed and log are of one database, whose mark is then a single value."""
+    requests = _newest_requests(feed).join(log.selectExpr("request_id AS served"), F.expr("request_id = served"), "left_anti")
+    if not high_water_mark:
+        return requests
+    return requests.where(F.col("request_ts") > F.coalesce(log.agg(F.max("source_commit_ts")).scalar(), instant(NO_HISTORY)))
+
+
 def uncopied_deliveries(feed: DataFrame, log: DataFrame) -> DataFrame:
     """Like :func:`pending_requests`, for a log whose request ids were made elsewhere and cannot be matched.
 
@@ -159,6 +166,10 @@ def delivery_gaps(notifications: DataFrame) -> DataFrame:
     )
 
 
+def _newest_requests(feed: DataFrame) -> DataFrame:
+    return greatest_per(feed.where(COMPLETE), OBJECT, ["request_ts", "request_id", "bytes"])
+
+
 def _delivery_feed(notifications: DataFrame, provider: Provider) -> DataFrame:
     return newest_deliveries(notifications, provider).select(
         *DATABASE,

@@ -17,7 +17,8 @@ from snapledger.operators.changes import (
     match_inventory,
     next_versions,
 )
-from snapledger.operators.feeds import as_requests, pending_requests
+from snapledger.operators.feeds import as_requests, unserved_requests
+from snapledger.operators.history import CREATED
 from snapledger.plans.compact import drop_expired
 from snapledger.schemas import NAME, VIEW
 from snapledger.session import freeze, pages, union_in_stages
@@ -110,8 +111,11 @@ class _Job:
         """Tasks for the pending requests of a feed. It is often a live view, so it is read exactly once."""
         if "db_name" in feed.columns:
             feed = feed.where(F.col("db_name") == self.store.db_name)
-        requests = pending_requests(freeze(self.store.labelled(feed)), self.state.rows, self.settings.high_water_mark)
-        return self.unscanned(match_inventory(requests, self.store.labelled(self.source.inventory())))
+        requests = self.store.labelled(feed)
+        # The other rows of a store's own log only repeat the ids and times of these.
+        copies = self.state.rows.where(CREATED)
+        source, requests = self.source.narrowed(unserved_requests(requests, copies, self.settings.high_water_mark))
+        return self.unscanned(match_inventory(requests, self.store.labelled(source.inventory())))
 
     def unscanned(self, requests: DataFrame) -> DataFrame:
         """Tasks for requests that are served without a look at the content."""

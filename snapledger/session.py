@@ -31,6 +31,7 @@ def local_session(cpus: int | str = "*", memory: str = "4g", options: dict[str,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
         "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # A sync is many short jobs; these cut the fixed cost of planning and compiling each.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
@@ -106,6 +107,13 @@ def union_in_stages(summaries: Iterable[DataFrame], width: int = UNION_WIDTH) ->
     return union_all(pending) if pending else None
 
 
+def union_of_groups(spark: SparkSession, summarise: Callable[[T], DataFrame], groups: Sequence[T]) -> DataFrame:
+    """Stack the small results of one or more groups. Several are computed side by side, each in a job of its own."""
+    if len(groups) == 1:
+        return summarise(*groups)
+    return union_in_stages(concurrently(spark, lambda group: freeze(summarise(group)), groups))
+
+
 def concurrently(spark: SparkSession, job: Callable[[T], R], items: Iterable[T], limit: int = 8) -> list[R]:
     """Submit one Spark job per item, ``limit`` at a time, so that small tables do not leave the cluster idle."""
     with ThreadPoolExecutor(limit) as pool:

@@ -18,6 +18,13 @@ class Source(ABC):
         """This source without anything it remembers of earlier reads. Every sync begins with it."""
         return self
 
+    def narrowed(self, requests: DataFrame) -> tuple["Source", DataFrame]:
+        """A source with at least the requested objects, and the ``requests`` to use from here on.
+
+        Where taking stock costs something per object, this leaves the other objects out.
+        """
+        return self, requests
+
     @abstractmethod
     def inventory(self) -> DataFrame:
         """Every object with ``table_type``, ``bytes`` and ``last_altered``, as far as known. Reads no rows."""

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,15 +13,13 @@ from snapledger.errors import ObjectNotFound
 from snapledger.functions.hashing import row_schema
 from snapledger.functions.sql import named, quoted
 from snapledger.operators.fingerprints import fingerprint_tables
-from snapledger.schemas import BASE_TABLE, SYSTEM_SCHEMA, VIEW
-from snapledger.session import UNION_WIDTH, concurrently, small_frame, union_all, union_in_stages
+from snapledger.schemas import BASE_TABLE, NAME, SYSTEM_SCHEMA, VIEW
+from snapledger.session import UNION_WIDTH, concurrently, freeze, small_frame, union_all, union_of_groups
 from snapledger.sources.base import Name, Source
+from snapledger.sources.folders import discover
 from snapledger.storage.files import Files
 from snapledger.storage.snapshots import SnapshotFolder
 
-# The file endings that are recognised in a folder, with the options to read them by.
-FORMATS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": "true"}}
-
 _SIZE = "bytes bigint, last_altered timestamp"
 _CONTENT = "row_count bigint, fingerprint bigint"
 
@@ -68,28 +66,35 @@ class TableSource(Source):
             for name, table in tables.items()
             if name[0] != SYSTEM_SCHEMA
         }
+        self._copied: dict[Name, Observation] = {}
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, schema: str = "MAIN", only: Collection[str] | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        schema: str = "MAIN",
+        only: Collection[str] | None = None,
+        ignore: Collection[str] = (),
+        options: Mapping[Name, Mapping[str, str]] | None = None,
     ) -> "TableSource":
-        """Discover tables: every file or folder ``<name>.<format>``, or ``only`` those of some names.
+        """Discover the tables of a folder, as :func:`snapledger.sources.folders.discover` describes.
 
-        Tables directly in ``folder`` belong to ``schema``. Any other subfolder is a schema of its own name.
+        Args:
+            schema: The schema of the tables directly in ``folder``.
+            only: Take just the tables of ``schema`` with these names.
+            ignore: Patterns such as ``*.md`` for the names of files and folders that are not data.
+            options: Reader options by table, such as ``{("MAIN", "prices"): {"sep": ";"}}``.
         """
-        files = Files(spark, folder)
-        if not files.exists(files.root):
-            raise ObjectNotFound(f"no source folder {folder}")
-        tables = _tables_in(spark, files, files.root, schema)
-        for entry in files.folders(files.root):
-            if _is_visible(entry) and _format_of(entry) is None:
-                tables |= _tables_in(spark, files, f"{files.root}/{entry}", entry)
-        if only is not None:
-            absent = [name for name in only if (schema, name) not in tables]
-            if absent:
-                raise ObjectNotFound(f"{folder} has no table {', '.join(absent)}")
-            tables = {(schema, name): tables[schema, name] for name in only}
-        return cls(spark, tables)
+        found = discover(spark, folder, schema, ignore)
+        wanted, options = found if only is None else [(schema, name) for name in only], options or {}
+        if absent := [name for name in (*wanted, *options) if name not in found]:
+            raise ObjectNotFound(f"{folder} has no table {', '.join(map('.'.join, absent))}")
+
+        def table(name: Name) -> SourceTable:
+            return SourceTable(partial(found[name].load, spark, options.get(name, {})), path=found[name].path)
+
+        return cls(spark, {name: table(name) for name in wanted})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, schemas: Iterable[str]) -> "TableSource":
@@ -117,6 +122,11 @@ class TableSource(Source):
         """An open DataFrame keeps the list of files that it first saw, and would hide later ones."""
         return TableSource(self.spark, {name: replace(table) for name, table in self.tables.items()})
 
+    def narrowed(self, requests: DataFrame) -> tuple["TableSource", DataFrame]:
+        requests = freeze(requests)
+        names = map(tuple, requests.select(*NAME).toLocalIterator())
+        return TableSource(self.spark, {name: self.tables[name] for name in names if name in self.tables}), requests
+
     def inventory(self) -> DataFrame:
         return self._gather(self.tables, _SIZE, _file_sizes)
 
@@ -128,7 +138,11 @@ class TableSource(Source):
         return self._gather(self.tables, _CONTENT, _fingerprints).drop("table_type")
 
     def row_counts(self, names: Sequence[Name]) -> DataFrame:
-        return self._gather(names, "row_count bigint", _row_counts).drop("table_type")
+        """Tables that were just copied have been counted on the way."""
+        if not self._copied.keys() >= set(names):
+            return self._gather(names, "row_count bigint", _row_counts).drop("table_type")
+        counts = [(*name, self._copied[name].get["rows"]) for name in names]
+        return small_frame(self.spark, counts, "table_schema string, table_name string, row_count bigint")
 
     def catalog_inventory(self, catalog: str) -> DataFrame:
         """Take stock: type, rows, size and last change of every object, under the name ``catalog``."""
@@ -143,7 +157,9 @@ class TableSource(Source):
 
     def copy(self, locations: Mapping[Name, str], snapshots: SnapshotFolder, parallelism: int) -> None:
         def copy_one(name: Name) -> None:
-            snapshots.write(self.tables[name].rows, locations[name])
+            counted = Observation()
+            snapshots.write(self.tables[name].rows.observe(counted, *named(rows="count(*)")), locations[name])
+            self._copied[name] = counted
 
         concurrently(self.spark, copy_one, locations, parallelism)
 
@@ -165,7 +181,7 @@ class TableSource(Source):
                     rows = rows.unionByName(figures, allowMissingColumns=True)
             return rows.groupBy("number").agg(*named(**{field: f"max({field})" for field in fields})).drop("number")
 
-        return union_in_stages(map(measured, batched(names, UNION_WIDTH)), width=2) if names else measured([])
+        return union_of_groups(self.spark, measured, list(batched(names, UNION_WIDTH)) or [()])
 
 
 def _file_sizes(spark: SparkSession, tables: Mapping[int, SourceTable]) -> DataFrame | None:
@@ -195,28 +211,6 @@ def _scan(spark: SparkSession, tables: Mapping[int, SourceTable], checked: set[i
     return fingerprint_tables(dict(opened), checked) if opened else None
 
 
-def _is_visible(entry: str) -> bool:
-    return not entry.startswith(("_", "."))
-
-
-def _format_of(entry: str) -> str | None:
-    name, _, ending = entry.rpartition(".")
-    return ending if name and ending in FORMATS else None
-
-
-def _tables_in(spark: SparkSession, files: Files, folder: str, schema: str) -> dict[Name, SourceTable]:
-    tables = {}
-    for entry in filter(_is_visible, files.names(folder)):
-        if kind := _format_of(entry):
-            path = f"{folder}/{entry}"
-            tables[schema, entry.removesuffix(f".{kind}")] = SourceTable(partial(_load, spark, path, kind), path=path)
-    return tables
-
-
-def _load(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    return spark.read.load(path, kind, **FORMATS[kind])
-
-
 def _catalog_table(spark: SparkSession, name: Name) -> SourceTable:
     qualified = ".".join(map(quoted, name))
 

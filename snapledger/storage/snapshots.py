@@ -11,6 +11,7 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import batched, chain, compress
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from snapledger.errors import SnapshotMissing
 from snapledger.functions.hashing import fingerprint, hash_sums, no_hash, row_hash
 from snapledger.functions.names import folder_name, snapshot_name
 from snapledger.functions.sql import named, struct_of
-from snapledger.session import UNION_WIDTH, concurrently, pages, small_frame, union_all, union_in_stages
+from snapledger.session import UNION_WIDTH, concurrently, pages, small_frame, union_all, union_of_groups
 from snapledger.storage.files import Files
 
 LEVELS = ("stored_in", "stored_as", "stored_by")
@@ -135,8 +136,8 @@ class SnapshotFolder:
         empty = sorted(set(locations) - self.present(locations))
         if empty:
             self.write(content.limit(0), empty[0])
-        for location in empty[1:]:
-            self.files.copy(self.path(empty[0]), self.path(location))
+            with ThreadPoolExecutor(LOOKUPS_AT_ONCE) as pool:
+                list(pool.map(partial(self.files.copy, self.path(empty[0])), map(self.path, empty[1:])))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """One snapshot with the columns it was copied with."""
@@ -152,8 +153,8 @@ class SnapshotFolder:
 
     def measure(self, snapshots: Iterable[Snapshot]) -> DataFrame:
         """Read snapshots afresh: per ``location`` its rows, bytes and, if checked, fingerprint."""
-        measured = union_in_stages(map(self._measure, batched(_by_shape(snapshots), UNION_WIDTH)), width=2)
-        return small_frame(self.spark, [], _MEASURES) if measured is None else measured
+        groups = list(batched(_by_shape(snapshots), UNION_WIDTH))
+        return union_of_groups(self.spark, self._measure, groups) if groups else small_frame(self.spark, [], _MEASURES)
 
     def _scan(self, alike: Sequence[Snapshot]) -> DataFrame:
         columns = alike[0].columns
