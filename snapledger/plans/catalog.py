@@ -1,5 +1,7 @@
 """Offering a database to SQL consumers, as permanent views in the session's catalog."""
 
+import re
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -8,6 +10,9 @@ from snapledger.schemas import NAME
 from snapledger.session import concurrently, freeze, pages
 from snapledger.storage.database import Database
 from snapledger.storage.snapshots import SnapshotFolder
+from snapledger.storage.store import Store
+
+LOG_SCHEMA = "ledger_logs"
 
 
 def create_views(database: Database, prefix: str) -> DataFrame:
@@ -40,6 +45,14 @@ def create_views(database: Database, prefix: str) -> DataFrame:
     return views.select(*NAME, "view_schema", "view_name")
 
 
+def create_log_views(store: Store, prefix: str) -> None:
+    """Make the views ``object_log`` and ``call_log`` in the schema ``<prefix>ledger_logs``. They never go stale."""
+    schema = quoted(re.sub(r"\W", "_", prefix + LOG_SCHEMA, flags=re.ASCII))
+    store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    for name, log in (("object_log", store.log), ("call_log", store.calls)):
+        store.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {log.as_sql()}")
+
+
 def _view_names(entries: DataFrame, prefix: str) -> DataFrame:
     plain = {
         "view_schema": F.lower(F.regexp_replace(F.concat(F.lit(prefix), "table_schema"), r"\W", "_")),

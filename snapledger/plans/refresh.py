@@ -2,11 +2,14 @@
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.messages import RUN_MARKER
 from snapledger.operators.publishing import merged_listing
-from snapledger.storage.call_log import CallLog
+from snapledger.plans.catalog import create_log_views, create_views
+from snapledger.schemas import NAME
+from snapledger.storage.call_log import Call, CallLog
 from snapledger.storage.store import Store
 from snapledger.storage.target import Target
 
@@ -17,6 +20,9 @@ def publish_run(store: Store, target: Target, selector: int = 0, now: datetime |
     Each schema of the run is replaced as a whole; schemas that the run lacks stay as they were published. The
     store is only read, so it may be a read-only replica. A call that fails leaves consumers where they were.
 
+    If the target has a catalog prefix, its SQL views follow the switch, along with views of the store's two logs.
+    Should that part fail, the next refresh puts them right.
+
     Args:
         selector: A run id, 0 for the newest intact run, -1 for the intact run before it, and so on.
     """
@@ -24,10 +30,23 @@ def publish_run(store: Store, target: Target, selector: int = 0, now: datetime |
         run_id = store.resolve(selector)
         call.note(f"{RUN_MARKER}{run_id}")
         current = target.generations.last()
-        listing = store.database(store.manifest(run_id)).listing
-        store.snapshots.require(listing)
-        listing = listing.withColumn("store_root", F.nullif("store_root", F.lit(target.root)))
+        objects = store.database(store.manifest(run_id)).listing
+        store.snapshots.require(objects)
+        listing = objects.withColumn("store_root", F.nullif("store_root", F.lit(target.root)))
         if current is not None:
             listing = merged_listing(listing, target.generations.read([current]))
         target.switch(target.prepare(listing, store, current), current)
+        _log_objects(call, objects)
+        if prefix := target.catalog_prefix:
+            create_views(target.published(), prefix)
+            create_log_views(store, prefix)
         return run_id
+
+
+def _log_objects(call: Call, objects: DataFrame) -> None:
+    schemas = set()
+    for schema, name, namespace, snapshot in objects.select(*NAME, "namespace", "snapshot_name").toLocalIterator():
+        call.detail(f"PUBLISH {schema}.{name} FROM {namespace}.{snapshot}")
+        schemas.add(schema)
+    for schema in sorted(schemas):
+        call.detail(f"PUBLISH SCHEMA: {schema}")

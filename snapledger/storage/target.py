@@ -1,10 +1,12 @@
 """A target: the layer that consumers read, which maps original names to the snapshots of a store."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.storage.call_log import CallLog
 from snapledger.storage.database import LISTING, Database
-from snapledger.storage.files import Files, Remover, Workspace
+from snapledger.storage.files import Files, FixedSetting, Remover, Workspace
 from snapledger.storage.store import DEFAULT_NAME, Store
 from snapledger.storage.tables import Batch, BatchTable
 
@@ -17,23 +19,33 @@ class Target:
 
     Args:
         remove: How the target's owner deletes a folder; used for listings that a stopped refresh left staged.
+        catalog_prefix: Makes every refresh also repoint SQL views, in the schemas that start with it. The first
+            refresh that has one stores it; later openings can leave it out.
     """
 
-    def __init__(self, spark: SparkSession, root: str, remove: Remover | None = None):
+    def __init__(self, spark: SparkSession, root: str, remove: Remover | None = None, catalog_prefix: str | None = None):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root
         self.remove = remove
         self.generations = BatchTable(spark, f"{self.root}/published", LISTING)
+        self._prefix = FixedSetting(self.files, "catalog_prefix")
+        self._asked_prefix = catalog_prefix
+        if catalog_prefix not in (None, self.catalog_prefix):
+            raise ValueError(f"{self.root} is published under the prefix {self.catalog_prefix}, not {catalog_prefix}")
 
     @classmethod
     def inside(cls, workspace: Workspace, name: str = "target") -> "Target":
         """The target ``name`` of a workspace."""
         return cls(workspace.spark, workspace.path(name), remove=workspace.remove)
 
+    @property
+    def catalog_prefix(self) -> str | None:
+        return self._prefix.stored() or self._asked_prefix
+
     def published(self) -> Database:
         """What consumers see now. Later refreshes do not change the returned database."""
-        return Database(self.generations.read(self.generations.batches()[-1:]), self.root)
+        return Database(self.generations.read(list(islice(self.generations.newest_first(), 1))), self.root)
 
     def object_log(self) -> DataFrame:
         """The object log of the store that was last published here."""
@@ -54,6 +66,8 @@ class Target:
 
     def switch(self, generation: Batch, after: Batch | None) -> None:
         """Move all consumers to a prepared generation."""
+        if self._asked_prefix:
+            self._prefix.fix(self._asked_prefix)
         self.generations.commit(generation, after)
         if self.remove is not None:
             for folder in self.generations.abandoned():
