@@ -3,10 +3,13 @@
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.errors import SnapledgerError
+from snapledger.functions.times import moment
+from snapledger.operators.feeds import Provider, catalog_change_feed, latest_notifications
 from snapledger.plans.compact import compact_store, due_for_removal
 from snapledger.plans.refresh import publish_run
 from snapledger.plans.replicate import replicate_store
@@ -30,28 +33,42 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Copy the changed tables of a source folder into a store."""
-    run_id = sync_database(
-        TableSource.from_folder(spark, arguments.source),
-        Store(spark, arguments.store, arguments.db_name),
-        feed=spark.read.parquet(arguments.feed) if arguments.feed else None,
-        settings=Settings(arguments.keep, arguments.time_zone, arguments.parallelism),
-        spare=[Target(spark, folder) for folder in arguments.spare],
-    )
-    print("nothing to copy" if run_id is None else f"recorded run {run_id}")
+    """Copy the changed tables of a source into a store, and print the folders that can now be deleted."""
+    store, now = Store(spark, arguments.store, arguments.db_name), moment(None)
+    if arguments.catalog:
+        source = TableSource.from_catalog(spark, arguments.source.split(","))
+    else:
+        source = TableSource.from_folder(spark, arguments.source, ignore=arguments.ignore)
+    settings = Settings(arguments.keep, arguments.time_zone, arguments.parallelism)
+    spare = [Target(spark, folder) for folder in arguments.spare]
+    run_id = sync_database(source, store, _feed(source, arguments, now), now, settings, spare)
+    print("nothing to copy" if run_id is None else f"recorded run {run_id}", file=sys.stderr)
+    _print_due(store)
+
+
+def _feed(source: TableSource, arguments: argparse.Namespace, now: datetime) -> DataFrame | None:
+    if arguments.by_timestamps:
+        return catalog_change_feed(source.inventory(), now)
+    if arguments.notifications:
+        table, schema, time_zone = arguments.notifications
+        return latest_notifications(source.spark.read.parquet(table), Provider(schema, time_zone), arguments.since)
+    return source.spark.read.parquet(arguments.feed) if arguments.feed else None
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish a run of a store under the original names."""
-    print(
-        f"published run {publish_run(Store(spark, arguments.store), Target(spark, arguments.target), arguments.run_id)}"
-    )
+    target = Target(spark, arguments.target, catalog_prefix=arguments.catalog_prefix)
+    print(f"published run {publish_run(Store(spark, arguments.store), target, arguments.run_id)}")
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Drop the snapshots that no recent run needs, and print the folders that can now be deleted."""
     store = Store(spark, arguments.store)
     compact_store(store, arguments.keep, spare=[Target(spark, folder) for folder in arguments.spare])
+    _print_due(store)
+
+
+def _print_due(store: Store) -> None:
     for folder in due_for_removal(store):
         print(folder)
 
@@ -89,7 +106,18 @@ def _parser() -> argparse.ArgumentParser:
     verify = command("verify", _verify, "store")
     command("replicate", _replicate, "store", "replica")
 
-    sync.add_argument("--feed", help="Parquet table of copy requests; without it every table is fingerprinted")
+    sync.add_argument("--catalog", action="store_true", help="the source is catalog schemas, separated by commas")
+    sync.add_argument("--ignore", action="append", default=[], help="pattern for names in the source that are not data")
+    feeds = sync.add_mutually_exclusive_group()
+    feeds.add_argument("--feed", help="Parquet table of copy requests; without any feed every table is fingerprinted")
+    feeds.add_argument("--by-timestamps", action="store_true", help="copy the tables whose files have a new time")
+    feeds.add_argument(
+        "--notifications", nargs=3, metavar=("TABLE", "SCHEMA", "ZONE"), help="copy what a provider has announced"
+    )
+    sync.add_argument(
+        "--since", type=datetime.fromisoformat, default="2000-01-01", help="ignore notifications loaded before this"
+    )
+    refresh.add_argument("--catalog-prefix", help="also keep SQL views in the schemas that start with this")
     sync.add_argument("--db-name", help="the database's name in the logs, fixed by the first sync")
     sync.add_argument("--time-zone", default=DEFAULTS.time_zone, help="zone of the dates in namespace names")
     sync.add_argument("--parallelism", type=int, default=DEFAULTS.parallelism, help="tables copied at a time")

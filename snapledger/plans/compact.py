@@ -1,18 +1,22 @@
 """COMPACT: give up the snapshots that no recent run needs."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.names import snapshot_name
-from snapledger.operators.retention import drop_records, empty_namespaces, expired_snapshots
-from snapledger.schemas import DATABASE, RUN
-from snapledger.session import freeze, union_all
+from snapledger.operators.history import LISTED, LIVE, snapshot_register
+from snapledger.operators.retention import drop_records, expired_snapshots
+from snapledger.schemas import RUN
+from snapledger.session import PAGE_ROWS, concurrently, freeze, union_all
 from snapledger.storage.call_log import Call
-from snapledger.storage.snapshots import version_of
-from snapledger.storage.store import DROPS, Store
+from snapledger.storage.snapshots import namespace_of, version_of
+from snapledger.storage.store import DROPS, LogState, Store
 from snapledger.storage.tables import Batch
 from snapledger.storage.target import Target
 
@@ -37,36 +41,72 @@ def drop_expired(store: Store, keep: int, call: Call, spare: Sequence[Target] =
     if keep < 1:
         raise ValueError("at least one run must be kept")
     state = store.state()
-    if len(state.runs) > keep:
-        log, run_id = state.rows, state.next_run_id(call.now)
-        drops = freeze(drop_records(log, expired_snapshots(log, keep, _published_runs(spare)), run_id, call.now))
+    recent = _uncompacted(store, state)
+    if outdated := recent.runs[:-keep]:
+        spared, run_id = _published_runs(store, spare), state.next_run_id(call.now)
+        # A manifest repeats the CREATE row of each snapshot, which may itself lie further back.
+        listed = recent.rows.where(LISTED).withColumn("action", F.lit("CREATE"))
+        drops = freeze(drop_records(listed, expired_snapshots(recent.rows, keep, spared), run_id, call.now))
         if not drops.isEmpty():
             state.append(drops, run_id, DROPS)
+        oldest_spared = None if spared is None else spared.agg(F.min("run_id")).first()[0]
+        if settled := [run for run in outdated if oldest_spared is None or run.number < oldest_spared]:
+            store.files.write_text(_compacted_marker(store, settled[-1]))
     sweep(store, call)
 
 
 def sweep(store: Store, call: Call) -> None:
-    """Hand what is due to the store's remover, and remember the compactions that are thereby complete."""
-    unswept = [] if store.remove is None else _unswept(store)
-    for line, folder in _removals(store, unswept):
-        store.remove(folder)
-        call.detail(line)
+    """Hand what is due to the store's remover, note how much remains, and remember the compactions that are complete."""
+    unswept, remaining = _unswept(store), Counter()
+    for page in batched(_removals(store, unswept), PAGE_ROWS):
+        folders = [removal.folder for removal in page if removal.folder]
+        if store.remove is None:
+            present = store.snapshots.present(folders)
+            remaining.update(removal.compaction for removal in page if removal.folder in present)
+        else:
+            concurrently(store.spark, store.remove, [store.snapshots.path(folder) for folder in folders])
+            for removal in page:
+                call.detail(removal.line)
     for batch in unswept:
-        store.files.write_text(f"{store.root}/swept/{batch.name}")
+        if not remaining[batch.number]:
+            store.files.write_text(f"{store.root}/swept/{batch.name}")
+    if remaining:
+        call.note(f"FOLDERS DUE FOR REMOVAL: {remaining.total()}")
 
 
 def due_for_removal(store: Store) -> Iterator[str]:
-    """The folders of dropped snapshots and emptied namespaces that still exist.
+    """The folders of emptied namespaces and of other dropped snapshots that still exist.
 
     The list holds until the next sync, which may put a new snapshot into an old namespace.
     """
-    return (folder for _, folder in _removals(store, _unswept(store)) if store.files.exists(folder))
+    due = (removal.folder for removal in _removals(store, _unswept(store)) if removal.folder)
+    for page in batched(due, PAGE_ROWS):
+        yield from map(store.snapshots.path, sorted(store.snapshots.present(page)))
 
 
-def _published_runs(targets: Sequence[Target]) -> DataFrame | None:
+class _Removal(NamedTuple):
+    """What a compaction gave up. A snapshot that goes with its whole namespace has no ``folder`` of its own."""
+
+    compaction: int
+    line: str
+    folder: str | None
+
+
+def _uncompacted(store: Store, state: LogState) -> LogState:
+    """The log after the newest run that compaction is done with. It lists every snapshot that is still live."""
+    done = next((run for run in reversed(state.runs) if store.files.exists(_compacted_marker(store, run))), None)
+    return LogState(state.table, [batch for batch in state.batches if done is None or batch > done])
+
+
+def _compacted_marker(store: Store, run: Batch) -> str:
+    return f"{store.root}/compacted/{run.name}"
+
+
+def _published_runs(store: Store, targets: Sequence[Target]) -> DataFrame | None:
     if not targets:
         return None
-    return union_all(target.published().listing.select(*RUN) for target in targets).distinct()
+    shown = union_all(target.published().listing.select(*RUN) for target in targets)
+    return shown.where(F.col("db_name") == store.db_name).distinct()
 
 
 def _unswept(store: Store) -> list[Batch]:
@@ -74,14 +114,17 @@ def _unswept(store: Store) -> list[Batch]:
     return [batch for batch in store.log.batches() if batch.kind == DROPS and batch.name not in swept]
 
 
-def _removals(store: Store, batches: Sequence[Batch]) -> Iterator[tuple[str, str]]:
-    """A log line and a folder for each snapshot that ``batches`` dropped, then for each namespace they emptied."""
+def _removals(store: Store, batches: Sequence[Batch]) -> Iterator[_Removal]:
+    """Each snapshot that ``batches`` dropped, then each namespace that they emptied."""
     if not batches:
         return
-    drops = store.log.read(batches)
-    label = F.concat_ws(".", "curr_schema_name", snapshot_name())
-    for name, location in drops.select(label, "location").toLocalIterator():
-        yield f"DROP TABLE: {name}", store.snapshots.path(version_of(location))
-    touched = drops.selectExpr(*DATABASE, "curr_schema_name AS schema_name", "split_part(location, '/', 1) AS folder")
-    for namespace in empty_namespaces(store.log.read(), touched.distinct()).toLocalIterator():
-        yield f"DROP SCHEMA: {namespace.schema_name}", store.snapshots.path(namespace.folder)
+    live = snapshot_register(_uncompacted(store, store.state()).rows).where(LIVE)
+    in_use = live.selectExpr("curr_schema_name", "true AS in_use").distinct()
+    drops = store.log.read(batches).join(in_use, "curr_schema_name", "left")
+    emptied: dict[str, _Removal] = {}
+    for drop in drops.select("run_id", "curr_schema_name", "location", "in_use", snapshot_name().alias("name")).toLocalIterator():
+        namespace, folder = drop.curr_schema_name, version_of(drop.location) if drop.in_use else None
+        yield _Removal(drop.run_id, f"DROP TABLE: {namespace}.{drop.name}", folder)
+        if not drop.in_use:
+            emptied[namespace] = _Removal(drop.run_id, f"DROP SCHEMA: {namespace}", namespace_of(drop.location))
+    yield from emptied.values()

@@ -1,10 +1,13 @@
 """What a compaction drops, what it spares, and who does the deleting."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
 from snapledger import Settings, Store, compact_store, due_for_removal, publish_run, sync_database
 from snapledger.errors import RunNotFound
+from snapledger.operators.calls import search_run_log
 from snapledger.storage.store import DROPS
 from tests.builders import contents, january, local_path, packed, statuses, stored
 from tests.compare import rows
@@ -61,11 +64,37 @@ def test_without_a_remover_nothing_is_deleted_and_the_folders_are_reported(spark
     assert list(due_for_removal(store)) == []
 
 
+def test_calls_say_how_many_folders_remain_and_stop_looking_once_they_are_gone(spark, three_runs, monkeypatch):
+    store = Store(spark, three_runs.root)
+    compact_store(store, keep=1)
+    for folder in list(due_for_removal(store)):
+        three_runs.remove(folder)
+    compact_store(store, keep=1)
+    assert rows(search_run_log(store.calls.read(), "due for removal"), "status", "right(first_line, 3)") == [("END", ": 3")]
+    monkeypatch.setattr(store.log, "read", lambda *batches: pytest.fail("the log was read again"))
+    compact_store(store, keep=1)
+
+
+def test_a_store_opened_by_its_path_frees_space_through_its_owner(spark, three_runs):
+    handed_over = []
+
+    def remove(folder: str) -> None:
+        handed_over.append(folder.rpartition("=")[2])
+        shutil.rmtree(local_path(folder))
+
+    compact_store(Store(spark.newSession(), three_runs.root, remove=remove), keep=1)
+    assert stored(three_runs) == NEWEST_RUN
+    assert sorted(handed_over) == ["A_000001", "B_000001", "S_2024_01_02"]
+
+
 def test_a_published_run_can_be_spared(three_runs, target):
     publish_run(three_runs, target, selector=-2)
     compact_store(three_runs, keep=1, spare=[target])
     assert dropped(three_runs) == ["A2"]
     assert contents(target.published()) == contents(three_runs.as_of(-1)) == {"S.A": [1], "S.B": [1], "S.C": []}
+    publish_run(three_runs, target)
+    compact_store(three_runs, keep=1, spare=[target])
+    assert (dropped(three_runs), stored(three_runs)) == (["A1", "A2", "B1"], NEWEST_RUN)
 
 
 def test_a_sync_compacts_by_its_settings(spark, three_runs):

@@ -1,12 +1,15 @@
 """Discovering and syncing databases of differently shaped tables, from code and from the command line."""
 
+from datetime import datetime
+
 import pytest
 
 from snapledger import SourceTable, Store, TableSource, Target, sync_database
 from snapledger.cli import main
 from snapledger.errors import ObjectNotFound
 from snapledger.operators.feeds import catalog_change_feed
-from tests.builders import january, local_path, manifest
+from snapledger.schemas import NOTIFICATIONS
+from tests.builders import january, local_path, manifest, records
 from tests.compare import rows
 
 
@@ -98,10 +101,29 @@ def test_many_tables_are_fingerprinted_in_bounded_groups(spark, monkeypatch):
     ) == [(size, size == 3) for size in range(7)]
 
 
-def test_a_feed_sync_never_opens_tables_that_were_not_requested(spark, store):
-    source = TableSource(spark, {("S", "A"): spark.range(2), ("S", "B"): SourceTable(lambda: pytest.fail("opened"))})
-    requests = catalog_change_feed(source.inventory().where("table_name = 'A'"), january(1))
-    assert manifest(store, sync_database(source, store, requests)) == ["CREATE A1"]
+def test_a_feed_sync_neither_opens_nor_lists_tables_that_were_not_requested(spark, workspace, store):
+    requested = TableSource(spark, {("S", "A"): spark.range(2), ("S", "E"): spark.range(9).where("false")})
+    unlistable = SourceTable(lambda: pytest.fail("opened"), path=workspace.path("nowhere"))
+    requests = catalog_change_feed(requested.inventory(), january(1))
+    run_id = sync_database(requested.with_tables({("S", "B"): unlistable}), store, requests)
+    assert manifest(store, run_id) == ["CREATE A1", "CREATE E1"]
+    assert rows(store.manifest(run_id), "source_row_count", "target_row_count") == [(0, 0), (2, 2)]
+
+
+def test_the_command_line_derives_feeds_and_reads_catalogs(spark, workspace, capsys):
+    spark.sql("CREATE DATABASE depot")
+    for name in "ab":
+        spark.range(1).write.saveAsTable(f"depot.{name}")
+    sync = ["sync", "depot", workspace.path("store"), "--catalog", "--keep", "1"]
+    assert main([*sync, "--by-timestamps"]) == main([*sync, "--by-timestamps"]) == 0
+    assert capsys.readouterr().out == ""
+
+    announced = [{"db_name": "LOCAL", "view_name": "b", "ingestion_ts": datetime(2999, 1, 1)}]
+    records(spark, NOTIFICATIONS, announced).write.parquet(workspace.path("sent"))
+    assert main([*sync, "--notifications", workspace.path("sent"), "depot", "UTC"]) == 0
+    store = Store(spark, workspace.path("store"))
+    assert [manifest(store, run) for run in store.run_ids()] == [["CREATE a1", "CREATE b1"], ["REFERENCE a1", "CREATE b2"]]
+    assert capsys.readouterr().out.endswith("stored_as=b_000001\n")
 
 
 def test_the_command_line_runs_the_whole_chain(spark, workspace, capsys):
