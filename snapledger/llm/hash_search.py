@@ -139,7 +139,8 @@ class MultiIndex:
 def _search(queries: Vectors, shard: Vectors, coder: Coder, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     index, lengths = MultiIndex(coder.codes(shard.matrix)), _lengths(shard.matrix)
     longest, shortest = lengths.max(), lengths.min()
-    for query_id, query, code, length in zip(*queries, coder.codes(queries.matrix), _lengths(queries.matrix), strict=True):
+    codes = coder.codes(queries.matrix)
+    for query_id, query, code, length in zip(*queries, codes, _lengths(queries.matrix), strict=True):
         seen = np.zeros(len(shard.ids), bool)
         seen[shard.row_of(query_id)] = True
         rows, scores, radius = np.empty(0, np.intp), np.empty(0), coder.radius(-1)

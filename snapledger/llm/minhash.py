@@ -35,7 +35,7 @@ class Similarity:
             raise ValueError(f"{self} is out of range")
 
     def miss_probability(self, jaccard: float) -> float:
-        """The chance that two texts share no table key: 2 in a million at 0.75 with the defaults, 1 in 20 million at 0.8."""
+        """The chance that two texts share no table key; by default 2 in a million at 0.75, and far less above."""
         agree = jaccard**self.hashes_per_half
         return (1 - agree) ** (self.halves - 1) * (1 - agree + self.halves * agree)
 

@@ -17,7 +17,7 @@ from snapledger.functions.sql import named, spare_name
 from snapledger.llm.minhash import SIGNATURE_COLUMNS, SKETCH_WORDS, Similarity
 from snapledger.llm.runtime import map_slices, row_key, spool, utf8, with_fields
 from snapledger.operators.components import with_components
-from snapledger.operators.skew import join_lookup, join_summary
+from snapledger.operators.skew import join_lookup, join_summary, least_per
 
 # A bucket with more members is crowded.
 SMALL_BUCKET = 12
@@ -82,7 +82,8 @@ class _Search:
         halves = self._nodes.select("node", F.explode("halves").alias("half"))
         shared = halves.groupBy("half").count().where("count > 1").select("half")
         grouped = join_lookup(halves, shared, ["half"], "inner").groupBy("node")
-        return spool(grouped.agg(F.sort_array(F.collect_list("half")).alias("halves")).where("size(halves) > 1"), "halves")
+        sharing = grouped.agg(F.sort_array(F.collect_list("half")).alias("halves"))
+        return spool(sharing.where("size(halves) > 1"), "halves")
 
     def _leader_links(self, sharing: DataFrame) -> DataFrame:
         """Links from each node to the most typical and to the closest of its buckets' leaders.
@@ -103,7 +104,8 @@ class _Search:
         mixed = members.groupBy("bucket").agg(*named(members="count(*)", mixed="min(component) < max(component)"))
         unsettled = spool(join_lookup(members, mixed.where("mixed"), ["bucket"], "inner"), "buckets")
         small = unsettled.where(f"members <= {SMALL_BUCKET}")
-        pairs = _side(small, "a", "bucket").join(_side(small, "b", "bucket"), "bucket").where("of_a < of_b").drop("bucket")
+        meetings = _side(small, "a", "bucket").join(_side(small, "b", "bucket"), "bucket")
+        pairs = meetings.where("of_a < of_b").drop("bucket")
         crowd = unsettled.where(f"members > {SMALL_BUCKET}").select("node", "component")
         if not crowd.isEmpty():
             pairs = pairs.unionByName(self._sharing_rare_shingles(crowd.distinct()))
@@ -113,7 +115,7 @@ class _Search:
 
         # One link joins two components, so their closest pair is tried first, and the others only if it fails.
         texts, between = self._texts_of(_ends(pairs)), ["of_a", "of_b"]
-        closest = pairs.groupBy(*between).agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select(*between, "pair.*")
+        closest = least_per(pairs, between, ["apart", "a", "b"])
         joined = spool(self._confirmed(closest, texts).select(*between), "links")
         rest = self._confirmed(pairs.join(joined, between, "left_anti"), texts)
         return joined.union(rest.select(*between)).toDF("a", "b")
@@ -134,10 +136,12 @@ class _Search:
         sets = spool(self._texts_of(crowd).select("node", "component", hashes), "sets")
         shingles = sets.selectExpr("node", "component", "size(hashes) AS size", "explode(hashes) AS shingle")
         spread = shingles.groupBy("shingle").agg(*named(nodes="count(*)", mixed="min(component) < max(component)"))
-        contested = join_lookup(shingles, spread.where("mixed"), ["shingle"], "inner").groupBy("node", "component", "size")
-        ordered = contested.agg(F.sort_array(F.collect_list(F.struct("nodes", "shingle")), asc=False).alias("order"))
+        contested = join_lookup(shingles, spread.where("mixed"), ["shingle"], "inner")
+        commonest_first = F.sort_array(F.collect_list(F.struct("nodes", "shingle")), asc=False)
+        ordered = contested.groupBy("node", "component", "size").agg(commonest_first.alias("order"))
         placed = ordered.selectExpr("node", "component", "size", "posexplode(order.shingle) AS (later, shingle)")
-        probes = spool(placed.selectExpr("*", "later + 1 AS left").where(f"100L * left >= {percent}L * size"), "prefixes")
+        prefixes = placed.selectExpr("*", "later + 1 AS left").where(f"100L * left >= {percent}L * size")
+        probes = spool(prefixes, "prefixes")
 
         # The smaller set of a pair is looked up, first by component, so that a large group never meets itself.
         listed = _side(probes.where(enough("left", "2 * size")), "b", "shingle", "size AS size_b", "left AS left_b")
@@ -177,7 +181,7 @@ class _Search:
 
 
 def _in_buckets(sharing: DataFrame) -> DataFrame:
-    """A row per node and table. A half-key tells its collection, so a sorted pair of them names table and key at once."""
+    """A row per node and table. A half-key tells its collection, so a sorted pair names table and key at once."""
     firsts = sharing.selectExpr("*", "posexplode(halves) AS (place, first)")
     pairs = firsts.selectExpr("*", "explode(slice(halves, place + 2, size(halves))) AS second")
     return pairs.select(*sharing.drop("halves").columns, F.xxhash64("first", "second").alias("bucket"))

@@ -27,6 +27,7 @@ BROADCAST_BYTES = 192 << 20
 # Bytes of text per shard of the model, per pre-aggregated run of counts, and per round of probes.
 SHARD_TEXT_BYTES, COUNTING_BYTES, SCORING_BYTES = 4 << 20, 6 << 20, 2 << 20
 
+_SHARDS = "shard long, bits binary, tokens binary, total long, kinds long"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 # The lowest bit of a key marks single tokens. The start of a text is context only, and not a token.
 _TOKEN_BIT = np.uint64(1)
@@ -111,7 +112,7 @@ class NgramModel:
 
         ship_library(docs.sparkSession)
         runs = texts.mapInArrow(count, "shard long, run binary").groupBy("shard")
-        table = spool(runs.applyInArrow(build, "shard long, bits binary, tokens binary, total long, kinds long"), "ngrams")
+        table = spool(runs.applyInArrow(build, _SHARDS), "ngrams")
         sums = table.selectExpr("sum(total)", "sum(kinds)", "sum(length(bits) + length(tokens))").first()
         train_tokens, distinct_tokens, size_bytes = (value or 0 for value in sums)
         return cls(table, Scorer(order, prior, coding, shards, train_tokens, distinct_tokens), size_bytes)
@@ -158,13 +159,14 @@ class NgramModel:
             result = scorer.score(block["text"].combine_chunks(), lambda _: (levels, exact))
             return pa.table({digest: block["digest"], scores: result})
 
-        # With more blocks than shards, each shard is repeated in lanes, so that no task gets more than a block's probes.
+        # With more blocks than shards, shards are repeated in lanes, so that no task gets more than a block's probes.
         lanes = math.ceil(blocks / scorer.shards)
         questions = texts.groupBy("block").applyInArrow(ask, "shard long, run binary, asker long")
         questions = questions.withColumn("lane", F.col("asker") % lanes).groupBy("shard", "lane")
         shards = self.table.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane").groupBy("shard", "lane")
         answers = questions.cogroup(shards).applyInArrow(answer, "asker long, run binary").groupBy("asker")
-        scored = texts.groupBy("block").cogroup(answers).applyInArrow(finish, f"{digest} binary, {scores} struct<{_SCORES}>")
+        answered = texts.groupBy("block").cogroup(answers)
+        scored = answered.applyInArrow(finish, f"{digest} binary, {scores} struct<{_SCORES}>")
         return with_fields(join_lookup(keyed, scored, [digest]), F.col(scores)).drop(digest, scores)
 
 

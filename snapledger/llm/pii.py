@@ -91,7 +91,8 @@ def find_personal_data(
     alphabetical order. A column that is already named ``into`` is replaced.
     """
     key, found = spare_name(docs, "_key"), spare_name(docs, "_spans")
-    mentions = spool(_mentions(docs.select(row_key(id_column, text).alias("key"), text_or_empty(text).alias("text"))), "pii")
+    texts = docs.select(row_key(id_column, text).alias("key"), text_or_empty(text).alias("text"))
+    mentions = spool(_mentions(texts), "mentions")
     validated = mentions.where("kind IS NOT NULL").selectExpr("*", "1D AS confidence", "true AS validated")
     known = validated.select("instance", "kind")
     if seeds is not None:
@@ -123,7 +124,8 @@ def redact_personal_data(
     def mask(done: Column, span: Column) -> Column:
         between = F.substring(column(text), done["end"] + 1, span["start"] - done["end"])
         longer = F.concat(done["text"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.when(span["end"] > done["end"], F.struct(longer.alias("text"), span["end"].alias("end"))).otherwise(done)
+        masked = F.struct(longer.alias("text"), span["end"].alias("end"))
+        return F.when(span["end"] > done["end"], masked).otherwise(done)
 
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substr(column(text), done["end"] + 1))
@@ -167,7 +169,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("key", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = matches.repartition("key").withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
     tests = " ".join(f"WHEN '{kind}' THEN {form.valid}" for kind, form in FORMATS.items())
-    valid = placed.where(f"CASE kind {tests} ELSE {_CANDIDATE.valid} END").selectExpr("*", "end - length(value) AS start")
+    placed = placed.selectExpr("*", "end - length(value) AS start")
+    valid = placed.where(f"CASE kind {tests} ELSE {_CANDIDATE.valid} END")
 
     seed, row = F.col("kind").isNotNull(), Window.partitionBy("key")
     reach = F.max(F.when(seed, F.col("end"))).over(row.orderBy("start"))
@@ -182,7 +185,8 @@ def _matches(kind: str | None, form: Format) -> Column:
     values = F.regexp_extract_all("text", F.lit(form.pattern), 0)
 
     def describe(gaps: Column) -> Column:
-        zipped = F.arrays_zip(values.alias("value"), gaps.alias("before"), F.slice(gaps, 2, F.size(gaps)).alias("after"))
+        next_gaps = F.slice(gaps, 2, F.size(gaps))
+        zipped = F.arrays_zip(values.alias("value"), gaps.alias("before"), next_gaps.alias("after"))
         return F.transform(
             F.slice(zipped, 1, F.size(gaps) - 1),
             lambda match, number: F.struct(

@@ -42,13 +42,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, data_dir, "documents"))
 
     def listed(kind: str, condition: str) -> str:
-        return f"transform(filter(spans, s -> s.kind = '{kind}' AND {condition}), s -> concat_ws(':', s.kind, s.start, s.end))"
+        chosen = f"filter(spans, s -> s.kind = '{kind}' AND {condition})"
+        return f"transform({chosen}, s -> concat_ws(':', s.kind, s.start, s.end))"
 
     def joined(condition: str) -> str:
         return f"concat_ws(',', {', '.join(listed(kind, condition) for kind in FORMATS)})"
 
     counts = (f"bigint(size({listed(kind, 's.validated')})) AS n_{kind}" for kind in FORMATS)
-    return found.selectExpr("doc_id", *counts, f"sha2({joined('s.validated')}, 256) AS base_sha256", f"{joined('true')} AS spans")
+    digest = f"sha2({joined('s.validated')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{joined('true')} AS spans")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +73,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its log10 probability by trigrams and by unigrams that were counted in six sevenths of the corpus."""
+    """Per document: its log10 probability by the trigrams and by the unigrams of six sevenths of the corpus."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(7))
     model = NgramModel.train(docs.where("NOT held_out"))
     train_tokens = F.lit(model.scorer.train_tokens).cast("long").alias("train_tokens")

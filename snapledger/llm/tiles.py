@@ -46,7 +46,7 @@ def usable_vectors(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
 
     Of rows that share an id, the one with the greatest vector stands for it.
     """
-    vectors = rows.select(column(id_column).cast("long").alias("id"), column(vector).cast("array<double>").alias("vector"))
+    vectors = rows.select(column(id_column).cast("long"), column(vector).cast("array<double>")).toDF("id", "vector")
     finite = vectors.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('infinity'))")
     return finite.groupBy("id").agg(F.max("vector").alias("vector"))
 
@@ -81,7 +81,7 @@ def search_in_tiles(queries: DataFrame, corpus: DataFrame, k: int, search: Searc
     block, shard = f"pmod(xxhash64(id), {blocks})", f"pmod(xxhash64(id), {shards})"
     in_block = f"sequence({block} * {shards}, ({block} + 1) * {shards} - 1)"
     in_shard = f"sequence({shard}, {blocks * shards - 1}, {shards})"
-    # Tiles are costly for their size. Spare partitions keep two from sharing a task, and adaptive execution from merging.
+    # Tiles are costly for their size. A fixed number of spare partitions keeps two from ending up in one task.
     tasks = min(8 * blocks * shards, _MOST_TASKS)
     left = queries.selectExpr("id AS query_id", "vector AS query", f"explode({in_block}) AS tile")
     right = corpus.selectExpr("id", "vector", f"explode({in_shard}) AS tile")

@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "don't SHE'LL we've 'quoted' x'd",
     "<|endoftext|>in<|startoftext|> the <|ENDOFTEXT|> middle <s> </s> <unk> <0x0A>",
     "\N{GRINNING FACE} 日本語のテキスト ΟΔΟΣ İstanbul straße \N{LATIN SMALL LIGATURE FI}n",
-    "e\N{COMBINING ACUTE ACCENT} \N{COMBINING ACUTE ACCENT}x J\N{COMBINING CARON}, a<\N{COMBINING LONG SOLIDUS OVERLAY}",
+    "e\N{COMBINING ACUTE ACCENT} \N{COMBINING TILDE}x J\N{COMBINING CARON}, a<\N{COMBINING LONG SOLIDUS OVERLAY}",
     "a\N{NO-BREAK SPACE}  b\N{EM SPACE} \nc\N{LOWER ONE EIGHTH BLOCK} d\x85 \x1c e\x00 f",
     "12345 3.14 !!!??? ------------ aaaaaaaaaaaaaaaaa",
     "the same text",

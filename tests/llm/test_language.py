@@ -24,7 +24,8 @@ def model(spark) -> LanguageModel:
 
 def test_backpropagation_through_time_equals_numerical_derivatives():
     rng = np.random.default_rng(1)
-    network, windows, classes = Network.random(3, 4, rng, np.float64), rng.integers(3, size=(6, 5)), rng.integers(4, size=5)
+    network = Network.random(3, 4, rng, np.float64)
+    windows, classes = rng.integers(3, size=(6, 5)), rng.integers(4, size=5)
     windows[4:, 0] = PAD
     for weights, slopes in zip(network, network.gradient(windows, classes)[1], strict=True):
         for place in np.ndindex(weights[:, :, :4].shape if weights is network.embedding else weights.shape):
@@ -38,7 +39,8 @@ def test_backpropagation_through_time_equals_numerical_derivatives():
 
 def test_a_position_sees_both_sides_and_no_padding():
     network = Network.random(4, 2, np.random.default_rng(2), dtype=np.float64)
-    middle = [network.probabilities(np.array([window]).T)[1, 0, 0] for window in ([1, 2, 3], [9, 2, 3], [1, 2, 9], [1, 2, 3, PAD])]
+    windows = ([1, 2, 3], [9, 2, 3], [1, 2, 9], [1, 2, 3, PAD])
+    middle = [network.probabilities(np.array([window]).T)[1, 0, 0] for window in windows]
     assert len(set(middle[:3])) == 3 and middle[3] == pytest.approx(middle[0], abs=1e-15)
 
 
@@ -55,7 +57,8 @@ def test_held_out_texts_are_identified_from_all_their_bytes(spark, model):
 
 def test_every_byte_gets_a_label(spark, model):
     first, second = prose(Random(8), 50, "aa"), prose(Random(8), 50, "cc")
-    (_, labels), (_, none) = rows(model.label_bytes(documents(spark, [first + second, None])), "doc_id", "byte_languages")
+    labelled = model.label_bytes(documents(spark, [first + second, None]))
+    (_, labels), (_, none) = rows(labelled, "doc_id", "byte_languages")
     truth = [0] * len(first.encode()) + [2] * len(second.encode())
     assert len(labels) == len(truth) and np.mean(np.equal(labels, truth)) > 0.95 and none == []
 
@@ -63,7 +66,8 @@ def test_every_byte_gets_a_label(spark, model):
 def test_texts_without_letters_are_undetermined_and_all_rows_stay(spark, model):
     identified = model.identify(with_clashes(documents(spark, [*ODD_TEXTS, "12 + 3"])))
     verdicts = rows(identified, "doc_id", "lang_pred", "score")
-    assert [(n, score) for n, language, score in verdicts if language == "und"] == [(n, 0) for n in (0, 1, 2, 3, len(ODD_TEXTS))]
+    undetermined = {n: score for n, language, score in verdicts if language == "und"}
+    assert undetermined == dict.fromkeys([0, 1, 2, 3, len(ODD_TEXTS)], 0)
     assert all(0 <= score <= 1 for _, _, score in verdicts) and len(verdicts) == len(ODD_TEXTS) + 1
     assert untouched_columns(identified) == set(CLASHING_COLUMNS) - {"lang_pred", "score"}
     assert rows(model.identify(documents(spark, []))) == []

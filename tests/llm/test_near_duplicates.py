@@ -37,7 +37,7 @@ def edited(random: Random, text: str, edits: int) -> str:
 
 def test_half_keys_agree_as_often_as_the_analysis_assumes():
     similarity = Similarity(words=1)
-    texts = [" ".join(f"{pair}-{word}" for word in range(start, start + 35)) for pair in range(3000) for start in (0, 5)]
+    texts = [" ".join(f"{pair}-{start + word}" for word in range(35)) for pair in range(3000) for start in (0, 5)]
     halves = np.array(similarity.signatures(pa.array(texts).cast(pa.binary())).field("halves").to_pylist())
     agreeing = (halves[::2] == halves[1::2]).sum(axis=1)
     assert agreeing.mean() == pytest.approx(20 * 0.75**2, rel=0.02)
@@ -61,11 +61,14 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, small_bucket):
 
 def test_large_groups_and_shared_boilerplate_cost_a_few_pairs_per_document(spark, monkeypatch):
     random, considered, plausible = Random(12), [], _Search._plausible
-    monkeypatch.setattr(_Search, "_plausible", lambda self, pairs: considered.append(pairs.count()) or plausible(self, pairs))
+    monkeypatch.setattr(
+        _Search, "_plausible", lambda self, pairs: considered.append(pairs.count()) or plausible(self, pairs)
+    )
     original, boilerplate = prose(random, 200), prose(random, 70)
     texts = [original] * 1000 + [edited(random, original, 2) for _ in range(1000)]
     texts += [f"{boilerplate} {prose(random, 30)}" for _ in range(1000)]
-    assert rows(near_duplicate_groups(documents(spark, texts)).where("kept"), "doc_id") == [(n,) for n in (0, *range(2000, 3000))]
+    kept = near_duplicate_groups(documents(spark, texts)).where("kept")
+    assert rows(kept, "doc_id") == [(n,) for n in (0, *range(2000, 3000))]
     assert sum(considered) < 20 * len(texts)
 
 

@@ -36,7 +36,8 @@ def plain_scores(training: list[str | None], texts: list[str | None], prior: flo
                 probability = (rounded(ngram) + prior * probability) / (rounded(ngram[:-1]) + prior)
             score += math.log10(probability)
         exact = [counts[trigram[2:]] for trigram in scored]
-        results.append((number, len(exact), sum(map(bool, exact)), sum(math.log10((c + 1) / total) for c in exact), score))
+        base_score = sum(math.log10((count + 1) / total) for count in exact)
+        results.append((number, len(exact), sum(map(bool, exact)), base_score, score))
     return results
 
 

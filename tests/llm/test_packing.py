@@ -19,7 +19,8 @@ END = 2
 
 
 def place_all(packer: Packer, lengths: list[int]) -> list:
-    return [window for n, length in enumerate(lengths) for window in packer.place(Piece(n, length, 0, np.arange(length)))]
+    pieces = (Piece(number, length, 0, np.arange(length)) for number, length in enumerate(lengths))
+    return [window for piece in pieces for window in packer.place(piece)]
 
 
 def lengths_of(windows) -> list[list[int]]:
@@ -60,7 +61,8 @@ def test_odd_and_long_documents_come_back_whole_from_their_sequences(spark, monk
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 9, 300).collect()}
 
     rebuilt, layout = defaultdict(list), defaultdict(list)
-    for doc_id, start, length, sequence_id, offset in rows(pieces, "doc_id", "start", "length", "sequence_id", "offset"):
+    placed = rows(pieces, "doc_id", "start", "length", "sequence_id", "offset")
+    for doc_id, start, length, sequence_id, offset in placed:
         assert start == len(rebuilt[doc_id])
         rebuilt[doc_id] += np.frombuffer(sequences[sequence_id].ids, "<u4")[offset : offset + length].tolist()
         layout[sequence_id].append((offset, length))

@@ -39,17 +39,20 @@ def discovered(found) -> set[tuple[str, str]]:
 
 def test_validated_spans_equal_plain_regular_expressions(spark):
     random = Random(5)
-    fragments = [*" .-+@()\n0179aZ_é", "\N{GRINNING FACE}", CARD, "10.0.0.1", "256", "0001", "a@b.cd", "+1 555 010 99", "00000000"]
+    fragments = [*" .-+@()\n0179aZ_é\N{GRINNING FACE}", CARD, "10.0.0.1", "256", "0001", "a@b.cd"]
+    fragments += ["+1 555 010 99", "00000000"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.1.1.1", f"1 2 3 4 {CARD}", f"{CARD}  {CARD}--5"]
     texts += ["".join(random.choices(fragments, k=random.randint(1, 25))) for _ in range(1500)]
     found = find_personal_data(with_clashes(documents(spark, texts)))
     spans = rows(found, "doc_id", "filter(spans, s -> s.validated)")
-    assert [sorted((s.kind, s.start, s.end) for s in own) for _, own in spans] == [sorted(plain_spans(t)) for t in texts]
+    for (_, own), text in zip(spans, texts, strict=True):
+        assert sorted((span.kind, span.start, span.end) for span in own) == sorted(plain_spans(text))
     assert untouched_columns(found) == set(CLASHING_COLUMNS) - {"spans"}
 
 
 def test_very_long_runs_and_texts_are_scanned_whole(spark):
-    runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + " @", "+1" + "-" * 200_000, "x@" + "y." * 50_000 + "z", "1.1.1.1 " * 5000]
+    runs = ["7" * 200_000, "1 " * 100_000, "a" * 200_000 + " @", "+1" + "-" * 200_000]
+    runs += ["x@" + "y." * 50_000 + "z", "1.1.1.1 " * 5000]
     found = find_personal_data(documents(spark, [f"{run} or a@b.cd" for run in runs]), bootstrap=Bootstrap(rounds=1))
     assert rows(found, "doc_id", "size(spans)", "element_at(spans, -1).end = length(text)") == [
         (0, 1, True), (1, 1, True), (2, 1, True), (3, 1, True), (4, 2, True), (5, 5001, True)
@@ -71,8 +74,10 @@ def test_patterns_learned_from_seeds_find_unseen_identifiers_round_by_round(spar
 
 def test_given_seeds_teach_new_kinds_and_copies_add_no_evidence(spark):
     texts = [f"staff badge EMP-100{number}" for number in range(6)] + ["ping 10.0.0.1"] * 50 + ["ping 12345678"]
-    seeds = small_frame(spark, [("badge", f"emp-100{n}") for n in range(5)] + [(None, None)], "kind string, value string")
-    assert discovered(find_personal_data(documents(spark, texts), seeds)) == {("badge", f"EMP-100{n}") for n in range(6)}
+    badges = [("badge", f"emp-100{number}") for number in range(5)]
+    seeds = small_frame(spark, [*badges, (None, None)], "kind string, value string")
+    found = find_personal_data(documents(spark, texts), seeds)
+    assert discovered(found) == {("badge", f"EMP-100{number}") for number in range(6)}
 
 
 def test_a_pattern_of_mixed_kinds_is_not_trusted(spark):
@@ -87,7 +92,7 @@ def test_redaction_with_overlaps_nulls_and_repeated_rows(spark):
     texts = ["é a@b.cd, é 10.0.0.1", "é a@b.cd, é 10.0.0.1", "x@10.0.0.1 and", f"{CARD}", None, "clean"]
     redacted = redact_personal_data(with_clashes(documents(spark, texts, [1, 1, 1, None, 2, 3])))
     assert rows(redacted, "doc_id", "text") == [
-        (None, "[CARD]"), (1, "[EMAIL] and"), (1, "é [EMAIL], é [IP]"), (1, "é [EMAIL], é [IP]"), (2, None), (3, "clean")
+        (None, "[CARD]"), (1, "[EMAIL] and"), *[(1, "é [EMAIL], é [IP]")] * 2, (2, None), (3, "clean")
     ]
     assert untouched_columns(redacted) == set(CLASHING_COLUMNS)
     assert rows(redact_personal_data(documents(spark, []))) == []

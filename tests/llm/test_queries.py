@@ -47,7 +47,8 @@ def is_held_out(doc_id: int, folds: int) -> bool:
 
 
 def test_personal_data_spans(spark, medium_dir, texts):
-    for (_, *counts, digest, spans), text in zip(rows(queries.personal_data_spans(spark, medium_dir)), texts, strict=True):
+    found = rows(queries.personal_data_spans(spark, medium_dir))
+    for (_, *counts, digest, spans), text in zip(found, texts, strict=True):
         expected = [":".join(map(str, span)) for span in plain_spans(text)]
         assert counts == [sum(span.startswith(kind) for span in expected) for kind in ("email", "ip", "card", "phone")]
         assert digest == sha256(",".join(expected))
@@ -77,7 +78,8 @@ def test_approximate_neighbours(spark, medium_dir, vectors):
 
 
 def test_packed_pieces(spark, medium_dir, texts):
-    encoded, pieces = [[*library_ids(queries.WORD_BPE, t), 2] for t in texts], queries.packed_pieces(spark, medium_dir).collect()
+    encoded = [[*library_ids(queries.WORD_BPE, text), 2] for text in texts]
+    pieces = queries.packed_pieces(spark, medium_dir).collect()
     assert all(piece.ids_crc32 == crc32(encoded[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
     assert sum(piece.length for piece in pieces) == (tokens := sum(map(len, encoded)))
     assert 4096 * len({piece.sequence_id for piece in pieces}) < 1.01 * tokens
@@ -113,7 +115,8 @@ def test_near_duplicate_components(spark, medium_dir, texts):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     sample = read_table(spark, sample_dir, "documents")
-    odd = small_frame(spark, [(-1, None, None, None, None), (-2, "12 34", "en", "src0", 5), (None, "", "en", None, 0)], DOCUMENTS)
+    unreadable = [(-1, None, None, None, None), (-2, "12 34", "en", "src0", 5), (None, "", "en", None, 0)]
+    odd = small_frame(spark, unreadable, DOCUMENTS)
     results = [with_clashes(sample.union(sample.where("doc_id < 5")).union(odd))]
     for name, stage in corpus_pipeline.STAGES:
         results.append(spool(stage(spark, results[-1], sample_dir), name))
@@ -123,7 +126,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert set(identified) <= set(raw[3:]) and len(identified) >= 0.98 * len(raw[3:])
     groups = all_pairs_groups([text for _, text in identified])
     assert distinct == [row for row, (*_, kept) in zip(identified, groups, strict=True) if kept]
-    assert [before != after for before, after in zip(distinct, masked, strict=True)] == [bool(plain_spans(t)) for _, t in distinct]
+    for before, after in zip(distinct, masked, strict=True):
+        assert (before != after) == bool(plain_spans(before[1]))
     assert not any(plain_spans(text) for _, text in masked) and results[3].where("n_chars <> length(text)").isEmpty()
     assert rows(results[4].groupBy("doc_id").sum("length")) == [
         (doc_id, len(library_ids(queries.WORD_BPE, text)) + 1) for doc_id, text in masked

@@ -75,7 +75,8 @@ def test_approximate_search_has_high_recall_and_exact_scores(spark, shape):
     truth = brute_force(matrix, 20, 10)
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert recall(found, truth) >= 0.95
-    assert [score for *_, score in found] == pytest.approx([matrix[q] @ matrix[row] for q, _, row, _ in found], rel=1e-12)
+    exact = [matrix[query] @ matrix[row] for query, _, row, _ in found]
+    assert [score for *_, score in found] == pytest.approx(exact, rel=1e-12)
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
 
 

@@ -40,7 +40,8 @@ def test_a_file_is_plain_zstandard_with_the_published_footer():
     assert zstandard.ZstdDecompressor().stream_reader(content, read_across_frames=True).read() == b"".join(RECORDS)
     assert content.endswith(bytes.fromhex("05000000 80 b1ea928f"))
     reader = FrameReader(io.BytesIO(content))
-    assert ([reader.record(number) for number in (3, 1, 2, 0)], reader.note()) == ([RECORDS[n] for n in (3, 1, 2, 0)], b"a note")
+    assert [reader.record(number) for number in (3, 2, 1, 0)] == RECORDS[::-1]
+    assert reader.note() == b"a note"
 
 
 def test_damage_is_noticed_and_confined_to_its_frame():
@@ -63,7 +64,8 @@ def test_odd_and_long_documents_are_read_back_in_id_order_or_singly(spark, works
     write_token_files(docs, folder, tokenizer_path(BYTE_BPE), end_id=0, shard_bytes=5000)
 
     ids = [[*library_ids(BYTE_BPE, text), 0] for text in texts]
-    expected = [(start, n, len(own), own) for n, (own, start) in enumerate(zip(ids, accumulate(map(len, ids), initial=0)))]
+    starts = list(accumulate(map(len, ids), initial=0))
+    expected = [(starts[number], number, len(own), own) for number, own in enumerate(ids)]
     assert stored(read_token_files(spark, folder)) == expected
     shards = sorted(local_path(folder).glob("shards/*.zst"))
     assert len(shards) > 16

@@ -21,7 +21,8 @@ from tests.compare import rows
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, documents, prose, untouched_columns, with_clashes
 
 LONG_TEXTS = [prose(Random(1), 60_000), "ab" * 20_000]
-FRAGMENTS = [*" \n\t,.'|<>aZé1ß", "  ", "'s", "the", "<|endoftext|>", "<s>", *map(chr, (0x85, 0xA0, 0x301, 0x2003, 0x2581))]
+FRAGMENTS = [*" \n\t,.'|<>aZé1ß", "  ", "'s", "the", "<|endoftext|>", "<s>"]
+FRAGMENTS += map(chr, (0x85, 0xA0, 0x301, 0x2003, 0x2581))
 
 
 @cache
@@ -112,7 +113,8 @@ def test_odd_and_long_texts_encode_and_decode_like_the_library(spark, name):
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
     half_a_character = library_ids(BYTE_BPE, "\N{GRINNING FACE}")[0]
-    arrays = small_frame(spark, [(0, None), (1, [64, None, -5, 99_999, 65]), (2, [half_a_character])], "n int, token_ids array<int>")
+    odd = [(0, None), (1, [64, None, -5, 99_999, 65]), (2, [half_a_character])]
+    arrays = small_frame(spark, odd, "n int, token_ids array<int>")
     decoded = bpe_trie.decode(arrays.coalesce(1), tokenizer_path(BYTE_BPE))
     assert rows(decoded, "n", "decoded") == [(0, ""), (1, "ab"), (2, "\N{REPLACEMENT CHARACTER}")]
 
@@ -129,7 +131,8 @@ def test_counts_of_odd_long_and_repeated_rows(spark, workspace, monkeypatch, nam
     counted = CountCache(spark, workspace.root, tokenizer_path(name)).count_tokens(
         with_clashes(documents(spark, texts, [None] * len(texts)))
     )
-    assert rows(counted, "coalesce(text, '')", "n_tokens") == sorted((t or "", len(library_ids(name, t))) for t in texts)
+    expected = sorted((text or "", len(library_ids(name, text))) for text in texts)
+    assert rows(counted, "coalesce(text, '')", "n_tokens") == expected
     assert untouched_columns(counted) == set(CLASHING_COLUMNS) - {"n_tokens"}
 
 
