@@ -107,10 +107,12 @@ def pending_requests(feed: DataFrame, log: DataFrame, high_water_mark: bool = Tr
 
 def unserved_requests(feed: DataFrame, log: DataFrame, high_water_mark: bool = True) -> DataFrame:
     """:func:`pending_requests` where feed and log are of one database, whose mark is then a single value."""
-    requests = _newest_requests(feed).join(log.selectExpr("request_id AS served"), F.expr("request_id = served"), "left_anti")
+    served = log.selectExpr("request_id AS served")
+    requests = _newest_requests(feed).join(served, F.expr("request_id = served"), "left_anti")
     if not high_water_mark:
         return requests
-    return requests.where(F.col("request_ts") > F.coalesce(log.agg(F.max("source_commit_ts")).scalar(), instant(NO_HISTORY)))
+    mark = F.coalesce(log.agg(F.max("source_commit_ts")).scalar(), instant(NO_HISTORY))
+    return requests.where(F.col("request_ts") > mark)
 
 
 def uncopied_deliveries(feed: DataFrame, log: DataFrame) -> DataFrame:

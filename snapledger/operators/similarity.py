@@ -85,15 +85,18 @@ def _largest_small_size(threshold: Fraction) -> int:
 def _subset_links(sets: DataFrame, largest: int, threshold: Fraction) -> DataFrame:
     """From each small set to the smallest set of each of its subsets, where that subset makes them similar."""
     common, either = threshold.numerator, threshold.denominator
-    subsets = sets.selectExpr("*", "aggregate(hashes, bucket, (sum, h) -> sum ^ h) AS subset", "size AS kept", "0 AS last")
+    whole = "aggregate(hashes, bucket, (sum, h) -> sum ^ h)"
+    subsets = sets.selectExpr("*", f"{whole} AS subset", "size AS kept", "0 AS last")
     # Each step may take out one more member behind the ``last`` one taken out; 0 stands for none.
     for step in range(largest - math.ceil(threshold * largest)):
         may_shrink = f"kept = size - {step} AND last < size AND (kept - 1) * {either} >= size * {common}"
-        choices = subsets.selectExpr("*", f"explode(concat(array(0), if({may_shrink}, sequence(last + 1, size), array()))) AS out")
+        options = f"concat(array(0), if({may_shrink}, sequence(last + 1, size), array()))"
+        choices = subsets.selectExpr("*", f"explode({options}) AS out")
         shrunk = {"subset": "subset ^ coalesce(get(hashes, out - 1), 0)", "kept": "kept - int(out > 0)", "last": "out"}
         subsets = choices.withColumns({name: F.expr(sql) for name, sql in shrunk.items()}).drop("out")
     subsets = subsets.select("set_id", "size", "subset", "kept")
-    smallest = subsets.groupBy("subset").agg(*named(other_id="min_by(set_id, size)", least="min(size)", sets="count(*)"))
+    figures = named(other_id="min_by(set_id, size)", least="min(size)", sets="count(*)")
+    smallest = subsets.groupBy("subset").agg(*figures)
     return (
         join_lookup(subsets, smallest.where("sets > 1"), ["subset"], "inner")
         .where(f"set_id <> other_id AND kept * {either} >= (size + least - kept) * {common}")
@@ -146,7 +149,9 @@ def _across_components(crowd: DataFrame, hashed: DataFrame, threshold: Fraction)
     for splits_left in range(RESPLITS, -1, -1):
         crowd = freeze(crowd)
         figures = named(
-            blocks=f"sum(count) div {BLOCK_SIZE} + 1", largest="max_by(node, count)", outsiders="sum(count) - max(count)"
+            blocks=f"sum(count) div {BLOCK_SIZE} + 1",
+            largest="max_by(node, count)",
+            outsiders="sum(count) - max(count)",
         )
         mixed = freeze(crowd.groupBy("bucket", "node").count().groupBy("bucket").agg(*figures).where("outsiders > 0"))
         tangled = f"outsiders > {BLOCK_SIZE} AND {splits_left} > 0"
@@ -155,7 +160,8 @@ def _across_components(crowd: DataFrame, hashed: DataFrame, threshold: Fraction)
         yield _candidates(visiting, placed, threshold)
         if mixed.where(tangled).isEmpty():
             return
-        crowd = _file(crowd.join(mixed.where(tangled), "bucket", "left_semi").join(hashed.select("set_id", "hashes"), "set_id"))
+        to_split = crowd.join(mixed.where(tangled), "bucket", "left_semi")
+        crowd = _file(to_split.join(hashed.select("set_id", "hashes"), "set_id"))
 
 
 def _candidates(these: DataFrame, those: DataFrame, threshold: Fraction) -> DataFrame:

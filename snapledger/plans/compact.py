@@ -56,7 +56,7 @@ def drop_expired(store: Store, keep: int, call: Call, spare: Sequence[Target] =
 
 
 def sweep(store: Store, call: Call) -> None:
-    """Hand what is due to the store's remover, note how much remains, and remember the compactions that are complete."""
+    """Hand what is due to the store's remover, note how much remains, and mark the complete compactions."""
     unswept, remaining = _unswept(store), Counter()
     for page in batched(_removals(store, unswept), PAGE_ROWS):
         folders = [removal.folder for removal in page if removal.folder]
@@ -122,7 +122,8 @@ def _removals(store: Store, batches: Sequence[Batch]) -> Iterator[_Removal]:
     in_use = live.selectExpr("curr_schema_name", "true AS in_use").distinct()
     drops = store.log.read(batches).join(in_use, "curr_schema_name", "left")
     emptied: dict[str, _Removal] = {}
-    for drop in drops.select("run_id", "curr_schema_name", "location", "in_use", snapshot_name().alias("name")).toLocalIterator():
+    listed = drops.select("run_id", "curr_schema_name", "location", "in_use", snapshot_name().alias("name"))
+    for drop in listed.toLocalIterator():
         namespace, folder = drop.curr_schema_name, version_of(drop.location) if drop.in_use else None
         yield _Removal(drop.run_id, f"DROP TABLE: {namespace}.{drop.name}", folder)
         if not drop.in_use:

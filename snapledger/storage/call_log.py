@@ -32,7 +32,7 @@ class Call:
     """A call in progress: its time, its id and the lines it has noted.
 
     Args:
-        log_progress: Takes the call and a message of details to log ahead of its end. A call that is not logged has none.
+        log_progress: Logs a message of details ahead of the call's end. A call that is not logged has none.
     """
 
     def __init__(self, method: str, now: datetime | None, log_progress: Callable[["Call", str], None] | None = None):

@@ -23,7 +23,9 @@ class Target:
             refresh that has one stores it; later openings can leave it out.
     """
 
-    def __init__(self, spark: SparkSession, root: str, remove: Remover | None = None, catalog_prefix: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, remove: Remover | None = None, catalog_prefix: str | None = None
+    ):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root

@@ -70,7 +70,8 @@ def test_calls_say_how_many_folders_remain_and_stop_looking_once_they_are_gone(s
     for folder in list(due_for_removal(store)):
         three_runs.remove(folder)
     compact_store(store, keep=1)
-    assert rows(search_run_log(store.calls.read(), "due for removal"), "status", "right(first_line, 3)") == [("END", ": 3")]
+    reports = search_run_log(store.calls.read(), "due for removal")
+    assert rows(reports, "status", "right(first_line, 3)") == [("END", ": 3")]
     monkeypatch.setattr(store.log, "read", lambda *batches: pytest.fail("the log was read again"))
     compact_store(store, keep=1)
 

@@ -25,7 +25,8 @@ def lay_out(root, files: dict[str, str | bytes | dict]) -> str:
 
 def copies(store: Store) -> dict[str, list[tuple]]:
     database = store.as_of()
-    return {".".join(name): rows(database.table(*name)) for name in rows(database.listing, "table_schema", "table_name")}
+    names = rows(database.listing, "table_schema", "table_name")
+    return {".".join(name): rows(database.table(*name)) for name in names}
 
 
 def test_files_with_differing_columns_are_merged_and_edits_to_any_column_are_seen(spark, store, tmp_path):

@@ -126,7 +126,8 @@ def test_sql_consumers_follow_every_refresh_and_see_both_logs(spark, workspace,
 def test_a_refresh_logs_each_object_and_schema(three_runs, target):
     publish_run(three_runs, target)
     assert rows(search_run_log(target.calls(), " publish "), "matching_lines") == [(6,)]
-    assert rows(search_run_log(target.calls(), "t.d"), "substr(first_line, 10)") == [("PUBLISH T.D FROM T_2024_01_04.D_000001",)]
+    about_one = search_run_log(target.calls(), "t.d")
+    assert rows(about_one, "substr(first_line, 10)") == [("PUBLISH T.D FROM T_2024_01_04.D_000001",)]
 
 
 def test_a_run_with_a_missing_snapshot_is_not_published(three_runs, target):

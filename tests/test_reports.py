@@ -42,7 +42,7 @@ def at(seconds: float) -> datetime:
 
 def called(*lines: tuple[int, float, str], **values: object) -> list[dict]:
     shared = {"session_id": 1, "method": "SYNC"} | values
-    return [{"log_id": log_id, "create_ts": at(seconds), "status": status} | shared for log_id, seconds, status in lines]
+    return [{"log_id": log_id, "create_ts": at(time), "status": status} | shared for log_id, time, status in lines]
 
 
 def test_intact_runs_are_numbered_and_span_only_commits_after_the_last_dropped_one(report):
@@ -180,7 +180,8 @@ def test_outages_run_across_sessions_until_a_sync_ends(report):
 
 def test_a_slot_takes_the_latest_status_only_if_that_is_later_than_itself(report):
     worker = {"scheduler_session_id": 1, "method": "WORKER_SYNC", "session_id": 77}
-    slots = [worker | {"partition_id": p, "create_ts": at(seconds)} for p, seconds in [(1, 0), (1, 5), (2, 0), (3, 0), (4, 0)]]
+    handed_out = [(1, 0), (1, 5), (2, 0), (3, 0), (4, 0)]
+    slots = [worker | {"partition_id": partition, "create_ts": at(seconds)} for partition, seconds in handed_out]
     log = [
         *called((2, 5, "END"), (1, 5, "FAILURE"), partition_id=1, **worker),
         *called((3, 1, "BEGIN"), (4, 2, "end"), partition_id=2, **worker),
@@ -215,7 +216,8 @@ def test_storage_is_added_once_and_removed_at_the_first_drop(report):
 
 def test_grants_are_added_and_revoked_to_match_the_published_views(report):
     views = [{"layer": "published", "table_name": name} for name in "AB"] + [{"layer": "source", "table_name": "C"}]
-    grants = [{"privilege": "SELECT", "table_name": name} for name in "AAb"] + [{"privilege": "USAGE", "table_schema": "OLD"}]
+    grants = [{"privilege": "SELECT", "table_name": name} for name in "AAb"]
+    grants.append({"privilege": "USAGE", "table_schema": "OLD"})
     columns = "operation privilege table_schema table_name"
     assert report(publishing.plan_share_grants, columns, catalog_tables=views, share_grants=grants) == [
         ("grant", "SELECT", "S", "B"),
@@ -259,7 +261,8 @@ def test_each_planted_log_fault_is_counted(report):
         "manifests": ["+A1 +B1", "=B1", "=A1 =B1 +B2"],
         "no create": ["=A1 +B2", "-B1"],
     }
-    log = [row for name, runs in histories.items() for n, run in enumerate(runs, 1) for row in logged(n, run, db_name=name)]
+    runs = [logged(n, run, db_name=name) for name, entries in histories.items() for n, run in enumerate(entries, 1)]
+    log = [row for run in runs for row in run]
     assert report(audit.audit_log_invariants, "*", object_log=log) == [
         ("created twice", 0, 1, 0, 0, 0, False),
         ("gap", 0, 0, 0, 2, 0, False),

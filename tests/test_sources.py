@@ -122,7 +122,8 @@ def test_the_command_line_derives_feeds_and_reads_catalogs(spark, workspace, cap
     records(spark, NOTIFICATIONS, announced).write.parquet(workspace.path("sent"))
     assert main([*sync, "--notifications", workspace.path("sent"), "depot", "UTC"]) == 0
     store = Store(spark, workspace.path("store"))
-    assert [manifest(store, run) for run in store.run_ids()] == [["CREATE a1", "CREATE b1"], ["REFERENCE a1", "CREATE b2"]]
+    first, second = (manifest(store, run_id) for run_id in store.run_ids())
+    assert (first, second) == (["CREATE a1", "CREATE b1"], ["REFERENCE a1", "CREATE b2"])
     assert capsys.readouterr().out.endswith("stored_as=b_000001\n")
 
 

@@ -61,7 +61,8 @@ def test_the_intake_remembers_old_ids_in_few_folders(spark, workspace, monkeypat
     monkeypatch.setattr("snapledger.session.SMALL_BYTES", 0)
     job, shared = RequestIntake(spark, workspace.root, remove=workspace.remove), dict.fromkeys(OBJECT, "X")
     for number in range(9):
-        polled = [{"request_id": request, "request_ts": january(1), "polled_ts": january(1, number)} for request in range(number + 1)]
+        times = {"request_ts": january(1), "polled_ts": january(1, number)}
+        polled = [{"request_id": request} | times for request in range(number + 1)]
         job.absorb(records(spark, CHANGE_FEED, polled, **shared), number)
     assert rows(job.result(), "request_id") == [(request,) for request in range(9)]
     assert [len(workspace.names(workspace.path(f"{table}/data"))) for table in ("ids", "marks")] == [1, 2]
