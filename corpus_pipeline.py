@@ -16,10 +16,13 @@ from snapledger.llm.queries import CONTEXT_TOKENS, PACKING_END_ID, WORD_BPE, tok
 from snapledger.llm.runtime import spool
 from snapledger.sources.records import read_table
 
+# Prose in one language scores above 0.9; an even mix of two scores about 0.5.
+MIN_LANGUAGE_SCORE = 0.6
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or of which no labelled language has half the probability."""
-    return keep_identified(docs, LanguageModel.train(docs))
+    """Drop the documents that have no letter, or in which no labelled language reaches ``MIN_LANGUAGE_SCORE``."""
+    return keep_identified(docs, LanguageModel.train(docs), MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
