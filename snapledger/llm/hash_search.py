@@ -17,13 +17,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.runtime import offsets_of, ranges, spool
+from snapledger.llm.runtime import offsets_of, ranges, run_borders, spool
 from snapledger.llm.tiles import Tiling, Vectors, best, extent, search_in_tiles, usable_vectors
 
 _ROTATION_ROUNDS = 10
 _CALIBRATION_QUERIES = 200
 # A substring should have about as many values as its index has rows.
 _ROWS_FOR_WIDE_SUBSTRINGS = 1 << 13
+# The arrays for so many buckets stay in the processor's cache.
+_BUCKETS_AT_ONCE = 1 << 13
 
 
 def nearest_neighbours(
@@ -31,7 +33,7 @@ def nearest_neighbours(
     corpus: DataFrame,
     k: int,
     bits: int = 128,
-    recall: float = 0.95,
+    recall: float = 0.9,
     sample_rows: int = 4096,
     tiling: Tiling = Tiling(),
     id_column: str = "vec_id",
@@ -108,13 +110,13 @@ class MultiIndex:
     """One table per substring of the codes, from each value of the substring to the rows that have it."""
 
     def __init__(self, codes: np.ndarray):
-        self._words = codes.T.copy()
         self._bits = 16 if len(codes) >= _ROWS_FOR_WIDE_SUBSTRINGS else 8
         self._tables = 64 * codes.shape[1] // self._bits
         keys = self._keys(codes).ravel()
-        self._rows = (np.argsort(keys, kind="stable") // self._tables).astype(np.int32)
-        self._sizes = np.bincount(keys, minlength=self._tables << self._bits).astype(np.int32)
-        self._starts = offsets_of(self._sizes).astype(np.int32)
+        sizes = np.bincount(keys, minlength=self._tables << self._bits)
+        self._occupied, self._offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
+        self._rows = (np.argsort(keys, kind="stable") // self._tables).astype(np.min_scalar_type(len(codes)))
+        self._codes = codes
 
     def probe(self, code: np.ndarray, flips: int, radius: int) -> np.ndarray | None:
         """Rows within ``radius`` that have a substring exactly ``flips`` bits from the code's; some more than once.
@@ -125,12 +127,17 @@ class MultiIndex:
         if (tables := radius - flips * self._tables + 1) <= 0:
             return None
         buckets = (self._keys(code)[:tables, None] ^ _masks(self._bits, flips)).ravel()
-        buckets = buckets.take(np.flatnonzero(self._sizes.take(buckets) > 0))
-        rows = self._rows.take(ranges(self._starts.take(buckets), self._sizes.take(buckets))).astype(np.intp)
+        portions = (buckets[first : first + _BUCKETS_AT_ONCE] for first in range(0, len(buckets), _BUCKETS_AT_ONCE))
+        return np.concatenate([self._rows_in(portion, code, radius) for portion in portions])
+
+    def _rows_in(self, buckets: np.ndarray, code: np.ndarray, radius: int) -> np.ndarray:
+        buckets = buckets.compress(self._occupied.take(buckets))
+        starts = self._offsets.take(buckets)
+        rows = self._rows.take(ranges(starts, self._offsets[1:].take(buckets) - starts))
         distances = np.zeros(len(rows), np.uint16)
-        for words, word in zip(self._words, code, strict=True):
-            distances += np.bitwise_count(words.take(rows) ^ word)
-        return rows[distances <= radius]
+        for words, word in zip(self._codes.take(rows, axis=0).T, code, strict=True):
+            distances += np.bitwise_count(words ^ word)
+        return rows.compress(distances <= radius)
 
     def _keys(self, codes: np.ndarray) -> np.ndarray:
         return codes.view(f"u{self._bits // 8}") + (np.arange(self._tables) << self._bits)
@@ -147,11 +154,11 @@ def _search(queries: Vectors, shard: Vectors, coder: Coder, k: int) -> Iterator[
         for flips in count():
             if (found := index.probe(code, flips, radius)) is None:
                 break
-            found = np.sort(found[~seen[found]])
-            found = found[np.diff(found, prepend=-1) > 0]
+            found = np.sort(found.compress(~seen.take(found)).astype(np.int32))
+            found = found.take(run_borders(found)[:-1])
             seen[found] = True
             # Summed row by row, so that equal vectors get equal scores wherever they lie.
-            exact = (shard.matrix.take(found, axis=0) * query).sum(axis=1)
+            exact = np.einsum("ij,j->i", shard.matrix.take(found, axis=0), query)
             rows, scores = best(np.append(rows, found), np.append(scores, exact), k)
             if len(rows) == k:
                 radius = min(radius, coder.radius(scores[-1] / length / (longest if scores[-1] > 0 else shortest)))
