@@ -16,7 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.runtime import column, map_slices, offsets_of, utf8
+from snapledger.llm.arrays import offsets_of
+from snapledger.llm.frames import column, utf8
+from snapledger.llm.runtime import map_slices
 from snapledger.llm.tokenizing import JsonModel, TokenizerFile, steps_of, text_encoder
 
 WORDS_PER_TRIE = 10_000

@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from snapledger.llm.runtime import spool
+from snapledger.llm.frames import spool
 from snapledger.llm.tiles import Tiling, Vectors, best, search_in_tiles, usable_vectors
 
 # Queries are accumulated together until their dense score arrays hold so many cells.

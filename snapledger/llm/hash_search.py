@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.runtime import offsets_of, ranges, run_borders, spool
+from snapledger.llm.arrays import offsets_of, ranges, run_borders
+from snapledger.llm.frames import spool
 from snapledger.llm.tiles import Tiling, Vectors, best, extent, search_in_tiles, usable_vectors
 
 _ROTATION_ROUNDS = 10

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import spare_name
+from snapledger.llm.arrays import flat_bytes, list_array, offsets_of
+from snapledger.llm.frames import column, text_or_empty, utf8
 from snapledger.llm.gru import PAD, Network, fit
-from snapledger.llm.runtime import column, flat_bytes, list_array, map_slices, offsets_of, text_or_empty, utf8
+from snapledger.llm.runtime import map_slices
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from snapledger.llm.runtime import list_array, offsets_of, ranges
+from snapledger.llm.arrays import list_array, offsets_of, ranges
 from snapledger.llm.words import GOLDEN_GAMMA, hashed_words, scrambled, words_of
 
 SKETCH_WORDS = 16

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import named, spare_name
+from snapledger.llm.frames import row_key, spool, utf8, with_fields
 from snapledger.llm.minhash import SIGNATURE_COLUMNS, SKETCH_WORDS, Similarity
-from snapledger.llm.runtime import map_slices, row_key, spool, utf8, with_fields
+from snapledger.llm.runtime import map_slices
 from snapledger.operators.components import with_components
 from snapledger.operators.skew import join_lookup, join_summary, least_per
 

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import spare_name
+from snapledger.llm.arrays import run_borders
 from snapledger.llm.bloom import Coding, LogFrequencyFilter, build_shard, shard_of
-from snapledger.llm.runtime import map_slices, run_borders, ship_library, slices, spool, utf8, with_fields
+from snapledger.llm.frames import spool, utf8, with_fields
+from snapledger.llm.runtime import map_slices, ship_library, slices
 from snapledger.llm.words import GOLDEN_GAMMA, hashed_words, scrambled
 from snapledger.operators.skew import join_lookup
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from snapledger.llm.runtime import column, ship_library, spool, utf8
+from snapledger.llm.frames import column, spool, utf8
+from snapledger.llm.runtime import ship_library
 from snapledger.llm.tokenizing import TokenizerFile, closed_documents
 
 # The leftovers of so many partitions are merged by one task.

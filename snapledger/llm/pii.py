@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import named, spare_name
-from snapledger.llm.runtime import column, row_key, spool, text_or_empty
+from snapledger.llm.frames import column, row_key, spool, text_or_empty
 from snapledger.operators.skew import greatest_per, join_lookup
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from snapledger.llm import bpe_trie
 from snapledger.llm.exact_search import exact_top_k
+from snapledger.llm.frames import text_or_empty
 from snapledger.llm.hash_search import nearest_neighbours
 from snapledger.llm.language import LanguageModel
 from snapledger.llm.near_duplicates import near_duplicate_groups
 from snapledger.llm.ngram_model import NgramModel
 from snapledger.llm.packing import pack_documents
 from snapledger.llm.pii import FORMATS, find_personal_data
-from snapledger.llm.runtime import text_or_empty
 from snapledger.llm.token_counts import CountCache
 from snapledger.llm.token_files import read_token_files, write_token_files
 from snapledger.sources.records import read_table

@@ -1,20 +1,21 @@
-"""Running this package's Python on executors, in slices of bounded size, and keeping what it produced."""
+"""Running this package's Python on executors, in slices of bounded size."""
 
 import io
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.functions.sql import quoted, spare_name
+from snapledger.llm.arrays import offsets_of, run_borders
 from snapledger.storage.files import Workspace
 
 SLICE_BYTES = 4 << 20
@@ -34,42 +35,11 @@ def ship_library(spark: SparkSession) -> None:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     workspace = Workspace(spark, "code")
-    workspace.write_bytes(path := workspace.path(f"{package.name}.zip"), content.getvalue())
+    workspace.write_bytes(path := workspace.path(f"{package.name}-{uuid4().hex}.zip"), content.getvalue())
     context.addPyFile(path)
     _shipped.add(context)
 
 
-def spool(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` as a Parquet table in the shared folder and read them from there.
-
-    Unlike a checkpoint, the table is compressed, can be read by column, and tells the optimizer its size.
-    """
-    path = Workspace(rows.sparkSession, purpose).path("rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def column(name: str) -> Column:
-    """The column of exactly that name, whatever characters it holds."""
-    return F.col(quoted(name))
-
-
-def text_or_empty(name: str) -> Column:
-    return F.coalesce(column(name).cast("string"), F.lit(""))
-
-
-def row_key(id_column: str, text_column: str) -> Column:
-    """What identifies a document even where ids repeat or are null. Only repeated rows share it."""
-    return F.struct(column(id_column).alias("id"), F.xxhash64(text_or_empty(text_column)).alias("text_hash"))
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add each field of ``struct`` as a column, in place of any column of the same name."""
-    name = spare_name(rows, "_fields")
-    rows = rows.withColumn(name, struct)
-    return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
-
-
 def map_slices(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], values: Column, returns: str, limit: int = SLICE_BYTES
 ) -> Column:
@@ -83,11 +53,6 @@ def map_slices(
     return F.arrow_udf(over_slices, returns)(values)
 
 
-def utf8(name: str) -> Column:
-    """A text column as the bytes that executor code works on; null is empty."""
-    return text_or_empty(name).cast("binary")
-
-
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole values, each of at most ``limit`` bytes plus one value."""
     if pa.types.is_list(values.type):
@@ -102,34 +67,3 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
 def slice_borders(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """The start and end of each of the :func:`slices` of values that have these sizes."""
     return pairwise(run_borders(offsets_of(sizes + ROW_BYTES)[:-1] // limit))
-
-
-def flat_bytes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of ``texts`` without a copy, and the offsets at which each text starts and the last one ends."""
-    _, offsets, data = texts.buffers()
-    borders = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[borders[0] : borders[-1]], borders - borders[0]
-
-
-def offsets_of(sizes: np.ndarray) -> np.ndarray:
-    """Where each of some consecutive runs starts, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def run_borders(values: np.ndarray) -> np.ndarray:
-    """The offsets of the runs of equal neighbours in ``values``."""
-    border = np.ones(len(values) + 1, bool)
-    border[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(border)
-
-
-def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """``range(start, start + size)`` for each start and size, one after the other."""
-    offsets = offsets_of(sizes)
-    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
-
-
-def list_array(matrix: np.ndarray) -> pa.ListArray:
-    """The rows of a matrix as a Spark array column."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())

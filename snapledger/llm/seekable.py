@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 import zstandard
 
-from snapledger.llm.runtime import offsets_of
+from snapledger.llm.arrays import offsets_of
 
 # Constants of the published format.
 SEEK_TABLE_FRAME = 0x184D2A5E

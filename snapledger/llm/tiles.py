@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapledger.llm.runtime import column, ship_library
+from snapledger.llm.frames import column
+from snapledger.llm.runtime import ship_library
 
 _MOST_TASKS = 1 << 17
 

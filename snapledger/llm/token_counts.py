@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import spare_name
-from snapledger.llm.runtime import map_slices, text_or_empty, utf8
+from snapledger.llm.frames import text_or_empty, utf8
+from snapledger.llm.runtime import map_slices
 from snapledger.llm.tokenizing import TokenizerFile, text_encoder
 from snapledger.operators.skew import join_lookup
 from snapledger.session import freeze

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapledger.llm.runtime import ROW_BYTES, SLICE_BYTES, column, offsets_of, ship_library, slice_borders, spool, utf8
+from snapledger.llm.arrays import offsets_of
+from snapledger.llm.frames import column, spool, utf8
+from snapledger.llm.runtime import ROW_BYTES, SLICE_BYTES, ship_library, slice_borders
 from snapledger.llm.seekable import FrameReader, FrameWriter
 from snapledger.llm.tokenizing import TokenizerFile, closed_documents
 from snapledger.operators.ordered import Groups, Running

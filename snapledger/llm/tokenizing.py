@@ -17,7 +17,8 @@ import sentencepiece
 import tokenizers
 from xxhash import xxh3_64_intdigest
 
-from snapledger.llm.runtime import flat_bytes, slices
+from snapledger.llm.arrays import flat_bytes
+from snapledger.llm.runtime import slices
 
 REMEMBERED_BYTES = 48 << 20
 

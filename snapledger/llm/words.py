@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from snapledger.llm.runtime import offsets_of
+from snapledger.llm.arrays import offsets_of
 
 # The multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))

@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from snapledger.llm import queries
-from snapledger.llm.runtime import spool
+from snapledger.llm.frames import spool
 from snapledger.session import small_frame
 from snapledger.sources.records import read_table
 from tests.compare import rows
