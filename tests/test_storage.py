@@ -14,9 +14,10 @@ from tests.compare import rows
 def test_work_is_kept_in_the_folder_that_the_session_names(spark, workspace):
     shared = local_path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
-    freeze(spark.range(1))
+    frozen = freeze(spark.range(1))
     assert local_path(workspace.path("x")).is_relative_to(shared)
     assert set(shared.glob("*/rdd-*")) - before
+    assert rows(frozen) == [(0,)]
 
 
 def test_checkpoints_follow_a_changed_setting():
