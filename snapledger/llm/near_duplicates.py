@@ -46,12 +46,14 @@ def drop_near_duplicates(
     Rows without words all stay, except for those that repeat both the id and the text of another.
     """
     key, copies = spare_name(docs, "_key"), spare_name(docs, "_copies")
-    first = _Search(docs, similarity, id_column, text).labelled_rows().where("key.id <=> component_id")
-    groups = first.groupBy("component", F.when(F.isnull("component"), F.col("key")))
+    rows = _Search(docs, similarity, id_column, text).labelled_rows()
+    groups = rows.where("key.id <=> component_id").groupBy("component", F.when(F.isnull("component"), F.col("key")))
     winners = groups.agg(F.min("key").alias(key), F.count("*").alias(copies)).select(key, copies)
-    kept = join_summary(docs.withColumn(key, row_key(id_column, text)), winners, [key], "inner")
-    repeated = kept.where(F.col(copies) > 1).dropDuplicates([key])
-    return kept.where(F.col(copies) == 1).union(repeated).drop(key, copies)
+    # Only the exceptions meet the texts: the rows that go, and the winners that may be there more than once.
+    verdicts = winners.union(rows.selectExpr("key", "0L")).groupBy(key).agg(F.max(copies).alias(copies))
+    judged = join_summary(docs.withColumn(key, row_key(id_column, text)), verdicts.where(F.col(copies) != 1), [key])
+    repeated = judged.where(F.col(copies) > 1).dropDuplicates([key])
+    return judged.where(F.isnull(copies)).union(repeated).drop(key, copies)
 
 
 class _Search:
