@@ -2,39 +2,47 @@
 
 A count is quantised to a level that grows with its logarithm, and its key is inserted once for each level up to that.
 Reading probes level after level until one is absent. A level is therefore never too low, and too high by ``d`` with a
-probability that falls exponentially in ``d``.
+probability that falls exponentially in ``d``. The bits of one entry lie in a single 64-bit word (Putze, Sanders and
+Singler, 2007), so a probe costs one memory access.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 import numpy as np
 
 from snapledger.llm.words import GOLDEN_GAMMA, scrambled
 
-_LEAST_BYTES = 64
+_LEAST_WORDS = 8
+_PATTERNS = 1 << 14
+# The arrays for so many keys stay in the processor's cache.
+_KEYS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
 class Coding:
-    """Counts are quantised to powers of ``base``; an absent level is reported with probability ``2 ** -hashes``."""
+    """Counts are quantised to powers of ``base``. Each level of a key sets ``hashes`` bits, and adds ``bits`` of room.
+
+    With the defaults, one absent level in fourteen is reported as present.
+    """
 
     base: float = 2.0
-    hashes: int = 5
+    hashes: int = 3
+    bits: float = 6.0
 
     def levels(self, counts: np.ndarray) -> np.ndarray:
-        return (np.searchsorted(self._least_counts(), counts, "right") - 1).astype(np.uint8)
+        return (np.searchsorted(self.least_counts, counts, "right") - 1).astype(np.uint8)
 
     def counts(self, levels: np.ndarray) -> np.ndarray:
         """The middle of the counts that each level stands for."""
-        least = self._least_counts()
+        least = self.least_counts
         return ((least + np.append(least[1:] - 1, least[-1])) / 2)[levels]
 
-    def top_level(self) -> int:
-        return len(self._least_counts()) - 1
-
-    def _least_counts(self) -> np.ndarray:
+    @cached_property
+    def least_counts(self) -> np.ndarray:
+        """The lowest count of each level."""
         least = [0, 1]
         while least[-1] < 1 << 62 and len(least) < 256:
             least.append(max(least[-1] + 1, math.ceil(least[-1] * self.base)))
@@ -47,15 +55,13 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def build_shard(keys: np.ndarray, counts: np.ndarray, coding: Coding) -> bytes:
-    """The bits for distinct ``keys``, as many as leaves half of them set."""
+    """The bits for distinct ``keys``. They grow with the entries, so the error rate is the same at every size."""
     levels = coding.levels(counts)
-    size = 8 * max(_LEAST_BYTES, math.ceil(int(levels.sum()) * coding.hashes / math.log(2) / 8))
-    bits = np.zeros(size, bool)
+    words = np.zeros(max(_LEAST_WORDS, math.ceil(int(levels.sum()) * coding.bits / 64)), np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for places in _places(keys, level, np.uint64(size), coding.hashes):
-            bits[places] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        np.bitwise_or.at(words, *_entries(keys, level, np.uint64(len(words)), coding.hashes))
+    return words.tobytes()
 
 
 class LogFrequencyFilter:
@@ -63,36 +69,39 @@ class LogFrequencyFilter:
 
     def __init__(self, coding: Coding, shards: int, parts: Iterable[tuple[int, bytes]]):
         self._coding, self._shards = coding, shards
-        self._bits = bytearray(1)
-        spans = [(shards, 0, 8)]
+        self._bits, spans = bytearray(8), [(shards, 0, 1)]
         for shard, bits in parts:
-            spans.append((shard, 8 * len(self._bits), 8 * len(bits)))
+            spans.append((shard, len(self._bits) // 8, len(bits) // 8))
             self._bits += bits
         self._numbers, self._starts, self._sizes = np.array(sorted(spans)).T.copy()
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it was not inserted."""
+        levels = np.zeros(len(keys), np.uint8)
+        for first in range(0, len(keys), _KEYS_AT_ONCE):
+            self._probe(keys[first : first + _KEYS_AT_ONCE], levels[first : first + _KEYS_AT_ONCE])
+        return levels
+
+    def _probe(self, keys: np.ndarray, levels: np.ndarray) -> None:
         shards = shard_of(keys, self._shards)
         spans = np.searchsorted(self._numbers, shards)
         spans[self._numbers[spans] != shards] = -1
-        bits, levels, asking = np.frombuffer(self._bits, np.uint8), np.zeros(len(keys), np.uint8), np.arange(len(keys))
-        for level in range(1, self._coding.top_level() + 1):
-            starts, sizes = self._starts[spans], self._sizes[spans].view(np.uint64)
-            present = np.ones(len(keys), np.uint8)
-            for places in _places(keys, level, sizes, self._coding.hashes):
-                places += starts
-                present &= bits[places >> 3] >> (places.astype(np.uint8) & 7)
-            if not len(found := np.flatnonzero(present)):
+        words, asking = np.frombuffer(self._bits, np.uint64), np.arange(len(keys))
+        for level in range(1, len(self._coding.least_counts)):
+            places, patterns = _entries(keys, level, self._sizes.take(spans).view(np.uint64), self._coding.hashes)
+            if not len(found := np.flatnonzero(words.take(self._starts.take(spans) + places) & patterns == patterns)):
                 break
-            keys, spans, asking = keys[found], spans[found], asking[found]
+            keys, spans, asking = keys.take(found), spans.take(found), asking.take(found)
             levels[asking] = level
-        return levels
 
 
-def _places(keys: np.ndarray, level: int, sizes: np.ndarray, hashes: int) -> Iterator[np.ndarray]:
-    """The bit of each key at one level, once per hash function, by double hashing."""
+def _entries(keys: np.ndarray, level: int, words: np.ndarray, hashes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a shard's ``words`` holds each key at one level, and which of its bits."""
     state = scrambled(keys + np.full(1, level, np.uint64) * GOLDEN_GAMMA)
-    step = state << 32
-    for _ in range(hashes):
-        yield ((state >> 32) * sizes >> 32).view(np.int64)
-        state += step
+    return ((state >> 32) * words >> 32).view(np.int64), _patterns(hashes).take(state.view(np.int64) & _PATTERNS - 1)
+
+
+@cache
+def _patterns(hashes: int) -> np.ndarray:
+    draws = scrambled(np.arange(64 * _PATTERNS, dtype=np.uint64) * GOLDEN_GAMMA).reshape(_PATTERNS, 64)
+    return np.packbits(draws <= np.sort(draws)[:, hashes - 1, None], axis=1).view(np.uint64).ravel()

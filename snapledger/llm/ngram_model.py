@@ -185,7 +185,8 @@ class _Counts:
                 yield row["shard"], row["bits"]
 
         self._filter = LogFrequencyFilter(scorer.coding, scorer.shards, parts())
-        self._tokens, self._counts = np.hstack([tokens[shard] for shard in sorted(tokens)])
+        self._tokens, counts = (np.concatenate([tokens[shard][row] for shard in sorted(tokens)]) for row in range(2))
+        self._counts = counts.astype(np.min_scalar_type(counts.max()))
 
     def __call__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         exact, single = np.zeros(len(keys), np.uint64), np.flatnonzero(keys & _TOKEN_BIT)

@@ -42,13 +42,15 @@ def plain_scores(training: list[str | None], texts: list[str | None], prior: flo
 
 
 def test_levels_are_never_too_low_and_rarely_too_high():
-    rng, coding = np.random.default_rng(6), Coding()
+    rng, coding = np.random.default_rng(6), Coding(hashes=4, bits=8)
     keys, absent = rng.integers(1 << 64, size=(2, 50_000), dtype=np.uint64)
     counts, shards = rng.zipf(1.7, len(keys)), shard_of(keys, 3)
     parts = [(shard, build_shard(keys[shards == shard], counts[shards == shard], coding)) for shard in (2, 0, 1)]
     bloom = LogFrequencyFilter(coding, 3, parts)
     excess = bloom.levels(keys).astype(int) - coding.levels(counts)
     assert excess.min() == 0 and np.mean(excess > 0) < 0.04 and np.mean(bloom.levels(absent) > 0) < 0.04
+    by_default = LogFrequencyFilter(Coding(), 1, [(0, build_shard(keys, counts, Coding()))])
+    assert np.mean(by_default.levels(absent) > 0) == pytest.approx(1 / 14, rel=0.1)
     assert not LogFrequencyFilter(coding, 3, parts[:1]).levels(keys[shards != 2]).any()
     assert coding.counts(coding.levels(np.array([0, 1, 2, 3, 4, 7, 8]))).tolist() == [0, 1, 2.5, 2.5, 5.5, 5.5, 11.5]
 
@@ -59,7 +61,7 @@ def test_scores_of_odd_and_long_texts_equal_a_plain_model(spark, monkeypatch, br
     random = Random(10)
     training = [*ODD_TEXTS, *(prose(random, 200) for _ in range(30))]
     texts = [*training, prose(random, 40_000), "THE SAME unseen"]
-    model = NgramModel.train(with_clashes(documents(spark, training)), prior=5, coding=Coding(hashes=30))
+    model = NgramModel.train(with_clashes(documents(spark, training)), prior=5, coding=Coding(hashes=8, bits=4096))
     scored = model.score(with_clashes(documents(spark, texts)), broadcast_bytes=broadcast_bytes)
     assert rows(scored, *FIGURES) == [pytest.approx(row, rel=1e-4) for row in plain_scores(training, texts, 5)]
     assert untouched_columns(scored) == set(CLASHING_COLUMNS) - {"n_tokens", "score"}
