@@ -55,43 +55,52 @@ class StoredTable(NamedTuple):
         return spark.read.load(self.path, self.format, **(FORMATS[self.format] | dict(options)))
 
 
-def discover(spark: SparkSession, folder: str, schema: str, ignore: Collection[str] = ()) -> dict[Name, StoredTable]:
+def discover(
+    spark: SparkSession, folder: str, schema: str, only: Collection[str] | None = None, ignore: Collection[str] = ()
+) -> dict[Name, StoredTable]:
     """The tables in ``folder``, which belong to ``schema``, and in its other subfolders, which are schemas.
 
     A table is a file or folder ``<name>.<format>``, with or without a compression ending, or a folder of ``part-``
     files or of ``key=value`` folders. Empty folders, names that start with a dot or an underscore and names that match
-    a pattern in ``ignore`` are passed over. Anything else is an error, as are two tables of one name.
+    a pattern in ``ignore`` are passed over. Anything else is an error, as are two tables of one name. With ``only``,
+    nothing but the entries of those names is looked at.
     """
     files = Files(spark, folder)
     if not files.exists(files.root):
         raise ObjectNotFound(f"no source folder {folder}")
     tables: dict[Name, StoredTable] = {}
-    for name, table in _Walk(files, ignore).tables(files.root, schema, may_hold_schemas=True):
+    walk = _Walk(files, ignore)
+    entries = [entry for entry in walk.entries(files.root) if only is None or _without_ending(entry) in only]
+    for name, table in walk.tables(files.root, entries, schema):
         if tables.setdefault(name, table) != table:
             raise UnreadableSource(f"{tables[name].path} and {table.path} are both the table {'.'.join(name)}")
     return tables
 
 
+def _without_ending(entry: str) -> str:
+    return named["name"] if (named := _TABLE_FILE.fullmatch(entry)) else entry
+
+
 @dataclass(frozen=True)
 class _Walk:
     files: Files
     ignore: Collection[str]
 
-    def tables(self, folder: str, schema: str, may_hold_schemas: bool = False) -> Iterator[tuple[Name, StoredTable]]:
-        for entry in self._entries(folder):
+    def tables(self, folder: str, entries: list[str], schema: str) -> Iterator[tuple[Name, StoredTable]]:
+        for entry in entries:
             path = f"{folder}/{entry}"
             if named := _TABLE_FILE.fullmatch(entry):
                 yield (schema, named["name"]), StoredTable(path, named["format"].lower())
             elif not self.files.is_folder(path):
                 raise UnreadableSource(f"{path} is in no known format; ignore it if it is not data")
-            elif any(map(_PART_OF_A_TABLE.match, content := self._entries(path))):
+            elif any(map(_PART_OF_A_TABLE.match, content := self.entries(path))):
                 yield (schema, entry), StoredTable(path, self._format_within(path))
-            elif may_hold_schemas:
-                yield from self.tables(path, entry)
+            elif folder == self.files.root:
+                yield from self.tables(path, content, entry)
             elif content:
                 raise UnreadableSource(f"{path} is not a table; end its name with its format, or ignore it")
 
-    def _entries(self, folder: str) -> list[str]:
+    def entries(self, folder: str) -> list[str]:
         hidden = ("_*", ".*", *self.ignore)
         return [name for name in self.files.names(folder) if not any(fnmatchcase(name, pattern) for pattern in hidden)]
 
@@ -100,7 +109,7 @@ class _Walk:
         folders = [table]
         while folders:
             folder = folders.pop()
-            for entry in self._entries(folder):
+            for entry in self.entries(folder):
                 if "=" in entry and self.files.is_folder(f"{folder}/{entry}"):
                     folders.append(f"{folder}/{entry}")
                 elif named := _TABLE_FILE.fullmatch(entry):

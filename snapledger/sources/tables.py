@@ -86,7 +86,7 @@ class TableSource(Source):
             ignore: Patterns such as ``*.md`` for the names of files and folders that are not data.
             options: Reader options by table, such as ``{("MAIN", "prices"): {"sep": ";"}}``.
         """
-        found = discover(spark, folder, schema, ignore)
+        found = discover(spark, folder, schema, only, ignore)
         wanted, options = found if only is None else [(schema, name) for name in only], options or {}
         if absent := [name for name in (*wanted, *options) if name not in found]:
             raise ObjectNotFound(f"{folder} has no table {', '.join(map('.'.join, absent))}")

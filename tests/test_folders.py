@@ -82,5 +82,7 @@ def test_a_table_that_cannot_be_read_whole_fails_the_sync(spark, store, tmp_path
 
 @pytest.mark.parametrize("names", [["t.xlsx"], ["t.csv", "t.json"], ["t/part-0.avro"], ["A/B/C/t.csv"]])
 def test_what_is_not_understood_is_not_passed_over(spark, tmp_path, names):
+    folder = lay_out(tmp_path, dict.fromkeys([*names, "fine.csv"], ""))
     with pytest.raises(UnreadableSource):
-        TableSource.from_folder(spark, lay_out(tmp_path, dict.fromkeys(names, "")))
+        TableSource.from_folder(spark, folder)
+    assert list(TableSource.from_folder(spark, folder, only=["fine"]).tables) == [("MAIN", "fine")]
