@@ -6,7 +6,8 @@
 4. Buckets that still hold several components are settled completely: small ones by comparing across components,
    crowded ones, which shared boilerplate causes, through an exact prefix filter on their members' rarest shingles.
 
-Every link is confirmed on the full texts. Apart from the banding itself, no step can lose a link.
+Every link is confirmed on the full texts. Apart from the banding itself, no step can lose a link. The one costly
+input is a large family of texts that all miss each other narrowly, since their sketches have to be compared.
 """
 
 import pyarrow as pa
@@ -20,7 +21,7 @@ from snapledger.llm.runtime import map_slices
 from snapledger.operators.components import with_components
 from snapledger.operators.skew import join_lookup, join_summary, least_per
 
-# A bucket with more members is crowded.
+# A bucket with more members is crowded. In any other, a node has fewer partners than this.
 SMALL_BUCKET = 12
 
 

@@ -72,9 +72,10 @@ def write_token_files(
 
     ship_library(spark)
     texts = docs.select(column(id_column).cast("long").alias("doc_id"), utf8(text).alias("text"))
-    order = ["doc_id", F.xxhash64("text")]
-    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = spool(in_order.mapInArrow(write_range, _SHARD_COLUMNS), "shards")
+    # The last key lets a border fall inside a long run of equal rows, whose order does not matter.
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    ranges = texts.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order)
+    shards = spool(ranges.sortWithinPartitions(*order).mapInArrow(write_range, _SHARD_COLUMNS), "shards")
     frames = shards.select("file", F.posexplode("doc_ids").alias("frame", "doc_id"))
     frames.write.mode("append").parquet(f"{root}/frames")
     placed = Groups([]).before(shards.drop("doc_ids"), ["task", "part"], start=Running("sum", "n_tokens"))

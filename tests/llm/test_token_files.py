@@ -88,6 +88,13 @@ def test_null_ids_repeated_rows_wide_ids_and_empty_tables(spark, workspace):
     assert stored(read_token_files(spark, workspace.path("empty"))) == []
 
 
+def test_one_row_repeated_throughout_is_written_by_several_tasks(spark, workspace, many_slices):
+    docs = spark.range(400, numPartitions=4).selectExpr("7L AS doc_id", "'a' AS text")
+    write_token_files(docs, workspace.root, tokenizer_path(BYTE_BPE), 0)
+    assert len(list(local_path(workspace.root).glob("shards/*.zst"))) == 4
+    assert stored(read_token_files(spark, workspace.root)) == [(2 * n, 7, 2, [64, 0]) for n in range(400)]
+
+
 def test_the_files_of_a_failed_attempt_are_never_read(spark, workspace, monkeypatch):
     def die_at_first_attempt(*arguments):
         written = token_files._write_shard(*arguments)
