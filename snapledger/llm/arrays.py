@@ -1,9 +1,42 @@
 """Many runs of values in one flat array, as Arrow lays out texts and lists."""
 
+from array import array
+from collections.abc import Buffer
+
 import numpy as np
 import pyarrow as pa
 
 
+class ByteStrings:
+    """A list of byte strings that grows in place, where an Arrow array would be copied."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        """Append the bytes of each run of ``values``."""
+        self._offsets.frombytes((offsets[1:] * values.itemsize + len(self._data)).astype(np.int32).tobytes())
+        self._data += values.tobytes()
+
+    def truncate(self, length: int) -> None:
+        del self._data[self._offsets[length] :], self._offsets[length + 1 :]
+
+    def take(self, numbers: np.ndarray) -> pa.BinaryArray:
+        return binary_array(self._data, self._offsets).take(numbers)
+
+
+def binary_array(data: Buffer, offsets: np.ndarray | array) -> pa.BinaryArray:
+    """The reverse of :func:`flat_bytes`, also without a copy. The offsets are 32-bit integers."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def flat_bytes(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of ``texts`` without a copy, and the offsets at which each text starts and the last one ends."""
     _, offsets, data = texts.buffers()

@@ -25,7 +25,7 @@ MERGE_FAN_IN = 8
 _PIECE_COLUMNS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary, leftover boolean"
 # A sequence id holds the number of its partition or merge, a bit that tells the two apart, and a counter.
 _COUNTER_BITS = 32
-_WINDOWS_PER_BATCH = 256
+_WINDOWS_PER_BATCH = 64
 
 
 def pack_documents(

@@ -1,6 +1,7 @@
 """Running this package's Python on executors, in slices of bounded size."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -18,15 +19,22 @@ from pyspark.sql import functions as F
 from snapledger.llm.arrays import offsets_of, run_borders
 from snapledger.storage.files import Workspace
 
-SLICE_BYTES = 4 << 20
+BATCH_BYTES, SLICE_BYTES = 10 << 20, 2 << 20
 # What a row weighs besides its content, so that a slice of empty texts is bounded too.
 ROW_BYTES = 512
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+    """Make this library importable on the executors, once per application.
+
+    Unless the session has a limit of its own, this also limits the batches sent to Python to ``BATCH_BYTES``. They lie
+    outside the JVM's heap, in several copies per task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _shipped or not package.is_dir():
         return
@@ -54,7 +62,7 @@ def map_slices(
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole values, each of at most ``limit`` bytes plus one value."""
+    """Consecutive, about equal runs of whole values, each of at most ``limit`` bytes plus one value."""
     if pa.types.is_list(values.type):
         sizes = pc.list_value_length(values).to_numpy() * np.int64(values.type.value_type.byte_width)
     else:
@@ -62,8 +70,12 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         sizes = pc.binary_length(values).to_numpy()
     for start, end in slice_borders(sizes, limit):
         yield values[start:end]
+        # Both Arrow's allocator and numpy's would hold on to what the slice has freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def slice_borders(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """The start and end of each of the :func:`slices` of values that have these sizes."""
-    return pairwise(run_borders(offsets_of(sizes + ROW_BYTES)[:-1] // limit))
+    offsets = offsets_of(sizes + ROW_BYTES)
+    return pairwise(run_borders(offsets[:-1] * math.ceil(offsets[-1] / limit) // offsets[-1]))

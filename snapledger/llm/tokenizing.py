@@ -15,12 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh32_intdigest
 
-from snapledger.llm.arrays import flat_bytes
+from snapledger.llm.arrays import ByteStrings, binary_array, flat_bytes
 from snapledger.llm.runtime import slices
 
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 28 << 20
 
 # The pre-tokenizer pattern of word-end vocabularies. It matches no white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -52,7 +52,7 @@ class TokenizerFile:
     def highest_id(self) -> int:
         if self.is_sentencepiece:
             return len(sentencepiece.SentencePieceProcessor(model_proto=self.content)) - 1
-        return max(tokenizers.Tokenizer.from_buffer(self.content).get_vocab().values())
+        return _highest_id(json.loads(self.content))
 
     def drops_white_space(self) -> bool:
         """Whether white space only separates words, so that its kind and amount cannot change an encoding."""
@@ -96,6 +96,7 @@ class Model(Protocol):
     cuts: Cuts | None
     # What the tokenizer puts before each non-empty text, but not before its further parts.
     lead: bytes
+    highest_id: int
 
     def __init__(self, file: TokenizerFile): ...
 
@@ -110,6 +111,8 @@ class JsonModel:
     def __init__(self, file: TokenizerFile):
         config = json.loads(file.content)
         self.cuts = Cuts(token["content"] for token in config["added_tokens"]) if _word_rule(config) else None
+        self.highest_id = _highest_id(config)
+        del config
         self.library = tokenizers.Tokenizer.from_buffer(file.content)
         self.library.no_truncation()
         self.library.no_padding()
@@ -126,6 +129,7 @@ class PieceModel:
 
     def __init__(self, file: TokenizerFile):
         self.library, self.cuts, self.lead = sentencepiece.SentencePieceProcessor(model_proto=file.content), None, b""
+        self.highest_id = self.library.vocab_size() - 1
         probe = " \N{LATIN SMALL LIGATURE FI}  Ae\N{COMBINING ACUTE ACCENT}\t "
         if self.library.normalize(probe) == f" {probe}".replace(" ", PIECE_BLANK):
             ordinary = [number for number in range(self.library.vocab_size()) if not self._is_reserved(number)]
@@ -147,10 +151,10 @@ class TextEncoder:
     """
 
     def __init__(self, model: Model):
-        self._model = model
-        self._parts, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
-        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._learn(pa.array([b""]), np.zeros(1, np.uint64))
+        self._model, self._id_type = model, np.min_scalar_type(model.highest_id)
+        self._parts, self._ids = ByteStrings(), ByteStrings()
+        self._hashes, self._entries = np.empty(0, np.uint32), np.empty(0, np.int32)
+        self._learn(pa.array([b""]), np.zeros(1, np.uint32))
 
     def __call__(self, texts: pa.BinaryArray) -> pa.ListArray:
         if self._model.lead:
@@ -158,16 +162,15 @@ class TextEncoder:
         data, offsets = flat_bytes(texts)
         cuts = self._model.cuts.within(data, offsets) if self._model.cuts else offsets[:0]
         cuts_before = np.searchsorted(cuts, offsets)
-        borders = np.insert(cuts.astype(np.int32), cuts_before, offsets)
-        parts = pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(data)])
-        coded = parts.dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(cuts_before + np.arange(len(offsets))), ids.values)
-
-    def _ids_of(self, parts: pa.BinaryArray) -> pa.ListArray:
-        if self._parts.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
-            self._forget_newer_half()
-        hashes = np.fromiter(map(xxh3_64_intdigest, parts.to_numpy(zero_copy_only=False)), np.uint64)
+        coded = binary_array(data, np.insert(cuts.astype(np.int32), cuts_before, offsets)).dictionary_encode()
+        ids, part_offsets = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
+        text_offsets = part_offsets[cuts_before + np.arange(len(offsets))] // self._id_type.itemsize
+        return pa.ListArray.from_arrays(text_offsets, ids.view(self._id_type).astype(np.int32))
+
+    def _ids_of(self, parts: pa.BinaryArray) -> pa.BinaryArray:
+        while self._parts.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._forget_newest()
+        hashes = np.fromiter(map(xxh32_intdigest, parts.to_numpy(zero_copy_only=False)), np.uint32)
         by_hash, entries = np.argsort(hashes), np.empty(len(parts), np.int32)
         entries[by_hash] = self._entries.take(np.searchsorted(self._hashes, hashes[by_hash]), mode="clip")
         differs = pc.not_equal(self._parts.take(entries), parts).to_numpy(zero_copy_only=False)
@@ -177,18 +180,20 @@ class TextEncoder:
 
     def _learn(self, parts: pa.BinaryArray, sorted_hashes: np.ndarray) -> np.ndarray:
         ids = self._model.encode([part.decode(errors="replace") for part in parts.to_numpy(zero_copy_only=False)])
+        lists = pa.array(ids, pa.list_(pa.from_numpy_dtype(self._id_type)))
         entries, places = len(self._parts) + np.arange(len(parts)), np.searchsorted(self._hashes, sorted_hashes)
         self._hashes = np.insert(self._hashes, places, sorted_hashes)
         self._entries = np.insert(self._entries, places, entries)
-        self._parts = pa.concat_arrays([self._parts, parts])
-        self._ids = pa.concat_arrays([self._ids, pa.array(ids, self._ids.type)])
+        self._parts.extend(*flat_bytes(parts))
+        self._ids.extend(lists.values.to_numpy(), lists.offsets.to_numpy())
         return entries
 
-    def _forget_newer_half(self) -> None:
-        """Frequent words were met early, so the older half is the one worth keeping."""
-        half = (len(self._parts) + 1) // 2
-        self._hashes, self._entries = self._hashes[self._entries < half], self._entries[self._entries < half]
-        self._parts, self._ids = self._parts[:half], self._ids[:half]
+    def _forget_newest(self) -> None:
+        """Frequent words were met early, so the older entries are the ones worth keeping."""
+        kept = 2 * len(self._parts) // 3
+        self._hashes, self._entries = self._hashes[self._entries < kept], self._entries[self._entries < kept]
+        self._parts.truncate(kept)
+        self._ids.truncate(kept)
 
 
 @lru_cache(maxsize=2)
@@ -217,6 +222,12 @@ def steps_of(stage: dict | None) -> list[dict]:
     return [stage] if stage else []
 
 
+def _highest_id(config: dict) -> int:
+    vocabulary = config["model"]["vocab"]
+    ids = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max([*ids, *(token["id"] for token in config["added_tokens"])])
+
+
 def _word_rule(config: dict) -> str | None:
     """What becomes of a blank after a word: ``dropped``, or ``attached`` to the next word; ``None`` if unknown."""
     one_blank = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}

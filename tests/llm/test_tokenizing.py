@@ -86,7 +86,7 @@ def test_a_shared_prefix_is_encoded_once(monkeypatch):
 
 def test_a_full_word_cache_and_colliding_hashes_change_nothing(monkeypatch):
     monkeypatch.setattr("snapledger.llm.tokenizing.REMEMBERED_BYTES", 2000)
-    monkeypatch.setattr("snapledger.llm.tokenizing.xxh3_64_intdigest", len)
+    monkeypatch.setattr("snapledger.llm.tokenizing.xxh32_intdigest", len)
     encoder, random = TextEncoder(JsonModel(TokenizerFile.read(tokenizer_path(BYTE_BPE)))), Random(2)
     for text in (prose(random, 100) for _ in range(10)):
         assert encoder(as_bytes([text])).to_pylist() == [library_ids(BYTE_BPE, text)]
