@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import offsets_of
-from snapledger.llm.frames import column, utf8
+from snapledger.llm.frames import column, utf8, with_fields
 from snapledger.llm.runtime import map_slices
 from snapledger.llm.tokenizing import JsonModel, TokenizerFile, steps_of, text_encoder
 
@@ -34,8 +34,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", into: str =
     text become their ids. A null or empty text has no ids. Every row is kept, repeated ones too, and a column
     that is already named ``into`` is replaced. Nothing is shuffled.
     """
-    file = TokenizerFile.read(tokenizer_path)
-    _require_byte_level_bpe(file)
+    file = _read_byte_level_bpe(tokenizer_path)
 
     def work(texts: pa.BinaryArray) -> pa.ListArray:
         return text_encoder(file, TrieModel)(texts)
@@ -49,12 +48,22 @@ def decode(rows: DataFrame, tokenizer_path: str, ids: str = "token_ids", into: s
     A file without a decoder gives its tokens joined by blanks. Null and unknown ids are skipped, and a null array
     gives the empty text. A column that is already named ``into`` is replaced.
     """
-    file = TokenizerFile.read(tokenizer_path)
-    _require_byte_level_bpe(file)
+    file = _read_byte_level_bpe(tokenizer_path)
     arrays = F.coalesce(column(ids).cast("array<int>"), F.array().cast("array<int>"))
     return rows.withColumn(into, map_slices(rows.sparkSession, lambda part: _decoder(file)(part), arrays, "string"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` as :func:`encode` and ``decoded`` as :func:`decode` would, with one Python worker per task."""
+    file = _read_byte_level_bpe(tokenizer_path)
+
+    def work(texts: pa.BinaryArray) -> pa.StructArray:
+        ids = text_encoder(file, TrieModel)(texts)
+        return pa.StructArray.from_arrays([ids, _decoder(file)(ids)], ["token_ids", "decoded"])
+
+    return with_fields(docs, map_slices(docs.sparkSession, work, utf8(text), "token_ids array<int>, decoded string"))
+
+
 class Merges:
     """The merge rules of a vocabulary, arranged to extend an encoding by one symbol."""
 
@@ -194,7 +203,8 @@ def _symbol_bytes() -> dict[int, int]:
     return dict(enumerate(hidden, start=256))
 
 
-def _require_byte_level_bpe(file: TokenizerFile) -> None:
+def _read_byte_level_bpe(path: str) -> TokenizerFile:
+    file = TokenizerFile.read(path)
     if file.is_sentencepiece:
         raise ValueError("the trie encoder needs a .json tokenizer")
     config = json.loads(file.content)
@@ -211,3 +221,4 @@ def _require_byte_level_bpe(file: TokenizerFile) -> None:
     }
     if found := [feature for feature, present in unsupported.items() if present]:
         raise ValueError(f"the trie encoder does not support {', '.join(found)}")
+    return file

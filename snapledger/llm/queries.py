@@ -87,8 +87,7 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: its number of word-end BPE tokens, and digests of the ids and of the text decoded from them."""
-    path = tokenizer_path(WORD_BPE, tokenizer_dir)
-    decoded = bpe_trie.decode(bpe_trie.encode(read_table(spark, data_dir, "documents"), path), path)
+    decoded = bpe_trie.round_trip(read_table(spark, data_dir, "documents"), tokenizer_path(WORD_BPE, tokenizer_dir))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -108,7 +108,9 @@ def test_odd_and_long_texts_encode_and_decode_like_the_library(spark, name):
         (number, ids, library(name).decode(ids, skip_special_tokens=False)) for number, ids in enumerate(expected)
     ]
     assert untouched_columns(result) == set(CLASHING_COLUMNS) - {"token_ids"}
-    assert rows(bpe_trie.decode(bpe_trie.encode(documents(spark, []), path), path)) == []
+    in_one_step = bpe_trie.round_trip(with_clashes(documents(spark, texts)).coalesce(2), path)
+    assert rows(in_one_step, "doc_id", "token_ids", "decoded") == rows(result, "doc_id", "token_ids", "decoded")
+    assert rows(bpe_trie.round_trip(documents(spark, []), path)) == []
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
