@@ -21,7 +21,7 @@ from snapledger.functions.sql import spare_name
 from snapledger.llm.arrays import run_borders
 from snapledger.llm.bloom import Coding, LogFrequencyFilter, build_shard, shard_of
 from snapledger.llm.frames import spool, utf8, with_fields
-from snapledger.llm.runtime import map_slices, ship_library, slices
+from snapledger.llm.runtime import map_slices, prepare_workers, slices
 from snapledger.llm.words import GOLDEN_GAMMA, hashed_words, scrambled
 from snapledger.operators.skew import join_lookup
 
@@ -112,7 +112,7 @@ class NgramModel:
             row = {"shard": key[0].as_py(), "bits": build_shard(keys, counts, coding), "tokens": tokens.tobytes()}
             return pa.Table.from_pylist([row | {"total": int(tokens[1].sum()), "kinds": tokens.shape[1]}])
 
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         runs = texts.mapInArrow(count, "shard long, run binary").groupBy("shard")
         table = spool(runs.applyInArrow(build, _SHARDS), "ngrams")
         sums = table.selectExpr("sum(total)", "sum(kinds)", "sum(length(bits) + length(tokens))").first()

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from snapledger.llm.frames import column, spool, utf8
-from snapledger.llm.runtime import ship_library
+from snapledger.llm.runtime import prepare_workers
 from snapledger.llm.tokenizing import TokenizerFile, closed_documents
 
 # The leftovers of so many partitions are merged by one task.
@@ -73,7 +73,7 @@ def pack_documents(
         closed = (window for piece in pieces for window in packer.place(piece))
         return pa.Table.from_batches(_piece_rows(chain(closed, packer.drain()), 2 * key[0].as_py() + 1, layout), layout)
 
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     placed = spool(texts.mapInArrow(pack_partition, schema), "packing")
     merge_number = F.expr(f"shiftright(sequence_id, {_COUNTER_BITS + 1}) div {MERGE_FAN_IN}")
     merged = placed.where("leftover").withColumn("merge", merge_number).groupBy("merge").applyInArrow(merge, schema)

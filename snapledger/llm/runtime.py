@@ -27,7 +27,7 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application.
 
     Unless the session has a limit of its own, this also limits the batches sent to Python to ``BATCH_BYTES``. They lie
@@ -57,7 +57,7 @@ def map_slices(
         for batch in batches:
             yield from map(work, slices(batch, limit))
 
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(over_slices, returns)(values)
 
 

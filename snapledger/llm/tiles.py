@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from snapledger.llm.frames import column
-from snapledger.llm.runtime import ship_library
+from snapledger.llm.runtime import prepare_workers
 
 _MOST_TASKS = 1 << 17
 
@@ -87,7 +87,7 @@ def search_in_tiles(queries: DataFrame, corpus: DataFrame, k: int, search: Searc
     left = queries.selectExpr("id AS query_id", "vector AS query", f"explode({in_block}) AS tile")
     right = corpus.selectExpr("id", "vector", f"explode({in_shard}) AS tile")
     tiles = left.repartition(tasks, "tile").groupBy("tile").cogroup(right.repartition(tasks, "tile").groupBy("tile"))
-    ship_library(spark)
+    prepare_workers(spark)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return tiles.applyInArrow(search_tile, columns).select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 

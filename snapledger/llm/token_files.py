@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from snapledger.llm.arrays import offsets_of
 from snapledger.llm.frames import column, spool, utf8
-from snapledger.llm.runtime import ROW_BYTES, SLICE_BYTES, ship_library, slice_borders
+from snapledger.llm.runtime import ROW_BYTES, SLICE_BYTES, prepare_workers, slice_borders
 from snapledger.llm.seekable import FrameReader, FrameWriter
 from snapledger.llm.tokenizing import TokenizerFile, closed_documents
 from snapledger.operators.ordered import Groups, Running
@@ -70,7 +70,7 @@ def write_token_files(
             doc_ids, n_tokens = _write_shard(f"{root}/shards/{name}", chain([first], documents), id_bytes, shard_bytes)
             yield pa.record_batch([[task], [part], [name], [n_tokens], [doc_ids]], schema=layout)
 
-    ship_library(spark)
+    prepare_workers(spark)
     texts = docs.select(column(id_column).cast("long").alias("doc_id"), utf8(text).alias("text"))
     # The last key lets a border fall inside a long run of equal rows, whose order does not matter.
     order = ["doc_id", F.xxhash64("text"), "origin"]
@@ -104,7 +104,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
             for name, start, numbers in zip(batch["file"], batch["start"], batch["frames"], strict=True):
                 yield from _read_shard(f"{root}/shards/{name}", start.as_py(), numbers.as_py(), layout)
 
-    ship_library(spark)
+    prepare_workers(spark)
     # A row stands for a whole file, so the number of tasks must not follow the size of the rows.
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return shards.repartition(tasks, "file").mapInArrow(read_shards, _DOCUMENT_COLUMNS)

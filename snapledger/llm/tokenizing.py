@@ -112,6 +112,7 @@ class JsonModel:
         config = json.loads(file.content)
         self.cuts = Cuts(token["content"] for token in config["added_tokens"]) if _word_rule(config) else None
         self.highest_id = _highest_id(config)
+        # Parsed, the file is as large as the tokenizer, so the two are not held at once.
         del config
         self.library = tokenizers.Tokenizer.from_buffer(file.content)
         self.library.no_truncation()

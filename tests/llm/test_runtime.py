@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 
 from snapledger.llm.arrays import flat_bytes
-from snapledger.llm.runtime import BATCH_BYTES, ROW_BYTES, ship_library, slices
+from snapledger.llm.runtime import BATCH_BYTES, ROW_BYTES, prepare_workers, slices
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -19,8 +19,8 @@ def test_slices_hold_every_value_whole_and_stay_within_their_limit(sizes):
 
 
 def test_batches_are_limited_unless_the_session_has_its_own_limit(spark, configure):
-    ship_library(spark)
+    prepare_workers(spark)
     assert spark.conf.get(SETTING) == str(BATCH_BYTES)
     configure({SETTING: "1m"})
-    ship_library(spark)
+    prepare_workers(spark)
     assert spark.conf.get(SETTING) == "1m"
