@@ -18,6 +18,7 @@ from snapledger.functions.sql import named, spare_name
 from snapledger.llm.frames import row_key, spool, utf8, with_fields
 from snapledger.llm.minhash import SIGNATURE_COLUMNS, SKETCH_WORDS, Similarity
 from snapledger.llm.runtime import map_slices
+from snapledger.llm.union_find import finish_remainder
 from snapledger.operators.components import with_components
 from snapledger.operators.skew import join_lookup, join_summary, least_per
 
@@ -72,10 +73,9 @@ class _Search:
     def labelled_rows(self) -> DataFrame:
         """Each row's ``key``, ``size``, ``component`` (null without shingles) and ``component_id``."""
         sharing = self._with_shared_halves()
-        nodes = self._nodes.select("node", "digest", "id")
-        nodes = spool(with_components(nodes, "node", self._leader_links(sharing)), "components")
+        nodes = _joined(self._nodes.select("node", "digest", "id"), "node", self._leader_links(sharing))
         bridges = self._bridges(sharing.join(nodes.select("node", "component"), "node"))
-        nodes = spool(with_components(nodes.withColumnRenamed("component", "part"), "part", bridges), "components")
+        nodes = _joined(nodes.withColumnRenamed("component", "part"), "part", bridges)
         least = nodes.groupBy("component").agg(F.min("id").alias("least"))
         labels = join_lookup(nodes.select("digest", "component"), least, ["component"])
         rows = self._signed.select("key", "size", "digest").join(labels, "digest", "left")
@@ -100,7 +100,7 @@ class _Search:
         offers = self._plausible(offers.where("a <> b").select("a", "b", "oddness").distinct())
         picks = offers.groupBy("a").agg(*named(picks="array_distinct(array(min_by(b, oddness), min_by(b, apart)))"))
         pairs = spool(picks.select("a", F.explode("picks").alias("b")), "pairs")
-        return self._confirmed(pairs, self._texts_of(_ends(pairs)))
+        return self._judged(pairs, self._texts_of(_ends(pairs))).where("linked")
 
     def _bridges(self, sharing: DataFrame) -> DataFrame:
         """The pairs of components that some two members of a bucket link."""
@@ -120,9 +120,10 @@ class _Search:
         # One link joins two components, so their closest pair is tried first, and the others only if it fails.
         texts, between = self._texts_of(_ends(pairs)), ["of_a", "of_b"]
         closest = least_per(pairs, between, ["apart", "a", "b"])
-        joined = spool(self._confirmed(closest, texts).select(*between), "links")
-        rest = self._confirmed(pairs.join(joined, between, "left_anti"), texts)
-        return joined.union(rest.select(*between)).toDF("a", "b")
+        tried = spool(self._judged(closest, texts), "links")
+        failed = tried.where("NOT linked").selectExpr(*between, "struct(a, b) AS tried")
+        rest = self._judged(pairs.join(failed, between).where("struct(a, b) <> tried").drop("tried"), texts)
+        return tried.unionByName(rest).where("linked").selectExpr("of_a AS a", "of_b AS b")
 
     def _sharing_rare_shingles(self, crowd: DataFrame) -> DataFrame:
         """Pairs across components that pass the prefix and position filters of PPJoin (Xiao et al., 2008).
@@ -172,7 +173,8 @@ class _Search:
         found = join_summary(self._texts, wanted, ["key"], "inner")
         return spool(found.groupBy(*nodes.columns).agg(F.first("text").alias("text")), "texts")
 
-    def _confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def _judged(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """The pairs with whether their full texts are ``linked``."""
         links, paired = self._similarity.links, pairs
 
         @F.arrow_udf("boolean")
@@ -181,7 +183,11 @@ class _Search:
 
         for end in "ab":
             paired = paired.join(texts.selectExpr(f"node AS {end}", f"text AS text_{end}"), end)
-        return paired.where(linked("text_a", "text_b")).select(*pairs.columns)
+        return paired.select(*pairs.columns, linked("text_a", "text_b").alias("linked"))
+
+
+def _joined(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
+    return spool(with_components(nodes, node, links, finish_remainder), "components")
 
 
 def _in_buckets(sharing: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Near-duplicate groups against comparing all pairs."""
 
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
@@ -10,9 +10,12 @@ import pytest
 
 from snapledger.llm.minhash import Similarity
 from snapledger.llm.near_duplicates import _Search, drop_near_duplicates, near_duplicate_groups
+from snapledger.llm.union_find import finish_remainder
+from snapledger.operators.components import with_components
+from snapledger.session import small_frame
 from tests.compare import rows
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, documents, prose, untouched_columns, with_clashes
-from tests.test_graphs import brute_force_groups
+from tests.test_graphs import brute_force_groups, groups
 
 
 def all_pairs_groups(texts: list[str | None]) -> list[tuple]:
@@ -72,6 +75,15 @@ def test_large_groups_and_shared_boilerplate_cost_a_few_pairs_per_document(spark
     assert sum(considered) < 20 * len(texts)
 
 
+@pytest.mark.parametrize("finished_edges", [50, 1000])
+def test_components_are_the_same_whenever_the_remainder_is_finished(spark, monkeypatch, finished_edges):
+    monkeypatch.setattr("snapledger.llm.union_find.FINISHED_EDGES", finished_edges)
+    random = Random(13)
+    edges = [*pairwise(range(200)), *((random.randrange(200, 500), random.randrange(200, 500)) for _ in range(170))]
+    labelled = with_components(spark.range(500), "id", small_frame(spark, edges, "a long, b long"), finish_remainder)
+    assert groups(rows(labelled)) == brute_force_groups(range(500), edges)
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     docs = documents(spark, ["a", "a", "A", "b", "b", "c", None, None, ""], [4, 4, 4, 4, None, None, 6, 6, 7])
     assert rows(near_duplicate_groups(docs)) == [
