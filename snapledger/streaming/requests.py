@@ -5,6 +5,7 @@ from datetime import timedelta
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.functions.sql import named
 from snapledger.operators.feeds import COMPLETE
@@ -31,7 +32,8 @@ class RequestIntake(StreamJob):
     late and batch borders do not matter. Polls must arrive in order, each within one batch.
 
     The ids of every ``BATCHES_PER_MERGE`` batches are merged into one folder, and folders of equal span with each
-    other, so the number of folders that a batch opens grows with the logarithm of the job's age.
+    other, so the number of folders that a batch opens grows with the logarithm of the job's age. Merged ids are
+    sorted, and a batch reads only the range of its own: where ids grow with time, it skips the older history.
     """
 
     def __init__(
@@ -79,15 +81,16 @@ class RequestIntake(StreamJob):
         merges = self._merged_ids.length()
         seen = self._ids(_covering(merges), range(merges * BATCHES_PER_MERGE, self._landed.length()))
         if not is_small(seen):
+            lowest, highest = requests.selectExpr("min(request_id)", "max(request_id)").first()
             # This way round, a small batch is what moves, and the history is only scanned.
-            seen = seen.join(batch, _REQUEST, "left_semi")
+            seen = seen.where(F.col("request_id").between(lowest, highest)).join(batch, _REQUEST, "left_semi")
         return first.drop("size_unknown").join(seen, _REQUEST, "left_anti")
 
     def _merge_ids(self) -> None:
         for done in range(self._merged_ids.length(), self._landed.length() // BATCHES_PER_MERGE):
             absorbed = sorted(set(_covering(done)) - set(_covering(done + 1)))
             ids = self._ids(absorbed, range(done * BATCHES_PER_MERGE, (done + 1) * BATCHES_PER_MERGE))
-            self._merged_ids.append(ids.hint("rebalance"), done + 1)
+            self._merged_ids.append(ids.orderBy("request_id", *DATABASE), done + 1)
             if self.remove is not None:
                 for merge in absorbed:
                     self.remove(self._merged_ids.folder(self._merged_ids.at(merge)))

@@ -68,6 +68,25 @@ def test_the_intake_remembers_old_ids_in_few_folders(spark, workspace, monkeypat
     assert [len(workspace.names(workspace.path(f"{table}/data"))) for table in ("ids", "marks")] == [1, 2]
 
 
+def test_the_intake_reads_only_the_range_of_ids_that_a_batch_holds(spark, workspace, monkeypatch, configure):
+    monkeypatch.setattr("snapledger.streaming.requests.BATCHES_PER_MERGE", 2)
+    monkeypatch.setattr("snapledger.session.SMALL_BYTES", 0)
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    job, shared, plans, stage = RequestIntake(spark, workspace.root), dict.fromkeys(OBJECT, "X"), [], BatchTable.stage
+
+    def explain_and_stage(table: BatchTable, staged, *arguments):
+        plans.append(staged._jdf.queryExecution().executedPlan().toString())
+        return stage(table, staged, *arguments)
+
+    monkeypatch.setattr(BatchTable, "stage", explain_and_stage)
+    for number, requests in enumerate([[70, 5], [60, 1], [], [60, 65, 70]]):
+        times = {"request_ts": january(1), "polled_ts": january(1, number)}
+        polled = [{"request_id": request} | times for request in requests]
+        job.absorb(records(spark, CHANGE_FEED, polled, **shared), number)
+    assert rows(job.result(), "request_id") == [(1,), (5,), (60,), (65,), (70,)]
+    assert any("GreaterThanOrEqual(request_id,60), LessThanOrEqual(request_id,70)" in plan for plan in plans)
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, workspace, awkward_dir):
     read_table(spark, awkward_dir, "object_log").repartition(5).write.parquet(workspace.path("object_log.parquet"))
     assert_matches_sql(
