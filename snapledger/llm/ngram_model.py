@@ -13,7 +13,6 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from snapledger.functions.sql import spare_name
 from snapledger.llm.arrays import run_borders
 from snapledger.llm.bloom import Coding, LogFrequencyFilter, build_shard, shard_of
 from snapledger.llm.frames import spool, utf8, with_fields
+from snapledger.llm.key_runs import RUN_COLUMNS, from_runs, merged_runs, to_runs
 from snapledger.llm.runtime import map_slices, prepare_workers, slices
 from snapledger.llm.words import GOLDEN_GAMMA, hashed_words, scrambled
 from snapledger.operators.skew import join_lookup
@@ -35,7 +35,7 @@ _SCORES = "n_tokens long, n_known long, base_score double, score double"
 _TOKEN_BIT = np.uint64(1)
 _START, _END = scrambled(np.array([1, 2], np.uint64)) & ~_TOKEN_BIT | np.array([0, 1], np.uint64)
 
-# From sorted distinct keys to their levels in the filter and, for single tokens, their exact counts.
+# From keys to their levels in the filter and, for single tokens, their exact counts.
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -105,7 +105,7 @@ class NgramModel:
                     yield _by_shard(shards, *np.unique(_ngram_keys(part, order)[0], return_counts=True))
 
         def build(key: tuple[pa.Scalar, ...], runs: pa.Table) -> pa.Table:
-            keys, counts = _merged(runs)
+            keys, counts = merged_runs(runs, values=1)
             borders = run_borders(keys)[:-1]
             keys, counts = keys[borders], np.add.reduceat(counts, borders)
             tokens = np.stack([keys, counts])[:, keys & _TOKEN_BIT != 0]
@@ -113,7 +113,7 @@ class NgramModel:
             return pa.Table.from_pylist([row | {"total": int(tokens[1].sum()), "kinds": tokens.shape[1]}])
 
         prepare_workers(docs.sparkSession)
-        runs = texts.mapInArrow(count, "shard long, run binary").groupBy("shard")
+        runs = texts.mapInArrow(count, f"shard long, {RUN_COLUMNS}").groupBy("shard")
         table = spool(runs.applyInArrow(build, _SHARDS), "ngrams")
         sums = table.selectExpr("sum(total)", "sum(kinds)", "sum(length(bits) + length(tokens))").first()
         train_tokens, distinct_tokens, size_bytes = (value or 0 for value in sums)
@@ -152,21 +152,20 @@ class NgramModel:
 
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
             lookup = _Counts(scorer, shard.to_pylist())
-            asked = (_unpacked(run)[0] for run in questions["run"].to_pylist())
-            runs = pa.array([_packed(keys, *lookup(keys)) for keys in asked], pa.binary())
-            return pa.table({"asker": questions["asker"], "run": runs})
+            (keys,), origins = from_runs(questions, values=0)
+            return pa.table(to_runs("asker", questions["asker"].to_numpy()[origins], keys, *lookup(keys)))
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            _, levels, exact = _merged(answers)
+            _, levels, exact = merged_runs(answers, values=2)
             result = scorer.score(block["text"].combine_chunks(), lambda _: (levels, exact))
             return pa.table({digest: block["digest"], scores: result})
 
         # With more blocks than shards, shards are repeated in lanes, so that no task gets more than a block's probes.
         lanes = math.ceil(blocks / scorer.shards)
-        questions = texts.groupBy("block").applyInArrow(ask, "shard long, run binary, asker long")
+        questions = texts.groupBy("block").applyInArrow(ask, f"shard long, {RUN_COLUMNS}, asker long")
         questions = questions.withColumn("lane", F.col("asker") % lanes).groupBy("shard", "lane")
         shards = self.table.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane").groupBy("shard", "lane")
-        answers = questions.cogroup(shards).applyInArrow(answer, "asker long, run binary").groupBy("asker")
+        answers = questions.cogroup(shards).applyInArrow(answer, f"asker long, {RUN_COLUMNS}").groupBy("asker")
         answered = texts.groupBy("block").cogroup(answers)
         scored = answered.applyInArrow(finish, f"{digest} binary, {scores} struct<{_SCORES}>")
         return with_fields(join_lookup(keyed, scored, [digest]), F.col(scores)).drop(digest, scores)
@@ -215,27 +214,5 @@ def _parts_for(texts: DataFrame, part_bytes: int) -> int:
 
 
 def _by_shard(shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys and their values, as one packed run per shard."""
-    numbers = shard_of(keys, shards)
-    borders = run_borders(numbers)
-    runs = [_packed(*(array[start:end] for array in (keys, *values))) for start, end in pairwise(borders)]
-    return pa.record_batch({"shard": numbers[borders[:-1]], "run": runs})
-
-
-def _packed(keys: np.ndarray, *values: np.ndarray) -> bytes:
-    """Gaps between sorted keys, and their values, laid out byte by byte so that the leading zeros compress away."""
-    rows = np.stack([np.diff(keys, prepend=np.uint64(0)), *(array.astype(np.uint64) for array in values)])
-    return bytes([len(rows)]) + zstandard.compress(rows.reshape(-1, 1).view(np.uint8).T.tobytes(), 1)
-
-
-def _unpacked(run: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(run[1:]), np.uint8).reshape(8, -1)
-    rows = planes.T.copy().view(np.uint64).reshape(run[0], -1)
-    rows[0] = np.cumsum(rows[0])
-    return rows
-
-
-def _merged(runs: pa.Table) -> np.ndarray:
-    """The keys and values of all runs, sorted by key."""
-    rows = np.hstack([_unpacked(run.as_py()) for run in runs["run"]])
-    return rows.take(np.argsort(rows[0], kind="stable"), axis=1)
+    """Sorted keys and their values, as one run per shard."""
+    return to_runs("shard", shard_of(keys, shards), keys, *values)

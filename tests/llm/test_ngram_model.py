@@ -84,3 +84,14 @@ def test_empty_tables(spark, broadcast_bytes):
     scored = model.score(documents(spark, ["a b"], [None]), broadcast_bytes=broadcast_bytes)
     assert rows(scored, *FIGURES) == [(None, 3, 0, 0, 0)]
     assert rows(model.score(documents(spark, []), broadcast_bytes=broadcast_bytes)) == []
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 30, 0], ids=["broadcast", "probes sent to the shards"])
+def test_many_shards_with_a_few_keys_from_each_task(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("snapledger.llm.ngram_model.SHARD_TEXT_BYTES", 40)
+    random = Random(12)
+    texts = [prose(random, 100) for _ in range(20)]
+    model = NgramModel.train(documents(spark, texts[:15]), prior=5, coding=Coding(hashes=8, bits=4096))
+    scored = model.score(documents(spark, texts), broadcast_bytes=broadcast_bytes)
+    assert model.scorer.shards > 200
+    assert rows(scored, *FIGURES) == [pytest.approx(row, rel=1e-4) for row in plain_scores(texts[:15], texts, 5)]
