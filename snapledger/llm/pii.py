@@ -54,7 +54,7 @@ _CANDIDATE = Format(
     r"[A-Za-z0-9]*+(?:[._%+@-][A-Za-z0-9]++)*+",
     f"length(value) >= 6 AND (contains(value, '@') OR size({_DIGITS}) >= 4)",
 )
-_CONTEXT_CHARACTERS = 60
+_CONTEXT_CHARACTERS, _CHUNK_CHARACTERS = 60, 256
 _SPANS = "array<struct<start: long, end: long, kind: string, confidence: double, validated: boolean>>"
 
 
@@ -90,21 +90,9 @@ def find_personal_data(
     add no evidence, since each instance counts once. An instance that two kinds claim equally takes the later in
     alphabetical order. A column that is already named ``into`` is replaced.
     """
-    key, found = spare_name(docs, "_key"), spare_name(docs, "_spans")
-    texts = docs.select(row_key(id_column, text).alias("key"), text_or_empty(text).alias("text"))
-    mentions = spool(_mentions(texts), "mentions")
-    validated = mentions.where("kind IS NOT NULL").selectExpr("*", "1D AS confidence", "true AS validated")
-    known = validated.select("instance", "kind")
-    if seeds is not None:
-        known = known.unionByName(seeds.dropna(subset=["kind", "value"]).select(_instance("value"), "kind"))
-    edges = mentions.select("instance", F.explode("patterns").alias("pattern"))
-    instances, _ = score_graph(edges, known, bootstrap)
-    discovered = join_lookup(mentions.where("kind IS NULL").drop("kind"), instances, ["instance"], "inner")
-    span = F.struct("start", "end", "kind", "confidence", "validated")
-    spans = validated.unionByName(discovered.withColumn("validated", F.lit(False)))
-    per_row = spans.groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_list(span)).alias(found))
-    joined = join_lookup(docs.withColumn(key, row_key(id_column, text)), per_row, [key])
-    return joined.withColumn(into, F.coalesce(found, F.array().cast(_SPANS))).drop(key, found)
+    found, spans = spare_name(docs, "_spans"), _span_rows(docs, seeds, bootstrap, id_column, text)
+    joined = _with_list(docs, row_key(id_column, text), spans, found)
+    return joined.withColumn(into, F.coalesce(found, F.array().cast(_SPANS))).drop(found)
 
 
 def redact_personal_data(
@@ -117,21 +105,15 @@ def redact_personal_data(
     """Replace each span of :func:`find_personal_data` by its kind, as in ``[EMAIL]``.
 
     A span that lies within an earlier one leaves no mark of its own. Null texts and all other columns stay as they are.
+    The work on a text grows with its length plus its number of spans.
     """
-    spans = spare_name(docs, "_found")
-    marked = find_personal_data(docs, seeds, bootstrap, id_column, text, spans)
-
-    def mask(done: Column, span: Column) -> Column:
-        between = F.substring(column(text), done["end"] + 1, span["start"] - done["end"])
-        longer = F.concat(done["text"], between, F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        masked = F.struct(longer.alias("text"), span["end"].alias("end"))
-        return F.when(span["end"] > done["end"], masked).otherwise(done)
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(column(text), done["end"] + 1))
-
-    nothing = F.expr("named_struct('text', '', 'end', 0L)")
-    return marked.withColumn(text, F.aggregate(spans, nothing, mask, finish)).drop(spans)
+    earlier = Window.partitionBy("key").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.coalesce(F.max("end").over(earlier), F.lit(0)).alias("reached")
+    spans = _span_rows(docs, seeds, bootstrap, id_column, text).select("key", "start", "end", "kind", reached)
+    cuts = spare_name(docs, "_cuts")
+    marked = _with_list(docs, row_key(id_column, text), spans.where("end > reached"), cuts)
+    masked = F.when(F.isnull(cuts), column(text)).otherwise(_masked(column(text), F.col(cuts)))
+    return marked.withColumn(text, masked).drop(cuts)
 
 
 def score_graph(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
@@ -160,6 +142,50 @@ def score_graph(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Boots
     return known, trusted
 
 
+def _span_rows(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap, id_column: str, text: str) -> DataFrame:
+    """One row per validated or discovered span: its document's ``key``, and the fields of a span."""
+    texts = docs.select(row_key(id_column, text).alias("key"), text_or_empty(text).alias("text"))
+    mentions = spool(_mentions(texts), "mentions")
+    validated = mentions.where("kind IS NOT NULL").selectExpr("*", "1D AS confidence", "true AS validated")
+    known = validated.select("instance", "kind")
+    if seeds is not None:
+        known = known.unionByName(seeds.dropna(subset=["kind", "value"]).select(_instance("value"), "kind"))
+    edges = mentions.select("instance", F.explode("patterns").alias("pattern"))
+    instances, _ = score_graph(edges, known, bootstrap)
+    discovered = join_lookup(mentions.where("kind IS NULL").drop("kind"), instances, ["instance"], "inner")
+    spans = validated.unionByName(discovered.withColumn("validated", F.lit(False)))
+    return spans.select("key", "start", "end", "kind", "confidence", "validated")
+
+
+def _with_list(docs: DataFrame, doc_key: Column, items: DataFrame, into: str) -> DataFrame:
+    """Add the sorted ``items`` whose ``key`` is the document's, or null if there are none."""
+    key, item = spare_name(docs, "_key"), F.struct(*items.drop("key").columns)
+    lists = items.groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_list(item)).alias(into))
+    return join_lookup(docs.withColumn(key, doc_key), lists, [key]).drop(key)
+
+
+def _masked(text: Column, cuts: Column) -> Column:
+    """Per cut, the text from where the earlier ones ``reached`` to its ``start``, and its mark; then the rest.
+
+    A substring is found by walking its string from the start, so each is taken from the few chunks that it touches.
+    """
+
+    def assemble(chunks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            touched = F.sequence(*(F.floor(place / _CHUNK_CHARACTERS).cast("int") for place in (start, end)))
+            around = F.concat_ws("", F.transform(touched, lambda number: F.get(chunks, number)))
+            return F.substring(around, start % _CHUNK_CHARACTERS + 1, end - start)
+
+        def marked(cut: Column) -> Column:
+            return F.concat(between(cut["reached"], cut["start"]), F.lit("["), F.upper(cut["kind"]), F.lit("]"))
+
+        return F.concat_ws("", F.transform(cuts, marked), between(F.element_at(cuts, -1)["end"], F.length(text)))
+
+    # The array of one element lets ``assemble`` use the chunks many times while the text is split only once.
+    chunked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARACTERS}}}+"), 0)
+    return F.transform(F.array(chunked), assemble)[0]
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """One row per seed or candidate: ``key``, ``start``, ``end``, ``instance``, ``patterns``, and a seed's ``kind``."""
     scans = F.array(*(_matches(kind, form) for kind, form in [*FORMATS.items(), (None, _CANDIDATE)]))

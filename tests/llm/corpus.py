@@ -34,7 +34,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own columns, inside or in their results.
 CLASHING_COLUMNS = (
-    "_key _key_hash _spans _found _digest _count _fields _pooled _scores _copies _language _score _original _salt "
+    "_key _key_hash _spans _cuts _digest _count _fields _pooled _scores _copies _language _score _original _salt "
     "key digest size node id vector score start length ids n_tokens spans lang_pred token_ids component a.b"
 ).split()
 

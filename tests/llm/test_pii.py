@@ -96,3 +96,26 @@ def test_redaction_with_overlaps_nulls_and_repeated_rows(spark):
     ]
     assert untouched_columns(redacted) == set(CLASHING_COLUMNS)
     assert rows(redact_personal_data(documents(spark, []))) == []
+
+
+def plainly_redacted(text: str, spans: list) -> str:
+    parts, reached = [], 0
+    for span in spans:
+        if span.end > reached:
+            parts += [text[reached : span.start], f"[{span.kind.upper()}]"]
+            reached = span.end
+    return "".join(parts) + text[reached:]
+
+
+def test_redaction_equals_plain_slicing_on_texts_of_any_length(spark):
+    random = Random(6)
+    fragments = [*" \n\r.é\N{GRINNING FACE}\N{LINE SEPARATOR}", "да " * 100]
+    fragments += [f" {CARD} ", "x@10.0.0.1 ", " +1 555 010 99"]
+    texts = ["".join(random.choices(fragments, k=random.randint(0, 60))) for _ in range(300)]
+    texts += ["é" * length + "a@b.cd" + tail for length in range(248, 259) for tail in ("", " end")]
+    texts.append("é \N{GRINNING FACE} write to a@b.cd\n" * 30_000)
+    docs, once = documents(spark, texts), Bootstrap(rounds=1)
+    found = rows(find_personal_data(docs, bootstrap=once), "doc_id", "text", "spans")
+    expected = [(doc_id, plainly_redacted(text, spans)) for doc_id, text, spans in found]
+    assert rows(redact_personal_data(docs, bootstrap=once), "doc_id", "text") == expected
+    assert expected[-1][1] == "é \N{GRINNING FACE} write to [EMAIL]\n" * 30_000
