@@ -41,9 +41,10 @@ def join_summary(
             return rows.join(F.broadcast(summary), list(keys), how)
     if not spread_by:
         return join_lookup(rows, summary, keys, how)
-    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {SALTS}) AS _salt")
-    repeated = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt = spare_name(rows, "_salt")
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {SALTS}) AS {salt}")
+    repeated = summary.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS {salt}")
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
