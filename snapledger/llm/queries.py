@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder that holds ``documents.parquet`` and ``embeddings.parquet``.
+"""Ready-made queries over a folder that holds ``documents.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``.
 
 Each applies one operator to a whole table. Bulky results such as ids and decoded texts are reported as digests.
 Tokenizer files are looked up in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from snapledger.llm import bpe_trie
 from snapledger.llm.exact_search import exact_top_k
-from snapledger.llm.frames import text_or_empty
+from snapledger.llm.frames import spool, text_or_empty
 from snapledger.llm.hash_search import nearest_neighbours
 from snapledger.llm.language import LanguageModel
+from snapledger.llm.lexical_search import ranked_search
+from snapledger.llm.mixing import Mixer, weights_in_turn
 from snapledger.llm.near_duplicates import near_duplicate_groups
 from snapledger.llm.ngram_model import NgramModel
 from snapledger.llm.packing import pack_documents
 from snapledger.llm.pii import FORMATS, find_personal_data
 from snapledger.llm.token_counts import CountCache
 from snapledger.llm.token_files import read_token_files, write_token_files
+from snapledger.llm.words import word_count
 from snapledger.sources.records import read_table
 from snapledger.storage.files import Workspace
 
@@ -120,3 +123,16 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, folder, tokenizer_path(BYTE_BPE, tokenizer_dir), FILE_END_ID)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the words that a mix as large as the corpus takes of it, with sources weighing 1, 2, 3 in turn."""
+    docs, mixer = read_table(spark, data_dir, "documents"), Mixer(max_epochs=3)
+    sized = spool(docs.select("doc_id", "source", word_count(text_or_empty("text")).alias("size")), "sizes")
+    mixed = mixer.assign(sized, mixer.plan(sized, weights_in_turn(sized, (1, 2, 3))))
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "copies")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item: the ten documents with the highest BM25 score."""
+    return ranked_search(read_table(spark, data_dir, "benchmark"), read_table(spark, data_dir, "documents"), k=10)

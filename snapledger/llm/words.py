@@ -2,14 +2,23 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from snapledger.llm.arrays import offsets_of
 
+# ASCII white space, as the content of a character class.
+WHITE_SPACE = r"\x20\x09-\x0D"
+
 # The multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
+def word_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(f"[^{WHITE_SPACE}]+")).cast("long")
+
+
 def words_of(text: bytes) -> list[bytes]:
     return text.lower().split()
 

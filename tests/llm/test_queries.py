@@ -2,7 +2,7 @@
 
 import hashlib
 import zlib
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -15,6 +15,8 @@ from snapledger.session import small_frame
 from snapledger.sources.records import read_table
 from tests.compare import rows
 from tests.llm.corpus import with_clashes
+from tests.llm.test_lexical_search import plain_ranking
+from tests.llm.test_mixing import plain_targets
 from tests.llm.test_near_duplicates import all_pairs_groups
 from tests.llm.test_ngram_model import plain_scores
 from tests.llm.test_pii import plain_spans
@@ -113,6 +115,24 @@ def test_near_duplicate_components(spark, medium_dir, texts):
     assert rows(queries.near_duplicate_components(spark, medium_dir)) == all_pairs_groups(texts)
 
 
+def test_source_mixture(spark, medium_dir, texts):
+    mixed = queries.source_mixture(spark, medium_dir).join(read_table(spark, medium_dir, "documents"), "doc_id")
+    found = mixed.drop("text").orderBy("doc_id").collect()
+    assert [row.size for row in found] == [len(text.encode().split()) for text in texts]
+    sources = {name: [row for row in found if row.source == name] for name in sorted({row.source for row in found})}
+    sizes = {name: sum(row.size for row in own) for name, own in sources.items()}
+    for name, target in plain_targets(sizes, dict(zip(sources, cycle([1, 2, 3]))), 1).items():
+        own = sources[name]
+        assert all((row.source_size, row.target) == (sizes[name], pytest.approx(target)) for row in own)
+        assert abs(sum(row.taken for row in own) - target) <= (max(row.size for row in own) + 1) / 2
+        assert all(row.taken in (0, row.size, 2 * row.size, 3 * row.size) for row in own)
+
+
+def test_benchmark_matches(spark, medium_dir, texts):
+    items = rows(read_table(spark, medium_dir, "benchmark"), "item_id", "text")
+    assert rows(queries.benchmark_matches(spark, medium_dir)) == plain_ranking(items, list(enumerate(texts)), 10)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     sample = read_table(spark, sample_dir, "documents")
     unreadable = [(-1, None, None, None, None), (-2, "12 34", "en", "src0", 5), (None, "", "en", None, 0)]
