@@ -1,11 +1,13 @@
 """The command line, for schedulers: ``python -m snapledger <command> ...``."""
 
 import argparse
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.errors import SnapledgerError
 from snapledger.functions.times import moment
@@ -21,10 +23,10 @@ from snapledger.storage.store import Store
 from snapledger.storage.target import Target
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command. The exit status is 1 if it was refused, or if a verification found damage."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName("snapledger").config("spark.ui.enabled", "false").getOrCreate()
+    spark = spark or SparkSession.builder.appName("snapledger").config("spark.ui.enabled", "false").getOrCreate()
     try:
         return arguments.run(spark, arguments) or 0
     except (SnapledgerError, ValueError) as error:
@@ -34,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy the changed tables of a source into a store, and print the folders that can now be deleted."""
-    store, now = Store(spark, arguments.store, arguments.db_name), moment(None)
+    store, now = Store(spark, arguments.store, arguments.db_name, arguments.remove_with), moment(None)
     if arguments.catalog:
         source = TableSource.from_catalog(spark, arguments.source.split(","))
     else:
@@ -43,7 +45,8 @@ def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
     spare = [Target(spark, folder) for folder in arguments.spare]
     run_id = sync_database(source, store, _feed(source, arguments, now), now, settings, spare)
     print("nothing to copy" if run_id is None else f"recorded run {run_id}", file=sys.stderr)
-    _print_due(store)
+    for folder in due_for_removal(store, spare):
+        print(folder)
 
 
 def _feed(source: TableSource, arguments: argparse.Namespace, now: datetime) -> DataFrame | None:
@@ -58,19 +61,24 @@ def _feed(source: TableSource, arguments: argparse.Namespace, now: datetime) ->
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish a run of a store under the original names."""
     target = Target(spark, arguments.target, catalog_prefix=arguments.catalog_prefix)
-    print(f"published run {publish_run(Store(spark, arguments.store), target, arguments.run_id)}")
+    store = Store(spark, arguments.store, read_only=arguments.read_only)
+    print(f"published run {publish_run(store, target, arguments.run_id)}")
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Drop the snapshots that no recent run needs, and print the folders that can now be deleted."""
-    store = Store(spark, arguments.store)
-    compact_store(store, arguments.keep, spare=[Target(spark, folder) for folder in arguments.spare])
-    _print_due(store)
+    """Drop the snapshots that neither a recent run nor a target needs, and print the folders that are due."""
+    store = Store(spark, arguments.store, remove=arguments.remove_with)
+    compact_store(store, arguments.keep, spare=[Target(spark, folder) for folder in arguments.spare], report=print)
 
 
-def _print_due(store: Store) -> None:
-    for folder in due_for_removal(store):
-        print(folder)
+def _pins(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print each target with the runs that it keeps from compaction, after releasing those that are given up."""
+    pins = Store(spark, arguments.store).pins
+    for target in arguments.release:
+        pins.release(target)
+    per_run = pins.read().groupBy("target", "run_id").agg(F.count_distinct("location"))
+    for target, run_id, snapshots in per_run.orderBy("target", "run_id").toLocalIterator():
+        print(f"{target}: {snapshots} snapshots of run {run_id}")
 
 
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -89,6 +97,13 @@ def _replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     replicate_store(store, Store(spark, arguments.replica, store.db_name))
 
 
+def _function(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapledger", description="Versioned, auditable copies of whole databases.")
     commands = parser.add_subparsers(required=True)
@@ -104,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "store", "target")
     compact = command("compact", _compact, "store")
     verify = command("verify", _verify, "store")
+    pins = command("pins", _pins, "store")
     command("replicate", _replicate, "store", "replica")
 
     sync.add_argument("--catalog", action="store_true", help="the source is catalog schemas, separated by commas")
@@ -118,12 +134,20 @@ def _parser() -> argparse.ArgumentParser:
         "--since", type=datetime.fromisoformat, default="2000-01-01", help="ignore notifications loaded before this"
     )
     refresh.add_argument("--catalog-prefix", help="also keep SQL views in the schemas that start with this")
+    refresh.add_argument("--read-only", action="store_true", help="write no pins into the store, as for a replica")
+    pins.add_argument("--release", action="append", default=[], help="a target that nobody reads any more")
     sync.add_argument("--db-name", help="the database's name in the logs, fixed by the first sync")
     sync.add_argument("--time-zone", default=DEFAULTS.time_zone, help="zone of the dates in namespace names")
     sync.add_argument("--parallelism", type=int, default=DEFAULTS.parallelism, help="tables copied at a time")
     for subparser in (sync, compact):
         subparser.add_argument("--keep", type=int, default=DEFAULTS.keep_runs, help="runs to keep")
-        subparser.add_argument("--spare", action="append", default=[], help="a target whose published run must survive")
+        subparser.add_argument("--spare", action="append", default=[], help="a target that has no pins in the store")
+        subparser.add_argument(
+            "--remove-with",
+            type=_function,
+            metavar="MODULE:FUNCTION",
+            help="consent to delete: the owner's function, which is called with the URI of each folder that is due",
+        )
     for subparser in (refresh, verify):
         subparser.add_argument(
             "--run", dest="run_id", type=int, default=0, help="run id, or 0, -1, ... from the newest"

@@ -29,5 +29,9 @@ class ConcurrentWrite(SnapledgerError):
     """Another call committed first, so this call's work rests on outdated state."""
 
 
+class ReadOnlyStore(SnapledgerError):
+    """A call that writes was made on a store that was opened for reading."""
+
+
 class UnknownMethod(SnapledgerError):
     """The entry point was asked for a method it does not have."""

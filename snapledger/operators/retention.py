@@ -9,20 +9,18 @@ from snapledger.functions.hashing import request_id
 from snapledger.functions.sql import named
 from snapledger.functions.times import instant
 from snapledger.operators.history import CREATED, LIVE, snapshot_register
-from snapledger.operators.runs import manifest_rows, numbered_runs, retained_runs
+from snapledger.operators.runs import numbered_runs, retained_runs
 from snapledger.operators.skew import greatest_per, join_summary
 from snapledger.schemas import DATABASE, RUN, SNAPSHOT
 
 
-def expired_snapshots(log: DataFrame, keep: int, spared_runs: DataFrame | None = None) -> DataFrame:
-    """The live snapshots that none of a database's newest ``keep`` runs lists, nor any of ``spared_runs``.
+def expired_snapshots(log: DataFrame, keep: int) -> DataFrame:
+    """The live snapshots that none of a database's newest ``keep`` runs lists.
 
     Age alone never expires a snapshot: an unchanged object keeps its first copy for good.
     """
     retained = retained_runs(log, keep).selectExpr(*DATABASE, "run_id AS last_run_id")
     expired = join_summary(snapshot_register(log).where(LIVE), retained, [*DATABASE, "last_run_id"], "left_anti")
-    if spared_runs is not None:
-        expired = expired.join(manifest_rows(log, spared_runs), list(SNAPSHOT), "left_anti")
     return expired.selectExpr(*SNAPSHOT, "last_run_id", "runs_listed", "target_bytes")
 
 

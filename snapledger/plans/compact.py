@@ -1,7 +1,7 @@
-"""COMPACT: give up the snapshots that no recent run needs."""
+"""COMPACT: give up the snapshots that neither a recent run nor a target needs."""
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
 from itertools import batched
 from typing import NamedTuple
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.names import snapshot_name
+from snapledger.functions.sql import named
 from snapledger.operators.history import LISTED, LIVE, snapshot_register
 from snapledger.operators.retention import drop_records, expired_snapshots
-from snapledger.schemas import RUN
 from snapledger.session import PAGE_ROWS, concurrently, freeze, union_all
 from snapledger.storage.call_log import Call
 from snapledger.storage.snapshots import namespace_of, version_of
@@ -20,76 +20,95 @@ from snapledger.storage.store import DROPS, LogState, Store
 from snapledger.storage.tables import Batch
 from snapledger.storage.target import Target
 
+# Is told each folder that is due for removal.
+Reporter = Callable[[str], None]
 
-def compact_store(store: Store, keep: int, now: datetime | None = None, spare: Sequence[Target] = ()) -> None:
-    """Drop the snapshots that none of the newest ``keep`` runs lists, and the namespaces this empties.
 
-    The DROP rows are logged *before* anything is deleted, so no run ever looks intact while its files are gone.
-    A call that stops halfway is finished by the next; a call with nothing to do changes nothing.
+def compact_store(
+    store: Store, keep: int, now: datetime | None = None, spare: Sequence[Target] = (), report: Reporter | None = None
+) -> None:
+    """Drop the snapshots that none of the newest ``keep`` runs lists and no target exposes, and emptied namespaces.
+
+    The store knows what its targets expose from its pins. The DROP rows are logged *before* anything is deleted, so
+    no run ever looks intact while its files are gone. A call that stops halfway is finished by the next; a call with
+    nothing to do changes nothing.
 
     Deleting is left to the store's remover. If it has none, :func:`due_for_removal` lists the folders.
 
     Args:
-        spare: Targets whose published runs stay readable, however old they are.
+        spare: Targets that have no pins in the store, because it was read-only to their refreshes.
+        report: Gets the folders of :func:`due_for_removal`, before the remover does.
     """
     with store.call("COMPACT", now) as call:
         drop_expired(store, keep, call, spare)
+        sweep(store, call, spare, report)
 
 
 def drop_expired(store: Store, keep: int, call: Call, spare: Sequence[Target] = ()) -> None:
-    """The work of :func:`compact_store`, as part of a call that is already logged."""
+    """Log the DROP rows, and mark the runs that no later compaction has to read again."""
     if keep < 1:
         raise ValueError("at least one run must be kept")
     state = store.state()
     recent = _uncompacted(store, state)
-    if outdated := recent.runs[:-keep]:
-        spared, run_id = _published_runs(store, spare), state.next_run_id(call.now)
-        # A manifest repeats the CREATE row of each snapshot, which may itself lie further back.
-        listed = recent.rows.where(LISTED).withColumn("action", F.lit("CREATE"))
-        drops = freeze(drop_records(listed, expired_snapshots(recent.rows, keep, spared), run_id, call.now))
-        if not drops.isEmpty():
-            state.append(drops, run_id, DROPS)
-        oldest_spared = None if spared is None else spared.agg(F.min("run_id")).first()[0]
-        if settled := [run for run in outdated if oldest_spared is None or run.number < oldest_spared]:
-            store.files.write_text(_compacted_marker(store, settled[-1]))
-    sweep(store, call)
-
-
-def sweep(store: Store, call: Call) -> None:
+    if not (settled := recent.runs[:-keep]):
+        return
+    # A manifest repeats the CREATE row of each snapshot, which may itself lie further back.
+    listed, run_id = recent.rows.where(LISTED).withColumn("action", F.lit("CREATE")), state.next_run_id(call.now)
+    if (exposed := _exposed(store, spare)) is not None:
+        # The last run that lists an exposed snapshot stays unmarked, so that it expires once it is released.
+        last_listed = listed.join(exposed, "location", "left_semi").groupBy("location").agg(*named(run="max(run_id)"))
+        oldest = last_listed.agg(F.min("run")).first()[0]
+        settled = [run for run in settled if oldest is None or run.number < oldest]
+        listed = listed.join(exposed, "location", "left_anti").select(*listed.columns)
+    drops = freeze(drop_records(listed, expired_snapshots(recent.rows, keep), run_id, call.now))
+    if not drops.isEmpty():
+        state.append(drops, run_id, DROPS)
+    if settled:
+        store.files.write_text(_compacted_marker(store, settled[-1]))
+
+
+def sweep(store: Store, call: Call, spare: Sequence[Target] = (), report: Reporter | None = None) -> None:
     """Hand what is due to the store's remover, note how much remains, and mark the complete compactions."""
-    unswept, remaining = _unswept(store), Counter()
-    for page in batched(_removals(store, unswept), PAGE_ROWS):
-        folders = [removal.folder for removal in page if removal.folder]
+    unswept, remaining, waiting = _unswept(store), Counter(), set()
+    for page in batched(_removals(store, unswept, spare), PAGE_ROWS):
+        waiting.update(removal.compaction for removal in page if removal.exposed)
+        due = [removal for removal in page if not removal.exposed]
+        outermost = [removal for removal in due if not removal.goes_with_namespace]
+        if report is not None:
+            for folder in _existing(store, due):
+                report(folder)
         if store.remove is None:
-            present = store.snapshots.present(folders)
-            remaining.update(removal.compaction for removal in page if removal.folder in present)
+            present = store.snapshots.present(removal.folder for removal in outermost)
+            remaining.update(removal.compaction for removal in outermost if removal.folder in present)
         else:
-            concurrently(store.spark, store.remove, [store.snapshots.path(folder) for folder in folders])
-            for removal in page:
+            concurrently(store.spark, store.remove, [store.snapshots.path(removal.folder) for removal in outermost])
+            for removal in due:
                 call.detail(removal.line)
     for batch in unswept:
-        if not remaining[batch.number]:
+        if not remaining[batch.number] and batch.number not in waiting:
             store.files.write_text(f"{store.root}/swept/{batch.name}")
     if remaining:
         call.note(f"FOLDERS DUE FOR REMOVAL: {remaining.total()}")
 
 
-def due_for_removal(store: Store) -> Iterator[str]:
-    """The folders of emptied namespaces and of other dropped snapshots that still exist.
+def due_for_removal(store: Store, spare: Sequence[Target] = ()) -> Iterator[str]:
+    """The folders that still exist of dropped snapshots, and then those of the namespaces that this empties.
 
     The list holds until the next sync, which may put a new snapshot into an old namespace.
     """
-    due = (removal.folder for removal in _removals(store, _unswept(store)) if removal.folder)
+    due = (removal for removal in _removals(store, _unswept(store), spare) if not removal.exposed)
     for page in batched(due, PAGE_ROWS):
-        yield from map(store.snapshots.path, sorted(store.snapshots.present(page)))
+        yield from _existing(store, page)
 
 
 class _Removal(NamedTuple):
-    """What a compaction gave up. A snapshot that goes with its whole namespace has no ``folder`` of its own."""
+    """A snapshot or a namespace that a compaction gave up."""
 
     compaction: int
     line: str
-    folder: str | None
+    folder: str
+    goes_with_namespace: bool = False
+    exposed: bool = False
 
 
 def _uncompacted(store: Store, state: LogState) -> LogState:
@@ -102,11 +121,10 @@ def _compacted_marker(store: Store, run: Batch) -> str:
     return f"{store.root}/compacted/{run.name}"
 
 
-def _published_runs(store: Store, targets: Sequence[Target]) -> DataFrame | None:
-    if not targets:
-        return None
-    shown = union_all(target.published().listing.select(*RUN) for target in targets)
-    return shown.where(F.col("db_name") == store.db_name).distinct()
+def _exposed(store: Store, spare: Sequence[Target]) -> DataFrame | None:
+    """The ``namespace`` and ``location`` of every snapshot that a target exposes; ``None`` without any target."""
+    listings = [target.published().listing for target in spare] + ([store.pins.read()] if store.pins.exist() else [])
+    return union_all(listing.select("namespace", "location") for listing in listings) if listings else None
 
 
 def _unswept(store: Store) -> list[Batch]:
@@ -114,18 +132,32 @@ def _unswept(store: Store) -> list[Batch]:
     return [batch for batch in store.log.batches() if batch.kind == DROPS and batch.name not in swept]
 
 
-def _removals(store: Store, batches: Sequence[Batch]) -> Iterator[_Removal]:
-    """Each snapshot that ``batches`` dropped, then each namespace that they emptied."""
+def _existing(store: Store, removals: Iterable[_Removal]) -> list[str]:
+    folders = [removal.folder for removal in removals]
+    present = store.snapshots.present(folders)
+    return [store.snapshots.path(folder) for folder in folders if folder in present]
+
+
+def _removals(store: Store, batches: Sequence[Batch], spare: Sequence[Target]) -> Iterator[_Removal]:
+    """Each snapshot that ``batches`` dropped, then each namespace that they emptied.
+
+    The pins are read again here, after the DROP rows were committed. A refresh pins first and then looks for DROP
+    rows, so of a refresh and a compaction that overlap, at least one sees the other.
+    """
     if not batches:
         return
-    live = snapshot_register(_uncompacted(store, store.state()).rows).where(LIVE)
-    in_use = live.selectExpr("curr_schema_name", "true AS in_use").distinct()
-    drops = store.log.read(batches).join(in_use, "curr_schema_name", "left")
+    in_use = snapshot_register(_uncompacted(store, store.state()).rows).where(LIVE).select("curr_schema_name")
+    drops = store.log.read(batches).select("run_id", "curr_schema_name", "location", snapshot_name().alias("name"))
+    if (exposed := _exposed(store, spare)) is None:
+        drops = drops.withColumn("exposed", F.lit(False))
+    else:
+        drops = drops.join(exposed.selectExpr("location", "true AS exposed").distinct(), "location", "left")
+        in_use = in_use.union(exposed.select("namespace"))
+    drops = drops.join(in_use.distinct().withColumn("in_use", F.lit(True)), "curr_schema_name", "left")
     emptied: dict[str, _Removal] = {}
-    listed = drops.select("run_id", "curr_schema_name", "location", "in_use", snapshot_name().alias("name"))
-    for drop in listed.toLocalIterator():
-        namespace, folder = drop.curr_schema_name, version_of(drop.location) if drop.in_use else None
-        yield _Removal(drop.run_id, f"DROP TABLE: {namespace}.{drop.name}", folder)
+    for drop in drops.toLocalIterator():
+        namespace, folder = drop.curr_schema_name, version_of(drop.location)
+        yield _Removal(drop.run_id, f"DROP TABLE: {namespace}.{drop.name}", folder, not drop.in_use, bool(drop.exposed))
         if not drop.in_use:
             emptied[namespace] = _Removal(drop.run_id, f"DROP SCHEMA: {namespace}", namespace_of(drop.location))
     yield from emptied.values()

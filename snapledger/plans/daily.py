@@ -27,8 +27,8 @@ def daily_cycle(
 ) -> int | None:
     """One day's chain: sync, compact, and publish the newest run. Returns its id, or ``None`` without any run.
 
-    The compaction spares what ``target`` shows, so consumers can read throughout.
+    What ``target`` shows is pinned, so consumers can read throughout.
     """
     now = scheduled(day, at, settings.time_zone)
-    sync_database(source, store, now=now, settings=settings, spare=[target])
+    sync_database(source, store, now=now, settings=settings)
     return publish_run(store, target, now=now) if store.run_ids() else None

@@ -17,17 +17,18 @@ from snapledger.storage.target import Target
 def publish_run(store: Store, target: Target, selector: int = 0, now: datetime | None = None) -> int:
     """Publish a run and return its id. Publishing an older run than before is a rollback.
 
-    Each schema of the run is replaced as a whole; schemas that the run lacks stay as they were published. The
-    store is only read, so it may be a read-only replica. A call that fails leaves consumers where they were.
+    Each schema of the run is replaced as a whole; schemas that the run lacks stay as they were published. A call
+    that fails leaves consumers where they were. The published snapshots are pinned in the store, which keeps
+    compaction off them, unless the store is read-only.
 
     If the target has a catalog prefix, its SQL views follow the switch, along with views of the store's two logs.
-    Should that part fail, the next refresh puts them right.
+    Should that part fail, the earlier snapshots stay pinned too, and the next refresh puts the views right.
 
     Args:
         selector: A run id, 0 for the newest intact run, -1 for the intact run before it, and so on.
     """
     with CallLog(target.spark, target.root, store.db_name).record("REFRESH", now, store.log_position) as call:
-        run_id = store.resolve(selector)
+        commits, run_id = store.log.length(), store.resolve(selector)
         call.note(f"{RUN_MARKER}{run_id}")
         current = target.generations.last()
         objects = store.database(store.manifest(run_id)).listing
@@ -35,11 +36,18 @@ def publish_run(store: Store, target: Target, selector: int = 0, now: datetime |
         listing = objects.withColumn("store_root", F.nullif("store_root", F.lit(target.root)))
         if current is not None:
             listing = merged_listing(listing, target.generations.read([current]))
-        target.switch(target.prepare(listing, store, current), current)
+        generation = target.prepare(listing, store, current)
+        held = None if store.read_only else store.pins.hold(target.root, target.generations.read([generation]))
+        if store.log.length() != commits:
+            # Raises if a compaction that did not see the pins yet has broken the run.
+            store.resolve(run_id)
+        target.switch(generation, current)
         _log_objects(call, objects)
         if prefix := target.catalog_prefix:
             create_views(target.published(), prefix)
             create_log_views(store, prefix)
+        if held is not None:
+            store.pins.settle(target.root, held)
         return run_id
 
 

@@ -19,7 +19,7 @@ from snapledger.operators.changes import (
 )
 from snapledger.operators.feeds import as_requests, unserved_requests
 from snapledger.operators.history import CREATED
-from snapledger.plans.compact import drop_expired
+from snapledger.plans.compact import drop_expired, sweep
 from snapledger.schemas import NAME, VIEW
 from snapledger.session import freeze, pages, union_in_stages
 from snapledger.settings import DEFAULTS, Settings
@@ -51,7 +51,7 @@ def sync_database(
         feed: Requests with ``table_schema``, ``table_name``, ``bytes``, ``request_id`` and ``request_ts``.
             If it has a ``db_name``, only the requests for the store's database count.
         now: The time of the call; by default the present.
-        spare: Targets whose published snapshots the compaction must leave.
+        spare: Targets without pins in the store, whose snapshots the compaction must leave all the same.
 
     Returns:
         The id of the new run, or ``None`` if nothing had to be copied.
@@ -64,6 +64,7 @@ def sync_database(
         call.note("NOTHING TO COPY" if run_id is None else f"RECORDED RUN_ID: {run_id}")
         if settings.keep_runs is not None:
             drop_expired(store, settings.keep_runs, call, spare)
+            sweep(store, call, spare)
         return run_id
 
 

@@ -96,7 +96,7 @@ def publish_replica_by_run_id(spark: SparkSession, data_dir: str, unknown_run_id
     receiver = Workspace(spark, "receiving-side")
     replicate_store(store, Store.inside(receiver, "replica"))
 
-    replica, target = Store(spark, receiver.path("replica")), Target.inside(receiver)
+    replica, target = Store(spark, receiver.path("replica"), read_only=True), Target.inside(receiver)
     for run_id in replica.run_ids()[:1]:
         publish_run(replica, target, run_id)
     with suppress(RunNotFound):
@@ -176,6 +176,43 @@ SELECT table_schema, table_name, version, namespace, stored, (NOT stored)::bigin
 FROM fates
 """
 
+
+def compact_spares_published_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact to one run while consumers are rolled back to the oldest, and again once they have caught up.
+
+    The compactions are not told of the target; they learn what it exposes from the store's pins.
+    """
+    workspace = Workspace(spark, "pinned")
+    run_ids, phases = synced_store(workspace, data_dir, NEVER_COMPACT).run_ids(), []
+    for phase, publications in {"rolled_back": run_ids[-1:] + run_ids[:1], "released": run_ids[-1:]}.items():
+        for run_id in publications:
+            publish_run(Store.inside(workspace), Target.inside(workspace), run_id)
+        compact(Store.inside(workspace), keep=1)
+        fates = snapshot_fates(Store.inside(workspace)).drop("row_count")
+        seen = fates.join(control_totals(Target.inside(workspace).published()), [*NAME, "version"], "left")
+        figures = ("stored", "drop_rows", "location IS NOT NULL AS published", "row_count", "amount_sum")
+        phases.append(freeze(seen.selectExpr(f"'{phase}' AS phase", *NAME, "version", *figures)))
+    return union_all(phases)
+
+
+COMPACT_SPARES_PUBLISHED_RUN_SQL = f"""
+WITH {DAILY_SYNC_TERMS},
+listings AS (
+    SELECT table_schema, table_name, version, row_count, amount_sum, min(age) = 0 AS in_newest,
+        bool_or(is_oldest) AS in_oldest
+    FROM manifests GROUP BY ALL
+),
+phases AS (
+    SELECT 'rolled_back' AS phase, *,
+        if(bool_or(in_oldest) OVER (PARTITION BY table_schema), in_oldest, in_newest) AS published
+    FROM listings
+    UNION ALL SELECT 'released', *, in_newest FROM listings
+)
+SELECT phase, table_schema, table_name, version, in_newest OR published AS stored, (NOT stored)::bigint AS drop_rows,
+    published, if(published, row_count, NULL) AS row_count, if(published, amount_sum, NULL) AS amount_sum
+FROM phases
+"""
+
 _CYCLE_COLUMNS = """
     seen_on date, table_schema string, table_name string, run_id bigint, version int, row_count bigint,
     amount_sum decimal(28, 4), snapshots_stored bigint

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.errors import ConcurrentWrite, RunNotFound
+from snapledger.errors import ConcurrentWrite, ReadOnlyStore, RunNotFound
 from snapledger.functions.times import epoch_millis
 from snapledger.operators.publishing import views_of
 from snapledger.operators.runs import resolve_run
@@ -18,6 +18,7 @@ from snapledger.session import small_frame
 from snapledger.storage.call_log import Call, CallLog
 from snapledger.storage.database import Database
 from snapledger.storage.files import Files, FixedSetting, Remover, Workspace
+from snapledger.storage.pins import Pins
 from snapledger.storage.snapshots import SnapshotFolder, namespace_of, version_of
 from snapledger.storage.tables import Batch, BatchTable
 
@@ -74,13 +75,22 @@ class Store:
         db_name: The database's name in the logs. The first call fixes it; later openings can leave it out.
         remove: How the store's owner deletes a folder. The library deletes nothing in a folder it was merely
             given: without this, a compaction logs its DROP rows and reports the folders that are due.
+        read_only: Nothing may be written, as on a replica. A refresh then leaves no pins.
     """
 
-    def __init__(self, spark: SparkSession, root: str, db_name: str | None = None, remove: Remover | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        db_name: str | None = None,
+        remove: Remover | None = None,
+        read_only: bool = False,
+    ):
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root
         self.remove = remove
+        self.read_only = read_only
         self._name = FixedSetting(self.files, "db_name")
         if (stored := self._name.stored()) and db_name not in (None, stored):
             raise ValueError(f"{self.root} is the store of {stored}, not of {db_name}")
@@ -88,6 +98,7 @@ class Store:
         self.snapshots = SnapshotFolder(spark, self.root)
         self.log = BatchTable(spark, f"{self.root}/object_log", STORE_LOG)
         self.calls = CallLog(spark, self.root, self.db_name)
+        self.pins = Pins(spark, self.root)
 
     @classmethod
     def inside(cls, workspace: Workspace, name: str = "store", db_name: str | None = None) -> "Store":
@@ -111,6 +122,8 @@ class Store:
 
     def claim(self) -> None:
         """Fix the database's name before the first write."""
+        if self.read_only:
+            raise ReadOnlyStore(f"{self.root} was opened read-only")
         self._name.fix(self.db_name)
 
     def call(self, method: str, now: datetime | None) -> AbstractContextManager[Call]:

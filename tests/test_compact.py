@@ -88,12 +88,13 @@ def test_a_store_opened_by_its_path_frees_space_through_its_owner(spark, three_r
     assert sorted(handed_over) == ["A_000001", "B_000001", "S_2024_01_02"]
 
 
-def test_a_published_run_can_be_spared(three_runs, target):
-    publish_run(three_runs, target, selector=-2)
+def test_a_target_without_pins_can_be_spared(spark, three_runs, target):
+    read_only = Store(spark, three_runs.root, read_only=True)
+    publish_run(read_only, target, selector=-2)
     compact_store(three_runs, keep=1, spare=[target])
     assert dropped(three_runs) == ["A2"]
     assert contents(target.published()) == contents(three_runs.as_of(-1)) == {"S.A": [1], "S.B": [1], "S.C": []}
-    publish_run(three_runs, target)
+    publish_run(read_only, target)
     compact_store(three_runs, keep=1, spare=[target])
     assert (dropped(three_runs), stored(three_runs)) == (["A1", "A2", "B1"], NEWEST_RUN)
 

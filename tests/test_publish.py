@@ -29,9 +29,9 @@ def fail(*arguments, **keywords):
     raise OSError("connection lost")
 
 
-def test_publishing_only_reads_the_store_and_copies_no_rows(three_runs, target):
+def test_publishing_only_reads_a_read_only_store_and_copies_no_rows(spark, three_runs, target):
     before = file_states(three_runs.root)
-    assert publish_run(three_runs, target) == three_runs.run_ids()[-1]
+    assert publish_run(Store(spark, three_runs.root, read_only=True), target) == three_runs.run_ids()[-1]
     assert contents(target.published()) == NEWEST
     assert all("/store/snapshots/" in file for file in target.published().table("S", "A").inputFiles())
     assert file_states(three_runs.root) == before
@@ -71,8 +71,8 @@ def test_a_refresh_that_stops_before_its_switch_is_invisible(three_runs, target,
     assert len(list(local_path(target.root).glob("published/data/*"))) == 2
 
 
-def test_names_left_dangling_by_a_compaction_fail_loudly_and_are_reported(three_runs, target):
-    publish_run(three_runs, target, selector=-2)
+def test_unpinned_names_left_dangling_by_a_compaction_fail_loudly_and_are_reported(spark, three_runs, target):
+    publish_run(Store(spark, three_runs.root, read_only=True), target, selector=-2)
     compact_store(three_runs, keep=1)
     health = published_run_health(target.calls(), target.object_log())
     assert rows(health, "runs_behind", "view_count", "dangling_views") == [(2, 3, 2)]
