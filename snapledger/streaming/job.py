@@ -1,7 +1,7 @@
 """What all streaming jobs share: one folder for progress and results, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
 
@@ -24,6 +24,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Session settings that hold for this job's query alone.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str, remove: Remover | None = None):
         self.spark = spark
@@ -52,7 +54,7 @@ class StreamJob(ABC):
             .foreachBatch(self.absorb)
             .trigger(**trigger)
         )
-        with _partitions_for_state(self.spark):
+        with _starting(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -72,17 +74,24 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _partitions_for_state(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start a query with no more partitions than cores. On a cluster the session's setting holds.
+def _starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the session has its own back straight afterwards.
 
-    State partitions are never coalesced, and each writes files in every batch. A query copies the session's
-    settings when it starts, so the session has its own value back straight afterwards.
+    State partitions are never coalesced, and each writes files in every batch. On one machine, a query therefore gets
+    no more partitions than cores. On a cluster the session's number holds.
     """
     with _STARTING:
-        configured = int(spark.conf.get(_PARTITIONS))
         if is_local(spark):
-            spark.conf.set(_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
+            partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+            settings = {_PARTITIONS: str(partitions), **settings}
+        configured = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(_PARTITIONS, configured)
+            for name, value in configured.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -1,26 +1,31 @@
 """Taking in change requests continuously."""
 
-from collections.abc import Iterable
+from contextlib import ExitStack
 from datetime import timedelta
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from snapledger.functions.sql import named
 from snapledger.operators.feeds import COMPLETE
 from snapledger.operators.ordered import Groups, Running, per_group
 from snapledger.operators.skew import join_lookup, least_per
 from snapledger.schemas import CHANGE_FEED, DATABASE, NAME
-from snapledger.session import is_small
-from snapledger.storage.files import Remover
+from snapledger.storage.files import Files, Remover
 from snapledger.storage.tables import BatchTable
 from snapledger.streaming.job import StreamJob
 
-BATCHES_PER_MERGE = 16
+# Keyed state in RocksDB, of which each batch stores only its changes.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _REQUEST = [*DATABASE, "request_id"]
 _POLL = [*DATABASE, "polled_ts"]
+_INBOX_POLLING = "200 milliseconds"
 
 
 class RequestIntake(StreamJob):
@@ -31,9 +36,9 @@ class RequestIntake(StreamJob):
     only between batches; this one is per database and per poll, so a busy database cannot make a quiet one
     late and batch borders do not matter. Polls must arrive in order, each within one batch.
 
-    The ids of every ``BATCHES_PER_MERGE`` batches are merged into one folder, and folders of equal span with each
-    other, so the number of folders that a batch opens grows with the logarithm of the job's age. Merged ids are
-    sorted, and a batch reads only the range of its own: where ids grow with time, it skips the older history.
+    A late row must not use up its id, so the job is two queries in step. This one screens each batch and hands the
+    first timely row of every id to a second, which drops the ids that its keyed state has seen. Neither reads what
+    has landed, so a batch costs the same at any age of the job.
     """
 
     def __init__(
@@ -41,29 +46,43 @@ class RequestIntake(StreamJob):
     ):
         super().__init__(spark, root, remove)
         self._lateness = lateness // timedelta(microseconds=1)
-        self._landed = BatchTable(spark, f"{root}/requests", CHANGE_FEED)
-        self._merged_ids = BatchTable(spark, f"{root}/ids", "db_name string, request_id bigint")
         self._marks = BatchTable(spark, f"{root}/marks", "db_name string, newest timestamp")
+        self._inbox = Files(spark, f"{root}/screened")
+        self._landing = _Landing(spark, f"{root}/landing", BatchTable(spark, f"{root}/requests", CHANGE_FEED))
+        self._follower: StreamingQuery | None = None
+
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._inbox.make_folder(self._inbox.root)
+        screened = self.spark.readStream.schema(CHANGE_FEED).parquet(self._inbox.root)
+        self._follower = self._landing.start(screened, every=_INBOX_POLLING)
+        with ExitStack() as on_failure:
+            on_failure.callback(self._follower.stop)
+            leader = super().start(feed, every=every)
+            on_failure.pop_all()
+        return _InStep(leader, self._follower)
 
     def transform(self, feed: DataFrame) -> DataFrame:
         return feed.where(COMPLETE)
 
     def absorb(self, batch: DataFrame, number: int) -> None:
-        earlier = (marks for marks in self._marks.newest_first() if marks.number < number)
-        polls = (
-            batch.groupBy(*_POLL)
-            .agg(*named(newest="max(request_ts)"))
-            .unionByName(self._marks.read(list(islice(earlier, 1))), allowMissingColumns=True)
-        )
-        if not self._landed.has_reached(number):
-            self._landed.append(self._unseen(self._timely(batch, polls), batch), number)
+        """The marks are stored last. A batch that died before that is handed over again, and then adds nothing."""
         if not self._marks.has_reached(number):
+            earlier = self._marks.read([last] if (last := self._marks.last()) else [])
+            polls = batch.groupBy(*_POLL).agg(*named(newest="max(request_ts)"))
+            polls = polls.unionByName(earlier, allowMissingColumns=True)
+            _first_per_id(self._timely(batch, polls)).write.parquet(self._inbox.root, "append")
             self._marks.append(polls.groupBy(*DATABASE).agg(*named(newest="max(newest)")), number)
+        # Waiting keeps two batches from meeting in the second query, where either one's row could win.
+        self._follower.processAllAvailable()
+        if not self._follower.isActive:
+            raise RuntimeError(f"the query that lands the requests of {self.root} was stopped")
+        if self.remove is not None:
+            for name in self._inbox.names(self._inbox.root):
+                self.remove(f"{self._inbox.root}/{name}")
         self._marks.retire(self.remove, keep=2)
-        self._merge_ids()
 
     def result(self) -> DataFrame:
-        return self._landed.read().select(*_REQUEST, *NAME, "bytes", "request_ts", "polled_ts")
+        return self._landing.result().select(*_REQUEST, *NAME, "bytes", "request_ts", "polled_ts")
 
     def _timely(self, batch: DataFrame, polls: DataFrame) -> DataFrame:
         """The stored mark has no poll time, which sorts it before this batch's polls."""
@@ -75,32 +94,53 @@ class RequestIntake(StreamJob):
         in_time = f"mark IS NULL OR unix_micros(mark) - unix_micros(request_ts) <= {self._lateness}"
         return join_lookup(batch, marks, _POLL).where(in_time)
 
-    def _unseen(self, requests: DataFrame, batch: DataFrame) -> DataFrame:
-        ranked = requests.selectExpr("*", "bytes IS NULL AS size_unknown")
-        first = least_per(ranked, _REQUEST, ["polled_ts", "request_ts", *NAME, "size_unknown", "bytes"])
-        merges = self._merged_ids.length()
-        seen = self._ids(_covering(merges), range(merges * BATCHES_PER_MERGE, self._landed.length()))
-        if not is_small(seen):
-            lowest, highest = requests.selectExpr("min(request_id)", "max(request_id)").first()
-            # This way round, a small batch is what moves, and the history is only scanned.
-            seen = seen.where(F.col("request_id").between(lowest, highest)).join(batch, _REQUEST, "left_semi")
-        return first.drop("size_unknown").join(seen, _REQUEST, "left_anti")
-
-    def _merge_ids(self) -> None:
-        for done in range(self._merged_ids.length(), self._landed.length() // BATCHES_PER_MERGE):
-            absorbed = sorted(set(_covering(done)) - set(_covering(done + 1)))
-            ids = self._ids(absorbed, range(done * BATCHES_PER_MERGE, (done + 1) * BATCHES_PER_MERGE))
-            self._merged_ids.append(ids.orderBy("request_id", *DATABASE), done + 1)
-            if self.remove is not None:
-                for merge in absorbed:
-                    self.remove(self._merged_ids.folder(self._merged_ids.at(merge)))
-
-    def _ids(self, merges: Iterable[int], batches: range) -> DataFrame:
-        """The ids in some merges, counted from 1, and in some landed batches, counted from 0."""
-        unmerged = self._landed.read([self._landed.at(batch + 1) for batch in batches])
-        return self._merged_ids.read([self._merged_ids.at(merge) for merge in merges]).union(unmerged.select(*_REQUEST))
-
-
-def _covering(merges: int) -> list[int]:
-    """The merges that together hold all ids. Each spans as many merges as its lowest set bit is worth."""
-    return [merges >> bit << bit for bit in range(merges.bit_length()) if merges >> bit & 1]
+
+class _Landing(StreamJob):
+    """Appends the requests with new ids to the table ``landed``. Ids are kept for good, so there is no watermark."""
+
+    settings = ROCKSDB_STATE
+
+    def __init__(self, spark: SparkSession, root: str, landed: BatchTable):
+        super().__init__(spark, root)
+        self._landed = landed
+
+    def transform(self, requests: DataFrame) -> DataFrame:
+        if self._landed.length() and not self._landed.files.exists(self.root):
+            raise ValueError(f"{self._landed.root} holds requests, but the state with their ids is not in {self.root}")
+        return requests.dropDuplicates(_REQUEST)
+
+    def absorb(self, batch: DataFrame, number: int) -> None:
+        if self._landed.has_reached(number):
+            # A replayed batch is not stored again, but has to be computed for the state to advance.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self._landed.append(batch, number)
+
+    def result(self) -> DataFrame:
+        return self._landed.read()
+
+
+class _InStep(StreamingQuery):
+    """A query with a follower, which is stopped as soon as the query is stopped or seen to have ended."""
+
+    def __init__(self, leader: StreamingQuery, follower: StreamingQuery):
+        super().__init__(leader._jsq)
+        self.follower = follower
+
+    def awaitTermination(self, timeout: float | None = None) -> bool | None:
+        try:
+            return super().awaitTermination(timeout)
+        finally:
+            if not self.isActive:
+                self.follower.stop()
+
+    def stop(self) -> None:
+        try:
+            super().stop()
+        finally:
+            self.follower.stop()
+
+
+def _first_per_id(requests: DataFrame) -> DataFrame:
+    ranked = requests.selectExpr("*", "bytes IS NULL AS size_unknown")
+    return least_per(ranked, _REQUEST, ["polled_ts", "request_ts", *NAME, "size_unknown", "bytes"]).drop("size_unknown")

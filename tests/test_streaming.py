@@ -56,35 +56,38 @@ def test_a_crash_after_any_commit_loses_and_doubles_nothing(spark, awkward_dir,
     assert next(crashes) >= streams.INSTALMENTS
 
 
-def test_the_intake_remembers_old_ids_in_few_folders(spark, workspace, monkeypatch):
-    monkeypatch.setattr("snapledger.streaming.requests.BATCHES_PER_MERGE", 2)
-    monkeypatch.setattr("snapledger.session.SMALL_BYTES", 0)
-    job, shared = RequestIntake(spark, workspace.root, remove=workspace.remove), dict.fromkeys(OBJECT, "X")
-    for number in range(9):
-        times = {"request_ts": january(1), "polled_ts": january(1, number)}
-        polled = [{"request_id": request} | times for request in range(number + 1)]
-        job.absorb(records(spark, CHANGE_FEED, polled, **shared), number)
-    assert rows(job.result(), "request_id") == [(request,) for request in range(9)]
-    assert [len(workspace.names(workspace.path(f"{table}/data"))) for table in ("ids", "marks")] == [1, 2]
-
-
-def test_the_intake_reads_only_the_range_of_ids_that_a_batch_holds(spark, workspace, monkeypatch, configure):
-    monkeypatch.setattr("snapledger.streaming.requests.BATCHES_PER_MERGE", 2)
-    monkeypatch.setattr("snapledger.session.SMALL_BYTES", 0)
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    job, shared, plans, stage = RequestIntake(spark, workspace.root), dict.fromkeys(OBJECT, "X"), [], BatchTable.stage
-
-    def explain_and_stage(table: BatchTable, staged, *arguments):
-        plans.append(staged._jdf.queryExecution().executedPlan().toString())
-        return stage(table, staged, *arguments)
-
-    monkeypatch.setattr(BatchTable, "stage", explain_and_stage)
-    for number, requests in enumerate([[70, 5], [60, 1], [], [60, 65, 70]]):
-        times = {"request_ts": january(1), "polled_ts": january(1, number)}
-        polled = [{"request_id": request} | times for request in requests]
-        job.absorb(records(spark, CHANGE_FEED, polled, **shared), number)
-    assert rows(job.result(), "request_id") == [(1,), (5,), (60,), (65,), (70,)]
-    assert any("GreaterThanOrEqual(request_id,60), LessThanOrEqual(request_id,70)" in plan for plan in plans)
+def test_the_intake_knows_old_ids_from_its_state_and_reads_only_the_batch(spark, workspace):
+    job, polls = RequestIntake(spark, workspace.path("job"), remove=workspace.remove), workspace.path("polls")
+    workspace.make_folder(polls)
+    query, landed = job.start(spark.readStream.schema(CHANGE_FEED).parquet(polls), every="50 milliseconds"), []
+    try:
+        for number in range(4):
+            # Ids that are scattered like hashes: one from every earlier poll, and 500 new ones.
+            ids = [n * 0x9E3779B97F4A7C15 % 2**63 for n in (*range(0, 500 * number, 500), *range(500 * number, 500 * number + 500))]
+            shared = dict.fromkeys(OBJECT, "X") | {"request_ts": january(1), "polled_ts": january(1, number)}
+            records(spark, CHANGE_FEED, [{"request_id": n} for n in ids], **shared).coalesce(1).write.parquet(polls, "append")
+            query.processAllAvailable()
+            table = BatchTable(spark, workspace.path("job/requests"), CHANGE_FEED)
+            fresh = [batch for batch in table.batches() if workspace.exists(table.folder(batch))]
+            landed.append(table.read(fresh).count())
+            # With the landed rows out of the way, a batch that read them would fail.
+            workspace.remove(workspace.path("job/requests/data"))
+        progress = [batch for batch in query.follower.recentProgress if batch.numInputRows]
+    finally:
+        query.stop()
+    assert landed == [500] * 4 and not spark.streams.active
+    assert sum(batch.numInputRows for batch in progress) == 2006
+    state = progress[-1].stateOperators[0]
+    assert state.numRowsTotal == 2000 and "rocksdbGetCount" in state.customMetrics
+    assert [len(workspace.names(workspace.path(f"job/{name}"))) for name in ("screened", "marks/data")] == [0, 2]
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_an_intake_that_has_lost_its_state_refuses_to_land_requests_twice(spark, workspace):
+    BatchTable(spark, workspace.path("job/requests"), CHANGE_FEED).append(small_frame(spark, [], CHANGE_FEED), 0)
+    workspace.make_folder(workspace.path("polls"))
+    with pytest.raises(ValueError, match="state with their ids"):
+        RequestIntake(spark, workspace.path("job")).catch_up(spark.readStream.schema(CHANGE_FEED).parquet(workspace.path("polls")))
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, workspace, awkward_dir):
