@@ -1,30 +1,36 @@
 """The command line, for schedulers: ``python -m snapledger <command> ...``."""
 
 import argparse
+import json
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.errors import SnapledgerError
-from snapledger.functions.times import moment
-from snapledger.operators.feeds import Provider, catalog_change_feed, latest_notifications
+from snapledger.operators.feeds import Provider
+from snapledger.plans.adopt import adopt_store
 from snapledger.plans.compact import compact_store, due_for_removal
+from snapledger.plans.feeds import Feed, by_dependencies, by_notifications, by_timestamps
 from snapledger.plans.refresh import publish_run
+from snapledger.plans.repair import repair_store
 from snapledger.plans.replicate import replicate_store
 from snapledger.plans.sync import sync_database
-from snapledger.plans.verify import verify_store
+from snapledger.plans.verify import DAMAGED, verify_store
 from snapledger.settings import DEFAULTS, Settings
+from snapledger.sources.base import Name
+from snapledger.sources.formats import Declaration
 from snapledger.sources.tables import TableSource
 from snapledger.storage.store import Store
 from snapledger.storage.target import Target
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if it was refused, or if a verification found damage."""
+    """Run one command. The exit status is 1 if it was refused, or if damage was found and remains."""
     arguments = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName("snapledger").config("spark.ui.enabled", "false").getOrCreate()
     try:
@@ -36,26 +42,26 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _sync(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Copy the changed tables of a source into a store, and print the folders that can now be deleted."""
-    store, now = Store(spark, arguments.store, arguments.db_name, arguments.remove_with), moment(None)
-    if arguments.catalog:
-        source = TableSource.from_catalog(spark, arguments.source.split(","))
-    else:
-        source = TableSource.from_folder(spark, arguments.source, ignore=arguments.ignore)
+    store = Store(spark, arguments.store, arguments.db_name, arguments.remove_with)
     settings = Settings(arguments.keep, arguments.time_zone, arguments.parallelism)
     spare = [Target(spark, folder) for folder in arguments.spare]
-    run_id = sync_database(source, store, _feed(source, arguments, now), now, settings, spare)
+    run_id = sync_database(_source(spark, arguments), store, _feed(spark, arguments), settings=settings, spare=spare)
     print("nothing to copy" if run_id is None else f"recorded run {run_id}", file=sys.stderr)
     for folder in due_for_removal(store, spare):
         print(folder)
 
 
-def _feed(source: TableSource, arguments: argparse.Namespace, now: datetime) -> DataFrame | None:
-    if arguments.by_timestamps:
-        return catalog_change_feed(source.inventory(), now)
+def _source(spark: SparkSession, arguments: argparse.Namespace) -> TableSource:
+    if arguments.catalog:
+        return TableSource.from_catalog(spark, arguments.source.split(","))
+    return TableSource.from_folder(spark, arguments.source, ignore=arguments.ignore, declared=arguments.declared)
+
+
+def _feed(spark: SparkSession, arguments: argparse.Namespace) -> Feed | None:
     if arguments.notifications:
         table, schema, time_zone = arguments.notifications
-        return latest_notifications(source.spark.read.parquet(table), Provider(schema, time_zone), arguments.since)
-    return source.spark.read.parquet(arguments.feed) if arguments.feed else None
+        return by_notifications(table, Provider(schema, time_zone), arguments.since)
+    return spark.read.parquet(arguments.feed) if arguments.feed else arguments.derived_feed
 
 
 def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -85,12 +91,28 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Read a run's snapshots afresh, and print those that are missing or altered."""
     report = verify_store(Store(spark, arguments.store), arguments.run_id)
     status = 0
-    for finding in report.where("status NOT IN ('ok', 'unchecked')").toLocalIterator():
+    for finding in report.where(DAMAGED).toLocalIterator():
         print(f"{finding.status}: {finding.table_schema}.{finding.table_name}")
         status = 1
     return status
 
 
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Copy again the objects whose current snapshots are missing or altered, and print what became of each."""
+    store, targets = Store(spark, arguments.store), [Target(spark, folder) for folder in arguments.refresh]
+    settings = Settings(time_zone=arguments.time_zone, parallelism=arguments.parallelism)
+    findings, status = repair_store(_source(spark, arguments), store, targets, settings=settings).findings, 0
+    for finding in findings.where(DAMAGED).toLocalIterator():
+        print(f"{'repaired' if finding.repaired else finding.status}: {finding.table_schema}.{finding.table_name}")
+        status |= not finding.repaired
+    return status
+
+
+def _adopt(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Take over the Parquet object log and the snapshots of an earlier installation."""
+    adopt_store(spark.read.parquet(arguments.log), arguments.snapshots, Store(spark, arguments.store, arguments.db_name))
+
+
 def _replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Ship what a replica of the store lacks."""
     store = Store(spark, arguments.store)
@@ -104,6 +126,11 @@ def _function(name: str) -> Callable:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _declarations(file: str) -> dict[Name, Declaration]:
+    schemas = json.loads(Path(file).read_text())
+    return {(schema, name): Declaration(**told) for schema, tables in schemas.items() for name, told in tables.items()}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapledger", description="Versioned, auditable copies of whole databases.")
     commands = parser.add_subparsers(required=True)
@@ -119,14 +146,29 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "store", "target")
     compact = command("compact", _compact, "store")
     verify = command("verify", _verify, "store")
+    repair = command("repair", _repair, "source", "store")
+    adopt = command("adopt", _adopt, "log", "snapshots", "store")
     pins = command("pins", _pins, "store")
     command("replicate", _replicate, "store", "replica")
 
-    sync.add_argument("--catalog", action="store_true", help="the source is catalog schemas, separated by commas")
-    sync.add_argument("--ignore", action="append", default=[], help="pattern for names in the source that are not data")
+    for subparser in (sync, repair):
+        subparser.add_argument("--catalog", action="store_true", help="the source is catalog schemas, with commas between")
+        subparser.add_argument("--ignore", action="append", default=[], help="pattern for names that are not data")
+        subparser.add_argument(
+            "--declared",
+            type=_declarations,
+            metavar="FILE",
+            help='JSON such as {"MAIN": {"prices": {"format": "csv", "columns": "id int", "options": {"sep": ";"}}}}',
+        )
+        subparser.add_argument("--time-zone", default=DEFAULTS.time_zone, help="zone of the dates in namespace names")
+        subparser.add_argument("--parallelism", type=int, default=DEFAULTS.parallelism, help="tables copied at a time")
     feeds = sync.add_mutually_exclusive_group()
     feeds.add_argument("--feed", help="Parquet table of copy requests; without any feed every table is fingerprinted")
-    feeds.add_argument("--by-timestamps", action="store_true", help="copy the tables whose files have a new time")
+    for flag, feed, meaning in (
+        ("--by-timestamps", by_timestamps, "copy the tables whose files have a new time"),
+        ("--by-dependencies", by_dependencies, "copy the tables that were rewritten, and the views that read them"),
+    ):
+        feeds.add_argument(flag, action="store_const", dest="derived_feed", const=feed, help=meaning)
     feeds.add_argument(
         "--notifications", nargs=3, metavar=("TABLE", "SCHEMA", "ZONE"), help="copy what a provider has announced"
     )
@@ -136,9 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--catalog-prefix", help="also keep SQL views in the schemas that start with this")
     refresh.add_argument("--read-only", action="store_true", help="write no pins into the store, as for a replica")
     pins.add_argument("--release", action="append", default=[], help="a target that nobody reads any more")
-    sync.add_argument("--db-name", help="the database's name in the logs, fixed by the first sync")
-    sync.add_argument("--time-zone", default=DEFAULTS.time_zone, help="zone of the dates in namespace names")
-    sync.add_argument("--parallelism", type=int, default=DEFAULTS.parallelism, help="tables copied at a time")
+    repair.add_argument("--refresh", action="append", default=[], help="a target to refresh if it shows the damage")
+    for subparser in (sync, adopt):
+        subparser.add_argument("--db-name", help="the database's name in the logs, fixed by the first call")
     for subparser in (sync, compact):
         subparser.add_argument("--keep", type=int, default=DEFAULTS.keep_runs, help="runs to keep")
         subparser.add_argument("--spare", action="append", default=[], help="a target that has no pins in the store")

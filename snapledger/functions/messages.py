@@ -1,5 +1,7 @@
 """Fields of call-log messages. Each line of a message is a carriage return, HH:MM:SS, blanks and a text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,16 @@ ERROR_TEXT_MARKER = "err.message: "
 COPY_MARKER = " COPY "
 COPY_SEPARATOR = " TO "
 
+# The lines about single objects and schemas. Group 1 is the object, if there is one, and the last group the subject.
+_OBJECT_AND_SNAPSHOT = r"((.*)\.(.*)){}(\2_[0-9_]{{10}}\.\3_[0-9]{{6,}})"
+EVENT_LINES = {
+    "copy": "COPY " + _OBJECT_AND_SNAPSHOT.format(COPY_SEPARATOR),
+    "view": "PUBLISH " + _OBJECT_AND_SNAPSHOT.format(" FROM "),
+    "switch": "PUBLISH SCHEMA: ()(.*)",
+    "drop": "DROP TABLE: ()(.*)",
+    "drop_namespace": "DROP SCHEMA: ()(.*)",
+}
+
 # What varies between errors of one cause, and its stand-in; applied in this order.
 _VARIABLE_PARTS = {
     "quoted text": (r"""(?<!\w)(?:'[^']*+'|"[^"]*+"|`[^`]*+`)""", "<name>"),
@@ -51,6 +63,19 @@ def copy_fields(line: str) -> list[Column]:
     )
 
 
+def event_of(line: str) -> Column:
+    """The ``event``, ``subject`` and ``object_name`` that the column ``line`` tells of, or null."""
+
+    def parsed(event: str, wording: str) -> Column:
+        pattern = rf"(?s)\A[0-9:]{{8}} +{wording}\z"
+        subject = F.regexp_extract(line, pattern, re.compile(wording).groups)
+        name = F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
+        fields = F.struct(F.lit(event).alias("event"), subject.alias("subject"), name.alias("object_name"))
+        return F.when(F.col(line).rlike(pattern), fields)
+
+    return F.coalesce(*(parsed(event, wording) for event, wording in EVENT_LINES.items()))
+
+
 def published_run_id() -> Column:
     """The first run id that ``message`` says a refresh used, or null."""
     digits = F.regexp_extract("message", rf"{RUN_MARKER}([0-9]{{1,18}})(?![0-9])", 1)

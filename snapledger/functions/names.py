@@ -11,6 +11,9 @@ VERSION_ENDING = r"_[0-9]{6,}\z"
 
 LONGEST_FOLDER_NAME = 200
 
+# How Hive and Spark spell null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def namespace(zone: str = "UTC") -> Column:
     """The dated schema for a request's snapshot, from ``table_schema`` and ``request_ts``."""

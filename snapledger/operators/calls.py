@@ -39,6 +39,17 @@ def search_run_log(calls: DataFrame, text: str) -> DataFrame:
     )
 
 
+def call_trail(calls: DataFrame) -> DataFrame:
+    """What the calls did to single objects and schemas, by their messages alone; one row per line that tells of it.
+
+    The ``event`` is copy, view (published) or drop, each with a snapshot as its ``subject``; switch, with a published
+    schema; or drop_namespace. The first two also have an ``object_name``.
+    """
+    lines = calls.where("status <> 'BEGIN'").withColumn("line", F.explode(messages.lines()))
+    events = lines.withColumn("told", messages.event_of("line")).where("told IS NOT NULL")
+    return events.select(*DATABASE, "session_id", "method", "log_id", "told.*")
+
+
 def call_durations(calls: DataFrame) -> DataFrame:
     """Pair every BEGIN with the next row of its session and method. Unless that closes it, it is UNFINISHED."""
     caller = [*DATABASE, "session_id", "method"]

@@ -27,7 +27,7 @@ def match_inventory(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     return requests.join(known.selectExpr(*OBJECT, "table_type", "last_altered"), list(OBJECT))
 
 
-def next_versions(requests: DataFrame, latest: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def next_versions(requests: DataFrame, latest: DataFrame, time_zone: str = "UTC", also: Sequence[str] = ()) -> DataFrame:
     """Turn requests into tasks by adding each object's current and next location.
 
     Versions count from 1 and continue across dates; the namespace takes the date of the request. Unknown
@@ -35,8 +35,9 @@ def next_versions(requests: DataFrame, latest: DataFrame, time_zone: str = "UTC"
 
     Args:
         latest: The last log row of every object, such as the newest manifest.
+        also: Further SQL expressions over ``latest`` to add.
     """
-    current = latest.selectExpr(*SNAPSHOT, "target_bytes", "target_fingerprint AS curr_fingerprint")
+    current = latest.selectExpr(*SNAPSHOT, "target_bytes", "target_fingerprint AS curr_fingerprint", *also)
     upcoming = {
         "next_schema_name": namespace(time_zone),
         "next_table_version": F.expr("coalesce(curr_table_version, 0) + 1"),

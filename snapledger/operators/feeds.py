@@ -43,6 +43,19 @@ def catalog_change_feed(inventory: DataFrame, now: datetime) -> DataFrame:
     return as_requests(inventory.where(f"table_schema <> '{SYSTEM_SCHEMA}'"), now)
 
 
+def dependency_feed(states: DataFrame, latest: DataFrame, now: datetime) -> DataFrame:
+    """A feed of the objects whose ``input_state`` is null, or not the one that their ``latest`` log row was copied in.
+
+    The id of a request stands for the state and for the version that it asks for. So the log needs no further column,
+    and a state that comes back after another is requested again.
+    """
+    copied = latest.selectExpr(*OBJECT, "request_id AS served", "curr_table_version AS version")
+    is_current = F.col("input_state").isNotNull() & request_id(*NAME, "input_state", "version").eqNullSafe(F.col("served"))
+    upcoming = request_id(*NAME, "input_state", "coalesce(version + 1, 1)")
+    outdated = states.join(copied, list(OBJECT), "left").where(~is_current)
+    return outdated.select(*OBJECT, "bytes", upcoming.alias("request_id"), instant(now).alias("request_ts"))
+
+
 def mark_new_requests(catalog_feed: DataFrame, log: DataFrame) -> DataFrame:
     """Add ``is_new``: the object was never logged with this ``last_altered``, where null is a value."""
     logged = log.selectExpr(*OBJECT, "struct(source_commit_ts AS at) AS altered", "true AS logged").distinct()

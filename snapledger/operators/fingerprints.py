@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from snapledger.functions.hashing import fingerprint, hash_sums, no_hash, row_hash, row_schema
 from snapledger.functions.sql import named
+from snapledger.schemas import NAME
 from snapledger.session import small_frame, union_all
 
 
@@ -22,27 +23,31 @@ def table_fingerprint(rows: DataFrame) -> DataFrame:
     return sums.select("row_count", fingerprint(F.lit(row_schema(rows.schema))).alias("fingerprint"))
 
 
-def fingerprint_tables(tables: Mapping[int, DataFrame], checked: Container[int]) -> DataFrame:
-    """``row_count`` and ``fingerprint`` by ``number`` for one or more tables; those not ``checked`` are only counted.
+def fingerprint_tables(tables: Mapping[tuple[str, str], DataFrame], checked: Container[tuple[str, str]]) -> DataFrame:
+    """``row_count`` and ``fingerprint`` of one or more tables by schema and name; the un-``checked`` are only counted.
 
     Tables of any shape become alike once each row is a hash, so a single stage scans them all.
     """
     hashed = [
         rows.select(
             *named(number=str(number), present="true"),
-            (row_hash(rows.schema) if number in checked else no_hash()).alias("row_hash"),
+            (row_hash(rows.schema) if name in checked else no_hash()).alias("row_hash"),
         )
-        for number, rows in tables.items()
+        for number, (name, rows) in enumerate(tables.items())
     ]
-    placeholders = [(number, False, None) for number in tables]
-    hashed.append(small_frame(hashed[0].sparkSession, placeholders, "number int, present boolean, row_hash bigint"))
-    shapes = [(number, row_schema(rows.schema), number in checked) for number, rows in tables.items()]
+    spark, placeholders = hashed[0].sparkSession, [(number, False, None) for number in range(len(tables))]
+    hashed.append(small_frame(spark, placeholders, "number int, present boolean, row_hash bigint"))
+    described = small_frame(
+        spark,
+        [(number, *name, row_schema(rows.schema), name in checked) for number, (name, rows) in enumerate(tables.items())],
+        "number int, table_schema string, table_name string, row_schema string, checked boolean",
+    )
     return (
         union_all(hashed)
         .groupBy("number")
         .agg(*hash_sums(counted="present"))
-        .join(small_frame(hashed[0].sparkSession, shapes, "number int, row_schema string, checked boolean"), "number")
-        .select("number", "row_count", F.when(F.col("checked"), fingerprint(F.col("row_schema"))).alias("fingerprint"))
+        .join(described, "number")
+        .select(*NAME, "row_count", F.when(F.col("checked"), fingerprint(F.col("row_schema"))).alias("fingerprint"))
     )
 
 

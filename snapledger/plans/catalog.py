@@ -2,17 +2,17 @@
 
 import re
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import quoted
 from snapledger.schemas import NAME
 from snapledger.session import concurrently, freeze, pages
 from snapledger.storage.database import Database
-from snapledger.storage.snapshots import SnapshotFolder
+from snapledger.storage.snapshots import Snapshot, SnapshotFolder
 from snapledger.storage.store import Store
 
-LOG_SCHEMA = "ledger_logs"
+LOG_SCHEMA, SNAPSHOT_SCHEMA = "ledger_logs", "ledger_snapshots"
 
 
 def create_views(database: Database, prefix: str) -> DataFrame:
@@ -22,17 +22,27 @@ def create_views(database: Database, prefix: str) -> DataFrame:
     takes only letters, digits and underscores and ignores case, so other characters become underscores, and
     where names then coincide all but one get a short digest as a suffix.
 
+    A path in SQL cannot say what types its partition columns have. The view of a partitioned snapshot therefore reads
+    an external table in ``<prefix>ledger_snapshots``, which declares them and still prunes partitions.
+
     Views are replaced one by one, so SQL consumers can briefly see a mix of two runs. Readers of
     ``Target.published()`` never do.
     """
     if not prefix:
         raise ValueError("a prefix keeps the published schemas apart from the catalog's own")
-    spark, views = database.listing.sparkSession, freeze(_view_names(database.entries, prefix))
+    spark, declared_in = database.listing.sparkSession, _schema_name(prefix, SNAPSHOT_SCHEMA)
+    external = "if(size(partition_columns) > 0, concat('snapshot_', md5(concat(store_root, location))), NULL)"
+    views = freeze(_view_names(database.entries, prefix).withColumn("external_table", F.expr(external)))
 
     def point_at_snapshot(view: Row) -> None:
         path = SnapshotFolder(spark, view.store_root).path(view.location)
+        rows = f"{declared_in}.{view.external_table}" if view.external_table else f"parquet.{quoted(path)}"
+        if view.external_table and not spark.catalog.tableExists(rows):
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {declared_in}")
+            spark.catalog.createTable(rows, path, "parquet", Snapshot.of(view).columns)
+        columns = ", ".join(map(quoted, Snapshot.of(view).columns.names))
         name = f"{quoted(view.view_schema)}.{quoted(view.view_name)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.{quoted(path)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {rows}")
 
     for (schema,) in views.select("view_schema").distinct().toLocalIterator():
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
@@ -42,17 +52,34 @@ def create_views(database: Database, prefix: str) -> DataFrame:
         existing = spark.sql(f"SHOW VIEWS IN {quoted(schema)}").where("NOT isTemporary")
         for view in existing.join(wanted, F.col("viewName") == F.col("view_name"), "left_anti").toLocalIterator():
             spark.sql(f"DROP VIEW {quoted(schema)}.{quoted(view.viewName)}")
+    _drop_unused_tables(spark, declared_in, views)
     return views.select(*NAME, "view_schema", "view_name")
 
 
 def create_log_views(store: Store, prefix: str) -> None:
-    """Make the views ``object_log`` and ``call_log`` in the schema ``<prefix>ledger_logs``. They never go stale."""
-    schema = quoted(re.sub(r"\W", "_", prefix + LOG_SCHEMA, flags=re.ASCII))
+    """Make the views ``remote_object_log`` and ``remote_log``, of the calls, in ``<prefix>ledger_logs``.
+
+    They never go stale.
+    """
+    schema = _schema_name(prefix, LOG_SCHEMA)
     store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-    for name, log in (("object_log", store.log), ("call_log", store.calls)):
+    for name, log in (("remote_object_log", store.log), ("remote_log", store.calls)):
         store.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {log.as_sql()}")
 
 
+def _schema_name(prefix: str, name: str) -> str:
+    return quoted(re.sub(r"\W", "_", prefix + name, flags=re.ASCII))
+
+
+def _drop_unused_tables(spark: SparkSession, schema: str, views: DataFrame) -> None:
+    """The tables are external, so only their entries in the catalog go."""
+    if not spark.catalog.databaseExists(schema):
+        return
+    tables = spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary AND tableName RLIKE '^snapshot_[0-9a-f]{32}$'")
+    for table in tables.join(views, F.col("tableName") == F.col("external_table"), "left_anti").toLocalIterator():
+        spark.sql(f"DROP TABLE {schema}.{table.tableName}")
+
+
 def _view_names(entries: DataFrame, prefix: str) -> DataFrame:
     plain = {
         "view_schema": F.lower(F.regexp_replace(F.concat(F.lit(prefix), "table_schema"), r"\W", "_")),

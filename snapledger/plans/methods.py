@@ -3,10 +3,9 @@
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
 from snapledger.errors import UnknownMethod
 from snapledger.plans.compact import compact_store
+from snapledger.plans.feeds import Feed
 from snapledger.plans.refresh import publish_run
 from snapledger.plans.sync import sync_database
 from snapledger.settings import DEFAULTS, Settings
@@ -23,7 +22,7 @@ def run_method(
     parameter: int,
     source: Source | Store | None,
     destination: Store,
-    feed: DataFrame | None = None,
+    feed: Feed | None = None,
     now: datetime | None = None,
     settings: Settings = DEFAULTS,
 ) -> int | None:

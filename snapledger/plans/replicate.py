@@ -9,7 +9,7 @@ from snapledger.plans.compact import sweep
 from snapledger.schemas import SNAPSHOT
 from snapledger.session import concurrently, pages
 from snapledger.storage.call_log import Call
-from snapledger.storage.snapshots import Snapshot, relocated
+from snapledger.storage.snapshots import STORED_AS, Snapshot, relocated
 from snapledger.storage.store import Store
 from snapledger.storage.tables import Batch
 
@@ -46,8 +46,8 @@ def replicate_store(store: Store, replica: Store) -> None:
 
 def _ship(news: DataFrame, store: Store, replica: Store, call: Call) -> None:
     live = news.where(CREATED).join(news.where(DROPPED), "location", "left_anti")
-    for page in pages(live.select("location", "row_schema", relocated(call.session_id))):
-        destinations = {Snapshot(location, row_schema): destination for location, row_schema, destination in page}
+    for page in pages(live.select(*STORED_AS, relocated(call.session_id).alias("destination"))):
+        destinations = {Snapshot.of(entry): entry.destination for entry in page}
         for alike, rows in store.snapshots.scans(destinations):
             moved = rows.withColumn("stored_by", F.lit(str(call.session_id)))
-            replica.snapshots.write_many(moved, [destinations[snapshot] for snapshot in alike])
+            replica.snapshots.write_many(moved, [destinations[one] for one in alike], alike[0].partition_columns)

@@ -20,21 +20,25 @@ from snapledger.operators.changes import (
 from snapledger.operators.feeds import as_requests, unserved_requests
 from snapledger.operators.history import CREATED
 from snapledger.plans.compact import drop_expired, sweep
+from snapledger.plans.feeds import Feed
 from snapledger.schemas import NAME, VIEW
 from snapledger.session import freeze, pages, union_in_stages
 from snapledger.settings import DEFAULTS, Settings
 from snapledger.sources.base import Name, Source
-from snapledger.sources.tables import TableSource
+from snapledger.sources.tables import SourceTable, TableSource
 from snapledger.storage.call_log import Call
-from snapledger.storage.snapshots import Snapshot, with_location
+from snapledger.storage.snapshots import with_location
 from snapledger.storage.store import MANIFEST, LogState, Store
 from snapledger.storage.target import Target
 
+# Of a log row: the newest source commit time that was ever logged for its object.
+_NEWEST_COMMIT = "greatest(newest_commit_ts, source_commit_ts)"
+
 
 def sync_database(
     source: Source,
     store: Store,
-    feed: DataFrame | None = None,
+    feed: Feed | None = None,
     now: datetime | None = None,
     settings: Settings = DEFAULTS,
     spare: Sequence[Target] = (),
@@ -49,7 +53,8 @@ def sync_database(
 
     Args:
         feed: Requests with ``table_schema``, ``table_name``, ``bytes``, ``request_id`` and ``request_ts``.
-            If it has a ``db_name``, only the requests for the store's database count.
+            If it has a ``db_name``, only the requests for the store's database count. Or one of the functions in
+            :mod:`snapledger.plans.feeds`, which derive the requests within the call.
         now: The time of the call; by default the present.
         spare: Targets without pins in the store, whose snapshots the compaction must leave all the same.
 
@@ -57,23 +62,25 @@ def sync_database(
         The id of the new run, or ``None`` if nothing had to be copied.
     """
     with store.call("SYNC", now) as call:
-        job = _Job(source.reopened(), store, store.state(), call, settings)
+        job = CopyJob(source.reopened(), store, store.state(), call, settings)
         call.note("MODE: FULL SCAN" if feed is None else "MODE: CHANGE FEED")
-        created = job.copy(job.changed() if feed is None else job.requested(feed))
-        run_id = None if created is None else _record(job.state, created, call.now)
-        call.note("NOTHING TO COPY" if run_id is None else f"RECORDED RUN_ID: {run_id}")
+        run_id = job.record(job.copy(job.changed() if feed is None else job.requested(feed)))
         if settings.keep_runs is not None:
             drop_expired(store, settings.keep_runs, call, spare)
             sweep(store, call, spare)
         return run_id
 
 
-def snapshot_copy(rows: DataFrame, store: Store, name: Name, version: int, now: datetime | None = None) -> DataFrame:
+def snapshot_copy(
+    table: DataFrame | SourceTable, store: Store, name: Name, version: int, now: datetime | None = None
+) -> DataFrame:
     """Copy one table to a given version, and return the CREATE row for :func:`record_copies`.
 
-    Until it is recorded, the copy is a leftover that another attempt replaces. A recorded version is refused.
+    A :class:`SourceTable` keeps its partitioning. Until it is recorded, the copy is a leftover that another attempt
+    replaces. A recorded version is refused.
     """
-    job = _Job(TableSource(store.spark, {name: rows}), store, store.state(), Call("COPY", now), DEFAULTS)
+    store.claim()
+    job = CopyJob(TableSource(store.spark, {name: table}), store, store.state(), Call("COPY", now), DEFAULTS)
     tasks = job.unscanned(as_requests(store.labelled(job.source.inventory()), job.call.now))
     if version < tasks.first().next_table_version:
         raise SnapshotRecorded(f"{'.'.join(name)} already has version {version} or a later one")
@@ -93,9 +100,9 @@ def record_copies(store: Store, created: DataFrame, now: datetime | None = None)
         return _record(state, created, call.now)
 
 
-@dataclass(frozen=True)
-class _Job:
-    """One call's way from requests to measured copies."""
+@dataclass
+class CopyJob:
+    """One call's way from requests to a recorded run. Choosing the tasks narrows ``source`` to their objects."""
 
     source: Source
     store: Store
@@ -105,35 +112,70 @@ class _Job:
 
     def changed(self) -> DataFrame:
         """Tasks for the objects whose fingerprint is not that of their latest snapshot."""
-        requests = full_scan_requests(self.store.labelled(self.source.fingerprints()), self.call.now)
-        return changed_objects(next_versions(requests, self.state.newest_manifest, self.settings.time_zone))
+        for path in self.source.passed_over():
+            self.call.detail(f"PASSED OVER: {path}")
+        return changed_objects(self._scanned(self.source.fingerprints()))
+
+    def requested(self, feed: Feed) -> DataFrame:
+        """Tasks for the pending requests of a feed. It is often a live view, so it is read exactly once.
 
-    def requested(self, feed: DataFrame) -> DataFrame:
-        """Tasks for the pending requests of a feed. It is often a live view, so it is read exactly once."""
+        The newest manifest has the high-water mark and the ids of all current snapshots, which settles most requests.
+        Only the ids that remain are looked up in the earlier ones.
+        """
+        if not isinstance(feed, DataFrame):
+            feed = feed(self.source, self.store, self.call.now)
         if "db_name" in feed.columns:
             feed = feed.where(F.col("db_name") == self.store.db_name)
-        requests = self.store.labelled(feed)
-        # The other rows of a store's own log only repeat the ids and times of these.
-        copies = self.state.rows.where(CREATED)
-        source, requests = self.source.narrowed(unserved_requests(requests, copies, self.settings.high_water_mark))
-        return self.unscanned(match_inventory(requests, self.store.labelled(source.inventory())))
+        latest = self.state.newest_manifest.selectExpr("request_id", f"{_NEWEST_COMMIT} AS source_commit_ts")
+        requests = unserved_requests(self.store.labelled(feed), latest, self.settings.high_water_mark)
+        if len(self.state.runs) > 1:
+            requests = freeze(requests)
+            asked = ([request_id for (request_id,) in page] for page in pages(requests.select("request_id")))
+            if (served := union_in_stages(map(self.state.served_earlier, asked))) is not None:
+                requests = requests.join(served, "request_id", "left_anti")
+        return self.unscanned(self._narrowed(requests))
+
+    def forced(self, objects: DataFrame, reason: str) -> DataFrame | None:
+        """Tasks for those ``objects`` that the source has, whatever their fingerprints say; ``None`` without any."""
+        present = self._narrowed(self.store.labelled(objects)).select(*NAME)
+        scans = union_in_stages(self.source.fingerprints(list(map(tuple, page))) for page in pages(present))
+        return None if scans is None else self._scanned(scans).withColumn("reason", F.lit(reason))
 
     def unscanned(self, requests: DataFrame) -> DataFrame:
         """Tasks for requests that are served without a look at the content."""
-        tasks = next_versions(requests, self.state.newest_manifest, self.settings.time_zone)
-        return tasks.selectExpr("*", "CAST(NULL AS bigint) AS fingerprint", "'requested' AS reason")
+        return self._tasks(requests).selectExpr("*", "CAST(NULL AS bigint) AS fingerprint", "'requested' AS reason")
+
+    def record(self, created: DataFrame | None) -> int | None:
+        """Commit the manifest for the result of :meth:`copy`, if there is one, and return the run's id."""
+        run_id = None if created is None else _record(self.state, created, self.call.now)
+        self.call.note("NOTHING TO COPY" if run_id is None else f"RECORDED RUN_ID: {run_id}")
+        return run_id
 
-    def copy(self, tasks: DataFrame) -> DataFrame | None:
+    def copy(self, tasks: DataFrame | None) -> DataFrame | None:
         """Carry out ``tasks`` and return their CREATE rows, or ``None`` if there are no tasks.
 
         The list is frozen first: recomputed after the source has moved on, it would log other work than was done.
         """
+        if tasks is None:
+            return None
         work = freeze(with_location(tasks, self.call.session_id))
         names = work.selectExpr(
             *NAME, "table_type", "location", "fingerprint IS NOT NULL AS checked", "next_schema_name", "snapshot_name"
         )
         return union_in_stages(self._copy_page(work, page) for page in pages(names))
 
+    def _narrowed(self, requests: DataFrame) -> DataFrame:
+        self.source, requests = self.source.narrowed(requests)
+        return match_inventory(requests, self.store.labelled(self.source.inventory()))
+
+    def _scanned(self, fingerprints: DataFrame) -> DataFrame:
+        return self._tasks(full_scan_requests(self.store.labelled(fingerprints), self.call.now))
+
+    def _tasks(self, requests: DataFrame) -> DataFrame:
+        carried = [f"{_NEWEST_COMMIT} AS newest_commit_ts"]
+        tasks = next_versions(requests, self.state.newest_manifest, self.settings.time_zone, carried)
+        return tasks.withColumn("newest_commit_ts", F.greatest("newest_commit_ts", "last_altered"))
+
     def _copy_page(self, work: DataFrame, page: Sequence[Row]) -> DataFrame:
         tasks = {(task.table_schema, task.table_name): task for task in page}
         locations = {name: task.location for name, task in tasks.items()}
@@ -142,10 +184,10 @@ class _Job:
             self.call.detail(f"COPY {'.'.join(name)} TO {task.next_schema_name}.{task.snapshot_name}")
         self.source.copy(locations, self.store.snapshots, self.settings.parallelism)
 
-        written = (Snapshot(task.location, self.source.row_schema(name), task.checked) for name, task in tasks.items())
+        written = (self.source.snapshot(name, task.location, task.checked) for name, task in tasks.items())
         copies = self.store.snapshots.measure(written).withColumn("last_commit_ts", instant(self.call.clock()))
         tables = [name for name, task in tasks.items() if task.table_type != VIEW]
-        return created_records(self._counted(work, tables), copies, on=["location"], also=["reason"])
+        return created_records(self._counted(work, tables), copies, ["location"], also=["reason", "newest_commit_ts"])
 
     def _counted(self, work: DataFrame, tables: Sequence[Name]) -> DataFrame:
         """The source's ``row_count``: from the scan if there was one, and as in any catalog null for a view."""

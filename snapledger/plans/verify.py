@@ -1,15 +1,25 @@
 """VERIFY: read stored snapshots afresh and hold them against their manifest, without the source."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from snapledger.operators.history import CREATED
 from snapledger.schemas import NAME
-from snapledger.session import pages, small_frame, union_in_stages
-from snapledger.storage.snapshots import Snapshot
+from snapledger.session import freeze, pages, small_frame, union_in_stages
+from snapledger.storage.snapshots import STORED_AS, Snapshot
 from snapledger.storage.store import Store
 
+# Condition on a row of a verification: the snapshot is not what was recorded.
+DAMAGED = "status NOT IN ('ok', 'unchecked')"
+
+# Spark's error classes for files and folders that are not what they should be, as opposed to a failing cluster.
+_BAD_FILES = re.compile(r"\[(FAILED_READ_FILE|CONFLICTING_PARTITION_COLUMN_NAMES|CONFLICTING_DIRECTORY|INVALID_PARTITION)")
+_FOUND = "location string, found_rows bigint, found_fingerprint bigint, is_stored boolean"
+
 
 def holdings(store: Store) -> DataFrame:
     """The CREATE row of every snapshot ever made, with whether it is ``stored`` and its ``namespace_exists`` now."""
@@ -32,22 +42,20 @@ def unrecorded_copies(store: Store) -> DataFrame:
 
 
 def rescan(store: Store, log_rows: DataFrame, fingerprints: bool = True) -> DataFrame:
-    """Add ``found_rows`` and ``found_fingerprint`` to rows of the object log; both are null for a missing snapshot.
+    """Add ``is_stored``, ``found_rows`` and ``found_fingerprint`` to rows of the object log.
 
-    Only snapshots that were recorded with a fingerprint are hashed, and none unless ``fingerprints`` is set.
+    The two figures are null for a snapshot that is missing or cannot be read. Only snapshots that were recorded with a
+    fingerprint are hashed, and none unless ``fingerprints`` is set.
     """
 
     def measured() -> Iterator[DataFrame]:
-        yield store.snapshots.measure([])
-        wanted = log_rows.selectExpr("location", "row_schema", f"{fingerprints} AND target_fingerprint IS NOT NULL")
-        for page in pages(wanted):
+        yield small_frame(store.spark, [], _FOUND)
+        for page in pages(log_rows.selectExpr(*STORED_AS, "target_fingerprint IS NOT NULL AS checked")):
             present = store.snapshots.present(entry.location for entry in page)
-            yield store.snapshots.measure(Snapshot(*entry) for entry in page if entry.location in present)
+            stored = [Snapshot.of(entry, fingerprints and entry.checked) for entry in page if entry.location in present]
+            yield from _readings(store, list(dict.fromkeys(stored)))
 
-    found = union_in_stages(measured()).selectExpr(
-        "location", "row_count AS found_rows", "fingerprint AS found_fingerprint"
-    )
-    return log_rows.join(found, "location", "left")
+    return log_rows.join(union_in_stages(measured()), "location", "left").fillna({"is_stored": False})
 
 
 def verify_store(store: Store, selector: int = 0) -> DataFrame:
@@ -56,14 +64,31 @@ def verify_store(store: Store, selector: int = 0) -> DataFrame:
 
 
 def verify_manifest(store: Store, manifest: DataFrame) -> DataFrame:
-    """Per object, its snapshot's ``status``: missing, row_count_mismatch, unchecked, content_mismatch or ok."""
+    """Each object's ``status``: missing, unreadable, row_count_mismatch, unchecked, content_mismatch or ok."""
     return rescan(store, manifest).selectExpr(
         *NAME,
         "target_row_count AS recorded_rows",
         "found_rows",
-        """CASE WHEN found_rows IS NULL THEN 'missing'
+        """CASE WHEN NOT is_stored THEN 'missing'
+                WHEN found_rows IS NULL THEN 'unreadable'
                 WHEN found_rows <> target_row_count THEN 'row_count_mismatch'
                 WHEN target_fingerprint IS NULL THEN 'unchecked'
                 WHEN found_fingerprint <> target_fingerprint THEN 'content_mismatch'
                 ELSE 'ok' END AS status""",
     )
+
+
+def _readings(store: Store, snapshots: Sequence[Snapshot]) -> Iterator[DataFrame]:
+    """One bad file fails the scan of all snapshots that are read with it, so halving finds those that are to blame."""
+    try:
+        found = freeze(store.snapshots.measure(snapshots))
+    except (Py4JJavaError, PySparkException) as error:
+        if not _BAD_FILES.search(str(error)):
+            raise
+        if half := len(snapshots) // 2:
+            yield from _readings(store, snapshots[:half])
+            yield from _readings(store, snapshots[half:])
+        else:
+            yield small_frame(store.spark, [(snapshots[0].location, None, None, True)], _FOUND)
+    else:
+        yield found.selectExpr("location", "row_count AS found_rows", "fingerprint AS found_fingerprint", "true AS is_stored")

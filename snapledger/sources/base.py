@@ -2,15 +2,23 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from snapledger.storage.snapshots import SnapshotFolder
+from snapledger.storage.snapshots import Snapshot, SnapshotFolder
 
 # An object's schema and name.
 Name = tuple[str, str]
 
 
+class Stock[T](NamedTuple):
+    """What one look at a database found: its objects, and the paths of whatever was not taken for one."""
+
+    tables: Mapping[Name, T]
+    passed_over: Sequence[str] = ()
+
+
 class Source(ABC):
     """A database of tables and views. Its frames identify an object by ``table_schema`` and ``table_name``."""
 
@@ -25,13 +33,21 @@ class Source(ABC):
         """
         return self, requests
 
+    def passed_over(self) -> Sequence[str]:
+        """The paths of what lies among the objects without being one. A full sync logs them."""
+        return ()
+
+    def snapshot(self, name: Name, location: str, checked: bool) -> Snapshot:
+        """What :meth:`copy` leaves at an object's location."""
+        return Snapshot(location, self.row_schema(name), self.partition_columns(name), checked)
+
     @abstractmethod
     def inventory(self) -> DataFrame:
         """Every object with ``table_type``, ``bytes`` and ``last_altered``, as far as known. Reads no rows."""
 
     @abstractmethod
-    def fingerprints(self) -> DataFrame:
-        """The inventory with ``row_count`` and ``fingerprint``, which is null where checking is turned off."""
+    def fingerprints(self, names: Sequence[Name] | None = None) -> DataFrame:
+        """The inventory, or its part for some ``names``, with ``row_count`` and ``fingerprint`` (null if unchecked)."""
 
     @abstractmethod
     def row_counts(self, names: Sequence[Name]) -> DataFrame:
@@ -41,6 +57,10 @@ class Source(ABC):
     def row_schema(self, name: Name) -> str:
         """An object's columns, in the form that :func:`snapledger.functions.hashing.row_schema` gives."""
 
+    @abstractmethod
+    def partition_columns(self, name: Name) -> tuple[str, ...]:
+        """The columns by which an object's snapshot is partitioned, outermost first."""
+
     @abstractmethod
     def copy(self, locations: Mapping[Name, str], snapshots: SnapshotFolder, parallelism: int) -> None:
         """Write each object in full to its location."""

@@ -1,117 +1,183 @@
-"""Finding the tables in a folder, and reading them whole or not at all."""
+"""Finding the tables in a folder.
+
+A table is a file or folder ``<name>.<format>``, with or without a compression ending; a folder of part files or of
+``key=value`` folders; or anything that is declared to be one. The other folders at the top are schemas. Hidden names,
+ignored names and folders without data are passed over. Anything else is an error, as are two tables of one name.
+"""
 
 import re
 from collections.abc import Collection, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from snapledger.errors import ObjectNotFound, UnreadableSource
-from snapledger.sources.base import Name
+from snapledger.functions.sql import named, one_of
+from snapledger.schemas import SYSTEM_SCHEMA
+from snapledger.sources.base import Name, Stock
+from snapledger.sources.formats import FORMATS, Declaration, StoredTable
+from snapledger.sources.listing import FileState, depth_of, list_files
+from snapledger.sources.partitions import partition_aggregates, partition_columns
 from snapledger.storage.files import Files
 
-# Each format with the options under which a reader fails rather than lose or alter a value.
-FORMATS = {
-    "parquet": {"mergeSchema": "true"},
-    "orc": {"mergeSchema": "true"},
-    "json": {"mode": "FAILFAST", "prefersDecimal": "true"},
-    "csv": {
-        "mode": "FAILFAST",
-        "header": "true",
-        "enforceSchema": "false",
-        "multiLine": "true",
-        "escape": '"',
-        "unescapedQuoteHandling": "RAISE_ERROR",
-        # An empty field stays null, but a quoted empty string no longer becomes one.
-        "nullValue": "\0",
-    },
-}
-
 _CODEC = r"(?:\.(?:gz|bz2|deflate|snappy|lz4|zst|zstd|zlib))?"
-_TABLE_FILE = re.compile(rf"(?P<name>.+?){_CODEC}\.(?P<format>{'|'.join(FORMATS)}){_CODEC}", re.IGNORECASE | re.DOTALL)
-_PART_OF_A_TABLE = re.compile(r"part-\d|[^=]+=")
-
-
-class StoredTable(NamedTuple):
-    """A file or a folder of files in one format."""
-
-    path: str
-    format: str
-
-    def load(self, spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
-        files = Files(spark, self.path)
-        # Spark's readers would skip, without a word, a subfolder that is no partition or a file beside partitions.
-        level = "[^_.]*"
-        entries = files.matching(self.path, level)
-        while entries:
-            level += "/[^_.]*"
-            below = files.matching(self.path, level)
-            strays = [entry for entry in entries if "=" not in entry.rpartition("/")[2]]
-            if below and strays:
-                raise UnreadableSource(f"{self.path} has subfolders, but {strays[0]} is not a partition")
-            entries = below
-        return spark.read.load(self.path, self.format, **(FORMATS[self.format] | dict(options)))
-
-
-def discover(
-    spark: SparkSession, folder: str, schema: str, only: Collection[str] | None = None, ignore: Collection[str] = ()
-) -> dict[Name, StoredTable]:
-    """The tables in ``folder``, which belong to ``schema``, and in its other subfolders, which are schemas.
-
-    A table is a file or folder ``<name>.<format>``, with or without a compression ending, or a folder of ``part-``
-    files or of ``key=value`` folders. Empty folders, names that start with a dot or an underscore and names that match
-    a pattern in ``ignore`` are passed over. Anything else is an error, as are two tables of one name. With ``only``,
-    nothing but the entries of those names is looked at.
-    """
-    files = Files(spark, folder)
-    if not files.exists(files.root):
-        raise ObjectNotFound(f"no source folder {folder}")
-    tables: dict[Name, StoredTable] = {}
-    walk = _Walk(files, ignore)
-    entries = [entry for entry in walk.entries(files.root) if only is None or _without_ending(entry) in only]
-    for name, table in walk.tables(files.root, entries, schema):
-        if tables.setdefault(name, table) != table:
-            raise UnreadableSource(f"{tables[name].path} and {table.path} are both the table {'.'.join(name)}")
-    return tables
+_ENDING = rf"(?is)(?<=.){_CODEC}\.({'|'.join(FORMATS)}){_CODEC}$"
+# How Spark names the files of a table, and how DuckDB, Hive and Arrow name the first of them.
+_PART_FILE = r"^(part-\d|data_0\.|000000_0|[0-9a-f]{32}-0\.)"
+# The names that Spark's readers skip.
+_HIDDEN = re.compile(r"\..*|_[^=]*", re.DOTALL)
 
-
-def _without_ending(entry: str) -> str:
-    return named["name"] if (named := _TABLE_FILE.fullmatch(entry)) else entry
+# The names on the way from the source's folder to a table: one, or two for a table in a schema's folder.
+Steps = tuple[str, ...]
 
 
 @dataclass(frozen=True)
+class SourceFolder:
+    """A folder of tables.
+
+    Attributes:
+        schema: The schema of the tables directly in ``root``.
+        only: Look at nothing but the tables of ``schema`` with these names.
+        ignore: Patterns such as ``*.md`` for the names of files and folders beside the tables that are not data.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: str
+    only: Collection[str] | None = None
+    ignore: Collection[str] = ()
+    declared: Mapping[Name, Declaration] = field(default_factory=dict)
+
+    def require(self) -> None:
+        """Raise unless the folder exists with an entry for each name in ``only``."""
+        files = Files(self.spark, self.root)
+        if not files.exists(files.root):
+            raise ObjectNotFound(f"no source folder {self.root}")
+        if self.only and (absent := set(self.only).difference(map(_without_ending, files.names(files.root)))):
+            raise ObjectNotFound(f"{self.root} has no table {', '.join(sorted(absent))}")
+
+    def discover(self, wanted: Collection[Name] | None = None) -> Stock[StoredTable]:
+        """The tables as they are now, with sizes and partition columns. Of others than ``wanted``, no file is listed."""
+        self.require()
+        if self.only is not None:
+            wanted = {(self.schema, name) for name in self.only if wanted is None or (self.schema, name) in wanted}
+        walk, tables = _Walk(self, wanted), {}
+        for name, table in walk.tables():
+            if tables.setdefault(name, table) is not table:
+                raise UnreadableSource(f"{tables[name].path} and {table.path} are both the table {'.'.join(name)}")
+        if absent := [name for name in self.declared if name not in tables and (wanted is None or name in wanted)]:
+            raise ObjectNotFound(f"{self.root} has no table {', '.join(map('.'.join, absent))}")
+        return Stock(tables, walk.passed_over)
+
+
 class _Walk:
-    files: Files
-    ignore: Collection[str]
-
-    def tables(self, folder: str, entries: list[str], schema: str) -> Iterator[tuple[Name, StoredTable]]:
-        for entry in entries:
-            path = f"{folder}/{entry}"
-            if named := _TABLE_FILE.fullmatch(entry):
-                yield (schema, named["name"]), StoredTable(path, named["format"].lower())
-            elif not self.files.is_folder(path):
-                raise UnreadableSource(f"{path} is in no known format; ignore it if it is not data")
-            elif any(map(_PART_OF_A_TABLE.match, content := self.entries(path))):
-                yield (schema, entry), StoredTable(path, self._format_within(path))
-            elif folder == self.files.root:
-                yield from self.tables(path, content, entry)
-            elif content:
-                raise UnreadableSource(f"{path} is not a table; end its name with its format, or ignore it")
-
-    def entries(self, folder: str) -> list[str]:
-        hidden = ("_*", ".*", *self.ignore)
-        return [name for name in self.files.names(folder) if not any(fnmatchcase(name, pattern) for pattern in hidden)]
-
-    def _format_within(self, table: str) -> str:
-        """The format of the first data file below a table's folder."""
-        folders = [table]
-        while folders:
-            folder = folders.pop()
-            for entry in self.entries(folder):
-                if "=" in entry and self.files.is_folder(f"{folder}/{entry}"):
-                    folders.append(f"{folder}/{entry}")
-                elif named := _TABLE_FILE.fullmatch(entry):
-                    return named["format"].lower()
-        raise UnreadableSource(f"the files of {table} are in no known format")
+    """One look at a folder. The names of schemas and tables are listed here, and all files below them by Spark."""
+
+    def __init__(self, folder: SourceFolder, wanted: Collection[Name] | None):
+        self.passed_over: list[str] = []
+        self._folder, self._wanted = folder, wanted
+        self._files = Files(folder.spark, folder.root)
+
+    def tables(self) -> Iterator[tuple[Name, StoredTable]]:
+        top = self._entries(())
+        if self._wanted is None:
+            if parts := [name for (name,) in top if re.match(r"part-\d{5}|[^=]+=[^.]*$", name)]:
+                raise UnreadableSource(f"{self._folder.root} holds {parts[0]}, so it is a table and not a folder of them")
+            entries = top
+        else:
+            schemas = {schema for schema, _ in self._wanted}
+            below = [entry for steps in top if self._may_be_schema(steps, schemas) for entry in self._entries(steps)]
+            entries = [steps for steps in (*top, *below) if self._name(steps) in self._wanted]
+        if not entries:
+            return
+        is_whole = entries is top and not self.passed_over
+        files = self._listing([()] if is_whole else entries)
+        schemas = self._schemas(files, entries)
+        if self._wanted is None:
+            entries = [entry for steps in top for entry in (self._entries(steps) if steps[0] in schemas else [steps])]
+        found = {tuple(row.entry): row for row in _per_table(files, schemas).collect()}
+        for steps in entries:
+            if (len(steps) == 2 or steps[0] not in schemas) and (table := self._table(steps, found.get(steps))):
+                yield self._name(steps), table
+
+    def _entries(self, folder: Steps) -> list[Steps]:
+        entries, ignored = [], (SYSTEM_SCHEMA, *self._folder.ignore)
+        for name in self._files.names(self._path(folder)):
+            if _HIDDEN.fullmatch(name) or any(fnmatchcase(name, pattern) for pattern in ignored):
+                self.passed_over.append(self._path((*folder, name)))
+            else:
+                entries.append((*folder, name))
+        return entries
+
+    def _listing(self, entries: list[Steps]) -> DataFrame:
+        files = list_files(self._folder.spark, [self._path(steps) for steps in entries])
+        return files.selectExpr("*", f"slice(split(path, '/'), {depth_of(self._files.root) + 1}, length(path)) AS steps")
+
+    def _may_be_schema(self, steps: Steps, schemas: Collection[str]) -> bool:
+        is_named = steps[0] in schemas and self._name(steps) not in self._wanted
+        return is_named and not self._is_named_table(steps) and self._files.is_folder(self._path(steps))
+
+    def _schemas(self, files: DataFrame, entries: list[Steps]) -> set[str]:
+        """The folders at the top that hold data and are no tables."""
+        unclear = [steps[0] for steps in entries if len(steps) == 1 and not self._is_named_table(steps)]
+        known = {steps[0] for steps in entries if len(steps) == 2}
+        known |= {schema for schema, _ in self._folder.declared if schema != self._folder.schema}.intersection(unclear)
+        if not unclear:
+            return known
+        inside = files.where(f"size(steps) > 1 AND {one_of('steps[0]', unclear)}")
+        folders = inside.groupBy(*named(name="steps[0]")).agg(F.bool_or(_is_part(F.slice("steps", 2, 2))).alias("table"))
+        return known | {folder.name for folder in folders.where("NOT table").collect()}
+
+    def _table(self, steps: Steps, found: Row | None) -> StoredTable | None:
+        path, declared = self._path(steps), self._folder.declared.get(self._name(steps), Declaration())
+        ending = re.search(_ENDING, steps[-1])
+        formats = {declared.format or ending[1].lower()} if declared.format or ending else set()
+        if not formats and found is None and self._files.is_folder(path):
+            self.passed_over.append(path)
+            return None
+        if not formats and found is not None and found.is_folder:
+            if not found.has_parts and not self._is_named_table(steps):
+                raise UnreadableSource(f"{path} is not a table; declare it, end its name with its format, or ignore it")
+            formats = set(found.formats) - {""}
+        if len(formats) != 1:
+            raise UnreadableSource(f"{path} is not in one known format; declare its format, or ignore it")
+        if found is None:
+            return StoredTable(path, *formats, declared)
+        return StoredTable(path, *formats, declared, found.uri, partition_columns(path, found), FileState.of(found))
+
+    def _is_named_table(self, steps: Steps) -> bool:
+        return bool(re.search(_ENDING, steps[-1])) or self._name(steps) in self._folder.declared
+
+    def _name(self, steps: Steps) -> Name:
+        return steps[0] if len(steps) == 2 else self._folder.schema, _without_ending(steps[-1])
+
+    def _path(self, steps: Steps) -> str:
+        return "/".join([self._files.root.rstrip("/"), *steps])
+
+
+def _per_table(files: DataFrame, schemas: Collection[str]) -> DataFrame:
+    """All that :meth:`_Walk._table` needs to know of the files of each ``entry``."""
+    depth = f"if({one_of('steps[0]', schemas)}, 2, 1)"
+    return (
+        files.selectExpr("*", f"slice(steps, 1, {depth}) AS entry", f"slice(steps, {depth} + 1, size(steps)) AS below")
+        .groupBy("entry")
+        .agg(
+            *named(uri="max(substring_index(uri, '/', size(split(uri, '/')) - size(below)))"),
+            *named(is_folder="bool_or(size(below) > 0)"),
+            F.bool_or(_is_part(F.col("below"))).alias("has_parts"),
+            F.collect_set(F.lower(F.regexp_extract(F.element_at("steps", -1), _ENDING, 1))).alias("formats"),
+            *FileState.aggregates(),
+            *partition_aggregates("slice(below, 1, greatest(size(below) - 1, 0))"),
+        )
+    )
+
+
+def _is_part(below: Column) -> Column:
+    """Whether a file at these steps below a folder shows the folder to be a table."""
+    return F.when(F.size(below) > 1, F.get(below, 0).contains("=")).otherwise(F.get(below, 0).rlike(_PART_FILE))
+
+
+def _without_ending(entry: str) -> str:
+    return re.sub(_ENDING, "", entry)

@@ -15,7 +15,7 @@ from snapledger.schemas import NAME
 from snapledger.session import freeze, is_small, small_frame
 from snapledger.sources.base import Name, Source
 from snapledger.sources.records import read_table
-from snapledger.storage.snapshots import LEVEL_COLUMNS, LEVELS, SnapshotFolder, levels_of
+from snapledger.storage.snapshots import LEVEL_COLUMNS, LEVELS, SnapshotFolder, levels_of, storable_layout
 
 
 class PackedSource(Source):
@@ -27,30 +27,44 @@ class PackedSource(Source):
             of objects that are not listed are ignored.
         checked: SQL condition on schema and name for the objects that are fingerprinted.
         clustered: The files of ``rows`` are already laid out by object, so copying needs no shuffle.
+        partition_by: The columns by which every snapshot is partitioned.
     """
 
-    def __init__(self, listing: DataFrame, rows: DataFrame, checked: str = "true", clustered: bool = False):
+    def __init__(
+        self,
+        listing: DataFrame,
+        rows: DataFrame,
+        checked: str = "true",
+        clustered: bool = False,
+        partition_by: Sequence[str] = (),
+    ):
         self.listing = listing
         self.rows = rows
         self._checked = checked
         self._clustered = clustered
         self._payload = payload_of(rows, NAME)
         self._row_schema = row_schema(self._payload)
+        self._layout = storable_layout(self._payload, partition_by)
 
     def inventory(self) -> DataFrame:
         return self.listing.selectExpr(*NAME, "table_type", "CAST(NULL AS bigint) AS bytes", "last_altered")
 
-    def fingerprints(self) -> DataFrame:
-        return group_fingerprints(self.rows, NAME, self.inventory(), self._checked)
+    def fingerprints(self, names: Sequence[Name] | None = None) -> DataFrame:
+        if names is None:
+            return group_fingerprints(self.rows, NAME, self.inventory(), self._checked)
+        wanted = self.inventory().join(self._frame_of(names), list(NAME), "left_semi")
+        return group_fingerprints(self._rows_near(names), NAME, wanted, self._checked)
 
     def row_counts(self, names: Sequence[Name]) -> DataFrame:
-        wanted = small_frame(self.rows.sparkSession, names, "table_schema string, table_name string")
         counts = self._rows_near(names).groupBy(*NAME).agg(*named(row_count="count(*)"))
-        return wanted.join(counts, list(NAME), "left").fillna({"row_count": 0})
+        return self._frame_of(names).join(counts, list(NAME), "left").fillna({"row_count": 0})
 
     def row_schema(self, name: Name) -> str:
         return self._row_schema
 
+    def partition_columns(self, name: Name) -> tuple[str, ...]:
+        return self._layout
+
     def packed(self, names: Collection[Name] | None = None) -> DataFrame:
         """Each row's ``table_schema`` and ``table_name`` with its content as the struct ``row``."""
         rows = self.rows if names is None else self._rows_near(names)
@@ -64,7 +78,10 @@ class PackedSource(Source):
             f"table_schema string, table_name string, {LEVEL_COLUMNS}",
         )
         routed = self.packed(locations).join(F.broadcast(routes), list(NAME)).drop(*NAME)
-        snapshots.write_many(routed if self._clustered else self._regrouped(routed), locations.values())
+        snapshots.write_many(routed if self._clustered else self._regrouped(routed), locations.values(), self._layout)
+
+    def _frame_of(self, names: Sequence[Name]) -> DataFrame:
+        return small_frame(self.rows.sparkSession, names, "table_schema string, table_name string")
 
     def _regrouped(self, routed: DataFrame) -> DataFrame:
         """Gather the rows of small objects into one file each, and split large objects over many tasks.
@@ -89,7 +106,9 @@ class _ScannedSource(PackedSource):
         super().__init__(listing, rows)
         self._scan = scan
 
-    def fingerprints(self) -> DataFrame:
+    def fingerprints(self, names: Sequence[Name] | None = None) -> DataFrame:
+        if names is not None:
+            return super().fingerprints(names)
         return self._scan().selectExpr("*", "CAST(NULL AS bigint) AS bytes")
 
 

@@ -1,27 +1,33 @@
 """Source databases of differently shaped tables and views: files in a folder, a catalog, or DataFrames."""
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from itertools import batched
+from operator import call
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapledger.errors import ObjectNotFound
 from snapledger.functions.hashing import row_schema
-from snapledger.functions.sql import named, quoted
+from snapledger.functions.sql import named
 from snapledger.operators.fingerprints import fingerprint_tables
 from snapledger.schemas import BASE_TABLE, NAME, SYSTEM_SCHEMA, VIEW
-from snapledger.session import UNION_WIDTH, concurrently, freeze, small_frame, union_all, union_of_groups
-from snapledger.sources.base import Name, Source
-from snapledger.sources.folders import discover
-from snapledger.storage.files import Files
-from snapledger.storage.snapshots import SnapshotFolder
+from snapledger.session import UNION_WIDTH, concurrently, freeze, small_frame, union_of_groups
+from snapledger.sources import catalogs
+from snapledger.sources.base import Name, Source, Stock
+from snapledger.sources.catalogs import CatalogObject, Inputs
+from snapledger.sources.folders import SourceFolder
+from snapledger.sources.formats import Declaration, StoredTable
+from snapledger.sources.listing import FileState, file_states
+from snapledger.sources.shapes import Shape, footer_row_counts, is_plain_parquet, shapes_of
+from snapledger.storage.snapshots import SnapshotFolder, storable_layout
 
-_SIZE = "bytes bigint, last_altered timestamp"
-_CONTENT = "row_count bigint, fingerprint bigint"
+_NAMES = "table_schema string, table_name string"
+_CONTENT = f"{_NAMES}, row_count bigint, fingerprint bigint"
 
 
 @dataclass(frozen=True)
@@ -31,16 +37,20 @@ class SourceTable:
     Attributes:
         path: Where its files lie, if it has any; they give its size and last change.
         checked: Whether it is fingerprinted. If not, every full sync copies it.
+        partition_by: The columns by which its snapshots are partitioned.
+        origin: The entry of a folder or a catalog that it stands for.
     """
 
     open: Callable[[], DataFrame]
     table_type: str = BASE_TABLE
     path: str | None = None
     checked: bool = True
+    partition_by: Sequence[str] = ()
+    origin: StoredTable | CatalogObject | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "SourceTable":
-        return cls(lambda: rows)
+    def of(cls, rows: DataFrame, partition_by: Sequence[str] = ()) -> "SourceTable":
+        return cls(lambda: rows, partition_by=partition_by)
 
     @classmethod
     def view(cls, rows: DataFrame) -> "SourceTable":
@@ -52,20 +62,17 @@ class SourceTable:
         return self.open()
 
 
-# Takes numbered tables and gives figures by ``number``, or ``None`` if it has none for any of them.
-Measure = Callable[[SparkSession, Mapping[int, SourceTable]], DataFrame | None]
+Tables = Mapping[Name, SourceTable | DataFrame]
+# Takes stock of a database as it is now: of at least the objects with the given names, or without any, of all.
+Discovery = Callable[[Collection[Name] | None], Stock[SourceTable]]
 
 
 class TableSource(Source):
-    """A database with one DataFrame per object, keyed by schema and name."""
+    """A database of objects by schema and name. One that is discovered takes stock anew for every sync."""
 
-    def __init__(self, spark: SparkSession, tables: Mapping[Name, SourceTable | DataFrame]):
+    def __init__(self, spark: SparkSession, tables: Tables | Discovery):
         self.spark = spark
-        self.tables = {
-            name: SourceTable.of(table) if isinstance(table, DataFrame) else table
-            for name, table in tables.items()
-            if name[0] != SYSTEM_SCHEMA
-        }
+        self._discover: Discovery = tables if callable(tables) else lambda wanted: Stock(_unopened(tables))
         self._copied: dict[Name, Observation] = {}
 
     @classmethod
@@ -76,150 +83,202 @@ class TableSource(Source):
         schema: str = "MAIN",
         only: Collection[str] | None = None,
         ignore: Collection[str] = (),
-        options: Mapping[Name, Mapping[str, str]] | None = None,
+        declared: Mapping[Name, Declaration] | None = None,
     ) -> "TableSource":
-        """Discover the tables of a folder, as :func:`snapledger.sources.folders.discover` describes.
+        """The tables of a folder; see :mod:`snapledger.sources.folders` for what counts as one, and the arguments."""
+        source = SourceFolder(spark, folder, schema, only, ignore, declared or {})
+        source.require()
 
-        Args:
-            schema: The schema of the tables directly in ``folder``.
-            only: Take just the tables of ``schema`` with these names.
-            ignore: Patterns such as ``*.md`` for the names of files and folders that are not data.
-            options: Reader options by table, such as ``{("MAIN", "prices"): {"sep": ";"}}``.
-        """
-        found = discover(spark, folder, schema, only, ignore)
-        wanted, options = found if only is None else [(schema, name) for name in only], options or {}
-        if absent := [name for name in (*wanted, *options) if name not in found]:
-            raise ObjectNotFound(f"{folder} has no table {', '.join(map('.'.join, absent))}")
+        def table(stored: StoredTable) -> SourceTable:
+            return SourceTable(partial(stored.load, spark), BASE_TABLE, stored.path, True, stored.partitions.names, stored)
 
-        def table(name: Name) -> SourceTable:
-            return SourceTable(partial(found[name].load, spark, options.get(name, {})), path=found[name].path)
+        def discover(wanted: Collection[Name] | None) -> Stock[SourceTable]:
+            tables, passed_over = source.discover(wanted)
+            return Stock({name: table(stored) for name, stored in tables.items()}, passed_over)
 
-        return cls(spark, {name: table(name) for name in wanted})
+        return cls(spark, discover)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, schemas: Iterable[str]) -> "TableSource":
-        """Discover the tables and permanent views of some ``schemas`` in the session's current catalog."""
-        names = [
-            (schema, table.tableName)
-            for schema in schemas
-            for table in spark.sql(f"SHOW TABLES IN {quoted(schema)}").where("NOT isTemporary").toLocalIterator()
-        ]
-        return cls(spark, dict(zip(names, concurrently(spark, partial(_catalog_table, spark), names), strict=True)))
+    def from_catalog(cls, spark: SparkSession, schemas: Collection[str]) -> "TableSource":
+        """The tables and permanent views of some ``schemas`` in the session's current catalog."""
+
+        def table(entry: CatalogObject) -> SourceTable:
+            return SourceTable(entry.load, entry.table_type, entry.path, True, entry.partition_columns, entry)
+
+        def discover(wanted: Collection[Name] | None) -> Stock[SourceTable]:
+            return Stock({entry.name: table(entry) for entry in catalogs.discover(spark, schemas, wanted)})
+
+        return cls(spark, discover)
+
+    @cached_property
+    def tables(self) -> dict[Name, SourceTable]:
+        """The objects as this source first found them."""
+        return {name: table for name, table in self._stock.tables.items() if name[0] != SYSTEM_SCHEMA}
 
-    def with_tables(self, tables: Mapping[Name, SourceTable | DataFrame]) -> "TableSource":
+    def with_tables(self, tables: Tables) -> "TableSource":
         """This database with objects added or replaced."""
-        return TableSource(self.spark, {**self.tables, **tables})
+        return self._edited(lambda found: {**found, **_unopened(tables)})
 
     def without(self, *names: Name) -> "TableSource":
         """This database with some objects left out of the sync."""
-        return TableSource(self.spark, {name: table for name, table in self.tables.items() if name not in names})
+        return self._edited(lambda found: {name: table for name, table in found.items() if name not in names})
 
     def unchecked(self, *names: Name) -> "TableSource":
         """This database with fingerprinting turned off for some objects, such as those that always change."""
-        return self.with_tables({name: replace(self.tables[name], checked=False) for name in names})
+        return self._edited(
+            lambda found: {**found, **{name: replace(found[name], checked=False) for name in names if name in found}}
+        )
+
+    def limited_to(self, names: Collection[Name]) -> "TableSource":
+        """Those of the named objects that exist. Unless stock has been taken already, no other is looked at."""
+        found = self.tables if "tables" in vars(self) else self._discover(names).tables
+        return TableSource(self.spark, {name: table for name, table in found.items() if name in names})
 
     def reopened(self) -> "TableSource":
-        """An open DataFrame keeps the list of files that it first saw, and would hide later ones."""
-        return TableSource(self.spark, {name: replace(table) for name, table in self.tables.items()})
+        return TableSource(self.spark, self._discover)
 
     def narrowed(self, requests: DataFrame) -> tuple["TableSource", DataFrame]:
         requests = freeze(requests)
-        names = map(tuple, requests.select(*NAME).toLocalIterator())
-        return TableSource(self.spark, {name: self.tables[name] for name in names if name in self.tables}), requests
+        return self.limited_to(set(map(tuple, requests.select(*NAME).toLocalIterator()))), requests
+
+    def passed_over(self) -> Sequence[str]:
+        return self._stock.passed_over
 
     def inventory(self) -> DataFrame:
-        return self._gather(self.tables, _SIZE, _file_sizes)
+        return self._inventory(self.tables)
 
-    def fingerprints(self) -> DataFrame:
-        return self._gather(self.tables, f"{_SIZE}, {_CONTENT}", _file_sizes, _fingerprints)
+    def fingerprints(self, names: Sequence[Name] | None = None) -> DataFrame:
+        names = list(self.tables) if names is None else names
+        return self._inventory(names).join(self._contents(names, hashing=True), list(NAME), "left")
 
     def fingerprint_tables(self) -> DataFrame:
         """``row_count`` and ``fingerprint`` of every object, many tables to a job."""
-        return self._gather(self.tables, _CONTENT, _fingerprints).drop("table_type")
+        return self.fingerprints().select(*NAME, "row_count", "fingerprint")
 
     def row_counts(self, names: Sequence[Name]) -> DataFrame:
-        """Tables that were just copied have been counted on the way."""
-        if not self._copied.keys() >= set(names):
-            return self._gather(names, "row_count bigint", _row_counts).drop("table_type")
-        counts = [(*name, self._copied[name].get["rows"]) for name in names]
-        return small_frame(self.spark, counts, "table_schema string, table_name string, row_count bigint")
+        """Tables that were just copied one by one have been counted on the way."""
+        counted = [(*name, self._copied[name].get["rows"], None) for name in names if name in self._copied]
+        others = self._contents([name for name in names if name not in self._copied], hashing=False)
+        return small_frame(self.spark, counted, _CONTENT).unionByName(others).drop("fingerprint")
 
     def catalog_inventory(self, catalog: str) -> DataFrame:
         """Take stock: type, rows, size and last change of every object, under the name ``catalog``."""
         return (
-            self._gather(self.tables, f"row_count bigint, {_SIZE}", _row_counts, _file_sizes)
+            self.inventory()
+            .join(self._contents(self.tables, hashing=False), list(NAME), "left")
             .withColumn("table_catalog", F.lit(catalog))
             .select("table_name", "table_catalog", "table_schema", "table_type", "row_count", "bytes", "last_altered")
         )
 
+    def input_states(self) -> DataFrame:
+        """Every object's ``bytes`` and ``input_state``, a digest of the definitions and files of all that it reads.
+
+        No rows are read. The state is null where files and definitions do not tell the whole story.
+        """
+        in_catalog = {name: table.origin for name, table in self.tables.items() if isinstance(table.origin, CatalogObject)}
+        inputs = dict(zip(in_catalog, concurrently(self.spark, CatalogObject.inputs, in_catalog.values()), strict=True))
+        files = self._file_states(self.tables, also={path for found in inputs.values() for path in found.paths})
+
+        def state(name: Name, table: SourceTable) -> str | None:
+            definitions, paths, complete = inputs.get(name, Inputs(frozenset(), frozenset([table.path]), bool(table.path)))
+            facts = sorted(definitions), [files[path] for path in sorted(paths)]
+            return hashlib.sha256(repr(facts).encode()).hexdigest() if complete else None
+
+        states = [(*name, files[table.path].bytes, state(name, table)) for name, table in self.tables.items()]
+        return small_frame(self.spark, states, f"{_NAMES}, bytes bigint, input_state string")
+
     def row_schema(self, name: Name) -> str:
-        return row_schema(self.tables[name].rows.schema)
+        return row_schema(self._columns(name))
+
+    def partition_columns(self, name: Name) -> tuple[str, ...]:
+        return storable_layout(self._columns(name), self.tables[name].partition_by)
 
     def copy(self, locations: Mapping[Name, str], snapshots: SnapshotFolder, parallelism: int) -> None:
         def copy_one(name: Name) -> None:
             counted = Observation()
-            snapshots.write(self.tables[name].rows.observe(counted, *named(rows="count(*)")), locations[name])
+            rows = self.tables[name].rows.observe(counted, *named(rows="count(*)"))
+            snapshots.write(rows, locations[name], self.partition_columns(name))
             self._copied[name] = counted
 
-        concurrently(self.spark, copy_one, locations, parallelism)
-
-    def _gather(self, names: Collection[Name], columns: str, *measures: Measure) -> DataFrame:
-        """One row per object, with its ``table_type`` and the ``columns`` that ``measures`` find for it.
+        def copy_alike(shape: Shape, names: list[Name]) -> None:
+            shape.packed(self.spark, names).copy({name: locations[name] for name in names}, snapshots, parallelism)
 
-        A few dozen tables are measured in each job.
-        """
-        described = f"table_schema string, table_name string, table_type string, {columns}"
-        fields = StructType.fromDDL(described).names
+        alone, alike = self._by_shape(locations)
+        jobs = [*(partial(copy_alike, *group) for group in alike.items()), *(partial(copy_one, name) for name in alone)]
+        concurrently(self.spark, call, jobs, parallelism)
 
-        def measured(group: Sequence[Name]) -> DataFrame:
-            tables = {number: self.tables[name] for number, name in enumerate(group)}
-            unknown = [None] * (len(fields) - 3)
-            blank = [(number, *name, tables[number].table_type, *unknown) for number, name in enumerate(group)]
-            rows = small_frame(self.spark, blank, f"number int, {described}")
-            for measure in measures:
-                if (figures := measure(self.spark, tables)) is not None:
-                    rows = rows.unionByName(figures, allowMissingColumns=True)
-            return rows.groupBy("number").agg(*named(**{field: f"max({field})" for field in fields})).drop("number")
+    @cached_property
+    def _stock(self) -> Stock[SourceTable]:
+        return self._discover(None)
 
-        return union_of_groups(self.spark, measured, list(batched(names, UNION_WIDTH)) or [()])
+    @cached_property
+    def _stored(self) -> dict[Name, StoredTable]:
+        return {name: table.origin for name, table in self.tables.items() if isinstance(table.origin, StoredTable)}
 
+    @cached_property
+    def _shapes(self) -> dict[Name, Shape]:
+        return {name: shape for shape in shapes_of(self.spark, self._stored) for name in shape.tables}
 
-def _file_sizes(spark: SparkSession, tables: Mapping[int, SourceTable]) -> DataFrame | None:
-    """Only the files' status is read. Unlike a scan of rows, this also sees the file of an empty table."""
+    def _edited(self, edit: Callable[[Mapping[Name, SourceTable]], Mapping[Name, SourceTable]]) -> "TableSource":
+        def discover(wanted: Collection[Name] | None) -> Stock[SourceTable]:
+            tables, passed_over = self._discover(wanted)
+            return Stock(edit(tables), passed_over)
 
-    def files(number: int) -> DataFrame:
-        found = spark.read.load(tables[number].path, "binaryFile", recursiveFileLookup=True)
-        return found.selectExpr(f"{number} AS number", "length", "modificationTime")
+        return TableSource(self.spark, discover)
 
-    stored = concurrently(spark, files, [number for number, table in tables.items() if table.path is not None])
-    sizes = named(bytes="sum(length)", last_altered="max(modificationTime)")
-    return union_all(stored).groupBy("number").agg(*sizes) if stored else None
+    def _columns(self, name: Name) -> StructType:
+        return self._shapes[name].columns if name in self._shapes else self.tables[name].rows.schema
 
+    def _by_shape(self, names: Iterable[Name]) -> tuple[list[Name], dict[Shape, list[Name]]]:
+        """The objects that need a scan of their own, and the others by shape."""
+        groups = defaultdict(list)
+        for name in names:
+            groups[self._shapes.get(name)].append(name)
+        return groups.pop(None, []), groups
 
-def _fingerprints(spark: SparkSession, tables: Mapping[int, SourceTable]) -> DataFrame | None:
-    return _scan(spark, tables, checked={number for number, table in tables.items() if table.checked})
+    def _file_states(self, names: Iterable[Name], also: Collection[str] = ()) -> dict[str | None, FileState]:
+        """By path. Those of a folder's tables are known from its discovery, and all others take one job."""
+        known = {None: FileState()} | {table.path: table.state for table in self._stored.values()}
+        return known | file_states(self.spark, {*(self.tables[name].path for name in names), *also} - known.keys())
 
+    def _inventory(self, names: Collection[Name]) -> DataFrame:
+        files, tables = self._file_states(names), {name: self.tables[name] for name in names}
+        facts = [(*name, table.table_type, *files[table.path]) for name, table in tables.items()]
+        listed = small_frame(self.spark, facts, f"{_NAMES}, table_type string, bytes bigint, micros bigint, digest bigint")
+        return listed.selectExpr(*NAME, "table_type", "bytes", "timestamp_micros(micros) AS last_altered")
 
-def _row_counts(spark: SparkSession, tables: Mapping[int, SourceTable]) -> DataFrame | None:
-    return _scan(spark, tables, checked=set())
+    def _contents(self, names: Iterable[Name], hashing: bool) -> DataFrame:
+        """``row_count`` and ``fingerprint``: a job for each shape, and one for every few dozen other tables.
 
+        A view is run for its fingerprint, but never just to be counted.
+        """
+        hashed = {name for name in names if hashing and self.tables[name].checked}
+        counted = [name for name in names if name not in hashed and self.tables[name].table_type != VIEW]
+        (scanned, hashed_alike), (alone, counted_alike) = self._by_shape(sorted(hashed)), self._by_shape(counted)
+        in_footers = {name for name in alone if name in self._stored and is_plain_parquet(self._stored[name])}
+        scanned += [name for name in alone if name not in in_footers]
+        jobs = [
+            *(partial(self._scan_alike, *group, True) for group in hashed_alike.items()),
+            *(partial(self._scan_alike, *group, False) for group in counted_alike.items()),
+            *(partial(self._scan, group, hashed) for group in batched(scanned, UNION_WIDTH)),
+        ]
+        counts = concurrently(self.spark, self._count, batched(sorted(in_footers), UNION_WIDTH))
+        known = small_frame(self.spark, [row for group in counts for row in group], _CONTENT)
+        return known.unionByName(union_of_groups(self.spark, call, jobs)) if jobs else known
 
-def _scan(spark: SparkSession, tables: Mapping[int, SourceTable], checked: set[int]) -> DataFrame | None:
-    """A view is run for its fingerprint, but never just to be counted."""
-    numbers = [number for number, table in tables.items() if number in checked or table.table_type != VIEW]
-    opened = concurrently(spark, lambda number: (number, tables[number].rows), numbers)
-    return fingerprint_tables(dict(opened), checked) if opened else None
+    def _scan_alike(self, shape: Shape, names: list[Name], hashed: bool) -> DataFrame:
+        return shape.packed(self.spark, names, hashed).fingerprints().select(*NAME, "row_count", "fingerprint")
 
+    def _scan(self, names: Sequence[Name], hashed: Collection[Name]) -> DataFrame:
+        opened = concurrently(self.spark, lambda name: self.tables[name].rows, names)
+        return fingerprint_tables(dict(zip(names, opened, strict=True)), hashed)
 
-def _catalog_table(spark: SparkSession, name: Name) -> SourceTable:
-    qualified = ".".join(map(quoted, name))
+    def _count(self, names: Sequence[Name]) -> list[tuple]:
+        """Footers that list no row group add up to null."""
+        counts = footer_row_counts(self.spark, [self._stored[name] for name in names])
+        return [(*names[number], row_count or 0, None) for number, row_count in counts.collect()]
 
-    def open_afresh() -> DataFrame:
-        spark.catalog.refreshTable(qualified)
-        return spark.table(qualified)
 
-    details = {line.col_name: line.data_type for line in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
-    if details.get("Type") == VIEW:
-        return SourceTable(open_afresh, VIEW)
-    path = details.get("Location")
-    return SourceTable(open_afresh, path=path if path and Files(spark, path).exists(path) else None)
+def _unopened(tables: Tables) -> dict[Name, SourceTable]:
+    """An open DataFrame keeps the list of files that it first saw, and would hide later ones."""
+    return {name: SourceTable.of(one) if isinstance(one, DataFrame) else replace(one) for name, one in tables.items()}

@@ -10,11 +10,20 @@ from snapledger.errors import ObjectNotFound
 from snapledger.functions.sql import named, quoted
 from snapledger.schemas import NAME
 from snapledger.session import pages, small_frame, union_in_stages
-from snapledger.storage.snapshots import LEVEL_COLUMNS, LEVELS, Snapshot, SnapshotFolder, levels_of, per_location
-
-LISTING = """
+from snapledger.storage.snapshots import (
+    LEVEL_COLUMNS,
+    LEVELS,
+    STORED_AS,
+    STORED_AS_COLUMNS,
+    Snapshot,
+    SnapshotFolder,
+    levels_of,
+    per_location,
+)
+
+LISTING = f"""
     db_name string, table_schema string, table_name string, run_id bigint, namespace string,
-    snapshot_name string, bytes bigint, version int, store_root string, location string, row_schema string
+    snapshot_name string, bytes bigint, version int, store_root string, {STORED_AS_COLUMNS}
 """
 
 _NAMES = f"{LEVEL_COLUMNS}, table_schema string, table_name string, version int"
@@ -37,7 +46,7 @@ class Database:
         self.listing = listing
         self._spark = listing.sparkSession
         self.entries = listing.select(
-            *NAME, "version", F.coalesce("store_root", F.lit(root)).alias("store_root"), "location", "row_schema"
+            *NAME, "version", F.coalesce("store_root", F.lit(root)).alias("store_root"), *STORED_AS
         )
 
     def table(self, table_schema: str, table_name: str) -> DataFrame:
@@ -47,7 +56,7 @@ class Database:
         ).first()
         if entry is None:
             raise ObjectNotFound(f"no object {table_schema}.{table_name}")
-        return SnapshotFolder(self._spark, entry.store_root).read(Snapshot(entry.location, entry.row_schema))
+        return SnapshotFolder(self._spark, entry.store_root).read(Snapshot.of(entry))
 
     def scans(self) -> Iterator[DataFrame]:
         """All rows of all objects, one frame per shape: ``table_schema``, ``table_name``, ``version``, ``row``."""
@@ -94,7 +103,7 @@ class Database:
             stores = defaultdict(dict)
             for entry in page:
                 name = (*levels_of(entry.location), entry.table_schema, entry.table_name, entry.version)
-                stores[entry.store_root][Snapshot(entry.location, entry.row_schema)] = name
+                stores[entry.store_root][Snapshot.of(entry)] = name
             for store_root, names in stores.items():
                 for alike, rows in SnapshotFolder(self._spark, store_root).scans(names):
                     yield small_frame(self._spark, [names[snapshot] for snapshot in alike], _NAMES), rows

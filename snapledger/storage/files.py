@@ -12,6 +12,11 @@ from snapledger.session import shared_folder
 Remover = Callable[[str], None]
 
 
+def literal(path: str) -> str:
+    """A path as a glob that matches only itself. Spark's readers take every path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds ``root``."""
 
@@ -33,8 +38,7 @@ class Files:
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match a glob."""
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        return sorted(self._paths(self._system.globStatus(self._path(f"{literal}/{pattern}"))))
+        return sorted(self._paths(self._system.globStatus(self._path(f"{literal(folder)}/{pattern}"))))
 
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))

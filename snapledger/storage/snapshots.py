@@ -3,7 +3,7 @@
 A snapshot's *location* is ``stored_in=<namespace>/stored_as=<name>_<version>/stored_by=<call>``. The last level
 gives every attempt a folder of its own: nothing is ever overwritten, and only the attempt named in the object log
 is ever read. Because the levels are partition columns, one Spark job writes or scans any number of snapshots of
-the same shape.
+the same shape. Below its location, a snapshot has the partition folders of its source.
 """
 
 import json
@@ -13,16 +13,17 @@ from collections.abc import Collection, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import batched, chain, compress
+from threading import Lock
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, DecimalType, IntegralType, StringType, StructField, StructType
 
 from snapledger.errors import SnapshotMissing
 from snapledger.functions.hashing import fingerprint, hash_sums, no_hash, row_hash
-from snapledger.functions.names import folder_name, snapshot_name
-from snapledger.functions.sql import named, struct_of
+from snapledger.functions.names import NULL_PARTITION, folder_name, snapshot_name
+from snapledger.functions.sql import named, quoted, struct_of
 from snapledger.session import UNION_WIDTH, concurrently, pages, small_frame, union_all, union_of_groups
 from snapledger.storage.files import Files
 
@@ -30,23 +31,40 @@ LEVELS = ("stored_in", "stored_as", "stored_by")
 LEVEL_COLUMNS = ", ".join(f"{level} string" for level in LEVELS)
 LOOKUPS_AT_ONCE = 8
 
+# The columns of logs and listings that it takes to open a snapshot.
+STORED_AS = ("location", "row_schema", "partition_columns")
+STORED_AS_COLUMNS = "location string, row_schema string, partition_columns array<string>"
+
 _WELL_FORMED = re.compile(r"stored_in=[\w.~-]+(/stored_as=[\w.~-]+(/stored_by=\d+)?)?")
-_MEASURES = "location string, row_schema string, fingerprint bigint, row_count bigint, bytes bigint"
+_MEASURES = f"{STORED_AS_COLUMNS}, fingerprint bigint, row_count bigint, bytes bigint"
 _LOCATION = "concat('stored_in=', stored_in, '/stored_as=', stored_as, '/stored_by=', stored_by)"
 
 
 class Snapshot(NamedTuple):
-    """Where a snapshot lies, the columns it has, and whether it is fingerprinted."""
+    """Where a snapshot lies, the columns it has, those it is partitioned by, and whether it is fingerprinted."""
 
     location: str
     row_schema: str
+    partition_columns: tuple[str, ...] = ()
     checked: bool = False
 
+    @classmethod
+    def of(cls, entry: Row, checked: bool = False) -> "Snapshot":
+        """The snapshot that a row with the ``STORED_AS`` columns names."""
+        return cls(entry.location, entry.row_schema, tuple(entry.partition_columns or ()), checked)
+
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(json.loads(self.row_schema))
 
 
+def storable_layout(columns: StructType, partition_by: Sequence[str]) -> tuple[str, ...]:
+    """Those of ``partition_by`` whose values a folder's name keeps exactly. A time or a float stays in the files."""
+    kinds = {name: columns[name].dataType for name in partition_by}
+    exact = IntegralType | BooleanType | DateType | DecimalType
+    return tuple(name for name, kind in kinds.items() if kind == StringType() or isinstance(kind, exact))
+
+
 def with_location(tasks: DataFrame, call_id: int) -> DataFrame:
     """Add the ``snapshot_name`` and ``location`` that the call would give each task's next version."""
     levels = (folder_name("next_schema_name"), folder_name("snapshot_name"), F.lit(str(call_id)))
@@ -88,6 +106,8 @@ class SnapshotFolder:
     def __init__(self, spark: SparkSession, store_root: str):
         self.spark = spark
         self.files = Files(spark, f"{store_root}/snapshots")
+        # Jobs that append to one folder share its staging area, and so must take turns.
+        self._appending = Lock()
 
     def path(self, location: str) -> str:
         """The folder of a location or of a level above it. Not even a forged log can point outside the store."""
@@ -100,7 +120,7 @@ class SnapshotFolder:
         if not self.files.exists(self.files.root):
             return small_frame(self.spark, [], "location string, bytes bigint")
         files = self.spark.read.load(self.files.root, "binaryFile", recursiveFileLookup=True)
-        folder = "substring_index(substring_index(path, '/', -4), '/', 3)"
+        folder = "regexp_extract(path, '(?s).*/snapshots/((?:[^/]*/){0,2}[^/]*)', 1)"
         return files.groupBy(*named(location=folder)).agg(*named(bytes="sum(length)"))
 
     def require(self, snapshots: DataFrame) -> None:
@@ -116,11 +136,13 @@ class SnapshotFolder:
         with ThreadPoolExecutor(LOOKUPS_AT_ONCE) as pool:
             return set(compress(asked, pool.map(self.files.exists, map(self.path, asked))))
 
-    def write(self, rows: DataFrame, location: str) -> None:
+    def write(self, rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
         """Write one snapshot, without a shuffle. Fails if the location is taken."""
-        rows.write.parquet(self.path(location))
+        _fit_for_folders(rows, partition_by).write.parquet(self.path(location), partitionBy=list(partition_by))
+        if partition_by and not self.files.matching(self.path(location), "*=*"):
+            self._write_empty(rows, location, partition_by)
 
-    def write_many(self, rows: DataFrame, locations: Collection[str]) -> None:
+    def write_many(self, rows: DataFrame, locations: Collection[str], partition_by: Sequence[str] = ()) -> None:
         """Write snapshots of one shape in one job: each ``row`` goes where its ``LEVELS`` columns say.
 
         Every task writes a file per snapshot that it meets, so rows should arrive grouped by snapshot. Those
@@ -128,20 +150,23 @@ class SnapshotFolder:
         """
         content = rows.select("row.*")
         if len(locations) == 1:
-            self.write(content, *locations)
+            self.write(content, *locations, partition_by)
             return
         if _uses_level_names(content.schema):
             raise ValueError(f"snapshots that are written together cannot have columns named {', '.join(LEVELS)}")
-        rows.select("row.*", *LEVELS).write.mode("append").partitionBy(*LEVELS).parquet(self.files.root)
+        routed = _fit_for_folders(rows.select("row.*", *LEVELS), partition_by)
+        with self._appending:
+            routed.write.parquet(self.files.root, "append", [*LEVELS, *partition_by])
         empty = sorted(set(locations) - self.present(locations))
         if empty:
-            self.write(content.limit(0), empty[0])
+            self._write_empty(content, empty[0], partition_by)
             with ThreadPoolExecutor(LOOKUPS_AT_ONCE) as pool:
                 list(pool.map(partial(self.files.copy, self.path(empty[0])), map(self.path, empty[1:])))
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        """One snapshot with the columns it was copied with."""
-        return self.spark.read.schema(snapshot.columns).parquet(self.path(snapshot.location))
+        """One snapshot with the columns it was copied with. A filter on partition columns skips the other folders."""
+        stored = self.spark.read.schema(snapshot.columns).parquet(self.path(snapshot.location))
+        return stored.select(*map(quoted, snapshot.columns.names)) if snapshot.partition_columns else stored
 
     def scans(self, snapshots: Iterable[Snapshot]) -> Iterator[tuple[Sequence[Snapshot], DataFrame]]:
         """Group snapshots by shape, each group with one scan of its rows. A missing snapshot is an error.
@@ -156,6 +181,12 @@ class SnapshotFolder:
         groups = list(batched(_by_shape(snapshots), UNION_WIDTH))
         return union_of_groups(self.spark, self._measure, groups) if groups else small_frame(self.spark, [], _MEASURES)
 
+    def _write_empty(self, like: DataFrame, location: str, partition_by: Sequence[str]) -> None:
+        """A file without rows, as deep down as the files of any other snapshot of its shape."""
+        keys = (re.sub(r"(?a)[^\w\x80-\U0010ffff]", lambda sign: f"%{ord(sign[0]):02X}", key) for key in partition_by)
+        folder = "/".join([self.path(location), *(f"{key}={NULL_PARTITION}" for key in keys)])
+        like.drop(*partition_by).limit(0).write.parquet(folder)
+
     def _scan(self, alike: Sequence[Snapshot]) -> DataFrame:
         columns = alike[0].columns
         if _uses_level_names(columns):
@@ -176,10 +207,9 @@ class SnapshotFolder:
 
         rows = union_all(concurrently(self.spark, hashed, shapes))
         sums = per_location(rows, *hash_sums(), *named(bytes="sum(file_bytes)"))
-        listed = small_frame(self.spark, list(chain(*shapes)), "location string, row_schema string, checked boolean")
+        listed = small_frame(self.spark, list(chain(*shapes)), f"{STORED_AS_COLUMNS}, checked boolean")
         return listed.join(sums, "location", "left").select(
-            "location",
-            "row_schema",
+            *STORED_AS,
             F.when(F.col("checked"), fingerprint(F.col("row_schema"))).alias("fingerprint"),
             *named(row_count="coalesce(row_count, 0)", bytes="coalesce(bytes, 0)"),
         )
@@ -187,12 +217,25 @@ class SnapshotFolder:
 
 def _by_shape(snapshots: Iterable[Snapshot]) -> Iterator[Sequence[Snapshot]]:
     """Groups of snapshots that can be read in one scan."""
-    shapes: dict[tuple[str, bool], list[Snapshot]] = defaultdict(list)
+    shapes: dict[tuple, list[Snapshot]] = defaultdict(list)
     for snapshot in snapshots:
-        shapes[snapshot.row_schema, snapshot.checked].append(snapshot)
+        shapes[snapshot.row_schema, snapshot.partition_columns, snapshot.checked].append(snapshot)
     for alike in shapes.values():
         yield from batched(alike, 1 if _uses_level_names(alike[0].columns) else len(alike))
 
 
 def _uses_level_names(columns: StructType) -> bool:
     return any(name.lower() in LEVELS for name in columns.names)
+
+
+def _fit_for_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``rows``, made to fail on the two texts that a partition's folder would turn into null."""
+    guarded = {
+        name: F.when(
+            F.col(quoted(name)).isin("", NULL_PARTITION),
+            F.raise_error(f"the partition column {name} holds a text that its folder would turn into null"),
+        ).otherwise(F.col(quoted(name)))
+        for name in partition_by
+        if rows.schema[name].dataType == StringType()
+    }
+    return rows.withColumns(guarded) if guarded else rows

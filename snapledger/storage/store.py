@@ -19,11 +19,20 @@ from snapledger.storage.call_log import Call, CallLog
 from snapledger.storage.database import Database
 from snapledger.storage.files import Files, FixedSetting, Remover, Workspace
 from snapledger.storage.pins import Pins
-from snapledger.storage.snapshots import SnapshotFolder, namespace_of, version_of
+from snapledger.storage.snapshots import STORED_AS, STORED_AS_COLUMNS, SnapshotFolder, namespace_of, version_of
 from snapledger.storage.tables import Batch, BatchTable
 
-# A store's log also says why each snapshot was made, where it lies and what columns it has.
-STORE_LOG = f"{OBJECT_LOG}, reason string, location string, row_schema string"
+# A store's log also says why each snapshot was made and how it is stored, and carries forward the newest source commit
+# time ever logged for its object.
+STORE_LOG = f"{OBJECT_LOG}, reason string, {STORED_AS_COLUMNS}, newest_commit_ts timestamp"
+
+# Gives each file of the log a Bloom filter of its request ids, sized to their number.
+_INDEXED_BY_REQUEST = {
+    "parquet.bloom.filter.enabled#request_id": "true",
+    "parquet.bloom.filter.fpp#request_id": "1e-6",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#request_id": "9",
+}
 
 # The kinds of batch in the log: the manifest of a run, or the DROP rows of a compaction.
 MANIFEST = "manifest"
@@ -52,6 +61,11 @@ class LogState:
         """The latest row of every object, without reading the log's history."""
         return self.table.read(self.runs[-1:])
 
+    def served_earlier(self, request_ids: Iterable[int]) -> DataFrame:
+        """Those of one or more ids that a run before the newest has served. Bloom filters skip the other runs' rows."""
+        wanted = ", ".join(f"{request_id:d}L" for request_id in request_ids)
+        return self.table.read(self.runs[:-1]).select("request_id").where(f"request_id IN ({wanted})")
+
     def next_run_id(self, now: datetime) -> int:
         """The time in epoch milliseconds, moved on if need be so that ids always rise."""
         return max([epoch_millis(now), *(batch.number + 1 for batch in self.batches[-1:])])
@@ -158,7 +172,7 @@ class Store:
 
     def database(self, log_rows: DataFrame) -> Database:
         """The snapshots that some rows of the object log name."""
-        views = views_of(log_rows.selectExpr("*", "curr_table_version AS version"), "version", "location", "row_schema")
+        views = views_of(log_rows.selectExpr("*", "curr_table_version AS version"), "version", *STORED_AS)
         return Database(views.withColumn("store_root", F.lit(self.root)), self.root)
 
     def clear_leftovers(self, locations: Iterable[str], state: LogState) -> None:

@@ -1,6 +1,6 @@
 """Parquet tables that grow by whole batches: a batch is seen completely or not at all."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice, takewhile
 from typing import NamedTuple
 from uuid import uuid4
@@ -40,11 +40,15 @@ class BatchTable:
     to the next free position under ``commits``, which makes it visible. A write that dies halfway leaves nothing that
     a reader could pick up. Where folders are renamed atomically, as on HDFS and local disks, only one of two racing
     writers can take a position.
+
+    Args:
+        options: For the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.schema = schema
+        self._options = options or {}
         self.files = Files(spark, root)
         self.root = self.files.root
         self._known_length = 0
@@ -92,7 +96,7 @@ class BatchTable:
     def stage(self, rows: DataFrame, number: int, kind: str = "rows", note: str | None = None) -> Batch:
         """Write a batch out of sight of readers, with a short ``note`` that is committed along with it."""
         batch = Batch(number, kind, uuid4().hex[:12])
-        rows.write.parquet(self.folder(batch))
+        rows.write.options(**self._options).parquet(self.folder(batch))
         if note is not None:
             self.files.write_text(f"{self.folder(batch)}/_note", note)
         return batch

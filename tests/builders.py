@@ -4,6 +4,8 @@ import os
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -39,6 +41,17 @@ def packed(
     )
 
 
+def lay_out(root: Path, files: dict[str, str | bytes | dict]) -> str:
+    """Write files by relative path. A dict of columns becomes Parquet."""
+    for name, content in files.items():
+        (path := root / name).parent.mkdir(parents=True, exist_ok=True)
+        if isinstance(content, dict):
+            pq.write_table(pa.table(content), path)
+        else:
+            path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
 def contents(database: Database) -> dict[str, list[int]]:
     """The reverse of :func:`packed`, read from the snapshots."""
     summary = database.summary(values=("sort_array(collect_list(row.value))", "array<int>"))

@@ -42,6 +42,22 @@ def final_plan(frame: DataFrame) -> str:
     return plan_of(frame).split("== Initial Plan ==")[0]
 
 
+def scan_metric(frame: DataFrame, metric: str) -> int:
+    """Run a frame, and add up a metric such as ``numFiles`` or ``numOutputRows`` over all its scans of files."""
+    (fresh := frame.select("*")).collect()
+    total, pending = 0, [fresh._jdf.queryExecution().executedPlan()]
+    while pending:
+        kind = (step := pending.pop()).getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            total += step.metrics().apply(metric).value()
+        elif kind == "AdaptiveSparkPlanExec":
+            pending.append(step.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(step.plan())
+        pending += [step.children().apply(place) for place in range(step.children().size())]
+    return total
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "instant" if getattr(field.type, "tz", None) else str(field.type)) for field in table.schema]
 

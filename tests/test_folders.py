@@ -1,26 +1,23 @@
 """Whatever lies in a source folder is copied whole or refused. The broken files are made up for the tests."""
 
 import gzip
+from datetime import date
 from decimal import Decimal
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
-from snapledger import Store, TableSource, sync_database
+from snapledger import Declaration, Store, TableSource, sync_database
+from snapledger.cli import main
 from snapledger.errors import UnreadableSource
-from tests.builders import statuses
+from snapledger.operators.calls import search_run_log
+from snapledger.sources import folders
+from tests.builders import lay_out, statuses
 from tests.compare import rows
 
 
-def lay_out(root, files: dict[str, str | bytes | dict]) -> str:
-    for name, content in files.items():
-        (path := root / name).parent.mkdir(parents=True, exist_ok=True)
-        if isinstance(content, dict):
-            pq.write_table(pa.table(content), path)
-        else:
-            path.write_bytes(content.encode() if isinstance(content, str) else content)
-    return str(root)
+def loaded(spark, folder: str, **declared: Declaration) -> dict:
+    source = TableSource.from_folder(spark, folder, declared={("MAIN", name): one for name, one in declared.items()})
+    return {".".join(name).removeprefix("MAIN."): table.rows for name, table in source.tables.items()}
 
 
 def copies(store: Store) -> dict[str, list[tuple]]:
@@ -43,8 +40,8 @@ def test_text_formats_keep_every_value(spark, store, tmp_path):
         "semicolons.csv": "a;b\n1,5;2\n",
         "long.json": '{"n": 0.12345678901234567890123}\n',
     }
-    options = {("MAIN", "semicolons"): {"sep": ";"}}
-    sync_database(TableSource.from_folder(spark, lay_out(tmp_path, files), options=options), store)
+    declared = {("MAIN", "semicolons"): Declaration(options={"sep": ";"})}
+    sync_database(TableSource.from_folder(spark, lay_out(tmp_path, files), declared=declared), store)
     assert copies(store) == {
         "MAIN.quoted": [("1", "line one\nline two"), ("2", 'say "hi"'), ("3", ""), ("4", None), ("5", " back\\slash ")],
         "MAIN.zipped": [("007",)],
@@ -80,9 +77,133 @@ def test_a_table_that_cannot_be_read_whole_fails_the_sync(spark, store, tmp_path
     assert (store.run_ids(), statuses(store.calls.read())) == ([], ["SYNC BEGIN", "SYNC FAILURE"])
 
 
-@pytest.mark.parametrize("names", [["t.xlsx"], ["t.csv", "t.json"], ["t/part-0.avro"], ["A/B/C/t.csv"]])
+@pytest.mark.parametrize(
+    "names",
+    [
+        ["t.xlsx"],
+        ["t.csv", "t.json"],
+        ["t/part-0.avro"],
+        ["A/B/C/t.csv"],
+        ["t/part-0.csv", "t/part-1.json"],
+        ["t/a=1/part-0.csv", "t/b=1/part-0.csv"],
+        ["day=1/part-0.csv"],
+    ],
+)
 def test_what_is_not_understood_is_not_passed_over(spark, tmp_path, names):
-    folder = lay_out(tmp_path, dict.fromkeys([*names, "fine.csv"], ""))
+    folder = lay_out(tmp_path, dict.fromkeys([*names, "fine.csv"], "id\n"))
     with pytest.raises(UnreadableSource):
-        TableSource.from_folder(spark, folder)
+        list(TableSource.from_folder(spark, folder).tables)
     assert list(TableSource.from_folder(spark, folder, only=["fine"]).tables) == [("MAIN", "fine")]
+
+
+def test_a_partition_value_gets_a_type_only_if_that_keeps_its_spelling(spark, tmp_path):
+    spellings = {
+        "zip": ["01234", "1234"],
+        "ver": ["1.10", "1.1"],
+        "plus": ["+1", "1"],
+        "short": ["2024-1-2", "2024-01-02"],
+        "odd%3Aname": ["a%2Fb", "x y"],
+        "void": ["__HIVE_DEFAULT_PARTITION__"] * 2,
+        "small": ["-7", "__HIVE_DEFAULT_PARTITION__"],
+        "large": ["3000000000", "1"],
+        "_day": ["2024-01-02", "2024-12-31"],
+    }
+    paths = ["/".join(f"{key}={values[n]}" for key, values in spellings.items()) for n in (0, 1)]
+    table = loaded(spark, lay_out(tmp_path, {f"t/{path}/x.parquet": {"id": [n]} for n, path in enumerate(paths)}))["t"]
+    assert rows(table) == [
+        (0, "01234", "1.10", "+1", "2024-1-2", "a/b", None, -7, 3000000000, date(2024, 1, 2)),
+        (1, "1234", "1.1", "1", "2024-01-02", "x y", None, None, 1, date(2024, 12, 31)),
+    ]
+    assert table.dtypes[5:9] == [("odd:name", "string"), ("void", "string"), ("small", "int"), ("large", "bigint")]
+
+
+def test_a_partition_column_that_the_files_repeat_is_read_from_the_files(spark, tmp_path):
+    assert rows(loaded(spark, lay_out(tmp_path, {"t/k=7/x.parquet": {"k": ["007"], "id": [1]}}))["t"]) == [("007", 1)]
+
+
+def test_blank_lines_of_a_single_column_are_rows(spark, tmp_path):
+    files = {"plain.csv": 'n\n1\n\n2\n"a\n\nb"\n""\n', "parted/k=01/x.csv": "n\r\n\r\n\r\n3\r\n", "wide.csv": "a,b\n\n1,2\n"}
+    tables = loaded(spark, lay_out(tmp_path, files), parted=Declaration(columns="n int"))
+    assert rows(tables["plain"]) == [(None,), ("",), ("1",), ("2",), ("a\n\nb",)]
+    assert rows(tables["parted"]) == [(None, "01"), (None, "01"), (3, "01")]
+    assert rows(tables["wide"]) == [("1", "2")]
+
+
+def test_json_values_of_mixed_types_and_empty_objects_are_kept(spark, store, tmp_path):
+    source = TableSource.from_folder(spark, str(tmp_path))
+    for first, second in (("1", '"1"'), ('"1"', "1")):
+        lines = [f'{{"OBJECT<":"x","VOID":1,"empty":{{}},"mixed":{first}}}', f'{{"VOID":2,"deep":[{{"e":{{}}}}],"mixed":{second}}}']
+        lay_out(tmp_path, {"t.json": "\n".join(lines)})
+        assert sync_database(source, store)
+        assert rows(store.as_of().table("MAIN", "t"), "to_json(struct(*))") == [(line,) for line in lines]
+    assert sync_database(source, store) is None
+
+
+def test_declared_types_apply_and_undeclared_columns_are_kept(spark, tmp_path):
+    files = {
+        "typed.csv": "note,id\n007,007\n",
+        "headless.csv": "1,x\n",
+        "nested/k=07/x.json": '{"more": 1, "box": {"day": "2024-01-02", "also": true}}\n',
+        "nothing.json": "",
+    }
+    tables = loaded(
+        spark,
+        lay_out(tmp_path, files),
+        typed=Declaration(columns="id int"),
+        headless=Declaration(columns="id int, note string", options={"header": "false"}),
+        nested=Declaration(columns="box struct<day date>, absent int, k int"),
+        nothing=Declaration(columns="id int"),
+    )
+    assert {name: rows(table) for name, table in tables.items()} == {
+        "typed": [("007", 7)],
+        "headless": [(1, "x")],
+        "nested": [((date(2024, 1, 2), True), None, 1, 7)],
+        "nothing": [],
+    }
+
+
+@pytest.mark.parametrize(
+    ("files", "columns"),
+    [({"t.csv": "id\nx\n"}, "id int"), ({"t.csv": "id\n1\n"}, "other int"), ({"t.json": '{"id": "1"}'}, "id int"), ({"t.json": ""}, None)],
+    ids=["text for a number", "unknown column", "quoted number", "no columns"],
+)
+def test_what_contradicts_or_needs_a_declaration_is_refused(spark, tmp_path, files, columns):
+    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE|no column"):
+        rows(loaded(spark, lay_out(tmp_path, files), t=Declaration(columns=columns))["t"])
+
+
+def test_folders_of_other_writers_are_not_split_and_schemas_are_not_merged(spark, tmp_path):
+    names = ["duck/data_0.parquet", "duck/data_1.parquet", "hive/000000_0", "mine/a.parquet", "mine/b.parquet"]
+    names += ["YEARS/data_2023.parquet", "YEARS/data_2024.parquet", "YEARS/ev/_day=1/x.parquet"]
+    folder = lay_out(tmp_path, dict.fromkeys(names, {"id": [1]}))
+    tables = loaded(spark, folder, hive=Declaration("parquet"), mine=Declaration())
+    assert {name: table.count() for name, table in tables.items()} == {
+        "duck": 2, "hive": 1, "mine": 2, "YEARS.data_2023": 1, "YEARS.data_2024": 1, "YEARS.ev": 1
+    }
+
+
+def test_every_sync_takes_stock_afresh_and_logs_what_it_passes_over(spark, store, tmp_path):
+    folder = lay_out(tmp_path, {"a.parquet": {"id": [1]}, "_old.parquet": {"id": [0]}, "notes.md": "hello"})
+    source = TableSource.from_folder(spark, folder, ignore=["*.md"]).unchecked(("MAIN", "b"))
+    (tmp_path / "vacant").mkdir()
+    assert list(source.tables) == [("MAIN", "a")]
+    lay_out(tmp_path, {"b.parquet": {"id": [2]}})
+    sync_database(source, store)
+    assert rows(store.log.read(), "table_name", "fingerprint_check") == [("a", True), ("b", False)]
+    assert rows(search_run_log(store.calls.read(), "passed over"), "matching_lines") == [(3,)]
+
+
+def test_only_the_files_of_wanted_tables_are_listed(spark, tmp_path, monkeypatch):
+    folder = lay_out(tmp_path, dict.fromkeys(["a.csv", "b.xlsx", "S/c/part-0.csv", "S/d.xlsx", "T/e.csv"], "id\n"))
+    listed, list_files = [], folders.list_files
+    monkeypatch.setattr(folders, "list_files", lambda spark, paths: listed.extend(paths) or list_files(spark, paths))
+    source = TableSource.from_folder(spark, folder).limited_to({("MAIN", "a"), ("S", "c"), ("S", "gone")})
+    assert list(source.tables) == [("MAIN", "a"), ("S", "c")]
+    assert listed == [f"file:{folder}/a.csv", f"file:{folder}/S/c"]
+
+
+def test_the_command_line_reads_declarations_from_a_file(spark, store, tmp_path):
+    declared = '{"MAIN": {"t": {"format": "csv", "columns": "a int", "options": {"sep": ";"}}}}'
+    lay_out(tmp_path, {"source/t": "a;b\n1;2\n", "declared.json": declared})
+    assert main(["sync", str(tmp_path / "source"), store.root, "--declared", str(tmp_path / "declared.json")]) == 0
+    assert copies(store) == {"MAIN.t": [(1, "2")]}

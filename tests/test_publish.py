@@ -16,7 +16,7 @@ from snapledger import (
     sync_database,
 )
 from snapledger.errors import ConcurrentWrite, ObjectNotFound, RunNotFound, SnapshotMissing, UnknownMethod
-from snapledger.operators.calls import search_run_log
+from snapledger.operators.calls import call_trail, search_run_log
 from snapledger.operators.publishing import published_run_health
 from tests.builders import contents, file_states, january, local_path, packed, statuses, stored
 from tests.compare import rows
@@ -107,7 +107,7 @@ def test_catalog_views_follow_the_published_run(spark, store, target):
 
 def test_sql_consumers_follow_every_refresh_and_see_both_logs(spark, workspace, three_runs):
     def actions() -> list[tuple]:
-        return rows(spark.sql("SELECT action, count(*) FROM live_ledger_logs.object_log GROUP BY action"))
+        return rows(spark.sql("SELECT action, count(*) FROM live_ledger_logs.remote_object_log GROUP BY action"))
 
     folder = workspace.path("target")
     publish_run(three_runs, Target(spark, folder, catalog_prefix="live_"))
@@ -115,10 +115,10 @@ def test_sql_consumers_follow_every_refresh_and_see_both_logs(spark, workspace,
     publish_run(three_runs, Target(spark, folder), selector=-1)
     assert rows(spark.table("live_s.a")) == [(2,)]
 
-    compact_store(three_runs, keep=1, spare=[Target(spark, folder)])
+    compact_store(three_runs, keep=1)
     three_runs.log.stage(three_runs.log.read(), 1)
     assert (rows(spark.table("live_s.a")), actions()) == ([(2,)], [("CREATE", 7), ("DROP", 1), ("REFERENCE", 3)])
-    assert rows(spark.table("live_ledger_logs.call_log")) == rows(three_runs.calls.read())
+    assert rows(spark.table("live_ledger_logs.remote_log")) == rows(three_runs.calls.read())
     with pytest.raises(ValueError, match="under the prefix live_"):
         Target(spark, folder, catalog_prefix="other_")
 
@@ -130,6 +130,21 @@ def test_a_refresh_logs_each_object_and_schema(three_runs, target):
     assert rows(about_one, "substr(first_line, 10)") == [("PUBLISH T.D FROM T_2024_01_04.D_000001",)]
 
 
+def test_the_call_logs_alone_tell_what_happened_to_each_object(spark, store, target):
+    for day in (1, 2):
+        sync_database(packed(spark, {"S.UP TO v1.2": [day]}), store, now=january(day))
+    publish_run(store, target)
+    compact_store(store, keep=1)
+    assert rows(call_trail(store.calls.read().union(target.calls())), "method", "event", "subject", "object_name") == [
+        ("COMPACT", "drop", "S_2024_01_01.UP TO v1.2_000001", None),
+        ("COMPACT", "drop_namespace", "S_2024_01_01", None),
+        ("REFRESH", "switch", "S", None),
+        ("REFRESH", "view", "S_2024_01_02.UP TO v1.2_000002", "S.UP TO v1.2"),
+        ("SYNC", "copy", "S_2024_01_01.UP TO v1.2_000001", "S.UP TO v1.2"),
+        ("SYNC", "copy", "S_2024_01_02.UP TO v1.2_000002", "S.UP TO v1.2"),
+    ]
+
+
 def test_a_run_with_a_missing_snapshot_is_not_published(three_runs, target):
     three_runs.remove(three_runs.snapshots.path("stored_in=T_2024_01_04"))
     with pytest.raises(SnapshotMissing, match="D_000001"):
