@@ -110,7 +110,8 @@ def _repair(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def _adopt(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Take over the Parquet object log and the snapshots of an earlier installation."""
-    adopt_store(spark.read.parquet(arguments.log), arguments.snapshots, Store(spark, arguments.store, arguments.db_name))
+    store = Store(spark, arguments.store, arguments.db_name)
+    adopt_store(spark.read.parquet(arguments.log), arguments.snapshots, store)
 
 
 def _replicate(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -152,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     command("replicate", _replicate, "store", "replica")
 
     for subparser in (sync, repair):
-        subparser.add_argument("--catalog", action="store_true", help="the source is catalog schemas, with commas between")
+        subparser.add_argument("--catalog", action="store_true", help="the source is catalog schemas, as in a,b")
         subparser.add_argument("--ignore", action="append", default=[], help="pattern for names that are not data")
         subparser.add_argument(
             "--declared",

@@ -27,7 +27,9 @@ def match_inventory(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     return requests.join(known.selectExpr(*OBJECT, "table_type", "last_altered"), list(OBJECT))
 
 
-def next_versions(requests: DataFrame, latest: DataFrame, time_zone: str = "UTC", also: Sequence[str] = ()) -> DataFrame:
+def next_versions(
+    requests: DataFrame, latest: DataFrame, time_zone: str = "UTC", also: Sequence[str] = ()
+) -> DataFrame:
     """Turn requests into tasks by adding each object's current and next location.
 
     Versions count from 1 and continue across dates; the namespace takes the date of the request. Unknown

@@ -50,7 +50,8 @@ def dependency_feed(states: DataFrame, latest: DataFrame, now: datetime) -> Data
     and a state that comes back after another is requested again.
     """
     copied = latest.selectExpr(*OBJECT, "request_id AS served", "curr_table_version AS version")
-    is_current = F.col("input_state").isNotNull() & request_id(*NAME, "input_state", "version").eqNullSafe(F.col("served"))
+    as_copied = request_id(*NAME, "input_state", "version").eqNullSafe(F.col("served"))
+    is_current = F.col("input_state").isNotNull() & as_copied
     upcoming = request_id(*NAME, "input_state", "coalesce(version + 1, 1)")
     outdated = states.join(copied, list(OBJECT), "left").where(~is_current)
     return outdated.select(*OBJECT, "bytes", upcoming.alias("request_id"), instant(now).alias("request_ts"))

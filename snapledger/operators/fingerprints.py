@@ -37,16 +37,13 @@ def fingerprint_tables(tables: Mapping[tuple[str, str], DataFrame], checked: Con
     ]
     spark, placeholders = hashed[0].sparkSession, [(number, False, None) for number in range(len(tables))]
     hashed.append(small_frame(spark, placeholders, "number int, present boolean, row_hash bigint"))
-    described = small_frame(
-        spark,
-        [(number, *name, row_schema(rows.schema), name in checked) for number, (name, rows) in enumerate(tables.items())],
-        "number int, table_schema string, table_name string, row_schema string, checked boolean",
-    )
+    shapes = [(number, *name, row_schema(tables[name].schema), name in checked) for number, name in enumerate(tables)]
+    columns = "number int, table_schema string, table_name string, row_schema string, checked boolean"
     return (
         union_all(hashed)
         .groupBy("number")
         .agg(*hash_sums(counted="present"))
-        .join(described, "number")
+        .join(small_frame(spark, shapes, columns), "number")
         .select(*NAME, "row_count", F.when(F.col("checked"), fingerprint(F.col("row_schema"))).alias("fingerprint"))
     )
 

@@ -18,7 +18,7 @@ from snapledger.sources.tables import TableSource
 from snapledger.storage.call_log import Call
 from snapledger.storage.files import Workspace
 from snapledger.storage.snapshots import STORED_AS, with_location
-from snapledger.storage.store import DROPS, MANIFEST, Store
+from snapledger.storage.store import DROPS, MANIFEST, LogState, Store
 from snapledger.storage.tables import Batch
 
 _MEASURES = ("fingerprint", "bytes", "row_count")
@@ -41,17 +41,18 @@ def adopt_store(
     with store.call("ADOPT", now) as call:
         held, history = store.state(), freeze(_conformed(store.labelled(log)))
         batches = _batches(history)
-        if [batch[:2] for batch in held.batches] != batches[: len(held.batches)]:
+        known, fresh = batches[: len(held.batches)], batches[len(held.batches) :]
+        if known != [(batch.number, batch.kind) for batch in held.batches]:
             raise ConcurrentWrite(f"{store.root} has a history of its own")
-        adopted = held.rows.select(*SNAPSHOT, *STORED_AS, *(F.col(f"target_{name}").alias(name) for name in _MEASURES))
+        adopted = held.rows.selectExpr(*SNAPSHOT, *STORED_AS, *(f"target_{name} AS {name}" for name in _MEASURES))
         unknown = snapshot_register(history).join(adopted, list(SNAPSHOT), "left_anti")
-        places = unknown.selectExpr("*", "curr_schema_name AS next_schema_name", "curr_table_version AS next_table_version")
-        work = freeze(with_location(places, call.session_id))
+        in_place = named(next_schema_name="curr_schema_name", next_table_version="curr_table_version")
+        work = freeze(with_location(unknown.select("*", *in_place), call.session_id))
         copies = (_take_over(page, folder, store, call, settings) for page in pages(work.where(LIVE)))
         measured = union_in_stages([store.snapshots.measure([]), *copies])
-        snapshots = work.select(*SNAPSHOT, "location").join(measured, "location", "left").unionByName(adopted.distinct())
-        _commit(_rebased(history, snapshots).select(held.rows.columns), batches[len(held.batches) :], store, held.batches)
-        call.note(f"ADOPTED BATCHES OF THE LOG: {len(batches) - len(held.batches)}")
+        arrived = work.select(*SNAPSHOT, "location").join(measured, "location", "left")
+        _commit(_rebased(history, arrived.unionByName(adopted.distinct())), fresh, held)
+        call.note(f"ADOPTED RUNS AND COMPACTIONS: {len(fresh)}")
 
 
 def _conformed(log: DataFrame) -> DataFrame:
@@ -73,12 +74,12 @@ def _batches(history: DataFrame) -> list[tuple[int, str]]:
                     THEN '{MANIFEST}' WHEN bool_and({complete} AND {DROPPED}) THEN '{DROPS}' END"""
     batches = [tuple(run) for run in history.groupBy("run_id").agg(*named(kind=kind)).orderBy("run_id").collect()]
     if unclear := [run_id for run_id, kind in batches if kind is None]:
-        raise UnreadableSource(f"run {unclear[0]} is neither a manifest with one complete row per object nor a compaction")
+        raise UnreadableSource(f"run {unclear[0]} is no compaction, and has not one complete row per object")
     return batches
 
 
 def _take_over(page: Sequence[Row], folder: str, store: Store, call: Call, settings: Settings) -> DataFrame:
-    """Copy and measure some snapshots. As a source, their folder has a schema per namespace and a table per snapshot."""
+    """Copy and measure some snapshots. Their folder is a source, with a schema per namespace."""
     locations = {(entry.curr_schema_name, entry.snapshot_name): entry.location for entry in page}
     earlier = TableSource.from_folder(store.spark, folder, declared=dict.fromkeys(locations, Declaration("parquet")))
     try:
@@ -88,7 +89,8 @@ def _take_over(page: Sequence[Row], folder: str, store: Store, call: Call, setti
     for name in locations:
         call.detail(f"ADOPT {'.'.join(name)}")
     source.copy(locations, store.snapshots, settings.parallelism)
-    return store.snapshots.measure(source.snapshot(name, location, checked=True) for name, location in locations.items())
+    written = (source.snapshot(name, location, checked=True) for name, location in locations.items())
+    return store.snapshots.measure(written)
 
 
 def _rebased(history: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -103,17 +105,14 @@ def _rebased(history: DataFrame, snapshots: DataFrame) -> DataFrame:
     return history.join(snapshots, list(SNAPSHOT)).withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
 
-def _commit(rows: DataFrame, batches: Sequence[tuple[int, str]], store: Store, held: Sequence[Batch]) -> None:
+def _commit(rows: DataFrame, batches: Sequence[tuple[int, str]], held: LogState) -> None:
     """The rows are first stored in order of their runs, so that each batch reads little besides its own."""
-    workspace = Workspace(store.spark, "adoption")
-    rows.orderBy("run_id").write.parquet(path := workspace.path("log"))
-    ordered = store.spark.read.schema(rows.schema).parquet(path)
+    spark, log, workspace = rows.sparkSession, held.table, Workspace(rows.sparkSession, "adoption")
+    freeze(rows).orderBy("run_id").write.parquet(path := workspace.path("log"))
+    ordered = spark.read.schema(log.schema).parquet(path)
 
     def stage(batch: tuple[int, str]) -> Batch:
-        return store.log.stage(ordered.where(F.col("run_id") == batch[0]), *batch)
+        return log.stage(ordered.where(F.col("run_id") == batch[0]), *batch)
 
-    last = max(held, default=None)
-    for batch in concurrently(store.spark, stage, batches):
-        store.log.commit(batch, after=last)
-        last = batch
+    held.extend(concurrently(spark, stage, batches))
     workspace.remove(path)

@@ -75,7 +75,8 @@ def _drop_unused_tables(spark: SparkSession, schema: str, views: DataFrame) -> N
     """The tables are external, so only their entries in the catalog go."""
     if not spark.catalog.databaseExists(schema):
         return
-    tables = spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary AND tableName RLIKE '^snapshot_[0-9a-f]{32}$'")
+    ours = "NOT isTemporary AND tableName RLIKE '^snapshot_[0-9a-f]{32}$'"
+    tables = spark.sql(f"SHOW TABLES IN {schema}").where(ours)
     for table in tables.join(views, F.col("tableName") == F.col("external_table"), "left_anti").toLocalIterator():
         spark.sql(f"DROP TABLE {schema}.{table.tableName}")
 

@@ -20,7 +20,7 @@ def by_timestamps(source: Source, store: Store, now: datetime) -> DataFrame:
 
 
 def by_dependencies(source: TableSource, store: Store, now: datetime) -> DataFrame:
-    """Request each object if it, or anything that it reads at any depth, was rewritten or redefined since its last copy.
+    """Request an object if it, or anything it reads at any depth, was rewritten or redefined since its last copy.
 
     An object that reads something without files is requested every time. A view that depends on the clock is not.
     """

@@ -34,7 +34,11 @@ class Repair(NamedTuple):
 
 
 def repair_store(
-    source: Source, store: Store, targets: Sequence[Target] = (), now: datetime | None = None, settings: Settings = DEFAULTS
+    source: Source,
+    store: Store,
+    targets: Sequence[Target] = (),
+    now: datetime | None = None,
+    settings: Settings = DEFAULTS,
 ) -> Repair:
     """Verify the newest run, and copy exactly the objects whose snapshots are missing, unreadable or altered.
 

@@ -36,10 +36,7 @@ def replicate_store(store: Store, replica: Store) -> None:
         here = rows.withColumn("location", F.coalesce("held_at", relocated(call.session_id))).drop("held_at")
         return replica.log.stage(here, batch.number, batch.kind)
 
-    last = max(held.batches, default=None)
-    for batch in concurrently(store.spark, stage, fresh):
-        replica.log.commit(batch, after=last)
-        last = batch
+    held.extend(concurrently(store.spark, stage, fresh))
     store.calls.copy_to(replica.calls)
     sweep(replica, call)
 

@@ -18,7 +18,6 @@ from snapledger.operators.changes import (
     next_versions,
 )
 from snapledger.operators.feeds import as_requests, unserved_requests
-from snapledger.operators.history import CREATED
 from snapledger.plans.compact import drop_expired, sweep
 from snapledger.plans.feeds import Feed
 from snapledger.schemas import NAME, VIEW

@@ -7,6 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
+from snapledger.functions.sql import named
 from snapledger.operators.history import CREATED
 from snapledger.schemas import NAME
 from snapledger.session import freeze, pages, small_frame, union_in_stages
@@ -17,7 +18,7 @@ from snapledger.storage.store import Store
 DAMAGED = "status NOT IN ('ok', 'unchecked')"
 
 # Spark's error classes for files and folders that are not what they should be, as opposed to a failing cluster.
-_BAD_FILES = re.compile(r"\[(FAILED_READ_FILE|CONFLICTING_PARTITION_COLUMN_NAMES|CONFLICTING_DIRECTORY|INVALID_PARTITION)")
+_BAD_FILES = re.compile(r"\[(FAILED_READ_FILE|CONFLICTING_PARTITION|CONFLICTING_DIRECTORY|INVALID_PARTITION)")
 _FOUND = "location string, found_rows bigint, found_fingerprint bigint, is_stored boolean"
 
 
@@ -91,4 +92,5 @@ def _readings(store: Store, snapshots: Sequence[Snapshot]) -> Iterator[DataFrame
         else:
             yield small_frame(store.spark, [(snapshots[0].location, None, None, True)], _FOUND)
     else:
-        yield found.selectExpr("location", "row_count AS found_rows", "fingerprint AS found_fingerprint", "true AS is_stored")
+        figures = named(found_rows="row_count", found_fingerprint="fingerprint", is_stored="true")
+        yield found.select("location", *figures)

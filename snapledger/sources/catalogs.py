@@ -34,13 +34,13 @@ class Inputs(NamedTuple):
 
 @dataclass(frozen=True)
 class CatalogObject:
-    """A table or a permanent view. ``path`` is where a table's files lie, if it has any."""
+    """A table or a permanent view. A table with files has their ``path``, and its partition columns as ``layout``."""
 
     spark: SparkSession
     name: Name
     table_type: str
     path: str | None
-    partition_columns: tuple[str, ...]
+    layout: tuple[str, ...]
 
     def load(self) -> DataFrame:
         """The rows as they are now. The session would otherwise remember the files of each table that it has read."""
@@ -71,7 +71,7 @@ class CatalogObject:
         return Inputs(frozenset(definitions), frozenset(existing), complete)
 
 
-def discover(spark: SparkSession, schemas: Iterable[str], wanted: Collection[Name] | None = None) -> list[CatalogObject]:
+def discover(spark: SparkSession, schemas: Iterable[str], wanted: Collection[Name] | None) -> list[CatalogObject]:
     """The objects of some ``schemas``. Others than ``wanted`` are not looked at."""
     names = [
         (schema, table.tableName)

@@ -59,7 +59,7 @@ class SourceFolder:
             raise ObjectNotFound(f"{self.root} has no table {', '.join(sorted(absent))}")
 
     def discover(self, wanted: Collection[Name] | None = None) -> Stock[StoredTable]:
-        """The tables as they are now, with sizes and partition columns. Of others than ``wanted``, no file is listed."""
+        """The tables as they are now, with sizes and partition columns. Only ``wanted`` ones have files listed."""
         self.require()
         if self.only is not None:
             wanted = {(self.schema, name) for name in self.only if wanted is None or (self.schema, name) in wanted}
@@ -84,7 +84,7 @@ class _Walk:
         top = self._entries(())
         if self._wanted is None:
             if parts := [name for (name,) in top if re.match(r"part-\d{5}|[^=]+=[^.]*$", name)]:
-                raise UnreadableSource(f"{self._folder.root} holds {parts[0]}, so it is a table and not a folder of them")
+                raise UnreadableSource(f"{self._folder.root} holds {parts[0]}, so it is itself a table")
             entries = top
         else:
             schemas = {schema for schema, _ in self._wanted}
@@ -113,7 +113,8 @@ class _Walk:
 
     def _listing(self, entries: list[Steps]) -> DataFrame:
         files = list_files(self._folder.spark, [self._path(steps) for steps in entries])
-        return files.selectExpr("*", f"slice(split(path, '/'), {depth_of(self._files.root) + 1}, length(path)) AS steps")
+        first = depth_of(self._files.root) + 1
+        return files.selectExpr("*", f"slice(split(path, '/'), {first}, length(path)) AS steps")
 
     def _may_be_schema(self, steps: Steps, schemas: Collection[str]) -> bool:
         is_named = steps[0] in schemas and self._name(steps) not in self._wanted
@@ -127,8 +128,9 @@ class _Walk:
         if not unclear:
             return known
         inside = files.where(f"size(steps) > 1 AND {one_of('steps[0]', unclear)}")
-        folders = inside.groupBy(*named(name="steps[0]")).agg(F.bool_or(_is_part(F.slice("steps", 2, 2))).alias("table"))
-        return known | {folder.name for folder in folders.where("NOT table").collect()}
+        is_table = F.bool_or(_is_part(F.slice("steps", 2, 2)))
+        folders = inside.groupBy(*named(name="steps[0]")).agg(is_table.alias("is_table"))
+        return known | {folder.name for folder in folders.where("NOT is_table").collect()}
 
     def _table(self, steps: Steps, found: Row | None) -> StoredTable | None:
         path, declared = self._path(steps), self._folder.declared.get(self._name(steps), Declaration())

@@ -123,8 +123,9 @@ class StoredTable:
     def _with_blank_lines(self, rows: DataFrame) -> DataFrame:
         """In a CSV file of one column a blank line is a row that holds null, but Spark's reader skips it."""
         spark, (column, *keys) = rows.sparkSession, map(quoted, rows.columns)
-        text = spark.read.schema(StructType([StructField(rows.columns[0], StringType()), *rows.schema[1:]]))
-        lines = text.text(literal(self.path), lineSep=self.declared.options.get("lineSep"), recursiveFileLookup=not keys)
+        as_text = StructType([StructField(rows.columns[0], StringType()), *rows.schema[1:]])
+        options = {"lineSep": self.declared.options.get("lineSep"), "recursiveFileLookup": not keys}
+        lines = spark.read.schema(as_text).text(literal(self.path), **options)
         within_value = F.regexp_count(F.col(column).cast("string"), F.lit(r"(?>\r\n|\r|\n)(?=[\r\n])"))
         blank = F.struct(F.lit(None).cast(rows.schema[0].dataType).alias(rows.columns[0]), *keys).alias("blank")
         skipped = (

@@ -20,7 +20,7 @@ from snapledger.functions.sql import named, spare_name
 from snapledger.schemas import BASE_TABLE, NAME
 from snapledger.session import PAGE_ROWS, UNION_WIDTH, concurrently, small_frame, union_all, with_settings
 from snapledger.sources.base import Name
-from snapledger.sources.formats import Declaration, StoredTable
+from snapledger.sources.formats import StoredTable
 from snapledger.sources.listing import depth_of, list_files
 from snapledger.sources.packed import PackedSource
 from snapledger.storage.files import literal
@@ -58,7 +58,8 @@ class Shape:
 
 def is_plain_parquet(table: StoredTable) -> bool:
     """Whether the table's footers say all about its columns and its number of rows."""
-    return table.format == "parquet" and table.declared in (Declaration(), Declaration("parquet")) and table.state.bytes > 0
+    is_declared = table.declared.columns or table.declared.options
+    return table.format == "parquet" and not is_declared and table.state.bytes > 0
 
 
 def shapes_of(spark: SparkSession, tables: Mapping[Name, StoredTable]) -> list[Shape]:

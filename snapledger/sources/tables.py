@@ -90,7 +90,8 @@ class TableSource(Source):
         source.require()
 
         def table(stored: StoredTable) -> SourceTable:
-            return SourceTable(partial(stored.load, spark), BASE_TABLE, stored.path, True, stored.partitions.names, stored)
+            layout = stored.partitions.names
+            return SourceTable(partial(stored.load, spark), path=stored.path, partition_by=layout, origin=stored)
 
         def discover(wanted: Collection[Name] | None) -> Stock[SourceTable]:
             tables, passed_over = source.discover(wanted)
@@ -103,7 +104,7 @@ class TableSource(Source):
         """The tables and permanent views of some ``schemas`` in the session's current catalog."""
 
         def table(entry: CatalogObject) -> SourceTable:
-            return SourceTable(entry.load, entry.table_type, entry.path, True, entry.partition_columns, entry)
+            return SourceTable(entry.load, entry.table_type, entry.path, partition_by=entry.layout, origin=entry)
 
         def discover(wanted: Collection[Name] | None) -> Stock[SourceTable]:
             return Stock({entry.name: table(entry) for entry in catalogs.discover(spark, schemas, wanted)})
@@ -175,12 +176,13 @@ class TableSource(Source):
 
         No rows are read. The state is null where files and definitions do not tell the whole story.
         """
-        in_catalog = {name: table.origin for name, table in self.tables.items() if isinstance(table.origin, CatalogObject)}
-        inputs = dict(zip(in_catalog, concurrently(self.spark, CatalogObject.inputs, in_catalog.values()), strict=True))
+        origins = [table.origin for table in self.tables.values() if isinstance(table.origin, CatalogObject)]
+        inputs = dict(concurrently(self.spark, lambda origin: (origin.name, origin.inputs()), origins))
         files = self._file_states(self.tables, also={path for found in inputs.values() for path in found.paths})
 
         def state(name: Name, table: SourceTable) -> str | None:
-            definitions, paths, complete = inputs.get(name, Inputs(frozenset(), frozenset([table.path]), bool(table.path)))
+            own_files = Inputs(frozenset(), frozenset([table.path]), complete=table.path is not None)
+            definitions, paths, complete = inputs.get(name, own_files)
             facts = sorted(definitions), [files[path] for path in sorted(paths)]
             return hashlib.sha256(repr(facts).encode()).hexdigest() if complete else None
 
@@ -244,7 +246,8 @@ class TableSource(Source):
     def _inventory(self, names: Collection[Name]) -> DataFrame:
         files, tables = self._file_states(names), {name: self.tables[name] for name in names}
         facts = [(*name, table.table_type, *files[table.path]) for name, table in tables.items()]
-        listed = small_frame(self.spark, facts, f"{_NAMES}, table_type string, bytes bigint, micros bigint, digest bigint")
+        columns = f"{_NAMES}, table_type string, bytes bigint, micros bigint, digest bigint"
+        listed = small_frame(self.spark, facts, columns)
         return listed.selectExpr(*NAME, "table_type", "bytes", "timestamp_micros(micros) AS last_altered")
 
     def _contents(self, names: Iterable[Name], hashing: bool) -> DataFrame:

@@ -5,6 +5,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +77,12 @@ class LogState:
             raise ConcurrentWrite(f"{self.table.root} has moved on since this call began")
 
     def append(self, rows: DataFrame, run_id: int, kind: str) -> None:
-        self.table.commit(self.table.stage(rows, run_id, kind), after=max(self.batches, default=None))
+        self.extend([self.table.stage(rows, run_id, kind)])
+
+    def extend(self, staged: Iterable[Batch]) -> None:
+        """Commit staged batches one after the other."""
+        for last, batch in pairwise([max(self.batches, default=None), *staged]):
+            self.table.commit(batch, after=last)
 
 
 class Store:

@@ -1,14 +1,13 @@
 """What all streaming jobs share: one folder for progress and results, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from snapledger.session import is_local
+from snapledger.session import is_local, temporarily
 from snapledger.storage.files import Remover
 
 _POLL_SECONDS = 0.05
@@ -54,7 +53,8 @@ class StreamJob(ABC):
             .foreachBatch(self.absorb)
             .trigger(**trigger)
         )
-        with _starting(self.spark, self.settings):
+        # A query copies the session's settings when it starts, so the session has its own back straight afterwards.
+        with _STARTING, temporarily(self.spark, {**_partitions_for_state(self.spark), **self.settings}):
             return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -73,25 +73,10 @@ class StreamJob(ABC):
             query.stop()
 
 
-@contextmanager
-def _starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session has its own back straight afterwards.
+def _partitions_for_state(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never coalesced, and each writes files in every batch.
 
-    State partitions are never coalesced, and each writes files in every batch. On one machine, a query therefore gets
-    no more partitions than cores. On a cluster the session's number holds.
+    On one machine, a query therefore gets no more partitions than cores. On a cluster the session's number holds.
     """
-    with _STARTING:
-        if is_local(spark):
-            partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
-            settings = {_PARTITIONS: str(partitions), **settings}
-        configured = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in configured.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    fewest = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    return {_PARTITIONS: str(fewest)} if is_local(spark) else {}

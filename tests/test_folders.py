@@ -122,7 +122,11 @@ def test_a_partition_column_that_the_files_repeat_is_read_from_the_files(spark,
 
 
 def test_blank_lines_of_a_single_column_are_rows(spark, tmp_path):
-    files = {"plain.csv": 'n\n1\n\n2\n"a\n\nb"\n""\n', "parted/k=01/x.csv": "n\r\n\r\n\r\n3\r\n", "wide.csv": "a,b\n\n1,2\n"}
+    files = {
+        "plain.csv": 'n\n1\n\n2\n"a\n\nb"\n""\n',
+        "parted/k=01/x.csv": "n\r\n\r\n\r\n3\r\n",
+        "wide.csv": "a,b\n\n1,2\n",
+    }
     tables = loaded(spark, lay_out(tmp_path, files), parted=Declaration(columns="n int"))
     assert rows(tables["plain"]) == [(None,), ("",), ("1",), ("2",), ("a\n\nb",)]
     assert rows(tables["parted"]) == [(None, "01"), (None, "01"), (3, "01")]
@@ -132,7 +136,10 @@ def test_blank_lines_of_a_single_column_are_rows(spark, tmp_path):
 def test_json_values_of_mixed_types_and_empty_objects_are_kept(spark, store, tmp_path):
     source = TableSource.from_folder(spark, str(tmp_path))
     for first, second in (("1", '"1"'), ('"1"', "1")):
-        lines = [f'{{"OBJECT<":"x","VOID":1,"empty":{{}},"mixed":{first}}}', f'{{"VOID":2,"deep":[{{"e":{{}}}}],"mixed":{second}}}']
+        lines = [
+            '{"OBJECT<":"x","VOID":1,"empty":{},"mixed":' + first + "}",
+            '{"VOID":2,"deep":[{"e":{}}],"mixed":' + second + "}",
+        ]
         lay_out(tmp_path, {"t.json": "\n".join(lines)})
         assert sync_database(source, store)
         assert rows(store.as_of().table("MAIN", "t"), "to_json(struct(*))") == [(line,) for line in lines]
@@ -164,7 +171,12 @@ def test_declared_types_apply_and_undeclared_columns_are_kept(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("files", "columns"),
-    [({"t.csv": "id\nx\n"}, "id int"), ({"t.csv": "id\n1\n"}, "other int"), ({"t.json": '{"id": "1"}'}, "id int"), ({"t.json": ""}, None)],
+    [
+        ({"t.csv": "id\nx\n"}, "id int"),
+        ({"t.csv": "id\n1\n"}, "other int"),
+        ({"t.json": '{"id": "1"}'}, "id int"),
+        ({"t.json": ""}, None),
+    ],
     ids=["text for a number", "unknown column", "quoted number", "no columns"],
 )
 def test_what_contradicts_or_needs_a_declaration_is_refused(spark, tmp_path, files, columns):

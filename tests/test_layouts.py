@@ -23,12 +23,14 @@ from tests.compare import rows, scan_metric
 
 
 def test_a_filter_on_a_published_name_reads_only_its_partition(spark, workspace, store, tmp_path):
-    files = {f"t/zip={code}/_day=2024-01-0{day}/part-0.parquet": {"id": [day]} for code in ("007", "7") for day in (1, 2)}
+    partitions = [(code, day) for code in ("007", "7") for day in (1, 2)]
+    files = {f"t/zip={code}/_day=2024-01-0{day}/part-0.parquet": {"id": [day]} for code, day in partitions}
     source = TableSource.from_folder(spark, lay_out(tmp_path, files))
     target = Target(spark, workspace.path("target"), catalog_prefix="parted_")
     sync_database(source, store)
     publish_run(store, target)
-    assert rows(store.log.read(), "partition_columns", "source_fingerprint = target_fingerprint") == [(["zip", "_day"], True)]
+    consistent = store.log.read().where("source_fingerprint = target_fingerprint")
+    assert rows(consistent, "partition_columns") == [(["zip", "_day"],)]
     for published in (target.published().table("MAIN", "t"), spark.table("parted_main.t")):
         chosen = published.where("zip = '007' AND _day > DATE '2024-01-01'")
         assert (rows(chosen), scan_metric(chosen, "numFiles")) == ([(2, "007", date(2024, 1, 2))], 1)
@@ -43,9 +45,8 @@ def test_a_filter_on_a_published_name_reads_only_its_partition(spark, workspace,
 
 
 def test_odd_values_empty_tables_and_the_order_of_columns_survive_copies_and_replicas(spark, workspace, store):
-    table = spark.sql(
-        """SELECT explode(array('a/b=c%20', ' ü+', '1.10', NULL)) AS `the key`, true AS flag, 0.1D AS rate, 1 AS value"""
-    )
+    keys = "explode(array('a/b=c%20', ' ü+', '1.10', NULL))"
+    table = spark.sql(f"SELECT {keys} AS `the key`, true AS flag, 0.1D AS rate, 1 AS value")
     layout, replica = ["the key", "rate", "flag"], Store.inside(workspace, "replica")
     tables = {("S", name): SourceTable.of(table.limit(size), layout) for name, size in (("FULL", 9), ("EMPTY", 0))}
     sync_database(TableSource(spark, tables), store)

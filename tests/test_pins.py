@@ -5,7 +5,16 @@ from random import Random
 
 import pytest
 
-from snapledger import Settings, Store, Target, compact_store, due_for_removal, publish_run, replicate_store, sync_database
+from snapledger import (
+    Settings,
+    Store,
+    Target,
+    compact_store,
+    due_for_removal,
+    publish_run,
+    replicate_store,
+    sync_database,
+)
 from snapledger.cli import main
 from snapledger.errors import ReadOnlyStore, RunNotFound
 from tests.builders import contents, january, local_path, packed, stored
@@ -57,7 +66,7 @@ def test_each_target_holds_its_snapshots_until_it_moves_on_or_is_released(worksp
     assert rows(three_runs.log.read().where("action = 'DROP'"), "count(*)") == [(3,)]
 
 
-def test_a_refresh_that_stops_before_its_views_follow_keeps_both_listings_pinned(spark, three_runs, tmp_path, monkeypatch):
+def test_a_refresh_that_stops_before_its_views_follow_pins_both_listings(spark, three_runs, tmp_path, monkeypatch):
     target = Target(spark, str(tmp_path), catalog_prefix="stopped_")
     publish_run(three_runs, target, selector=-2)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="connection lost"):
@@ -109,9 +118,11 @@ def test_the_command_line_deletes_only_through_the_function_that_the_owner_names
     assert main(compact) == 0
     due = capsys.readouterr().out
     assert stored(three_runs) == before
-    assert sorted(line.rpartition("=")[2] for line in due.split()) == ["A_000001", "A_000002", "B_000001", "S_2024_01_02"]
+    named = sorted(line.rpartition("=")[2] for line in due.split())
+    assert named == ["A_000001", "A_000002", "B_000001", "S_2024_01_02"]
     assert main([*compact, "--remove-with", f"{__name__}:delete_folder"]) == 0
-    assert (sorted(capsys.readouterr().out.split()), versions(three_runs)) == (sorted(due.split()), ["A3", "B2", "C1", "D1"])
+    assert sorted(capsys.readouterr().out.split()) == sorted(due.split())
+    assert versions(three_runs) == ["A3", "B2", "C1", "D1"]
 
 
 def test_every_published_name_stays_readable_through_a_random_history(spark, workspace, store):

@@ -63,9 +63,10 @@ def test_the_intake_knows_old_ids_from_its_state_and_reads_only_the_batch(spark,
     try:
         for number in range(4):
             # Ids that are scattered like hashes: one from every earlier poll, and 500 new ones.
-            ids = [n * 0x9E3779B97F4A7C15 % 2**63 for n in (*range(0, 500 * number, 500), *range(500 * number, 500 * number + 500))]
+            serials = [*range(0, 500 * number, 500), *range(500 * number, 500 * number + 500)]
+            polled = [{"request_id": serial * 0x9E3779B97F4A7C15 % 2**63} for serial in serials]
             shared = dict.fromkeys(OBJECT, "X") | {"request_ts": january(1), "polled_ts": january(1, number)}
-            records(spark, CHANGE_FEED, [{"request_id": n} for n in ids], **shared).coalesce(1).write.parquet(polls, "append")
+            records(spark, CHANGE_FEED, polled, **shared).coalesce(1).write.parquet(polls, "append")
             query.processAllAvailable()
             table = BatchTable(spark, workspace.path("job/requests"), CHANGE_FEED)
             fresh = [batch for batch in table.batches() if workspace.exists(table.folder(batch))]
@@ -85,9 +86,9 @@ def test_the_intake_knows_old_ids_from_its_state_and_reads_only_the_batch(spark,
 
 def test_an_intake_that_has_lost_its_state_refuses_to_land_requests_twice(spark, workspace):
     BatchTable(spark, workspace.path("job/requests"), CHANGE_FEED).append(small_frame(spark, [], CHANGE_FEED), 0)
-    workspace.make_folder(workspace.path("polls"))
+    polls = spark.readStream.schema(CHANGE_FEED).parquet(workspace.root)
     with pytest.raises(ValueError, match="state with their ids"):
-        RequestIntake(spark, workspace.path("job")).catch_up(spark.readStream.schema(CHANGE_FEED).parquet(workspace.path("polls")))
+        RequestIntake(spark, workspace.path("job")).catch_up(polls)
 
 
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, workspace, awkward_dir):
