@@ -21,7 +21,6 @@ from snapledger.llm.runtime import map_slices
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-EXCERPT_BYTES = 512
 
 _TRAINING_WINDOWS, _LABELLING_WINDOWS = 64, 768
 _LEARNING_RATE = 0.05
@@ -40,18 +39,20 @@ class LanguageModel:
         docs: DataFrame,
         rows_per_language: int = 500,
         sample_rows: int = 50_000,
+        windows_per_text: int = 16,
         hidden: int = 8,
         steps: int = 250,
         text: str = "text",
         label: str = "lang",
     ) -> Self:
-        """Learn from one excerpt each of at most ``rows_per_language`` texts per language, ``sample_rows`` in all.
+        """Learn from at most ``rows_per_language`` texts per language, ``sample_rows`` in all.
 
         The sample is drawn from all rows by a hash of the text, so it depends neither on their order nor on how often
-        a text repeats. Rows without a label or a letter teach nothing. With no other rows, the model knows no
-        language. ``hidden`` and ``steps`` suit a handful of languages; raise them for more.
+        a text repeats. Each sampled text gives ``windows_per_text`` windows, which are spread over its whole length.
+        Rows without a label or a letter teach nothing. With no other rows, the model knows no language. ``hidden`` and
+        ``steps`` suit a handful of languages; raise them for more.
         """
-        sample = _sample(docs, rows_per_language, sample_rows, text, label)
+        sample = training_windows(docs, rows_per_language, sample_rows, windows_per_text, text, label)
         if not sample:
             return cls((), None)
         languages = tuple(sorted({language for language, _ in sample}))
@@ -108,27 +109,34 @@ def keep_identified(
     return model.identify(docs, text, language, score).where(accepted).drop(language, score)
 
 
-def _sample(docs: DataFrame, per_language: int, most: int, text: str, label: str) -> list[tuple[str, bytes]]:
-    """Texts are hashed to ``per_language`` slots, and an aggregate keeps the least hash of each slot and language."""
+def training_windows(
+    docs: DataFrame, per_language: int, most: int, per_text: int, text: str = "text", label: str = "lang"
+) -> list[tuple[str, bytes]]:
+    """The sorted labels and windows that :meth:`LanguageModel.train` learns from.
+
+    Texts are hashed to ``per_language`` slots, and an aggregate keeps the least hash of each slot and language. A text
+    is divided into ``per_text`` equal parts, and a window starts at a hashed place in each.
+    """
     labelled = docs.where(column(label).isNotNull() & text_or_empty(text).rlike(r"\p{L}"))
     hashed = labelled.select(column(label).cast("string").alias("label"), utf8(text).alias("text"))
-    start = f"int(1 + pmod(hash(text), greatest(1, length(text) - {EXCERPT_BYTES})))"
-    slots = hashed.groupBy("label", F.pmod(F.xxhash64("text"), per_language).alias("slot"))
-    picks = slots.agg(F.expr(f"min_by(substring(text, {start}, {EXCERPT_BYTES}), xxhash64(text)) AS excerpt"))
-    return sorted((row.label, bytes(row.excerpt)) for row in picks.orderBy("slot", "label").take(most))
+    hashed = hashed.selectExpr("*", "xxhash64(text) AS hash", "bigint(length(text)) AS size")
+    start = f"int(1 + (part * size + pmod(xxhash64(hash, part), size)) div {per_text:d})"
+    windows = f"transform(sequence(0, {per_text - 1:d}), part -> substring(text, {start}, {WINDOW_BYTES}))"
+    slots = hashed.groupBy("label", F.pmod("hash", per_language).alias("slot"))
+    picks = slots.agg(F.expr(f"min_by({windows}, hash) AS windows")).orderBy("slot", "label").take(most)
+    return sorted((pick.label, bytes(window)) for pick in picks for window in pick.windows)
 
 
 def _training_batches(
     sample: list[tuple[str, bytes]], rng: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Endless random windows of a sorted sample, with every language equally likely."""
-    data, offsets = flat_bytes(pa.array([excerpt for _, excerpt in sample], pa.binary()))
+    """Endless random draws from the windows of a sorted sample, with every language equally likely."""
+    data, offsets = flat_bytes(pa.array([window for _, window in sample], pa.binary()))
     by_class = offsets_of(np.unique(np.array([label for label, _ in sample], object), return_counts=True)[1])
     while True:
         classes = rng.integers(len(by_class) - 1, size=_TRAINING_WINDOWS)
-        excerpts = rng.integers(by_class[classes], by_class[classes + 1])
-        ends = offsets[excerpts + 1]
-        yield _cut(data, rng.integers(offsets[excerpts], ends), ends), classes
+        drawn = rng.integers(by_class[classes], by_class[classes + 1])
+        yield _cut(data, offsets[drawn], offsets[drawn + 1]), classes
 
 
 def _windows(texts: pa.BinaryArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from snapledger.llm.gru import PAD, Network
-from snapledger.llm.language import LanguageModel, keep_identified
+from snapledger.llm.language import LanguageModel, keep_identified, training_windows
 from snapledger.session import small_frame
 from tests.compare import plan_of, rows
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, SYLLABLES, documents, prose, untouched_columns, with_clashes
@@ -37,6 +37,31 @@ def test_backpropagation_through_time_equals_numerical_derivatives():
             assert slopes[place] == pytest.approx((above - below) / 2e-6, abs=1e-7)
 
 
+def test_the_network_equals_a_plain_pass_over_one_byte_at_a_time():
+    network, text = Network.random(3, 4, np.random.default_rng(3), np.float64), b"one \xc3\xbc two"
+
+    def squash(values: np.ndarray) -> np.ndarray:
+        return values / (1 + abs(values))
+
+    def votes(direction: int, symbols: bytes) -> list[np.ndarray]:
+        state, result = np.zeros(3), []
+        for symbol in symbols:
+            given, recalled = network.embedding[:, direction, symbol], state @ network.recurrent[:, direction]
+            update, reset = (squash(given[:2] + recalled[:2]) + 1) / 2
+            state = (1 - update) * state + update * squash(given[2] + reset * recalled[2])
+            result.append(network.output[direction] @ state)
+        return result
+
+    odds = np.exp(np.add(votes(0, text), votes(1, text[::-1])[::-1]) + network.bias.T)
+    assert network.probabilities(np.array([list(text)]).T)[:, :, 0] == pytest.approx(odds / odds.sum(axis=1)[:, None])
+
+
+def test_training_windows_come_from_the_whole_of_a_long_text(spark):
+    text = "".join(letter * 20_000 for letter in "abcdefgh")
+    windows = training_windows(small_frame(spark, [(text, "aa")], LABELLED), per_language=5, most=5, per_text=8)
+    assert bytes(window[0] for _, window in windows) == b"abcdefgh"
+
+
 def test_a_position_sees_both_sides_and_no_padding():
     network = Network.random(4, 2, np.random.default_rng(2), dtype=np.float64)
     windows = ([1, 2, 3], [9, 2, 3], [1, 2, 9], [1, 2, 3, PAD])
