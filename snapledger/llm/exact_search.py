@@ -1,18 +1,23 @@
 """Exact top-k search by integer inner product, accumulated term at a time."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from fractions import Fraction
 from functools import partial
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from snapledger.llm.frames import spool
-from snapledger.llm.tiles import Tiling, Vectors, best, search_in_tiles, usable_vectors
+from snapledger.llm.tiles import Hits, Tiling, Vectors, search_in_tiles, usable_vectors
 
 # Queries are accumulated together until their dense score arrays hold so many cells.
 ACCUMULATOR_CELLS = 1 << 20
-# Below this squared length, neither an inner product nor any part of it overflows 64 bits.
-_LONGEST_SQUARED = 9e18
+# Two vectors whose lengths multiply to less than these have no partial sum beyond 32 or 64 bits.
+_FITS_32_BITS, _FITS_64_BITS = 2e9, 9e18
+_LARGEST_SCORE = 2**63 - 1
 
 
 def exact_top_k(
@@ -27,38 +32,80 @@ def exact_top_k(
     """Each query's ``k`` highest inner products, after every component ``x`` is turned into ``floor(scale * x)``.
 
     A shard of the corpus is inverted into one posting list per dimension. The non-zero terms of the queries scatter
-    these postings, weighted, into dense score arrays. A partition selects the best of each, and a window merges them.
+    these postings, weighted, into dense score arrays. A partition selects the best of each, and those are merged.
 
     Returns ``query_id``, ``rank`` (from 1, ties to the smaller id), ``vec_id`` and ``score``, with fewer than ``k``
-    rows if there are fewer candidates. A query never finds its own id. Rows with a null id, vector or component, a
-    non-finite component, or a length that could overflow a 64-bit score take no part. Of rows that share an id, the
-    greatest vector counts. Short vectors end in zeros, and other columns are ignored.
+    rows if there are fewer candidates. A query never finds its own id. Rows with a null id, vector or component or a
+    non-finite component take no part. Finite vectors of any length do, and the search fails only if a score that it
+    has to return does not fit into 64 bits. Of rows that share an id, the greatest vector counts. Short vectors end
+    in zeros, and other columns are ignored.
     """
+    queries, corpus = (spool(usable_vectors(rows, id_column, vector), "vectors") for rows in (queries, corpus))
+    ranked = search_in_tiles(queries, corpus, k, partial(InvertedShard, scale=scale), "long", tiling)
+    overflow = F.raise_error(F.format_string("the score of %d for query %d exceeds 64 bits", "vec_id", "query_id"))
+    return ranked.withColumn("score", F.when(F.abs("score") == _LARGEST_SCORE, overflow).otherwise(F.col("score")))
 
-    def quantised(rows: DataFrame) -> DataFrame:
-        scaled = usable_vectors(rows, id_column, vector).selectExpr("id", f"transform(vector, x -> {scale}D * x) AS v")
-        bounded = scaled.where(f"aggregate(v, 0D, (sum, x) -> sum + x * x) < {_LONGEST_SQUARED}")
-        return spool(bounded.selectExpr("id", "transform(v, x -> floor(x)) AS vector"), "vectors")
-
-    return search_in_tiles(quantised(queries), quantised(corpus), k, partial(accumulate, k=k), tiling)
-
-
-def accumulate(queries: Vectors, shard: Vectors, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The :data:`snapledger.llm.tiles.Search` of one tile."""
-    bound = np.linalg.norm(queries.matrix, axis=1).max() * np.linalg.norm(shard.matrix, axis=1).max()
-    number = np.int32 if bound < 2e9 else np.int64
-    postings = [(np.flatnonzero(term), term[term != 0].astype(number)[:, None]) for term in shard.matrix.T]
-    all_rows, together = np.arange(len(shard.ids)), max(1, ACCUMULATOR_CELLS // len(shard.ids))
-    for first in range(0, len(queries.ids), together):
-        group = queries.matrix[first : first + together].astype(number)
-        scores = np.zeros((len(shard.ids), len(group)), number)
-        for term in np.flatnonzero(group.any(axis=0)):
-            (rows, weights), asking = postings[term], np.flatnonzero(group[:, term])
-            # Whole rows are scattered much faster than single cells, so that pays unless the term is rare.
-            if 4 * len(asking) > len(group):
-                scores[rows] = scores.take(rows, axis=0) + weights * group[:, term].copy()
-            else:
-                scores[np.ix_(rows, asking)] += weights * group[asking, term]
-        for query_id, dense in zip(queries.ids[first:], scores.T, strict=False):
-            own = shard.row_of(query_id)
-            yield best(np.delete(all_rows, own), np.delete(dense, own), k)
+
+class InvertedShard:
+    """A :class:`snapledger.llm.tiles.ShardIndex`. Huge vectors have postings of their own, so they slow no others."""
+
+    def __init__(self, shard: Vectors, scale: float):
+        self._scale = scale
+        self._parts = [_Postings(part) for _, part in _quantised(shard, scale)]
+
+    def improve(self, queries: Vectors, found: Sequence[Hits], k: int) -> list[Hits]:
+        found = list(found)
+        for (places, asking), part in product(_quantised(queries, self._scale), self._parts):
+            for place, query_id, dense in zip(places, asking.ids, part.scores(asking.matrix), strict=True):
+                others = part.ids != query_id
+                found[place] = found[place].merged(part.ids[others], dense[others], k)
+        return found
+
+
+class _Postings:
+    """Per dimension, the rows in which it is not zero, with their weights."""
+
+    def __init__(self, vectors: Vectors):
+        self.ids, self._longest = vectors.ids, _longest(vectors.matrix)
+        weights = vectors.matrix.T.astype(_number_for(self._longest))
+        self._lists = [(np.flatnonzero(term).astype(np.int32), term[term != 0, None]) for term in weights]
+
+    def scores(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """Each query's score for every row. One that exceeds 64 bits is held at their limit."""
+        number = _number_for(_longest(queries) * self._longest)
+        together = max(1, ACCUMULATOR_CELLS // len(self.ids))
+        for first in range(0, len(queries), together):
+            group = queries[first : first + together].astype(number)
+            scores = np.zeros((len(self.ids), len(group)), number)
+            for term in np.flatnonzero((group != 0).any(axis=0)):
+                (rows, weights), asking = self._lists[term], np.flatnonzero(group[:, term])
+                # Whole rows are scattered much faster than single cells, so that pays unless the term is rare.
+                if 4 * len(asking) > len(group):
+                    scores[rows] = scores.take(rows, axis=0) + weights * group[:, term].copy()
+                else:
+                    scores[np.ix_(rows, asking)] += weights * group[asking, term]
+            yield from (scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE).astype(np.int64) if number is object else scores).T
+
+
+def _quantised(vectors: Vectors, scale: float) -> Iterator[tuple[np.ndarray, Vectors]]:
+    """The ordinary rows in 64-bit integers and the huge ones in Python's, each kind with its row numbers."""
+
+    def floor(x: float) -> int:
+        return math.floor(scale * x if math.isfinite(scale * x) else Fraction(scale) * Fraction(x))
+
+    with np.errstate(over="ignore"):
+        rounded = np.floor(scale * vectors.matrix)
+        is_huge = np.square(rounded).sum(axis=1) >= _FITS_64_BITS
+    if len(rows := np.flatnonzero(~is_huge)):
+        yield rows, Vectors(vectors.ids[rows], rounded[rows].astype(np.int64))
+    if len(rows := np.flatnonzero(is_huge)):
+        exact = [list(map(floor, vector)) for vector in vectors.matrix[rows].tolist()]
+        yield rows, Vectors(vectors.ids[rows], np.array(exact, object))
+
+
+def _longest(matrix: np.ndarray) -> float:
+    return math.inf if matrix.dtype == object else max(np.linalg.norm(matrix, axis=1).max(), 1)
+
+
+def _number_for(bound: float) -> type:
+    return np.int32 if bound < _FITS_32_BITS else np.int64 if bound < _FITS_64_BITS else object

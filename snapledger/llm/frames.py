@@ -1,22 +1,52 @@
 """DataFrame helpers that leave the caller's columns alone, whatever they are named."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import quoted, spare_name
 from snapledger.storage.files import Workspace
 
+_SPOOLED = "rows"
+_to_release: ContextVar[list[Workspace] | None] = ContextVar("to_release", default=None)
+
 
 def spool(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` as a Parquet table in the shared folder and read them from there.
 
     Unlike a checkpoint, the table is compressed, can be read by column, and tells the optimizer its size.
     """
-    path = Workspace(rows.sparkSession, purpose).path("rows")
+    path = spool_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spool_folder(spark: SparkSession, purpose: str) -> str:
+    """A new place in the shared folder for an intermediate table."""
+    workspace = Workspace(spark, purpose)
+    if (made := _to_release.get()) is not None:
+        made.append(workspace)
+    return workspace.path(_SPOOLED)
+
+
+@contextmanager
+def intermediates_released() -> Iterator[None]:
+    """At the end of a block, remove the intermediate tables that operators made within it.
+
+    An operator's result reads those tables, so it has to be written or collected inside the block.
+    """
+    token = _to_release.set(made := [])
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        for workspace in made:
+            workspace.remove(workspace.path(_SPOOLED))
+
+
 def column(name: str) -> Column:
     """The column of exactly that name, whatever characters it holds."""
     return F.col(quoted(name))

@@ -6,7 +6,7 @@ at most ``r / m`` bits in some substring, so probing around the query's substrin
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import count
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import offsets_of, ranges, run_borders
 from snapledger.llm.frames import spool
-from snapledger.llm.tiles import Tiling, Vectors, best, extent, search_in_tiles, usable_vectors
+from snapledger.llm.tiles import Hits, Tiling, Vectors, extent, search_in_tiles, usable_vectors
 
 _ROTATION_ROUNDS = 10
 _CALIBRATION_QUERIES = 200
@@ -59,7 +59,7 @@ def nearest_neighbours(
         for rows in (queries, corpus)
     )
     coder = Coder.learn(_sample(corpus, sample_rows), bits, recall, k)
-    return search_in_tiles(queries, corpus, k, partial(_search, coder=coder, k=k), tiling)
+    return search_in_tiles(queries, corpus, k, partial(HashedShard, coder=coder), "double", tiling)
 
 
 @dataclass(frozen=True)
@@ -144,26 +144,34 @@ class MultiIndex:
         return codes.view(f"u{self._bits // 8}") + (np.arange(self._tables) << self._bits)
 
 
-def _search(queries: Vectors, shard: Vectors, coder: Coder, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    index, lengths = MultiIndex(coder.codes(shard.matrix)), _lengths(shard.matrix)
-    longest, shortest = lengths.max(), lengths.min()
-    codes = coder.codes(queries.matrix)
-    for query_id, query, code, length in zip(*queries, codes, _lengths(queries.matrix), strict=True):
-        seen = np.zeros(len(shard.ids), bool)
-        seen[shard.row_of(query_id)] = True
-        rows, scores, radius = np.empty(0, np.intp), np.empty(0), coder.radius(-1)
-        for flips in count():
-            if (found := index.probe(code, flips, radius)) is None:
-                break
-            found = np.sort(found.compress(~seen.take(found)).astype(np.int32))
-            found = found.take(run_borders(found)[:-1])
-            seen[found] = True
-            # Summed row by row, so that equal vectors get equal scores wherever they lie.
-            exact = np.einsum("ij,j->i", shard.matrix.take(found, axis=0), query)
-            rows, scores = best(np.append(rows, found), np.append(scores, exact), k)
-            if len(rows) == k:
-                radius = min(radius, coder.radius(scores[-1] / length / (longest if scores[-1] > 0 else shortest)))
-        yield rows, scores
+class HashedShard:
+    """A :class:`snapledger.llm.tiles.ShardIndex`. What a query has found in earlier shards narrows its radius here."""
+
+    def __init__(self, shard: Vectors, coder: Coder):
+        self._shard, self._coder, self._index = shard, coder, MultiIndex(coder.codes(shard.matrix))
+        lengths = _lengths(shard.matrix)
+        self._longest, self._shortest = lengths.max(), lengths.min()
+
+    def improve(self, queries: Vectors, found: Sequence[Hits], k: int) -> Iterator[Hits]:
+        shard, codes = self._shard, self._coder.codes(queries.matrix)
+        for query_id, query, code, length, hits in zip(*queries, codes, _lengths(queries.matrix), found, strict=True):
+            seen = np.zeros(len(shard.ids), bool)
+            seen[shard.row_of(query_id)] = True
+            radius = self._coder.radius(-1)
+            for flips in count():
+                if len(hits.ids) == k:
+                    bar = hits.scores[-1]
+                    cosine = bar / length / (self._longest if bar > 0 else self._shortest)
+                    radius = min(radius, self._coder.radius(cosine))
+                if (rows := self._index.probe(code, flips, radius)) is None:
+                    break
+                rows = np.sort(rows.compress(~seen.take(rows)).astype(np.int32))
+                rows = rows.take(run_borders(rows)[:-1])
+                seen[rows] = True
+                # Summed row by row, so that equal vectors get equal scores wherever they lie.
+                exact = np.einsum("ij,j->i", shard.matrix.take(rows, axis=0), query)
+                hits = hits.merged(shard.ids.take(rows), exact, k)
+            yield hits
 
 
 def _sample(corpus: DataFrame, most: int) -> np.ndarray:

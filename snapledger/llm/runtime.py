@@ -6,12 +6,14 @@ import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from urllib.parse import quote
 from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,12 @@ def prepare_workers(spark: SparkSession) -> None:
     _shipped.add(context)
 
 
+def file_system_of(uri: str) -> tuple[FileSystem, str]:
+    """For Python on executors: the file system and path behind a Hadoop path, which is not percent-encoded."""
+    scheme, rest = uri.split(":", 1)
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 def map_slices(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], values: Column, returns: str, limit: int = SLICE_BYTES
 ) -> Column:

@@ -1,22 +1,33 @@
-"""Searching any number of queries against any number of vectors, one bounded tile per task."""
+"""Searching any number of queries against any number of vectors, one bounded tile at a time.
+
+The corpus is shuffled once, into shards, and each shard's index is built once and stored in the shared folder. A task
+holds one block of queries with their best rows so far, and streams stored indexes past it. So the shuffle grows with
+the number of vectors, although every query meets every shard.
+"""
 
 import math
-from collections.abc import Callable, Iterable
+import pickle
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapledger.llm.frames import column
-from snapledger.llm.runtime import prepare_workers
+from snapledger.llm.frames import column, spool_folder
+from snapledger.llm.runtime import file_system_of, prepare_workers
 
 _MOST_TASKS = 1 << 17
+# Shards are dealt into lanes only until there are so many tasks per core.
+_TASKS_PER_CORE = 4
+_PIECE_BYTES = 1 << 20
 
 
 class Vectors(NamedTuple):
@@ -30,8 +41,27 @@ class Vectors(NamedTuple):
         return np.arange(np.searchsorted(self.ids, vec_id), np.searchsorted(self.ids, vec_id, "right"))
 
 
-# From queries and a shard to each query's best rows of the shard and their scores.
-Search = Callable[[Vectors, Vectors], Iterable[tuple[np.ndarray, np.ndarray]]]
+class Hits(NamedTuple):
+    """A query's best rows, highest score first, ties to the lower id."""
+
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def merged(self, ids: np.ndarray, scores: np.ndarray, k: int) -> "Hits":
+        """The ``k`` best of these and some further rows."""
+        if len(scores) > k:
+            enough = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
+            ids, scores = ids[enough], scores[enough]
+        ids, scores = np.append(self.ids, ids), np.append(self.scores, scores)
+        order = np.lexsort((ids, -scores))[:k]
+        return Hits(ids[order], scores[order])
+
+
+class ShardIndex(Protocol):
+    """What is built from one shard."""
+
+    def improve(self, queries: Vectors, found: Sequence[Hits], k: int) -> Iterable[Hits]:
+        """Each query's ``k`` best rows among those ``found`` so far and those of this shard, but never its own."""
 
 
 @dataclass(frozen=True)
@@ -57,57 +87,65 @@ def extent(vectors: DataFrame) -> tuple[int, int]:
     return tuple(vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first())
 
 
-def search_in_tiles(queries: DataFrame, corpus: DataFrame, k: int, search: Search, tiling: Tiling) -> DataFrame:
-    """Run ``search`` on every tile and merge the results to ``query_id``, ``rank``, ``vec_id`` and ``score``.
+def search_in_tiles(
+    queries: DataFrame, corpus: DataFrame, k: int, build: Callable[[Vectors], ShardIndex], score: str, tiling: Tiling
+) -> DataFrame:
+    """Each query's ``k`` best rows as ``query_id``, ``rank``, ``vec_id`` and a ``score`` of the given SQL type.
 
-    Rows are dealt by id, so equal vectors do not crowd a tile. Each task passes on at most ``k`` rows per query.
+    Rows are dealt by id, so equal vectors do not crowd a tile. Where there are too few blocks to keep the cluster busy,
+    the shards are dealt into lanes, and each block is searched once per lane.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    spark, number = corpus.sparkSession, corpus.schema["vector"].dataType.elementType.simpleString()
-    (n_queries, _), (n_rows, width) = extent(queries), extent(corpus)
+    (n_queries, query_width), (n_rows, corpus_width) = extent(queries), extent(corpus)
+    width, cores = max(query_width, corpus_width, 1), corpus.sparkSession.sparkContext.defaultParallelism
     shards = max(1, math.ceil(n_rows * width / tiling.shard_components))
-    blocks = max(math.ceil(n_queries / tiling.block_queries), math.ceil(spark.sparkContext.defaultParallelism / shards))
-    columns = f"query_id long, vec_id long, score {number}"
+    blocks = max(math.ceil(n_queries / tiling.block_queries), math.ceil(cores / shards))
+    lanes = min(shards, math.ceil(_TASKS_PER_CORE * cores / blocks))
+    prepare_workers(corpus.sparkSession)
+    folder, columns = _store_indexes(corpus, shards, width, build), f"query_id long, vec_id long, score {score}"
     layout = to_arrow_schema(StructType.fromDDL(columns))
 
-    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not block.num_rows or not shard.num_rows:
-            return layout.empty_table()
-        asking, held = _as_matrices(block.select(["query_id", "query"]), shard.select(["id", "vector"]))
-        rows, scores = zip(*search(asking, held), strict=True)
-        query_ids = np.repeat(asking.ids, [len(found) for found in rows])
-        return pa.table([query_ids, held.ids[np.concatenate(rows)], np.concatenate(scores)], schema=layout)
-
-    block, shard = f"pmod(xxhash64(id), {blocks})", f"pmod(xxhash64(id), {shards})"
-    in_block = f"sequence({block} * {shards}, ({block} + 1) * {shards} - 1)"
-    in_shard = f"sequence({shard}, {blocks * shards - 1}, {shards})"
-    # Tiles are costly for their size. A fixed number of spare partitions keeps two from ending up in one task.
-    tasks = min(8 * blocks * shards, _MOST_TASKS)
-    left = queries.selectExpr("id AS query_id", "vector AS query", f"explode({in_block}) AS tile")
-    right = corpus.selectExpr("id", "vector", f"explode({in_shard}) AS tile")
-    tiles = left.repartition(tasks, "tile").groupBy("tile").cogroup(right.repartition(tasks, "tile").groupBy("tile"))
-    prepare_workers(spark)
+    def search_block(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        asking, (files, root) = _as_vectors(block, width), file_system_of(folder)
+        found = [Hits(np.empty(0, np.int64), np.empty(0, np.int64))] * len(asking.ids)
+        for shard in range(key[0].as_py() % lanes, shards, lanes):
+            if files.get_file_info(path := f"{root}/shard={shard}").type == FileType.Directory:
+                pieces = pq.read_table(path, filesystem=files, partitioning=None).sort_by("number")["piece"]
+                found = list(pickle.loads(b"".join(pieces.to_pylist())).improve(asking, found, k))
+        query_ids = np.repeat(asking.ids, [len(hits.ids) for hits in found])
+        return pa.table([query_ids, *map(np.concatenate, zip(*found, strict=True))], schema=layout)
+
+    first = f"pmod(xxhash64(id), {blocks}) * {lanes}"
+    tasks = queries.selectExpr("*", f"explode(sequence({first}, {first} + {lanes - 1})) AS task")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-    return tiles.applyInArrow(search_tile, columns).select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
-
-
-def best(rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores and their rows, highest first, ties to the lower row."""
-    if len(scores) > k:
-        enough = np.flatnonzero(scores >= np.partition(scores, -k)[-k])
-        rows, scores = rows[enough], scores[enough]
-    order = np.lexsort((rows, -scores))[:k]
-    return rows[order], scores[order]
-
-
-def _as_matrices(*tables: pa.Table) -> list[Vectors]:
-    """Tables of ids and vectors as matrices of one width; shorter vectors end in zeros."""
-    width, result = max(pc.max(pc.list_value_length(table[1])).as_py() for table in tables), []
-    for table in tables:
-        ids, vectors = table.sort_by(table.column_names[0]).columns
-        values = pc.list_flatten(vectors).to_numpy()
-        matrix = np.zeros((len(ids), width), values.dtype)
-        matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = values
-        result.append(Vectors(ids.to_numpy(), matrix))
-    return result
+    hits = _apart(tasks, "task", blocks * lanes).applyInArrow(search_block, columns)
+    return hits.select("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+
+def _store_indexes(corpus: DataFrame, shards: int, width: int, build: Callable[[Vectors], ShardIndex]) -> str:
+    """Write a table with a partition for each shard that has rows, which holds its index in numbered pieces."""
+
+    def index(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+        content = pickle.dumps(build(_as_vectors(shard, width)))
+        pieces = [content[start : start + _PIECE_BYTES] for start in range(0, len(content), _PIECE_BYTES)]
+        return pa.table({"shard": pa.repeat(key[0], len(pieces)), "number": np.arange(len(pieces)), "piece": pieces})
+
+    folder = spool_folder(corpus.sparkSession, "indexes")
+    dealt = corpus.withColumn("shard", F.pmod(F.xxhash64("id"), shards))
+    indexes = _apart(dealt, "shard", shards).applyInArrow(index, "shard long, number long, piece binary")
+    indexes.write.parquet(folder, partitionBy="shard")
+    return folder
+
+
+def _apart(rows: DataFrame, key: str, groups: int) -> GroupedData:
+    """These groups are costly for their size. A fixed number of spare partitions keeps two out of one task."""
+    return rows.repartition(min(8 * groups, _MOST_TASKS), key).groupBy(key)
+
+
+def _as_vectors(table: pa.Table, width: int) -> Vectors:
+    """Shorter vectors end in zeros."""
+    ids, vectors = table.select(["id", "vector"]).sort_by("id").columns
+    matrix = np.zeros((len(ids), width))
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+    return Vectors(ids.to_numpy(), matrix)

@@ -11,12 +11,10 @@ import io
 import json
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from snapledger.llm.arrays import offsets_of
 from snapledger.llm.frames import column, spool, utf8
-from snapledger.llm.runtime import ROW_BYTES, SLICE_BYTES, prepare_workers, slice_borders
+from snapledger.llm.runtime import ROW_BYTES, SLICE_BYTES, file_system_of, prepare_workers, slice_borders
 from snapledger.llm.seekable import FrameReader, FrameWriter
 from snapledger.llm.tokenizing import TokenizerFile, closed_documents
 from snapledger.operators.ordered import Groups, Running
@@ -112,7 +110,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
 
 def _write_shard(uri: str, documents: Iterator[Document], id_bytes: int, limit: int) -> tuple[list[int | None], int]:
     """Write documents until the shard is full, and return their ids and their number of tokens."""
-    system, path = _locate(uri)
+    system, path = file_system_of(uri)
     doc_ids, n_tokens = [], 0
     with system.open_output_stream(path, compression=None, buffer_size=1 << 20) as sink:
         writer = FrameWriter(sink)
@@ -127,7 +125,7 @@ def _write_shard(uri: str, documents: Iterator[Document], id_bytes: int, limit:
 
 
 def _read_shard(uri: str, start: int, frames: list[int] | None, layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    system, path = _locate(uri)
+    system, path = file_system_of(uri)
     with system.open_input_file(path) as source:
         reader = FrameReader(source if frames else io.BufferedReader(source, SLICE_BYTES))
         note = json.loads(reader.note())
@@ -139,9 +137,3 @@ def _read_shard(uri: str, start: int, frames: list[int] | None, layout: pa.Schem
             part = numbers[first:end]
             ids = [np.frombuffer(reader.record(number), stored_as).astype("<u4").tobytes() for number in part]
             yield pa.record_batch([doc_ids.take(part), starts[part], lengths[part], ids], schema=layout)
-
-
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """The file system and path behind a Hadoop path, which is not percent-encoded."""
-    scheme, rest = uri.split(":", 1)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")

@@ -5,9 +5,9 @@ from itertools import count, takewhile
 import numpy as np
 import pytest
 
-from snapledger.llm.exact_search import exact_top_k
+from snapledger.llm.exact_search import InvertedShard, exact_top_k
 from snapledger.llm.hash_search import MultiIndex, nearest_neighbours
-from snapledger.llm.tiles import Tiling
+from snapledger.llm.tiles import Tiling, search_in_tiles
 from snapledger.session import small_frame
 from tests.compare import rows
 from tests.llm.corpus import with_clashes
@@ -44,13 +44,37 @@ def test_exact_search_equals_brute_force_over_many_tiles(spark, density, size):
 
 
 def test_exact_search_on_odd_rows(spark):
-    odd = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-0.001]), (2, [-5.0]), (3, []), (4, [1e30, 0.0]), *UNUSABLE]
+    odd = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-0.001]), (2, [-5.0]), (3, []), *UNUSABLE]
     vectors = with_clashes(small_frame(spark, odd, VECTORS))
     assert rows(exact_top_k(vectors, vectors, 5)) == [
         (1, 1, 3, 0), (1, 2, 2, -256), (2, 1, 3, 0), (2, 2, 1, -256), (3, 1, 1, 0), (3, 2, 2, 0)
     ]
 
 
+def test_huge_vectors_are_scored_exactly_and_only_a_returned_overflow_fails(spark):
+    huge = [[1, 0, 0], [0.5, 2e7, 0], [0.25, 1e308, -1e308], [-1e30, 0, 0], [2, 0, 0], [1, 1e7, 1e7]]
+    vectors = table(spark, np.array(huge))
+    assert rows(exact_top_k(vectors.where("vec_id = 0"), vectors, 4)) == [
+        (0, 1, 4, 131072), (0, 2, 5, 65536), (0, 3, 1, 32768), (0, 4, 2, 16384)
+    ]
+    assert rows(exact_top_k(vectors.where("vec_id = 5"), vectors.where("vec_id = 2"), 1)) == [(5, 1, 2, 16384)]
+    with pytest.raises(Exception, match="score of 3 for query 0 exceeds 64 bits"):
+        rows(exact_top_k(vectors.where("vec_id = 0"), vectors, 5))
+
+
+def test_the_corpus_moves_once_and_each_index_is_built_once_for_any_number_of_blocks(spark):
+    matrix, built = np.random.default_rng(6).normal(size=(400, 10)), spark.sparkContext.accumulator(0)
+    vectors = table(spark, matrix).toDF("id", "vector")
+
+    def build(shard):
+        built.add(len(shard.ids))
+        return InvertedShard(shard, 256)
+
+    found = search_in_tiles(vectors, vectors, 3, build, "long", Tiling(shard_components=1000, block_queries=8))
+    assert rows(found) == brute_force(np.floor(256 * matrix).astype(np.int64), 1, 3)
+    assert built.value == 400
+
+
 @pytest.mark.parametrize("size", [500, 9000], ids=["narrow substrings", "wide substrings"])
 @pytest.mark.parametrize("radius", [0, 7, 8, 31, 50, 128])
 def test_probing_retrieves_exactly_the_codes_within_the_radius(size, radius):
