@@ -1,41 +1,47 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
-A text is its words (see :mod:`snapledger.llm.words`) and one end token. Words and n-grams are known by 63-bit hashes,
-whose range is cut into shards. Beside its part of the filter, a shard keeps the exact counts of its single tokens,
-which give an add-one unigram baseline for every score.
+The filter grows with the corpus, and a broadcast may not. At every size, workers get as much of the model as fits into
+a fixed number of bytes, and probe that themselves. Only the rare keys of the shards that did not fit travel to those
+shards. Scores do not depend on how much is broadcast. Exact counts of single tokens give each an add-one baseline.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.sql import spare_name
-from snapledger.llm.arrays import run_borders
-from snapledger.llm.bloom import Coding, LogFrequencyFilter, build_shard, shard_of
+from snapledger.functions.sql import named, spare_name
+from snapledger.llm.arrays import binary_array, flat_bytes, offsets_of, run_borders
+from snapledger.llm.bloom import Coding, LogFrequencyFilter, build_shard
 from snapledger.llm.frames import spool, utf8, with_fields
-from snapledger.llm.key_runs import RUN_COLUMNS, from_runs, merged_runs, to_runs
+from snapledger.llm.key_runs import RUN_COLUMNS, from_runs, merged_runs
+from snapledger.llm.ngram_counts import BroadcastCounts, KeySpace, ShardCounts, added_up, is_token
 from snapledger.llm.runtime import map_slices, prepare_workers, slices
-from snapledger.llm.words import GOLDEN_GAMMA, hashed_words, scrambled
 from snapledger.operators.skew import join_lookup
+from snapledger.session import temporarily
 
 BROADCAST_BYTES = 192 << 20
 # Bytes of text per shard of the model, per pre-aggregated run of counts, and per round of probes.
 SHARD_TEXT_BYTES, COUNTING_BYTES, SCORING_BYTES = 4 << 20, 6 << 20, 2 << 20
+# From this count on, a key's answer may be broadcast without its shard. It then takes so many bytes.
+FREQUENT_COUNT, _ANSWER_BYTES = 16, 17
 
-_SHARDS = "shard long, bits binary, tokens binary, total long, kinds long"
+_SHARDS = """
+    shard long, bits binary, tokens binary, frequent array<struct<key long, count long, level short>>,
+    total long, kinds long, bytes long
+"""
+_ANSWERS = "block long, shard long, levels binary, counts array<long>"
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
-# The lowest bit of a key marks single tokens. The start of a text is context only, and not a token.
-_TOKEN_BIT = np.uint64(1)
-_START, _END = scrambled(np.array([1, 2], np.uint64)) & ~_TOKEN_BIT | np.array([0, 1], np.uint64)
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-# From keys to their levels in the filter and, for single tokens, their exact counts.
+# From sorted keys to their levels in the filter and, for single tokens, their exact counts.
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
@@ -46,15 +52,14 @@ class Scorer:
     ``P(w | h) = (c(h w) + prior * P(w | h without its first word)) / (c(h) + prior)``, down to add-one unigrams.
     """
 
-    order: int
+    space: KeySpace
     prior: float
     coding: Coding
-    shards: int
     train_tokens: int
     distinct_tokens: int
 
     def score(self, texts: pa.BinaryArray, lookup: Lookup) -> pa.StructArray:
-        keys, offsets = _ngram_keys(texts, self.order)
+        keys, offsets = self.space.keys(texts)
         distinct, places = np.unique(keys, return_inverse=True)
         levels, exact = lookup(distinct)
         counts, exact = self.coding.counts(levels[places]), exact[places[0]]
@@ -82,7 +87,7 @@ class NgramModel:
 
     table: DataFrame
     scorer: Scorer
-    size_bytes: int
+    largest_shard_bytes: int
 
     @classmethod
     def train(
@@ -90,129 +95,151 @@ class NgramModel:
     ) -> Self:
         """Count every n-gram of up to ``order`` tokens in all texts, and build the filter shard by shard.
 
-        Tasks add up equal n-grams before the shuffle, so a frequent one costs no more than a rare one. A null or
-        empty text is the end token alone, and repeated rows count each time. Without rows the model is empty, and
-        gives every token the probability 1.
+        Equal n-grams are added up within each slice of a task, and repeated ones also across its slices, so even the
+        commonest sends one count per task. A null or empty text is the end token alone, and repeated rows count each
+        time. Without rows the model is empty, and gives every token the probability 1.
         """
         if order < 1 or prior <= 0:
             raise ValueError("order and prior must be positive")
-        texts = docs.select(utf8(text).alias("text"))
-        shards = _parts_for(texts, SHARD_TEXT_BYTES)
+        spark, texts = docs.sparkSession, docs.select(utf8(text).alias("text"))
+        size = texts.selectExpr("sum(length(text) + 8L)").first()[0] or 0
+        space = KeySpace(order, max(math.ceil(size / SHARD_TEXT_BYTES), spark.sparkContext.defaultParallelism))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in slices(batch["text"], COUNTING_BYTES):
-                    yield _by_shard(shards, *np.unique(_ngram_keys(part, order)[0], return_counts=True))
+            return space.counted(part for batch in batches for part in slices(batch["text"], COUNTING_BYTES))
 
         def build(key: tuple[pa.Scalar, ...], runs: pa.Table) -> pa.Table:
-            keys, counts = merged_runs(runs, values=1)
-            borders = run_borders(keys)[:-1]
-            keys, counts = keys[borders], np.add.reduceat(counts, borders)
-            tokens = np.stack([keys, counts])[:, keys & _TOKEN_BIT != 0]
-            row = {"shard": key[0].as_py(), "bits": build_shard(keys, counts, coding), "tokens": tokens.tobytes()}
-            return pa.Table.from_pylist([row | {"total": int(tokens[1].sum()), "kinds": tokens.shape[1]}])
-
-        prepare_workers(docs.sparkSession)
+            return _shard_row(key[0].as_py(), *added_up(*merged_runs(runs, values=1)), coding)
+
+        prepare_workers(spark)
         runs = texts.mapInArrow(count, f"shard long, {RUN_COLUMNS}").groupBy("shard")
-        table = spool(runs.applyInArrow(build, _SHARDS), "ngrams")
-        sums = table.selectExpr("sum(total)", "sum(kinds)", "sum(length(bits) + length(tokens))").first()
-        train_tokens, distinct_tokens, size_bytes = (value or 0 for value in sums)
-        return cls(table, Scorer(order, prior, coding, shards, train_tokens, distinct_tokens), size_bytes)
+        table = _spool_and_free(runs.applyInArrow(build, _SHARDS), "ngrams")
+        figures = table.selectExpr("sum(total)", "sum(kinds)", "max(bytes)").first()
+        train_tokens, distinct_tokens, largest = (value or 0 for value in figures)
+        return cls(table, Scorer(space, prior, coding, train_tokens, distinct_tokens), largest)
 
     def score(self, docs: DataFrame, text: str = "text", broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Add ``score``, the log10 probability of each whole text, and the figures of the unigram baseline.
 
-        Those are ``n_tokens``, ``n_known`` (tokens seen in training) and ``base_score``. A model of at most
-        ``broadcast_bytes`` is broadcast, and nothing is shuffled. A larger one stays where it is, and the probes
-        travel to its shards; the results are the same. A null or empty text is the end token alone. Every row is
-        kept, repeated ones too, and columns that already have these four names are replaced.
+        Those are ``n_tokens``, ``n_known`` (tokens seen in training) and ``base_score``. At most ``broadcast_bytes``
+        of the model are broadcast; if that is all of it, nothing is shuffled. A null or empty text is the end token
+        alone. Every row is kept, repeated ones too, and columns that already have these four names are replaced.
         """
-        if self.size_bytes > broadcast_bytes:
-            return self._score_at_shards(docs, text)
-        spark, scorer = docs.sparkSession, self.scorer
-        shared = spark.sparkContext.broadcast(_Counts(scorer, self.table.toLocalIterator()))
+        spark, scorer, shards = docs.sparkSession, self.scorer, self.scorer.space.shards
+        fits = self.largest_shard_bytes * shards <= broadcast_bytes
+        held = shards if fits else max(broadcast_bytes, 0) // 2 // max(self.largest_shard_bytes, 1)
+        rows = self.table.where(F.col("shard") < held).select("shard", "bits", "tokens").toLocalIterator()
+        frequent = self._most_frequent(held, broadcast_bytes // 2 // _ANSWER_BYTES)
+        counts = BroadcastCounts(ShardCounts(scorer.coding, shards, rows), shards, held, frequent)
+        shared = spark.sparkContext.broadcast(counts)
+        if not fits:
+            return self._score_with_answers(docs, text, shared, held)
 
         def work(texts: pa.BinaryArray) -> pa.StructArray:
-            return scorer.score(texts, shared.value)
+            return scorer.score(texts, shared.value.look_up)
 
         return with_fields(docs, map_slices(spark, work, utf8(text), _SCORES, SCORING_BYTES))
 
-    def _score_at_shards(self, docs: DataFrame, text: str) -> DataFrame:
-        """Deal the distinct texts into blocks. Each block asks the shards about its n-grams, and scores the answers."""
+    def _most_frequent(self, first_shard: int, most: int) -> pa.Table:
+        """At most so many keys of the later shards, taken by whole powers of two of their counts from the top."""
+        keys = self.table.where(F.col("shard") >= first_shard).selectExpr("inline(frequent)")
+        magnitudes = keys.groupBy(*named(magnitude="floor(log2(count))")).count().collect()
+        taken = [magnitude for magnitude, _ in magnitudes if sum(n for m, n in magnitudes if m >= magnitude) <= most]
+        return keys.where(F.expr("floor(log2(count))").isin(taken)).toArrow()
+
+    def _score_with_answers(self, docs: DataFrame, text: str, shared: Broadcast, held: int) -> DataFrame:
+        """Store the texts in compressed blocks. Each asks for what the broadcast lacks, and scores the answers."""
         scorer, digest, scores = self.scorer, spare_name(docs, "_digest"), spare_name(docs, "_scores")
-        keyed = docs.withColumn(digest, F.unhex(F.sha2(utf8(text), 256)))
-        texts = keyed.select(F.col(digest).alias("digest"), utf8(text).alias("text"))
-        blocks = _parts_for(texts, SCORING_BYTES)
-        texts = spool(texts.distinct().withColumn("block", F.pmod(F.xxhash64("digest"), blocks)), "blocks")
+        keyed, space = docs.withColumn(digest, F.unhex(F.sha2(utf8(text), 256))), scorer.space
+        blocks = _stored_blocks(keyed.select(F.col(digest).alias("digest"), utf8(text).alias("text")), SCORING_BYTES)
 
-        def ask(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-            keys = np.sort(_ngram_keys(block["text"].combine_chunks(), scorer.order)[0], axis=None)
-            questions = _by_shard(scorer.shards, keys[run_borders(keys)[:-1]])
-            return pa.table(questions.append_column("asker", pa.repeat(key[0], len(questions))))
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block, content in (row for batch in batches for row in zip(batch["block"], batch["content"])):
+                keys = np.sort(space.keys(_opened(content)["text"])[0], axis=None)
+                keys = keys[run_borders(keys)[:-1]]
+                runs = space.runs(keys[shared.value.lacks(keys)])
+                yield runs.append_column("block", pa.repeat(block, len(runs)))
 
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            lookup = _Counts(scorer, shard.to_pylist())
-            (keys,), origins = from_runs(questions, values=0)
-            return pa.table(to_runs("asker", questions["asker"].to_numpy()[origins], keys, *lookup(keys)))
+            return _answers(questions, ShardCounts(scorer.coding, space.shards, shard.to_pylist()))
 
         def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            _, levels, exact = merged_runs(answers, values=2)
-            result = scorer.score(block["text"].combine_chunks(), lambda _: (levels, exact))
-            return pa.table({digest: block["digest"], scores: result})
-
-        # With more blocks than shards, shards are repeated in lanes, so that no task gets more than a block's probes.
-        lanes = math.ceil(blocks / scorer.shards)
-        questions = texts.groupBy("block").applyInArrow(ask, f"shard long, {RUN_COLUMNS}, asker long")
-        questions = questions.withColumn("lane", F.col("asker") % lanes).groupBy("shard", "lane")
-        shards = self.table.selectExpr("*", f"explode(sequence(0L, {lanes - 1})) AS lane").groupBy("shard", "lane")
-        answers = questions.cogroup(shards).applyInArrow(answer, f"asker long, {RUN_COLUMNS}").groupBy("asker")
-        answered = texts.groupBy("block").cogroup(answers)
-        scored = answered.applyInArrow(finish, f"{digest} binary, {scores} struct<{_SCORES}>")
+            texts = _opened(block["content"][0])
+            result = scorer.score(texts["text"], lambda keys: _with_answers(keys, shared.value, answers))
+            return pa.table({digest: texts["digest"], scores: result})
+
+        # Where far more text is scored than was learned, shards are repeated in lanes, which bounds each one's probes.
+        lanes = max(1, blocks.count() * SCORING_BYTES // (space.shards * SHARD_TEXT_BYTES))
+        questions = blocks.mapInArrow(ask, f"shard long, {RUN_COLUMNS}, block long")
+        asked = questions.withColumn("lane", F.pmod(F.xxhash64("block"), lanes)).groupBy("shard", "lane")
+        remote = self.table.where(F.col("shard") >= held)
+        shards = remote.selectExpr("shard", "bits", "tokens", f"explode(sequence(0L, {lanes - 1})) AS lane")
+        answering = asked.cogroup(shards.groupBy("shard", "lane")).applyInArrow(answer, _ANSWERS)
+        answers = _spool_and_free(answering, "answers")
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        scored = answered.applyInArrow(finish, f"{digest} binary, {scores} struct<{_SCORES}>").dropDuplicates([digest])
         return with_fields(join_lookup(keyed, scored, [digest]), F.col(scores)).drop(digest, scores)
 
 
-class _Counts:
-    """The :data:`Lookup` over some rows of a model's table."""
-
-    def __init__(self, scorer: Scorer, rows: Iterable):
-        # The highest key ends every search, and has the count 0.
-        tokens = {scorer.shards: np.array([[np.iinfo(np.uint64).max], [0]], np.uint64)}
-
-        def parts() -> Iterator[tuple[int, bytes]]:
-            for row in rows:
-                tokens[row["shard"]] = np.frombuffer(row["tokens"], np.uint64).reshape(2, -1)
-                yield row["shard"], row["bits"]
-
-        self._filter = LogFrequencyFilter(scorer.coding, scorer.shards, parts())
-        self._tokens, counts = (np.concatenate([tokens[shard][row] for shard in sorted(tokens)]) for row in range(2))
-        self._counts = counts.astype(np.min_scalar_type(counts.max()))
-
-    def __call__(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        exact, single = np.zeros(len(keys), np.uint64), np.flatnonzero(keys & _TOKEN_BIT)
-        places = np.searchsorted(self._tokens, keys[single])
-        exact[single] = self._counts[places] * (self._tokens[places] == keys[single])
-        return self._filter.levels(keys), exact
-
-
-def _ngram_keys(texts: pa.BinaryArray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row ``n - 1`` holds the key of the n-gram that ends at each position; a text's first position is its start."""
-    words, word_offsets = hashed_words(texts)
-    offsets = word_offsets + 2 * np.arange(len(word_offsets))
-    keys = np.empty((order, offsets[-1]), np.uint64)
-    keys[0] = np.insert(words | _TOKEN_BIT, word_offsets.repeat(2)[1:-1], np.tile([_START, _END], len(texts)))
-    for shorter, longer in pairwise(keys):
-        context = np.roll(shorter, 1)
-        context[offsets[:-1]] = shorter[0]
-        longer[:] = scrambled(context * GOLDEN_GAMMA + keys[0]) & ~_TOKEN_BIT
-    return keys, offsets
-
-
-def _parts_for(texts: DataFrame, part_bytes: int) -> int:
-    """Into how many parts of that size the texts go; at least one per core."""
-    size = texts.selectExpr("sum(length(text) + 8L)").first()[0] or 0
-    return max(math.ceil(size / part_bytes), texts.sparkSession.sparkContext.defaultParallelism)
-
-
-def _by_shard(shards: int, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys and their values, as one run per shard."""
-    return to_runs("shard", shard_of(keys, shards), keys, *values)
+def _spool_and_free(rows: DataFrame, purpose: str) -> DataFrame:
+    """The keys that were shuffled for ``rows`` take far more disk than the result, so Spark should not keep them."""
+    with temporarily(rows.sparkSession, _FREE_SHUFFLES):
+        return spool(rows, purpose)
+
+
+def _shard_row(shard: int, keys: np.ndarray, counts: np.ndarray, coding: Coding) -> pa.Table:
+    bits, tokens = build_shard(keys, counts, coding), np.stack([keys, counts])[:, is_token(keys)]
+    keys, counts = keys[counts >= FREQUENT_COUNT], counts[counts >= FREQUENT_COUNT]
+    levels = LogFrequencyFilter(coding, 1, [(0, bits)]).levels(keys).astype(np.int16)
+    frequent = pa.record_batch({"key": keys.view(np.int64), "count": counts.view(np.int64), "level": levels})
+    return pa.table(
+        {
+            "shard": [shard],
+            "bits": [bits],
+            "tokens": [tokens.tobytes()],
+            "frequent": pa.ListArray.from_arrays([0, len(keys)], frequent.to_struct_array()),
+            "total": [int(tokens[1].sum())],
+            "kinds": [tokens.shape[1]],
+            "bytes": [len(bits) + tokens.nbytes],
+        }
+    )
+
+
+def _stored_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
+    """The rows of each slice as one ``content``, with a ``block`` number."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in batches:
+            for part in slices(batch["text"], block_bytes):
+                rows = pa.record_batch({"digest": batch["digest"][: len(part)], "text": part})
+                batch = batch[len(part) :]
+                with pa.ipc.new_stream(sink := pa.BufferOutputStream(), rows.schema, options=options) as stream:
+                    stream.write(rows)
+                yield pa.record_batch({"content": [sink.getvalue().to_pybytes()]})
+
+    packed = texts.mapInArrow(pack, "content binary")
+    return spool(packed.withColumn("block", F.monotonically_increasing_id()), "blocks")
+
+
+def _opened(content: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
+def _answers(questions: pa.Table, counts: ShardCounts) -> pa.Table:
+    """Per run of keys, in the order asked: a byte for each key's level, and the counts of those that are tokens."""
+    (keys,), origins = from_runs(questions, values=0)
+    (levels, exact), borders, tokens = counts.look_up(keys), run_borders(origins), is_token(keys)
+    return (
+        questions.select(["block", "shard"])
+        .take(origins[borders[:-1]].astype(np.int64))
+        .append_column("levels", binary_array(levels, borders.astype(np.int32)))
+        .append_column("counts", pa.ListArray.from_arrays(offsets_of(tokens)[borders], exact[tokens].view(np.int64)))
+    )
+
+
+def _with_answers(keys: np.ndarray, held: BroadcastCounts, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    (levels, exact), lacking, answers = held.look_up(keys), held.lacks(keys), answers.sort_by("shard")
+    levels[lacking] = flat_bytes(answers["levels"].combine_chunks().cast(pa.binary()))[0]
+    exact[lacking[is_token(keys[lacking])]] = answers["counts"].combine_chunks().flatten().to_numpy()
+    return levels, exact

@@ -2,12 +2,16 @@
 
 import math
 from collections import Counter
+from pickle import dumps
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from snapledger.llm.bloom import Coding, LogFrequencyFilter, build_shard, shard_of
+from snapledger.llm.key_runs import merged_runs
+from snapledger.llm.ngram_counts import KeySpace, added_up
 from snapledger.llm.ngram_model import NgramModel
 from tests.compare import rows
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, documents, prose, untouched_columns, with_clashes
@@ -78,6 +82,32 @@ def test_word_order_counts_with_the_default_filter(spark):
     assert rows(model.score(docs, broadcast_bytes=0), *FIGURES) == scores
 
 
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch):
+    random, sizes, broadcast = Random(13), [], spark.sparkContext.broadcast
+    docs = documents(spark, [*(prose(random, 400) for _ in range(60)), *["a copy"] * 40])
+    model = NgramModel.train(docs.where("doc_id > 5"))
+
+    def measure_and_broadcast(value):
+        sizes.append(len(dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measure_and_broadcast)
+    whole = rows(model.score(docs), *FIGURES)
+    assert rows(model.score(docs, broadcast_bytes=sizes[0] // 2), *FIGURES) == whole
+    assert sizes[0] // 8 < sizes[1] < sizes[0] // 2
+
+
+def test_a_task_sends_a_frequent_key_once_and_loses_no_count(monkeypatch):
+    monkeypatch.setattr("snapledger.llm.ngram_counts.CARRIED_KEYS", 30)
+    random, space = Random(14), KeySpace(order=3, shards=2)
+    texts = pa.array([f"hot {prose(random, 50)} hot hot".encode() for _ in range(20)])
+    runs = pa.Table.from_batches(space.counted(texts[n : n + 1] for n in range(20)))
+    keys, counts = merged_runs(runs, values=1)
+    all_keys = space.keys(texts)[0]
+    assert all(map(np.array_equal, added_up(keys, counts), np.unique(all_keys, return_counts=True)))
+    assert counts[keys == all_keys[0, 1]].tolist() == [60]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, -1])
 def test_empty_tables(spark, broadcast_bytes):
     model = NgramModel.train(documents(spark, []))
@@ -93,5 +123,5 @@ def test_many_shards_with_a_few_keys_from_each_task(spark, monkeypatch, broadcas
     texts = [prose(random, 100) for _ in range(20)]
     model = NgramModel.train(documents(spark, texts[:15]), prior=5, coding=Coding(hashes=8, bits=4096))
     scored = model.score(documents(spark, texts), broadcast_bytes=broadcast_bytes)
-    assert model.scorer.shards > 200
+    assert model.scorer.space.shards > 200
     assert rows(scored, *FIGURES) == [pytest.approx(row, rel=1e-4) for row in plain_scores(texts[:15], texts, 5)]
