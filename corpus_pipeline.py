@@ -1,37 +1,50 @@
 """From raw documents to packed training sequences: language, near duplicates, personal data, packing.
 
 Every stage takes ``(spark, docs, sf_dir)`` and learns what it needs from the documents that it is given. All but the
-last return the columns of their input.
+last return the columns of their input, extra ones included. Texts of any length are processed whole, and no documents
+give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.functions.sql import spare_name
-from snapledger.llm.frames import spool
+from snapledger.llm.frames import intermediates_released
 from snapledger.llm.language import LanguageModel, keep_identified
 from snapledger.llm.near_duplicates import drop_near_duplicates
 from snapledger.llm.packing import pack_documents
 from snapledger.llm.pii import redact_personal_data
 from snapledger.llm.queries import CONTEXT_TOKENS, PACKING_END_ID, WORD_BPE, tokenizer_path
 from snapledger.sources.records import read_table
+from snapledger.storage.files import Workspace
 
 # Prose in one language scores above 0.9; an even mix of two scores about 0.5.
 MIN_LANGUAGE_SCORE = 0.6
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or in which no labelled language reaches ``MIN_LANGUAGE_SCORE``."""
-    return keep_identified(docs, LanguageModel.train(docs), MIN_LANGUAGE_SCORE)
+    """Drop the documents that have no letter, or in which no labelled language reaches ``MIN_LANGUAGE_SCORE``.
+
+    Null and empty texts therefore go. A row with a null ``lang`` teaches nothing but is judged like any other, and so
+    is each of some repeated rows. If no text with a letter has a label, nothing can be judged, and all rows stay.
+    """
+    model = LanguageModel.train(docs)
+    return keep_identified(docs, model, MIN_LANGUAGE_SCORE) if model.languages else docs
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of repeated rows one stays, and a null id stays only if its group has no other. Texts without words match nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring ``n_chars`` of the changed documents up to date."""
+    """Replace personal data by its kind, and bring ``n_chars`` of the changed documents up to date.
+
+    Every row stays, repeated ones and those with a null id or text too.
+    """
     original = spare_name(docs, "_original")
     masked = redact_personal_data(docs.withColumn(original, F.xxhash64("text")))
     n_chars = F.when(F.xxhash64("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
@@ -39,7 +52,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its ids and its place in a training sequence."""
+    """One row per piece of a document, with its ids and its place in a training sequence.
+
+    A null or empty text is the end id alone. Repeated rows and rows with a null id are packed like any other.
+    """
     pieces = pack_documents(docs, tokenizer_path(WORD_BPE), PACKING_END_ID, CONTEXT_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -53,8 +69,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents. Each result is written to the shared folder and read from there.
+
+    Only the last result stays there. The others, which hold unmasked texts, are removed even if a stage fails.
+    """
+    docs, workspace, previous = read_table(spark, sf_dir, "documents"), Workspace(spark, "pipeline"), None
     for name, stage in STAGES:
-        docs = spool(stage(spark, docs, sf_dir), name)
+        try:
+            with intermediates_released():
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(workspace.path(name))
+        finally:
+            if previous is not None:
+                workspace.remove(workspace.path(previous))
+        docs, previous = spark.read.schema(result.schema).parquet(workspace.path(name)), name
     return docs

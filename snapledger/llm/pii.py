@@ -17,6 +17,9 @@ from snapledger.functions.sql import named, spare_name
 from snapledger.llm.frames import column, row_key, spool, text_or_empty
 from snapledger.operators.skew import greatest_per, join_lookup
 
+BROADCAST_SPANS = 500_000
+_IN_EVERY_SPAN = "[0-9@]"
+
 
 class Format(NamedTuple):
     """Where a text holds ``hint``, the leftmost matches of ``pattern`` for whose ``value`` the SQL ``valid`` holds."""
@@ -105,13 +108,19 @@ def redact_personal_data(
     """Replace each span of :func:`find_personal_data` by its kind, as in ``[EMAIL]``.
 
     A span that lies within an earlier one leaves no mark of its own. Null texts and all other columns stay as they are.
-    The work on a text grows with its length plus its number of spans.
+    The work on a text grows with its length plus its number of spans. Up to ``BROADCAST_SPANS`` spans are broadcast to
+    the texts. With more, only the texts that have a digit or an ``@`` are shuffled.
     """
     earlier = Window.partitionBy("key").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.coalesce(F.max("end").over(earlier), F.lit(0)).alias("reached")
     spans = _span_rows(docs, seeds, bootstrap, id_column, text).select("key", "start", "end", "kind", reached)
-    cuts = spare_name(docs, "_cuts")
-    marked = _with_list(docs, row_key(id_column, text), spans.where("end > reached"), cuts)
+    spans, cuts, key = spool(spans.where("end > reached"), "spans"), spare_name(docs, "_cuts"), row_key(id_column, text)
+    if spans.count() <= BROADCAST_SPANS:
+        marked = _with_list(docs, key, spans, cuts, broadcast=True)
+    else:
+        suspect = text_or_empty(text).rlike(_IN_EVERY_SPAN)
+        clean = docs.where(~suspect).withColumn(cuts, F.lit(None))
+        marked = _with_list(docs.where(suspect), key, spans, cuts).union(clean)
     masked = F.when(F.isnull(cuts), column(text)).otherwise(_masked(column(text), F.col(cuts)))
     return marked.withColumn(text, masked).drop(cuts)
 
@@ -157,11 +166,11 @@ def _span_rows(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap, i
     return spans.select("key", "start", "end", "kind", "confidence", "validated")
 
 
-def _with_list(docs: DataFrame, doc_key: Column, items: DataFrame, into: str) -> DataFrame:
+def _with_list(docs: DataFrame, doc_key: Column, items: DataFrame, into: str, broadcast: bool = False) -> DataFrame:
     """Add the sorted ``items`` whose ``key`` is the document's, or null if there are none."""
     key, item = spare_name(docs, "_key"), F.struct(*items.drop("key").columns)
     lists = items.groupBy(F.col("key").alias(key)).agg(F.sort_array(F.collect_list(item)).alias(into))
-    return join_lookup(docs.withColumn(key, doc_key), lists, [key]).drop(key)
+    return join_lookup(docs.withColumn(key, doc_key), F.broadcast(lists) if broadcast else lists, [key]).drop(key)
 
 
 def _masked(text: Column, cuts: Column) -> Column:
@@ -189,7 +198,7 @@ def _masked(text: Column, cuts: Column) -> Column:
 def _mentions(texts: DataFrame) -> DataFrame:
     """One row per seed or candidate: ``key``, ``start``, ``end``, ``instance``, ``patterns``, and a seed's ``kind``."""
     scans = F.array(*(_matches(kind, form) for kind, form in [*FORMATS.items(), (None, _CANDIDATE)]))
-    matches = texts.where(F.col("text").rlike("[0-9@]")).select("key", F.inline(F.flatten(scans))).distinct()
+    matches = texts.where(F.col("text").rlike(_IN_EVERY_SPAN)).select("key", F.inline(F.flatten(scans))).distinct()
 
     # A match ends where the gaps and matches up to it end. Those that fail validation count, but are not kept.
     so_far = Window.partitionBy("key", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)

@@ -3,12 +3,15 @@
 Every address, number and key in this file is made up for the tests.
 """
 
+import math
 import re
 from random import Random
 
+import pytest
+
 from snapledger.llm.pii import Bootstrap, find_personal_data, redact_personal_data, score_graph
 from snapledger.session import small_frame
-from tests.compare import rows
+from tests.compare import final_plan, rows
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, documents, untouched_columns, with_clashes
 
 CARD = "4111 1111 1111 1111"
@@ -80,6 +83,32 @@ def test_given_seeds_teach_new_kinds_and_copies_add_no_evidence(spark):
     assert discovered(found) == {("badge", f"EMP-100{number}") for number in range(6)}
 
 
+def test_graph_scores_equal_plain_iteration(spark):
+    random, bootstrap = Random(15), Bootstrap(rounds=3, min_confidence=0.5, doubt=0.7)
+    held = {f"p{n}": {(2 * n + random.randrange(9)) % 80 for _ in range(7)} for n in range(40)}
+    seeds = {instance: (1.0, "email" if instance < 40 else "phone") for instance in random.sample(range(80), 36)}
+    known = seeds
+    for _ in range(bootstrap.rounds):
+        trust = {
+            (pattern, kind): sum(known[i][0] for i in own if i in known and known[i][1] == kind) / (len(own) + 0.7)
+            for pattern, own in held.items()
+            for kind in ("email", "phone")
+        }
+        trust = {key: confidence for key, confidence in trust.items() if confidence >= 0.5}
+        votes = {
+            (instance, 1 - math.prod(1 - c for (p, k), c in trust.items() if k == kind and instance in held[p]), kind)
+            for pattern, kind in trust
+            for instance in held[pattern]
+        }
+        known = {instance: (confidence, kind) for instance, confidence, kind in sorted(votes)} | seeds
+    edges = small_frame(spark, [(p, i) for p, own in held.items() for i in own], "pattern string, instance long")
+    given = small_frame(spark, [(i, kind) for i, (_, kind) in seeds.items()], "instance long, kind string")
+    instances, patterns = score_graph(edges, given, bootstrap)
+    assert len(known) > len(seeds) + 5
+    assert rows(instances, "instance", "confidence", "kind") == [pytest.approx((i, *known[i])) for i in sorted(known)]
+    assert {(pattern, kind): confidence for pattern, kind, confidence in rows(patterns)} == pytest.approx(trust)
+
+
 def test_a_pattern_of_mixed_kinds_is_not_trusted(spark):
     edges = [("pure", n) for n in (0, 1, 2, 3, 4, 5, 6, 20)] + [("mixed", n) for n in (*range(14), 21)]
     seeds = small_frame(spark, [(n, "ip" if n < 7 else "card") for n in range(14)], "instance long, kind string")
@@ -119,3 +148,12 @@ def test_redaction_equals_plain_slicing_on_texts_of_any_length(spark):
     expected = [(doc_id, plainly_redacted(text, spans)) for doc_id, text, spans in found]
     assert rows(redact_personal_data(docs, bootstrap=once), "doc_id", "text") == expected
     assert expected[-1][1] == "é \N{GRINNING FACE} write to [EMAIL]\n" * 30_000
+
+
+def test_few_spans_are_broadcast_and_many_give_the_same_texts(spark, monkeypatch, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = documents(spark, [None, "plain", "room 12", "to a@b.org"])
+    expected = [(0, None), (1, "plain"), (2, "room 12"), (3, "to [EMAIL]")]
+    assert rows(few := redact_personal_data(docs)) == expected and "BroadcastHashJoin" in final_plan(few)
+    monkeypatch.setattr("snapledger.llm.pii.BROADCAST_SPANS", 0)
+    assert rows(many := redact_personal_data(docs)) == expected and "Broadcast" not in final_plan(many)

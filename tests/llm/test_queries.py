@@ -13,6 +13,7 @@ from snapledger.llm import queries
 from snapledger.llm.frames import spool
 from snapledger.session import small_frame
 from snapledger.sources.records import read_table
+from tests.builders import local_path
 from tests.compare import rows
 from tests.llm.corpus import with_clashes
 from tests.llm.test_lexical_search import plain_ranking
@@ -157,3 +158,15 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
 def test_the_pipeline_runs_on_an_empty_table(spark, workspace):
     small_frame(spark, [], DOCUMENTS).write.parquet(workspace.path("documents.parquet"))
     assert rows(corpus_pipeline.run(spark, workspace.root)) == []
+
+
+def test_an_unlabelled_corpus_passes_whole_and_leaves_no_unmasked_copy(spark, workspace):
+    # The address is made up for the test.
+    unlabelled = [(1, "write to jo@example.org today", None, "s", 29), (2, "another text", None, None, 12)]
+    small_frame(spark, unlabelled, DOCUMENTS).write.parquet(workspace.path("documents.parquet"))
+    shared = local_path(workspace.root).parent
+    before = set(shared.iterdir())
+    pieces = corpus_pipeline.run(spark, workspace.root)
+    assert rows(pieces, "doc_id") == [(1,), (2,)]
+    made = set(shared.iterdir()) - before
+    assert {file.parent.name for folder in made for file in folder.rglob("*.parquet")} == {"packing"}
