@@ -88,7 +88,7 @@ def ranked_search(
 
 
 class TermCounts(NamedTuple):
-    """Of some texts: their numbers of terms, and run by run the vocabulary's ``terms`` in each with their ``counts``."""
+    """Of some texts: their numbers of terms, and run by run each one's known ``terms`` with their ``counts``."""
 
     lengths: np.ndarray
     offsets: np.ndarray

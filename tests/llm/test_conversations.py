@@ -70,7 +70,7 @@ def outcome(repair) -> list[tuple]:
     return [(*row, digests.get(row[0], hashlib.sha256().hexdigest())) for row in rows(repair.report())]
 
 
-@pytest.mark.parametrize("costs", [Costs(), Costs(1, 1, 1, 1), Costs(0, 3, 2, 0)], ids=["default", "ties", "free roles"])
+@pytest.mark.parametrize("costs", [Costs(), Costs(1, 1, 1, 1), Costs(0, 3, 2, 0)], ids=["default", "ties", "free"])
 def test_the_search_finds_the_cheapest_edits_with_the_least_audit(costs):
     random = Random(2)
     kinds = ["".join(kind) for kind in product("sua?", ".bt")]

@@ -22,15 +22,17 @@ def plain_ranking(items: list[tuple], docs: list[tuple], k: int) -> list[tuple]:
     size, total = len(counted), sum(counts.total() for _, counts in counted)
     holding = Counter(term for _, counts in counted for term in counts)
     factors = [25 + 75 * counts.total() * size // total for _, counts in counted]
-    ranked = []
+
+    def score(terms: list[bytes], counts: Counter, m: int) -> int:
+        found = [(counts[term], holding[term]) for term in terms if term in counts]
+        weighed = [(tf, math.floor(1000 * math.log((2 * size + 2) / (2 * df + 1)))) for tf, df in found]
+        return sum(weight * (10**9 * tf // (1000 * tf + 8 * m)) for tf, weight in weighed)
+
+    ranked, known = [], [(n, counts, m) for (n, counts), m in zip(counted, factors, strict=True) if n is not None]
     for item_id, text in items:
-        weights = [(term, math.floor(1000 * math.log((2 * size + 2) / (2 * holding[term] + 1)))) for term in terms_of(text)]
-        scores = [
-            (-sum(w * (10**9 * counts[term] // (1000 * counts[term] + 8 * m)) for term, w in weights if term in counts), n)
-            for (n, counts), m in zip(counted, factors, strict=True)
-            if n is not None
-        ]
-        ranked += [(item_id, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1) if score]
+        terms = terms_of(text)
+        best = sorted((-score(terms, counts, m), n) for n, counts, m in known)[:k]
+        ranked += [(item_id, rank, n, -negated) for rank, (negated, n) in enumerate(best, 1) if negated]
     return ranked
 
 

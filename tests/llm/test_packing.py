@@ -33,6 +33,22 @@ def test_pieces_go_where_they_fit_best_and_the_fullest_window_makes_room():
     assert lengths_of(packer.leftovers()) == [[5, 3]]
 
 
+@given(st.lists(st.integers(1, 19), max_size=60), st.integers(1, 5))
+def test_without_topping_up_the_packer_is_plain_bounded_best_fit(lengths, limit):
+    room, closed = [], []
+    for length in lengths:
+        if not any(free >= length for free in room):
+            if len(room) == limit:
+                closed.append(room.pop(room.index(min(room))))
+            room.append(20)
+        room[room.index(min(free for free in room if free >= length))] -= length
+        if 0 in room:
+            closed.append(room.pop(room.index(0)))
+    packer = Packer(capacity=20, limit=limit, slack=20)
+    emitted = [window.free for length in lengths for window in packer.place(Piece(0, length, 0, np.zeros(length)))]
+    assert (emitted, sorted(window.free for window in packer.leftovers())) == (closed, sorted(room))
+
+
 def test_a_window_with_too_much_room_is_topped_up_before_it_closes():
     packer = Packer(capacity=10, limit=1, slack=1)
     assert lengths_of(place_all(packer, [6, 6, 7, 5])) == [[6, 4], [2, 7]]
