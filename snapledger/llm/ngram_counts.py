@@ -112,7 +112,8 @@ class BroadcastCounts:
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Like :meth:`ShardCounts.look_up` for sorted keys, with zeros for those that it :meth:`lacks`."""
-        (levels, exact), (first, places, is_frequent) = self._counts.look_up(keys), self._beyond(keys)
+        first, places, is_frequent = self._beyond(keys)
+        levels, exact = (np.pad(known, (0, len(keys) - first)) for known in self._counts.look_up(keys[:first]))
         levels[first:][is_frequent] = self._levels[places[is_frequent]]
         exact[first:][is_frequent] = self._exact[places[is_frequent]]
         return levels, exact

@@ -25,13 +25,15 @@ from snapledger.llm.key_runs import RUN_COLUMNS, from_runs, merged_runs
 from snapledger.llm.ngram_counts import BroadcastCounts, KeySpace, ShardCounts, added_up, is_token
 from snapledger.llm.runtime import map_slices, prepare_workers, slices
 from snapledger.operators.skew import join_lookup
-from snapledger.session import temporarily
+from snapledger.session import temporarily, union_all
 
 BROADCAST_BYTES = 192 << 20
 # Bytes of text per shard of the model, per pre-aggregated run of counts, and per round of probes.
 SHARD_TEXT_BYTES, COUNTING_BYTES, SCORING_BYTES = 4 << 20, 6 << 20, 2 << 20
 # From this count on, a key's answer may be broadcast without its shard. It then takes so many bytes.
 FREQUENT_COUNT, _ANSWER_BYTES = 16, 17
+# Blocks ask in so many waves, which divides the disk that their keys take at a time.
+PROBE_WAVES = 2
 
 _SHARDS = """
     shard long, bits binary, tokens binary, frequent array<struct<key long, count long, level short>>,
@@ -148,10 +150,25 @@ class NgramModel:
         return keys.where(F.expr("floor(log2(count))").isin(taken)).toArrow()
 
     def _score_with_answers(self, docs: DataFrame, text: str, shared: Broadcast, held: int) -> DataFrame:
-        """Store the texts in compressed blocks. Each asks for what the broadcast lacks, and scores the answers."""
+        """Store the texts in compressed blocks, ask the shards about each, and score it with their answers."""
         scorer, digest, scores = self.scorer, spare_name(docs, "_digest"), spare_name(docs, "_scores")
-        keyed, space = docs.withColumn(digest, F.unhex(F.sha2(utf8(text), 256))), scorer.space
+        keyed = docs.withColumn(digest, F.unhex(F.sha2(utf8(text), 256)))
         blocks = _stored_blocks(keyed.select(F.col(digest).alias("digest"), utf8(text).alias("text")), SCORING_BYTES)
+        waves = (blocks.where(F.col("block") % PROBE_WAVES == wave) for wave in range(PROBE_WAVES))
+        answers = union_all(self._ask_shards(wave, shared, held) for wave in waves)
+
+        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
+            texts = _opened(block["content"][0])
+            result = scorer.score(texts["text"], lambda keys: _with_answers(keys, shared.value, answers))
+            return pa.table({digest: texts["digest"], scores: result})
+
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+        scored = answered.applyInArrow(finish, f"{digest} binary, {scores} struct<{_SCORES}>").dropDuplicates([digest])
+        return with_fields(join_lookup(keyed, scored, [digest]), F.col(scores)).drop(digest, scores)
+
+    def _ask_shards(self, blocks: DataFrame, shared: Broadcast, held: int) -> DataFrame:
+        """Per block and shard, the answers for those of its keys that the broadcast lacks."""
+        coding, space = self.scorer.coding, self.scorer.space
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block, content in (row for batch in batches for row in zip(batch["block"], batch["content"])):
@@ -161,12 +178,7 @@ class NgramModel:
                 yield runs.append_column("block", pa.repeat(block, len(runs)))
 
         def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-            return _answers(questions, ShardCounts(scorer.coding, space.shards, shard.to_pylist()))
-
-        def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-            texts = _opened(block["content"][0])
-            result = scorer.score(texts["text"], lambda keys: _with_answers(keys, shared.value, answers))
-            return pa.table({digest: texts["digest"], scores: result})
+            return _answers(questions, ShardCounts(coding, space.shards, shard.to_pylist()))
 
         # Where far more text is scored than was learned, shards are repeated in lanes, which bounds each one's probes.
         lanes = max(1, blocks.count() * SCORING_BYTES // (space.shards * SHARD_TEXT_BYTES))
@@ -174,11 +186,7 @@ class NgramModel:
         asked = questions.withColumn("lane", F.pmod(F.xxhash64("block"), lanes)).groupBy("shard", "lane")
         remote = self.table.where(F.col("shard") >= held)
         shards = remote.selectExpr("shard", "bits", "tokens", f"explode(sequence(0L, {lanes - 1})) AS lane")
-        answering = asked.cogroup(shards.groupBy("shard", "lane")).applyInArrow(answer, _ANSWERS)
-        answers = _spool_and_free(answering, "answers")
-        answered = blocks.groupBy("block").cogroup(answers.groupBy("block"))
-        scored = answered.applyInArrow(finish, f"{digest} binary, {scores} struct<{_SCORES}>").dropDuplicates([digest])
-        return with_fields(join_lookup(keyed, scored, [digest]), F.col(scores)).drop(digest, scores)
+        return _spool_and_free(asked.cogroup(shards.groupBy("shard", "lane")).applyInArrow(answer, _ANSWERS), "answers")
 
 
 def _spool_and_free(rows: DataFrame, purpose: str) -> DataFrame:
