@@ -68,7 +68,7 @@ def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Publish a run of a store under the original names."""
     target = Target(spark, arguments.target, catalog_prefix=arguments.catalog_prefix)
     store = Store(spark, arguments.store, read_only=arguments.read_only)
-    print(f"published run {publish_run(store, target, arguments.run_id)}")
+    print(f"published run {publish_run(store, target, arguments.run_id, skip_missing=arguments.skip_missing)}")
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -178,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     refresh.add_argument("--catalog-prefix", help="also keep SQL views in the schemas that start with this")
     refresh.add_argument("--read-only", action="store_true", help="write no pins into the store, as for a replica")
+    refresh.add_argument("--skip-missing", action="store_true", help="leave out objects whose snapshots are lost")
     pins.add_argument("--release", action="append", default=[], help="a target that nobody reads any more")
     repair.add_argument("--refresh", action="append", default=[], help="a target to refresh if it shows the damage")
     for subparser in (sync, adopt):

@@ -9,12 +9,15 @@ from snapledger.functions.messages import RUN_MARKER
 from snapledger.operators.publishing import merged_listing
 from snapledger.plans.catalog import create_log_views, create_views
 from snapledger.schemas import NAME
+from snapledger.session import small_frame, union_in_stages
 from snapledger.storage.call_log import Call, CallLog
 from snapledger.storage.store import Store
 from snapledger.storage.target import Target
 
 
-def publish_run(store: Store, target: Target, selector: int = 0, now: datetime | None = None) -> int:
+def publish_run(
+    store: Store, target: Target, selector: int = 0, now: datetime | None = None, skip_missing: bool = False
+) -> int:
     """Publish a run and return its id. Publishing an older run than before is a rollback.
 
     Each schema of the run is replaced as a whole; schemas that the run lacks stay as they were published. A call
@@ -26,16 +29,20 @@ def publish_run(store: Store, target: Target, selector: int = 0, now: datetime |
 
     Args:
         selector: A run id, 0 for the newest intact run, -1 for the intact run before it, and so on.
+        skip_missing: Withdraw the names whose snapshots are missing, instead of refusing the whole run.
     """
     with CallLog(target.spark, target.root, store.db_name).record("REFRESH", now, store.log_position) as call:
         commits, run_id = store.log.length(), store.resolve(selector)
         call.note(f"{RUN_MARKER}{run_id}")
         current = target.generations.last()
         objects = store.database(store.manifest(run_id)).listing
-        store.snapshots.require(objects)
+        if not skip_missing:
+            store.snapshots.require(objects)
         listing = objects.withColumn("store_root", F.nullif("store_root", F.lit(target.root)))
         if current is not None:
             listing = merged_listing(listing, target.generations.read([current]))
+        if skip_missing and (lost := _lost(store, objects, call)) is not None:
+            objects, listing = (rows.join(lost, "location", "left_anti") for rows in (objects, listing))
         generation = target.prepare(listing, store, current)
         held = None if store.read_only else store.pins.hold(target.root, target.generations.read([generation]))
         if store.log.length() != commits:
@@ -51,6 +58,17 @@ def publish_run(store: Store, target: Target, selector: int = 0, now: datetime |
         return run_id
 
 
+def _lost(store: Store, objects: DataFrame, call: Call) -> DataFrame | None:
+    """The ``location`` of each missing snapshot, if there is any."""
+
+    def logged(locations: list[str]) -> DataFrame:
+        for location in locations:
+            call.detail(f"SKIP MISSING: {location}")
+        return small_frame(store.spark, [(location,) for location in locations], "location string")
+
+    return union_in_stages(map(logged, store.snapshots.missing(objects)))
+
+
 def _log_objects(call: Call, objects: DataFrame) -> None:
     schemas = set()
     for schema, name, namespace, snapshot in objects.select(*NAME, "namespace", "snapshot_name").toLocalIterator():

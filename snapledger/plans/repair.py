@@ -44,7 +44,8 @@ def repair_store(
 
     A sync would not, since their sources still match the logged fingerprints. Each gets its next version in a new run;
     no recorded snapshot or log row is touched. Then each of ``targets`` that shows a replaced snapshot is refreshed to
-    the newest run. A repair that stops is finished by the next, and one that finds nothing changes nothing.
+    the newest run, less any snapshot that is lost for good. A repair that stops is finished by the next, and one that
+    finds nothing changes nothing.
     """
     with store.call("REPAIR", now) as call:
         job = CopyJob(source.reopened(), store, store.state(), call, settings)
@@ -57,6 +58,6 @@ def repair_store(
     replaced = newest.where(F.col("reason") == REASON).selectExpr(*NAME, "prev_table_version AS version")
     for target in targets:
         if not target.published().listing.join(replaced, [*NAME, "version"], "left_semi").isEmpty():
-            publish_run(store, target, now=now)
+            publish_run(store, target, now=now, skip_missing=True)
     copied = newest.selectExpr(*NAME, f"{run_id is not None} AND action = 'CREATE' AS repaired")
     return Repair(findings.join(copied, list(NAME)), run_id)

@@ -38,7 +38,10 @@ class Files:
 
     def matching(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths below ``folder`` that match a glob."""
-        return sorted(self._paths(self._system.globStatus(self._path(f"{literal(folder)}/{pattern}"))))
+        return sorted(self._paths(self._glob(folder, pattern)))
+
+    def has_match(self, folder: str, pattern: str) -> bool:
+        return bool(self._glob(folder, pattern))
 
     def is_folder(self, path: str) -> bool:
         return self._system.isDirectory(self._path(path))
@@ -77,6 +80,9 @@ class Files:
         if not self._system.rename(self._path(source), self._path(destination)):
             raise OSError(f"cannot rename {source} to {destination}")
 
+    def _glob(self, folder: str, pattern: str):
+        return self._system.globStatus(self._path(f"{literal(folder)}/{pattern}"))
+
     def _paths(self, statuses) -> list[str]:
         """The paths of a listing, joined in the JVM because fetching them one by one is slow."""
         if not statuses:

@@ -125,10 +125,15 @@ class SnapshotFolder:
 
     def require(self, snapshots: DataFrame) -> None:
         """Raise unless every ``location`` in ``snapshots`` exists."""
+        for missing in self.missing(snapshots):
+            raise SnapshotMissing(f"{self.path(missing[0])} is missing")
+
+    def missing(self, snapshots: DataFrame) -> Iterator[list[str]]:
+        """Each ``location`` in ``snapshots`` that does not exist, a page at a time."""
         for page in pages(snapshots.select("location")):
             locations = {snapshot.location for snapshot in page}
             if missing := locations - self.present(locations):
-                raise SnapshotMissing(f"{self.path(min(missing))} is missing")
+                yield sorted(missing)
 
     def present(self, locations: Iterable[str]) -> set[str]:
         """Those of ``locations``, or of folders above them, that exist. Several are looked up at a time."""
@@ -139,7 +144,7 @@ class SnapshotFolder:
     def write(self, rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> None:
         """Write one snapshot, without a shuffle. Fails if the location is taken."""
         _fit_for_folders(rows, partition_by).write.parquet(self.path(location), partitionBy=list(partition_by))
-        if partition_by and not self.files.matching(self.path(location), "*=*"):
+        if partition_by and not self.files.has_match(self.path(location), "*=*"):
             self._write_empty(rows, location, partition_by)
 
     def write_many(self, rows: DataFrame, locations: Collection[str], partition_by: Sequence[str] = ()) -> None:

@@ -65,9 +65,11 @@ def test_a_repair_that_stops_before_refreshing_is_finished_by_the_next(spark, wo
     assert [rows(target.published().table("S", "A")) for target in (affected, behind)] == [[(3,)], [(1,)]]
 
 
-def test_the_command_line_says_what_the_source_can_no_longer_replace(spark, store, tmp_path, capsys):
+def test_what_the_source_can_no_longer_replace_is_reported_and_withdrawn(spark, store, target, tmp_path, capsys):
     folder = lay_out(tmp_path, {"a.parquet": {"id": [1]}, "b.parquet": {"id": [2]}})
     sync_database(TableSource.from_folder(spark, folder), store)
+    publish_run(store, target)
     store.remove(store.snapshots.files.root)
-    assert main(["repair", folder, store.root, "--ignore", "b.*"]) == 1
+    assert main(["repair", folder, store.root, "--ignore", "b.*", "--refresh", target.root]) == 1
     assert sorted(capsys.readouterr().out.splitlines()) == ["missing: MAIN.b", "repaired: MAIN.a"]
+    assert rows(target.published().summary(), "table_name", "version", "row_count") == [("a", 2, 1)]
