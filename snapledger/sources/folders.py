@@ -137,8 +137,11 @@ class _Walk:
         ending = re.search(_ENDING, steps[-1])
         formats = {declared.format or ending[1].lower()} if declared.format or ending else set()
         if not formats and found is None and self._files.is_folder(path):
-            self.passed_over.append(path)
-            return None
+            # Spark writes a JSON table without rows as a part file without bytes, which no listing shows.
+            formats = {name for name in FORMATS if self._files.has_match(path, f"part-[0-9]*.{name}")}
+            if not formats:
+                self.passed_over.append(path)
+                return None
         if not formats and found is not None and found.is_folder:
             if not found.has_parts and not self._is_named_table(steps):
                 raise UnreadableSource(f"{path} is not a table; declare it, end its name with its format, or ignore it")

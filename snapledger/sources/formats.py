@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 from snapledger.errors import UnreadableSource
 from snapledger.functions.sql import quoted
-from snapledger.session import empty_frame
+from snapledger.session import empty_frame, with_settings
 from snapledger.sources.listing import FileState
 from snapledger.storage.files import literal
 
@@ -33,7 +33,9 @@ FORMATS = {
 
 # The words in the type of a variant that have to change to make it a column type.
 _AS_COLUMN_TYPE = {"OBJECT<>": "VARIANT", "OBJECT<": "STRUCT<", "VOID": "STRING"}
-_NAME_OR_TYPE_WORD = re.compile(r"`(?:[^`]|``)*`|\w+: |OBJECT<>?|VOID")
+_NAME_OR_TYPE_WORD = re.compile(r"`(?:[^`]|``)*`|\w+: |OBJECT<>?|VOID|DOUBLE")
+# In compact JSON, a number with more digits than a double keeps.
+_LONG_NUMBER = r"[:,\[]-?([0-9]{16}|(0\.0*)?[1-9][0-9.]{18})"
 
 
 @dataclass(frozen=True)
@@ -74,45 +76,55 @@ class StoredTable:
             if not declared:
                 raise UnreadableSource(f"{self.path} is empty and so has no columns; declare them, or ignore it")
             return empty_frame(spark, declared)
+        if self.format == "csv":
+            return self._load_csv(spark, declared)
         if self.format == "json":
             in_files = _overlaid(_without(declared, self.partitions.names), self._json_columns(spark))
-        else:
-            unpartitioned = self._reader(spark, recursiveFileLookup=True).load(literal(self.path))
-            if not declared and not self.partitions and self.format != "csv":
-                return unpartitioned
-            in_files = unpartitioned.schema if self._has_names else _without(declared, self.partitions.names)
-        columns = self.columns(in_files)
-        if unknown := _without(declared, columns.names):
-            raise UnreadableSource(f"{self.path} has no column {unknown.names[0]}")
-        retyped = _overlaid(declared, columns)
-        typed = StructType([retyped[name] for name in columns.names])
-        rows = self.scan(spark, [self.path], typed, from_folders=len(columns) > len(in_files))
-        return self._with_blank_lines(rows) if self.format == "csv" and len(in_files) == 1 else rows
+            return self._typed(spark, in_files, declared)
+        flat = self._reader(spark, recursiveFileLookup=True).load(literal(self.path))
+        return self._typed(spark, flat.schema, declared) if declared or self.partitions else flat
 
-    def columns(self, in_files: StructType) -> StructType:
+    def scan(self, spark: SparkSession, paths: Sequence[str], columns: StructType) -> DataFrame:
+        """One scan of several tables that are just like this one."""
+        reader = self._reader(spark, ignoreInvalidPartitionPaths=True, recursiveFileLookup=not self.partitions)
+        return reader.schema(columns).load([literal(path) for path in paths])
+
+    def _typed(self, spark: SparkSession, in_files: StructType, declared: StructType, **options: str) -> DataFrame:
         """Where the files repeat the partition columns, their values count, and the folders are mere names."""
         from_folders = _without(self.partitions, in_files.names)
         if from_folders and from_folders != self.partitions:
             raise UnreadableSource(f"the files of {self.path} repeat some of its partition columns, but not all")
-        return StructType([*in_files, *from_folders])
-
-    def scan(self, spark: SparkSession, paths: Sequence[str], columns: StructType, from_folders: bool) -> DataFrame:
-        """One scan of this table or of several that are just like it."""
-        layout = "ignoreInvalidPartitionPaths" if from_folders else "recursiveFileLookup"
-        return self._reader(spark, **{layout: True}).schema(columns).load([literal(path) for path in paths])
-
-    @property
-    def _has_names(self) -> bool:
-        return str(self.declared.options.get("header", "true")).lower() == "true"
+        columns = StructType([*in_files, *from_folders])
+        if unknown := [name for name in declared.names if name not in columns.names]:
+            raise UnreadableSource(f"{self.path} has no column {unknown[0]}")
+        retyped = _overlaid(declared, columns)
+        reader = self._reader(spark, recursiveFileLookup=not from_folders, **options)
+        return reader.schema(StructType([retyped[name] for name in columns.names])).load(literal(self.path))
 
     def _reader(self, spark: SparkSession, **options: object) -> DataFrameReader:
-        return spark.read.format(self.format).options(**(FORMATS[self.format] | dict(self.declared.options) | options))
+        return spark.read.format(self.format).options(**(FORMATS[self.format] | options | dict(self.declared.options)))
+
+    def _load_csv(self, spark: SparkSession, declared: StructType) -> DataFrame:
+        """Left to detect that lines end in CR LF, Spark's reader would also rewrite that pair within quotes."""
+        lines = spark.read.text(literal(self.path), lineSep="\n", recursiveFileLookup=True)
+        ends_in_return = lines.select(F.col("value").endswith("\r")).first() == (True,)
+        if str(self.declared.options.get("header", True)).lower() == "true":
+            in_files = self._reader(spark, recursiveFileLookup=True).load(literal(self.path)).schema
+        else:
+            in_files = _without(declared, self.partitions.names)
+        if not in_files:
+            raise UnreadableSource(f"{self.path} has no header and so no columns; declare them")
+        rows = self._typed(spark, in_files, declared, **({"lineSep": "\r\n"} if ends_in_return else {}))
+        return self._with_blank_lines(rows) if len(in_files) == 1 else rows
 
     def _json_columns(self, spark: SparkSession) -> StructType:
-        """Spark's own inference turns fields of mixed types into text and drops those that hold empty objects."""
-        records = self._reader(spark, recursiveFileLookup=True, singleVariantColumn="record").load(literal(self.path))
-        shape = records.agg(F.schema_of_variant_agg("record")).first()[0]
-        kind = DataType.fromDDL(_NAME_OR_TYPE_WORD.sub(lambda word: _AS_COLUMN_TYPE.get(word[0], word[0]), shape))
+        """Spark's own inference makes text of mixed types, and loses empty objects and names that differ in case."""
+        exact = with_settings(spark, {"spark.sql.caseSensitive": "true"})
+        records = self._reader(exact, recursiveFileLookup=True, singleVariantColumn="record").load(literal(self.path))
+        shape, words = records.agg(F.schema_of_variant_agg("record")).first()[0], _AS_COLUMN_TYPE
+        if "DOUBLE" in shape and not records.where(F.to_json("record").rlike(_LONG_NUMBER)).isEmpty():
+            words = words | {"DOUBLE": "VARIANT"}
+        kind = DataType.fromDDL(_NAME_OR_TYPE_WORD.sub(lambda word: words.get(word[0], word[0]), shape))
         kind = kind.elementType if isinstance(kind, ArrayType) else kind
         if isinstance(kind, StructType):
             return kind

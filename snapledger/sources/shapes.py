@@ -44,7 +44,7 @@ class Shape:
         """Some of the tables as one source. No file of the others is listed."""
         tables = [self.tables[name] for name in names]
         model = tables[0]
-        rows = model.scan(spark, [table.path for table in tables], self.columns, from_folders=bool(model.partitions))
+        rows = model.scan(spark, [table.path for table in tables], self.columns)
         uri = spare_name(rows, "uri")
         listing = small_frame(
             spark,

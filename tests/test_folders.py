@@ -1,8 +1,11 @@
 """Whatever lies in a source folder is copied whole or refused. The broken files are made up for the tests."""
 
+import csv
 import gzip
+import io
 from datetime import date
 from decimal import Decimal
+from random import Random
 
 import pytest
 
@@ -133,6 +136,23 @@ def test_blank_lines_of_a_single_column_are_rows(spark, tmp_path):
     assert rows(tables["wide"]) == [("1", "2")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CR LF"])
+def test_any_text_survives_the_way_through_csv(spark, tmp_path, line_end):
+    random, signs, text = Random(1), ["a", " ", '"', ",", "\r\n", "\n", "\r", "ü", "\\", "#"], io.StringIO()
+    written = [tuple("".join(random.choices(signs, k=random.randint(1, 9))) for _ in "ab") for _ in range(2000)]
+    csv.writer(text, lineterminator=line_end).writerows(["ab", *written])
+    assert rows(loaded(spark, lay_out(tmp_path, {"t.csv": text.getvalue()}))["t"]) == sorted(written)
+
+
+def test_json_numbers_keep_their_digits_and_names_that_differ_in_case_are_refused(spark, tmp_path):
+    files = {"long.json": '{"n": 9007199254740993}\n{"n": 1e3}', "short.json": '{"n": 0.5}\n{"n": 1e3}'}
+    tables = loaded(spark, lay_out(tmp_path / "numbers", files))
+    assert rows(tables["long"], "bigint(n)") == [(1000,), (9007199254740993,)]
+    assert rows(tables["short"]) == [(0.5,), (1000.0,)]
+    with pytest.raises(Exception, match="COLUMN_ALREADY_EXISTS"):
+        loaded(spark, lay_out(tmp_path / "twins", {"t.json": '{"a": 1}\n{"A": 2}'}))
+
+
 def test_json_values_of_mixed_types_and_empty_objects_are_kept(spark, store, tmp_path):
     source = TableSource.from_folder(spark, str(tmp_path))
     for first, second in (("1", '"1"'), ('"1"', "1")):
@@ -151,7 +171,7 @@ def test_declared_types_apply_and_undeclared_columns_are_kept(spark, tmp_path):
         "typed.csv": "note,id\n007,007\n",
         "headless.csv": "1,x\n",
         "nested/k=07/x.json": '{"more": 1, "box": {"day": "2024-01-02", "also": true}}\n',
-        "nothing.json": "",
+        "nothing/part-00000.json": "",
     }
     tables = loaded(
         spark,
