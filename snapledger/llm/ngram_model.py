@@ -144,6 +144,8 @@ class NgramModel:
 
     def _most_frequent(self, first_shard: int, most: int) -> pa.Table:
         """At most so many keys of the later shards, taken by whole powers of two of their counts from the top."""
+        if first_shard >= self.scorer.space.shards:
+            return pa.table(dict.fromkeys(["key", "count", "level"], np.empty(0, np.int64)))
         keys = self.table.where(F.col("shard") >= first_shard).selectExpr("inline(frequent)")
         magnitudes = keys.groupBy(*named(magnitude="floor(log2(count))")).count().collect()
         taken = [magnitude for magnitude, _ in magnitudes if sum(n for m, n in magnitudes if m >= magnitude) <= most]
