@@ -5,9 +5,11 @@
 3. Each node is compared with at most two leaders of its buckets. That joins nearly every group, however large.
 4. Buckets that still hold several components are settled completely: small ones by comparing across components,
    crowded ones, which shared boilerplate causes, through an exact prefix filter on their members' rarest shingles.
+5. Where even those are common, as among pages from one template, sketches are compared in blocks: first to give each
+   node its nearest partners, then completely across the components that remain.
 
 Every link is confirmed on the full texts. Apart from the banding itself, no step can lose a link. The one costly
-input is a large family of texts that all miss each other narrowly, since their sketches have to be compared.
+input is a large family of texts that all miss each other narrowly, since each of its blocks has to meet the others.
 """
 
 import pyarrow as pa
@@ -17,12 +19,13 @@ from pyspark.sql import functions as F
 from snapledger.functions.sql import named, spare_name
 from snapledger.llm.frames import row_key, spool, utf8, with_fields
 from snapledger.llm.minhash import SIGNATURE_COLUMNS, SKETCH_WORDS, Similarity
+from snapledger.llm.prefix_filter import PrefixFilter, side, with_rivals
 from snapledger.llm.runtime import map_slices
 from snapledger.llm.union_find import finish_remainder
 from snapledger.operators.components import with_components
 from snapledger.operators.skew import join_lookup, join_summary, least_per
 
-# A bucket with more members is crowded. In any other, a node has fewer partners than this.
+# A bucket with more members is crowded, and a list with more rivals is dense. No other has more pairs per member.
 SMALL_BUCKET = 12
 
 
@@ -62,7 +65,7 @@ class _Search:
     """The tables of one search. Pairs of nodes are in columns ``a`` and ``b``."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, id_column: str, text: str):
-        self._spark, self._similarity = docs.sparkSession, similarity
+        self._spark, self._similarity, self._filter = docs.sparkSession, similarity, PrefixFilter(similarity.percent)
         self._texts = docs.select(row_key(id_column, text).alias("key"), utf8(text).alias("text"))
         signature = map_slices(self._spark, similarity.signatures, F.col("text"), SIGNATURE_COLUMNS, 1 << 20)
         self._signed = spool(with_fields(self._texts, signature).drop("text"), "signatures")
@@ -74,8 +77,7 @@ class _Search:
         """Each row's ``key``, ``size``, ``component`` (null without shingles) and ``component_id``."""
         sharing = self._with_shared_halves()
         nodes = _joined(self._nodes.select("node", "digest", "id"), "node", self._leader_links(sharing))
-        bridges = self._bridges(sharing.join(nodes.select("node", "component"), "node"))
-        nodes = _joined(nodes.withColumnRenamed("component", "part"), "part", bridges)
+        nodes = self._settled(nodes, sharing)
         least = nodes.groupBy("component").agg(F.min("id").alias("least"))
         labels = join_lookup(nodes.select("digest", "component"), least, ["component"])
         rows = self._signed.select("key", "size", "digest").join(labels, "digest", "left")
@@ -102,20 +104,35 @@ class _Search:
         pairs = spool(picks.select("a", F.explode("picks").alias("b")), "pairs")
         return self._judged(pairs, self._texts_of(_ends(pairs))).where("linked")
 
-    def _bridges(self, sharing: DataFrame) -> DataFrame:
-        """The pairs of components that some two members of a bucket link."""
-        members = _in_buckets(sharing)
+    def _settled(self, nodes: DataFrame, sharing: DataFrame) -> DataFrame:
+        """``nodes`` after merging all components that some two members of a bucket link."""
+        members = _in_buckets(_with_component(sharing, nodes))
         mixed = members.groupBy("bucket").agg(*named(members="count(*)", mixed="min(component) < max(component)"))
         unsettled = spool(join_lookup(members, mixed.where("mixed"), ["bucket"], "inner"), "buckets")
         small = unsettled.where(f"members <= {SMALL_BUCKET}")
-        meetings = _side(small, "a", "bucket").join(_side(small, "b", "bucket"), "bucket")
+        meetings = side(small, "a", "bucket").join(side(small, "b", "bucket"), "bucket")
         pairs = meetings.where("of_a < of_b").drop("bucket")
         crowd = unsettled.where(f"members > {SMALL_BUCKET}").select("node", "component")
-        if not crowd.isEmpty():
-            pairs = pairs.unionByName(self._sharing_rare_shingles(crowd.distinct()))
-        pairs = spool(self._plausible(pairs.distinct()), "pairs")
+        if crowd.isEmpty():
+            return self._merged(nodes, self._plausible(pairs.distinct()))
+
+        hashes = map_slices(self._spark, self._similarity.hashed_sets, F.col("text"), "array<long>").alias("hashes")
+        sets = spool(self._texts_of(crowd.distinct()).select("node", "component", hashes), "sets")
+        postings, dense = self._filter.postings(sets), F.col("rivals") > SMALL_BUCKET
+        pairs = pairs.unionByName(self._filter.listed_pairs(postings.where(~dense)))
+        pairs = self._plausible(pairs.distinct())
+        if postings.where(dense).isEmpty():
+            return self._merged(nodes, pairs)
+
+        sketched = postings.where(dense).join(self._nodes.select("node", "sketch"), "node")
+        nodes = self._merged(nodes, pairs.unionByName(self._filter.nearest_pairs(sketched)))
+        return self._merged(nodes, self._filter.close_pairs(with_rivals(_with_component(sketched, nodes))))
+
+    def _merged(self, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``nodes`` after merging the components of those ``pairs`` that their full texts confirm."""
+        pairs = spool(pairs, "pairs")
         if pairs.isEmpty():
-            return pairs.select("a", "b")
+            return nodes
 
         # One link joins two components, so their closest pair is tried first, and the others only if it fails.
         texts, between = self._texts_of(_ends(pairs)), ["of_a", "of_b"]
@@ -123,38 +140,8 @@ class _Search:
         tried = spool(self._judged(closest, texts), "links")
         failed = tried.where("NOT linked").selectExpr(*between, "struct(a, b) AS tried")
         rest = self._judged(pairs.join(failed, between).where("struct(a, b) <> tried").drop("tried"), texts)
-        return tried.unionByName(rest).where("linked").selectExpr("of_a AS a", "of_b AS b")
-
-    def _sharing_rare_shingles(self, crowd: DataFrame) -> DataFrame:
-        """Pairs across components that pass the prefix and position filters of PPJoin (Xiao et al., 2008).
-
-        A node's shingles are ordered from those of its own component alone to the most widespread. Two sets can only
-        overlap by what is ``left`` of each from their first common shingle on. Boilerplate comes last, where too
-        little is left, so texts that share nothing else never meet.
-        """
-        percent = self._similarity.percent
-
-        def enough(overlap: str, sizes: str) -> str:
-            return f"{overlap} * {100 + percent}L >= {percent}L * ({sizes})"
-
-        hashes = map_slices(self._spark, self._similarity.hashed_sets, F.col("text"), "array<long>").alias("hashes")
-        sets = spool(self._texts_of(crowd).select("node", "component", hashes), "sets")
-        shingles = sets.selectExpr("node", "component", "size(hashes) AS size", "explode(hashes) AS shingle")
-        spread = shingles.groupBy("shingle").agg(*named(nodes="count(*)", mixed="min(component) < max(component)"))
-        contested = join_lookup(shingles, spread.where("mixed"), ["shingle"], "inner")
-        commonest_first = F.sort_array(F.collect_list(F.struct("nodes", "shingle")), asc=False)
-        ordered = contested.groupBy("node", "component", "size").agg(commonest_first.alias("order"))
-        placed = ordered.selectExpr("node", "component", "size", "posexplode(order.shingle) AS (later, shingle)")
-        prefixes = placed.selectExpr("*", "later + 1 AS left").where(f"100L * left >= {percent}L * size")
-        probes = spool(prefixes, "prefixes")
-
-        # The smaller set of a pair is looked up, first by component, so that a large group never meets itself.
-        listed = _side(probes.where(enough("left", "2 * size")), "b", "shingle", "size AS size_b", "left AS left_b")
-        components = listed.groupBy("shingle", "of_b").agg(F.min("size_b").alias("smallest"))
-        asking = _side(probes, "a", "shingle", "size", "left").join(components, "shingle")
-        asking = asking.where(f"of_a <> of_b AND smallest <= size AND {enough('left', 'size + smallest')}")
-        pairs = asking.join(listed, ["shingle", "of_b"]).where("size_b < size OR size_b = size AND b < a")
-        return pairs.where(enough("least(left, left_b)", "size + size_b")).select("a", "of_a", "b", "of_b")
+        bridges = tried.unionByName(rest).where("linked").selectExpr("of_a AS a", "of_b AS b")
+        return _joined(nodes.withColumnRenamed("component", "part"), "part", bridges).drop("part")
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
         """The pairs that sizes and sketches do not rule out, with ``apart``, a lower bound on their difference."""
@@ -197,8 +184,8 @@ def _in_buckets(sharing: DataFrame) -> DataFrame:
     return pairs.select(*sharing.drop("halves").columns, F.xxhash64("first", "second").alias("bucket"))
 
 
-def _side(nodes: DataFrame, end: str, *more: str) -> DataFrame:
-    return nodes.selectExpr(f"node AS {end}", f"component AS of_{end}", *more)
+def _with_component(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    return rows.drop("component").join(nodes.select("node", "component"), "node")
 
 
 def _ends(pairs: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from snapledger.llm.minhash import Similarity
 from snapledger.llm.near_duplicates import _Search, drop_near_duplicates, near_duplicate_groups
+from snapledger.llm.prefix_filter import PrefixFilter
 from snapledger.llm.union_find import finish_remainder
 from snapledger.operators.components import with_components
 from snapledger.session import small_frame
@@ -38,6 +39,14 @@ def edited(random: Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def templated_pages(random: Random, count: int) -> tuple[list[str], list[tuple[int, int]]]:
+    """Pages of 300 words with one of 8 values in each of 15 slots, and their links. A slot is in 5 of 296 shingles."""
+    values = np.array([random.choices(range(8), k=15) for _ in range(count)])
+    texts = [" ".join(f"w{at}={own[at // 20]}" if at % 20 == 10 else f"w{at}" for at in range(300)) for own in values]
+    changed = 5 * (values[:, None] != values).sum(axis=2)
+    return texts, list(map(tuple, np.argwhere(np.triu(100 * (296 - changed) >= 75 * (296 + changed), 1)).tolist()))
+
+
 def test_half_keys_agree_as_often_as_the_analysis_assumes():
     similarity = Similarity(words=1)
     texts = [" ".join(f"{pair}-{start + word}" for word in range(35)) for pair in range(3000) for start in (0, 5)]
@@ -75,6 +84,36 @@ def test_large_groups_and_shared_boilerplate_cost_a_few_pairs_per_document(spark
     assert sum(considered) < 20 * len(texts)
 
 
+def test_pairs_among_templated_pages_grow_about_as_the_pages_do(spark, monkeypatch):
+    shuffled, plausible, compared = Counter(), _Search._plausible, PrefixFilter._compared
+
+    def counted(pairs):
+        shuffled[count] += pairs.count()
+        return pairs
+
+    monkeypatch.setattr(_Search, "_plausible", lambda self, pairs: plausible(self, counted(pairs)))
+    monkeypatch.setattr(PrefixFilter, "_compared", lambda *given, **named: counted(compared(*given, **named)))
+    for count in (500, 2000):
+        texts, links = templated_pages(Random(count), count)
+        found = rows(near_duplicate_groups(documents(spark, texts)), "doc_id", "component_id")
+        assert groups(found) == brute_force_groups(range(count), links)
+    assert shuffled[2000] < min(6 * shuffled[500], 200 * 2000)
+
+
+@pytest.mark.parametrize("block_nodes", [5, 1024])
+def test_blocks_of_any_size_lose_no_link_across_components(spark, monkeypatch, block_nodes):
+    monkeypatch.setattr("snapledger.llm.prefix_filter.BLOCK_NODES", block_nodes)
+    similarity, search, (texts, links) = Similarity(), PrefixFilter(75), templated_pages(Random(3), 300)
+    pages, components = pa.array(texts).cast(pa.binary()), [node if node % 3 else 0 for node in range(300)]
+    hashes, sketches = similarity.hashed_sets(pages), similarity.signatures(pages).field("sketch")
+    nodes = list(zip(range(300), components, hashes.to_pylist(), sketches.to_pylist(), strict=True))
+    sets = spark.createDataFrame(nodes, "node long, component long, hashes array<long>, sketch array<long>")
+    pairs = rows(search.close_pairs(search.postings(sets).join(sets.select("node", "sketch"), "node")), "a", "b")
+    across = {frozenset((a, b)) for a, b in links if components[a] != components[b]}
+    assert across and across <= set(map(frozenset, pairs))
+    assert all(components[a] < components[b] for a, b in pairs) and len(set(pairs)) == len(pairs) < 20 * len(across)
+
+
 @pytest.mark.parametrize("finished_edges", [50, 1000])
 def test_components_are_the_same_whenever_the_remainder_is_finished(spark, monkeypatch, finished_edges):
     monkeypatch.setattr("snapledger.llm.union_find.FINISHED_EDGES", finished_edges)
