@@ -13,7 +13,7 @@ from snapledger.llm.frames import intermediates_released
 from snapledger.llm.language import LanguageModel, keep_identified
 from snapledger.llm.near_duplicates import drop_near_duplicates
 from snapledger.llm.packing import pack_documents
-from snapledger.llm.pii import redact_personal_data
+from snapledger.llm.pii import assigned_secrets, redact_personal_data
 from snapledger.llm.queries import CONTEXT_TOKENS, PACKING_END_ID, WORD_BPE, tokenizer_path
 from snapledger.sources.records import read_table
 from snapledger.storage.files import Workspace
@@ -41,12 +41,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and bring ``n_chars`` of the changed documents up to date.
+    """Replace personal data and credentials by their kind, and bring ``n_chars`` of the changed documents up to date.
 
     Every row stays, repeated ones and those with a null id or text too.
     """
     original = spare_name(docs, "_original")
-    masked = redact_personal_data(docs.withColumn(original, F.xxhash64("text")))
+    masked = redact_personal_data(docs.withColumn(original, F.xxhash64("text")), assigned_secrets(docs))
     n_chars = F.when(F.xxhash64("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).drop(original)
 

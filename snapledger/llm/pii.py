@@ -57,6 +57,9 @@ _CANDIDATE = Format(
     r"[A-Za-z0-9]*+(?:[._%+@-][A-Za-z0-9]++)*+",
     f"length(value) >= 6 AND (contains(value, '@') OR size({_DIGITS}) >= 4)",
 )
+# The last words of names under which code and configuration files keep credentials.
+CREDENTIAL_NAMES = ("token", "secret", "password", "passwd", "key")
+_ASSIGNED_VALUE = r"""["']?[ \t]*+[=:][ \t]*+["']?([A-Za-z0-9]++(?:[._%+-][A-Za-z0-9]++)*+)"""
 _CONTEXT_CHARACTERS, _CHUNK_CHARACTERS = 60, 256
 _SPANS = "array<struct<start: long, end: long, kind: string, confidence: double, validated: boolean>>"
 
@@ -125,6 +128,20 @@ def redact_personal_data(
     return marked.withColumn(text, masked).drop(cuts)
 
 
+def assigned_secrets(docs: DataFrame, text: str = "text", min_length: int = 16) -> DataFrame:
+    """Seeds of the kind ``secret``: the values in assignments such as ``api_key = "..."``, one row per mention.
+
+    The name has to end in one of ``CREDENTIAL_NAMES``, and the value needs ``min_length`` characters with a letter and
+    four digits among them, so prose and placeholders give none; nor do null and empty texts. As ``seeds``, the values
+    are found wherever else they stand, and teach the words around them. Like any candidate, a value ends at a slash.
+    """
+    assignment = f"(?i:{'|'.join(CREDENTIAL_NAMES)}){_ASSIGNED_VALUE}"
+    texts = docs.select(text_or_empty(text).alias("text")).where(F.col("text").rlike(_IN_EVERY_SPAN))
+    values = texts.select(F.explode(F.regexp_extract_all("text", F.lit(assignment), 1)).alias("value"))
+    random = values.where(f"length(value) >= {min_length:d} AND value RLIKE '[A-Za-z]' AND {_CANDIDATE.valid}")
+    return random.select(F.lit("secret").alias("kind"), "value")
+
+
 def score_graph(edges: DataFrame, seeds: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> tuple[DataFrame, DataFrame]:
     """Spread trust from ``seeds`` (``instance``, ``kind``) over ``edges`` (``pattern``, ``instance``).
 

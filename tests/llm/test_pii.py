@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from snapledger.llm.pii import Bootstrap, find_personal_data, redact_personal_data, score_graph
+from snapledger.llm.pii import Bootstrap, assigned_secrets, find_personal_data, redact_personal_data, score_graph
 from snapledger.session import small_frame
 from tests.compare import final_plan, rows
 from tests.llm.corpus import CLASHING_COLUMNS, ODD_TEXTS, documents, untouched_columns, with_clashes
@@ -83,6 +83,18 @@ def test_given_seeds_teach_new_kinds_and_copies_add_no_evidence(spark):
     assert discovered(found) == {("badge", f"EMP-100{number}") for number in range(6)}
 
 
+def test_assigned_secrets_are_masked_everywhere_and_teach_their_contexts(spark):
+    keys = [f"made-up-{number}000-not-a-key" for number in range(7)]
+    forms = ['token = "{}"', "API_KEY={}", "'password': '{}'", "Secret:\t{};", "passwd = {}", "authToken: {}"]
+    assigned = [form.format(key) for form, key in zip(forms, keys, strict=False)]
+    clean = [*ODD_TEXTS, "key: 12345678901234567", "token = your_token_goes_here", "key = a1234", "commit " + "a1" * 20]
+    docs = with_clashes(documents(spark, [*assigned, *(f"sent as bearer {key}" for key in keys), *clean]))
+    assert rows(assigned_secrets(docs)) == [("secret", key) for key in keys[:6]]
+    expected = [*(form.format("[SECRET]") for form in forms), *["sent as bearer [SECRET]"] * 7, *clean]
+    assert rows(redact_personal_data(docs, assigned_secrets(docs)), "doc_id", "text") == list(enumerate(expected))
+    assert rows(assigned_secrets(documents(spark, []))) == []
+
+
 def test_graph_scores_equal_plain_iteration(spark):
     random, bootstrap = Random(15), Bootstrap(rounds=3, min_confidence=0.5, doubt=0.7)
     held = {f"p{n}": {(2 * n + random.randrange(9)) % 80 for _ in range(7)} for n in range(40)}

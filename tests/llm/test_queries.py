@@ -148,7 +148,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     groups = all_pairs_groups([text for _, text in identified])
     assert distinct == [row for row, (*_, kept) in zip(identified, groups, strict=True) if kept]
     for before, after in zip(distinct, masked, strict=True):
-        assert (before != after) == bool(plain_spans(before[1]))
+        assert (before != after) == bool(plain_spans(before[1]) or 'token = "' in before[1])
+        assert after[1].count('token = "[SECRET]"') == before[1].count('token = "')
     assert not any(plain_spans(text) for _, text in masked) and results[3].where("n_chars <> length(text)").isEmpty()
     assert rows(results[4].groupBy("doc_id").sum("length")) == [
         (doc_id, len(library_ids(queries.WORD_BPE, text)) + 1) for doc_id, text in masked
