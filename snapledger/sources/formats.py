@@ -33,9 +33,19 @@ FORMATS = {
 
 # The words in the type of a variant that have to change to make it a column type.
 _AS_COLUMN_TYPE = {"OBJECT<>": "VARIANT", "OBJECT<": "STRUCT<", "VOID": "STRING"}
-_NAME_OR_TYPE_WORD = re.compile(r"`(?:[^`]|``)*`|\w+: |OBJECT<>?|VOID|DOUBLE")
+_NAME_OR_TYPE_WORD = re.compile(r"`(?:[^`]|``)*`|\w+: |OBJECT<>?|VOID|DOUBLE|VARIANT")
 # In compact JSON, a number with more digits than a double keeps.
 _LONG_NUMBER = r"[:,\[]-?([0-9]{16}|(0\.0*)?[1-9][0-9.]{18})"
+# In JSON without its strings, a number that not even a variant keeps: one of over 38 digits, one with an exponent and
+# more digits than a double has, or one whose exponent is beyond a double's.
+_OVERLONG_NUMBER = (
+    r"[1-9](\.?[0-9]){38}|\.[0-9]{39}|[1-9](\.?[0-9]){17,37}[eE]"
+    r"|[0-9][eE](\+?0*(309|3[12][0-9])|[+-]?0*(32[5-9]|3[3-9][0-9]|[4-9][0-9]{2}|[1-9][0-9]{3}))"
+)
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# In a CSV table whose files differ in their line ending, those of the rarer kind are named one by one.
+MOST_ODD_FILES = 10_000
 
 
 @dataclass(frozen=True)
@@ -105,24 +115,52 @@ class StoredTable:
         return spark.read.format(self.format).options(**(FORMATS[self.format] | options | dict(self.declared.options)))
 
     def _load_csv(self, spark: SparkSession, declared: StructType) -> DataFrame:
-        """Left to detect that lines end in CR LF, Spark's reader would also rewrite that pair within quotes."""
-        lines = spark.read.text(literal(self.path), lineSep="\n", recursiveFileLookup=True)
-        ends_in_return = lines.select(F.col("value").endswith("\r")).first() == (True,)
         if str(self.declared.options.get("header", True)).lower() == "true":
             in_files = self._reader(spark, recursiveFileLookup=True).load(literal(self.path)).schema
         else:
             in_files = _without(declared, self.partitions.names)
         if not in_files:
             raise UnreadableSource(f"{self.path} has no header and so no columns; declare them")
-        rows = self._typed(spark, in_files, declared, **({"lineSep": "\r\n"} if ends_in_return else {}))
+
+        def read(with_return: bool) -> DataFrame:
+            # Left to detect that lines end in CR LF, Spark's reader would also rewrite that pair within quotes.
+            return self._typed(spark, in_files, declared, **({"lineSep": "\r\n"} if with_return else {}))
+
+        usually_return, odd_files = self._line_endings(spark)
+        rows = read(usually_return)
+        if odd_files:
+            usual, other = rows, read(not usually_return)
+            is_odd = [scan.metadataColumn("_metadata")["file_path"].isin(odd_files) for scan in (usual, other)]
+            rows = usual.where(~is_odd[0]).union(other.where(is_odd[1]))
         return self._with_blank_lines(rows) if len(in_files) == 1 else rows
 
+    def _line_endings(self, spark: SparkSession) -> tuple[bool, list[str]]:
+        """Whether the first line of most files ends in CR LF, and the files for which the opposite holds."""
+        lines = spark.read.text(literal(self.path), lineSep="\n", recursiveFileLookup=True)
+        openings = lines.where("_metadata.file_block_start = 0").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("value").endswith("\r").alias("with_return"),
+            F.monotonically_increasing_id().alias("line"),
+        )
+        files = openings.groupBy("file").agg(F.min_by("with_return", "line").alias("with_return"))
+        with_return, without = files.selectExpr("count_if(with_return)", "count_if(NOT with_return)").first()
+        usually_return, odd = with_return > without, min(with_return, without)
+        if odd > MOST_ODD_FILES:
+            raise UnreadableSource(f"{odd} files of {self.path} end their lines unlike the rest; split the table")
+        odd_files = files.where(F.col("with_return") != usually_return).collect() if odd else []
+        return usually_return, [found.file for found in odd_files]
+
     def _json_columns(self, spark: SparkSession) -> StructType:
         """Spark's own inference makes text of mixed types, and loses empty objects and names that differ in case."""
         exact = with_settings(spark, {"spark.sql.caseSensitive": "true"})
         records = self._reader(exact, recursiveFileLookup=True, singleVariantColumn="record").load(literal(self.path))
         shape, words = records.agg(F.schema_of_variant_agg("record")).first()[0], _AS_COLUMN_TYPE
-        if "DOUBLE" in shape and not records.where(F.to_json("record").rlike(_LONG_NUMBER)).isEmpty():
+        kinds = set(_NAME_OR_TYPE_WORD.findall(shape))
+        if kinds & {"DOUBLE", "VARIANT"} and self._has_overlong_number(spark):
+            if "VARIANT" in kinds and not self.declared.columns:
+                raise UnreadableSource(f"{self.path} has a number too long for a variant; declare its field a string")
+            words = words | {"DOUBLE": "STRING"}
+        elif "DOUBLE" in kinds and not records.where(F.to_json("record").rlike(_LONG_NUMBER)).isEmpty():
             words = words | {"DOUBLE": "VARIANT"}
         kind = DataType.fromDDL(_NAME_OR_TYPE_WORD.sub(lambda word: words.get(word[0], word[0]), shape))
         kind = kind.elementType if isinstance(kind, ArrayType) else kind
@@ -132,6 +170,10 @@ class StoredTable:
             raise UnreadableSource(f"the records of {self.path} have no fields; declare its columns")
         return StructType()
 
+    def _has_overlong_number(self, spark: SparkSession) -> bool:
+        lines = spark.read.text(literal(self.path), recursiveFileLookup=True)
+        return not lines.where(F.regexp_replace("value", _JSON_STRING, "").rlike(_OVERLONG_NUMBER)).isEmpty()
+
     def _with_blank_lines(self, rows: DataFrame) -> DataFrame:
         """In a CSV file of one column a blank line is a row that holds null, but Spark's reader skips it."""
         spark, (column, *keys) = rows.sparkSession, map(quoted, rows.columns)

@@ -144,6 +144,34 @@ def test_any_text_survives_the_way_through_csv(spark, tmp_path, line_end):
     assert rows(loaded(spark, lay_out(tmp_path, {"t.csv": text.getvalue()}))["t"]) == sorted(written)
 
 
+@pytest.mark.parametrize("endings", [("\n", "\r\n", "\n"), ("\r\n", "\r\n", "\n")], ids=["mostly LF", "mostly CR LF"])
+def test_the_files_of_a_csv_table_may_end_their_lines_differently(spark, store, tmp_path, monkeypatch, endings):
+    files = {f"t/k={k}/a b%.csv": f'a,b{end}"x\r\ny","\r"{end}"\n",z{end}' for k, end in enumerate(endings)}
+    files |= {f"one.csv/{k}.csv": f"n{end}{end}{k}{end}" for k, end in enumerate(endings)}
+    sync_database(TableSource.from_folder(spark, lay_out(tmp_path, files)), store)
+    assert copies(store) == {
+        "MAIN.t": [(*values, k) for values in (("\n", "z"), ("x\r\ny", "\r")) for k in range(3)],
+        "MAIN.one": [*[(None,)] * 3, ("0",), ("1",), ("2",)],
+    }
+    monkeypatch.setattr("snapledger.sources.formats.MOST_ODD_FILES", 0)
+    with pytest.raises(UnreadableSource, match="unlike the rest"):
+        loaded(spark, str(tmp_path))
+
+
+def test_json_numbers_that_no_type_holds_are_kept_as_text_or_refused(spark, tmp_path):
+    overlong = {"whole": "9" * 39, "tiny": "0." + "0" * 38 + "1", "huge": "1e400", "fine": "1.234567890123456789e5"}
+    files = {f"{name}.json": f'{{"n": {number}}}\n{{"n": 2.50}}' for name, number in overlong.items()}
+    files["quoted.json"] = f'{{"n": 1.7976931348623157E308, "s": "\\"{"9" * 50}"}}'
+    assert {name: rows(table) for name, table in loaded(spark, lay_out(tmp_path / "kept", files)).items()} == {
+        **{name: sorted([(number,), ("2.50",)]) for name, number in overlong.items()},
+        "quoted": [(1.7976931348623157e308, '"' + "9" * 50)],
+    }
+    mixed = lay_out(tmp_path / "mixed", {"t.json": '{"n": true}\n{"n": 1e400}'})
+    with pytest.raises(UnreadableSource, match="too long"):
+        loaded(spark, mixed)
+    assert rows(loaded(spark, mixed, t=Declaration(columns="n string"))["t"]) == [("1e400",), ("true",)]
+
+
 def test_json_numbers_keep_their_digits_and_names_that_differ_in_case_are_refused(spark, tmp_path):
     files = {"long.json": '{"n": 9007199254740993}\n{"n": 1e3}', "short.json": '{"n": 0.5}\n{"n": 1e3}'}
     tables = loaded(spark, lay_out(tmp_path / "numbers", files))
