@@ -119,7 +119,7 @@ class CopyJob:
         """Tasks for the pending requests of a feed. It is often a live view, so it is read exactly once.
 
         The newest manifest has the high-water mark and the ids of all current snapshots, which settles most requests.
-        Only the ids that remain are looked up in the earlier ones.
+        Only the ids that remain are looked up in the store's index of the earlier runs.
         """
         if not isinstance(feed, DataFrame):
             feed = feed(self.source, self.store, self.call.now)
@@ -127,10 +127,11 @@ class CopyJob:
             feed = feed.where(F.col("db_name") == self.store.db_name)
         latest = self.state.newest_manifest.selectExpr("request_id", f"{_NEWEST_COMMIT} AS source_commit_ts")
         requests = unserved_requests(self.store.labelled(feed), latest, self.settings.high_water_mark)
-        if len(self.state.runs) > 1:
+        if earlier := self.state.runs[:-1]:
+            self.store.served.catch_up(earlier)
             requests = freeze(requests)
             asked = ([request_id for (request_id,) in page] for page in pages(requests.select("request_id")))
-            if (served := union_in_stages(map(self.state.served_earlier, asked))) is not None:
+            if (served := union_in_stages(self.store.served.among(ids, earlier) for ids in asked)) is not None:
                 requests = requests.join(served, "request_id", "left_anti")
         return self.unscanned(self._narrowed(requests))
 

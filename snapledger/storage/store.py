@@ -20,6 +20,7 @@ from snapledger.storage.call_log import Call, CallLog
 from snapledger.storage.database import Database
 from snapledger.storage.files import Files, FixedSetting, Remover, Workspace
 from snapledger.storage.pins import Pins
+from snapledger.storage.served import INDEXED_BY_REQUEST, ServedRequests
 from snapledger.storage.snapshots import STORED_AS, STORED_AS_COLUMNS, SnapshotFolder, namespace_of, version_of
 from snapledger.storage.tables import Batch, BatchTable
 
@@ -27,14 +28,6 @@ from snapledger.storage.tables import Batch, BatchTable
 # time ever logged for its object.
 STORE_LOG = f"{OBJECT_LOG}, reason string, {STORED_AS_COLUMNS}, newest_commit_ts timestamp"
 
-# Gives each file of the log a Bloom filter of its request ids, sized to their number.
-_INDEXED_BY_REQUEST = {
-    "parquet.bloom.filter.enabled#request_id": "true",
-    "parquet.bloom.filter.fpp#request_id": "1e-6",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.candidates.number#request_id": "9",
-}
-
 # The kinds of batch in the log: the manifest of a run, or the DROP rows of a compaction.
 MANIFEST = "manifest"
 DROPS = "drops"
@@ -62,11 +55,6 @@ class LogState:
         """The latest row of every object, without reading the log's history."""
         return self.table.read(self.runs[-1:])
 
-    def served_earlier(self, request_ids: Iterable[int]) -> DataFrame:
-        """Those of one or more ids that a run before the newest has served. Bloom filters skip the other runs' rows."""
-        wanted = ", ".join(f"{request_id:d}L" for request_id in request_ids)
-        return self.table.read(self.runs[:-1]).select("request_id").where(f"request_id IN ({wanted})")
-
     def next_run_id(self, now: datetime) -> int:
         """The time in epoch milliseconds, moved on if need be so that ids always rise."""
         return max([epoch_millis(now), *(batch.number + 1 for batch in self.batches[-1:])])
@@ -116,7 +104,8 @@ class Store:
             raise ValueError(f"{self.root} is the store of {stored}, not of {db_name}")
         self.db_name = stored or db_name or DEFAULT_NAME
         self.snapshots = SnapshotFolder(spark, self.root)
-        self.log = BatchTable(spark, f"{self.root}/object_log", STORE_LOG)
+        self.log = BatchTable(spark, f"{self.root}/object_log", STORE_LOG, INDEXED_BY_REQUEST)
+        self.served = ServedRequests(self.log, self.root)
         self.calls = CallLog(spark, self.root, self.db_name)
         self.pins = Pins(spark, self.root)
 

@@ -1,5 +1,6 @@
 """Feeds that follow what views read, and what a feed sync costs after a long history."""
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,13 +74,13 @@ def test_the_mark_and_the_served_ids_outlive_the_rows_that_set_them(spark, store
     assert sync_database(source, store, feed(spark, ("A", 1, january(8)), ("B", 3, january(4))), january(8)) is None
 
 
-def test_a_feed_sync_reads_as_many_log_rows_after_two_hundred_runs_as_after_two(spark, store):
+def test_a_feed_sync_reads_as_many_files_and_rows_after_two_hundred_runs_as_after_two(spark, store):
     source = packed(spark, {"S.A": [1], "S.B": [2]})
     sync_database(source, store, now=january(1))
     # A run of 500 further objects, whose hashed ids span all values, and then copies of that run.
     more = {"table_name": F.concat(F.lit("T"), "n"), "request_id": F.xxhash64("n")}
     wide = store.log.read().limit(1).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(500)))).withColumns(more)
-    template, rows_read = store.log.append(wide.drop("n"), store.log_position() + 1, MANIFEST), {}
+    template, read = store.log.append(wide.drop("n"), store.log_position() + 1, MANIFEST), {}
     for runs in (2, 200):
         while store.log.length() < runs:
             last = store.log.last()
@@ -89,5 +90,29 @@ def test_a_feed_sync_reads_as_many_log_rows_after_two_hundred_runs_as_after_two(
         job = CopyJob(source, store, store.state(), Call("SYNC", None), DEFAULTS)
         tasks = job.requested(feed(spark, ("A", 11, january(9)), ("B", -12, january(9))))
         assert rows(tasks, "request_id") == [(-12,), (11,)]
-        rows_read[runs] = scan_metric(tasks, "numOutputRows")
-    assert rows_read[200] == rows_read[2] <= 500
+        read[runs] = scan_metric(tasks, "numFiles"), scan_metric(tasks, "numOutputRows")
+    assert read[200] == read[2] and read[2][0] > 0 and read[2][1] <= 500
+
+
+def test_manifests_carry_a_bloom_filter_of_their_request_ids(spark, store):
+    sync_database(packed(spark, {"S.A": [1]}), store, now=january(1))
+    wide = store.log.read().withColumn("request_id", F.explode(F.sequence(F.lit(0), F.lit(2000), F.lit(2))))
+    batch = store.log.append(wide.withColumn("request_id", F.col("request_id").cast("long")), store.log_position() + 1)
+    probe = "SELECT bool_and(bloom_filter_excludes) FROM parquet_bloom_probe('{}/*.parquet', 'request_id', {}::bigint)"
+    folder = local_path(store.log.folder(batch))
+    excluded = [duckdb.sql(probe.format(folder, request_id)).fetchall() for request_id in (998, 999)]
+    assert excluded == [[(False,)], [(True,)]]
+
+
+def test_an_id_stays_served_whether_a_summary_or_a_manifest_has_it(spark, store, monkeypatch):
+    monkeypatch.setattr("snapledger.storage.served.RUNS_PER_SUMMARY", 2)
+    source = packed(spark, {"S.A": [1]}, altered=january(1))
+    for day in (2, 3, 4, 5):
+        assert sync_database(source, store, feed(spark, ("A", day, january(day))), january(day))
+    runs = store.state().runs
+    for count in range(5):
+        assert rows(store.served.among(range(9), runs[:count])) == [(day,) for day in range(2, 2 + count)]
+    assert len(store.served.among([2], runs[:3]).inputFiles()) == 2
+    replays = [("A", request_id, january(8)) for request_id in (2, 3, 4, 5)]
+    assert sync_database(source, store, feed(spark, *replays), january(8)) is None
+    assert sync_database(source, store, feed(spark, *replays, ("A", 6, january(9))), january(9))
