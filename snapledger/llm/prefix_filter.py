@@ -5,9 +5,10 @@ It rests on the prefix and position filters of PPJoin (Xiao et al., 2008). Shing
 is ``left`` of each from their first common passage on. Boilerplate comes last, where too little is left, so texts that
 share nothing else never meet.
 
-A node has a *posting* in the list of each passage that leaves enough. The *rivals* of a list are its members outside
-its largest component. A list with few rivals has few pairs, which are written out. The others, typical of pages filled
-from one template, are cut into blocks, and only pairs with close sketches leave the task that compares two blocks.
+A node has a *posting* in the list of each passage that leaves enough. A posting is *weak* if that is too little for
+the smaller set of a pair. Two weak postings never meet, nor do two of the list's largest component. Where that leaves
+few pairs per member, they are written out. The other lists, typical of pages filled from one template, are cut into
+blocks, and only pairs with close sketches leave the task that compares two blocks.
 """
 
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ BLOCK_NODES, _STRIP_NODES = 1024, 128
 # Three links from each node connect nearly all of a family whose members have that many.
 FIRST_PARTNERS = 3
 
+# The bits of a posting's ``kind``. Two postings can only make a pair if their kinds have no bit in common.
+_IN_LARGEST, _WEAK, _KINDS = 1, 2, 4
 _PAIR = ("a", "of_a", "b", "of_b", "apart")
 
 
@@ -53,21 +56,18 @@ class PrefixFilter:
         placed = "transform(passages, (passage, later) -> named_struct('passage', passage, 'left', later + 1))"
         opening = f"100L * p.left >= {self.percent}L * size AND NOT p.passage <=> get(passages, p.left)"
         prefixes = ordered.selectExpr("node", "component", "size", f"inline(filter({placed}, p -> {opening}))")
-        return with_rivals(spool(prefixes, "prefixes"))
+        weak = f"NOT {self._enough('left', '2 * size')} AS weak"
+        return with_rivals(spool(prefixes.selectExpr("*", weak), "prefixes"))
 
     def listed_pairs(self, postings: DataFrame) -> DataFrame:
-        """The pairs that pass the position filter: at most a list's members times its rivals."""
-
-        def enough(overlap: str, sizes: str) -> str:
-            return f"{overlap} * {100 + self.percent}L >= {self.percent}L * ({sizes})"
-
+        """The pairs that pass the position filter: at most a list's ``members`` times its ``rivals``."""
         # The smaller set of a pair is looked up, first by component, so that a large group never meets itself.
-        listed = side(postings.where(enough("left", "2 * size")), "b", "passage", "size AS size_b", "left AS left_b")
+        listed = side(postings.where("NOT weak"), "b", "passage", "size AS size_b", "left AS left_b")
         components = listed.groupBy("passage", "of_b").agg(F.min("size_b").alias("smallest"))
         asking = side(postings, "a", "passage", "size", "left").join(components, "passage")
-        asking = asking.where(f"of_a <> of_b AND smallest <= size AND {enough('left', 'size + smallest')}")
+        asking = asking.where(f"of_a <> of_b AND smallest <= size AND {self._enough('left', 'size + smallest')}")
         pairs = asking.join(listed, ["passage", "of_b"]).where("size_b < size OR size_b = size AND b < a")
-        return pairs.where(enough("least(left, left_b)", "size + size_b")).select("a", "of_a", "b", "of_b")
+        return pairs.where(self._enough("least(left, left_b)", "size + size_b")).select("a", "of_a", "b", "of_b")
 
     def nearest_pairs(self, sketched: DataFrame) -> DataFrame:
         """From postings with a ``sketch``, each node's ``FIRST_PARTNERS`` closest partners within its own blocks.
@@ -82,14 +82,18 @@ class PrefixFilter:
     def close_pairs(self, sketched: DataFrame) -> DataFrame:
         """From postings with a ``sketch``, every pair that neither positions nor sketches rule out.
 
-        The blocks of a list's largest component have negative numbers, and meet only the blocks of its rivals.
+        Each kind has blocks of its own, whose numbers leave the kind as their remainder.
         """
-        block = f"if(component = largest, -1 - {_block_among('members - rivals')}, {_block_among('rivals')})"
-        others = f"sequence(if(block < 0, 0, -{_blocks('members - rivals')}), {_blocks('rivals')} - 1)"
+        block = f"kind + {_KINDS} * {_block_among('per_kind[kind]')}"
+        blocks = f"sequence(bigint(k), {_KINDS} * {_blocks('n')} - 1, {_KINDS})"
+        others = f"flatten(transform(per_kind, (n, k) -> if(n > 0 AND (k & kind) = 0, {blocks}, array())))"
         meetings = sketched.withColumn("block", F.expr(block)).selectExpr("*", f"explode({others}) AS other")
         tiles = meetings.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
         return _one_way(self._compared(tiles, nearest_only=False))
 
+    def _enough(self, overlap: str, sizes: str) -> str:
+        return f"({overlap} * {100 + self.percent}L >= {self.percent}L * ({sizes}))"
+
     def _compared(self, tiles: DataFrame, nearest_only: bool) -> DataFrame:
         """The close pairs between blocks ``low`` and ``high`` of each list, with a lower bound on their difference."""
 
@@ -147,11 +151,23 @@ class _Members(NamedTuple):
 
 
 def with_rivals(postings: DataFrame) -> DataFrame:
-    """The postings of lists that have ``rivals``, with their number, that of all ``members``, and the ``largest``."""
-    parts = postings.groupBy("passage", "component").agg(*named(n="count(*)"))
-    figures = named(members="sum(n)", rivals="sum(n) - max(n)", largest="max(struct(n, component)).component")
-    lists = parts.groupBy("passage").agg(*figures).where("rivals > 0")
-    return spool(join_lookup(postings.drop("members", "rivals", "largest"), lists, ["passage"], "inner"), "postings")
+    """The postings of the lists that can link two components, each with its ``kind`` and the figures of its list.
+
+    Those are the number of ``members``, their number ``per_kind``, and ``rivals``, a bound on the pairs per member.
+    """
+    parts = postings.groupBy("passage", "component").agg(*named(strong="count_if(NOT weak)", weak="count_if(weak)"))
+    sums = named(parts="count(*)", strong="sum(strong)", weak="sum(weak)", top="max(struct(strong, weak, component))")
+    lists = parts.groupBy("passage").agg(*sums).where("parts > 1 AND strong > 0")
+    figures = named(
+        largest="top.component",
+        members="strong + weak",
+        per_kind="array(strong - top.strong, top.strong, weak - top.weak, top.weak)",
+        rivals="strong - top.strong + least(top.strong, weak - top.weak)",
+    )
+    bare = postings.drop("members", "per_kind", "rivals")
+    counted = join_lookup(bare, lists.select("passage", *figures), ["passage"], "inner")
+    kind = F.expr(f"if(component = largest, {_IN_LARGEST}, 0) + if(weak, {_WEAK}, 0)")
+    return spool(counted.withColumn("kind", kind).drop("largest"), "postings")
 
 
 def side(nodes: DataFrame, end: str, *more: str) -> DataFrame:

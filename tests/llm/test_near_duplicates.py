@@ -100,7 +100,7 @@ def test_pairs_among_templated_pages_grow_about_as_the_pages_do(spark, monkeypat
     assert shuffled[2000] < min(6 * shuffled[500], 200 * 2000)
 
 
-@pytest.mark.parametrize("block_nodes", [5, 1024])
+@pytest.mark.parametrize("block_nodes", [9, 1024])
 def test_blocks_of_any_size_lose_no_link_across_components(spark, monkeypatch, block_nodes):
     monkeypatch.setattr("snapledger.llm.prefix_filter.BLOCK_NODES", block_nodes)
     similarity, search, (texts, links) = Similarity(), PrefixFilter(75), templated_pages(Random(3), 300)
@@ -114,6 +114,21 @@ def test_blocks_of_any_size_lose_no_link_across_components(spark, monkeypatch, b
     assert all(components[a] < components[b] for a, b in pairs) and len(set(pairs)) == len(pairs) < 20 * len(across)
 
 
+def test_sets_that_share_much_but_too_little_never_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr("snapledger.llm.prefix_filter.BLOCK_NODES", 50)
+    tiles, compared, search = [], PrefixFilter._compared, PrefixFilter(75)
+    monkeypatch.setattr(
+        PrefixFilter, "_compared", lambda *given, **named: tiles.append(given[1]) or compared(*given, **named)
+    )
+    # All sets share 80 shingles. Twenty have one more, and are alike to all; the others have twenty more.
+    own = "sequence(100 * id, 100 * id + if(id <= 20, 0, 19))"
+    sets = spark.range(1, 1021).selectExpr("id AS node", "id AS component", f"sequence(1L, 80L) || {own} AS hashes")
+    sketched = search.postings(sets).selectExpr("*", "array_repeat(0L, 16) AS sketch")
+    assert search.close_pairs(sketched).count() == 20 * 19 // 2 + 20 * 1000
+    # The thousand go to the two blocks of the twenty, and not to their own twenty blocks.
+    assert tiles[0].count() == 1000 * 2 + 19 * 22 + 21
+
+
 @pytest.mark.parametrize("finished_edges", [50, 1000])
 def test_components_are_the_same_whenever_the_remainder_is_finished(spark, monkeypatch, finished_edges):
     monkeypatch.setattr("snapledger.llm.union_find.FINISHED_EDGES", finished_edges)
