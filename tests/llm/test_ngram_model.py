@@ -83,6 +83,8 @@ def test_word_order_counts_with_the_default_filter(spark):
 
 
 def test_scores_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch):
+    # Enough shards for some to fit a quarter of the model, however few cores the machine has.
+    monkeypatch.setattr("snapledger.llm.ngram_model.SHARD_TEXT_BYTES", 16_000)
     random, sizes, broadcast = Random(13), [], spark.sparkContext.broadcast
     docs = documents(spark, [*(prose(random, 400) for _ in range(60)), *["a copy"] * 40])
     model = NgramModel.train(docs.where("doc_id > 5"))
