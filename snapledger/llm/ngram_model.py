@@ -23,7 +23,7 @@ from snapledger.llm.bloom import Coding, LogFrequencyFilter, build_shard
 from snapledger.llm.frames import spool, utf8, with_fields
 from snapledger.llm.key_runs import RUN_COLUMNS, from_runs, merged_runs
 from snapledger.llm.ngram_counts import BroadcastCounts, KeySpace, ShardCounts, added_up, is_token
-from snapledger.llm.runtime import map_slices, prepare_workers, slices
+from snapledger.llm.runtime import gathered_slices, map_slices, prepare_workers, slices
 from snapledger.operators.skew import join_lookup
 from snapledger.session import temporarily, union_all
 
@@ -108,7 +108,7 @@ class NgramModel:
         space = KeySpace(order, max(math.ceil(size / SHARD_TEXT_BYTES), spark.sparkContext.defaultParallelism))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return space.counted(part for batch in batches for part in slices(batch["text"], COUNTING_BYTES))
+            return space.counted(gathered_slices((batch["text"] for batch in batches), COUNTING_BYTES))
 
         def build(key: tuple[pa.Scalar, ...], runs: pa.Table) -> pa.Table:
             return _shard_row(key[0].as_py(), *added_up(*merged_runs(runs, values=1)), coding)

@@ -1,12 +1,16 @@
 """Running this package's Python on executors, in slices of bounded size."""
 
+import ctypes
 import io
 import math
+import sys
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
-from urllib.parse import quote
+from threading import Timer
+from urllib.parse import quote, urlparse
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -19,24 +23,37 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.llm.arrays import offsets_of, run_borders
+from snapledger.session import shared_folder
 from snapledger.storage.files import Workspace
 
-BATCH_BYTES, SLICE_BYTES = 10 << 20, 2 << 20
+SLICE_BYTES = 2 << 20
+# A batch ends with the row that passes its limit. The room left lets it be one slice, in a buffer of that size.
+BATCH_BYTES = SLICE_BYTES * 3 // 4
 # What a row weighs besides its content, so that a slice of empty texts is bounded too.
 ROW_BYTES = 512
+# Far longer than a worker waits between two tasks of a stage.
+IDLE_SECONDS = 3
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_VECTORED_SETTING = "parquet.hadoop.vectored.io.enabled"
 _shipped: WeakSet[SparkContext] = WeakSet()
+_clearings: dict[Callable, Timer] = {}
+_malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application.
 
-    Unless the session has a limit of its own, this also limits the batches sent to Python to ``BATCH_BYTES``. They lie
-    outside the JVM's heap, in several copies per task.
+    Unless the session has settings of its own, this also bounds two kinds of buffer outside the JVM's heap, whose
+    memory an executor keeps after the job. Batches sent to Python, in several copies per task, are limited to
+    ``BATCH_BYTES``. With a mounted shared folder, Parquet's vectored reads are turned off: on such files they leave a
+    buffer as large as a column chunk with each of their threads.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    chosen = spark.conf.get(_VECTORED_SETTING, None) or spark.conf.get(f"spark.hadoop.{_VECTORED_SETTING}", None)
+    if not chosen and urlparse(shared_folder(spark)).scheme in ("", "file"):
+        spark.conf.set(_VECTORED_SETTING, False)
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _shipped or not package.is_dir():
         return
@@ -78,12 +95,53 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         sizes = pc.binary_length(values).to_numpy()
     for start, end in slice_borders(sizes, limit):
         yield values[start:end]
-        # Both Arrow's allocator and numpy's would hold on to what the slice has freed.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        _release_freed()
+
+
+def gathered_slices(batches: Iterable[pa.Array], limit: int) -> Iterator[pa.Array]:
+    """:func:`slices` for a ``limit`` above a batch's size: consecutive batches are joined as far as they fit one."""
+    held, weight = [], 0
+    for batch in batches:
+        own = batch.nbytes + ROW_BYTES * len(batch)
+        if held and weight + own > limit:
+            yield from slices(pa.concat_arrays(held), limit)
+            held, weight = [], 0
+        held.append(batch)
+        weight += own
+    if held:
+        yield from slices(pa.concat_arrays(held), limit)
 
 
 def slice_borders(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """The start and end of each of the :func:`slices` of values that have these sizes."""
     offsets = offsets_of(sizes + ROW_BYTES)
     return pairwise(run_borders(offsets[:-1] * math.ceil(offsets[-1] / limit) // offsets[-1]))
+
+
+@contextmanager
+def cleared_once_idle(cached: Callable) -> Iterator[None]:
+    """Empty a function's ``lru_cache`` ``IDLE_SECONDS`` after this block, unless another such block has begun.
+
+    Spark reuses its Python workers, so what the tasks of one stage share would otherwise weigh on all later jobs.
+    """
+
+    def clear() -> None:
+        cached.cache_clear()
+        _release_freed()
+
+    if cached in _clearings:
+        _clearings.pop(cached).cancel()
+    try:
+        yield
+    finally:
+        timer = _clearings[cached] = Timer(IDLE_SECONDS, clear)
+        timer.daemon = True
+        timer.start()
+
+
+def _release_freed() -> None:
+    """Hand freed memory back to the system: Arrow's, and the C library's, which numpy and the tokenizers use."""
+    pa.default_memory_pool().release_unused()
+    # Releasing pyarrow's system pool does not reach the C library.
+    if _malloc_trim:
+        _malloc_trim(ctypes.c_size_t(0))

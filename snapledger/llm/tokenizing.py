@@ -18,7 +18,7 @@ import tokenizers
 from xxhash import xxh32_intdigest
 
 from snapledger.llm.arrays import ByteStrings, binary_array, flat_bytes
-from snapledger.llm.runtime import slices
+from snapledger.llm.runtime import cleared_once_idle, slices
 
 REMEMBERED_BYTES = 28 << 20
 
@@ -207,13 +207,14 @@ def closed_documents(
     batches: Iterable[pa.RecordBatch], file: TokenizerFile, end_id: int
 ) -> Iterator[tuple[Any, np.ndarray]]:
     """Each row's ``doc_id``, and the ids of its ``text`` and then ``end_id`` as little-endian 32-bit integers."""
-    for batch in batches:
-        doc_ids = iter(batch["doc_id"].to_pylist())
-        for ids in map(text_encoder(file), slices(batch["text"])):
-            offsets = ids.offsets.to_numpy()
-            closed = np.insert(ids.values.to_numpy().astype("<u4"), offsets[1:], end_id)
-            for start, end in pairwise((offsets + np.arange(len(offsets))).tolist()):
-                yield next(doc_ids), closed[start:end]
+    with cleared_once_idle(text_encoder):
+        for batch in batches:
+            doc_ids = iter(batch["doc_id"].to_pylist())
+            for ids in map(text_encoder(file), slices(batch["text"])):
+                offsets = ids.offsets.to_numpy()
+                closed = np.insert(ids.values.to_numpy().astype("<u4"), offsets[1:], end_id)
+                for start, end in pairwise((offsets + np.arange(len(offsets))).tolist()):
+                    yield next(doc_ids), closed[start:end]
 
 
 def steps_of(stage: dict | None) -> list[dict]:

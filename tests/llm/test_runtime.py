@@ -1,12 +1,27 @@
 """What bounds the memory of Python workers."""
 
+import platform
+import re
+import time
+from collections.abc import Iterator
+from pathlib import Path
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from snapledger.llm import runtime
 from snapledger.llm.arrays import flat_bytes
-from snapledger.llm.runtime import BATCH_BYTES, ROW_BYTES, prepare_workers, slices
+from snapledger.llm.queries import WORD_BPE, tokenizer_path
+from snapledger.llm.runtime import BATCH_BYTES, ROW_BYTES, SLICE_BYTES, prepare_workers, slices
+from snapledger.llm.tokenizing import TokenizerFile, closed_documents, text_encoder
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+VECTORED = "parquet.hadoop.vectored.io.enabled"
+
+
+def resident_bytes() -> int:
+    return int(re.search(r"RssAnon:\s+(\d+)", Path("/proc/self/status").read_text())[1]) << 10
 
 
 @pytest.mark.parametrize("sizes", [[], [0] * 100, [10, 50_000, 3, 4000, 4000, 4000, 0]])
@@ -24,3 +39,72 @@ def test_batches_are_limited_unless_the_session_has_its_own_limit(spark, configu
     configure({SETTING: "1m"})
     prepare_workers(spark)
     assert spark.conf.get(SETTING) == "1m"
+
+
+def test_a_worker_gets_every_text_but_no_more_than_a_slice_at_once(spark):
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"texts": [len(batch)], "size": [batch.nbytes]})
+
+    prepare_workers(spark)
+    texts = spark.range(3000, numPartitions=1).selectExpr("rpad(id, 4000, 'x') AS text")
+    count, largest = texts.mapInArrow(sizes, "texts long, size long").selectExpr("sum(texts)", "max(size)").first()
+    assert count == 3000 and largest <= SLICE_BYTES
+
+
+@pytest.mark.parametrize(
+    ("folder", "own", "expected"),
+    [
+        ("/shared", {}, "false"),
+        ("file:///shared", {}, "false"),
+        ("s3a://bucket/shared", {}, None),
+        ("/shared", {VECTORED: "true"}, "true"),
+        ("/shared", {f"spark.hadoop.{VECTORED}": "true"}, None),
+    ],
+)
+def test_vectored_reads_are_off_on_mounted_folders_unless_chosen(spark, configure, monkeypatch, folder, own, expected):
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: folder)
+    # Set first, so that whatever earlier tests left is put back afterwards.
+    configure({VECTORED: "true"})
+    spark.conf.unset(VECTORED)
+    configure(own)
+    prepare_workers(spark)
+    assert spark.conf.get(VECTORED, None) == expected
+
+
+@pytest.mark.skipif(platform.libc_ver()[0] != "glibc", reason="only the GNU C library can be trimmed")
+def test_what_a_slice_frees_goes_back_to_the_system():
+    for _ in slices(pa.array([b"text"])):
+        arrays = [np.ones(64 << 10, np.uint8) for _ in range(1024)]
+        working = resident_bytes()
+        # Those that stay keep the heap from shrinking by itself.
+        arrays = arrays[15::16]
+    assert resident_bytes() < working - (48 << 20)
+
+
+def test_an_encoder_outlasts_the_tasks_of_a_stage_but_not_an_idle_worker(monkeypatch):
+    monkeypatch.setattr(runtime, "IDLE_SECONDS", 0.5, raising=False)
+    file, batch = TokenizerFile.read(tokenizer_path(WORD_BPE)), pa.record_batch({"doc_id": [1], "text": [b"a text"]})
+
+    def slowly() -> Iterator[pa.RecordBatch]:
+        time.sleep(2 * runtime.IDLE_SECONDS)
+        yield batch
+
+    def task(batches: Iterator[pa.RecordBatch]) -> list[list[int]]:
+        return [ids.tolist() for _, ids in closed_documents(batches, file, 2)]
+
+    first, encoder = task(iter([batch])), text_encoder(file)
+    assert task(slowly()) == first and text_encoder(file) is encoder
+    deadline = time.monotonic() + 10
+    while text_encoder.cache_info().currsize and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert text_encoder.cache_info().currsize == 0
+    assert task(iter([batch])) == first
+
+
+@pytest.mark.parametrize(("sizes", "lengths"), [([], []), ([1000] * 7, [3, 3, 1]), ([0, 10, 50_000, 10], [2, 1, 1])])
+def test_small_batches_are_gathered_in_order_up_to_the_limit(sizes, lengths):
+    values = [bytes([number]) * size for number, size in enumerate(sizes)]
+    parts = list(runtime.gathered_slices((pa.array([value]) for value in values), limit=5000))
+    assert [value for part in parts for value in part.to_pylist()] == values
+    assert list(map(len, parts)) == lengths
